@@ -1,6 +1,6 @@
 """Small DataFrame helpers, among them the only ways in which rows are collected or broadcast."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,8 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from kinetrace.functions import sql_text
-from kinetrace.session import MAX_BROADCAST_ROWS, setting
+from kinetrace.session import MAX_BROADCAST_ROWS, map_concurrently, setting
 from kinetrace.sources.storage import materialise
+from kinetrace.study import MODALITIES, Modality
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +21,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def for_each_modality(spark: SparkSession, build: Callable[[Modality], DataFrame]) -> DataFrame:
+    """Build a frame per modality, at the same time, and stack them under a ``modality`` column."""
+    frames = map_concurrently(spark, build, MODALITIES)
+    return union_all(
+        frame.select(F.lit(modality.name).alias("modality"), "*")
+        for modality, frame in zip(MODALITIES, frames)
+    )
+
+
 def numeric_columns(frame: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that hold numbers. Booleans do not count."""
     types = {field.name: field.dataType for field in frame.schema}
@@ -62,10 +72,10 @@ def lookup_side(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     limit = setting(spark, MAX_BROADCAST_ROWS)
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
+    head = frame.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
         return materialise(frame, name)
-    return F.broadcast(local_table(spark, rows, frame.schema))
+    return F.broadcast(spark.createDataFrame(head, frame.schema))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.buckets import STUDY_BUCKETS, is_timed
 from kinetrace.functions.paths import ACCEPTED, path_fields, status_of
 from kinetrace.operators.frames import union_all
+from kinetrace.operators.labels import subject_labels
 from kinetrace.operators.slicing import BORROWED, slice_groups
 from kinetrace.session import run_concurrently
 from kinetrace.sources.tables import read_samples, read_table
@@ -36,6 +37,12 @@ def accepted_recordings(spark: SparkSession, data_dir: str, modality: Modality)
     return files.select("recording_id", "game", "subject")
 
 
+def labelled_recordings(spark: SparkSession, data_dir: str, modality: Modality) -> DataFrame:
+    """The accepted recordings whose subject is enrolled, with its ``label``."""
+    labels = subject_labels(read_table(spark, data_dir, "participants"))
+    return accepted_recordings(spark, data_dir, modality).join(labels, "subject")
+
+
 def corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each participant has recorded per modality and game, to show who lacks minutes."""
     buckets = STUDY_BUCKETS

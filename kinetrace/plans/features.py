@@ -1,10 +1,10 @@
 """From sample tables to per-sample signals and per-bucket feature tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
-from kinetrace.operators.frames import union_all
+from kinetrace.operators.frames import for_each_modality
 from kinetrace.operators.signals import (
     add_movement_signals,
     add_traffic_signals,
@@ -23,10 +23,10 @@ from kinetrace.operators.summaries import (
     summarise,
 )
 from kinetrace.plans.catalog import accepted_recordings
-from kinetrace.session import map_concurrently, run_concurrently
+from kinetrace.session import run_concurrently
 from kinetrace.sources.storage import output_folder, write_table
 from kinetrace.sources.tables import read_samples
-from kinetrace.study import DIRECTIONS, MODALITIES, MOVEMENT, TRAFFIC, Modality
+from kinetrace.study import DIRECTIONS, MOVEMENT, TRAFFIC, Modality
 
 BUCKET_KEYS = ["recording_id", "bucket_no", "minute_no", "game", "subject"]
 DIRECTION_COUNTS = [count_column("direction", direction) for direction in DIRECTIONS]
@@ -108,6 +108,12 @@ def movement_statistics(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     return describe_buckets(summary.statistics(), recordings)
 
 
+def direction_counts() -> list[Column]:
+    """Aggregates that count the packets of each direction, whatever its letter case."""
+    named = zip(DIRECTIONS, DIRECTION_COUNTS)
+    return [F.count_if(F.lower("direction") == direction).alias(name) for direction, name in named]
+
+
 def observed_vocabulary(
     samples: DataFrame, modality: Modality, buckets: Buckets, recordings: DataFrame | None = None
 ) -> Vocabulary:
@@ -126,11 +132,7 @@ def observed_vocabulary(
 
 def bucket_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent value of every category column in each bucket."""
-
-    def modes(modality: Modality) -> DataFrame:
-        return _tagged(_category_summary(spark, data_dir, modality).modes(), modality)
-
-    return union_all(map_concurrently(spark, modes, MODALITIES))
+    return for_each_modality(spark, lambda each: _category_summary(spark, data_dir, each).modes())
 
 
 def bucket_category_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -155,9 +157,9 @@ def bucket_category_counts(spark: SparkSession, data_dir: str, output: str | Non
         bucket = ["recording_id", "bucket_no"]
         wide = counts.groupBy(*bucket).agg(*columns) if columns else counts.select(*bucket)
         write_table(wide, f"{path}_wide")
-        return _tagged(counts, modality)
+        return counts
 
-    return union_all(map_concurrently(spark, count, MODALITIES))
+    return for_each_modality(spark, count)
 
 
 def _category_summary(spark: SparkSession, data_dir: str, modality: Modality) -> Summary:
@@ -166,7 +168,3 @@ def _category_summary(spark: SparkSession, data_dir: str, modality: Modality) ->
     distinct = without_copies(in_time_order(narrow))
     inside = distinct.with_rows(distinct.rows.where(STUDY_BUCKETS.inside()))
     return summarise(inside, [], modality.categories)
-
-
-def _tagged(rows: DataFrame, modality: Modality) -> DataFrame:
-    return rows.select(F.lit(modality.name).alias("modality"), "*")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return "_SUCCESS" in list_names(spark, path)
 
 
+def reuse_or_write(spark: SparkSession, path: str, write: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``path`` if an earlier run finished it, otherwise what ``write`` stores there."""
+    has_files = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+    return spark.read.parquet(path) if has_files and is_complete(spark, path) else write()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; none if it does not exist."""
     system, path = _locate(spark, folder)
@@ -55,6 +61,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file."""
     system, path = _locate(spark, file)
