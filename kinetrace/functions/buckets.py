@@ -47,6 +47,9 @@ class Buckets:
 
 STUDY_BUCKETS = Buckets()
 
+# For jobs without a horizon: buckets that reach further than any recording.
+OPEN_ENDED = Buckets(horizon_minutes=10_000_000)
+
 
 def is_timed(time: str = "time_s") -> Column:
     """Whether a time is finite, in a form that Parquet scans can apply."""

@@ -10,7 +10,7 @@ order of arrival and returns the final state.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets
+from kinetrace.functions.buckets import OPEN_ENDED, STUDY_BUCKETS
 from kinetrace.operators.frames import cached
 from kinetrace.operators.parsing import file_outcomes, parse_lines, rejections, typed_samples
 from kinetrace.operators.revisions import (
@@ -32,9 +32,6 @@ from kinetrace.sources.tables import read_samples, read_table
 from kinetrace.streaming.runner import Sink, read_inbox, replay
 from kinetrace.study import MODALITIES, MOVEMENT, TRAFFIC
 
-# Packet signals have no horizon; buckets only bound how far back a late packet forces a reread.
-_OPEN_ENDED = Buckets(horizon_minutes=1_000_000)
-
 
 def traffic_buckets_sink(packets: DataFrame, folder: str) -> Sink:
     """Upsert the packet counts and size statistics of every bucket that gains a packet."""
@@ -54,8 +51,8 @@ def traffic_signals_sink(packets: DataFrame, folder: str) -> Sink:
     """Upsert the signals of new packets and of the packets that follow them in time."""
 
     def write(batch: Batch, rows: DataFrame) -> None:
-        entries = record_samples(batch, rows.drop("protocol"), TRAFFIC, _OPEN_ENDED)
-        signals = revised_traffic_signals(batch, entries, _OPEN_ENDED)
+        entries = record_samples(batch, rows.drop("protocol"), TRAFFIC, OPEN_ENDED)
+        signals = revised_traffic_signals(batch, entries, OPEN_ENDED)
         batch.write("signals", signals.rows.select(*PACKET_SIGNALS))
 
     return Sink(packets, BatchLog(packets.sparkSession, folder), write)
