@@ -17,13 +17,19 @@ def number(value: float) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal, in hexadecimal so that no character needs escaping."""
-    return f"string(X'{value.encode().hex()}')"
+    """A string literal. Anything but a plain word goes in hexadecimal, which needs no escaping."""
+    return f"'{value}'" if value.isidentifier() else f"string(X'{value.encode().hex()}')"
 
 
-def array(items: Iterable[object]) -> str:
-    """An array of the given fragments."""
-    return f"array({', '.join(map(str, items))})"
+def array(items: Iterable[object], kind: str | None = None) -> str:
+    """An array of the given fragments. With a ``kind`` it has that element type even if empty."""
+    elements = f"array({', '.join(map(str, items))})"
+    return f"CAST({elements} AS ARRAY<{kind}>)" if kind else elements
+
+
+def texts(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return array(map(text, values), "string")
 
 
 def finite(value: str) -> str:

@@ -145,7 +145,7 @@ def read_model(spark: SparkSession, folder: str, kinds: dict[str, type[Model]])
 
 def label_array(labels: np.ndarray) -> str:
     """``labels`` as a SQL array."""
-    return f"CAST({sql_text.array(labels)} AS ARRAY<INT>)"
+    return sql_text.array(labels, "int")
 
 
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:

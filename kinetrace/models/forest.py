@@ -28,7 +28,10 @@ from kinetrace.operators.matrices import map_matrix, to_lists, to_matrix
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, setting
 from kinetrace.sources.storage import materialise
 
-_MIN_SUBTREE_ROWS = 2048
+_MIN_SUBTREE_ROWS = 4096
+
+# The crown only tries every eighth threshold, which lets its counts merge well before the shuffle.
+_CROWN_STEP = 8
 
 _ROUTED_SCHEMA = "row_id bigint, tree int, root int, class_no int, weight bigint, bins binary"
 _SUBTREE_SCHEMA = (
@@ -264,7 +267,7 @@ def _times_drawn(ids: np.ndarray, tree: int) -> np.ndarray:
 
 def _search_crown(train: TrainRows, router: _Router, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Per node: feature, threshold, gain and the weights left and right. A pure node gets feature -2."""
-    shape = (features.shape[1], MAX_BINS, len(train.labels))
+    shape = (features.shape[1], MAX_BINS // _CROWN_STEP, len(train.labels))
     rank = np.full(len(router.crown.feature), -1)
     rank[nodes] = np.arange(len(nodes))
 
@@ -274,7 +277,8 @@ def _search_crown(train: TrainRows, router: _Router, nodes: np.ndarray, features
             for _, used, weights, leaves in router.placements(batch, bins):
                 times = weights * (rank[leaves] >= 0)
                 vectors, ranks = np.repeat(used, times)[:, None], np.repeat(rank[leaves], times)
-                where = (ranks[:, None], np.arange(shape[0]), bins[features[ranks], vectors], classes[vectors])
+                steps = bins[features[ranks], vectors] // _CROWN_STEP
+                where = (ranks[:, None], np.arange(shape[0]), steps, classes[vectors])
                 cells, totals = np.unique(np.ravel_multi_index(where, (len(nodes), *shape)), return_counts=True)
                 node, cell = np.divmod(cells, math.prod(shape))
                 yield pa.record_batch({"node": node, "cell": cell, "weight": totals})
@@ -286,7 +290,8 @@ def _search_crown(train: TrainRows, router: _Router, nodes: np.ndarray, features
         if np.count_nonzero(histogram[0].sum(axis=0)) == 1:
             found[0] = -2
         elif split := best_gini_split(histogram):
-            found = [features[node, split.slot], split.threshold, split.gain, split.left.sum(), split.right.sum()]
+            threshold = (split.threshold + 1) * _CROWN_STEP - 1
+            found = [features[node, split.slot], threshold, split.gain, split.left.sum(), split.right.sum()]
         return pa.table({"node": [node], "found": to_lists(np.array([found], dtype=float))})
 
     best = (

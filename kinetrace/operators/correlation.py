@@ -25,9 +25,9 @@ def pairwise_correlations(rows: DataFrame, key: str, columns: Sequence[str]) ->
     The correlation is null unless both columns vary over the shared rows.
     """
     names = sorted(columns)
-    values = sql_text.array(f"double({sql_text.quoted(name)})" for name in names)
+    values = sql_text.array(map(sql_text.quoted, names), "double")
     sides = ", ".join(f"{measure}_{side} double" for measure in _PER_SIDE for side in "ab")
-    partials = rows.selectExpr(key, f"CAST({values} AS ARRAY<DOUBLE>)").mapInArrow(
+    partials = rows.selectExpr(key, values).mapInArrow(
         _task_moments, f"key string, a bigint, b bigint, n double, products double, {sides}"
     )
 
@@ -38,7 +38,7 @@ def pairwise_correlations(rows: DataFrame, key: str, columns: Sequence[str]) ->
         - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
         for side in "ab"
     }
-    name_list = f"CAST({sql_text.array(map(sql_text.text, names))} AS ARRAY<STRING>)"
+    name_list = sql_text.texts(names)
     return (
         partials.withColumns(offsets)
         .groupBy("key", "a", "b")

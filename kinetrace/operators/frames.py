@@ -36,17 +36,21 @@ def numeric_columns(frame: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if isinstance(types[name], NumericType)]
 
 
-def finite_values(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Numeric columns in long form: ``keys``, ``feature`` and a finite or null ``value``.
+def stack(frame: DataFrame, keys: Sequence[str], values: Sequence[str], kind: str) -> DataFrame:
+    """A row per row and SQL fragment of ``values``: ``keys``, its position ``pos`` and its value ``col``.
 
-    ``inline`` keeps the frame's partitioning, which ``unpivot`` would lose.
+    Unlike ``unpivot`` this keeps the partitioning. The array is built in a step of its own, since
+    Spark generates no code for an explode that reads more than a hundred columns.
     """
-    entries = sql_text.array(
-        f"struct({sql_text.text(name)}, {sql_text.finite(sql_text.quoted(name))})"
-        for name in columns
-    )
-    typed = f"CAST({entries} AS ARRAY<STRUCT<feature: STRING, value: DOUBLE>>)"
-    return frame.selectExpr(*keys, f"inline({typed})")
+    packed = frame.selectExpr(*keys, f"{sql_text.array(values, kind)} AS _values")
+    explode = F.posexplode_outer if values else F.posexplode
+    return packed.select(*keys, explode("_values"))
+
+
+def finite_values(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Numeric columns in long form: ``keys``, ``feature`` and a finite or null ``value``."""
+    stacked = stack(frame, keys, [sql_text.quoted(name) for name in columns], "double")
+    return stacked.selectExpr(*keys, f"{sql_text.texts(columns)}[pos] AS feature", f"{sql_text.finite('col')} AS value")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -75,7 +79,8 @@ def lookup_side(frame: DataFrame, name: str) -> DataFrame:
     head = frame.limit(limit + 1).toArrow()
     if head.num_rows > limit:
         return materialise(frame, name)
-    return F.broadcast(spark.createDataFrame(head, frame.schema))
+    local = spark.createDataFrame(head, frame.schema)
+    return F.broadcast(local) if head.num_rows else local
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from kinetrace.functions import sql_text
 from kinetrace.functions.statistics import rounded_percent
-from kinetrace.operators.frames import union_all
+from kinetrace.operators.frames import stack, union_all
 
 # 2 ** 13 registers keep the standard error of a distinct count near 1%.
 _SKETCH_BITS = 13
@@ -27,7 +27,7 @@ def profile_columns(
     whether the column ``varies``. Comparing the extremes spares a distinct count per column.
     """
     profiles = []
-    for kind, values in _values_by_type(rows, columns).items():
+    for kind, names in _columns_by_type(rows, columns).items():
         low, high = F.min("col"), F.max("col")
         measures = [
             F.count("*").alias("row_count"),
@@ -40,13 +40,13 @@ def profile_columns(
         ]
         if estimate_distinct:
             measures.append(_distinct_estimate(low < high).alias("distinct_estimate"))
-        names = f"CAST({sql_text.array(map(sql_text.text, values))} AS ARRAY<STRING>)"
-        cells = f"CAST({sql_text.array(values.values())} AS ARRAY<{kind}>)"
+        cells = stack(rows, keys, [f"CAST({sql_text.quoted(name)} AS {kind})" for name in names], kind)
+        if kind == "double":
+            cells = cells.withColumn("col", F.expr(sql_text.finite("col")))
         profiles.append(
-            rows.selectExpr(*keys, f"posexplode({cells})")
-            .groupBy(*keys, "pos")
+            cells.groupBy(*keys, "pos")
             .agg(*measures)
-            .withColumn("pos", F.expr(f"{names}[pos]"))
+            .withColumn("pos", F.expr(f"{sql_text.texts(names)}[pos]"))
             .withColumnRenamed("pos", "column_name")
         )
     return union_all(profiles)
@@ -80,19 +80,14 @@ def incomplete_columns(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _values_by_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, str]]:
-    """SQL for each column's value, grouped by the widest type that holds it exactly."""
+def _columns_by_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """``columns`` by the widest type that holds their values exactly."""
     types = {field.name: field.dataType for field in rows.schema}
-    groups: dict[str, dict[str, str]] = {}
+    groups: dict[str, list[str]] = {}
     for name in columns:
-        value = sql_text.quoted(name)
-        if isinstance(types[name], IntegralType):
-            groups.setdefault("bigint", {})[name] = f"bigint({value})"
-        elif isinstance(types[name], NumericType):
-            groups.setdefault("double", {})[name] = sql_text.finite(value)
-        else:
-            groups.setdefault("string", {})[name] = f"string({value})"
-    return groups or {"double": {}}
+        kind = "double" if isinstance(types[name], NumericType) else "string"
+        groups.setdefault("bigint" if isinstance(types[name], IntegralType) else kind, []).append(name)
+    return groups or {"double": []}
 
 
 def _distinct_estimate(varies: Column) -> Column:

@@ -87,13 +87,10 @@ def _samples_of(batch: Batch, entries: DataFrame) -> DataFrame:
 
 
 def _fold_packets(packets: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` and direction, one row in the place of the last packet that stands for them all."""
-    return (
-        packets.groupBy(*keys, "direction")
-        .agg(
-            F.max(F.struct("time_s", "seq")).alias("last"),
-            F.try_sum("size").alias("size"),
-            F.sum(STANDS_FOR).alias(STANDS_FOR),
-        )
-        .select(*keys, "direction", "last.*", "size", STANDS_FOR)
+    """Per ``keys`` and direction, one row at the time of the last packet that stands for them all."""
+    return packets.groupBy(*keys, "direction").agg(
+        F.max("time_s").alias("time_s"),
+        F.max("seq").alias("seq"),
+        F.try_sum("size").alias("size"),
+        F.sum(STANDS_FOR).alias(STANDS_FOR),
     )

@@ -46,8 +46,8 @@ class TrainingSet:
 
     def only(self, names: Sequence[str]) -> "TrainingSet":
         """The same rows with just the features ``names``."""
-        picked = sql_text.array(f"features[{self.feature_names.index(name)}]" for name in names)
-        features = F.expr(f"CAST({picked} AS ARRAY<DOUBLE>)")
+        picked = [f"features[{self.feature_names.index(name)}]" for name in names]
+        features = F.expr(sql_text.array(picked, "double"))
         return TrainingSet(self.rows.withColumn("features", features), list(names))
 
     def without(self, marker: str) -> "TrainingSet":
@@ -90,7 +90,7 @@ def assemble(
     values = [sql_text.quoted(name) for name in features]
     if missing == "zero":
         values = [f"coalesce({value}, 0D)" for value in values]
-    vectors = rows.selectExpr(*keys, f"CAST({sql_text.array(values)} AS ARRAY<DOUBLE>) AS features")
+    vectors = rows.selectExpr(*keys, f"{sql_text.array(values, 'double')} AS features")
     if missing == "zero":
         return vectors
     complete = F.forall("features", lambda value: value.isNotNull())

@@ -14,7 +14,7 @@ from kinetrace.functions.statistics import (
     moment_statistics,
     sorted_quantile,
 )
-from kinetrace.operators.frames import collect_bounded, lookup_side, union_all
+from kinetrace.operators.frames import collect_bounded, lookup_side, stack, union_all
 from kinetrace.operators.quantiles import exact_five_numbers
 from kinetrace.operators.slicing import SLICE, Sliced
 from kinetrace.sources.storage import materialise
@@ -65,15 +65,24 @@ class Summary:
             .agg(F.sum("occurrences").alias("occurrences"))
         )
 
-    def wide(self, vocabulary: Vocabulary, absent: int | None = 0) -> DataFrame:
+    def wide(
+        self,
+        vocabulary: Vocabulary,
+        absent: int | None = 0,
+        describe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """A row per bucket with ``CHANNEL_STATISTIC``, ``COLUMN_mode`` and ``COLUMN_count_SLUG``.
 
-        ``absent`` is the count given to a slug of ``vocabulary`` that a bucket does not hold.
+        Args:
+            vocabulary: The slugs to count.
+            absent: The count of a slug that a bucket does not hold.
+            describe: Adds key columns or drops buckets while the statistics are still packed in
+                one column, which spares planning that step for hundreds of them.
         """
         numbers = dict(zip(self.categories, range(len(self.channels), len(self._columns))))
         by_channel = (
             f"sort_array(collect_list(struct(column_no, {', '.join(STATISTICS)})) "
-            f"FILTER (WHERE column_no < {len(self.channels)}))"
+            f"FILTER (WHERE column_no < {len(self.channels)})) AS _channels"
         )
         by_category = {
             f"{name}_mode": F.expr(f"({_MOST_FREQUENT} FILTER (WHERE column_no = {number})).category")
@@ -90,15 +99,10 @@ class Summary:
             for number, channel in enumerate(self.channels)
             for statistic in STATISTICS
         ]
-        return self._shape(
-            lambda rows: rows.groupBy(*self.group).agg(
-                F.expr(by_channel).alias("_channels"), *aggregates
-            )
-        ).selectExpr(*self._keys, *statistics, *map(sql_text.quoted, by_category))
-
-    @property
-    def _keys(self) -> list[str]:
-        return [name for name in self.group if name != SLICE]
+        packed = self._shape(lambda rows: rows.groupBy(*self.group).agg(F.expr(by_channel), *aggregates))
+        packed = describe(packed) if describe else packed
+        keys = [name for name in packed.columns if name not in ("_channels", *by_category)]
+        return packed.selectExpr(*keys, *statistics, *map(sql_text.quoted, by_category))
 
     @property
     def _columns(self) -> list[str]:
@@ -106,7 +110,7 @@ class Summary:
 
     @property
     def _column_name(self) -> Column:
-        return F.expr(f"{sql_text.array(map(sql_text.text, self._columns))}[column_no]")
+        return F.expr(f"{sql_text.texts(self._columns)}[column_no]")
 
     @property
     def _is_channel(self) -> Column:
@@ -151,13 +155,12 @@ def statistic_columns(channels: Sequence[str]) -> list[str]:
 
 def stack_statistics(wide: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
     """Turn a wide table back into a row per ``channel`` with the nine statistics."""
-    entries = (
-        f"struct({sql_text.text(channel)} AS channel, "
-        + ", ".join(f"{sql_text.quoted(f'{channel}_{name}')} AS {name}" for name in STATISTICS)
-        + ")"
+    structs = [
+        f"struct({', '.join(sql_text.quoted(f'{channel}_{name}') + f' AS {name}' for name in STATISTICS)})"
         for channel in channels
-    )
-    return wide.selectExpr(*keys, f"inline({sql_text.array(entries)})")
+    ]
+    kind = f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>"
+    return stack(wide, keys, structs, kind).selectExpr(*keys, f"{sql_text.texts(channels)}[pos] AS channel", "col.*")
 
 
 def slugs_seen(samples: DataFrame, categories: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -185,7 +188,7 @@ def _gathered_values(
     rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]
 ) -> DataFrame:
     """Long-form values of bounded buckets, with quantiles read off each channel's sorted list."""
-    nothing, no_text = "CAST(array() AS ARRAY<DOUBLE>)", "CAST(array() AS ARRAY<STRING>)"
+    nothing, no_text = sql_text.array([], "double"), sql_text.array([], "string")
     lists = sql_text.array(
         [
             *(f"struct(collect_list({item}) AS value, {no_text} AS category)" for item in numbers),

@@ -3,44 +3,45 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.operators.cleaning import Cleaning, encode_text, in_name_order
 from kinetrace.operators.frames import finite_values, local_table, union_all
 from kinetrace.operators.labels import attach_labels, subject_labels, unlabelled
 from kinetrace.operators.profiling import constant_columns, incomplete_columns
+from kinetrace.operators.splits import temporal_split
 from kinetrace.session import map_concurrently, run_concurrently
-from kinetrace.sources.feature_files import read_feature_table, write_csv_table
+from kinetrace.sources.feature_files import ORIGIN_COLUMNS, read_feature_table, write_csv_table
 from kinetrace.sources.storage import output_folder, write_table
 from kinetrace.sources.tables import feature_columns, read_stats, read_table, table_path
 from kinetrace.study import FAST, GAMES, MOVEMENT, SLOW, TRAFFIC, Modality
 
 ROW_KEYS = ["row_id", "game", "label", "minute_no"]
 
-# Columns of a dataset that say where a row comes from, the first two being its identity.
-_IDENTITIES = ("id_path", "subject")
-_DATASET_KEYS = (*_IDENTITIES, "row_id", "recording_id", "file_path", "game", "bucket_no", "minute_no")
-
 
 @dataclass(frozen=True)
 class FittedStats:
-    """A stats table with the participants' labels and the cleaning fitted on each game."""
+    """A stats table with the participants' labels, the rule for its splits and each game's cleaning."""
 
     stats: DataFrame
     labels: DataFrame
+    split: Column
     cleaning: Cleaning
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, modality: Modality) -> "FittedStats":
         """Fit on all slow and fast rows, labelled or not."""
         stats = read_stats(spark, data_dir, modality).where(F.col("game").isin(*GAMES))
-        labels, cleaning = run_concurrently(
-            spark,
-            lambda: subject_labels(read_table(spark, data_dir, "participants")),
-            lambda: Cleaning.fit(stats, F.col("game"), feature_columns(stats)),
+
+        def label_and_split() -> tuple[DataFrame, Column]:
+            labels = subject_labels(read_table(spark, data_dir, "participants"))
+            return labels, temporal_split(labelled_rows(stats, labels))
+
+        (labels, split), cleaning = run_concurrently(
+            spark, label_and_split, lambda: Cleaning.fit(stats, F.col("game"), feature_columns(stats))
         )
-        return cls(stats, labels, cleaning)
+        return cls(stats, labels, split, cleaning)
 
     @property
     def features(self) -> list[str]:
@@ -121,7 +122,7 @@ def preprocess(
 
     def fit(name: str) -> tuple[DataFrame, Cleaning]:
         rows = _read_dataset(spark, name, locations[name])
-        features = [column for column in rows.columns if column not in _DATASET_KEYS]
+        features = [column for column in rows.columns if column not in ORIGIN_COLUMNS]
         return rows, Cleaning.fit(rows, F.lit(name), features)
 
     fitted = dict(zip(locations, map_concurrently(spark, fit, locations)))
@@ -131,7 +132,7 @@ def preprocess(
         leader = name.removesuffix(FAST) + SLOW if name.endswith(f"_{FAST}") else name
         if leader not in fitted or not fitted[leader][1].row_count(leader):
             leader = name
-        identity = next((column for column in _IDENTITIES if column in rows.columns), None)
+        identity = next((column for column in ("id_path", "subject") if column in rows.columns), None)
         if identity:
             rows = encode_text(rows, identity, "id_code")
         keys = [key for key in ("row_id", "id_code", "minute_no") if key in rows.columns]

@@ -89,8 +89,8 @@ def write_feature_table(
         lambda: bucketed_signals(samples, modality, buckets=buckets),
         lambda: observed_vocabulary(samples, modality, buckets, recordings),
     )
-    wide = summarise(signals, modality.channels, modality.categories).wide(vocabulary)
-    table = describe_buckets(wide, recordings, buckets)
+    summary = summarise(signals, modality.channels, modality.categories)
+    table = summary.wide(vocabulary, describe=lambda rows: describe_buckets(rows, recordings, buckets))
     return write_table(table, f"{folder}/{modality.name}_features", ["game"])
 
 

@@ -34,7 +34,7 @@ def movement_fingerprints(spark: SparkSession, data_dir: str, output: str | None
     train = TrainRows.of(enrolled.withColumnRenamed("fingerprint", "features"))
     # A measure that is missing takes the average, which favours nobody in particular.
     average = train.moments.priors @ train.moments.means if train.row_count else []
-    neutral = f"CAST({sql_text.array(map(sql_text.number, average))} AS ARRAY<DOUBLE>)"
+    neutral = sql_text.array(map(sql_text.number, average), "double")
     probes = fingerprints.selectExpr("*", f"zip_with(fingerprint, {neutral}, (a, b) -> coalesce(a, b)) AS features")
 
     matches = fit_classifier("linear_discriminant", train).score(probes)

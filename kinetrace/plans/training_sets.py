@@ -22,8 +22,7 @@ _VECTOR_KEYS = ["row_id", "id_path", "label", "minute_no", "split"]
 
 def training_set(fitted: FittedStats) -> TrainingSet:
     """The labelled rows as cleaned vectors with their split, not yet stored."""
-    labelled = labelled_rows(fitted.stats, fitted.labels)
-    labelled = labelled.withColumn("split", temporal_split(labelled))
+    labelled = labelled_rows(fitted.stats, fitted.labels).withColumn("split", fitted.split)
     cleaned = fitted.cleaning.apply(labelled, F.col("game"), fitted.features, _VECTOR_KEYS)
     return TrainingSet(assemble(cleaned, fitted.features, _VECTOR_KEYS), fitted.features)
 
@@ -60,7 +59,7 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = FittedStats.read(spark, data_dir, modality)
         labelled = labelled_rows(fitted.stats, fitted.labels)
         per_split = (
-            labelled.groupBy(temporal_split(labelled).alias("split"), "label")
+            labelled.groupBy(fitted.split.alias("split"), "label")
             .agg(*map(F.expr, ("count(*) AS n", "min(minute_no) AS low", "max(minute_no) AS high")))
             .withColumn("is_seen", F.max(F.col("split") == TRAIN).over(Window.partitionBy("label")))
             .groupBy("split")
@@ -115,7 +114,7 @@ def feature_separability(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def analyse(modality: Modality) -> DataFrame:
         vectors = prepare_training_set(spark, data_dir, modality)
-        names = f"CAST({sql_text.array(map(sql_text.text, vectors.feature_names))} AS ARRAY<STRING>)"
+        names = sql_text.texts(vectors.feature_names)
         overall = "sum(n * mean) OVER (PARTITION BY pos) / sum(n) OVER (PARTITION BY pos)"
         return (
             vectors.split(TRAIN)
@@ -157,7 +156,7 @@ def link_subjects_across_games(spark: SparkSession, data_dir: str) -> DataFrame:
     def distances(fast: np.ndarray) -> np.ndarray:
         return np.stack([np.linalg.norm(fast - profile, axis=1) for profile in profiles], axis=1)
 
-    labels = f"CAST({sql_text.array(slow.labels)} AS ARRAY<INT>)"
+    labels = sql_text.array(slow.labels, "int")
     return (
         mean_vectors(vectors.split(FAST).where(F.lit(len(profiles) > 0)))
         .select("label", map_matrix(distances, "features").alias("distance"), F.expr(f"{labels} AS other"))

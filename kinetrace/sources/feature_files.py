@@ -16,6 +16,12 @@ OLDER_NAMES = {
 }
 OLDER_QUARTILE = re.compile(r"_(25|50|75)%$")
 
+# Columns of a feature table that say where a row comes from, and so are no features.
+ORIGIN_COLUMNS = (
+    *("row_id", "recording_id", "file_path", "id_path", "subject"),
+    *("game", "bucket_no", "minute_no", "time_interval"),
+)
+
 # Standard CSV quoting, with spaces around values left alone.
 _CSV_OPTIONS = {
     "header": True,
@@ -25,6 +31,11 @@ _CSV_OPTIONS = {
 }
 
 
+def feature_file(folder: str, modality: str, game: str) -> str:
+    """Where the features of a modality and game lie in ``folder``."""
+    return f"{folder}/{modality}_{game}_stat.csv"
+
+
 def tidy_name(name: str) -> str:
     """A column name without outer whitespace and in current spelling."""
     trimmed = name.strip()

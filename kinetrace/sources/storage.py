@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinetrace.functions.sql_text import quoted
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,7 +33,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.to(rows.schema.toNullable()) if partition_by else stored
+    return stored if stored.columns == rows.columns else stored.selectExpr(*map(quoted, rows.columns))
 
 
 def materialise(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
