@@ -124,7 +124,7 @@ def _uploads(random: np.random.Generator) -> pa.Table:
     long_capture = "".join(f"\n{line * line % 97 / 7:.3f},{60 + line},DL,{-line % 7},True" for line in range(80))
     buttons = [",A,True,1", ",a,False,2.5", ",B,true,3", ",,NaN,"]
     versions = [
-        (f"{home}/a_slow_traffic.csv", 5, f"﻿{header},protocol\r\n0,100,UL,UDP\r\n\r\n.5, 200 ,DL,\r\n \r\n"),
+        (f"{home}/a_slow_traffic.csv", 5, f"\ufeff{header},protocol\r\n0,100,UL,UDP\r\n\r\n.5, 200 ,DL,\r\n \r\n"),
         (f"{home}/b_fast_traffic.csv", 1, f"{header}\n1,1,UL\n25,2,UL\n700,3,UL"),
         (f"{home}/c_fast_traffic.csv", 1, f"{header}\n1,1,UL"),
         (f"{home}/d_slow_movement.csv", 1, _movement_csv(random, 60, "", [""])),

@@ -44,7 +44,7 @@ def test_buckets_truncate_toward_zero_and_survive_absurd_times(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("double", {"12.": 12, ".5": 0.5, "-1e-3": -0.001}, ["1d", "Infinity", "1e999", "0x1p3", ".", "1 "]),
+        ("double", {"12.": 12, ".5": 0.5, "-1e-3": -0.001}, ["1d", "Infinity", "1e999", "0x1p3", ".", "1\u2028"]),
         ("bigint", {"+7": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "1.0", "٣", "1\t"]),
         ("boolean", {"True": True, "False": False}, ["true", "1", "yes"]),
     ],

@@ -67,7 +67,7 @@ def test_running_totals_carry_across_ranges(spark):
     assert [total for _, total in totals] == [*np.arange(490).cumsum(), *np.arange(490, 500).cumsum()]
 
 
-@pytest.mark.parametrize("texts", [["b", "a"], ["user2", "user10", "", "Z", "\U0001f600", "￮", "é"]])
+@pytest.mark.parametrize("texts", [["b", "a"], ["user2", "user10", "", "Z", "\U0001f600", "\uffee", "é"]])
 def test_codes_follow_code_point_order_for_small_and_large_tables(spark, texts):
     codes = sorted_codes(local_table(spark, zip(texts * 2), "text string"), [], "text")
     assert rows_of(codes, "code", "text") == list(enumerate(sorted(texts)))
