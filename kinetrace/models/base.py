@@ -1,5 +1,6 @@
 """What all classifiers share: their input, scoring, and saving."""
 
+import math
 from dataclasses import dataclass, fields
 from typing import ClassVar
 
@@ -18,6 +19,7 @@ SEED = 42
 # The least probability reported for a true label, which keeps log loss finite.
 MIN_PROBABILITY = 1e-15
 
+_MIN_PARTITION_ROWS = 1500
 _PARAMETER_SCHEMA = "kind string, name string, dtype string, shape array<bigint>, data binary"
 
 
@@ -38,6 +40,11 @@ class TrainRows:
         class_no = f"int(array_position({label_array(moments.labels)}, label)) - 1 AS class_no"
         return cls(rows.selectExpr("row_id", class_no, "features"), moments)
 
+    @property
+    def for_many_passes(self) -> DataFrame:
+        """The rows without partitions that would cost more to schedule than to compute."""
+        return self.rows.coalesce(math.ceil(self.row_count / _MIN_PARTITION_ROWS))
+
     @property
     def labels(self) -> np.ndarray:
         """The label of each class."""

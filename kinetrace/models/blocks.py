@@ -31,7 +31,8 @@ class Blocks:
             features = np.frombuffer(row.features).reshape(-1, width)
             return prepare(features, np.frombuffer(row.classes, np.int32))
 
-        packed = train.rows.select("class_no", "features").mapInArrow(_pack, "features binary, classes binary")
+        rows = train.for_many_passes.select("class_no", "features")
+        packed = rows.mapInArrow(_pack, "features binary, classes binary")
         self._blocks = _keep(packed.rdd.map(unpack))
 
     def __enter__(self) -> "Blocks":

@@ -17,7 +17,7 @@ from kinetrace.models.binning import MAX_BINS, fit_cuts, to_bins
 from kinetrace.models.blocks import Blocks
 from kinetrace.operators.matrices import row_ranges
 
-_CANDIDATES_PER_PASS = 128
+_CANDIDATES_PER_PASS = 64
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
 _STAGES_PER_UPDATE = 10

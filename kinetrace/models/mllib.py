@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 
 from kinetrace.models.base import SEED, LinearModel, Model, TrainRows, softmax
 
-# MLlib runs a job per iteration; smaller partitions cost more to schedule than to compute.
-_MIN_PARTITION_ROWS = 1500
-
 
 @dataclass(frozen=True)
 class NetworkModel(LinearModel):
@@ -56,5 +53,4 @@ def fit_neural_network(train: TrainRows, units: int = 100, iterations: int = 200
 
 def as_vectors(train: TrainRows) -> DataFrame:
     """The training rows as MLlib takes them."""
-    vectors = train.rows.select("class_no", array_to_vector("features").alias("features"))
-    return vectors.coalesce(max(1, train.row_count // _MIN_PARTITION_ROWS))
+    return train.for_many_passes.select("class_no", array_to_vector("features").alias("features"))

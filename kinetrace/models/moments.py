@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinetrace.operators.frames import collect_bounded
 from kinetrace.operators.matrices import to_lists, to_matrix

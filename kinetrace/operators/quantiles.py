@@ -10,10 +10,12 @@ from kinetrace.functions.statistics import FIVE_NUMBERS, QUARTILES, interpolate
 from kinetrace.operators.frames import lookup_side
 from kinetrace.session import MAX_GROUP_ROWS, setting
 
-# A pass locates each rank among this many evenly spaced quantiles of the remaining values. The
-# sketch is several times finer, so a margin of one step on either side always covers its error.
+# A pass locates each rank among this many evenly spaced quantiles of the values still in question.
+# The sketch and the marks that feed it are several times finer.
 _GRID_STEPS = 256
-_SKETCH_ACCURACY = 4 * _GRID_STEPS
+_SKETCH_ACCURACY = _MARKS_PER_RUN = 4 * _GRID_STEPS
+
+_BRACKET = ["_statistic", "_position", "_runs", "_stride", "_low", "_high"]
 
 
 def approximate_quartiles(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
@@ -30,89 +32,89 @@ def approximate_quartiles(values: DataFrame, keys: Sequence[str], rank_error: fl
     )
 
 
-def exact_five_numbers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Minimum, exact interpolated quartiles and maximum of each group's finite ``value``.
+def exact_five_numbers(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Minimum, exact interpolated quartiles and maximum of groups given as many sorted ``value`` arrays.
 
-    No group is sorted or gathered. Mergeable sketches narrow a bracket around each wanted rank,
-    about sixty-fold per pass, until the values strictly inside it fit one task. Values equal to a
-    bracket's end are only counted, so ties cost nothing. ``values`` is read at least twice.
+    No group is sorted or gathered. A sketch of evenly spaced marks from each run narrows a bracket
+    around each quartile, about forty-fold per pass, until the values strictly inside fit one task.
+    Values equal to a bracket's end are only counted, so ties cost nothing.
     """
-    values = values.where(F.col("value").isNotNull()).select(*keys, "value")
-    limit = setting(values.sparkSession, MAX_GROUP_ROWS)
-    wanted = F.create_map(*(F.lit(item) for pair in FIVE_NUMBERS.items() for item in pair))
-    whole_groups = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("_inside"), _grid(F.col("value")))
-        .select("*", F.explode(wanted).alias("_statistic", "_fraction"))
-        .withColumns(
-            {
-                "_position": (F.col("_inside") - 1) * F.col("_fraction"),
-                "_before": F.lit(0),
-                "_low": F.lit(float("-inf")),
-                "_high": F.lit(float("inf")),
-            }
-        )
+    runs = runs.select(*keys, "value").where(F.size("value") > 0)
+    limit = setting(runs.sparkSession, MAX_GROUP_ROWS)
+    totals = runs.groupBy(*keys).agg(
+        F.count("*").alias("_runs"),
+        F.sum(F.size("value")).alias("_at_most"),
+        F.min(F.element_at("value", 1)).alias("min"),
+        F.max(F.element_at("value", -1)).alias("max"),
+    )
+    totals = lookup_side(totals, "run-totals")
+    wanted = F.create_map(*(F.lit(item) for pair in QUARTILES.items() for item in pair))
+    brackets = totals.select("*", F.explode(wanted).alias("_statistic", "_fraction")).withColumns(
+        {"_position": (F.col("_at_most") - 1) * F.col("_fraction"), "_low": F.col("min"), "_high": F.col("max")}
     )
-    brackets = _narrow(whole_groups, keys)
-    inside = F.when((F.col("value") > F.col("_low")) & (F.col("value") < F.col("_high")), F.col("value"))
     while not brackets.where(F.col("_at_most") > limit).isEmpty():
-        counted = _scan(values, brackets, keys, F.count(inside).alias("_inside"), _grid(inside))
-        brackets = _narrow(counted, keys)
+        brackets = lookup_side(_narrow(_clip(runs, brackets, keys), keys), "quartile-brackets")
 
     def value_at(rank: Column) -> Column:
         offset = rank - F.col("_before")
         return (
             F.when(offset < 0, F.col("_low"))
-            .when(offset >= F.size("_values"), F.col("_high"))
-            .otherwise(F.get("_values", offset.cast("int")))
+            .when(offset >= F.size("_inside"), F.col("_high"))
+            .otherwise(F.get("_inside", offset.cast("int")))
         )
 
     position = F.col("_position")
-    found = interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), position)
     return (
-        _scan(values, brackets, keys, F.sort_array(F.collect_list(inside)).alias("_values"))
-        .withColumn("_found", found)
+        _clip(runs, brackets, keys)
+        .groupBy(*keys, *_BRACKET)
+        .agg(F.sum("_before").alias("_before"), F.sort_array(F.flatten(F.collect_list("_inside"))).alias("_inside"))
+        .withColumn("_found", interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), position))
         .groupBy(*keys)
-        .pivot("_statistic", list(FIVE_NUMBERS))
+        .pivot("_statistic", list(QUARTILES))
         .agg(F.max("_found"))
+        .join(totals, list(keys))
+        .select(*keys, *FIVE_NUMBERS)
     )
 
 
-def _grid(value: Column) -> Column:
-    steps = sql_text.array(sql_text.number(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
-    return F.percentile_approx(value, F.expr(steps), _SKETCH_ACCURACY).alias("_grid")
+def _clip(runs: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per run and bracket, the values strictly ``_inside`` it and how many come ``_before`` those."""
+    halvings = sql_text.array(2**power for power in range(30, -1, -1))
 
+    def count(condition: str) -> str:
+        return f"aggregate({halvings}, 0, (n, step) -> IF(get(value, n + step - 1) {condition}, n + step, n))"
 
-def _scan(
-    values: DataFrame, brackets: DataFrame, keys: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Per bracket, how many values lie at or below its lower end, and ``aggregates``."""
     return (
-        values.join(brackets, list(keys))
-        .groupBy(*keys, "_statistic", "_position", "_low", "_high")
-        .agg(F.count_if(F.col("value") <= F.col("_low")).alias("_before"), *aggregates)
+        runs.join(brackets, list(keys))
+        .selectExpr("*", f"{count('<= _low')} AS _before", f"{count('< _high')} AS _end")
+        .withColumn("_stride", F.expr(f"int(greatest(_at_most div (_runs * {_MARKS_PER_RUN}), 1))"))
+        .selectExpr(*keys, *_BRACKET, "_before", "slice(value, _before + 1, greatest(_end - _before, 0)) AS _inside")
     )
 
 
-def _narrow(brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow(clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move the ends of each bracket to the grid points that safely enclose its rank."""
-    inside = F.col("_inside")
-    offset = F.col("_position") - F.col("_before")
-    below = F.floor(F.try_divide(F.floor(offset) * _GRID_STEPS, inside)) - 1
-    above = F.ceil(F.try_divide((F.ceil(offset) + 1) * _GRID_STEPS, inside)) + 1
-
-    def point(step: Column) -> Column:
-        return F.get("_grid", F.least(F.greatest(step, F.lit(0)), F.lit(_GRID_STEPS)).cast("int"))
-
-    # The outermost grid points are the exact extremes, so they enclose any rank inside.
-    low = F.when((inside > 0) & (F.floor(offset) >= 0), point(below)).otherwise(F.col("_low"))
-    high = F.when((inside > 0) & (F.ceil(offset) < inside), point(above)).otherwise(F.col("_high"))
-    narrowed = brackets.select(
-        *keys,
-        "_statistic",
-        "_position",
-        low.alias("_low"),
-        high.alias("_high"),
-        (inside * 5 / _GRID_STEPS).alias("_at_most"),
+    marks = "transform(sequence(0, size(_inside), _stride), at -> get(_inside, at))"
+    steps = sql_text.array(sql_text.number(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+    sketched = (
+        clipped.selectExpr(*keys, *_BRACKET, "_before", "size(_inside) AS _count", f"posexplode_outer({marks})")
+        .groupBy(*keys, *_BRACKET)
+        .agg(
+            *(F.expr(f"sum({name}) FILTER (WHERE pos = 0) AS {name}") for name in ("_before", "_count")),
+            F.expr(f"percentile_approx(col, {steps}, {_SKETCH_ACCURACY}) AS _grid"),
+        )
+    )
+
+    # The values skipped between marks can shift a rank by this much; one grid step covers the sketch.
+    doubt = F.col("_runs") * (F.col("_stride") - 1)
+    offset, count = F.col("_position") - F.col("_before"), F.col("_count")
+    below = F.floor(F.try_divide((F.floor(offset) - doubt) * _GRID_STEPS, count)) - 1
+    above = F.ceil(F.try_divide((F.ceil(offset) + 1 + doubt) * _GRID_STEPS, count)) + 1
+    low = F.when(below >= 0, F.get("_grid", F.least(below, F.lit(_GRID_STEPS)).cast("int")))
+    high = F.when(above <= _GRID_STEPS, F.get("_grid", F.greatest(above, F.lit(0)).cast("int")))
+    return sketched.select(
+        *(*keys, "_statistic", "_position", "_runs"),
+        F.coalesce(low, "_low").alias("_low"),
+        F.coalesce(high, "_high").alias("_high"),
+        F.floor(4 * doubt + 5 * count / _GRID_STEPS).alias("_at_most"),
     )
-    return lookup_side(narrowed, "quantile-brackets")

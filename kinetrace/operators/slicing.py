@@ -8,12 +8,15 @@ from its neighbours. Without a large group the plan is a plain window.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.operators.frames import lookup_side, union_all
 from kinetrace.session import MAX_GROUP_ROWS, setting
+from kinetrace.sources.storage import materialise
 
 # A slice is named by the cuts that led to it. Each cut adds the position of the order column that
 # was cut and a zero-padded part number, so names sort like the rows. A whole group has no name.
@@ -21,7 +24,11 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 _PART_DIGITS = 9
-_MIN_PARTS = 64
+_MAX_PUSHED_KEYS = 100
+
+# The least number of parts of a cut. The first order column is cut finely, which parts a recording
+# into its buckets in one step.
+_MIN_LEADING_PARTS, _MIN_PARTS = 64, 8
 
 
 @dataclass(frozen=True)
@@ -29,16 +36,21 @@ class Sliced:
     """Rows grouped by ``keys`` and ordered by ``order``, in slices of bounded size.
 
     Attributes:
-        is_cut: Whether any group was too large. Only then do the rows name their slice.
+        cut_groups: A cheap filter that keeps at least the groups that were cut; None if none was.
         splits_leading_values: Whether any cut separates rows that agree in the first order column.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool = False
+    cut_groups: Column | None = None
     splits_leading_values: bool = False
 
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group was too large. Only then do the rows name their slice."""
+        return self.cut_groups is not None
+
     @property
     def partition(self) -> tuple[str, ...]:
         """Columns that identify a slice."""
@@ -47,7 +59,7 @@ class Sliced:
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the groups that were cut."""
-        return self.rows.where(F.col(SLICE) != "")
+        return self.rows.where(self.cut_groups & (F.col(SLICE) != ""))
 
     @property
     def shares_leading_value(self) -> Column:
@@ -67,9 +79,11 @@ class Sliced:
         own = self.rows.withColumn(BORROWED, F.lit(False))
         if not self.is_cut:
             return own
-        guests = [rows.withColumn(BORROWED, F.lit(True)) for rows in borrowed]
+        if borrowed:
+            guests = materialise(union_all(borrowed), "borrowed-rows")
+            own = union_all([own, guests.withColumn(BORROWED, F.lit(True))])
         # Spark would accept an existing partitioning by the keys alone and undo the cuts.
-        return union_all([own, *guests]).repartition(*self.partition)
+        return own.repartition(*self.partition)
 
     def with_neighbours(self, before: int = 0, after: int = 0) -> DataFrame:
         """Each slice with the ``before`` rows ahead of it and the order columns of ``after`` more."""
@@ -112,20 +126,32 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     limit = setting(rows.sparkSession, MAX_GROUP_ROWS)
     sliced = pending = rows.withColumn(SLICE, F.lit(""))
     axes: set[int | None] = set()
+    cut_groups = None
     while True:
         crowded = lookup_side(_crowded_slices(pending, keys, order, limit), "crowded-slices")
         if crowded.isEmpty():
             break
+        if cut_groups is None:
+            cut_groups = _key_filter(crowded, keys)
+            pending = pending.where(cut_groups)
         axes.update(axis for (axis,) in crowded.select("_axis").distinct().collect())
         cuts = crowded.where(F.col("_axis").isNotNull())
         sliced = _apply_cuts(sliced.join(cuts, [*keys, SLICE], "left"), order)
         pending = _apply_cuts(pending.join(cuts, [*keys, SLICE]), order)
-    if not axes:
+    if cut_groups is None:
         return Sliced(rows, tuple(keys), tuple(order))
     if None in axes:
         # A slice in which nothing varies is one row many times over, which map-side merging removes.
         sliced = sliced.distinct()
-    return Sliced(sliced, tuple(keys), tuple(order), is_cut=True, splits_leading_values=any(axes))
+    return Sliced(sliced, tuple(keys), tuple(order), cut_groups, splits_leading_values=any(axes))
+
+
+def _key_filter(groups: DataFrame, keys: Sequence[str]) -> Column:
+    """If ``groups`` are few, a list of their keys, by which scans can skip most other rows."""
+    found = groups.select(*keys).take(_MAX_PUSHED_KEYS + 1)
+    if len(found) > _MAX_PUSHED_KEYS:
+        return F.lit(True)
+    return reduce(and_, (F.col(key).isin(*values) for key, values in zip(keys, zip(*found))))
 
 
 def _coordinate(name: str) -> Column:
@@ -144,7 +170,8 @@ def _crowded_slices(
         extremes.append(F.max(_coordinate(name)).alias(f"_high{axis}"))
         cut = F.struct(F.lit(axis).alias("_axis"), low.alias("_low"), (high - low).alias("_span"))
         ranges.append(F.when(low < high, cut))
-    parts = F.greatest(F.ceil(2 * F.col("_rows") / limit), F.lit(_MIN_PARTS))
+    fewest = F.when(F.col("_low0") < F.col("_high0"), _MIN_LEADING_PARTS).otherwise(_MIN_PARTS)
+    parts = F.greatest(F.ceil(2 * F.col("_rows") / limit), fewest)
     return (
         rows.groupBy(*keys, SLICE)
         .agg(F.count("*").alias("_rows"), *extremes)

@@ -14,9 +14,10 @@ from kinetrace.functions.statistics import (
     moment_statistics,
     sorted_quantile,
 )
-from kinetrace.operators.frames import collect_bounded, lookup_side, stack, union_all
+from kinetrace.operators.frames import collect_bounded, lookup_side, union_all
 from kinetrace.operators.quantiles import exact_five_numbers
 from kinetrace.operators.slicing import SLICE, Sliced
+from kinetrace.session import prefer_sorted_aggregation
 from kinetrace.sources.storage import materialise
 
 # The slugs of each category column that get a count column.
@@ -123,24 +124,22 @@ class Summary:
 def summarise(samples: Sliced, channels: Sequence[str], categories: Sequence[str] = ()) -> Summary:
     """Summarise distinct samples per ``bucket_no``, over finite numbers and non-null categories.
 
-    A bucket that lies within one slice is summarised where the slice already is. Denser buckets
-    are stored once and reduced by aggregates that never gather them.
+    Each slice sorts its values where it already is. That settles the quartiles of a bucket within
+    one slice. For a denser bucket, the sorted runs are stored and searched without being merged.
     """
     group = [*samples.partition, "bucket_no"]
     kinds = dict(samples.rows.dtypes)
     numbers = [sql_text.finite(sql_text.quoted(name)) for name in channels]
     texts = [as_category(sql_text.quoted(name), kinds[name]) for name in categories]
+    local = {name: sorted_quantile(F.col("value"), fraction) for name, fraction in FIVE_NUMBERS.items()}
+    runs = _sorted_runs(samples.rows, group, numbers, texts)
+    parts = [runs.withColumns(local)]
     if samples.splits_leading_values:
-        whole = samples.rows.where(~samples.shares_leading_value)
-        dense = samples.rows.where(samples.shares_leading_value).withColumn(SLICE, F.lit(""))
-        needed = dense.selectExpr(*group, *map(sql_text.quoted, [*channels, *categories]))
-        values = [
-            _gathered_values(whole, group, numbers, texts),
-            _scattered_values(materialise(needed, "dense-buckets"), group, numbers, texts),
-        ]
-    else:
-        values = [_gathered_values(samples.rows, group, numbers, texts)]
-    return Summary([_tally(rows, group) for rows in values], group, list(channels), list(categories))
+        is_dense, keys = samples.shares_leading_value, [*group, "column_no"]
+        dense = materialise(runs.where(is_dense).withColumn(SLICE, F.lit("")), "dense-buckets")
+        quartiles = lookup_side(exact_five_numbers(dense, keys), "dense-quartiles")
+        parts = [parts[0].where(~is_dense), dense.join(quartiles, keys, "left")]
+    return Summary([_tally(part, group) for part in parts], group, list(channels), list(categories))
 
 
 def count_column(name: str, value: str) -> str:
@@ -155,23 +154,25 @@ def statistic_columns(channels: Sequence[str]) -> list[str]:
 
 def stack_statistics(wide: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
     """Turn a wide table back into a row per ``channel`` with the nine statistics."""
-    structs = [
-        f"struct({', '.join(sql_text.quoted(f'{channel}_{name}') + f' AS {name}' for name in STATISTICS)})"
-        for channel in channels
-    ]
-    kind = f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>"
-    return stack(wide, keys, structs, kind).selectExpr(*keys, f"{sql_text.texts(channels)}[pos] AS channel", "col.*")
+    values = sql_text.array(map(sql_text.quoted, statistic_columns(channels)))
+    statistics = [f"_values[pos * {len(STATISTICS)} + {at}] AS {name}" for at, name in enumerate(STATISTICS)]
+    return (
+        wide.selectExpr(*keys, f"{values} AS _values")
+        .selectExpr("*", f"posexplode({sql_text.texts(channels)}) AS (pos, channel)")
+        .selectExpr(*keys, "channel", *statistics)
+    )
 
 
 def slugs_seen(samples: DataFrame, categories: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``column_name`` and ``slug`` pairs among ``samples``, per ``keys``."""
+    """The ``column_name`` and ``slug`` pairs among ``samples``, per ``keys``."""
     kinds = dict(samples.dtypes)
     entries = sql_text.array(
         f"struct({sql_text.text(name)} AS column_name, "
         f"{as_category(sql_text.quoted(name), kinds[name])} AS category)"
         for name in categories
     )
-    seen = samples.selectExpr(*keys, f"inline({entries})").where("category IS NOT NULL").distinct()
+    combinations = samples.select(*keys, *categories).distinct()
+    seen = combinations.selectExpr(*keys, f"inline({entries})").where("category IS NOT NULL")
     return seen.select(*keys, "column_name", slug(F.col("category")).alias("slug"))
 
 
@@ -184,10 +185,8 @@ def fit_vocabulary(slugs: DataFrame) -> Vocabulary:
     return vocabulary
 
 
-def _gathered_values(
-    rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]
-) -> DataFrame:
-    """Long-form values of bounded buckets, with quantiles read off each channel's sorted list."""
+def _sorted_runs(rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]) -> DataFrame:
+    """Per ``group`` and ``column_no``, the sorted array ``value`` or the array ``category``."""
     nothing, no_text = sql_text.array([], "double"), sql_text.array([], "string")
     lists = sql_text.array(
         [
@@ -195,38 +194,24 @@ def _gathered_values(
             *(f"struct({nothing} AS value, collect_list({item}) AS category)" for item in texts),
         ]
     )
-    quantiles = {name: sorted_quantile(F.col("value"), at) for name, at in FIVE_NUMBERS.items()}
+    prefer_sorted_aggregation(rows.sparkSession)
     return (
-        rows.groupBy(*group)
+        rows.sortWithinPartitions(*group)
+        .groupBy(*group)
         .agg(F.expr(lists).alias("_lists"))
-        .select(*group, F.posexplode("_lists").alias("column_no", "_list"))
+        .select(*group, F.posexplode_outer("_lists").alias("column_no", "_list"))
         .select(*group, "column_no", F.sort_array("_list.value").alias("value"), "_list.category")
-        .withColumns(quantiles)
-        .select(*group, "column_no", *quantiles, F.inline_outer(F.arrays_zip("value", "category")))
-    )
-
-
-def _scattered_values(
-    rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]
-) -> DataFrame:
-    """Long-form values of buckets of any size, joined with separately selected quantiles."""
-    entries = [(item, "string(NULL)") for item in numbers] + [("double(NULL)", item) for item in texts]
-    structs = sql_text.array(
-        f"struct({number} AS column_no, {value} AS value, {category} AS category)"
-        for number, (value, category) in enumerate(entries)
     )
-    values = rows.selectExpr(*group, f"inline({structs})")
-    keys = [*group, "column_no"]
-    return values.join(lookup_side(exact_five_numbers(values, keys), "quantiles"), keys, "left")
 
 
-def _tally(values: DataFrame, group: list[str]) -> DataFrame:
-    """Reduce long-form values to statistics per channel and occurrences per category value."""
+def _tally(runs: DataFrame, group: list[str]) -> DataFrame:
+    """Reduce runs that know their bucket's quartiles to statistics and occurrences per category."""
     scale = F.col("max") - F.col("min")
     powers = {f"_sum{power}": " * ".join(["_deviation"] * power) for power in range(1, 5)}
     moments = moment_statistics(F.col("occurrences"), F.col("p50"), scale, list(map(F.col, powers)))
     return (
-        values.withColumn("_deviation", F.try_divide(F.col("value") - F.col("p50"), scale))
+        runs.select(*group, "column_no", *FIVE_NUMBERS, F.inline_outer(F.arrays_zip("value", "category")))
+        .withColumn("_deviation", F.try_divide(F.col("value") - F.col("p50"), scale))
         .groupBy(*group, "column_no", "category")
         .agg(
             (F.count("value") + F.count("category")).alias("occurrences"),

@@ -120,5 +120,6 @@ def score_movement(identifier: Identifier, samples: DataFrame) -> DataFrame:
 def _stored_vectors(cleaned: DataFrame) -> DataFrame:
     features = [name for name in cleaned.columns if name not in _CLEANED_KEYS]
     vectors = spread(assemble(cleaned, features, _CLEANED_KEYS), cleaned.count(), "recording_id", "bucket_no")
-    numbered = vectors.withColumns({"split": temporal_split(cleaned, test_minutes=None), "row_id": F.monotonically_increasing_id()})
+    split = temporal_split(cleaned, test_minutes=None)
+    numbered = vectors.withColumns({"split": split, "row_id": F.monotonically_increasing_id()})
     return materialise(numbered, "bucket-vectors", ["split"])

@@ -47,6 +47,16 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def prefer_sorted_aggregation(spark: SparkSession) -> None:
+    """Let Spark aggregate sorted input one group at a time, unless the session says otherwise.
+
+    Results do not change, but a task then holds the lists of one bucket instead of 128.
+    """
+    name = "spark.sql.execution.replaceHashWithSortAgg"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, "true")
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.functions.sql_text import quoted
 
+_WIDE_COLUMNS = 100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,6 +33,9 @@ def output_folder(spark: SparkSession, name: str, chosen: str | None = None) ->
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the Parquet table ``path`` and return them as read from there."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if len(rows.columns) > _WIDE_COLUMNS or "array<double>" in dict(rows.dtypes).values():
+        # Derived numbers rarely repeat, and trying a dictionary on them is most of the writing time.
+        writer = writer.option("parquet.enable.dictionary", "false")
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored if stored.columns == rows.columns else stored.selectExpr(*map(quoted, rows.columns))

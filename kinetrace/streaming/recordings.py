@@ -77,7 +77,8 @@ def upload_ingest_sink(uploads: DataFrame, folder: str) -> Sink:
 
     def write(batch: Batch, rows: DataFrame) -> None:
         with cached(parse_lines(upload_lines(record_uploads(batch, rows)))) as parsed:
-            tables = {modality.sample_table: typed_samples(parsed, modality, ["file_path", "upload_id"]) for modality in MODALITIES}
+            version = ["file_path", "upload_id"]
+            tables = {modality.sample_table: typed_samples(parsed, modality, version) for modality in MODALITIES}
             tables.update(quarantine=rejections(parsed), outcomes=file_outcomes(parsed))
             map_concurrently(batch.log.spark, lambda name: batch.write(name, tables[name]), tables)
 

@@ -161,7 +161,8 @@ def test_bucket_widths(spark, study):
     found = rows_of(curves.bucket_width_sweep(spark, study))
     assert [point[0] for point in found] == [5, 10, 20, 30, 60]
     for width, *counts, on_test, on_fast in found:
-        groups = samples.assign(start=samples.time_s // width * width).groupby(["recording_id", "game", "label", "start"])
+        samples["start"] = samples.time_s // width * width
+        groups = samples.groupby(["recording_id", "game", "label", "start"])
         means = groups[list(POSE_COLUMNS)].mean().dropna()
         keys = means.index.to_frame(index=False)
         keys["split"] = np.select([keys.game == "fast", keys.start < 480], ["fast", "train"], "test")

@@ -96,8 +96,14 @@ def test_preprocess_cleans_csv_files_from_older_tools(tmp_path):
     def cleaned(name):
         return list(read_csv_table(tmp_path / f"{name}_cleaned.csv").fillna(-1).to_dict("list").items())
 
-    slow_keys, fast_keys = [("id_code", [1, 0, 1, 1]), ("minute_no", [1] * 4)], [("id_code", [0, 0]), ("minute_no", [1, 2])]
-    assert cleaned("mov_slow") == [("a_p25", [0, 0.25, -1, 1]), ("b", [0, 0.25, 0.5, 1]), *slow_keys, ("way", [1, 0, 2, 1])]
+    assert cleaned("mov_slow") == [
+        ("a_p25", [0, 0.25, -1, 1]),
+        ("b", [0, 0.25, 0.5, 1]),
+        ("id_code", [1, 0, 1, 1]),
+        ("minute_no", [1, 1, 1, 1]),
+        ("way", [1, 0, 2, 1]),
+    ]
+    fast_keys = [("id_code", [0, 0]), ("minute_no", [1, 2])]
     assert cleaned("mov_fast") == [("a_p25", [0, 0]), ("b", [0, 1]), *fast_keys, ("way", [0, 0])]
     assert cleaned("lone_fast") == [("b", [0, 1]), ("c", [0, 1]), *fast_keys]
 
@@ -109,9 +115,10 @@ def test_from_logger_files_to_predictions_on_the_command_line(tmp_path):
         values = [(time, 100 * person + time * time % 11) for time in range(0, 600, 3)]
         poses = [",".join(map(str, [time, *[value] * 18])) for time, value in values]
         packets = [f"{time},{value},UL" for time, value in values]
+        home = tmp_path / "raw" / subject
         for game in ("slow", "fast"):
-            write_file(tmp_path / "raw" / subject / f"x_{game}_movement.csv", "\n".join([",".join(LOGGER_HEADERS), *poses]))
-            write_file(tmp_path / "raw" / subject / f"x_{game}_traffic.csv", "\n".join(["time,size,direction", *packets]))
+            write_file(home / f"x_{game}_movement.csv", "\n".join([",".join(LOGGER_HEADERS), *poses]))
+            write_file(home / f"x_{game}_traffic.csv", "\n".join(["time,size,direction", *packets]))
 
     main(["build-features", f"{tmp_path}/raw", f"{tmp_path}/features", "10", "--logger-headers"])
     main(["import-features", f"{tmp_path}/features", f"{tmp_path}/study"])

@@ -51,11 +51,12 @@ def test_quartiles_are_exact_after_several_narrowing_passes(spark):
         random.standard_cauchy(30_002),
         np.append(np.zeros(5_000), random.random(5_000)),
         random.integers(4, size=9_000) * 1.0,
+        np.arange(40_000.0) ** 2,
         np.array([2.0, 1.0]),
         np.array([7.0]),
     ]
-    rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
-    found = rows_of(exact_five_numbers(local_table(spark, rows, "key int, value double"), ["key"]))
+    runs = [(key, sorted(run)) for key, values in enumerate(groups) for run in np.split(values, [1, 40, 4_000])]
+    found = rows_of(exact_five_numbers(local_table(spark, runs, "key int, value array<double>"), ["key"]))
     for (_, *numbers), values in zip(found, groups, strict=True):
         assert numbers == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-13)
 

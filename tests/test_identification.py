@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 def test_the_whole_movement_study(spark, study, tmp_path):
     predictions = identification.identify_from_raw_movement(spark, study, str(tmp_path))
-    buckets = f"SELECT DISTINCT recording_id, bucket_no FROM ({MOVEMENT_FEATURES_SQL}) JOIN participants USING (subject)"
+    buckets = f"""
+        SELECT DISTINCT recording_id, bucket_no FROM ({MOVEMENT_FEATURES_SQL}) JOIN participants USING (subject)"""
     assert_same_rows(predictions.select("recording_id", "bucket_no"), run_sql(buckets, study))
     assert predictions.where("split <> 'fast' AND (split = 'train') <> (bucket_no < 48)").isEmpty()
     assert split_accuracies(predictions)["test"] > 0.95

@@ -21,6 +21,7 @@ def test_wide_features_take_one_scan_one_shuffle_and_no_python(spark, study, mod
     signals = bucketed_signals(read_samples(spark, study, modality), modality)
     plan = plan_of(summarise(signals, modality.channels, modality.categories).wide({}))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "SortAggregate" in plan
     assert "Python" not in plan and "Arrow" not in plan
 
 
