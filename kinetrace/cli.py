@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from kinetrace.plans.importing import import_feature_tables
 from kinetrace.plans.ingest import build_feature_tables
 from kinetrace.session import create_session
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS
-from kinetrace.sources.storage import write_table
+from kinetrace.sources.storage import publish, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,7 +40,7 @@ def _run_job(spark: SparkSession, name: str, data_dir: str, output: str | None)
     stores = "output" in inspect.signature(job).parameters
     result = job(spark, data_dir, output=output) if stores else job(spark, data_dir)
     if output:
-        result = write_table(result, f"{output}/result")
+        result = publish(spark, f"{output}/result", partial(write_table, result))
     result.show()
 
 

@@ -73,6 +73,7 @@ _JOBS = (
     evaluation.minute_vote_identification,
     evaluation.top_feature_importances,
     evaluation.cross_validate_by_minute,
+    evaluation.identification_by_rank,
     comparison.compare_movement_classifiers,
     comparison.compare_traffic_classifiers,
     comparison.compare_without_height,
@@ -82,11 +83,13 @@ _JOBS = (
     curves.movement_cohort_curve,
     curves.traffic_cohort_curve,
     curves.bucket_width_sweep,
+    curves.observation_time_curve,
     ablation.channel_ablation,
     ablation.greedy_channel_removal,
     identification.identify_from_raw_movement,
     identification.identify_from_raw_traffic,
     identification.identify_new_recordings,
+    identification.identify_uploaded_recordings,
     sessions.join_motion_and_traffic,
     sessions.compare_modalities,
     fingerprints.movement_fingerprints,

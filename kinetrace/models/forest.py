@@ -12,7 +12,6 @@ rows are shuffled to the subtrees instead.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,35 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.models.base import SEED, Model, TrainRows, shares
-from kinetrace.models.binning import MAX_BINS, best_gini_split, fit_cuts, to_bins
-from kinetrace.models.subtrees import LEAF, Branches, Subtree, grow_subtree, search_with_retry
+from kinetrace.models.binning import fit_cuts, to_bins
+from kinetrace.models.crown import Router, grow_crown, read_bins
+from kinetrace.models.subtrees import LEAF, Branches, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
-from kinetrace.operators.matrices import map_matrix, to_lists, to_matrix
+from kinetrace.operators.frames import local_table
+from kinetrace.operators.matrices import map_matrix, to_lists
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, setting
 from kinetrace.sources.storage import materialise
 
 _MIN_SUBTREE_ROWS = 4096
 
-# The crown only tries every eighth threshold, which lets its counts merge well before the shuffle.
-_CROWN_STEP = 8
-
-_ROUTED_SCHEMA = "row_id bigint, tree int, root int, class_no int, weight bigint, bins binary"
 _SUBTREE_SCHEMA = (
     "tree int, root int, feature array<int>, threshold array<int>, left array<int>, "
     "first_share array<int>, share_class array<int>, share array<double>, gains array<double>"
 )
 
-# Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
-_DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """A crown whose first ``tree_count`` nodes are the roots, and a subtree per crown leaf."""
+    """Leaf shares, averaged over the trees.
+
+    Attributes:
+        cuts: The thresholds between the bins of each feature.
+        crown: The arrays of the crown's ``Branches``, whose first nodes are the roots.
+        crown_gains: The Gini decrease within the crown, by tree and feature.
+        subtrees: The arrays of a ``Subtree`` for each leaf of the crown.
+    """
 
-    tree_count: int
     cuts: np.ndarray
     crown: np.ndarray
+    crown_gains: np.ndarray
     subtrees: DataFrame
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
@@ -59,19 +60,16 @@ class ForestModel(Model):
         return self._with_visited_subtrees(rows)
 
     def importances(self) -> np.ndarray:
-        per_tree = np.zeros((int(self.tree_count), len(self.cuts)))
+        per_tree = self.crown_gains.copy()
         below = self.subtrees.select("tree", F.posexplode("gains")).groupBy("tree", "pos").sum("col")
         tree, feature, gain = (column.to_numpy() for column in below.toArrow().columns)
-        per_tree[tree, feature] = gain
-        crown = _Crown(self.crown)
-        splits = crown.branches.feature != LEAF
-        np.add.at(per_tree, (crown.tree[splits], crown.branches.feature[splits]), crown.gain[splits])
+        per_tree[tree, feature] += gain
         totals = per_tree.sum(axis=1)
         return shares((per_tree[totals > 0] / totals[totals > 0, None]).sum(axis=0))
 
     @property
-    def _router(self) -> "_Router":
-        return _Router(self.cuts, _Crown(self.crown).branches, int(self.tree_count), bootstrap=False)
+    def _router(self) -> Router:
+        return Router(self.cuts, Branches(*self.crown), len(self.crown_gains))
 
     def _with_broadcast_subtrees(self, rows: DataFrame) -> DataFrame:
         router, class_count = self._router, len(self.labels)
@@ -138,181 +136,30 @@ def fit_forest(
     per_core = train.row_count * tree_count // spark.sparkContext.defaultParallelism
     task_rows = min(setting(spark, MAX_GROUP_ROWS), max(per_core, _MIN_SUBTREE_ROWS))
     cuts = fit_cuts(train)
-    crown = _Crown.of_roots(tree_count)
-    random = np.random.default_rng(SEED)
-
-    def routed() -> DataFrame:
-        return _Router(cuts, crown.branches, tree_count, bootstrap).route(train.rows)
-
-    def search(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return _search_crown(train, _Router(cuts, crown.branches, tree_count, bootstrap), nodes, features)
-
-    crowded = np.arange(tree_count if train.row_count > task_rows else 0)
-    closed: list[int] = []
-    for _ in range(depth):
-        if not len(crowded):
-            break
-        found = search_with_retry(search, crowded, train.feature_count, tried, random)
-        splits = found[:, 0] >= 0
-        closed += crowded[~splits].tolist()
-        children = crown.split(crowded[splits], found[splits, :3])
-        crowded = children[found[splits, 3:].ravel() > task_rows]
-    closed += crowded.tolist()
-
+    crown, final = grow_crown(train, cuts, tree_count, tried, bootstrap, depth, task_rows)
     levels_left = depth - crown.depth
+    levels_left[final] = 0
 
     def grow(rows: pa.Table) -> pa.Table:
         root = rows["root"][0].as_py()
         classes, weights = rows["class_no"].to_numpy(), rows["weight"].to_numpy()
-        own_random = np.random.default_rng([SEED, root])
-        subtree, gains = grow_subtree(_read_bins(rows), classes, weights, levels_left[root], tried, own_random)
+        random = np.random.default_rng([SEED, root])
+        subtree, gains = grow_subtree(read_bins(rows), classes, weights, levels_left[root], tried, random)
         arrays = {name: to_lists(array[None]) for name, array in {**subtree._asdict(), "gains": gains}.items()}
         return pa.table({"tree": rows["tree"][:1], "root": rows["root"][:1], **arrays})
 
-    gathered = routed().drop("row_id")
-    if closed:
+    routed = Router(cuts, crown.branches, tree_count, bootstrap).route(train.rows).drop("row_id")
+    if final:
         # These leaves are too large to gather, and only need their weight per class.
-        levels_left[closed] = 0
-        is_closed = F.col("root").isin(closed)
-        totals = gathered.where(is_closed).groupBy("tree", "root", "class_no")
-        merged = totals.agg(F.sum("weight").alias("weight"), F.min("bins").alias("bins"))
-        gathered = gathered.where(~is_closed).unionByName(merged)
-    subtrees = materialise(gathered.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
-    return ForestModel(train.labels, tree_count, cuts, crown.table, subtrees)
-
-
-class _Crown:
-    """The top nodes of all trees, as a table of feature, threshold, gain, left child, tree and depth."""
+        roots = local_table(spark, zip(final), "root int")
+        classes = routed.join(roots, "root", "left_semi").groupBy("tree", "root", "class_no")
+        totals = classes.agg(F.sum("weight").alias("weight"), F.lit(b"0").alias("bins"))
+        routed = routed.join(roots, "root", "left_anti").unionByName(totals)
+    subtrees = materialise(routed.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
 
-    def __init__(self, table: np.ndarray) -> None:
-        self.table = table
-
-    @classmethod
-    def of_roots(cls, tree_count: int) -> "_Crown":
-        return cls(np.array([(LEAF, 0, 0, LEAF, tree, 0) for tree in range(tree_count)], dtype=float))
-
-    @property
-    def branches(self) -> Branches:
-        return Branches(*self.table[:, [0, 1, 3]].T.astype(np.int32))
-
-    @property
-    def gain(self) -> np.ndarray:
-        return self.table[:, 2]
-
-    @property
-    def tree(self) -> np.ndarray:
-        return self.table[:, 4].astype(int)
-
-    @property
-    def depth(self) -> np.ndarray:
-        return self.table[:, 5].astype(int)
-
-    def split(self, parents: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Give each parent its feature, threshold and gain; return the children, left then right."""
-        children = len(self.table) + np.arange(2 * len(parents))
-        added = np.repeat(self.table[parents], 2, axis=0)
-        added[:, 5] += 1
-        self.table[parents, :4] = np.column_stack([splits, children[::2]])
-        self.table = np.vstack([self.table, added])
-        return children
-
-
-@dataclass(frozen=True)
-class _Router:
-    """Sends rows through the crown of every tree. Runs inside tasks."""
-
-    cuts: np.ndarray
-    crown: Branches
-    tree_count: int
-    bootstrap: bool
-
-    def placements(self, batch: pa.RecordBatch, bins: np.ndarray) -> Iterator[tuple]:
-        """Per tree: its number, the rows that it uses, their weights and their crown leaves."""
-        ids = batch["row_id"].to_numpy()
-        for tree in range(self.tree_count):
-            weights = _times_drawn(ids, tree) if self.bootstrap else np.ones(len(ids), np.int64)
-            used = np.flatnonzero(weights)
-            yield tree, used, weights[used], self.crown.descend(bins, used, tree)
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """A row per tree and row used, with its crown leaf as ``root`` and a byte per feature."""
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins = to_bins(to_matrix(batch["features"]), self.cuts)
-                buffers = [None, pa.py_buffer(bins.T.tobytes())]
-                packed = pa.Array.from_buffers(pa.binary(len(bins)), batch.num_rows, buffers)
-                for tree, used, weights, roots in self.placements(batch, bins):
-                    yield pa.record_batch(
-                        {
-                            "row_id": batch["row_id"].take(used),
-                            "tree": np.full(len(used), tree, np.int32),
-                            "root": roots,
-                            "class_no": batch["class_no"].take(used),
-                            "weight": weights,
-                            "bins": packed.take(used).cast(pa.binary()),
-                        }
-                    )
-
-        return rows.mapInArrow(emit, _ROUTED_SCHEMA)
-
-
-def _times_drawn(ids: np.ndarray, tree: int) -> np.ndarray:
-    """Bootstrap weights from a SplitMix64 hash, so that every pass and retry draws the same rows."""
-    state = ids.astype(np.uint64) + np.uint64((SEED + tree) * 0x9E3779B97F4A7C15 % 2**64)
-    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_DRAW_ODDS, (state ^ state >> np.uint64(31)) / 2.0**64)
-
-
-def _search_crown(train: TrainRows, router: _Router, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Per node: feature, threshold, gain and the weights left and right. A pure node gets feature -2."""
-    shape = (features.shape[1], MAX_BINS // _CROWN_STEP, len(train.labels))
-    rank = np.full(len(router.crown.feature), -1)
-    rank[nodes] = np.arange(len(nodes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins, classes = to_bins(to_matrix(batch["features"]), router.cuts), batch["class_no"].to_numpy()
-            for _, used, weights, leaves in router.placements(batch, bins):
-                times = weights * (rank[leaves] >= 0)
-                vectors, ranks = np.repeat(used, times)[:, None], np.repeat(rank[leaves], times)
-                steps = bins[features[ranks], vectors] // _CROWN_STEP
-                where = (ranks[:, None], np.arange(shape[0]), steps, classes[vectors])
-                cells, totals = np.unique(np.ravel_multi_index(where, (len(nodes), *shape)), return_counts=True)
-                node, cell = np.divmod(cells, math.prod(shape))
-                yield pa.record_batch({"node": node, "cell": cell, "weight": totals})
-
-    def choose(cells: pa.Table) -> pa.Table:
-        node = cells["node"][0].as_py()
-        histogram = np.bincount(cells["cell"], cells["weight"], math.prod(shape)).reshape(shape)
-        found = [LEAF, 0, 0, 0, 0]
-        if np.count_nonzero(histogram[0].sum(axis=0)) == 1:
-            found[0] = -2
-        elif split := best_gini_split(histogram):
-            threshold = (split.threshold + 1) * _CROWN_STEP - 1
-            found = [features[node, split.slot], threshold, split.gain, split.left.sum(), split.right.sum()]
-        return pa.table({"node": [node], "found": to_lists(np.array([found], dtype=float))})
-
-    best = (
-        train.rows.mapInArrow(count, "node bigint, cell bigint, weight bigint")
-        .groupBy("node", "cell")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("node")
-        .applyInArrow(choose, "node bigint, found array<double>")
-        .toArrow()
-    )
-    found = np.full((len(nodes), 5), -2.0)
-    found[best["node"].to_numpy()] = to_matrix(best["found"])
-    return found
-
-
-def _read_bins(rows: pa.Table) -> np.ndarray:
-    """The packed ``bins`` of routed rows, with a row per feature."""
-    packed = rows["bins"].combine_chunks()
-    offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset :]
-    data = np.frombuffer(packed.buffers()[2], np.uint8)[offsets[0] : offsets[len(packed)]]
-    return np.ascontiguousarray(data.reshape(len(packed), -1).T)
+    gains, splits = np.zeros((tree_count, train.feature_count)), crown.feature != LEAF
+    np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
+    return ForestModel(train.labels, cuts, np.array(crown.branches), gains, subtrees)
 
 
 def _read_subtrees(table: pa.Table) -> dict[int, Subtree]:
@@ -327,5 +174,5 @@ def _leaf_votes(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
     vector, class_no, share = np.empty(0, int), np.empty(0, np.int32), np.empty(0)
     if visitors.num_rows and subtrees.num_rows:
         (subtree,) = _read_subtrees(subtrees).values()
-        vector, class_no, share = subtree.leaf_shares(_read_bins(visitors), np.arange(visitors.num_rows))
+        vector, class_no, share = subtree.leaf_shares(read_bins(visitors), np.arange(visitors.num_rows))
     return pa.table({"row_id": visitors["row_id"].take(vector), "class_no": class_no, "share": share})

@@ -80,7 +80,7 @@ def grow_subtree(
     integer weight above 1 simply takes part that many times.
     """
     class_count = int(classes.max()) + 1
-    vectors = np.repeat(np.arange(len(classes)), weights)
+    vectors = np.repeat(np.arange(len(classes)), weights if levels else 1)
     vectors = vectors[classes[vectors].argsort(kind="stable")]
     nodes, resting = np.zeros(len(vectors), np.int64), np.zeros(len(classes), np.int64)
     feature, threshold, left = np.full((3, 2 * len(classes)), LEAF, dtype=np.int32)

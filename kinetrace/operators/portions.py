@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.sources.storage import reuse_or_write, write_table
+from kinetrace.sources.storage import publish_once, write_table
 
 
 def planned_portions(rows: DataFrame, position: Column, count: int, folder: str) -> list[Column]:
@@ -13,9 +13,9 @@ def planned_portions(rows: DataFrame, position: Column, count: int, folder: str)
 
     The bounds are stored as ``portion_bounds`` in ``folder``, so a restart divides the rows alike.
     """
-    path = f"{folder}/portion_bounds"
-    ends = F.percentile_approx(position, [(step + 1) / count for step in range(count)], 1000)
-    stored = reuse_or_write(rows.sparkSession, path, lambda: write_table(rows.agg(ends.alias("ends")), path))
-    bounds = (stored.first().ends or [0] * count)[:-1]
+    spark = rows.sparkSession
+    ends = rows.agg(F.percentile_approx(position, [(step + 1) / count for step in range(count)], 1000).alias("ends"))
+    stored = publish_once(spark, f"{folder}/portion_bounds", lambda path: write_table(ends, path))
+    bounds = (spark.read.schema(ends.schema).parquet(stored).first().ends or [0] * count)[:-1]
     within = [F.lit(False), *(position <= bound for bound in bounds), F.lit(True)]
     return [upper & ~lower for lower, upper in pairwise(within)]

@@ -61,8 +61,8 @@ def build_movement_features(
 
     Writes ``movement_features``, one wide table per game that also covers the category columns.
     """
-    folder = output_folder(spark, "movement-features", output)
-    table = write_feature_table(spark, data_dir, MOVEMENT, folder, Buckets(horizon_minutes))
+    path = f"{output_folder(spark, 'features', output)}/movement_features"
+    table = write_feature_table(spark, data_dir, MOVEMENT, path, Buckets(horizon_minutes))
     return stack_statistics(table, BUCKET_KEYS, MOVEMENT.channels)
 
 
@@ -73,13 +73,13 @@ def build_traffic_features(
 
     Writes ``traffic_features``, one wide table per game with a count for every category seen.
     """
-    folder = output_folder(spark, "traffic-features", output)
-    table = write_feature_table(spark, data_dir, TRAFFIC, folder, Buckets(horizon_minutes))
+    path = f"{output_folder(spark, 'features', output)}/traffic_features"
+    table = write_feature_table(spark, data_dir, TRAFFIC, path, Buckets(horizon_minutes))
     return table.selectExpr(*BUCKET_KEYS, *TRAFFIC_FEATURES)
 
 
 def write_feature_table(
-    spark: SparkSession, data_dir: str, modality: Modality, folder: str, buckets: Buckets = STUDY_BUCKETS
+    spark: SparkSession, data_dir: str, modality: Modality, path: str, buckets: Buckets = STUDY_BUCKETS
 ) -> DataFrame:
     """Store the wide features of the accepted recordings by game, and return them from storage."""
     samples = read_samples(spark, data_dir, modality)
@@ -91,7 +91,7 @@ def write_feature_table(
     )
     summary = summarise(signals, modality.channels, modality.categories)
     table = summary.wide(vocabulary, describe=lambda rows: describe_buckets(rows, recordings, buckets))
-    return write_table(table, f"{folder}/{modality.name}_features", ["game"])
+    return write_table(table, path, ["game"])
 
 
 def describe_buckets(

@@ -1,8 +1,12 @@
 """From raw recordings all the way to the participant behind them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions.paths import subject_of
 from kinetrace.models.identifier import Identifier
 from kinetrace.models.lineup import Classifier, fit_classifier, load_model
 from kinetrace.operators.cleaning import Cleaning
@@ -14,13 +18,15 @@ from kinetrace.operators.summaries import count_column, statistic_columns, summa
 from kinetrace.plans.catalog import accepted_recordings
 from kinetrace.plans.cleaning import FittedStats
 from kinetrace.plans.features import DIRECTION_COUNTS, write_feature_table
+from kinetrace.plans.ingest import ingest_movement_csv
 from kinetrace.plans.training_sets import store_training_set
 from kinetrace.session import run_concurrently
-from kinetrace.sources.storage import is_complete, materialise, output_folder, reuse_or_write, write_table
+from kinetrace.sources.storage import materialise, output_folder, publish_once, write_table
 from kinetrace.sources.tables import read_samples, read_table
 from kinetrace.study import MOVEMENT, SLOW, TRAFFIC, Modality
 
 _CLEANED_KEYS = ["recording_id", "bucket_no", "minute_no", "game", "label"]
+_PREDICTION_COLUMNS = ["recording_id", "bucket_no", "split", "label", "prediction", "p_label"]
 
 
 def identify_from_raw_movement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,37 +50,34 @@ def run_study(
 ) -> DataFrame:
     """Build features, clean, split, train, and predict the participant of every labelled bucket.
 
-    The stages write ``MODALITY_features``; ``cleaned`` with ``cleaning`` and ``quarantine``;
-    ``model``; and ``predictions``. A restart with the same ``output`` reuses the finished ones.
+    The stages are stored as ``features``, ``cleaned`` (with the fit and a quarantine of buckets
+    without an enrolled subject), ``model`` and ``predictions``. A restart with the same ``output``
+    reuses those that are finished.
     """
     folder = output_folder(spark, f"{modality.name}-study", output)
 
-    def write_cleaned() -> DataFrame:
-        table = reuse_or_write(
-            spark,
-            f"{folder}/{modality.name}_features",
-            lambda: write_feature_table(spark, data_dir, modality, folder),
-        )
+    def stage(name: str, write: Callable[[str], object]) -> str:
+        return publish_once(spark, f"{folder}/{name}", write)
+
+    def clean(path: str) -> None:
+        table = spark.read.parquet(stage("features", partial(write_feature_table, spark, data_dir, modality)))
         labelled = table.join(subject_labels(read_table(spark, data_dir, "participants")), "subject", "left")
         cleaning, _ = run_concurrently(
             spark,
             lambda: Cleaning.fit(table, F.col("game"), features),
-            lambda: write_table(labelled.where("label IS NULL").drop("label"), f"{folder}/quarantine"),
+            lambda: write_table(labelled.where("label IS NULL").drop("label"), f"{path}/quarantine"),
         )
-        cleaning.save(f"{folder}/cleaning")
+        cleaning.save(path)
         known = labelled.where("label IS NOT NULL")
-        cleaned = cleaning.apply(known, F.col("game"), cleaning.kept(SLOW), _CLEANED_KEYS)
-        return write_table(cleaned, f"{folder}/cleaned", ["game"])
+        write_table(cleaning.apply(known, F.col("game"), cleaning.kept(SLOW), _CLEANED_KEYS), f"{path}/rows", ["game"])
 
-    def write_predictions() -> DataFrame:
-        vectors = _stored_vectors(reuse_or_write(spark, f"{folder}/cleaned", write_cleaned))
-        if not is_complete(spark, f"{folder}/model/parameters"):
-            fit_classifier(classifier, vectors.where(F.col("split") == TRAIN)).save(spark, f"{folder}/model")
-        scored = load_model(spark, f"{folder}/model").score(vectors)
-        columns = ["recording_id", "bucket_no", "split", "label", "prediction", "p_label"]
-        return write_table(scored.select(*columns), f"{folder}/predictions")
+    def predict(path: str) -> None:
+        vectors = _stored_vectors(spark.read.parquet(f"{stage('cleaned', clean)}/rows"))
+        train = vectors.where(F.col("split") == TRAIN)
+        model = load_model(spark, stage("model", lambda to: fit_classifier(classifier, train).save(spark, to)))
+        write_table(model.score(vectors).select(*_PREDICTION_COLUMNS), path)
 
-    return reuse_or_write(spark, f"{folder}/predictions", write_predictions)
+    return spark.read.parquet(stage("predictions", predict))
 
 
 def identify_new_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,16 +86,33 @@ def identify_new_recordings(spark: SparkSession, data_dir: str, output: str | No
     Writes the ``identifier``, and the ``predictions`` that its stored copy makes for each bucket.
     """
     folder = output_folder(spark, "new-recordings", output)
-    train_identifier(spark, data_dir, "linear_discriminant").save(f"{folder}/identifier")
-    identifier = Identifier.load(spark, f"{folder}/identifier")
-
-    scored = score_movement(identifier, read_samples(spark, data_dir, MOVEMENT))
+    identifier = stored_identifier(spark, data_dir, "linear_discriminant", folder)
+    scored = score_movement(identifier, read_samples(spark, data_dir, MOVEMENT), "recording_id")
     accepted = scored.join(accepted_recordings(spark, data_dir, MOVEMENT), "recording_id")
-    predictions = write_table(accepted, f"{folder}/predictions")
-    recording = ["recording_id", "subject"]
-    names = identifier.labels.selectExpr("label AS prediction", "subject AS predicted_subject")
-    winners = majority(count_votes(predictions, recording), recording).join(names, "prediction")
-    return winners.select(*recording, "buckets", "predicted_subject", "votes")
+    return _name_recordings(identifier, write_table(accepted, f"{folder}/predictions"), "recording_id")
+
+
+def identify_uploaded_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Name the participant behind each uploaded movement file, to catch misfiled and anonymous ones.
+
+    Writes the same tables as ``identify_new_recordings``.
+    """
+    folder = output_folder(spark, "uploaded-recordings", output)
+    identifier, samples = run_concurrently(
+        spark,
+        lambda: stored_identifier(spark, data_dir, "linear_discriminant", folder),
+        lambda: ingest_movement_csv(spark, data_dir),
+    )
+    scored = score_movement(identifier, samples, "file_path").withColumn("subject", subject_of(F.col("file_path")))
+    return _name_recordings(identifier, write_table(scored, f"{folder}/predictions"), "file_path")
+
+
+def stored_identifier(spark: SparkSession, data_dir: str, classifier: Classifier | str, folder: str) -> Identifier:
+    """Load the ``identifier`` of ``folder``, after training and saving one if there is none."""
+    saved = publish_once(
+        spark, f"{folder}/identifier", lambda path: train_identifier(spark, data_dir, classifier).save(path)
+    )
+    return Identifier.load(spark, saved)
 
 
 def train_identifier(
@@ -104,8 +124,8 @@ def train_identifier(
     return Identifier(model, fitted.features, fitted.cleaning, fitted.labels)
 
 
-def score_movement(identifier: Identifier, samples: DataFrame) -> DataFrame:
-    """Predict every bucket of raw ``samples``, summarising only the columns that the model uses."""
+def score_movement(identifier: Identifier, samples: DataFrame, key: str) -> DataFrame:
+    """Predict every bucket of each recording ``key``, summarising only the columns that the model uses."""
     names = identifier.feature_names
     channels = [channel for channel in MOVEMENT.channels if set(names) & set(statistic_columns([channel]))]
     vocabulary = {
@@ -113,8 +133,15 @@ def score_movement(identifier: Identifier, samples: DataFrame) -> DataFrame:
         for column in MOVEMENT.categories
         for prefix in [count_column(column, "")]
     }
-    summary = summarise(bucketed_signals(samples, MOVEMENT), channels, MOVEMENT.categories)
-    return identifier.score(summary.wide(vocabulary, absent=None), SLOW, ["recording_id", "bucket_no"])
+    summary = summarise(bucketed_signals(samples, MOVEMENT, [key]), channels, MOVEMENT.categories)
+    return identifier.score(summary.wide(vocabulary, absent=None), SLOW, [key, "bucket_no"])
+
+
+def _name_recordings(identifier: Identifier, predictions: DataFrame, key: str) -> DataFrame:
+    recording = [key, "subject"]
+    names = identifier.labels.selectExpr("label AS prediction", "subject AS predicted_subject")
+    winners = majority(count_votes(predictions, recording), recording).join(names, "prediction")
+    return winners.select(*recording, "buckets", "predicted_subject", "votes")
 
 
 def _stored_vectors(cleaned: DataFrame) -> DataFrame:

@@ -7,20 +7,21 @@ from kinetrace.functions.paths import SUBJECT_SEGMENT, subject_of
 from kinetrace.operators.frames import union_all
 from kinetrace.session import map_concurrently
 from kinetrace.sources.feature_files import ORIGIN_COLUMNS, feature_file, read_feature_table
-from kinetrace.sources.storage import list_names, write_table
+from kinetrace.sources.storage import current_version, list_names, write_table
 from kinetrace.sources.tables import STATS_KEYS, table_path
 from kinetrace.study import GAMES, MODALITIES, Modality
 
 
 def import_feature_tables(spark: SparkSession, features: str, data_dir: str) -> None:
-    """Store the four ``MODALITY_GAME_stat.csv`` tables in ``features`` as the stats tables of ``data_dir``.
+    """Store the four ``MODALITY_GAME_stat.csv`` tables in ``features`` as new stats tables of ``data_dir``.
 
     The files may come from ``build_feature_tables`` or from an older tool. Unless ``data_dir``
     already lists the participants, everyone who occurs in the files is enrolled.
     """
+    folder = current_version(spark, features) or features
 
     def store(modality: Modality) -> DataFrame:
-        games = union_all(_read_game(spark, feature_file(features, modality.name, game), game) for game in GAMES)
+        games = union_all(_read_game(spark, feature_file(folder, modality.name, game), game) for game in GAMES)
         numbered = games.withColumn("row_id", F.monotonically_increasing_id())
         stats = numbered.selectExpr(*STATS_KEYS, f"* EXCEPT ({', '.join(STATS_KEYS)})")
         return write_table(stats, table_path(data_dir, modality.stats_table)).select("id_path")

@@ -54,5 +54,5 @@ def read_feature_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_csv_table(table: DataFrame, path: str) -> None:
-    """Store ``table`` as a folder of CSV files, each with a header."""
-    table.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Store ``table`` as a new folder of CSV files, each with a header."""
+    table.write.options(**_CSV_OPTIONS).csv(path)

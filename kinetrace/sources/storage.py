@@ -1,14 +1,24 @@
-"""Folders and tables on the storage that all executors share."""
+"""Folders and tables on the storage that all executors share.
 
+Nothing here overwrites or deletes. Output that a rerun replaces or a restart reuses is kept in
+numbered versions, of which the newest complete one counts.
+"""
+
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.functions.sql_text import quoted
 
+Result = TypeVar("Result")
+
 _WIDE_COLUMNS = 100
+_VERSION = re.compile(r"v\d{5}")
+_COMPLETE = "_COMPLETE"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +41,16 @@ def output_folder(spark: SparkSession, name: str, chosen: str | None = None) ->
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``path`` and return them as read from there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Store ``rows`` as the new Parquet table ``path`` and return them as read from there."""
+    spark, writer = rows.sparkSession, rows.write
     if len(rows.columns) > _WIDE_COLUMNS or "array<double>" in dict(rows.dtypes).values():
         # Derived numbers rarely repeat, and trying a dictionary on them is most of the writing time.
         writer = writer.option("parquet.enable.dictionary", "false")
     writer.partitionBy(*partition_by).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if partition_by and all(name.startswith(("_", ".")) for name in list_names(spark, path)):
+        # Without a row there is no partition, and later readers would find no schema.
+        rows.limit(0).write.mode("append").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     return stored if stored.columns == rows.columns else stored.selectExpr(*map(quoted, rows.columns))
 
 
@@ -49,15 +62,26 @@ def materialise(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_table(rows, output_folder(rows.sparkSession, name), partition_by)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` ran to its end."""
-    return "_SUCCESS" in list_names(spark, path)
+def publish(spark: SparkSession, folder: str, write: Callable[[str], Result]) -> Result:
+    """Let ``write`` fill a new version of ``folder``, which then takes the place of all earlier ones."""
+    last = max(_versions(spark, folder), default="v0")
+    version = f"{folder}/v{int(last[1:]) + 1:05d}"
+    result = write(version)
+    touch(spark, f"{version}/{_COMPLETE}")
+    return result
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest version of ``folder`` that was written to its end, if there is one."""
+    newest_first = (f"{folder}/{name}" for name in sorted(_versions(spark, folder), reverse=True))
+    return next((version for version in newest_first if _COMPLETE in list_names(spark, version)), None)
 
 
-def reuse_or_write(spark: SparkSession, path: str, write: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``path`` if an earlier run finished it, otherwise what ``write`` stores there."""
-    has_files = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
-    return spark.read.parquet(path) if has_files and is_complete(spark, path) else write()
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """The path of the current version of ``folder``, which ``write`` fills if there is none yet."""
+    if current_version(spark, folder) is None:
+        publish(spark, folder, write)
+    return current_version(spark, folder)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -68,6 +92,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def write_atomically(rows: DataFrame, path: str, staging_folder: str) -> None:
+    """Store a new table whose files all appear at once, as a file stream needs them to."""
+    staged = f"{staging_folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    system, source = _locate(rows.sparkSession, staged)
+    if not system.rename(source, _locate(rows.sparkSession, path)[1]):
+        raise OSError(f"Could not put {staged} in place as {path}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` unless it exists."""
     system, path = _locate(spark, folder)
@@ -86,6 +119,10 @@ def absolute_path(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toUri().getPath()
 
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if _VERSION.fullmatch(name)]
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

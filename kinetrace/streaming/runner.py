@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kinetrace.operators.portions import planned_portions
 from kinetrace.sources.batch_log import Batch, BatchLog
-from kinetrace.sources.storage import is_complete, make_folder, write_table
+from kinetrace.sources.storage import list_names, make_folder, write_atomically
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,8 @@ def replay(rows: DataFrame, arrival: Column, folder: str, *sinks: Sink, deliveri
     """
     for number, portion in enumerate(planned_portions(rows, arrival, deliveries, folder)):
         delivery = f"{folder}/inbox/delivery-{number}"
-        if not is_complete(rows.sparkSession, delivery):
-            write_table(rows.where(portion), delivery)
+        if not list_names(rows.sparkSession, delivery):
+            write_atomically(rows.where(portion), delivery, f"{folder}/_staging")
         catch_up(*sinks)
 
 

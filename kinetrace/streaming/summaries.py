@@ -13,7 +13,7 @@ from kinetrace.operators.labels import attach_labels, subject_labels, unlabelled
 from kinetrace.operators.metrics import count_votes, majority
 from kinetrace.operators.splits import TRAIN_MINUTES
 from kinetrace.plans.cleaning import labelled_rows
-from kinetrace.plans.identification import train_identifier
+from kinetrace.plans.identification import stored_identifier
 from kinetrace.plans.profiles import numeric_features
 from kinetrace.sources.batch_log import Batch, BatchLog
 from kinetrace.sources.storage import output_folder
@@ -99,8 +99,7 @@ def stream_subject_enrolment(spark: SparkSession, data_dir: str, output: str | N
 def stream_identification(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score fast-game summaries as they arrive with a saved model, and keep a vote per recording."""
     folder, stats = output_folder(spark, "live-identification", output), read_stats(spark, data_dir, MOVEMENT)
-    train_identifier(spark, data_dir, "gaussian_bayes").save(f"{folder}/identifier")
-    identifier = Identifier.load(spark, f"{folder}/identifier")
+    identifier = stored_identifier(spark, data_dir, "gaussian_bayes", folder)
     sink = identification_sink(read_inbox(spark, folder, stats.schema), identifier, folder)
     replay(stats, F.col("row_id"), folder, sink)
     return running_vote(sink.log)

@@ -60,6 +60,29 @@ def test_minute_votes(spark, study, traffic_vectors):
     assert rows_of(evaluation.minute_vote_identification(spark, study)) == expected
 
 
+def test_shortlists(spark, study, traffic_vectors):
+    rows, x = traffic_vectors.rows, traffic_vectors.x
+    is_train = rows.split == "train"
+    labels = np.unique(rows.label[is_train])
+    probabilities = brute_force.linear_discriminant(x[is_train], rows.label[is_train].to_numpy(), x)
+    is_listed = (labels[(-probabilities).argsort(kind="stable")] == rows.label.to_numpy()[:, None]).cumsum(axis=1)
+    assert rows_of(evaluation.identification_by_rank(spark, study)) == [
+        (split, length, len(flags), flags.sum(), flags.mean())
+        for split in ("fast", "test")
+        for length, flags in enumerate(is_listed[rows.split == split].T, start=1)
+    ]
+
+
+def test_observation_time(spark, study, movement_vectors):
+    fast = movement_vectors.score(brute_force.linear_discriminant).query("split == 'fast'")
+    expected = []
+    for minutes in range(1, 11):
+        seen = fast[fast.minute_no <= minutes].groupby(["id_path", "label"])
+        hits = [ranked_votes(rows.prediction)[0][0] == label for (_, label), rows in seen]
+        expected.append((minutes, len(hits), sum(hits), sum(hits) / len(hits)))
+    assert rows_of(curves.observation_time_curve(spark, study)) == expected
+
+
 def test_cross_validation_equals_a_separate_fit_per_minute(spark, study, traffic_vectors):
     rows = traffic_vectors.rows
     found = rows_of(evaluation.cross_validate_by_minute(spark, study))

@@ -10,6 +10,7 @@ from kinetrace.jobs import JOBS
 from kinetrace.operators.parsing import parse_lines, rejections, typed_samples
 from kinetrace.plans import cleaning, features, ingest, ingest_sql, training_sets
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS, folder_lines
+from kinetrace.sources.storage import current_version
 from kinetrace.study import TRAFFIC
 from tests.odd_study import PLAYERS
 from tests.support import assert_same_rows, run_sql, settings
@@ -45,12 +46,13 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree):
 def test_a_folder_tree_gives_the_same_features_and_a_rerun_replaces_them(spark, study, tree, tmp_path):
     found = ingest.build_feature_tables(spark, tree, str(tmp_path))
     assert_same_rows(found, run_sql(ingest_sql.CORPUS_FEATURES_SQL, study))
-    first = read_csv_table(tmp_path / "traffic_slow_stat.csv")
+    first = read_csv_table(tmp_path / "v00001" / "traffic_slow_stat.csv")
     assert {"size_rate_p25", "direction_count_ul", "Scene_count_level_1"} <= set(first.columns)
     assert sorted(first.Scene_count_level_1) == [0, 0, 0, 0, 2]
 
     ingest.build_feature_tables(spark, study, str(tmp_path))
-    tables = [read_csv_table(folder) for folder in tmp_path.glob("*_stat.csv")]
+    assert current_version(spark, str(tmp_path)) == f"{tmp_path}/v00002"
+    tables = [read_csv_table(folder) for folder in tmp_path.glob("v00002/*_stat.csv")]
     assert len(tables) == 4
     assert sum(map(len, tables)) == found.select("file_path", "bucket_no").distinct().count()
 
@@ -123,7 +125,7 @@ def test_from_logger_files_to_predictions_on_the_command_line(tmp_path):
     main(["build-features", f"{tmp_path}/raw", f"{tmp_path}/features", "10", "--logger-headers"])
     main(["import-features", f"{tmp_path}/features", f"{tmp_path}/study"])
     main(["run", "classify_gaussian_bayes", f"{tmp_path}/study", "--output", f"{tmp_path}/out"])
-    result = pd.read_parquet(tmp_path / "out" / "result")
+    result = pd.read_parquet(tmp_path / "out" / "result" / "v00001")
     assert result.split.value_counts().to_dict() == {"fast": 120, "train": 96, "test": 24}
     assert result.prediction.equals(result.label)
 

@@ -28,7 +28,7 @@ def test_the_whole_movement_study(spark, study, tmp_path):
     assert_same_rows(predictions.select("recording_id", "bucket_no"), run_sql(buckets, study))
     assert predictions.where("split <> 'fast' AND (split = 'train') <> (bucket_no < 48)").isEmpty()
     assert split_accuracies(predictions)["test"] > 0.95
-    assert set(pd.read_parquet(tmp_path / "quarantine").subject) == {PILOT, None}
+    assert set(pd.read_parquet(tmp_path / "cleaned" / "v00001" / "quarantine").subject) == {PILOT, None}
 
 
 def test_a_restarted_study_reuses_its_finished_stages(spark, study, tmp_path):
@@ -72,6 +72,25 @@ def test_new_recordings_are_scored_with_the_slow_game_fit(spark, study, movement
     assert rows_of(identification.identify_new_recordings(spark, study)) == expected
 
 
+def test_an_upload_is_identified_like_the_same_recording_in_the_sample_table(spark, study, tmp_path):
+    samples = pd.read_parquet(f"{study}/movement_samples.parquet").drop_duplicates(["recording_id", "seq"])
+    # An empty CSV cell is null, so the empty category needs a spelling that also sorts first.
+    samples["touch_button"] = samples.touch_button.replace("", "!")
+    files = pd.read_parquet(f"{study}/corpus_files.parquet").set_index("file_id")
+    uploads = [
+        (key, *files.loc[key], rows.sort_values("seq")[list(MOVEMENT.columns)].to_csv(index=False).replace("inf", ""))
+        for key, rows in samples.groupby("recording_id")
+    ]
+    table = pd.DataFrame(uploads, columns=["upload_id", "file_path", "uploaded_at", "csv_text"])
+    table.to_parquet(tmp_path / "uploads.parquet", coerce_timestamps="us")
+    for name in ("movement_stats", "participants"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{study}/{name}.parquet")
+
+    stored = rows_of(identification.identify_new_recordings(spark, study))
+    uploaded = rows_of(identification.identify_uploaded_recordings(spark, str(tmp_path)))
+    assert uploaded == sorted((files.file_path[key], *rest) for key, *rest in stored)
+
+
 def test_modalities_are_compared_on_the_same_buckets(spark, study):
     shared = f"""
         SELECT count(*) FILTER (game = 'slow' AND bucket_no < 48) AS train,

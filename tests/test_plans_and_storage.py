@@ -3,14 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from kinetrace.operators.frames import local_table
 from kinetrace.operators.signals import bucketed_signals
 from kinetrace.operators.splits import assemble, temporal_split
 from kinetrace.operators.summaries import summarise
 from kinetrace.plans.sessions import join_motion_and_traffic
-from kinetrace.sources.storage import materialise, shared_folder
+from kinetrace.sources.storage import current_version, materialise, publish, shared_folder, write_table
 from kinetrace.sources.tables import read_samples
 from kinetrace.study import MODALITIES
 from tests.support import plan_of, rows_of, settings
@@ -37,6 +37,28 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_an_existing_table_is_never_overwritten(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/numbers")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_table(spark.range(1), f"{tmp_path}/numbers")
+
+
+def test_a_failed_rerun_leaves_the_previous_version_current(spark, tmp_path):
+    def crash(path):
+        write_table(spark.range(2), path)
+        raise RuntimeError("lost the cluster")
+
+    def current_rows():
+        return spark.read.parquet(current_version(spark, str(tmp_path))).count()
+
+    publish(spark, str(tmp_path), lambda path: write_table(spark.range(1), path))
+    with pytest.raises(RuntimeError):
+        publish(spark, str(tmp_path), crash)
+    assert current_rows() == 1
+    publish(spark, str(tmp_path), lambda path: write_table(spark.range(3), path))
+    assert current_rows() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
