@@ -25,7 +25,7 @@ _PURE = -2
 # Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
 _DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
-_ROUTED_SCHEMA = "row_id bigint, tree int, root int, class_no int, weight bigint, bins binary"
+_ROUTED_SCHEMA = "tree int, root int, row_ids array<bigint>, classes array<int>, weights array<bigint>, bins binary"
 
 
 class Crown(NamedTuple):
@@ -68,34 +68,37 @@ class Router:
             yield used, weights[used], self.crown.descend(bins, used, tree)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """A row per tree and row used, with its crown leaf as ``root`` and a byte per feature."""
+        """The rows of each batch that reach the same crown leaf, ``root``, packed into one row."""
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bins = to_bins(to_matrix(batch["features"]), self.cuts)
-                buffers = [None, pa.py_buffer(bins.T.tobytes())]
-                packed = pa.Array.from_buffers(pa.binary(len(bins)), batch.num_rows, buffers)
-                for tree, (used, weights, roots) in enumerate(self.placements(batch, bins)):
+                by_row = np.ascontiguousarray(bins.T)
+                ids, classes = batch["row_id"].to_numpy(), batch["class_no"].to_numpy()
+                for tree, (used, weights, leaves) in enumerate(self.placements(batch, bins)):
+                    order = leaves.argsort(kind="stable")
+                    roots, starts = np.unique(leaves[order], return_index=True)
+                    offsets, used = np.append(starts, len(used)).astype(np.int32), used[order]
+                    buffers = [None, pa.py_buffer(offsets * len(bins)), pa.py_buffer(by_row[used].tobytes())]
                     yield pa.record_batch(
                         {
-                            "row_id": batch["row_id"].take(used),
-                            "tree": np.full(len(used), tree, np.int32),
+                            "tree": np.full(len(roots), tree, np.int32),
                             "root": roots,
-                            "class_no": batch["class_no"].take(used),
-                            "weight": weights,
-                            "bins": packed.take(used).cast(pa.binary()),
+                            "row_ids": pa.ListArray.from_arrays(offsets, ids[used]),
+                            "classes": pa.ListArray.from_arrays(offsets, classes[used]),
+                            "weights": pa.ListArray.from_arrays(offsets, weights[order]),
+                            "bins": pa.Array.from_buffers(pa.binary(), len(roots), buffers),
                         }
                     )
 
         return rows.mapInArrow(emit, _ROUTED_SCHEMA)
 
 
-def read_bins(routed: pa.Table) -> np.ndarray:
-    """The packed ``bins`` of routed rows, with a row per feature."""
-    packed = routed["bins"].cast(pa.large_binary()).combine_chunks()
-    offsets = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset :]
-    data = np.frombuffer(packed.buffers()[2], np.uint8)[offsets[0] : offsets[len(packed)]]
-    return np.ascontiguousarray(data.reshape(len(packed), -1).T)
+def unpack(routed: pa.Table, *columns: str) -> tuple[np.ndarray, ...]:
+    """The bins of routed rows, with a row per feature, followed by their array ``columns``."""
+    values = [routed[name].combine_chunks().flatten().to_numpy() for name in columns]
+    bins = np.frombuffer(b"".join(routed["bins"].to_pylist()), np.uint8)
+    return np.ascontiguousarray(bins.reshape(len(values[0]), -1).T), *values
 
 
 def grow_crown(

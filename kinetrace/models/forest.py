@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.models.base import SEED, Model, TrainRows, shares
 from kinetrace.models.binning import fit_cuts, to_bins
-from kinetrace.models.crown import Router, grow_crown, read_bins
+from kinetrace.models.crown import Router, grow_crown, unpack
 from kinetrace.models.subtrees import LEAF, Branches, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.frames import local_table
@@ -91,12 +91,13 @@ class ForestModel(Model):
     def _with_visited_subtrees(self, rows: DataFrame) -> DataFrame:
         visitors = self._router.route(rows.select("row_id", F.lit(0).alias("class_no"), "features"))
         votes = cogroup_in_chunks(
-            visitors.select("row_id", "root", "bins"),
+            visitors.selectExpr("row_ids[0] AS row_id", "root", "row_ids", "bins"),
             self.subtrees.drop("gains"),
             ["root"],
             setting(rows.sparkSession, MAX_GROUP_ROWS),
             _leaf_votes,
             "row_id bigint, class_no int, share double",
+            size=F.size("row_ids"),
         )
         dense = f"transform(sequence(0, {len(self.labels) - 1}), c -> coalesce(shares[c], 0) / total)"
         probabilities = (
@@ -142,26 +143,35 @@ def fit_forest(
 
     def grow(rows: pa.Table) -> pa.Table:
         root = rows["root"][0].as_py()
-        classes, weights = rows["class_no"].to_numpy(), rows["weight"].to_numpy()
         random = np.random.default_rng([SEED, root])
-        subtree, gains = grow_subtree(read_bins(rows), classes, weights, levels_left[root], tried, random)
+        subtree, gains = grow_subtree(*unpack(rows, "classes", "weights"), levels_left[root], tried, random)
         arrays = {name: to_lists(array[None]) for name, array in {**subtree._asdict(), "gains": gains}.items()}
         return pa.table({"tree": rows["tree"][:1], "root": rows["root"][:1], **arrays})
 
-    routed = Router(cuts, crown.branches, tree_count, bootstrap).route(train.rows).drop("row_id")
+    routed = Router(cuts, crown.branches, tree_count, bootstrap).route(train.rows).drop("row_ids")
     if final:
-        # These leaves are too large to gather, and only need their weight per class.
         roots = local_table(spark, zip(final), "root int")
-        classes = routed.join(roots, "root", "left_semi").groupBy("tree", "root", "class_no")
-        totals = classes.agg(F.sum("weight").alias("weight"), F.lit(b"0").alias("bins"))
+        totals = _weight_per_class(routed.join(roots, "root", "left_semi"))
         routed = routed.join(roots, "root", "left_anti").unionByName(totals)
-    subtrees = materialise(routed.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
+    # Packed rows are small for the work they cause, so deal them out evenly instead of by size.
+    dealt = routed.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("root"))
+    subtrees = materialise(dealt.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
 
     gains, splits = np.zeros((tree_count, train.feature_count)), crown.feature != LEAF
     np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
     return ForestModel(train.labels, cuts, np.array(crown.branches), gains, subtrees)
 
 
+def _weight_per_class(routed: DataFrame) -> DataFrame:
+    """One heavy row per class, which is all that a leaf too large to gather needs."""
+    return (
+        routed.selectExpr("tree", "root", "inline(arrays_zip(classes, weights))")
+        .groupBy("tree", "root", "classes")
+        .agg(F.array(F.sum("weights")).alias("weights"), F.lit(b"\0").alias("bins"))
+        .withColumn("classes", F.array("classes"))
+    )
+
+
 def _read_subtrees(table: pa.Table) -> dict[int, Subtree]:
     columns = [table[name] for name in Subtree._fields]
     return {
@@ -171,8 +181,10 @@ def _read_subtrees(table: pa.Table) -> dict[int, Subtree]:
 
 
 def _leaf_votes(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
-    vector, class_no, share = np.empty(0, int), np.empty(0, np.int32), np.empty(0)
+    ids, class_no, share = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0)
     if visitors.num_rows and subtrees.num_rows:
         (subtree,) = _read_subtrees(subtrees).values()
-        vector, class_no, share = subtree.leaf_shares(read_bins(visitors), np.arange(visitors.num_rows))
-    return pa.table({"row_id": visitors["row_id"].take(vector), "class_no": class_no, "share": share})
+        bins, ids = unpack(visitors, "row_ids")
+        vector, class_no, share = subtree.leaf_shares(bins, np.arange(len(ids)))
+        ids = ids[vector]
+    return pa.table({"row_id": ids, "class_no": class_no, "share": share})

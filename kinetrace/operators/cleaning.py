@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
+from kinetrace.functions.cells import as_category
 from kinetrace.operators.frames import collect_bounded, local_table, lookup_side, numeric_columns
 from kinetrace.operators.profiling import profile_columns
 from kinetrace.operators.ranking import sorted_codes
@@ -41,7 +42,7 @@ class Cleaning:
         scoped = rows.withColumn("_scope", scope)
         numbers = set(numeric_columns(rows, features))
         texts = sql_text.array(
-            f"struct({sql_text.text(name)}, {_text_of(name)})" for name in features if name not in numbers
+            f"struct({sql_text.text(name)}, {_text_of(rows, name)})" for name in features if name not in numbers
         )
         long_texts = scoped.selectExpr(
             "_scope", f"inline(CAST({texts} AS ARRAY<STRUCT<_feature: STRING, _text: STRING>>))"
@@ -86,35 +87,52 @@ class Cleaning:
         null if it was never seen. A feature that a scope dropped or never had is 0 there, so
         passing one scope's kept features aligns the other scopes to it.
         """
-        coded = rows.withColumn("_scope", scope)
+        scoped = rows.withColumn("_scope", scope).selectExpr("*", f"{self._ranges(features)} AS _ranges")
         cleaned = []
         for position, name in enumerate(features):
-            fits = {
-                label: profiles[name]
-                for label, profiles in self.profiles.items()
-                if name in profiles and profiles[name].varies
-            }
+            fits = {label: fit for label in self.profiles if (fit := self._fit(label, name))}
             if any(fit.min_value is None for fit in fits.values()):
-                coded = self._join_codes(coded, name, f"_code{position}")
-                values = dict.fromkeys(fits, f"_code{position}")
+                value = f"_code{position}"
+                scoped = self._join_codes(scoped, name, value)
             else:
-                values = {label: _scaled(name, fit) for label, fit in fits.items()}
-            cases = " ".join(f"WHEN {sql_text.text(label)} THEN {sql}" for label, sql in values.items())
-            value = f"CASE _scope {cases} ELSE 0 END" if cases else "0"
+                half = f"{sql_text.finite(sql_text.quoted(name))} * 0.5D"
+                value = f"({half} - _ranges[{2 * position}]) / _ranges[{2 * position + 1}]"
+            if not fits:
+                value = "0"
+            elif len(fits) < len(self.profiles):
+                value = f"IF(array_contains({sql_text.texts(fits)}, _scope), {value}, 0)"
             cleaned.append(f"{value} AS {sql_text.quoted(name)}")
-        return coded.selectExpr(*map(sql_text.quoted, keys), *cleaned)
+        return scoped.selectExpr(*map(sql_text.quoted, keys), *cleaned)
+
+    def _fit(self, scope: str, feature: str) -> Row | None:
+        profile = self.profiles[scope].get(feature)
+        return profile if profile and profile.varies else None
+
+    def _ranges(self, features: Sequence[str]) -> str:
+        """SQL for an array with the start and width of each feature's range in a row's scope.
+
+        Both are halved, which changes no result and keeps the widest ranges from overflowing.
+        """
+        cases = []
+        for scope in self.profiles:
+            numbers = []
+            for fit in (self._fit(scope, name) for name in features):
+                low, high = (fit.min_value, fit.max_value) if fit and fit.min_value is not None else (0, 1)
+                numbers += [low / 2, high / 2 - low / 2]
+            cases.append(f"WHEN {sql_text.text(scope)} THEN {sql_text.array(map(sql_text.number, numbers))}")
+        return f"CASE _scope {' '.join(cases)} END" if cases else "NULL"
 
     def _join_codes(self, rows: DataFrame, feature: str, output: str) -> DataFrame:
         codes = self.codes.where(F.col("_feature") == feature).selectExpr(
             "_scope", "_text", f"code AS {output}"
         )
-        texts = rows.withColumn("_text", F.expr(_text_of(feature)))
+        texts = rows.withColumn("_text", F.expr(_text_of(rows, feature)))
         return texts.join(codes, ["_scope", "_text"], "left").drop("_text")
 
 
 def encode_text(rows: DataFrame, column: str, output: str) -> DataFrame:
     """Add the rank of ``column`` among its distinct values, even if it has only one."""
-    texts = rows.withColumn("_text", F.expr(_text_of(column)))
+    texts = rows.withColumn("_text", F.expr(_text_of(rows, column)))
     codes = sorted_codes(texts, [], "_text").withColumnRenamed("code", output)
     return texts.join(codes, "_text", "left").drop("_text")
 
@@ -131,12 +149,6 @@ def _by_scope(profile: DataFrame) -> dict[str, dict[str, Row]]:
     return profiles
 
 
-def _text_of(name: str) -> str:
-    return f"coalesce(string({sql_text.quoted(name)}), '{NULL_TEXT}')"
-
-
-def _scaled(name: str, fit: Row) -> str:
-    """Halving both sides changes no result, and keeps the widest ranges from overflowing."""
-    low, span = fit.min_value / 2, fit.max_value / 2 - fit.min_value / 2
-    value = sql_text.finite(sql_text.quoted(name))
-    return f"({value} * 0.5D - {sql_text.number(low)}) / {sql_text.number(span)}"
+def _text_of(rows: DataFrame, name: str) -> str:
+    kind = rows.schema[name].dataType.simpleString()
+    return f"coalesce({as_category(sql_text.quoted(name), kind)}, '{NULL_TEXT}')"

@@ -16,13 +16,15 @@ def cogroup_in_chunks(
     chunk_rows: int,
     meet: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    size: Column | None = None,
 ) -> DataFrame:
     """Call ``meet`` with about ``chunk_rows`` visitors of a key at a time and all hosts of that key.
 
     Visitors are salted by ``row_id``, and only the hosts of busy keys are repeated. The hosts of a
-    key must fit one task. ``visitors`` is read twice, and ``meet`` may get empty tables.
+    key must fit one task. ``visitors`` is read twice, and ``meet`` may get empty tables. If a
+    row of ``visitors`` packs several, ``size`` says how many.
     """
-    needed = F.ceil(F.count("*") / chunk_rows).alias("_chunks")
+    needed = F.ceil((F.count("*") if size is None else F.sum(size)) / chunk_rows).alias("_chunks")
     chunks = lookup_side(visitors.groupBy(*keys).agg(needed), "chunks")
 
     def in_chunks(rows: DataFrame, chunk: Column) -> GroupedData:

@@ -113,7 +113,10 @@ def _narrow(clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
     low = F.when(below >= 0, F.get("_grid", F.least(below, F.lit(_GRID_STEPS)).cast("int")))
     high = F.when(above <= _GRID_STEPS, F.get("_grid", F.greatest(above, F.lit(0)).cast("int")))
     return sketched.select(
-        *(*keys, "_statistic", "_position", "_runs"),
+        *keys,
+        "_statistic",
+        "_position",
+        "_runs",
         F.coalesce(low, "_low").alias("_low"),
         F.coalesce(high, "_high").alias("_high"),
         F.floor(4 * doubt + 5 * count / _GRID_STEPS).alias("_at_most"),

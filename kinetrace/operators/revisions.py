@@ -22,13 +22,12 @@ def record_samples(
     batch: Batch, samples: DataFrame, modality: Modality, buckets: Buckets = STUDY_BUCKETS
 ) -> DataFrame:
     """Store the timed ``samples`` that no batch has brought before; return their ledger entries."""
-    fresh = samples.where(is_timed()).drop("logged_at").withColumn("bucket_no", buckets.number())
+    arrived = samples.where(is_timed()).drop("logged_at").withColumn("bucket_no", buckets.number())
+    fresh = arrived.distinct()
     if batch.earlier:
-        revisited = batch.read("ledger").join(fresh.select(*BUCKET).distinct(), BUCKET, "left_semi")
+        revisited = batch.read("ledger").join(arrived.select(*BUCKET).distinct(), BUCKET, "left_semi")
         known = _samples_of(batch, revisited.select(*BUCKET, "batch_no"))
-        fresh = fresh.distinct().join(known, ["recording_id", "seq"], "left_anti")
-    else:
-        fresh = fresh.distinct()
+        fresh = fresh.join(known, ["recording_id", "seq"], "left_anti")
     stored = batch.write("samples", fresh.sortWithinPartitions(*BUCKET))
     if modality == TRAFFIC:
         return batch.write("ledger", _fold_packets(stored.withColumn(STANDS_FOR, F.lit(1)), BUCKET))

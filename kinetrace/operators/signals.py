@@ -10,6 +10,8 @@ from kinetrace.functions.sql_text import finite, norm
 from kinetrace.operators.slicing import BORROWED, SLICE, Sliced, slice_groups
 from kinetrace.study import AXES, DEVICE_PAIRS, DEVICES, MOVEMENT, POSE_COLUMNS, Modality
 
+TRAFFIC_SIGNALS = ("gap_s", "size_rate", "size_cumsum", "packet_count")
+
 # Optional column of a packet row: how many packets it stands for, its size being their total.
 STANDS_FOR = "stands_for"
 
@@ -102,8 +104,7 @@ def add_traffic_signals(packets: Sliced) -> Sliced:
         )
         .where(~F.col(BORROWED))
     )
-    signals = ["gap_s", "size_rate", "size_cumsum", "packet_count"]
-    return packets.with_rows(derived.select(*columns, *signals))
+    return packets.with_rows(derived.select(*columns, *TRAFFIC_SIGNALS))
 
 
 def bucketed_signals(

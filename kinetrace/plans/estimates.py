@@ -45,7 +45,9 @@ def approx_column_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every column of the feature tables; 0 and 1 are exact."""
     return table_profiles(spark, data_dir, estimate_distinct=True).select(
         *TABLE_KEYS,
-        *("column_name", "row_count", "distinct_estimate"),
+        "column_name",
+        "row_count",
+        "distinct_estimate",
         (100 * F.col("distinct_estimate") / F.col("row_count")).alias("variability_pct"),
         is_constant().alias("is_constant"),
     )
@@ -68,7 +70,10 @@ def approx_nearest_buckets(spark: SparkSession, data_dir: str, recall: float = 0
     held_out = vectors.split(*HELD_OUT)
     found = index.nearest_within(held_out, F.when(F.col("split") == TEST, for_test).otherwise(for_fast))
     return found.join(held_out.select("row_id", "split"), "row_id").selectExpr(
-        *("row_id", "place", "split", "neighbour_id"),
+        "row_id",
+        "place",
+        "split",
+        "neighbour_id",
         f"{label_array(train.labels)}[class_no] AS neighbour_label",
         "distance",
     )

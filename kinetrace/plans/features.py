@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
 from kinetrace.operators.frames import for_each_modality
 from kinetrace.operators.signals import (
+    TRAFFIC_SIGNALS,
     add_movement_signals,
     add_traffic_signals,
     bucketed_signals,
@@ -35,10 +36,7 @@ TRAFFIC_FEATURES = [
     *(f"{name}_mode" for name in TRAFFIC.categories),
     *DIRECTION_COUNTS,
 ]
-PACKET_SIGNALS = [
-    *("recording_id", "seq", "time_s", "size", "direction"),
-    *("gap_s", "size_rate", "size_cumsum", "packet_count"),
-]
+PACKET_SIGNALS = ["recording_id", "seq", *TRAFFIC.required, *TRAFFIC_SIGNALS]
 
 
 def movement_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def signals_of(modality: Modality, samples: str, key: str) -> str:
                 CASE WHEN direction IS NOT NULL THEN row_number() OVER way END AS packet_count
             FROM ({distinct}) {window}, way AS (PARTITION BY {key}, direction ORDER BY time_s, seq)
         )"""
-    speeds = each(f"sqrt({each('#_pos_@_vel ** 2', AXES, ' + ')}) AS #_speed".replace("#", "@"), DEVICES)
+    speeds = each("sqrt(@_pos_x_vel ** 2 + @_pos_y_vel ** 2 + @_pos_z_vel ** 2) AS @_speed", DEVICES)
     distances = ", ".join(
         f"sqrt({each(f'({one}_pos_@ - {other}_pos_@) ** 2', AXES, ' + ')}) AS dist_{one}_{other}"
         for one, other in DEVICE_PAIRS

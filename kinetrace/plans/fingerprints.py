@@ -40,6 +40,14 @@ def movement_fingerprints(spark: SparkSession, data_dir: str, output: str | None
     matches = fit_classifier("linear_discriminant", train).score(probes)
     names = labels.selectExpr("label AS prediction", "subject AS matched_subject")
     return matches.join(names, "prediction").selectExpr(
-        *("recording_id", "minute_no", "game", "subject", "split", "samples", "fingerprint"),
-        *("matched_subject", "p_prediction AS confidence", "prediction = label AS is_match"),
+        "recording_id",
+        "minute_no",
+        "game",
+        "subject",
+        "split",
+        "samples",
+        "fingerprint",
+        "matched_subject",
+        "p_prediction AS confidence",
+        "prediction = label AS is_match",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.buckets import STUDY_BUCKETS
 from kinetrace.operators.frames import lookup_side, union_all
-from kinetrace.operators.parsing import parse_lines, typed_samples
+from kinetrace.operators.parsing import parse_lines, typed_samples, without_source_text
 from kinetrace.operators.portions import planned_portions
 from kinetrace.operators.revisions import BUCKET, record_samples, revised_traffic_signals
 from kinetrace.operators.signals import bucketed_signals
@@ -42,7 +42,7 @@ def upsert_uploads(batch: Batch, uploads: DataFrame) -> None:
     """Write the channel statistics of those ``uploads`` that are the newest of their path."""
     file = ["file_path", "upload_id"]
     lines = parse_lines(upload_lines(record_uploads(batch, uploads)))
-    parsed = materialise(lines.drop("header", "raw_line"), "parsed-lines", ["modality"])
+    parsed = materialise(without_source_text(lines), "parsed-lines", ["modality"])
 
     def statistics(modality: Modality) -> DataFrame:
         signals = bucketed_signals(typed_samples(parsed, modality, file), modality, file)

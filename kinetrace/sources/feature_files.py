@@ -18,8 +18,15 @@ OLDER_QUARTILE = re.compile(r"_(25|50|75)%$")
 
 # Columns of a feature table that say where a row comes from, and so are no features.
 ORIGIN_COLUMNS = (
-    *("row_id", "recording_id", "file_path", "id_path", "subject"),
-    *("game", "bucket_no", "minute_no", "time_interval"),
+    "row_id",
+    "recording_id",
+    "file_path",
+    "id_path",
+    "subject",
+    "game",
+    "bucket_no",
+    "minute_no",
+    "time_interval",
 )
 
 # Standard CSV quoting, with spaces around values left alone.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.buckets import OPEN_ENDED, STUDY_BUCKETS
 from kinetrace.operators.frames import cached
-from kinetrace.operators.parsing import file_outcomes, parse_lines, rejections, typed_samples
+from kinetrace.operators.parsing import file_outcomes, parse_lines, rejections, typed_samples, without_source_text
 from kinetrace.operators.revisions import (
     BUCKET,
     record_samples,
@@ -76,7 +76,8 @@ def upload_ingest_sink(uploads: DataFrame, folder: str) -> Sink:
     """
 
     def write(batch: Batch, rows: DataFrame) -> None:
-        with cached(parse_lines(upload_lines(record_uploads(batch, rows)))) as parsed:
+        lines = upload_lines(record_uploads(batch, rows))
+        with cached(without_source_text(parse_lines(lines))) as parsed:
             version = ["file_path", "upload_id"]
             tables = {modality.sample_table: typed_samples(parsed, modality, version) for modality in MODALITIES}
             tables.update(quarantine=rejections(parsed), outcomes=file_outcomes(parsed))

@@ -8,6 +8,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from kinetrace.models.base import SEED, TrainRows
 from kinetrace.models.binning import best_gini_split
+from kinetrace.models.blocks import Blocks
 from kinetrace.models.boosting import fit_gradient_boosting
 from kinetrace.models.forest import fit_forest
 from kinetrace.models.lineup import CLASSIFIERS, fit_classifier
@@ -132,6 +133,15 @@ def test_a_forest_does_not_depend_on_partitioning(movement_set):
     assert_same_rows(one.score(movement_set.rows), many.score(movement_set.rows))
 
 
+def test_blocks_lost_with_their_executor_are_rebuilt(spark, movement_set):
+    with Blocks(TrainRows.of(movement_set.split("train")), lambda features, classes: (features,)) as blocks:
+        blocks.update(lambda features: (features + 1,))
+        before = blocks.sum(lambda features: features.sum(axis=0))
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        np.testing.assert_array_equal(blocks.sum(lambda features: features.sum(axis=0)), before)
+
+
 def test_stump_votes_follow_the_weighted_errors(movement_set, movement_vectors):
     model = fit_boosted_stumps(TrainRows.of(movement_set.split("train")), stump_count=8)
     is_train = movement_vectors.rows.split == "train"
