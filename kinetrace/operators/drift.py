@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.operators.frames import finite_values, local_table, lookup_side
+from kinetrace.operators.frames import Lookup, finite_values, local_table
 from kinetrace.operators.ranking import running_totals
 from kinetrace.study import FAST, GAMES, SLOW
 
@@ -19,7 +19,7 @@ def game_shift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values = finite_values(rows.where(F.col("game").isin(*GAMES)), ["game"], features)
     values = values.where(F.col("value").isNotNull())
     slow, fast = (F.when(F.col("game") == game, F.col("value")) for game in (SLOW, FAST))
-    overview = lookup_side(
+    overview = Lookup.of(
         values.groupBy("feature").agg(
             F.count(slow).alias("slow_count"),
             F.count(fast).alias("fast_count"),
@@ -30,7 +30,7 @@ def game_shift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         ),
         "shift-overview",
     )
-    most_values = overview.selectExpr("max(slow_count + fast_count)").first()[0] or 0
+    most_values = overview.rows.selectExpr("max(slow_count + fast_count)").first()[0] or 0
 
     per_value = values.groupBy("feature", "value").agg(
         F.count(slow).alias("slow_so_far"),
@@ -41,7 +41,7 @@ def game_shift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         per_value, ["feature"], "value", ["slow_so_far", "fast_so_far"], most_values
     )
     distances = (
-        cumulative.join(overview.where("slow_count > 0 AND fast_count > 0"), "feature")
+        cumulative.join(overview.side.where("slow_count > 0 AND fast_count > 0"), "feature")
         .groupBy("feature")
         .agg(
             F.expr("max(abs(slow_so_far / slow_count - fast_so_far / fast_count)) AS ks_distance"),
@@ -52,7 +52,7 @@ def game_shift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     return (
         local_table(rows.sparkSession, zip(features), "feature string")
-        .join(overview.drop("slow_min", "slow_max"), "feature", "left")
+        .join(overview.side.drop("slow_min", "slow_max"), "feature", "left")
         .join(distances, "feature", "left")
         .fillna(0, ["slow_count", "fast_count"])
     )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -68,19 +69,31 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def lookup_side(frame: DataFrame, name: str) -> DataFrame:
-    """Compute one side of several joins once.
+class Lookup(NamedTuple):
+    """A frame that was computed once, and whether it turned out small enough to broadcast."""
 
-    Up to ``spark.kinetrace.maxBroadcastRows`` rows are broadcast. More are stored in the shared
-    folder and joined by shuffle, where adaptive execution splits hot keys.
-    """
-    spark = frame.sparkSession
-    limit = setting(spark, MAX_BROADCAST_ROWS)
-    head = frame.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialise(frame, name)
-    local = spark.createDataFrame(head, frame.schema)
-    return F.broadcast(local) if head.num_rows else local
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, frame: DataFrame, name: str) -> "Lookup":
+        """Hold up to ``spark.kinetrace.maxBroadcastRows`` rows in memory, and store more as a table."""
+        spark = frame.sparkSession
+        limit = setting(spark, MAX_BROADCAST_ROWS)
+        head = frame.limit(limit + 1).toArrow()
+        if head.num_rows > limit:
+            return cls(materialise(frame, name), is_small=False)
+        return cls(spark.createDataFrame(head, frame.schema), is_small=True)
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a join: broadcast if small, else shuffled, where adaptive execution splits hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def lookup_side(frame: DataFrame, name: str) -> DataFrame:
+    """Compute one side of a join once, and broadcast it only if it is small."""
+    return Lookup.of(frame, name).side
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.operators.frames import lookup_side
+from kinetrace.operators.frames import Lookup
 from kinetrace.operators.splits import SCORED_SPLITS
 
 
@@ -40,15 +40,15 @@ def split_accuracies(scored: DataFrame) -> dict[str, float | None]:
 def confusion_matrix(outcomes: DataFrame) -> DataFrame:
     """Rows per split, label and prediction, zeros included, over the labels occurring in the split."""
     cell = ["split", "label", "prediction"]
-    counts = lookup_side(outcomes.select(*cell, "row_count"), "confusions")
-    occurring = counts.select("split", F.explode(F.array("label", "prediction")).alias("label"))
+    counts = Lookup.of(outcomes.select(*cell, "row_count"), "confusions")
+    occurring = counts.rows.select("split", F.explode(F.array("label", "prediction")).alias("label"))
     grid = (
         occurring.groupBy("split")
         .agg(F.collect_set("label").alias("labels"))
         .withColumn("label", F.explode("labels"))
         .select("split", "label", F.explode("labels").alias("prediction"))
     )
-    return grid.join(counts, cell, "left").fillna(0, ["row_count"])
+    return grid.join(counts.side, cell, "left").fillna(0, ["row_count"])
 
 
 def label_scores(outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
 from kinetrace.functions.statistics import FIVE_NUMBERS, QUARTILES, interpolate
-from kinetrace.operators.frames import lookup_side
+from kinetrace.operators.frames import Lookup
 from kinetrace.session import MAX_GROUP_ROWS, setting
 
 # A pass locates each rank among this many evenly spaced quantiles of the values still in question.
@@ -15,7 +15,9 @@ from kinetrace.session import MAX_GROUP_ROWS, setting
 _GRID_STEPS = 256
 _SKETCH_ACCURACY = _MARKS_PER_RUN = 4 * _GRID_STEPS
 
-_BRACKET = ["_statistic", "_position", "_runs", "_stride", "_low", "_high"]
+# What stays the same about a bracket from pass to pass, and all that describes it within a pass.
+_TARGET = ["min", "max", "_statistic", "_position", "_runs"]
+_BRACKET = [*_TARGET, "_stride", "_low", "_high"]
 
 
 def approximate_quartiles(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
@@ -47,13 +49,13 @@ def exact_five_numbers(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(F.element_at("value", 1)).alias("min"),
         F.max(F.element_at("value", -1)).alias("max"),
     )
-    totals = lookup_side(totals, "run-totals")
     wanted = F.create_map(*(F.lit(item) for pair in QUARTILES.items() for item in pair))
-    brackets = totals.select("*", F.explode(wanted).alias("_statistic", "_fraction")).withColumns(
+    widest = totals.select("*", F.explode(wanted).alias("_statistic", "_fraction")).withColumns(
         {"_position": (F.col("_at_most") - 1) * F.col("_fraction"), "_low": F.col("min"), "_high": F.col("max")}
     )
-    while not brackets.where(F.col("_at_most") > limit).isEmpty():
-        brackets = lookup_side(_narrow(_clip(runs, brackets, keys), keys), "quartile-brackets")
+    brackets = Lookup.of(widest, "quartile-brackets")
+    while not brackets.rows.where(F.col("_at_most") > limit).isEmpty():
+        brackets = Lookup.of(_narrow(_clip(runs, brackets.side, keys), keys), "quartile-brackets")
 
     def value_at(rank: Column) -> Column:
         offset = rank - F.col("_before")
@@ -65,14 +67,13 @@ def exact_five_numbers(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     position = F.col("_position")
     return (
-        _clip(runs, brackets, keys)
+        _clip(runs, brackets.side, keys)
         .groupBy(*keys, *_BRACKET)
         .agg(F.sum("_before").alias("_before"), F.sort_array(F.flatten(F.collect_list("_inside"))).alias("_inside"))
         .withColumn("_found", interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), position))
-        .groupBy(*keys)
+        .groupBy(*keys, "min", "max")
         .pivot("_statistic", list(QUARTILES))
         .agg(F.max("_found"))
-        .join(totals, list(keys))
         .select(*keys, *FIVE_NUMBERS)
     )
 
@@ -114,9 +115,7 @@ def _narrow(clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
     high = F.when(above <= _GRID_STEPS, F.get("_grid", F.greatest(above, F.lit(0)).cast("int")))
     return sketched.select(
         *keys,
-        "_statistic",
-        "_position",
-        "_runs",
+        *_TARGET,
         F.coalesce(low, "_low").alias("_low"),
         F.coalesce(high, "_high").alias("_high"),
         F.floor(4 * doubt + 5 * count / _GRID_STEPS).alias("_at_most"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
-from kinetrace.operators.frames import lookup_side, union_all
+from kinetrace.operators.frames import Lookup, union_all
 from kinetrace.operators.signals import STANDS_FOR, add_movement_signals, add_traffic_signals, in_time_order
 from kinetrace.operators.slicing import Sliced
 from kinetrace.sources.batch_log import Batch
@@ -78,11 +78,11 @@ def revised_movement_signals(batch: Batch, entries: DataFrame) -> Sliced:
 
 def _samples_of(batch: Batch, entries: DataFrame) -> DataFrame:
     """The stored samples behind ledger ``entries``, with any further columns of those."""
-    wanted = lookup_side(entries.distinct(), "ledger-entries")
-    numbers = [number for (number,) in wanted.select("batch_no").distinct().collect()]
+    wanted = Lookup.of(entries.distinct(), "ledger-entries")
+    numbers = [number for (number,) in wanted.rows.select("batch_no").distinct().collect()]
     # With nothing wanted, any one batch serves to give the empty result its columns.
     samples = batch.read("samples", numbers or [min(batch.earlier, default=batch.number)])
-    return samples.join(wanted, [*BUCKET, "batch_no"]).drop("batch_no")
+    return samples.join(wanted.side, [*BUCKET, "batch_no"]).drop("batch_no")
 
 
 def _fold_packets(packets: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.operators.frames import lookup_side, union_all
+from kinetrace.operators.frames import Lookup, union_all
 from kinetrace.session import MAX_GROUP_ROWS, setting
 from kinetrace.sources.storage import materialise
 
@@ -128,14 +128,14 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     axes: set[int | None] = set()
     cut_groups = None
     while True:
-        crowded = lookup_side(_crowded_slices(pending, keys, order, limit), "crowded-slices")
-        if crowded.isEmpty():
+        crowded = Lookup.of(_crowded_slices(pending, keys, order, limit), "crowded-slices")
+        if crowded.rows.isEmpty():
             break
         if cut_groups is None:
-            cut_groups = _key_filter(crowded, keys)
+            cut_groups = _key_filter(crowded.rows, keys)
             pending = pending.where(cut_groups)
-        axes.update(axis for (axis,) in crowded.select("_axis").distinct().collect())
-        cuts = crowded.where(F.col("_axis").isNotNull())
+        axes.update(axis for (axis,) in crowded.rows.select("_axis").distinct().collect())
+        cuts = crowded.side.where(F.col("_axis").isNotNull())
         sliced = _apply_cuts(sliced.join(cuts, [*keys, SLICE], "left"), order)
         pending = _apply_cuts(pending.join(cuts, [*keys, SLICE]), order)
     if cut_groups is None:
