@@ -30,6 +30,7 @@ from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, setting
 from kinetrace.sources.storage import materialise
 
 _MIN_SUBTREE_ROWS = 4096
+_PARTITION_ROWS = 2_000_000
 
 _SUBTREE_SCHEMA = (
     "tree int, root int, feature array<int>, threshold array<int>, left array<int>, "
@@ -134,8 +135,8 @@ def fit_forest(
     """Grow trees by Gini impurity, trying ``tried`` features per node, by default the square root."""
     spark = train.rows.sparkSession
     tried = tried or math.isqrt(train.feature_count)
-    per_core = train.row_count * tree_count // spark.sparkContext.defaultParallelism
-    task_rows = min(setting(spark, MAX_GROUP_ROWS), max(per_core, _MIN_SUBTREE_ROWS))
+    routed_rows, cores = train.row_count * tree_count, spark.sparkContext.defaultParallelism
+    task_rows = min(setting(spark, MAX_GROUP_ROWS), max(routed_rows // cores, _MIN_SUBTREE_ROWS))
     cuts = fit_cuts(train)
     crown, final = grow_crown(train, cuts, tree_count, tried, bootstrap, depth, task_rows)
     levels_left = depth - crown.depth
@@ -154,7 +155,7 @@ def fit_forest(
         totals = _weight_per_class(routed.join(roots, "root", "left_semi"))
         routed = routed.join(roots, "root", "left_anti").unionByName(totals)
     # Packed rows are small for the work they cause, so deal them out evenly instead of by size.
-    dealt = routed.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("root"))
+    dealt = routed.repartitionById(max(cores, routed_rows // _PARTITION_ROWS), F.col("root"))
     subtrees = materialise(dealt.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
 
     gains, splits = np.zeros((tree_count, train.feature_count)), crown.feature != LEAF

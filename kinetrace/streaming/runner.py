@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kinetrace.operators.portions import planned_portions
+from kinetrace.session import changed_settings
 from kinetrace.sources.batch_log import Batch, BatchLog
 from kinetrace.sources.storage import list_names, make_folder, write_atomically
 
@@ -17,23 +18,29 @@ class Sink:
     """A stream, and what each of its micro-batches writes to a log.
 
     The log's batches are numbered like the micro-batches, so one that is replayed after a failure
-    is recognised and has no effect.
+    is recognised and has no effect. ``state_partitions`` keeps a small state from being spread
+    over all of a large cluster's shuffle partitions.
     """
 
     stream: DataFrame
     log: BatchLog
     write: Callable[[Batch, DataFrame], object]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
         """Start or resume from the checkpoint in the log's folder. By default, stop once caught up."""
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.log.folder}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, and keeps this one for good.
+        with changed_settings(self.stream.sparkSession, {"spark.sql.shuffle.partitions": self.state_partitions}):
+            return writer.start()
 
     def _process(self, rows: DataFrame, number: int) -> None:
         if not self.log.apply(number, lambda batch: self.write(batch, rows)):

@@ -22,6 +22,7 @@ from kinetrace.streaming.runner import Sink, read_inbox, replay
 from kinetrace.study import FAST, MOVEMENT, SLOW, TRAFFIC
 
 _RECORDING = ["id_path", "label"]
+_STATE_PARTITIONS = 4
 
 
 def column_profile_sink(stats: DataFrame, folder: str) -> Sink:
@@ -107,4 +108,4 @@ def stream_identification(spark: SparkSession, data_dir: str, output: str | None
 
 def _table_sink(stream: DataFrame, folder: str, table: str, output_mode: str) -> Sink:
     log = BatchLog(stream.sparkSession, folder)
-    return Sink(stream, log, lambda batch, rows: batch.write(table, rows), output_mode)
+    return Sink(stream, log, lambda batch, rows: batch.write(table, rows), output_mode, _STATE_PARTITIONS)

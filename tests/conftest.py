@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 
 from kinetrace.plans.training_sets import prepare_training_set
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, create_session
+from kinetrace.session import MAX_BROADCAST_NODES, MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, changed_settings, create_session
 from kinetrace.study import MOVEMENT, TRAFFIC
 from tests.brute_force import Vectors
 from tests.odd_study import write_odd_study
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +43,7 @@ def study(tmp_path_factory) -> str:
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small tables take the routes meant for very large ones."""
-    with settings(spark, {MAX_GROUP_ROWS: 25, MAX_BROADCAST_ROWS: 3, MAX_BROADCAST_NODES: 10}):
+    with changed_settings(spark, {MAX_GROUP_ROWS: 25, MAX_BROADCAST_ROWS: 3, MAX_BROADCAST_NODES: 10}):
         yield
 
 

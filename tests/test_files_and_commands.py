@@ -9,11 +9,12 @@ from kinetrace.cli import main
 from kinetrace.jobs import JOBS
 from kinetrace.operators.parsing import parse_lines, rejections, typed_samples
 from kinetrace.plans import cleaning, features, ingest, ingest_sql, training_sets
+from kinetrace.session import changed_settings
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS, folder_lines
 from kinetrace.sources.storage import current_version
 from kinetrace.study import TRAFFIC
 from tests.odd_study import PLAYERS
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql
 
 
 def read_csv_table(folder: Path) -> pd.DataFrame:
@@ -35,7 +36,7 @@ def tree(study, tmp_path_factory) -> str:
 
 
 def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0}):
         lines = folder_lines(spark, tree)
     parsed = parse_lines(lines)
     assert_same_rows(typed_samples(parsed, TRAFFIC), run_sql(ingest_sql.INGESTED_TRAFFIC_SQL, study))

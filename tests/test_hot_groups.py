@@ -8,7 +8,8 @@ from kinetrace.operators.frames import collect_bounded, local_table, lookup_side
 from kinetrace.operators.quantiles import exact_five_numbers
 from kinetrace.operators.ranking import running_totals, sorted_codes
 from kinetrace.operators.slicing import BORROWED, SLICE, slice_groups
-from tests.support import rows_of, settings
+from kinetrace.session import changed_settings
+from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
 
@@ -63,7 +64,7 @@ def test_quartiles_are_exact_after_several_narrowing_passes(spark):
 
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(500).selectExpr("id < 490 AS key", "id", "id AS amount")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = rows_of(running_totals(rows, ["key"], "id", ["amount"], largest_group=490), "id", "amount")
     assert [total for _, total in totals] == [*np.arange(490).cumsum(), *np.arange(490, 500).cumsum()]
 

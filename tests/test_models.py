@@ -20,9 +20,9 @@ from kinetrace.models.svm import fourier_features
 from kinetrace.operators.frames import local_table
 from kinetrace.operators.metrics import split_accuracies
 from kinetrace.plans import classifiers
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS
+from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 EXACT = ["gaussian_bayes", "bernoulli_bayes", "linear_discriminant", "quadratic_discriminant", "nearest_neighbours"]
 
@@ -71,7 +71,7 @@ def test_held_out_accuracy_on_the_supplied_tables(spark, supplied, job, least_tr
 
 
 def test_neighbour_search_is_exact_across_cells_and_shards(spark, movement_set, movement_vectors):
-    with settings(spark, {MAX_GROUP_ROWS: 8}):
+    with changed_settings(spark, {MAX_GROUP_ROWS: 8}):
         model = fit_classifier(partial(fit_nearest_neighbours, cell_rows=10), movement_set.split("train"))
     assert len(model.centres) > 5 and model.shards.max() > 1
     assert_same_outcomes(outcomes(model, movement_set.rows), movement_vectors.score(brute_force.nearest_neighbours))
@@ -109,12 +109,12 @@ def test_a_subtree_looks_past_constant_features_and_shares_inseparable_leaves():
 
 @pytest.mark.parametrize("bootstrap", [False, True])
 def test_a_forest_too_large_for_a_task_or_a_broadcast(spark, movement_set, bootstrap):
-    with settings(spark, {MAX_GROUP_ROWS: 60}):
+    with changed_settings(spark, {MAX_GROUP_ROWS: 60}):
         model = fit_forest(TrainRows.of(movement_set.split("train")), tree_count=15, bootstrap=bootstrap)
     assert model.subtrees.count() > 30
     assert model.importances().sum() == pytest.approx(1)
     broadcast = model.with_probabilities(movement_set.rows)
-    with settings(spark, {MAX_BROADCAST_NODES: 1, MAX_GROUP_ROWS: 60}):
+    with changed_settings(spark, {MAX_BROADCAST_NODES: 1, MAX_GROUP_ROWS: 60}):
         assert_same_rows(model.with_probabilities(movement_set.rows), broadcast)
     accuracies = split_accuracies(model.score(movement_set.rows))
     assert accuracies["train"] > 0.98 and accuracies["test"] > 0.7

@@ -10,10 +10,11 @@ from kinetrace.operators.signals import bucketed_signals
 from kinetrace.operators.splits import assemble, temporal_split
 from kinetrace.operators.summaries import summarise
 from kinetrace.plans.sessions import join_motion_and_traffic
+from kinetrace.session import changed_settings
 from kinetrace.sources.storage import current_version, materialise, publish, shared_folder, write_table
 from kinetrace.sources.tables import read_samples
 from kinetrace.study import MODALITIES
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of
 
 
 @pytest.mark.parametrize("modality", MODALITIES, ids=lambda modality: modality.name)
@@ -26,7 +27,7 @@ def test_wide_features_take_one_scan_one_shuffle_and_no_python(spark, study, mod
 
 
 def test_scans_read_only_the_needed_columns_and_times(spark, study):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         scans = "".join(line for line in plan_of(join_motion_and_traffic(spark, study)).splitlines() if "Scan" in line)
     assert "orient" not in scans and "protocol" not in scans and "logged_at" not in scans
     assert "LessThan(time_s,600.0)" in scans
