@@ -44,6 +44,11 @@ def scratch_names(count: int) -> list[str]:
     return [f"_{uuid.uuid4().hex}" for _ in range(count)]
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``text``, and all columns as the struct ``row``, where no result column can replace them."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """Add the fields of the struct ``record`` as columns.
 

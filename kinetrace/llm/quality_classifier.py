@@ -6,9 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.sql_text import quoted
 from kinetrace.llm.conditions import Conjunction, describe, holds
-from kinetrace.llm.corpus import in_fold, read_documents, read_quality_labels, usable_labels
+from kinetrace.llm.corpus import in_fold, read_documents, read_quality_labels, usable_labels, wrapped
 from kinetrace.llm.rule_ensemble import lasso_logistic, log_odds, tree_rules
 from kinetrace.llm.text_statistics import FEATURES, with_statistics
 
@@ -37,8 +36,7 @@ class QualityClassifier:
 
     def accepted(self, docs: DataFrame, at_least: float = ACCEPT_FROM) -> DataFrame:
         """The rows whose score reaches ``at_least``, with their own columns and no others."""
-        wrapped = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "text")
-        return self.score(wrapped).where(F.col("score") >= at_least).select("row.*")
+        return self.score(wrapped(docs)).where(F.col("score") >= at_least).select("row.*")
 
 
 def fit_quality_classifier(
