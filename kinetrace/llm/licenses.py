@@ -54,14 +54,14 @@ class TemplateIndex:
         self.least_share = threshold / (2 - threshold) - 1e-9
 
     def scan(self, text: str) -> list[Match]:
-        """The best matches that do not overlap, strongest first. Ties go to the earliest, then by licence."""
+        """The best matches that do not overlap, strongest first. Ties go by start, length and licence."""
         if self.known.isdisjoint(pairwise(normalised_words(text))):
             return []
         edges = [0, *(end.end() for end in _UNIT_END.finditer(text))]
         units = [(start, end, words) for start, end in pairwise(edges) if (words := normalised_words(text[start:end]))]
         found = [match for first in range(len(units)) for match in self._matches_from(units, first)]
         chosen, taken = [], bytearray(len(text))
-        for match in sorted(found, key=lambda one: (-one.dice**2 * one.shared_bigrams, one)):
+        for match in sorted(found, key=lambda one: (-one.dice**2 * one.shared_bigrams, one.start, -one.end, one)):
             if 1 not in taken[match.start : match.end]:
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 chosen.append(match)

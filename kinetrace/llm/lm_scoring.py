@@ -8,6 +8,7 @@ among them by their exact counts in the corpus, so a score is the probability of
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _SYMBOL = np.uint16
 MAX_SYMBOLS = 1 << 16
 # Longer words never get a symbol of their own, which bounds the bytes of the broadcast vocabulary.
 _MAX_WORD_BYTES = 64
+_WORD_SHARE = 0.02
 _TEXT_BYTES, _TRAINING_BYTES, _SCORING_BYTES = 6 << 20, 1 << 20, 4 << 20
 
 
@@ -104,8 +106,8 @@ def _count_words(texts: DataFrame, symbols: int) -> _Vocabulary:
             end = pa.array([""], words.vocabulary.type)
             yield pa.record_batch({"word": end, "trained": [trains.sum()], "count": [len(chunk)]})
 
-    partial = texts.mapInArrow(count, "word string, trained bigint, count bigint")
-    counts = store(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("trained", "count"))), "words")
+    per_chunk = texts.mapInArrow(count, "word string, trained bigint, count bigint")
+    counts = store(per_chunk.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("trained", "count"))), "words")
     seen = counts.where("trained > 0")
     totals = seen.agg(F.sum("trained"), F.count("*"), F.sum(F.when(F.col("word") == "", F.col("trained")))).first()
     tokens, distinct, ends = (total or 0 for total in totals)
@@ -135,15 +137,8 @@ def _encode(texts: DataFrame, frequent: list[str]) -> DataFrame:
 
 
 def _baum_welch(training: DataFrame, smoothed: np.ndarray, states: int, iterations: int, segment: int) -> Parameters:
-    """Fit the model. The first pass gives each text a state by its commonest word, so that states differ at once."""
     unigram = smoothed / smoothed.sum()
-
-    def seed(symbols: np.ndarray, offsets: np.ndarray) -> Parameters:
-        state = np.array([_commonest_word(text) % states for text in np.split(symbols, offsets[1:-1])])
-        cells = np.bincount(symbols.astype(np.intp) * states + state[owners_of(offsets)], minlength=len(unigram) * states)
-        sticky = len(symbols) * (0.9 * np.eye(states) + 0.1 / states)
-        return Parameters(np.bincount(state, minlength=states), sticky, cells.reshape(-1, states))
-
+    seed = partial(_first_guess, symbol_count=len(unigram), states=states)
     model = _maximise(_sum_counts(training, seed, len(unigram), states), unigram)
     for _ in range(iterations):
         shared = training.sparkSession.sparkContext.broadcast(tuple(model))
@@ -158,6 +153,25 @@ def _baum_welch(training: DataFrame, smoothed: np.ndarray, states: int, iteratio
     return model
 
 
+def _first_guess(symbols: np.ndarray, offsets: np.ndarray, symbol_count: int, states: int) -> Parameters:
+    """Counts under which the states differ from the start, since few passes must do.
+
+    Mostly a text's commonest word picks the state, which parts languages and genres. To a small
+    share each word picks its own, which leaves the way open to learning word order.
+    """
+    by_text = np.array([_commonest_word(text) for text in np.split(symbols, offsets[1:-1])])[owners_of(offsets)]
+    words = symbols.astype(np.intp)
+
+    def counts(state: np.ndarray) -> Parameters:
+        transitions = np.bincount(state[:-1] * states + state[1:], minlength=states**2)
+        emissions = np.bincount(words * states + state, minlength=symbol_count * states)
+        starts = np.bincount(state[offsets[:-1]], minlength=states)
+        return Parameters(starts, transitions.reshape(-1, states), emissions.reshape(-1, states))
+
+    both = zip(counts(by_text % states), counts(words % states))
+    return Parameters(*(first + _WORD_SHARE * (second - first) for first, second in both))
+
+
 def _commonest_word(symbols: np.ndarray) -> int:
     values, counts = np.unique(symbols[symbols != _RARE], return_counts=True)
     return int(values[counts.argmax()])
@@ -176,8 +190,8 @@ def _sum_counts(
         used = np.flatnonzero(stacked.any(axis=1))
         yield pa.record_batch([used, *stacked[used].T], ["line", *columns])
 
-    partial = training.mapInArrow(count_task, ", ".join(["line bigint", *(f"{name} double" for name in columns)]))
-    lines, *sums = (column.to_numpy() for column in partial.groupBy("line").sum(*columns).toArrow().columns)
+    per_task = training.mapInArrow(count_task, ", ".join(["line bigint", *(f"{name} double" for name in columns)]))
+    lines, *sums = (column.to_numpy() for column in per_task.groupBy("line").sum(*columns).toArrow().columns)
     totals = np.zeros(shape)
     totals[lines] = np.column_stack(sums)
     return Parameters(totals[0], totals[1 : 1 + states], totals[1 + states :])
