@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions import sql_text
 from kinetrace.models.moments import LabelMoments, label_moments
 from kinetrace.operators.matrices import map_matrix
+from kinetrace.session import broadcast_checked
 from kinetrace.sources.storage import write_table
 
 SEED = 42
@@ -80,7 +81,8 @@ class Model:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probability``, in the order of ``labels``."""
-        return rows.withColumn("probability", map_matrix(self.probabilities, "features"))
+        model = broadcast_checked(rows.sparkSession, self, "The model")
+        return rows.withColumn("probability", map_matrix(lambda features: model().probabilities(features), "features"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``prediction``, the lowest of the most probable labels.
@@ -162,6 +164,5 @@ def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
 
 
 def shares(amounts: np.ndarray) -> np.ndarray:
-    """``amounts`` scaled to sum to 1, or equal shares if they are all 0."""
-    total = amounts.sum()
-    return amounts / total if total > 0 else np.full(len(amounts), 1 / max(len(amounts), 1))
+    """``amounts`` scaled to sum to 1, unless they are all 0."""
+    return amounts / (amounts.sum() or 1)

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.models.base import LinearModel, Model, PriorModel, TrainRows, softmax
 from kinetrace.models.moments import LabelMoments, label_moments
 from kinetrace.operators.matrices import map_matrix, row_ranges
+from kinetrace.session import broadcast_checked
 
 # Every variance grows by this share of the largest variance of any feature.
 VARIANCE_SMOOTHING = 1e-9
@@ -51,7 +52,7 @@ def fit_gaussian_bayes(train: TrainRows) -> Model:
     return GaussianBayesModel(train.labels, moments.priors, moments.means, moments.variances + smoothing)
 
 
-def subset_predictions(moments: LabelMoments, subsets: np.ndarray) -> Column:
+def subset_predictions(spark: SparkSession, moments: LabelMoments, subsets: np.ndarray) -> Column:
     """The label that Gaussian naive Bayes predicts for ``features`` under each subset of them.
 
     ``subsets`` has a row of flags per subset. All the fits follow from the same ``moments``.
@@ -59,10 +60,11 @@ def subset_predictions(moments: LabelMoments, subsets: np.ndarray) -> Column:
     smoothing = VARIANCE_SMOOTHING * (subsets * moments.total_variances).max(axis=1, initial=0)
     used = (subsets & (smoothing > 0)[:, None]).T
     variances = np.where(used, moments.variances[:, :, None] + smoothing, 1)
-    offsets = np.log(moments.priors)[:, None] - np.log(variances).sum(axis=1) / 2
-    labels, means, half_precisions = moments.labels, moments.means, used / variances / 2
+    log_scales = np.log(moments.priors)[:, None] - np.log(variances).sum(axis=1) / 2
+    fits = broadcast_checked(spark, (moments.labels, moments.means, used / variances / 2, log_scales), "The fits")
 
     def predict(features: np.ndarray) -> np.ndarray:
+        labels, means, half_precisions, offsets = fits()
         predictions = np.empty((len(features), offsets.shape[1]), dtype=np.int32)
         for part in row_ranges(len(features), 512):
             distances = [np.square(features[part] - mean) @ own for mean, own in zip(means, half_precisions)]

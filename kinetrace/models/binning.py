@@ -1,11 +1,13 @@
 """Candidate thresholds for the tree models, and the best of them for a histogram."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions import sql_text
 from kinetrace.models.base import TrainRows
 from kinetrace.operators.matrices import to_matrix
 
@@ -22,16 +24,46 @@ class Split(NamedTuple):
     right: np.ndarray
 
 
+def scramble(state: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of unsigned 64-bit numbers. No two of them share a hash."""
+    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return state ^ state >> np.uint64(31)
+
+
 def fit_cuts(train: TrainRows, bins: int = MAX_BINS) -> np.ndarray:
-    """Per feature, the ascending values that divide the training rows evenly into ``bins``."""
-    fractions = sql_text.array(sql_text.number(step / bins) for step in range(1, bins))
-    quantiles = (
-        train.rows.select(F.posexplode("features"))
+    """Per feature, ``bins - 1`` ascending thresholds that divide its distinct values about evenly.
+
+    They lie midway between the 256 values of lowest hash. Those are all values of a feature that has
+    no more, however rare some are, and they depend neither on the partitioning nor on repeated rows.
+    """
+    width = train.feature_count
+
+    def lowest_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [(np.empty(0, np.int64), np.empty(0))] * width
+        for batch in batches:
+            # Adding 0 turns a negative zero into the ordinary one.
+            for position, column in enumerate(to_matrix(batch["features"]).T + 0.0):
+                values = np.append(kept[position][1], column)
+                hashes, first = np.unique(scramble(values.view(np.uint64)).view(np.int64), return_index=True)
+                kept[position] = hashes[:MAX_BINS], values[first[:MAX_BINS]]
+        positions = np.arange(width).repeat([len(hashes) for hashes, _ in kept])
+        yield pa.record_batch([positions, *map(np.concatenate, zip(*kept))], ["pos", "hash", "value"])
+
+    lowest = (
+        train.rows.select("features")
+        .mapInArrow(lowest_of_task, "pos bigint, hash bigint, value double")
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("pos").orderBy("hash")))
+        .where(F.col("place") <= MAX_BINS)
         .groupBy("pos")
-        .agg(F.expr(f"percentile_approx(col, {fractions}, {2 * bins}) AS cuts"))
-        .toArrow()
+        .agg(F.sort_array(F.collect_set("value")))
     )
-    return to_matrix(quantiles.sort_by("pos")["cuts"])
+    cuts = np.empty((width, bins - 1))
+    for position, values in lowest.collect():
+        gaps = (2 * np.arange(bins - 1) + 1) * (len(values) - 1) // (2 * bins - 2)
+        below, above = np.take(values, [gaps, gaps + 1], mode="clip")
+        cuts[position] = np.clip(below / 2 + above / 2, below, np.nextafter(above, below))
+    return cuts
 
 
 def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -45,7 +77,8 @@ def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def best_gini_split(histogram: np.ndarray) -> Split | None:
     """The split that lowers the weighted Gini impurity most; None if no feature varies.
 
-    ``histogram`` holds weights by feature, bin and class.
+    ``histogram`` holds weights by feature, bin and class. Ties go to the lightest left side and then
+    to the first feature. The threshold lies midway between the nearest bins that have rows.
     """
     left = histogram.cumsum(axis=1)
     right = left[:, -1:] - left
@@ -58,7 +91,8 @@ def best_gini_split(histogram: np.ndarray) -> Split | None:
         np.square(left[divides]).sum(axis=1) / left_weight[divides]
         + np.square(right[divides]).sum(axis=1) / right_weight[divides]
     )
-    best = np.unravel_index(purity.argmax(), purity.shape)
+    slot, first = np.unravel_index(np.where(purity == purity.max(), left_weight, np.inf).argmin(), purity.shape)
+    last = np.flatnonzero(left_weight[slot] == left_weight[slot, first])[-1]
     total = left[0, -1]
-    gain = max(purity[best] - np.square(total).sum() / total.sum(), 0.0)
-    return Split(int(best[0]), int(best[1]), gain, left[best], right[best])
+    gain = max(purity.max() - np.square(total).sum() / total.sum(), 0.0)
+    return Split(int(slot), int(first + last) // 2, gain, left[slot, first], right[slot, first])

@@ -4,9 +4,12 @@ MLlib's booster takes two labels and runs a job per tree level, so sixty labels
 jobs. Here one pass sums gradients for the trees of all labels. Consecutive stages also overlap:
 a pass deepens each of the last few stages' trees by one level, and the stage that reaches its full
 depth gets its leaf values from that pass's gradients. So 100 stages of depth 6 take 105 passes.
+
+A row descends each tree to one node and adds to that node's histograms, so its cost follows the
+depth of the trees and not their number of leaves.
 """
 
-from collections import deque
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,76 +20,57 @@ from kinetrace.models.binning import MAX_BINS, fit_cuts, to_bins
 from kinetrace.models.blocks import Blocks
 from kinetrace.operators.matrices import row_ranges
 
-_CANDIDATES_PER_PASS = 64
+# A pass tries every sixteenth threshold of a few features, starting at a random one.
+_THRESHOLD_STEP = 16
+_CELLS = MAX_BINS // _THRESHOLD_STEP + 1
+_MIN_FEATURES = 6
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
-_STAGES_PER_UPDATE = 10
+_STAGES_PER_UPDATE = 5
 
 
-class Leaves(NamedTuple):
-    """Leaves of many trees. Each has its class, and a test per level that its rows satisfy.
+class Stage(NamedTuple):
+    """A full binary tree per class, with node ``n`` above ``2n`` and ``2n + 1``, and the values of its leaves.
 
-    A test says whether the bin of a feature is ``above`` a threshold. Levels at which a leaf was
-    not split hold a test that every row passes.
+    An unsplit node has the highest threshold, and so sends all rows to its left.
     """
 
-    classes: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
-    above: np.ndarray
     values: np.ndarray
 
-    @classmethod
-    def roots(cls, class_count: int, depth: int) -> "Leaves":
-        """An unsplit tree per class."""
-        shape = (class_count, depth)
-        thresholds = np.full(shape, MAX_BINS - 1, dtype=np.uint8)
-        tests = np.zeros(shape, np.int32), thresholds, np.zeros(shape, bool)
-        return cls(np.arange(class_count), *tests, np.zeros(class_count, np.float32))
-
-    @classmethod
-    def join(cls, parts) -> "Leaves":
-        """All leaves of ``parts``."""
-        return cls(*map(np.concatenate, zip(*parts)))
-
-    def pick(self, chosen) -> "Leaves":
-        """Some of the leaves."""
-        return Leaves(*(array[chosen] for array in self))
-
-    def membership(self, bins: np.ndarray) -> np.ndarray:
-        """Whether each leaf holds each vector."""
-        inside = np.ones((len(self.classes), bins.shape[1]), dtype=bool)
-        for features, thresholds, above in zip(self.features.T, self.thresholds.T, self.above.T):
-            inside &= (bins[features] > thresholds[:, None]) == above[:, None]
-        return inside
-
-    def add_to(self, scores: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """``scores`` by class and vector, plus the values of the leaves that hold each vector."""
-        scores = scores.copy()
-        for part in row_ranges(len(self.classes), 256):
-            leaves = self.pick(part)
-            by_class = (leaves.classes == np.arange(len(scores))[:, None]) * leaves.values
-            scores += by_class @ leaves.membership(bins).astype(np.float32)
-        return scores
+    def descend(self, bins: np.ndarray, levels: int) -> np.ndarray:
+        """By class and vector, which of the nodes ``levels`` deep is reached, counted across all the trees."""
+        vectors = np.arange(bins.shape[1])
+        nodes = np.arange(len(self.values))[:, None]
+        for level in range(levels):
+            own = slice(1 << level, 2 << level)
+            tested = bins.take((self.features[:, own] * len(vectors)).take(nodes) + vectors)
+            nodes = 2 * nodes + (tested > self.thresholds[:, own].take(nodes))
+        return nodes
+
+    def scores(self, bins: np.ndarray) -> np.ndarray:
+        """What the stage adds, by class and vector."""
+        # Levels below the deepest split only lead to the left.
+        levels = int(np.flatnonzero((self.thresholds < MAX_BINS - 1).any(axis=0)).max(initial=0)).bit_length()
+        return self.values[:, :: self.values.shape[1] >> levels].take(self.descend(bins, levels))
 
 
 @dataclass(frozen=True)
 class GradientBoostingModel(Model):
-    """The fields of ``Leaves`` for all trees, and the loss reduction due to each feature."""
+    """The fields of every ``Stage``, stacked, and the loss reduction due to each feature."""
 
     cuts: np.ndarray
     gains: np.ndarray
-    classes: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
-    above: np.ndarray
     values: np.ndarray
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        leaves = Leaves(self.classes, self.features, self.thresholds, self.above, self.values)
+        stages = list(map(Stage, self.features, self.thresholds, self.values))
         scores = np.zeros((len(self.labels), len(features)))
-        for part in row_ranges(len(features), 2048):
-            scores[:, part] = leaves.add_to(scores[:, part], to_bins(features[part], self.cuts))
+        for part in row_ranges(len(features), 512):
+            scores[:, part] = _add_stages(scores[:, part], stages, to_bins(features[part], self.cuts))
         return softmax(scores.T)
 
     def importances(self) -> np.ndarray:
@@ -97,75 +81,70 @@ def fit_gradient_boosting(
     train: TrainRows, stages: int = 100, depth: int = 6, learning_rate: float = 0.3
 ) -> Model:
     """Add ``stages`` trees of at most ``depth`` levels to the score of every label."""
-    cuts = fit_cuts(train)
-    class_count = len(train.labels)
-    roots = Leaves.roots(class_count, depth)
+    cuts, class_count = fit_cuts(train), len(train.labels)
+    shape = (stages, class_count, 1 << depth)
+    stacked = np.zeros(shape, np.intp), np.full(shape, MAX_BINS - 1, np.uint8), np.zeros(shape, np.float32)
+    trees = list(map(Stage, *stacked))
     random = np.random.default_rng(SEED)
-    gains = np.zeros(train.feature_count)
-    growing: deque[Leaves] = deque()
-    finished: list[Leaves] = []
-    unapplied = roots.pick(slice(0))
+    gains, applied = np.zeros(train.feature_count), 0
 
     def prepare(features: np.ndarray, classes: np.ndarray):
         return to_bins(features, cuts), classes, np.zeros((class_count, len(classes)), np.float32)
 
     with Blocks(train, prepare) as blocks:
         for pass_no in range(stages + depth - 1):
-            if pass_no < stages:
-                growing.append(roots)
-            candidates = _draw_candidates(random, train.feature_count)
-            sums = blocks.sum(_gradient_sums(Leaves.join(growing), unapplied, candidates))
-            ends = np.cumsum([len(leaves.classes) for leaves in growing])
-            for position, own_sums in enumerate(np.split(sums, ends[:-1], axis=1)):
-                level = pass_no - len(finished) - position
-                growing[position] = _deepen(growing[position], level, own_sums, candidates, gains)
-            if pass_no >= depth - 1:
-                done = growing.popleft()
-                finished.append(done._replace(values=done.values * np.float32(learning_rate)))
-                unapplied = Leaves.join([unapplied, finished[-1]])
-                if len(finished) % _STAGES_PER_UPDATE == 0 and growing:
-                    blocks.update(_with_scores_of(unapplied))
-                    unapplied = roots.pick(slice(0))
-    return GradientBoostingModel(train.labels, cuts, gains, *Leaves.join(finished))
-
-
-def _draw_candidates(random: np.random.Generator, feature_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fresh thresholds for one pass, evenly spread over the quantiles of every feature."""
-    each = -(-_CANDIDATES_PER_PASS // feature_count)
-    quantiles = (np.arange(each) + random.random((feature_count, each))) / each
-    return np.repeat(np.arange(feature_count), each), (quantiles.ravel() * (MAX_BINS - 1)).astype(np.uint8)
-
-
-def _with_scores_of(leaves: Leaves):
-    return lambda bins, classes, scores: (bins, classes, leaves.add_to(scores, bins))
-
-
-def _gradient_sums(leaves: Leaves, unapplied: Leaves, candidates: tuple[np.ndarray, np.ndarray]):
-    """The measure of a block: gradient and curvature per leaf, left of each candidate and in all."""
-    features, thresholds = candidates
+            finished = max(pass_no - depth + 1, 0)
+            if finished - applied == _STAGES_PER_UPDATE:
+                blocks.update(_with_scores_of(trees[applied:finished]))
+                applied = finished
+            growing = [(trees[number], pass_no - number) for number in range(finished, min(pass_no + 1, stages))]
+            drawn = random.permutation(train.feature_count)[: max(math.isqrt(train.feature_count), _MIN_FEATURES)]
+            shifts = random.integers(_THRESHOLD_STEP, size=len(drawn))
+            sums = blocks.sum(_gradient_histograms(growing, trees[applied:finished], drawn, shifts))
+            ends = np.cumsum([class_count << level for _, level in growing])
+            for (stage, level), histograms in zip(growing, np.split(sums, ends[:-1], axis=2)):
+                _deepen(stage, level, histograms, drawn, shifts, learning_rate, gains)
+    return GradientBoostingModel(train.labels, cuts, gains, *stacked)
+
+
+def _add_stages(scores: np.ndarray, stages: list[Stage], bins: np.ndarray) -> np.ndarray:
+    return sum((stage.scores(bins) for stage in stages), scores)
+
+
+def _with_scores_of(stages: list[Stage]):
+    return lambda bins, classes, scores: (bins, classes, _add_stages(scores, stages, bins))
+
+
+def _gradient_histograms(growing: list[tuple[Stage, int]], unapplied: list[Stage], drawn: np.ndarray, shifts: np.ndarray):
+    """The measure of a block: gradient and curvature by drawn feature, deepest node and cell of bins."""
 
     def measure(bins: np.ndarray, classes: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        probabilities = softmax(unapplied.add_to(scores, bins), axis=0)
+        probabilities = softmax(_add_stages(scores, unapplied, bins), axis=0).astype(float)
         gradient = probabilities - (classes == np.arange(len(scores))[:, None])
-        curvature = 2 * probabilities * (1 - probabilities)
-        goes_left = np.ones((len(classes), len(features) + 1), np.float32)
-        goes_left[:, :-1] = (bins[features] <= thresholds[:, None]).T
-        sums = np.empty((2, len(leaves.classes), len(features) + 1), np.float32)
-        for part in row_ranges(len(leaves.classes), 256):
-            some = leaves.pick(part)
-            inside = some.membership(bins)
-            sums[0, part] = (gradient[some.classes] * inside) @ goes_left
-            sums[1, part] = (curvature[some.classes] * inside) @ goes_left
-        return sums
+        amounts = gradient.ravel(), (2 * probabilities * (1 - probabilities)).ravel()
+        cells = (bins[drawn] + shifts[:, None]) // _THRESHOLD_STEP
+        parts = []
+        for stage, level in growing:
+            first_cells = stage.descend(bins, level) * _CELLS
+            parts.append(np.empty((2, len(drawn), (len(scores) << level) * _CELLS), np.float32))
+            for slot, own in enumerate(cells):
+                places = (first_cells + own).ravel()
+                for histogram, amount in zip(parts[-1][:, slot], amounts):
+                    histogram[:] = np.bincount(places, amount, len(histogram))
+        return np.concatenate(parts, axis=2).reshape(2, len(drawn), -1, _CELLS)
 
     return measure
 
 
 def _deepen(
-    leaves: Leaves, level: int, sums: np.ndarray, candidates: tuple[np.ndarray, np.ndarray], gains: np.ndarray
-) -> Leaves:
-    """Split each leaf at its best candidate if that lowers the loss, and give all Newton values."""
-    left, total = sums[..., :-1], sums[..., -1:]
+    stage: Stage, level: int, histograms: np.ndarray, drawn: np.ndarray, shifts: np.ndarray, rate: float, gains: np.ndarray
+) -> None:
+    """Split each node of ``level`` at its best threshold if that lowers the loss, and set Newton values below."""
+    sides = np.zeros((2, histograms.shape[2], 2))
+    sides[..., 0] = histograms[:, 0].sum(axis=2)
+    heavy = np.flatnonzero(sides[1, :, 0] >= 2 * _MIN_LEAF_CURVATURE)
+    left = histograms[:, :, heavy].cumsum(axis=3).swapaxes(1, 2).reshape(2, len(heavy), len(drawn) * _CELLS)
+    total = sides[:, heavy, :1]
     right = total - left
 
     def merit(side: np.ndarray) -> np.ndarray:
@@ -173,15 +152,15 @@ def _deepen(
 
     allowed = np.minimum(left[1], right[1]) >= _MIN_LEAF_CURVATURE
     gain = np.where(allowed, merit(left) + merit(right) - merit(total), 0)
-    parents = np.flatnonzero(gain.max(axis=1) > 0)
-    unsplit = np.flatnonzero(gain.max(axis=1) <= 0)
-    best = gain[parents].argmax(axis=1)
-    features, thresholds = (array[best] for array in candidates)
-    np.add.at(gains, features, gain[parents, best])
-
-    grown = leaves.pick(np.concatenate([unsplit, parents, parents]))
-    grown.features[len(unsplit) :, level] = np.tile(features, 2)
-    grown.thresholds[len(unsplit) :, level] = np.tile(thresholds, 2)
-    grown.above[len(unsplit) + len(parents) :, level] = True
-    gradient, curvature = np.hstack([total[:, unsplit, 0], left[:, parents, best], right[:, parents, best]])
-    return grown._replace(values=-gradient / (curvature + _LEAF_PENALTY))
+    splits = np.flatnonzero(gain.max(axis=1) > 0)
+    best = gain[splits].argmax(axis=1)
+    slot, cell = np.divmod(best, _CELLS)
+    class_no, place = np.divmod(heavy[splits], 1 << level)
+    nodes = class_no, place + (1 << level)
+    stage.features[nodes] = drawn[slot]
+    stage.thresholds[nodes] = np.minimum((cell + 1) * _THRESHOLD_STEP - shifts[slot], MAX_BINS) - 1
+    np.add.at(gains, drawn[slot], gain[splits, best])
+
+    sides[:, heavy[splits]] = np.stack([left[:, splits, best], right[:, splits, best]], axis=2)
+    values = (-rate * sides[0] / (sides[1] + _LEAF_PENALTY)).reshape(len(stage.values), -1)
+    stage.values[:] = values.repeat(stage.values.shape[1] // values.shape[1], axis=1)

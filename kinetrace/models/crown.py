@@ -1,8 +1,13 @@
-"""The top of a forest: the nodes with too many rows for one task, split from aggregated counts."""
+"""The top of a forest: the nodes with too many rows for one task, split from aggregated counts.
+
+A node tries the same features and thresholds, and breaks ties alike, here and in ``subtrees``. So
+where the crown ends changes the plan, but not the trees.
+"""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -11,25 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.models.base import SEED, TrainRows
-from kinetrace.models.binning import MAX_BINS, best_gini_split, to_bins
-from kinetrace.models.subtrees import LEAF, Branches, search_with_retry
+from kinetrace.models.binning import MAX_BINS, best_gini_split, scramble, to_bins
+from kinetrace.models.subtrees import LEAF, Branches, child_keys, root_keys, search_with_retry
 from kinetrace.operators.matrices import to_lists, to_matrix
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, setting
-
-# The crown only tries every eighth threshold, which lets its counts merge well before the shuffle.
-_THRESHOLD_STEP = 8
+from kinetrace.session import broadcast_checked
 
 # Stands in for the chosen feature of a node that holds one class and so needs no split.
 _PURE = -2
+_BATCHES_PER_HISTOGRAM = 32
+_FAN_IN = 64
 
 # Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
 _DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
-_ROUTED_SCHEMA = "tree int, root int, row_ids array<bigint>, classes array<int>, weights array<bigint>, bins binary"
-
 
 class Crown(NamedTuple):
-    """``Branches`` of all trees, roots first, with each node's Gini decrease, tree and depth."""
+    """``Branches`` of several trees, roots first, with each node's Gini decrease, tree, depth and key."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -37,12 +39,13 @@ class Crown(NamedTuple):
     gain: np.ndarray
     tree: np.ndarray
     depth: np.ndarray
+    key: np.ndarray
 
     @classmethod
-    def of_leaves(cls, tree: np.ndarray, depth: int) -> "Crown":
+    def of_leaves(cls, tree: np.ndarray, depth: int, key: np.ndarray) -> "Crown":
         """An unsplit node for each entry of ``tree``."""
         unset = np.full((3, len(tree)), LEAF, dtype=np.int32)
-        return cls(*unset, np.zeros(len(tree)), tree, np.full(len(tree), depth))
+        return cls(*unset, np.zeros(len(tree)), tree, np.full(len(tree), depth), key)
 
     @property
     def branches(self) -> Branches:
@@ -52,133 +55,150 @@ class Crown(NamedTuple):
 
 @dataclass(frozen=True)
 class Router:
-    """Sends rows through the crown of every tree."""
+    """Sends rows through the first ``tree_count`` trees of a crown."""
 
     cuts: np.ndarray
     crown: Branches
     tree_count: int
-    bootstrap: bool = False
-
-    def placements(self, batch: pa.RecordBatch, bins: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per tree, the rows of ``batch`` that it uses, their weights and their crown leaves."""
-        ids = batch["row_id"].to_numpy()
-        for tree in range(self.tree_count):
-            weights = _times_drawn(ids, tree) if self.bootstrap else np.ones(len(ids), np.int64)
-            used = np.flatnonzero(weights)
-            yield used, weights[used], self.crown.descend(bins, used, tree)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """The rows of each batch that reach the same crown leaf, ``root``, packed into one row."""
+        shared = broadcast_checked(rows.sparkSession, self, "The top of the forest")
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            router = shared()
             for batch in batches:
-                bins = to_bins(to_matrix(batch["features"]), self.cuts)
+                bins = to_bins(to_matrix(batch["features"]), router.cuts)
                 by_row = np.ascontiguousarray(bins.T)
-                ids, classes = batch["row_id"].to_numpy(), batch["class_no"].to_numpy()
-                for tree, (used, weights, leaves) in enumerate(self.placements(batch, bins)):
+                for tree in range(router.tree_count):
+                    leaves = router.crown.descend(bins, np.arange(len(batch)), tree)
                     order = leaves.argsort(kind="stable")
-                    roots, starts = np.unique(leaves[order], return_index=True)
-                    offsets, used = np.append(starts, len(used)).astype(np.int32), used[order]
-                    buffers = [None, pa.py_buffer(offsets * len(bins)), pa.py_buffer(by_row[used].tobytes())]
+                    roots, offsets = _runs(leaves[order])
+                    buffers = [None, pa.py_buffer(offsets * len(bins)), pa.py_buffer(by_row[order].tobytes())]
                     yield pa.record_batch(
                         {
-                            "tree": np.full(len(roots), tree, np.int32),
                             "root": roots,
-                            "row_ids": pa.ListArray.from_arrays(offsets, ids[used]),
-                            "classes": pa.ListArray.from_arrays(offsets, classes[used]),
-                            "weights": pa.ListArray.from_arrays(offsets, weights[order]),
+                            "row_ids": pa.ListArray.from_arrays(offsets, batch["row_id"].take(order)),
+                            "classes": pa.ListArray.from_arrays(offsets, batch["class_no"].take(order)),
                             "bins": pa.Array.from_buffers(pa.binary(), len(roots), buffers),
                         }
                     )
 
-        return rows.mapInArrow(emit, _ROUTED_SCHEMA)
+        return rows.mapInArrow(emit, "root int, row_ids array<bigint>, classes array<int>, bins binary")
 
 
 def unpack(routed: pa.Table, *columns: str) -> tuple[np.ndarray, ...]:
     """The bins of routed rows, with a row per feature, followed by their array ``columns``."""
-    values = [routed[name].combine_chunks().flatten().to_numpy() for name in columns]
+    values = [_elements(routed, name) for name in columns]
     bins = np.frombuffer(b"".join(routed["bins"].to_pylist()), np.uint8)
     return np.ascontiguousarray(bins.reshape(len(values[0]), -1).T), *values
 
 
+def row_weights(ids: np.ndarray, tree: int, bootstrap: bool) -> np.ndarray:
+    """How often a tree uses each row. Draws come from a hash, so every pass and retry draws the same."""
+    if not bootstrap:
+        return np.ones(len(ids), np.int64)
+    offset = np.uint64((SEED + int(tree)) * 0x9E3779B97F4A7C15 % 2**64)
+    return np.searchsorted(_DRAW_ODDS, scramble(ids.astype(np.uint64) + offset) / 2.0**64)
+
+
 def grow_crown(
-    train: TrainRows, cuts: np.ndarray, tree_count: int, tried: int, bootstrap: bool, depth: int, task_rows: int
+    train: TrainRows, cuts: np.ndarray, trees: np.ndarray, tried: int, bootstrap: bool, depth: int, task_rows: int
 ) -> tuple[Crown, list[int]]:
-    """Split all trees, a level per pass, until no node has more than ``task_rows`` rows.
+    """Split ``trees``, a level per pass, until no node has more than ``task_rows`` rows.
 
     Also returns the larger nodes that stay leaves, being pure, inseparable or ``depth`` deep.
     """
-    most_nodes = max(setting(train.rows.sparkSession, MAX_BROADCAST_NODES), tree_count)
-    crown = Crown.of_leaves(np.arange(tree_count), depth=0)
-    crowded = np.arange(tree_count if train.row_count > task_rows else 0)
-    random = np.random.default_rng(SEED)
+    crown = Crown.of_leaves(trees, 0, root_keys(trees))
+    crowded = np.arange(len(trees) if train.row_count > task_rows else 0)
     final: list[int] = []
 
     def search(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return _search(train, Router(cuts, crown.branches, tree_count, bootstrap), nodes, features)
+        return _search(train, Router(cuts, crown.branches, len(trees)), trees, bootstrap, nodes, features)
 
     for level in range(depth):
         if not len(crowded):
             break
-        found = search_with_retry(search, crowded, train.feature_count, tried, random)
+        found = search_with_retry(search, crowded, crown.key[crowded], train.feature_count, tried)
         splits = found[:, 0] >= 0
         final += crowded[~splits].tolist()
         parents, found = crowded[splits], found[splits]
         children = len(crown.left) + np.arange(2 * len(parents))
         crown.feature[parents], crown.threshold[parents], crown.gain[parents] = found[:, :3].T
         crown.left[parents] = children[::2]
-        crown = Crown(*map(np.append, crown, Crown.of_leaves(crown.tree[parents].repeat(2), level + 1)))
+        leaves = Crown.of_leaves(crown.tree[parents].repeat(2), level + 1, child_keys(crown.key[parents]))
+        crown = Crown(*map(np.append, crown, leaves))
         crowded = children[found[:, 3:].ravel() > task_rows]
-        if len(crown.left) > most_nodes:
-            raise ValueError(f"The top of the forest outgrew {MAX_BROADCAST_NODES}; raise that or {MAX_GROUP_ROWS}")
     return crown, final + crowded.tolist()
 
 
-def _times_drawn(ids: np.ndarray, tree: int) -> np.ndarray:
-    """Bootstrap weights from a SplitMix64 hash, so that every pass and retry draws the same rows."""
-    state = ids.astype(np.uint64) + np.uint64((SEED + tree) * 0x9E3779B97F4A7C15 % 2**64)
-    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_DRAW_ODDS, (state ^ state >> np.uint64(31)) / 2.0**64)
+def _elements(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy()
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the list offsets of their runs."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.append(starts, len(ordered)).astype(np.int32)
 
 
-def _search(train: TrainRows, router: Router, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Per node, the best of its ``features``, the threshold, the gain and the weights left and right."""
-    shape = (features.shape[1], MAX_BINS // _THRESHOLD_STEP, len(train.labels))
+def _search(
+    train: TrainRows, router: Router, trees: np.ndarray, bootstrap: bool, nodes: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """Per node, the best of its ``features``, the threshold, the gain and the weights left and right.
+
+    A partition sends one sparse histogram per node, and a task merges a bounded number of them.
+    """
+    shape = (features.shape[1], MAX_BINS, len(train.labels))
+    size = math.prod(shape)
+    shared = broadcast_checked(train.rows.sparkSession, (router, nodes, features), "The top of the forest")
+    schema = "node bigint, cells array<int>, weights array<bigint>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = np.full(len(router.crown.left), -1)
-        rank[nodes] = np.arange(len(nodes))
-        for batch in batches:
-            bins, classes = to_bins(to_matrix(batch["features"]), router.cuts), batch["class_no"].to_numpy()
-            for used, weights, leaves in router.placements(batch, bins):
-                times = weights * (rank[leaves] >= 0)
-                vectors, ranks = used.repeat(times)[:, None], rank[leaves].repeat(times)
-                steps = bins[features[ranks], vectors] // _THRESHOLD_STEP
-                where = (ranks[:, None], np.arange(shape[0]), steps, classes[vectors])
-                cells, totals = np.unique(np.ravel_multi_index(where, (len(nodes), *shape)), return_counts=True)
-                node, cell = np.divmod(cells, math.prod(shape))
-                yield pa.record_batch({"node": node, "cell": cell, "weight": totals})
-
-    def choose(cells: pa.Table) -> pa.Table:
-        node = cells["node"][0].as_py()
-        histogram = np.bincount(cells["cell"], cells["weight"], math.prod(shape)).reshape(shape)
+        routes, searched, drawn = shared()
+        rank = np.full(len(routes.crown.left), -1)
+        rank[searched] = np.arange(len(searched))
+        binned = (
+            (to_bins(to_matrix(batch["features"]), routes.cuts), np.array(batch["row_id"]), np.array(batch["class_no"]))
+            for batch in batches
+        )
+        for several in batched(binned, _BATCHES_PER_HISTOGRAM):
+            bins, ids, classes = map(np.hstack, zip(*several))
+            for root, tree in enumerate(trees):
+                ranks = rank[routes.crown.descend(bins, np.arange(len(ids)), root)]
+                vectors = np.arange(len(ids)).repeat(row_weights(ids, tree, bootstrap) * (ranks >= 0))[:, None]
+                ranks = ranks[vectors]
+                where = (ranks, np.arange(shape[0]), bins[drawn[ranks[:, 0]], vectors], classes[vectors])
+                cells, totals = np.unique(np.ravel_multi_index(where, (len(searched), *shape)), return_counts=True)
+                node, offsets = _runs(cells // size)
+                lists = (pa.ListArray.from_arrays(offsets, own) for own in ((cells % size).astype(np.int32), totals))
+                yield pa.record_batch([node, *lists], ["node", "cells", "weights"])
+
+    def add_up(parts: pa.Table) -> np.ndarray:
+        return np.bincount(_elements(parts, "cells"), _elements(parts, "weights"), size)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        histogram = add_up(parts).astype(np.int64)
+        cells = np.flatnonzero(histogram).astype(np.int32)[None]
+        sparse = {"cells": to_lists(cells), "weights": to_lists(histogram[cells])}
+        return pa.table({"node": parts["node"][:1], **sparse, "part": parts["part"][:1]})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        histogram = add_up(parts).reshape(shape)
         found = np.array([[LEAF, 0.0, 0, 0, 0]])
         if np.count_nonzero(histogram[0].sum(axis=0)) == 1:
             found[0, 0] = _PURE
         elif split := best_gini_split(histogram):
-            threshold = (split.threshold + 1) * _THRESHOLD_STEP - 1
-            found[0] = features[node, split.slot], threshold, split.gain, split.left.sum(), split.right.sum()
-        return pa.table({"node": [node], "found": to_lists(found)})
-
-    best = (
-        train.rows.mapInArrow(count, "node bigint, cell bigint, weight bigint")
-        .groupBy("node", "cell")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("node")
-        .applyInArrow(choose, "node bigint, found array<double>")
-        .toArrow()
-    )
+            found[0] = split.slot, split.threshold, split.gain, split.left.sum(), split.right.sum()
+        return pa.table({"node": parts["node"][:1], "found": to_lists(found)})
+
+    histograms = train.rows.mapInArrow(count, schema).withColumn("part", F.spark_partition_id())
+    for _ in range(1, math.ceil(math.log(train.rows.rdd.getNumPartitions(), _FAN_IN))):
+        fewer = histograms.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("node", "part")
+        histograms = fewer.applyInArrow(merge, f"{schema}, part bigint")
+    best = histograms.groupBy("node").applyInArrow(choose, "node bigint, found array<double>").toArrow()
     found = np.full((len(nodes), 5), _PURE, dtype=float)
     found[best["node"].to_numpy()] = to_matrix(best["found"])
+    splits = found[:, 0] >= 0
+    found[splits, 0] = features[splits, found[splits, 0].astype(int)]
     return found

@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions import sql_text
 from kinetrace.models.base import Model
 from kinetrace.models.discriminant import LinearDiscriminantModel, linear_discriminant_of
-from kinetrace.models.moments import label_moments, scatter_matrices
-from kinetrace.operators.matrices import map_matrix
+from kinetrace.models.moments import MAX_LABELS, label_moments, scatter_matrices
 
 _LABEL_RANGE = 2**31
+# As many labels as any model may have, in a hundred folds.
+_MAX_PAIRS = 100 * MAX_LABELS
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,9 @@ class OutOfFoldModel(Model):
         return result
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        tagged = rows.withColumn("_tagged", F.expr(f"array_prepend(features, double({self.fold_column}))"))
-        return tagged.withColumn("probability", map_matrix(self.probabilities, "_tagged")).drop("_tagged")
+        tagged = F.expr(f"array_prepend(features, double({self.fold_column}))")
+        scored = Model.with_probabilities(self, rows.withColumn("features", tagged))
+        return scored.withColumn("features", F.expr("slice(features, 2, size(features))"))
 
 
 def fit_out_of_fold(rows: DataFrame, fold_column: str) -> OutOfFoldModel:
@@ -43,21 +44,21 @@ def fit_out_of_fold(rows: DataFrame, fold_column: str) -> OutOfFoldModel:
     other folds. With fewer than two folds the model scores no row.
     """
     paired = rows.withColumn("pair", F.col(fold_column).cast("bigint") * _LABEL_RANGE + F.col("label"))
-    moments = label_moments(paired, "pair")
+    moments = label_moments(paired, "pair", _MAX_PAIRS)
     folds, labels = np.divmod(moments.labels, _LABEL_RANGE)
     fold_values, pools = np.unique(folds, return_inverse=True)
     if len(fold_values) < 2:
         return OutOfFoldModel(labels[:0], fold_column, {})
-    pair_no = F.expr(f"int(array_position({sql_text.array(moments.labels)}, pair)) - 1")
-    scatters = scatter_matrices(paired.withColumn("class_no", pair_no), moments.means, pools)
+    scatters = scatter_matrices(paired.withColumn("class_no", F.col("pair")), moments.means, pools, moments.labels)
 
     models = {}
     for pool, fold in enumerate(fold_values.tolist()):
         used = pools != pool
         seen, classes = np.unique(labels[used], return_inverse=True)
-        weights = (classes == np.arange(len(seen))[:, None]) * moments.counts[used]
-        counts = weights.sum(axis=1)
-        means = weights @ moments.means[used] / counts[:, None]
+        counts = np.bincount(classes, moments.counts[used])
+        means = np.zeros((len(seen), moments.means.shape[1]))
+        np.add.at(means, classes, moments.means[used] * moments.counts[used, None])
+        means /= counts[:, None]
         offsets = moments.means[used] - means[classes]
         scatter = np.delete(scatters, pool, axis=0).sum(axis=0) + (offsets.T * moments.counts[used]) @ offsets
         models[fold] = linear_discriminant_of(seen, counts, means, scatter)

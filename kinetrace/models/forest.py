@@ -7,30 +7,37 @@ carry to depth 30. Trees are grown here as Panda, Herbach, Basu and Bayardo (200
    counts that Spark aggregates.
 2. The rows are then shuffled to the crown's leaves, and each leaf's task grows its subtree.
 
-The subtrees stay in a table. They are broadcast for scoring up to a checked size; beyond it, the
-rows are shuffled to the subtrees instead.
+Trees are grown in *waves*, as many at a time as keep their crowns small enough to broadcast. The
+subtrees stay in a table. They are broadcast for scoring up to a checked size; beyond it, the rows
+are shuffled to the subtrees instead. None of these sizes, nor the cluster's, changes a prediction.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.models.base import SEED, Model, TrainRows, shares
+from kinetrace.models.base import Model, TrainRows, shares
 from kinetrace.models.binning import fit_cuts, to_bins
-from kinetrace.models.crown import Router, grow_crown, unpack
+from kinetrace.models.crown import Crown, Router, grow_crown, row_weights, unpack
 from kinetrace.models.subtrees import LEAF, Branches, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
-from kinetrace.operators.frames import local_table
-from kinetrace.operators.matrices import map_matrix, to_lists
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, setting
+from kinetrace.operators.frames import local_table, union_all
+from kinetrace.operators.matrices import map_matrix, row_ranges, to_lists
+from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, broadcast_checked, setting
 from kinetrace.sources.storage import materialise
 
 _MIN_SUBTREE_ROWS = 4096
 _PARTITION_ROWS = 2_000_000
+# Uneven splits leave a crown about this many nodes for each task's worth of rows.
+_NODES_PER_TASK = 8
+# Shares are multiples of this, so that their sums are exact in whatever order the trees are added.
+_SHARE_UNIT = 2.0**-40
 
 _SUBTREE_SCHEMA = (
     "tree int, root int, feature array<int>, threshold array<int>, left array<int>, "
@@ -44,13 +51,15 @@ class ForestModel(Model):
 
     Attributes:
         cuts: The thresholds between the bins of each feature.
-        crown: The arrays of the crown's ``Branches``, whose first nodes are the roots.
+        crown: The arrays of each wave's ``Branches`` in a row. A wave's first nodes are its roots.
+        waves: The first tree and first node of each wave, and the ends of the last.
         crown_gains: The Gini decrease within the crown, by tree and feature.
-        subtrees: The arrays of a ``Subtree`` for each leaf of the crown.
+        subtrees: The arrays of a ``Subtree`` for each ``wave`` and leaf of its crown.
     """
 
     cuts: np.ndarray
     crown: np.ndarray
+    waves: np.ndarray
     crown_gains: np.ndarray
     subtrees: DataFrame
 
@@ -69,32 +78,42 @@ class ForestModel(Model):
         return shares((per_tree[totals > 0] / totals[totals > 0, None]).sum(axis=0))
 
     @property
-    def _router(self) -> Router:
-        return Router(self.cuts, Branches(*self.crown), len(self.crown_gains))
+    def _routers(self) -> list[Router]:
+        return [
+            Router(self.cuts, Branches(*self.crown[:, first_node:end_node]), end_tree - first_tree)
+            for (first_tree, first_node), (end_tree, end_node) in pairwise(self.waves)
+        ]
 
     def _with_broadcast_subtrees(self, rows: DataFrame) -> DataFrame:
-        router, class_count = self._router, len(self.labels)
-        shared = rows.sparkSession.sparkContext.broadcast(self.subtrees.drop("gains").toArrow())
+        class_count = len(self.labels)
+        forest = self._routers, _read_subtrees(self.subtrees.drop("gains").toArrow())
+        shared = broadcast_checked(rows.sparkSession, forest, "The forest")
 
         def probabilities(features: np.ndarray) -> np.ndarray:
-            subtrees = _read_subtrees(shared.value)
-            bins, vectors = to_bins(features, router.cuts), np.arange(len(features))
+            routers, subtrees = shared()
+            bins, vectors = to_bins(features, routers[0].cuts), np.arange(len(features))
             totals = np.zeros((len(features), class_count))
-            for tree in range(router.tree_count):
-                roots = router.crown.descend(bins, vectors, tree)
-                for root in subtrees.keys() & np.unique(roots).tolist():
-                    vector, class_no, share = subtrees[root].leaf_shares(bins, vectors[roots == root])
-                    totals[vector, class_no] += share
+            for wave, router in enumerate(routers):
+                for tree in range(router.tree_count):
+                    roots = router.crown.descend(bins, vectors, tree)
+                    for root in np.unique(roots).tolist():
+                        if subtree := subtrees.get((wave, root)):
+                            vector, class_no, share = subtree.leaf_shares(bins, vectors[roots == root])
+                            totals[vector, class_no] += share
             return totals / totals.sum(axis=1, keepdims=True)
 
         return rows.withColumn("probability", map_matrix(probabilities, "features"))
 
     def _with_visited_subtrees(self, rows: DataFrame) -> DataFrame:
-        visitors = self._router.route(rows.select("row_id", F.lit(0).alias("class_no"), "features"))
+        probes = rows.select("row_id", F.lit(0).alias("class_no"), "features")
+        visitors = union_all(
+            router.route(probes).selectExpr("row_ids[0] AS row_id", f"{wave} AS wave", "root", "row_ids", "bins")
+            for wave, router in enumerate(self._routers)
+        )
         votes = cogroup_in_chunks(
-            visitors.selectExpr("row_ids[0] AS row_id", "root", "row_ids", "bins"),
+            visitors,
             self.subtrees.drop("gains"),
-            ["root"],
+            ["wave", "root"],
             setting(rows.sparkSession, MAX_GROUP_ROWS),
             _leaf_votes,
             "row_id bigint, class_no int, share double",
@@ -135,49 +154,79 @@ def fit_forest(
     """Grow trees by Gini impurity, trying ``tried`` features per node, by default the square root."""
     spark = train.rows.sparkSession
     tried = tried or math.isqrt(train.feature_count)
-    routed_rows, cores = train.row_count * tree_count, spark.sparkContext.defaultParallelism
-    task_rows = min(setting(spark, MAX_GROUP_ROWS), max(routed_rows // cores, _MIN_SUBTREE_ROWS))
+    rows_per_core = train.row_count * tree_count // spark.sparkContext.defaultParallelism
+    task_rows = min(setting(spark, MAX_GROUP_ROWS), max(rows_per_core, _MIN_SUBTREE_ROWS))
+    nodes_per_tree = 1 + _NODES_PER_TASK * (train.row_count // task_rows)
     cuts = fit_cuts(train)
-    crown, final = grow_crown(train, cuts, tree_count, tried, bootstrap, depth, task_rows)
+
+    gains = np.zeros((tree_count, train.feature_count))
+    branches, subtrees, waves = [], [], [(0, 0)]
+    for wave, part in enumerate(row_ranges(tree_count, max(setting(spark, MAX_BROADCAST_NODES) // nodes_per_tree, 1))):
+        trees = np.arange(tree_count)[part]
+        crown, final = grow_crown(train, cuts, trees, tried, bootstrap, depth, task_rows)
+        grown = _grow_subtrees(train, cuts, crown, final, tried, bootstrap, depth)
+        subtrees.append(materialise(grown.withColumn("wave", F.lit(wave)), "subtrees"))
+        splits = crown.feature != LEAF
+        np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
+        branches.append(np.array(crown.branches))
+        waves.append((trees[-1] + 1, waves[-1][1] + len(splits)))
+    return ForestModel(train.labels, cuts, np.hstack(branches), np.array(waves), gains, union_all(subtrees))
+
+
+def _grow_subtrees(
+    train: TrainRows, cuts: np.ndarray, crown: Crown, final: list[int], tried: int, bootstrap: bool, depth: int
+) -> DataFrame:
+    """The subtree below each leaf of ``crown``. The leaves ``final`` only get their shares."""
+    spark = train.rows.sparkSession
+    tree_count, node_count = int(np.sum(crown.depth == 0)), len(crown.depth)
+    tasks = max(spark.sparkContext.defaultParallelism, train.row_count * tree_count // _PARTITION_ROWS)
+    # Trees that are still unsplit have the same rows, so one copy per task serves all of its trees.
+    stride = min(tasks, tree_count) if node_count == tree_count and not final else node_count
     levels_left = depth - crown.depth
     levels_left[final] = 0
+    shared = broadcast_checked(spark, (crown.tree.astype(np.int32), crown.key, levels_left), "The top of the forest")
 
     def grow(rows: pa.Table) -> pa.Table:
-        root = rows["root"][0].as_py()
-        random = np.random.default_rng([SEED, root])
-        subtree, gains = grow_subtree(*unpack(rows, "classes", "weights"), levels_left[root], tried, random)
-        arrays = {name: to_lists(array[None]) for name, array in {**subtree._asdict(), "gains": gains}.items()}
-        return pa.table({"tree": rows["tree"][:1], "root": rows["root"][:1], **arrays})
-
-    routed = Router(cuts, crown.branches, tree_count, bootstrap).route(train.rows).drop("row_ids")
-    if final:
-        roots = local_table(spark, zip(final), "root int")
-        totals = _weight_per_class(routed.join(roots, "root", "left_semi"))
-        routed = routed.join(roots, "root", "left_anti").unionByName(totals)
+        trees, keys, levels = shared()
+        is_summed = "weights" in rows.column_names
+        bins, classes, given = unpack(rows, "classes", "weights" if is_summed else "row_ids")
+        grown = []
+        for root in np.arange(rows["root"][0].as_py(), node_count, stride, dtype=np.int32):
+            weights = given if is_summed else row_weights(given, trees[root], bootstrap)
+            subtree, gains = grow_subtree(bins, classes, weights, levels[root], tried, keys[root])
+            arrays = subtree._replace(share=np.rint(subtree.share / _SHARE_UNIT) * _SHARE_UNIT)._asdict()
+            lists = {name: to_lists(array[None]) for name, array in {**arrays, "gains": gains}.items()}
+            grown.append(pa.table({"tree": trees[[root]], "root": root[None], **lists}))
+        return pa.concat_tables(grown)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for root, ids, classes in zip(batch["root"].to_numpy(), batch["row_ids"], batch["classes"]):
+                weights = row_weights(ids.values.to_numpy(), shared()[0][root], bootstrap)
+                yield pa.record_batch({"root": root.repeat(len(ids)), "class_no": classes.values, "weight": weights})
+
+    routed = Router(cuts, crown.branches, min(stride, tree_count)).route(train.rows)
     # Packed rows are small for the work they cause, so deal them out evenly instead of by size.
-    dealt = routed.repartitionById(max(cores, routed_rows // _PARTITION_ROWS), F.col("root"))
-    subtrees = materialise(dealt.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA), "subtrees")
-
-    gains, splits = np.zeros((tree_count, train.feature_count)), crown.feature != LEAF
-    np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
-    return ForestModel(train.labels, cuts, np.array(crown.branches), gains, subtrees)
-
-
-def _weight_per_class(routed: DataFrame) -> DataFrame:
-    """One heavy row per class, which is all that a leaf too large to gather needs."""
-    return (
-        routed.selectExpr("tree", "root", "inline(arrays_zip(classes, weights))")
-        .groupBy("tree", "root", "classes")
-        .agg(F.array(F.sum("weights")).alias("weights"), F.lit(b"\0").alias("bins"))
-        .withColumn("classes", F.array("classes"))
+    if not final:
+        return routed.repartitionById(tasks, F.col("root")).groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA)
+    roots = local_table(spark, zip(final), "root int")
+    # One heavy row per class is all that a leaf too large to gather needs.
+    totals = (
+        routed.drop("bins")
+        .join(roots, "root", "left_semi")
+        .mapInArrow(weigh, "root int, class_no int, weight bigint")
+        .groupBy("root", F.array("class_no").alias("classes"))
+        .agg(F.array(F.sum("weight")).alias("weights"), F.lit(b"\0").alias("bins"))
     )
+    others = routed.join(roots, "root", "left_anti").repartitionById(tasks, F.col("root"))
+    return union_all(part.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA) for part in (others, totals))
 
 
-def _read_subtrees(table: pa.Table) -> dict[int, Subtree]:
+def _read_subtrees(table: pa.Table) -> dict[tuple[int, int], Subtree]:
     columns = [table[name] for name in Subtree._fields]
     return {
-        root: Subtree(*(column[position].values.to_numpy() for column in columns))
-        for position, root in enumerate(table["root"].to_pylist())
+        place: Subtree(*(column[position].values.to_numpy() for column in columns))
+        for position, place in enumerate(zip(table["wave"].to_pylist(), table["root"].to_pylist()))
     }
 
 

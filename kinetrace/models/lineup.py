@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.models import bayes, boosting, discriminant, forest, mllib, neighbours, stumps, svm
@@ -50,6 +51,11 @@ def fit_classifier(classifier: Classifier | str, rows: DataFrame | TrainRows) ->
     return (CLASSIFIERS[classifier] if isinstance(classifier, str) else classifier)(train)
 
 
+def classifier_stamp(classifier: Classifier | str) -> str | bytes:
+    """A value that differs whenever the classifier does: its name, or its code and arguments."""
+    return classifier if isinstance(classifier, str) else cloudpickle.dumps(classifier)
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """The model saved in ``folder``."""
     return read_model(spark, folder, {kind.__name__: kind for kind in _MODEL_TYPES})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from kinetrace.operators.frames import collect_bounded
 from kinetrace.operators.matrices import to_lists, to_matrix
+from kinetrace.session import broadcast_checked, check_size
 
 MAX_LABELS = 10_000
 
@@ -36,11 +37,11 @@ class LabelMoments:
         return self.priors @ (self.variances + (offsets - self.priors @ offsets) ** 2)
 
 
-def label_moments(rows: DataFrame, label: str = "label") -> LabelMoments:
+def label_moments(rows: DataFrame, label: str = "label", most_labels: int = MAX_LABELS) -> LabelMoments:
     """The moments of ``features`` for each value of the integer column ``label``."""
     summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
     per_label = rows.groupBy(label).agg(summary.alias("summary")).select(label, "summary.*")
-    found = sorted(collect_bounded(per_label, MAX_LABELS, "labels"), key=lambda row: row[0])
+    found = sorted(collect_bounded(per_label, most_labels, "labels"), key=lambda row: row[0])
     counts = np.array([row["count"] for row in found], dtype=np.int64)
     return LabelMoments(
         labels=np.array([row[0] for row in found], dtype=np.int64),
@@ -56,17 +57,24 @@ def mean_vectors(rows: DataFrame) -> DataFrame:
     return rows.groupBy("label").agg(mean.alias("features"))
 
 
-def scatter_matrices(rows: DataFrame, centres: np.ndarray, pools: np.ndarray) -> np.ndarray:
-    """Sums of outer products of ``features`` around the centre of each row's ``class_no``.
+def scatter_matrices(
+    rows: DataFrame, means: np.ndarray, class_pools: np.ndarray, class_numbers: np.ndarray | None = None
+) -> np.ndarray:
+    """Sums of outer products of ``features`` around the mean of each row's ``class_no``.
 
-    ``pools`` says to which of the returned matrices each class contributes.
+    ``class_pools`` says to which of the returned matrices each class contributes. Classes count up
+    from 0, unless their ascending ``class_numbers`` are given.
     """
-    width = centres.shape[1]
+    spark, width = rows.sparkSession, means.shape[1]
+    check_size(spark, 8 * (int(class_pools.max()) + 1) * width**2, "The scatter matrices")
+    known = np.arange(len(means)) if class_numbers is None else class_numbers
+    shared = broadcast_checked(spark, (known, means, class_pools), "The class means")
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, centres, pools = shared()
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            classes = batch["class_no"].to_numpy()
+            classes = numbers.searchsorted(batch["class_no"].to_numpy())
             centred = to_matrix(batch["features"]) - centres[classes]
             for pool in np.unique(pools[classes]).tolist():
                 block = centred[pools[classes] == pool]
@@ -81,6 +89,6 @@ def scatter_matrices(rows: DataFrame, centres: np.ndarray, pools: np.ndarray) ->
         .agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
         .toArrow()
     )
-    matrices = np.zeros((pools.max() + 1, width * width))
+    matrices = np.zeros((class_pools.max() + 1, width * width))
     matrices[totals["pool"].to_numpy()] = to_matrix(totals["cells"])
     return matrices.reshape(-1, width, width)

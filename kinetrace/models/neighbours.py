@@ -1,9 +1,9 @@
 """Nearest-neighbour search between two large tables, and the classifier that votes on its result.
 
-Training rows are stored by the nearest of a bounded number of centres, and a row is only compared
-within the cells that it visits (Lu, Shen, Chen and Ooi, 2012). For an exact search it visits every
-cell that could hold something nearer than what its own cell offers. For an approximate search it
-visits its few nearest cells. A comparison yields just the best ``k`` rows, never all pairs.
+Training rows are stored by the nearest of a bounded number of centres (Lu, Shen, Chen and Ooi, 2012).
+For an approximate search, a row visits its few nearest cells. For an exact search it stays in one
+block while the cells stream past, and skips what lies too far from a centre, or too near, to beat
+its best so far. A comparison yields just the best ``k`` rows, never all pairs.
 """
 
 import math
@@ -19,8 +19,9 @@ from kinetrace.functions import sql_text
 from kinetrace.models.base import SEED, Model, TrainRows
 from kinetrace.models.moments import label_moments
 from kinetrace.operators.cogroup import cogroup_in_chunks
+from kinetrace.operators.frames import union_all
 from kinetrace.operators.matrices import map_matrix, row_ranges, to_matrix
-from kinetrace.session import MAX_GROUP_ROWS, setting
+from kinetrace.session import MAX_GROUP_ROWS, broadcast_checked, setting
 from kinetrace.sources.storage import materialise
 
 _MAX_CELLS = 4096
@@ -42,15 +43,13 @@ class NeighboursModel(Model):
     Attributes:
         centres: The centre of each cell.
         sizes: The training rows in each cell.
-        radii: How far they reach from its centre.
         shards: Into how many tasks' worth of rows each cell is divided.
-        members: The training rows with their ``cell`` and ``shard``.
+        members: The training rows with their ``cell``, ``shard`` and ``radius`` from the centre.
     """
 
     k: int
     centres: np.ndarray
     sizes: np.ndarray
-    radii: np.ndarray
     shards: np.ndarray
     members: DataFrame
 
@@ -62,13 +61,18 @@ class NeighboursModel(Model):
 
     def nearest(self, rows: DataFrame) -> DataFrame:
         """The exact neighbours: ``row_id``, ``place``, ``neighbour_id``, ``class_no``, ``distance``."""
-        rows = rows.select("row_id", "features")
-        if len(self.centres) == 1:
-            return self._search(rows.withColumn("cells", F.array(F.lit(0))))
-        found = self.nearest_within(rows, F.lit(1))
-        reach = found.groupBy("row_id").agg(F.max("distance").alias("reach"))
-        rivals = rows.join(reach, "row_id").withColumn("cells", self._rival_cells())
-        return self._search(materialise(rivals, "neighbour-visits"))
+        spark, k, probes = rows.sparkSession, int(self.k), rows.count()
+        to_use_all_cores = min(spark.sparkContext.defaultParallelism, probes // _MIN_CHUNK_ROWS)
+        blocks = max(math.ceil(probes / setting(spark, MAX_GROUP_ROWS)), to_use_all_cores, 1)
+        guests = rows.selectExpr("row_id", "features", f"int(pmod(xxhash64(row_id), {blocks})) AS block")
+        hosts = self.members.selectExpr("* EXCEPT (shard)", f"explode(sequence(0, {blocks - 1})) AS block")
+        centres = broadcast_checked(spark, self.centres, "The centres")
+        return (
+            union_all([guests, hosts])
+            .repartitionById(blocks, F.col("block"))
+            .sortWithinPartitions(F.asc_nulls_first("cell"), "radius")
+            .mapInArrow(lambda batches: _sweep(batches, centres(), k), f"{_MATCH_SCHEMA}, place int")
+        )
 
     def nearest_within(self, rows: DataFrame, cell_count: Column) -> DataFrame:
         """Neighbours among each row's ``cell_count`` nearest cells, and more if those hold too few."""
@@ -102,23 +106,6 @@ class NeighboursModel(Model):
         places = order.argsort(axis=1)[np.searchsorted(trial["row_id"], found["row_id"]), found["cell"]]
         return int(np.quantile(places, recall, method="higher")) + 1
 
-    def _rival_cells(self) -> Column:
-        """The cells that may hold a row within ``reach``, by their radius and their border."""
-        centres, radii = self.centres, self.radii
-
-        def rival_cells(features: pa.Array, reach: pa.Array) -> pa.Array:
-            vectors = to_matrix(features)
-            squares = squared_distances(vectors, centres)
-            slack = _ROUNDING * (_squared_lengths(vectors)[:, None] + _squared_lengths(centres).max())
-            apart = np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres) + slack)
-            reaches = reach.to_numpy()[:, None]
-            crosses_border = squares - squares.min(axis=1, keepdims=True) <= 2 * apart * reaches + 4 * slack
-            touches_ball = squares <= np.square(reaches + radii) + 4 * slack
-            cells = np.broadcast_to(np.arange(len(centres)), squares.shape)
-            return _chosen(cells, crosses_border & touches_ball)
-
-        return F.arrow_udf(rival_cells, "array<int>")("features", "reach")
-
     def _search(self, visits: DataFrame) -> DataFrame:
         k = int(self.k)
         visitors = visits.selectExpr("row_id", "features", "explode(cells) AS cell").selectExpr(
@@ -153,13 +140,12 @@ def fit_nearest_neighbours(train: TrainRows, k: int = 5, cell_rows: int = 16_384
         ),
         "neighbour-cells",
     )
-    sizes, radii = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
-    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
-        sizes[cell], radii[cell] = size, radius
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for cell, size in placed.groupBy("cell").count().collect():
+        sizes[cell] = size
     shards = np.maximum(-(-sizes // setting(rows.sparkSession, MAX_GROUP_ROWS)), 1)
     shard = f"int(pmod(xxhash64(neighbour_id), {sql_text.array(shards)}[cell])) AS shard"
-    members = placed.selectExpr("* EXCEPT (radius)", shard)
-    return NeighboursModel(train.labels, k, centres, sizes, radii, shards, members)
+    return NeighboursModel(train.labels, k, centres, sizes, shards, placed.selectExpr("*", shard))
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -205,6 +191,33 @@ def _chosen(cells: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, cells[is_chosen].astype(np.int32))
 
 
+def _sweep(batches: Iterator[pa.RecordBatch], centres: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Hold a block's guests, which come first and have no cell, and keep their best ``k`` as the members pass."""
+    arrived, guests, best = [], None, []
+    for batch in batches:
+        guest_count = batch["cell"].null_count
+        if guest_count:
+            arrived.append(batch[:guest_count].select(["row_id", "features"]))
+        members = pa.Table.from_batches([batch[guest_count:]])
+        if not arrived or not len(members):
+            continue
+        if guests is None:
+            guests = pa.Table.from_batches(arrived).sort_by("row_id").combine_chunks()
+            vectors, reach = to_matrix(guests["features"]), np.full(len(guests), np.inf)
+        for cell in np.unique(members["cell"]):
+            ring = members.filter(members["cell"].to_numpy() == cell)
+            radii, apart = ring["radius"].to_numpy(), np.linalg.norm(vectors - centres[cell], axis=1)
+            least = np.maximum(apart - radii.max(), radii.min() - apart) - _ROUNDING * (apart + radii.max())
+            found = pa.concat_tables([*best, _best_matches(guests.filter(least <= reach), ring, k)])
+            found = found.sort_by([(name, "ascending") for name in ("row_id", "distance", "neighbour_id")])
+            owners = np.searchsorted(guests["row_id"], found["row_id"])
+            places = np.arange(1, len(found) + 1) - owners.searchsorted(owners)
+            reach[owners[places == k]] = found["distance"].to_numpy()[places == k]
+            best, places = [found.filter(places <= k)], places[places <= k]
+    for table in best:
+        yield from table.append_column("place", [places.astype(np.int32)]).to_batches()
+
+
 def _best_matches(guests: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each guest's ``k`` nearest members. Products shortlist them; exact differences rank them."""
     members = members.sort_by("neighbour_id")

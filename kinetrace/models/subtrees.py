@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from kinetrace.models.base import SEED
+from kinetrace.models.binning import scramble
+
 LEAF = -1
 
 
@@ -46,19 +49,30 @@ class Subtree(NamedTuple):
         return np.repeat(vectors, counts), self.share_class[entries], self.share[entries]
 
 
+def root_keys(trees: np.ndarray) -> np.ndarray:
+    """The key of each tree's root. A node's key seeds its draws, and follows from its tree and path alone."""
+    return scramble(trees.astype(np.uint64) + np.uint64(SEED << 32))
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of the left and the right child of each node, in turn."""
+    return scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
+
+
 def search_with_retry(
     search: Callable[[np.ndarray, np.ndarray], np.ndarray],
     nodes: np.ndarray,
+    keys: np.ndarray,
     feature_count: int,
     tried: int,
-    random: np.random.Generator,
 ) -> np.ndarray:
-    """Search each node among ``tried`` random features, or among all if none of those varies.
+    """Search each node among ``tried`` features that its key draws, or among all if none of those varies.
 
     ``search`` takes nodes and a row of features for each. It returns a row per node that starts
     with the chosen feature, or ``LEAF``.
     """
-    drawn = random.random((len(nodes), feature_count), np.float32).argpartition(tried - 1)[:, :tried]
+    lots = keys[:, None] * scramble(np.arange(1, feature_count + 1, dtype=np.uint64))
+    drawn = np.sort(lots.argpartition(tried - 1)[:, :tried])
     found = search(nodes, drawn)
     stuck = found[:, 0] == LEAF
     if tried < feature_count and stuck.any():
@@ -72,19 +86,19 @@ def grow_subtree(
     weights: np.ndarray,
     levels: int,
     tried: int,
-    random: np.random.Generator,
+    key: np.uint64,
 ) -> tuple[Subtree, np.ndarray]:
     """Split level by level until leaves are pure, cannot be split or lie ``levels`` deep.
 
-    Returns the subtree and the weighted Gini decrease due to each feature. A vector with an
-    integer weight above 1 simply takes part that many times.
+    Returns the subtree and the weighted Gini decrease due to each feature. A vector takes part as
+    many times as its integer weight says.
     """
     class_count = int(classes.max()) + 1
     vectors = np.repeat(np.arange(len(classes)), weights if levels else 1)
     vectors = vectors[classes[vectors].argsort(kind="stable")]
     nodes, resting = np.zeros(len(vectors), np.int64), np.zeros(len(classes), np.int64)
     feature, threshold, left = np.full((3, 2 * len(classes)), LEAF, dtype=np.int32)
-    gains, node_count = np.zeros(len(bins)), 1
+    gains, node_count, keys = np.zeros(len(bins)), 1, np.array([key], np.uint64)
 
     def search(chosen: np.ndarray, features: np.ndarray) -> np.ndarray:
         rank = np.full(node_count, -1)
@@ -97,11 +111,12 @@ def grow_subtree(
         impure = np.unique(nodes[1:][mixes])
         if not len(impure):
             break
-        found = search_with_retry(search, impure, len(bins), tried, random)
+        found = search_with_retry(search, impure, keys[impure], len(bins), tried)
         parents, found = impure[found[:, 0] != LEAF], found[found[:, 0] != LEAF]
         feature[parents], threshold[parents] = found[:, 0], found[:, 1]
         left[parents] = node_count + 2 * np.arange(len(parents))
         node_count += 2 * len(parents)
+        keys = np.append(keys, child_keys(keys[parents]))
         gains += np.bincount(feature[parents], found[:, 2], len(bins))
 
         moves = feature[nodes] != LEAF
@@ -111,6 +126,7 @@ def grow_subtree(
         vectors, nodes = vectors[order], nodes[order]
         resting[vectors] = nodes
 
+    resting, classes, weights = (array[weights > 0] for array in (resting, classes, weights))
     cells, members = np.unique(resting * class_count + classes, return_inverse=True)
     leaves, share_class = np.divmod(cells, class_count)
     share = np.bincount(members, weights) / np.bincount(resting, weights)[leaves]

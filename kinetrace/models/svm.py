@@ -1,11 +1,14 @@
-"""A radial-kernel margin classifier that needs no kernel matrix.
+"""A radial-kernel soft-margin classifier that needs no kernel matrix.
 
-Random Fourier features (Rahimi and Recht, 2007) approximate the kernel, which leaves a linear
-soft-margin problem per label against the rest. All labels are solved in the same passes, whereas
-MLlib's ``LinearSVC`` would pass over the rows for each label separately.
+Random Fourier features (Rahimi and Recht, 2007) approximate the kernel, which leaves a linear problem
+with the hinge loss for each pair of labels. The boundary of a pair is the difference of two labels'
+weights (Weston and Watkins, 1999), so all pairs are solved in the same passes and the model stays small.
 """
 
+import warnings
+from collections import deque
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,8 +16,7 @@ from kinetrace.models.base import SEED, Model, TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.discriminant import LinearDiscriminantModel, linear_discriminant_of
 
-_MAX_PASSES = 100
-_TOLERANCE = 1e-3
+_REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -25,15 +27,31 @@ class KernelSvmModel(LinearDiscriminantModel):
     weights: np.ndarray
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        """Each label's signed distance from its boundary."""
+        """A score per label. The difference of two is the decision value between them."""
         return fourier_features(features, self.frequencies) @ self.weights
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return LinearDiscriminantModel.probabilities(self, self.margins(features))
 
 
-def fit_kernel_svm(train: TrainRows, cost: float = 0.025, frequency_count: int = 256) -> Model:
-    """Minimise half the squared weights plus ``cost`` times the squared margin violations."""
+class _Point(NamedTuple):
+    """The objective at some weights; its value and gradient with rounded hinges; what rounding may hide."""
+
+    weights: np.ndarray
+    objective: float
+    smoothed: float
+    gradient: np.ndarray
+    rounding_gap: float
+
+
+def fit_kernel_svm(
+    train: TrainRows, cost: float = 0.025, frequency_count: int = 256, tolerance: float = 1e-3, max_passes: int = 300
+) -> Model:
+    """Minimise, over all pairs of labels, half the squared boundary plus ``cost`` times the margin violations.
+
+    The fit ends when the duality gap proves the objective to be within ``tolerance`` of its
+    minimum, and warns if ``max_passes`` over the rows do not get that far.
+    """
     moments = train.moments
     pooled_variance = moments.total_variances.mean() + np.var(moments.priors @ moments.means)
     gamma = 1 / (train.feature_count * pooled_variance) if pooled_variance > 0 else 1.0
@@ -47,7 +65,7 @@ def fit_kernel_svm(train: TrainRows, cost: float = 0.025, frequency_count: int =
     with Blocks(train, prepare) as blocks:
         products = blocks.sum(lambda mapped, is_own: mapped.T @ np.hstack([mapped, is_own]))
         gram, class_sums = np.hsplit(products, [len(products)])
-        weights = _solve_margins(blocks, gram, len(class_numbers), cost)
+        weights = _solve_margins(blocks, gram, len(class_numbers), cost, tolerance, max_passes)
 
     # Margins are linear in the mapped features, so their moments follow from the sums above.
     means = class_sums.T @ weights / moments.counts[:, None]
@@ -63,20 +81,59 @@ def fourier_features(features: np.ndarray, frequencies: np.ndarray) -> np.ndarra
     return np.hstack([waves, np.ones((len(features), 1))])
 
 
-def _solve_margins(blocks: Blocks, gram: np.ndarray, class_count: int, cost: float) -> np.ndarray:
-    """Descend with the curvature of all rows violating their margins, a bound that is always safe."""
-    is_penalised = np.append(np.ones(len(gram) - 1), 0.0)[:, None]
+def _solve_margins(
+    blocks: Blocks, gram: np.ndarray, class_count: int, cost: float, tolerance: float, max_passes: int
+) -> np.ndarray:
+    """L-BFGS on hinges whose corner is rounded over a ``width`` that shrinks whenever it limits the accuracy."""
     # Not ``inv``: OpenBLAS 0.3.30 can deadlock in it once the process has forked to start the JVM.
-    inverse_curvature = np.linalg.pinv(np.diagflat(is_penalised) + 2 * cost * gram, hermitian=True)
-    weights = np.zeros((len(gram), class_count))
-    for _ in range(_MAX_PASSES):
-
-        def pull(mapped: np.ndarray, is_own: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
-            signs = np.where(is_own, 1.0, -1.0)
-            return mapped.T @ (signs * np.maximum(1 - signs * (mapped @ weights), 0))
-
-        step = inverse_curvature @ (2 * cost * blocks.sum(pull) - is_penalised * weights)
-        weights = weights + step
-        if np.linalg.norm(step[:-1]) <= _TOLERANCE * np.linalg.norm(weights[:-1]):
-            break
-    return weights
+    preconditioner = np.linalg.pinv(class_count * np.eye(len(gram)) + 2 * cost * gram, hermitian=True)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    width, length = 0.1, 1.0
+    point = _evaluate(blocks, np.zeros((len(gram), class_count)), cost, width)
+    for _ in range(max_passes):
+        descent_gap = np.square(point.gradient).sum() / (2 * class_count)
+        if descent_gap + point.rounding_gap <= tolerance * point.objective:
+            return point.weights
+        if descent_gap < point.rounding_gap:
+            width /= 4
+            point = _evaluate(blocks, point.weights, cost, width)
+            continue
+        step = -length * _inverse_curvature_times(point.gradient, history, preconditioner)
+        trial = _evaluate(blocks, point.weights + step, cost, width)
+        if trial.smoothed <= point.smoothed + 1e-4 * np.vdot(point.gradient, step):
+            history.append((step, trial.gradient - point.gradient))
+            point, length = trial, 1.0
+        else:
+            length /= 3
+    warnings.warn(f"The kernel SVM did not converge in {max_passes} passes", RuntimeWarning, stacklevel=3)
+    return point.weights
+
+
+def _evaluate(blocks: Blocks, weights: np.ndarray, cost: float, width: float) -> _Point:
+    def measure(mapped: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+        scores = mapped @ weights
+        violations = np.maximum(1 + scores - scores[is_own][:, None], 0) * ~is_own
+        pulls = np.minimum(violations / width, 1)
+        sums = violations.sum(), np.vdot(pulls, violations), np.vdot(pulls, pulls)
+        return np.append(sums, mapped.T @ (pulls - is_own * pulls.sum(axis=1, keepdims=True)))
+
+    (hinge, pulled, squares), slope = np.split(cost * blocks.sum(measure), [3])
+    # The weights of all labels sum to 0, so their pairwise differences square to this.
+    penalty = weights.shape[1] * np.square(weights).sum() / 2
+    gradient = weights.shape[1] * weights + slope.reshape(weights.shape)
+    return _Point(weights, penalty + hinge, penalty + pulled - width * squares / 2, gradient, hinge - pulled)
+
+
+def _inverse_curvature_times(gradient: np.ndarray, history: deque, preconditioner: np.ndarray) -> np.ndarray:
+    """The two-loop recursion over recent steps and their changes of gradient (Nocedal, 1980)."""
+    factors = []
+    for step, change in reversed(history):
+        factors.append(np.vdot(step, gradient) / np.vdot(step, change))
+        gradient = gradient - factors[-1] * change
+    direction = preconditioner @ gradient
+    if history:
+        step, change = history[-1]
+        direction *= np.vdot(step, change) / np.vdot(change, preconditioner @ change)
+    for (step, change), factor in zip(history, reversed(factors)):
+        direction += (factor - np.vdot(change, direction) / np.vdot(step, change)) * step
+    return direction

@@ -76,7 +76,7 @@ def _count_correct(
     if not len(moments.labels):
         return Counter()
     names = list(subsets)
-    predictions = subset_predictions(moments, np.array(list(subsets.values())))
+    predictions = subset_predictions(vectors.rows.sparkSession, moments, np.array(list(subsets.values())))
     counts = (
         vectors.split(*HELD_OUT)
         .select("split", "label", F.posexplode_outer(predictions))

@@ -1,11 +1,12 @@
-"""Session set-up, the library's own settings and concurrent job submission."""
+"""Session set-up, the library's own settings, checked broadcasts and concurrent job submission."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -14,12 +15,14 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS = "spark.kinetrace.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.kinetrace.maxBroadcastRows"
 MAX_BROADCAST_NODES = "spark.kinetrace.maxBroadcastNodes"
+MAX_BROADCAST_BYTES = "spark.kinetrace.maxBroadcastBytes"
 CONCURRENT_JOBS = "spark.kinetrace.concurrentJobs"
 
 _DEFAULTS = {
     MAX_GROUP_ROWS: 100_000,
     MAX_BROADCAST_ROWS: 100_000,
     MAX_BROADCAST_NODES: 8_000_000,
+    MAX_BROADCAST_BYTES: 512 << 20,
     CONCURRENT_JOBS: 6,
 }
 
@@ -28,6 +31,8 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorted input is then aggregated a group at a time, so a task holds the values of one bucket, not 128.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -64,14 +69,24 @@ def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.set(name, value)
 
 
-def prefer_sorted_aggregation(spark: SparkSession) -> None:
-    """Let Spark aggregate sorted input one group at a time, unless the session says otherwise.
+def check_size(spark: SparkSession, size: int, what: str) -> None:
+    """Refuse fitted state of more than ``spark.kinetrace.maxBroadcastBytes``, before it is moved."""
+    if size > setting(spark, MAX_BROADCAST_BYTES):
+        raise ValueError(f"{what} would take {size} bytes, more than {MAX_BROADCAST_BYTES}")
 
-    Results do not change, but a task then holds the lists of one bucket instead of 128.
-    """
-    name = "spark.sql.execution.replaceHashWithSortAgg"
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, "true")
+
+def broadcast_checked(spark: SparkSession, value: Item, what: str) -> Callable[[], Item]:
+    """Broadcast ``value`` after checking its size. Tasks call the result to get it, and unpack it only once."""
+    packed = cloudpickle.dumps(value)
+    check_size(spark, len(packed), what)
+    shared, unpacked = spark.sparkContext.broadcast(packed), []
+
+    def get() -> Item:
+        if not unpacked:
+            unpacked.append(pickle.loads(shared.value))
+        return unpacked[0]
+
+    return get
 
 
 def map_concurrently(

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -121,3 +122,27 @@ def logistic_regression(x, y, probes):
         hessian = np.block(blocks) + np.diag(np.tile(penalty, classes))
         weights -= (np.linalg.pinv(hessian, rcond=1e-12, hermitian=True) @ gradient.ravel()).reshape(weights.shape)
     return normalise(probes @ weights[:, :-1].T + weights[:, -1])
+
+
+def hinge_objective(weights, x, classes, cost) -> float:
+    """The soft-margin objectives of all pairs of classes, added up."""
+    total = 0.0
+    for one, other in combinations(range(weights.shape[1]), 2):
+        boundary = weights[:, one] - weights[:, other]
+        margins = np.append(x[classes == one] @ boundary, -x[classes == other] @ boundary)
+        total += boundary @ boundary / 2 + cost * np.maximum(1 - margins, 0).sum()
+    return total
+
+
+def soft_margin_weights(x, classes, cost) -> np.ndarray:
+    """The minimiser of ``hinge_objective``, by coordinate ascent on its dual."""
+    count = classes.max() + 1
+    weights, duals = np.zeros((count, x.shape[1])), np.zeros((len(x), count))
+    pairs = [(row, other) for row in range(len(x)) for other in range(count) if other != classes[row]]
+    for row, other in np.random.default_rng(0).permutation(pairs * 150):
+        violation = 1 - x[row] @ (weights[classes[row]] - weights[other])
+        change = np.clip(violation * count / (2 * x[row] @ x[row]), -duals[row, other], cost - duals[row, other])
+        duals[row, other] += change
+        weights[classes[row]] += change / count * x[row]
+        weights[other] -= change / count * x[row]
+    return weights.T

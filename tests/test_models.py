@@ -4,23 +4,25 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from kinetrace.models.base import SEED, TrainRows
 from kinetrace.models.binning import best_gini_split
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.boosting import fit_gradient_boosting
+from kinetrace.models.folds import fit_out_of_fold
 from kinetrace.models.forest import fit_forest
 from kinetrace.models.lineup import CLASSIFIERS, fit_classifier
 from kinetrace.models.mllib import as_vectors, fit_neural_network
 from kinetrace.models.neighbours import fit_nearest_neighbours
 from kinetrace.models.stumps import fit_boosted_stumps
 from kinetrace.models.subtrees import grow_subtree
-from kinetrace.models.svm import fourier_features
+from kinetrace.models.svm import fit_kernel_svm, fourier_features
 from kinetrace.operators.frames import local_table
 from kinetrace.operators.metrics import split_accuracies
 from kinetrace.plans import classifiers
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
+from kinetrace.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -77,6 +79,13 @@ def test_neighbour_search_is_exact_across_cells_and_shards(spark, movement_set,
     assert_same_outcomes(outcomes(model, movement_set.rows), movement_vectors.score(brute_force.nearest_neighbours))
 
 
+def test_neighbour_search_is_exact_across_blocks_and_batches(spark, movement_set, movement_vectors):
+    model = fit_classifier(partial(fit_nearest_neighbours, cell_rows=40), movement_set.split("train"))
+    with changed_settings(spark, {MAX_GROUP_ROWS: 150, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = outcomes(model, movement_set.rows)
+    assert_same_outcomes(found, movement_vectors.score(brute_force.nearest_neighbours))
+
+
 def test_a_heap_of_equal_vectors_keeps_only_its_possible_neighbours(spark):
     rows = table(spark, [(int(number >= 2), [1.0, 1.0]) for number in range(300)])
     model = fit_classifier("nearest_neighbours", rows)
@@ -91,15 +100,17 @@ def test_a_subtree_takes_the_split_that_a_full_histogram_finds():
         classes, weights = random.integers(5, size=60), random.integers(1, 4, size=60)
         histogram = np.zeros((4, 12, 5))
         np.add.at(histogram, (np.arange(4)[:, None], bins, classes), np.tile(weights, (4, 1)))
-        _, gains = grow_subtree(bins, classes, weights, levels=1, tried=4, random=random)
-        assert gains.sum() == pytest.approx(best_gini_split(histogram).gain)
+        subtree, gains = grow_subtree(bins, classes, weights, levels=1, tried=4, key=1)
+        split = best_gini_split(histogram)
+        assert gains.sum() == pytest.approx(split.gain)
+        assert (subtree.feature[0], subtree.threshold[0]) == (split.slot, split.threshold)
 
 
 def test_a_subtree_looks_past_constant_features_and_shares_inseparable_leaves():
     bins = np.zeros((30, 4), np.uint8)
     bins[17] = [0, 0, 5, 9]
     classes, weights = np.array([0, 1, 1, 2]), np.array([3, 1, 1, 1])
-    subtree, _ = grow_subtree(bins, classes, weights, levels=30, tried=1, random=np.random.default_rng(0))
+    subtree, _ = grow_subtree(bins, classes, weights, levels=30, tried=1, key=0)
     assert list(zip(*subtree.leaf_shares(bins, np.arange(4)))) == [
         *((vector, *share) for vector in (0, 1) for share in ((0, 0.75), (1, 0.25))),
         (2, 1, 1),
@@ -133,6 +144,30 @@ def test_a_forest_does_not_depend_on_partitioning(movement_set):
     assert_same_rows(one.score(movement_set.rows), many.score(movement_set.rows))
 
 
+@pytest.mark.parametrize(
+    ("name", "row_count", "one_in"),
+    [("decision_tree", 5_000, 50), ("decision_tree", 2_000, 400), ("extra_trees", 101_000, 50)],
+)
+def test_a_rare_value_is_split_off_at_any_size(spark, name, row_count, one_in):
+    rows = spark.range(row_count).selectExpr(
+        "id AS row_id", f"int(id % {one_in} = 0) AS label", f"array(IF(id % {one_in} = 0, 0.5D, id % 2)) AS features"
+    )
+    assert fit_classifier(name, rows).score(rows).where("prediction != label").count() == 0
+
+
+@pytest.mark.parametrize(("tried", "bootstrap"), [(None, False), (None, True), (12, False)])
+def test_a_forest_depends_on_neither_limits_nor_cores(spark, movement_set, monkeypatch, tried, bootstrap):
+    train = TrainRows.of(movement_set.split("train").repartition(3))
+    whole = fit_forest(train, 4, tried, bootstrap)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr("kinetrace.models.crown._FAN_IN", 2)
+    with changed_settings(spark, {MAX_GROUP_ROWS: 20, MAX_BROADCAST_NODES: 150}):
+        pieced = fit_forest(train, 4, tried, bootstrap)
+    assert len(whole.waves) == 2 < len(pieced.waves) and whole.crown.shape[1] == 4 < pieced.crown.shape[1]
+    assert_same_rows(pieced.score(movement_set.rows), whole.score(movement_set.rows), tolerance=0)
+    np.testing.assert_allclose(pieced.importances(), whole.importances())
+
+
 def test_blocks_lost_with_their_executor_are_rebuilt(spark, movement_set):
     with Blocks(TrainRows.of(movement_set.split("train")), lambda features, classes: (features,)) as blocks:
         blocks.update(lambda features: (features + 1,))
@@ -166,7 +201,7 @@ def test_more_boosting_stages_lower_the_training_loss(movement_set):
     models = [fit_gradient_boosting(TrainRows.of(rows), stages, depth=3) for stages in (1, 4, 12)]
     losses = [-np.log(outcomes(model, rows).p_label).mean() for model in models]
     assert np.log(len(models[0].labels)) > losses[0] > losses[1] > losses[2]
-    assert np.bincount(models[0].classes).max() <= 2**3
+    assert models[0].values.shape == (1, len(models[0].labels), 2**3)
 
 
 def test_fourier_features_approximate_the_radial_kernel(movement_set, movement_vectors):
@@ -177,6 +212,34 @@ def test_fourier_features_approximate_the_radial_kernel(movement_set, movement_v
     assert np.abs(mapped @ mapped.T - kernel).mean() < 0.05
 
 
+def test_the_svm_reaches_the_minimum_of_the_hinge_objective(movement_set, movement_vectors):
+    train, is_train = TrainRows.of(movement_set.split("train")), movement_vectors.rows.split == "train"
+    classes = np.searchsorted(train.labels, movement_vectors.rows.label[is_train])
+    for cost in (0.025, 1.0):
+        model = fit_kernel_svm(train, cost)
+        mapped = fourier_features(movement_vectors.x[is_train], model.frequencies)
+        least = brute_force.hinge_objective(brute_force.soft_margin_weights(mapped, classes, cost), mapped, classes, cost)
+        assert brute_force.hinge_objective(model.weights, mapped, classes, cost) == pytest.approx(least, rel=1e-3)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        fit_kernel_svm(train, 1.0, max_passes=1)
+
+
+@pytest.mark.parametrize("name", ["quadratic_discriminant", "gaussian_bayes"])
+def test_fitted_state_is_measured_before_it_moves(spark, movement_set, name):
+    with changed_settings(spark, {MAX_BROADCAST_BYTES: 1000}), pytest.raises(ValueError, match=MAX_BROADCAST_BYTES):
+        fit_classifier(name, movement_set.split("train")).score(movement_set.rows)
+
+
+def test_folds_of_a_thousand_participants(spark):
+    rows = spark.range(22_000).selectExpr(
+        "id AS row_id",
+        "int(id % 1000) AS label",
+        "int(id div 2000) AS minute_no",
+        "array(id % 1000 + id % 7 / 70, double(id % 3)) AS features",
+    )
+    assert fit_out_of_fold(rows, "minute_no").score(rows).where("prediction = label").count() == 22_000
+
+
 def test_the_network_scores_as_mllib_does(movement_set):
     train = TrainRows.of(movement_set.split("train"))
     layers = [train.feature_count, 5, len(train.labels)]
