@@ -30,6 +30,7 @@ _SKETCH_ACCURACY = 1000
 def posture_fingerprints(samples: DataFrame) -> DataFrame:
     """Per recording and ``minute_no``, a ``fingerprint`` with the median of each posture measure.
 
+    Minutes follow the recording's own clock, wherever it starts; minute 1 begins at 0 s.
     An entry is null if its device was not tracked at all in that minute.
     """
     distinct = without_copies(in_time_order(samples, buckets=OPEN_ENDED)).rows
@@ -37,6 +38,6 @@ def posture_fingerprints(samples: DataFrame) -> DataFrame:
         f"percentile_approx({sql_text.finite(measure)}, 0.5, {_SKETCH_ACCURACY})"
         for measure in POSTURE_MEASURES.values()
     )
-    return distinct.groupBy("recording_id", OPEN_ENDED.minute().alias("minute_no")).agg(
+    return distinct.groupBy("recording_id", F.floor(F.col("time_s") / 60 + 1).alias("minute_no")).agg(
         F.count("*").alias("samples"), F.expr(medians).alias("fingerprint")
     )

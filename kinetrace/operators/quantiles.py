@@ -101,7 +101,7 @@ def _narrow(clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
         clipped.selectExpr(*keys, *_BRACKET, "_before", "size(_inside) AS _count", f"posexplode_outer({marks})")
         .groupBy(*keys, *_BRACKET)
         .agg(
-            *(F.expr(f"sum({name}) FILTER (WHERE pos = 0) AS {name}") for name in ("_before", "_count")),
+            *(F.expr(f"sum(IF(pos = 0, {name}, NULL)) AS {name}") for name in ("_before", "_count")),
             F.expr(f"percentile_approx(col, {steps}, {_SKETCH_ACCURACY}) AS _grid"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
-from kinetrace.functions.sql_text import finite, norm
+from kinetrace.functions.sql_text import finite, norm, quoted
 from kinetrace.operators.slicing import BORROWED, SLICE, Sliced, slice_groups
 from kinetrace.study import AXES, DEVICE_PAIRS, DEVICES, MOVEMENT, POSE_COLUMNS, Modality
 
@@ -21,7 +21,7 @@ def in_time_order(
 ) -> Sliced:
     """The samples that have a finite time, with their ``bucket_no``, ordered by time and ``seq``."""
     timed = samples.where(is_timed()).withColumn("bucket_no", buckets.number())
-    return slice_groups(timed, keys, ["bucket_no", "time_s", "seq"])
+    return slice_groups(timed, keys, ["bucket_no", "time_s", "seq"], coarse_lead=True)
 
 
 def without_copies(samples: Sliced) -> Sliced:
@@ -70,7 +70,7 @@ def add_movement_signals(samples: Sliced) -> Sliced:
     ]
     distances = [f"{distance(one, other)} AS dist_{one}_{other}" for one, other in DEVICE_PAIRS]
     derived = velocities.selectExpr("*", *accelerations, *speeds, *distances)
-    return samples.with_rows(derived.selectExpr(*columns, *MOVEMENT.signals))
+    return samples.with_rows(derived.selectExpr(*map(quoted, columns), *MOVEMENT.signals))
 
 
 def distance(one: str, other: str) -> str:
@@ -104,7 +104,7 @@ def add_traffic_signals(packets: Sliced) -> Sliced:
         )
         .where(~F.col(BORROWED))
     )
-    return packets.with_rows(derived.select(*columns, *TRAFFIC_SIGNALS))
+    return packets.with_rows(derived.select(*map(quoted, columns), *TRAFFIC_SIGNALS))
 
 
 def bucketed_signals(

@@ -7,6 +7,7 @@ from its neighbours. Without a large group the plan is a plain window.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -14,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.operators.frames import Lookup, union_all
+from kinetrace.operators.frames import Lookup, cached, union_all
 from kinetrace.session import MAX_GROUP_ROWS, setting
 from kinetrace.sources.storage import materialise
 
@@ -86,31 +87,29 @@ class Sliced:
         return own.repartition(*self.partition)
 
     def with_neighbours(self, before: int = 0, after: int = 0) -> DataFrame:
-        """Each slice with the ``before`` rows ahead of it and the order columns of ``after`` more."""
-        borrowed = []
-        if self.is_cut and before:
-            borrowed.append(self._lend(self.cut_rows, before, F.asc, F.desc))
-        if self.is_cut and after:
-            positions = self.cut_rows.select(*self.partition, *self.order)
-            borrowed.append(self._lend(positions, after, F.desc, F.asc))
-        return self.with_borrowed(*borrowed)
-
-    def _lend(self, rows: DataFrame, count: int, onward, backward) -> DataFrame:
-        """Hand the last ``count`` rows of each slice to the slices within ``count`` rows of them."""
-        from_end = Window.partitionBy(*self.partition).orderBy(*map(backward, self.order))
-        edges = (
-            rows.withColumn("_from_end", F.dense_rank().over(from_end))
-            .where(F.col("_from_end") <= count)
-            .drop("_from_end")
-            .distinct()
+        """Each slice with the ``before`` rows ahead of it and the ``after`` rows behind it."""
+        if not self.is_cut:
+            return self.with_borrowed()
+        rows = self.cut_rows if before else self.cut_rows.select(*self.partition, *self.order)
+        loans = [loan for loan in (("_last", before, F.asc, F.desc), ("_first", after, F.desc, F.asc)) if loan[1]]
+        is_edge = {
+            name: F.dense_rank().over(Window.partitionBy(*self.partition).orderBy(*map(inward, self.order))) <= count
+            for name, count, _, inward in loans
+        }
+        edges = materialise(rows.withColumns(is_edge).where(" OR ".join(is_edge)).distinct(), "slice-edges")
+        return self.with_borrowed(
+            *(self._lend(edges.where(name).drop(*is_edge), count, onward) for name, count, onward, _ in loans)
         )
+
+    def _lend(self, edges: DataFrame, count: int, onward) -> DataFrame:
+        """Hand the ``count`` rows at one edge of each slice to the slices within ``count`` rows of them."""
         along = Window.partitionBy(*self.keys).orderBy(*map(onward, self.order))
         reached = F.array(*(F.lead(SLICE, step).over(along) for step in range(1, count + 1)))
         borrowers = F.array_except(F.array_compact(reached), F.array(SLICE))
         return edges.withColumn(SLICE, borrowers).withColumn(SLICE, F.explode(SLICE))
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], coarse_lead: bool = False) -> Sliced:
     """Cut large groups into consecutive slices of at most ``spark.kinetrace.maxGroupRows`` rows.
 
     A crowded slice is divided evenly along the first order column that varies in it, and counted
@@ -122,22 +121,30 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             must still expect copies: they are only removed here if they crowd a slice.
         keys: Non-null columns that identify a group.
         order: Finite numeric columns that order a group.
+        coarse_lead: Whether many rows share each value of the first order column. One scan then
+            counts them per value, and all cuts along that column follow from those counts.
     """
     limit = setting(rows.sparkSession, MAX_GROUP_ROWS)
-    sliced = pending = rows.withColumn(SLICE, F.lit(""))
+    sliced = rows.withColumn(SLICE, F.lit(""))
     axes: set[int | None] = set()
     cut_groups = None
-    while True:
-        crowded = Lookup.of(_crowded_slices(pending, keys, order, limit), "crowded-slices")
-        if crowded.rows.isEmpty():
-            break
-        if cut_groups is None:
-            cut_groups = _key_filter(crowded.rows, keys)
-            pending = pending.where(cut_groups)
-        axes.update(axis for (axis,) in crowded.rows.select("_axis").distinct().collect())
-        cuts = crowded.side.where(F.col("_axis").isNotNull())
-        sliced = _apply_cuts(sliced.join(cuts, [*keys, SLICE], "left"), order)
-        pending = _apply_cuts(pending.join(cuts, [*keys, SLICE]), order)
+    with ExitStack() as held:
+        pending = _extents(sliced, keys, order)
+        if coarse_lead:
+            pending = held.enter_context(cached(_merge_extents(pending, [*keys, SLICE, order[0]], order)))
+        while True:
+            crowded = Lookup.of(_crowded_slices(pending, keys, order, limit), "crowded-slices")
+            if crowded.rows.isEmpty():
+                break
+            if cut_groups is None:
+                cut_groups = _key_filter(crowded.rows, keys)
+                pending = pending.where(cut_groups)
+            axes.update(axis for (axis,) in crowded.rows.select("_axis").distinct().collect())
+            if coarse_lead and any(axes):
+                pending, coarse_lead = _extents(sliced.where(cut_groups), keys, order), False
+            cuts = crowded.side.where(F.col("_axis").isNotNull())
+            sliced = _apply_cuts(sliced.join(cuts, [*keys, SLICE], "left"), order)
+            pending = _apply_cuts(pending.join(cuts, [*keys, SLICE]), order[:1] if coarse_lead else order)
     if cut_groups is None:
         return Sliced(rows, tuple(keys), tuple(order))
     if None in axes:
@@ -159,22 +166,32 @@ def _coordinate(name: str) -> Column:
     return F.col(name) / 2.0
 
 
-def _crowded_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
+def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row as a run of one, with its lowest and highest coordinate along every order column."""
+    ends = (_coordinate(name).alias(f"{end}{axis}") for axis, name in enumerate(order) for end in ("_low", "_high"))
+    return rows.select(*keys, SLICE, *order, F.lit(1).alias("_rows"), *ends)
+
+
+def _merge_extents(extents: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    lows, highs = ([f"{end}{axis}" for axis in range(len(order))] for end in ("_low", "_high"))
+    return extents.groupBy(*group).agg(
+        F.sum("_rows").alias("_rows"),
+        *(F.min(name).alias(name) for name in lows),
+        *(F.max(name).alias(name) for name in highs),
+    )
+
+
+def _crowded_slices(extents: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Slices above ``limit``, each with the order column to cut, its range and a number of parts."""
-    extremes, ranges = [], []
-    for axis, name in enumerate(order):
+    ranges = []
+    for axis in range(len(order)):
         low, high = F.col(f"_low{axis}"), F.col(f"_high{axis}")
-        extremes.append(F.min(_coordinate(name)).alias(f"_low{axis}"))
-        extremes.append(F.max(_coordinate(name)).alias(f"_high{axis}"))
         cut = F.struct(F.lit(axis).alias("_axis"), low.alias("_low"), (high - low).alias("_span"))
         ranges.append(F.when(low < high, cut))
     fewest = F.when(F.col("_low0") < F.col("_high0"), _MIN_LEADING_PARTS).otherwise(_MIN_PARTS)
     parts = F.greatest(F.ceil(2 * F.col("_rows") / limit), fewest)
     return (
-        rows.groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("_rows"), *extremes)
+        _merge_extents(extents, [*keys, SLICE], order)
         .where(F.col("_rows") > limit)
         .select(*keys, SLICE, parts.alias("_parts"), F.coalesce(*ranges).alias("_cut"))
         .select(*keys, SLICE, "_parts", "_cut.*")

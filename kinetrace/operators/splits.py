@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions import sql_text
 from kinetrace.operators.frames import local_table
 from kinetrace.session import run_concurrently
-from kinetrace.sources.storage import write_table
+from kinetrace.sources.storage import current_version, write_table
 from kinetrace.study import FAST, SLOW
 
 TRAIN, TEST, UNUSED = "train", "test", "unused"
@@ -32,6 +32,12 @@ class TrainingSet:
     rows: DataFrame
     feature_names: list[str]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TrainingSet":
+        """Read what ``save`` stored in ``folder``, or in its current version."""
+        folder = current_version(spark, folder, holding="vectors") or folder
+        return cls(spark.read.parquet(f"{folder}/vectors"), read_feature_names(spark, folder))
+
     def split(self, *names: str) -> DataFrame:
         """The rows of the given splits."""
         return self.rows.where(F.col("split").isin(*names))

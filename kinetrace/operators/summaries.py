@@ -14,17 +14,17 @@ from kinetrace.functions.statistics import (
     moment_statistics,
     sorted_quantile,
 )
-from kinetrace.operators.frames import collect_bounded, lookup_side, union_all
+from kinetrace.operators.frames import lookup_side, union_all
 from kinetrace.operators.quantiles import exact_five_numbers
 from kinetrace.operators.slicing import SLICE, Sliced
-from kinetrace.session import prefer_sorted_aggregation
 from kinetrace.sources.storage import materialise
 
-# The slugs of each category column that get a count column.
-Vocabulary = Mapping[str, Sequence[str]]
+# The slugs of each category column that get a count column, or None where there are too many for that.
+Vocabulary = Mapping[str, Sequence[str] | None]
 
-MAX_DATA_COLUMNS = 10_000
+MAX_COUNT_COLUMNS = 10_000
 
+_PACKED = ("_channels", "_modes", "_counts")
 _MOST_FREQUENT = "min(struct(-occurrences AS rarity, category))"
 
 
@@ -66,44 +66,55 @@ class Summary:
             .agg(F.sum("occurrences").alias("occurrences"))
         )
 
-    def wide(
-        self,
-        vocabulary: Vocabulary,
-        absent: int | None = 0,
-        describe: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """A row per bucket with ``CHANNEL_STATISTIC``, ``COLUMN_mode`` and ``COLUMN_count_SLUG``.
+    def packed(self) -> DataFrame:
+        """A row per bucket with all its features in three arrays, which is cheap to plan, join and store."""
+        first = len(self.channels)
+        numbers = range(first, len(self._columns))
+        # Not FILTER clauses: Spark loses those when it merges the two halves of a sorted aggregate.
+        modes = (f"min(IF(column_no = {number}, leader, NULL)).category" for number in numbers)
+        entries = (f"IF(column_no = {number} AND slug IS NOT NULL, (slug, occurrences), NULL)" for number in numbers)
+        arrays = (
+            f"sort_array(collect_list(IF(column_no < {first}, statistics, NULL)))",
+            sql_text.array(modes, "string"),
+            sql_text.array((f"map_from_entries(collect_list({entry}))" for entry in entries), "map<string, bigint>"),
+        )
+        return self._shape(
+            lambda rows: rows.groupBy(*self.group, "column_no", "slug")
+            .agg(
+                F.expr(f"first(struct(column_no, {', '.join(STATISTICS)})) AS statistics"),
+                F.expr(f"{_MOST_FREQUENT} AS leader"),
+                F.sum("occurrences").alias("occurrences"),
+            )
+            .groupBy(*self.group)
+            .agg(*(F.expr(array).alias(name) for array, name in zip(arrays, _PACKED)))
+        )
+
+    def vocabulary_of(self, packed: DataFrame) -> Vocabulary:
+        """The slugs that occur in rows from ``packed``."""
+        names = f"{sql_text.texts(self.categories)}[pos] AS column_name"
+        return fit_vocabulary(packed.select(F.posexplode("_counts")).selectExpr(names, "explode(map_keys(col)) AS slug"))
+
+    def wide(self, vocabulary: Vocabulary, absent: int | None = 0, packed: DataFrame | None = None) -> DataFrame:
+        """A row per bucket with ``CHANNEL_STATISTIC``, ``COLUMN_mode`` and the ``count_columns``.
 
         Args:
             vocabulary: The slugs to count.
             absent: The count of a slug that a bucket does not hold.
-            describe: Adds key columns or drops buckets while the statistics are still packed in
-                one column, which spares planning that step for hundreds of them.
+            packed: The rows of ``packed``, if they have been stored or given further columns.
         """
-        numbers = dict(zip(self.categories, range(len(self.channels), len(self._columns))))
-        by_channel = (
-            f"sort_array(collect_list(struct(column_no, {', '.join(STATISTICS)})) "
-            f"FILTER (WHERE column_no < {len(self.channels)})) AS _channels"
-        )
-        by_category = {
-            f"{name}_mode": F.expr(f"({_MOST_FREQUENT} FILTER (WHERE column_no = {number})).category")
-            for name, number in numbers.items()
-        }
-        for name, slugs in vocabulary.items():
-            for value in slugs:
-                matches = (F.col("column_no") == numbers[name]) & (F.col("slug") == value)
-                count = F.sum(F.when(matches, F.col("occurrences")))
-                by_category[count_column(name, value)] = F.coalesce(count, F.lit(absent))
-        aggregates = [column.alias(name) for name, column in by_category.items()]
-        statistics = [
+        packed = self.packed() if packed is None else packed
+        statistics = (
             f"_channels[{number}].{statistic} AS {sql_text.quoted(f'{channel}_{statistic}')}"
             for number, channel in enumerate(self.channels)
             for statistic in STATISTICS
-        ]
-        packed = self._shape(lambda rows: rows.groupBy(*self.group).agg(F.expr(by_channel), *aggregates))
-        packed = describe(packed) if describe else packed
-        keys = [name for name in packed.columns if name not in ("_channels", *by_category)]
-        return packed.selectExpr(*keys, *statistics, *map(sql_text.quoted, by_category))
+        )
+        modes = (f"_modes[{at}] AS {sql_text.quoted(f'{name}_mode')}" for at, name in enumerate(self.categories))
+        counts = (
+            column
+            for name, slugs in vocabulary.items()
+            for column in count_columns(name, f"_counts[{self.categories.index(name)}]", slugs, absent)
+        )
+        return packed.selectExpr(f"* EXCEPT ({', '.join(_PACKED)})", *statistics, *modes, *counts)
 
     @property
     def _columns(self) -> list[str]:
@@ -147,6 +158,17 @@ def count_column(name: str, value: str) -> str:
     return f"{name}_count_{value}"
 
 
+def count_columns(name: str, counts: str, slugs: Sequence[str] | None, absent: int | None) -> list[str]:
+    """SQL for ``NAME_count_SLUG`` per slug, from the map ``counts``. Free text keeps the map, as ``NAME_counts``."""
+    if slugs is None:
+        return [f"{counts} AS {sql_text.quoted(f'{name}_counts')}"]
+    otherwise = "NULL" if absent is None else absent
+    return [
+        f"coalesce({counts}[{sql_text.text(value)}], {otherwise}) AS {sql_text.quoted(count_column(name, value))}"
+        for value in slugs
+    ]
+
+
 def statistic_columns(channels: Sequence[str]) -> list[str]:
     """Names of the wide columns that hold the statistics of ``channels``."""
     return [f"{channel}_{statistic}" for channel in channels for statistic in STATISTICS]
@@ -163,45 +185,42 @@ def stack_statistics(wide: DataFrame, keys: Sequence[str], channels: Sequence[st
     )
 
 
-def slugs_seen(samples: DataFrame, categories: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The ``column_name`` and ``slug`` pairs among ``samples``, per ``keys``."""
-    kinds = dict(samples.dtypes)
-    entries = sql_text.array(
-        f"struct({sql_text.text(name)} AS column_name, "
-        f"{as_category(sql_text.quoted(name), kinds[name])} AS category)"
-        for name in categories
-    )
-    combinations = samples.select(*keys, *categories).distinct()
-    seen = combinations.selectExpr(*keys, f"inline({entries})").where("category IS NOT NULL")
-    return seen.select(*keys, "column_name", slug(F.col("category")).alias("slug"))
-
-
 def fit_vocabulary(slugs: DataFrame) -> Vocabulary:
-    """The sorted slugs of each ``column_name``."""
+    """The sorted slugs of each ``column_name``, or None for a column with more than ``MAX_COUNT_COLUMNS``."""
     distinct = slugs.select("column_name", "slug").distinct()
-    vocabulary: dict[str, list[str]] = {}
-    for name, value in sorted(collect_bounded(distinct, MAX_DATA_COLUMNS, "category columns")):
+    found = distinct.take(MAX_COUNT_COLUMNS + 1)
+    vocabulary: dict[str, list[str] | None] = {}
+    if len(found) > MAX_COUNT_COLUMNS:
+        sizes = distinct.groupBy("column_name").count().collect()
+        vocabulary = {name: None for name, size in sizes if size > MAX_COUNT_COLUMNS}
+        found = distinct.where(~F.col("column_name").isin(*vocabulary)).collect()
+    for name, value in sorted(found):
         vocabulary.setdefault(name, []).append(value)
     return vocabulary
 
 
 def _sorted_runs(rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]) -> DataFrame:
-    """Per ``group`` and ``column_no``, the sorted array ``value`` or the array ``category``."""
-    nothing, no_text = sql_text.array([], "double"), sql_text.array([], "string")
-    lists = sql_text.array(
+    """Per ``group`` and ``column_no``, the sorted array ``value``, or a row per ``category`` with its ``times``."""
+    kinds = {f"_category{at}": F.expr(text) for at, text in enumerate(texts)}
+    nothing = sql_text.array([], "double")
+    cells = sql_text.array(
         [
-            *(f"struct(collect_list({item}) AS value, {no_text} AS category)" for item in numbers),
-            *(f"struct({nothing} AS value, collect_list({item}) AS category)" for item in texts),
+            *(f"struct(collect_list({item}) AS value, string(NULL) AS category, 0L AS times)" for item in numbers),
+            *(f"struct({nothing} AS value, {name} AS category, count({name}) AS times)" for name in kinds),
         ]
     )
-    prefer_sorted_aggregation(rows.sparkSession)
-    return (
-        rows.sortWithinPartitions(*group)
-        .groupBy(*group)
-        .agg(F.expr(lists).alias("_lists"))
-        .select(*group, F.posexplode_outer("_lists").alias("column_no", "_list"))
-        .select(*group, "column_no", F.sort_array("_list.value").alias("value"), "_list.category")
+    runs = (
+        rows.withColumns(kinds)
+        .sortWithinPartitions(*group, *kinds)
+        .groupBy(*group, *kinds)
+        .agg(F.expr(cells).alias("_cells"))
+        .select(*group, F.posexplode_outer("_cells").alias("column_no", "_cell"))
+        .select(*group, "column_no", "_cell.*")
     )
+    if texts:
+        merged = F.flatten(F.collect_list("value")) if numbers else F.expr(nothing)
+        runs = runs.groupBy(*group, "column_no", "category").agg(merged.alias("value"), F.sum("times").alias("times"))
+    return runs.withColumn("value", F.sort_array("value"))
 
 
 def _tally(runs: DataFrame, group: list[str]) -> DataFrame:
@@ -210,11 +229,11 @@ def _tally(runs: DataFrame, group: list[str]) -> DataFrame:
     powers = {f"_sum{power}": " * ".join(["_deviation"] * power) for power in range(1, 5)}
     moments = moment_statistics(F.col("occurrences"), F.col("p50"), scale, list(map(F.col, powers)))
     return (
-        runs.select(*group, "column_no", *FIVE_NUMBERS, F.inline_outer(F.arrays_zip("value", "category")))
+        runs.select(*group, "column_no", "category", "times", *FIVE_NUMBERS, F.explode_outer("value").alias("value"))
         .withColumn("_deviation", F.try_divide(F.col("value") - F.col("p50"), scale))
         .groupBy(*group, "column_no", "category")
         .agg(
-            (F.count("value") + F.count("category")).alias("occurrences"),
+            (F.count("value") + F.sum("times")).alias("occurrences"),
             *(F.max(name).alias(name) for name in FIVE_NUMBERS),
             *(F.expr(f"sum({product}) AS {name}") for name, product in powers.items()),
         )

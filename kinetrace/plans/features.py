@@ -1,10 +1,13 @@
 """From sample tables to per-sample signals and per-bucket feature tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
-from kinetrace.operators.frames import for_each_modality
+from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets
+from kinetrace.functions.sql_text import quoted
+from kinetrace.operators.frames import Lookup, for_each_modality
 from kinetrace.operators.signals import (
     TRAFFIC_SIGNALS,
     add_movement_signals,
@@ -15,18 +18,15 @@ from kinetrace.operators.signals import (
 )
 from kinetrace.operators.summaries import (
     Summary,
-    Vocabulary,
     count_column,
     fit_vocabulary,
-    slugs_seen,
     stack_statistics,
     statistic_columns,
     summarise,
 )
 from kinetrace.plans.catalog import accepted_recordings
-from kinetrace.session import run_concurrently
-from kinetrace.sources.storage import output_folder, write_table
-from kinetrace.sources.tables import read_samples
+from kinetrace.sources.storage import materialise, new_output, write_table
+from kinetrace.sources.tables import read_all_columns, read_samples
 from kinetrace.study import DIRECTIONS, MOVEMENT, TRAFFIC, Modality
 
 BUCKET_KEYS = ["recording_id", "bucket_no", "minute_no", "game", "subject"]
@@ -59,8 +59,7 @@ def build_movement_features(
 
     Writes ``movement_features``, one wide table per game that also covers the category columns.
     """
-    path = f"{output_folder(spark, 'features', output)}/movement_features"
-    table = write_feature_table(spark, data_dir, MOVEMENT, path, Buckets(horizon_minutes))
+    table = _write_feature_table(spark, data_dir, MOVEMENT, output, Buckets(horizon_minutes))
     return stack_statistics(table, BUCKET_KEYS, MOVEMENT.channels)
 
 
@@ -71,25 +70,31 @@ def build_traffic_features(
 
     Writes ``traffic_features``, one wide table per game with a count for every category seen.
     """
-    path = f"{output_folder(spark, 'features', output)}/traffic_features"
-    table = write_feature_table(spark, data_dir, TRAFFIC, path, Buckets(horizon_minutes))
+    table = _write_feature_table(spark, data_dir, TRAFFIC, output, Buckets(horizon_minutes))
     return table.selectExpr(*BUCKET_KEYS, *TRAFFIC_FEATURES)
 
 
-def write_feature_table(
-    spark: SparkSession, data_dir: str, modality: Modality, path: str, buckets: Buckets = STUDY_BUCKETS
+def feature_table(
+    samples: DataFrame, recordings: DataFrame, modality: Modality, buckets: Buckets = STUDY_BUCKETS
 ) -> DataFrame:
-    """Store the wide features of the accepted recordings by game, and return them from storage."""
-    samples = read_samples(spark, data_dir, modality)
-    recordings = accepted_recordings(spark, data_dir, modality)
-    signals, vocabulary = run_concurrently(
-        spark,
-        lambda: bucketed_signals(samples, modality, buckets=buckets),
-        lambda: observed_vocabulary(samples, modality, buckets, recordings),
-    )
-    summary = summarise(signals, modality.channels, modality.categories)
-    table = summary.wide(vocabulary, describe=lambda rows: describe_buckets(rows, recordings, buckets))
-    return write_table(table, path, ["game"])
+    """The wide features of ``recordings``. Every column of ``samples`` that measures something counts, by its type."""
+    modality = modality.with_columns(samples.dtypes)
+    samples = samples.select("recording_id", "seq", *map(quoted, modality.columns))
+    wanted = Lookup.of(recordings, "recordings")
+    if wanted.is_small:
+        # Other recordings then need no signals. A large catalog is better joined to the summaries alone.
+        samples = samples.join(wanted.side, "recording_id", "left_semi")
+    summary = summarise(bucketed_signals(samples, modality, buckets=buckets), modality.channels, modality.categories)
+    return with_all_counts(summary, describe_buckets(summary.packed(), wanted.side, buckets))
+
+
+def with_all_counts(summary: Summary, packed: DataFrame) -> DataFrame:
+    """Store ``packed`` summaries, and widen them by every category that they hold. Both directions always count."""
+    stored = materialise(packed, "bucket-summaries")
+    vocabulary = dict(summary.vocabulary_of(stored))
+    if "direction" in summary.categories and (seen := vocabulary.get("direction", ())) is not None:
+        vocabulary["direction"] = sorted({*seen, *DIRECTIONS})
+    return summary.wide(vocabulary, packed=stored)
 
 
 def describe_buckets(
@@ -112,22 +117,6 @@ def direction_counts() -> list[Column]:
     return [F.count_if(F.lower("direction") == direction).alias(name) for direction, name in named]
 
 
-def observed_vocabulary(
-    samples: DataFrame, modality: Modality, buckets: Buckets, recordings: DataFrame | None = None
-) -> Vocabulary:
-    """The categories seen inside the horizon. Traffic always counts both directions."""
-    inside = samples.where(is_timed()).withColumn("bucket_no", buckets.number()).where(buckets.inside())
-    if recordings is None:
-        seen = slugs_seen(inside, modality.categories)
-    else:
-        seen = slugs_seen(inside, modality.categories, ["recording_id"])
-        seen = seen.join(recordings, "recording_id", "left_semi")
-    vocabulary = dict(fit_vocabulary(seen))
-    if modality == TRAFFIC:
-        vocabulary["direction"] = sorted({*vocabulary.get("direction", ()), *DIRECTIONS})
-    return vocabulary
-
-
 def bucket_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent value of every category column in each bucket."""
     return for_each_modality(spark, lambda each: _category_summary(spark, data_dir, each).modes())
@@ -139,25 +128,26 @@ def bucket_category_counts(spark: SparkSession, data_dir: str, output: str | Non
     Writes ``MODALITY_counts`` in this long form, and ``MODALITY_counts_wide`` with a column for
     every slug seen.
     """
-    folder = output_folder(spark, "category-counts", output)
-
-    def count(modality: Modality) -> DataFrame:
-        path = f"{folder}/{modality.name}_counts"
-        counts = write_table(_category_summary(spark, data_dir, modality).counts(), path)
-        columns = [
-            F.sum(
-                F.when((F.col("column_name") == name) & (F.col("slug") == value), F.col("occurrences"))
-                .otherwise(0)
-            ).alias(count_column(name, value))
-            for name, slugs in fit_vocabulary(counts).items()
-            for value in slugs
-        ]
-        bucket = ["recording_id", "bucket_no"]
-        wide = counts.groupBy(*bucket).agg(*columns) if columns else counts.select(*bucket)
-        write_table(wide, f"{path}_wide")
-        return counts
-
-    return for_each_modality(spark, count)
+    with new_output(spark, "category-counts", output) as folder:
+
+        def count(modality: Modality) -> DataFrame:
+            path, summary = f"{folder}/{modality.name}_counts", _category_summary(spark, data_dir, modality)
+            summary = replace(summary, tallies=[materialise(part, "category-tallies") for part in summary.tallies])
+            counts = write_table(summary.counts(), path)
+            modes = (f"{name}_mode" for name in modality.categories)
+            write_table(summary.wide(fit_vocabulary(counts)).drop(*modes), f"{path}_wide")
+            return counts
+
+        return for_each_modality(spark, count)
+
+
+def _write_feature_table(
+    spark: SparkSession, data_dir: str, modality: Modality, output: str | None, buckets: Buckets
+) -> DataFrame:
+    samples, recordings = read_all_columns(spark, data_dir, modality), accepted_recordings(spark, data_dir, modality)
+    with new_output(spark, "features", output) as folder:
+        table = feature_table(samples, recordings, modality, buckets)
+        return write_table(table, f"{folder}/{modality.name}_features", ["game"])
 
 
 def _category_summary(spark: SparkSession, data_dir: str, modality: Modality) -> Summary:

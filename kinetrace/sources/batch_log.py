@@ -42,6 +42,10 @@ class BatchLog:
         batch.commit()
         return True
 
+    def append(self, write: Callable[["Batch"], object]) -> None:
+        """Let ``write`` fill the batch after the last committed one."""
+        self.apply(max(self.committed(), default=-1) + 1, write)
+
     def read(self, table: str) -> DataFrame:
         """All committed rows of ``table``, each with its ``batch_no``."""
         return self.read_attempts(table, self.committed())

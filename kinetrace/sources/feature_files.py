@@ -1,8 +1,14 @@
 """Wide feature tables as CSV or Parquet, including those saved by single-machine tools."""
 
 import re
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kinetrace.functions.sql_text import quoted, text
+from kinetrace.session import broadcast_checked
 
 # Column names found in older feature files, with the names used here. The first three are what
 # a saved row index is called when its header cell is empty.
@@ -29,6 +35,9 @@ ORIGIN_COLUMNS = (
     "time_interval",
 )
 
+# Beyond this many sparse columns, planning an expression for each costs more than building the lines.
+_MAX_PLANNED_COLUMNS = 1000
+
 # Standard CSV quoting, with spaces around values left alone.
 _CSV_OPTIONS = {
     "header": True,
@@ -60,6 +69,45 @@ def read_feature_table(spark: SparkSession, location: str) -> DataFrame:
     return table if names == table.columns else table.toDF(*names)
 
 
-def write_csv_table(table: DataFrame, path: str) -> None:
-    """Store ``table`` as a new folder of CSV files, each with a header."""
-    table.write.options(**_CSV_OPTIONS).csv(path)
+def write_csv_table(table: DataFrame, path: str, sparse: Mapping[str, str | None] | None = None) -> None:
+    """Store ``table`` as a new folder of CSV files, each with a header.
+
+    ``sparse`` names any number of further columns, each with its default. The array ``cells`` then
+    holds the ``place`` among them and the ``text`` of those that a row fills.
+    """
+    options = _CSV_OPTIONS
+    if sparse and len(sparse) <= _MAX_PLANNED_COLUMNS:
+        table = table.withColumn("cells", F.map_from_entries("cells")).selectExpr(
+            "* EXCEPT (cells)",
+            *(
+                f"coalesce(cells[{place}], {'NULL' if default is None else text(default)}) AS {quoted(name)}"
+                for place, (name, default) in enumerate(sparse.items())
+            ),
+        )
+    elif sparse:
+        # One column holds the finished lines and is named like the header, so the writer must not quote it.
+        table, options = _as_lines(table, sparse), {**options, "sep": "\x1e", "quote": "", "escapeQuotes": False}
+    table.write.options(**options).csv(path)
+
+
+def _as_lines(table: DataFrame, sparse: Mapping[str, str | None]) -> DataFrame:
+    dense = table.drop("cells").columns
+    defaults = broadcast_checked(table.sparkSession, list(map(_csv_cell, sparse.values())), "A line's defaults")
+
+    def line_of(entries: pa.ListScalar) -> str:
+        cells = defaults().copy()
+        for entry in entries.as_py() or ():
+            cells[entry["place"]] = _csv_cell(entry["text"])
+        return ",".join(cells)
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, entries in zip(batch["start"], batch["cells"]):
+                yield pa.record_batch({"line": [f"{start},{line_of(entries)}"]})
+
+    start = F.to_csv(F.struct(*map(quoted, dense)), _CSV_OPTIONS).alias("start")
+    return table.select(start, "cells").mapInArrow(lines, "line string").toDF(",".join(map(_csv_cell, [*dense, *sparse])))
+
+
+def _csv_cell(value: str | None) -> str:
+    return '"' + value.replace('"', '""') + '"' if value and re.search('[",]', value) else value or ""

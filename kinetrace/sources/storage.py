@@ -4,10 +4,12 @@ Nothing here overwrites or deletes. Output that a rerun replaces or a restart re
 numbered versions, of which the newest complete one counts.
 """
 
+import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,26 +64,40 @@ def materialise(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_table(rows, output_folder(rows.sparkSession, name), partition_by)
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], Result]) -> Result:
-    """Let ``write`` fill a new version of ``folder``, which then takes the place of all earlier ones."""
+@contextmanager
+def new_output(spark: SparkSession, name: str, chosen: str | None = None) -> Iterator[str]:
+    """A new version of an output folder. It takes the place of the earlier ones if the block ends well."""
+    folder = output_folder(spark, name, chosen)
     last = max(_versions(spark, folder), default="v0")
     version = f"{folder}/v{int(last[1:]) + 1:05d}"
-    result = write(version)
+    yield version
     touch(spark, f"{version}/{_COMPLETE}")
-    return result
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The path of the newest version of ``folder`` that was written to its end, if there is one."""
+def publish(spark: SparkSession, folder: str, write: Callable[[str], Result]) -> Result:
+    """Let ``write`` fill a new version of ``folder``."""
+    with new_output(spark, "output", folder) as version:
+        return write(version)
+
+
+def current_version(spark: SparkSession, folder: str, holding: str = _COMPLETE) -> str | None:
+    """The path of the newest complete version of ``folder``, of those ``holding`` a table if jobs share it."""
     newest_first = (f"{folder}/{name}" for name in sorted(_versions(spark, folder), reverse=True))
-    return next((version for version in newest_first if _COMPLETE in list_names(spark, version)), None)
+    return next((path for path in newest_first if {_COMPLETE, holding} <= {*list_names(spark, path)}), None)
+
 
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object], recipe: object = None) -> str:
+    """The path of the current version of ``folder``, which ``write`` renews unless it was made by ``recipe``.
 
-def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
-    """The path of the current version of ``folder``, which ``write`` fills if there is none yet."""
-    if current_version(spark, folder) is None:
-        publish(spark, folder, write)
-    return current_version(spark, folder)
+    A recipe holds plain values for everything that the result depends on.
+    """
+    manifest = f"_RECIPE-{hashlib.sha256(repr(recipe).encode()).hexdigest()}"
+    version = current_version(spark, folder)
+    if version is None or manifest not in list_names(spark, version):
+        with new_output(spark, "output", folder) as version:
+            write(version)
+            touch(spark, f"{version}/{manifest}")
+    return version
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -113,10 +129,10 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path).close()
 
 
-def absolute_path(spark: SparkSession, folder: str) -> str:
-    """``folder`` from the root of its file system, without scheme or host."""
+def qualified_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as an escaped URI, with the scheme and host that Spark would give it."""
     system, path = _locate(spark, folder)
-    return system.makeQualified(path).toUri().getPath()
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:

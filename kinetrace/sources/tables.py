@@ -37,6 +37,11 @@ def read_samples(spark: SparkSession, data_dir: str, modality: Modality) -> Data
     return read_table(spark, data_dir, modality.sample_table)
 
 
+def read_all_columns(spark: SparkSession, data_dir: str, modality: Modality) -> DataFrame:
+    """The samples of ``modality`` with the columns that they were saved with, known or not."""
+    return spark.read.parquet(table_path(data_dir, modality.sample_table), mergeSchema=True)
+
+
 def read_stats(spark: SparkSession, data_dir: str, modality: Modality) -> DataFrame:
     """The bucket summaries of ``modality``, with whatever feature columns they were saved with."""
     return read_feature_table(spark, table_path(data_dir, modality.stats_table))

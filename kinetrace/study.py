@@ -1,7 +1,7 @@
 """What the study records: its two games, its two modalities and their columns."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 SLOW, FAST = "slow", "fast"
 GAMES = (SLOW, FAST)
@@ -16,6 +16,10 @@ POSE_COLUMNS = tuple(
 # The y axis points up, so features named with this marker reveal a wearer's height.
 HEIGHT_MARKER = "pos_y"
 
+# Columns of a sample table that place a sample, or that the jobs add themselves, and so measure nothing.
+_BOOKKEEPING = ("recording_id", "file_path", "seq", "logged_at", "bucket_no", "gap_s", "stands_for")
+_SUMMARISED_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal", "string", "boolean")
+
 
 @dataclass(frozen=True)
 class Modality:
@@ -34,7 +38,7 @@ class Modality:
     sample_table: str
     stats_table: str
     required: Mapping[str, str]
-    optional: Mapping[str, str]
+    optional: Mapping[str, str] = field(compare=False)
     signals: tuple[str, ...]
 
     @property
@@ -58,6 +62,12 @@ class Modality:
         skipped = {"time_s", *self.categories}
         return [name for name in (*self.columns, *self.signals) if name not in skipped]
 
+    def with_columns(self, dtypes: Iterable[tuple[str, str]]) -> "Modality":
+        """This modality as a given table has it: its optional columns are all further numbers, texts and flags."""
+        taken = {*_BOOKKEEPING, *self.required, *self.signals}
+        further = {name: kind for name, kind in dtypes if kind.partition("(")[0] in _SUMMARISED_TYPES}
+        return replace(self, optional={name: kind for name, kind in further.items() if name not in taken})
+
 
 MOVEMENT = Modality(
     name="movement",

@@ -1,5 +1,6 @@
 """What the jobs write, folder trees as input, and the command line."""
 
+import gzip
 from pathlib import Path
 
 import pandas as pd
@@ -9,12 +10,11 @@ from kinetrace.cli import main
 from kinetrace.jobs import JOBS
 from kinetrace.operators.parsing import parse_lines, rejections, typed_samples
 from kinetrace.plans import cleaning, features, ingest, ingest_sql, training_sets
-from kinetrace.session import changed_settings
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS, folder_lines
 from kinetrace.sources.storage import current_version
 from kinetrace.study import TRAFFIC
 from tests.odd_study import PLAYERS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def read_csv_table(folder: Path) -> pd.DataFrame:
@@ -35,10 +35,9 @@ def tree(study, tmp_path_factory) -> str:
     return str(root)
 
 
-def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree):
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0}):
-        lines = folder_lines(spark, tree)
-    parsed = parse_lines(lines)
+@pytest.mark.parametrize("split_bytes", [7, 300])
+def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree, split_bytes):
+    parsed = parse_lines(folder_lines(spark, tree, split_bytes=split_bytes))
     assert_same_rows(typed_samples(parsed, TRAFFIC), run_sql(ingest_sql.INGESTED_TRAFFIC_SQL, study))
     expected = run_sql(ingest_sql.REJECTED_UPLOADS_SQL, study).drop_columns("upload_id")
     assert_same_rows(rejections(parsed).drop("upload_id"), expected)
@@ -58,46 +57,73 @@ def test_a_folder_tree_gives_the_same_features_and_a_rerun_replaces_them(spark,
     assert sum(map(len, tables)) == found.select("file_path", "bucket_no").distinct().count()
 
 
+def test_no_name_or_depth_hides_a_recording(spark, tmp_path):
+    capture = "time_s,size,direction\n1,100,UL"
+    paths = ["_lab/t_slow_traffic.csv", ".old/t_slow_traffic.csv", "slow/_traffic.csv", "slow/.a [1]:*_traffic.csv"]
+    paths += [f"visits/{visit}/deep/t_fast_traffic.csv" for visit in range(120)]
+    for path in paths:
+        write_file(tmp_path / path, capture)
+    (tmp_path / "z_slow_traffic.csv.gz").write_bytes(gzip.compress(capture.encode()))
+    found = ingest.build_feature_tables(spark, str(tmp_path)).where("feature = 'size_mean'")
+    assert rows_of(found, "file_path", "num_value") == [(path, 100) for path in sorted([*paths, "z_slow_traffic.csv.gz"])]
+
+
+def test_free_text_columns_get_every_count(spark, tmp_path):
+    lines = "".join(f'\n{number / 1000},60,UL,p{number},say "{number}' for number in range(10_001))
+    write_file(tmp_path / "raw" / "a,1_slow_traffic.csv", f"time_s,size,direction,protocol,note{lines}")
+    write_file(tmp_path / "raw" / "b_slow_traffic.csv", "time_s,size,direction\n1,100,UL")
+    found = ingest.build_feature_tables(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert found.where("feature RLIKE '^(note|protocol)_count_' AND num_value = 1").count() == 20_002
+    wide = read_csv_table(tmp_path / "v00001" / "traffic_slow_stat.csv").sort_values(["file_path", "bucket_no"])
+    for column in ("note", "protocol"):
+        counts = wide.filter(like=f"{column}_count_")
+        assert counts.shape[1] == 10_001 and counts.to_numpy().sum(axis=1).tolist() == [10_000, 1, 0]
+    assert wide.size_mean.tolist() == [60, 60, 100] and wide['note_count_say_"7'].tolist() == [1, 0, 0]
+    assert wide.note_mode.fillna("").tolist() == ['say "0', 'say "10000', ""]
+
+
 def test_wide_tables_count_every_category_seen(spark, study, tmp_path):
     features.build_traffic_features(spark, study, str(tmp_path), horizon_minutes=2)
-    slow = pd.read_parquet(tmp_path / "traffic_features" / "game=slow")
+    slow = pd.read_parquet(tmp_path / "v00001" / "traffic_features" / "game=slow")
     protocols = {f"protocol_count_{slug}" for slug in ("", "udp", "tlsv1.3", "tcp_ip_data", "é`cho")}
     assert set(slow.filter(like="protocol_count_").columns) == protocols
     assert set(slow.minute_no) == {1, 2}
 
     counts = features.bucket_category_counts(spark, study, str(tmp_path)).where("column_name = 'protocol'")
-    wide = pd.read_parquet(tmp_path / "traffic_counts_wide")[list(protocols)]
+    wide = pd.read_parquet(tmp_path / "v00002" / "traffic_counts_wide")[list(protocols)]
     assert wide.to_numpy().sum() == counts.toPandas().occurrences.sum()
 
 
 def test_cleaning_writes_aligned_tables_reports_and_a_quarantine(spark, study, tmp_path):
     cleaning.clean_traffic_stats(spark, study, str(tmp_path))
-    slow, fast = (pd.read_parquet(tmp_path / "cleaned" / f"game={game}") for game in ("slow", "fast"))
+    out = tmp_path / "v00001"
+    slow, fast = (pd.read_parquet(out / "cleaned" / f"game={game}") for game in ("slow", "fast"))
     assert list(slow.columns) == list(fast.columns) == sorted(slow.columns)
     assert set(fast.tremor_std) == {0} and "reach_std" not in fast
-    assert set(pd.read_parquet(tmp_path / "quarantine").status) == {"no_path", "short_path", "unknown_subject"}
-    constants = pd.read_parquet(tmp_path / "constant_columns").query("game == 'slow'")
+    assert set(pd.read_parquet(out / "quarantine").status) == {"no_path", "short_path", "unknown_subject"}
+    constants = pd.read_parquet(out / "constant_columns").query("game == 'slow'")
     assert set(constants.column_name) == {"level_mean", "level_std", "reach_std"}
-    assert set(pd.read_parquet(tmp_path / "incomplete_columns").query("place == 1").column_name) == {"level_skew"}
-    assert pd.read_parquet(tmp_path / "shapes").feature_count.tolist() == [13, 9, 9] * 2
+    assert set(pd.read_parquet(out / "incomplete_columns").query("place == 1").column_name) == {"level_skew"}
+    assert pd.read_parquet(out / "shapes").feature_count.tolist() == [13, 9, 9] * 2
 
 
 def test_vectors_are_written_by_split_with_their_names(spark, study, traffic_set, tmp_path):
     training_sets.traffic_training_sets(spark, study, str(tmp_path))
-    assert len(list(tmp_path.glob("vectors/split=*"))) == 4
-    assert pd.read_parquet(tmp_path / "feature_names").feature.tolist() == traffic_set.feature_names
+    assert len(list(tmp_path.glob("v00001/vectors/split=*"))) == 4
+    assert pd.read_parquet(tmp_path / "v00001" / "feature_names").feature.tolist() == traffic_set.feature_names
 
 
 @pytest.mark.usefixtures("spark")
-def test_preprocess_cleans_csv_files_from_older_tools(tmp_path):
+def test_preprocess_cleans_csv_files_from_older_tools_and_runs_twice(tmp_path):
     slow = ", a_25% ,b,way,flat,ID_,time_interval_\n0,10,1,UL,7,y,1\n1,20,2,DL,7,x,1\n2,inf,3,,7,y,1\n3,50,5,UL,7,y,1"
     write_file(tmp_path / "slow.csv", slow)
     write_file(tmp_path / "fast.csv", "b,c,ID,time_interval\n4,1,x,1\n8,2,x,2")
     names = {"mov_slow": "slow", "mov_fast": "fast", "lone_fast": "fast"}
+    main(["preprocess", str(tmp_path), f"mov_slow={tmp_path}/fast.csv"])
     main(["preprocess", str(tmp_path), *(f"{name}={tmp_path}/{file}.csv" for name, file in names.items())])
 
     def cleaned(name):
-        return list(read_csv_table(tmp_path / f"{name}_cleaned.csv").fillna(-1).to_dict("list").items())
+        return list(read_csv_table(tmp_path / "v00002" / f"{name}_cleaned.csv").fillna(-1).to_dict("list").items())
 
     assert cleaned("mov_slow") == [
         ("a_p25", [0, 0.25, -1, 1]),

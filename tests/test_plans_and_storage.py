@@ -9,8 +9,10 @@ from kinetrace.operators.frames import local_table
 from kinetrace.operators.signals import bucketed_signals
 from kinetrace.operators.splits import assemble, temporal_split
 from kinetrace.operators.summaries import summarise
+from kinetrace.plans.catalog import accepted_recordings
+from kinetrace.plans.features import feature_table
 from kinetrace.plans.sessions import join_motion_and_traffic
-from kinetrace.session import changed_settings
+from kinetrace.session import MAX_GROUP_ROWS, changed_settings
 from kinetrace.sources.storage import current_version, materialise, publish, shared_folder, write_table
 from kinetrace.sources.tables import read_samples
 from kinetrace.study import MODALITIES
@@ -26,6 +28,22 @@ def test_wide_features_take_one_scan_one_shuffle_and_no_python(spark, study, mod
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(("group_rows", "most_scans"), [(100_000, 2), (150, 3)])
+@pytest.mark.parametrize("modality", MODALITIES, ids=lambda modality: modality.name)
+def test_a_feature_build_reads_its_samples_few_times(spark, study, modality, group_rows, most_scans):
+    samples, rows_read = read_samples(spark, study, modality), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with changed_settings(spark, {MAX_GROUP_ROWS: group_rows}):
+        counted = samples.mapInArrow(count_rows, samples.schema)
+        assert feature_table(counted, accepted_recordings(spark, study, modality), modality).count() > 0
+    assert rows_read.value == most_scans * samples.count()
+
+
 def test_scans_read_only_the_needed_columns_and_times(spark, study):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         scans = "".join(line for line in plan_of(join_motion_and_traffic(spark, study)).splitlines() if "Scan" in line)
