@@ -8,12 +8,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from kinetrace.jobs import JOBS
+from kinetrace.models.lineup import CLASSIFIERS
+from kinetrace.operators.splits import TrainingSet
 from kinetrace.plans.cleaning import preprocess
 from kinetrace.plans.importing import import_feature_tables
 from kinetrace.plans.ingest import build_feature_tables
+from kinetrace.plans.staged_study import run_study
+from kinetrace.plans.training import QUICK_MODELS, read_cleaned_tables, train_models
 from kinetrace.session import create_session
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS
 from kinetrace.sources.storage import publish, write_table
+from kinetrace.study import MODALITIES
+
+_MODALITIES = {modality.name: modality for modality in MODALITIES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,6 +38,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         import_feature_tables(spark, options.features, options.data_dir)
     elif options.command == "preprocess":
         preprocess(spark, dict(options.datasets), options.output)
+    elif options.command == "train":
+        stored = options.vectors
+        vectors = TrainingSet.load(spark, stored) if stored else read_cleaned_tables(spark, *options.cleaned)
+        train_models(vectors, options.models, options.output).show()
+    elif options.command == "study":
+        modality, horizon = _MODALITIES[options.modality], options.horizon_minutes
+        run_study(spark, options.data_dir, modality, None, options.output, options.model, horizon).show()
     else:
         _run_job(spark, options.job, options.data_dir, options.output)
 
@@ -75,4 +89,18 @@ def _parser() -> argparse.ArgumentParser:
     clean = commands.add_parser("preprocess", help="clean named feature tables")
     clean.add_argument("output")
     clean.add_argument("datasets", type=_dataset, nargs="+", metavar="NAME=LOCATION")
+
+    train = commands.add_parser("train", help="fit and score classifiers on tables that are already cleaned")
+    train.add_argument("output")
+    source = train.add_mutually_exclusive_group(required=True)
+    source.add_argument("--cleaned", nargs=2, metavar=("SLOW", "FAST"), help="cleaned tables, as CSV or Parquet")
+    source.add_argument("--vectors", help="the output of a training_sets job")
+    train.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=QUICK_MODELS, metavar="MODEL")
+
+    study = commands.add_parser("study", help="go from raw samples, with all their columns, to predictions")
+    study.add_argument("modality", choices=_MODALITIES)
+    study.add_argument("data_dir")
+    study.add_argument("output")
+    study.add_argument("--model", choices=CLASSIFIERS, default="extra_trees", metavar="MODEL")
+    study.add_argument("--horizon-minutes", type=int, default=10)
     return parser

@@ -16,6 +16,8 @@ from kinetrace.plans import (
     maintenance,
     profiles,
     sessions,
+    staged_study,
+    training,
     training_sets,
 )
 from kinetrace.streaming import recordings, summaries
@@ -78,6 +80,7 @@ _JOBS = (
     comparison.compare_traffic_classifiers,
     comparison.compare_without_height,
     comparison.select_best_model,
+    training.train_from_cleaned_tables,
     curves.movement_duration_curve,
     curves.traffic_duration_curve,
     curves.movement_cohort_curve,
@@ -86,8 +89,8 @@ _JOBS = (
     curves.observation_time_curve,
     ablation.channel_ablation,
     ablation.greedy_channel_removal,
-    identification.identify_from_raw_movement,
-    identification.identify_from_raw_traffic,
+    staged_study.identify_from_raw_movement,
+    staged_study.identify_from_raw_traffic,
     identification.identify_new_recordings,
     identification.identify_uploaded_recordings,
     sessions.join_motion_and_traffic,

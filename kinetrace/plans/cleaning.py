@@ -13,7 +13,7 @@ from kinetrace.operators.profiling import constant_columns, incomplete_columns
 from kinetrace.operators.splits import temporal_split
 from kinetrace.session import map_concurrently, run_concurrently
 from kinetrace.sources.feature_files import ORIGIN_COLUMNS, read_feature_table, write_csv_table
-from kinetrace.sources.storage import output_folder, write_table
+from kinetrace.sources.storage import materialise, new_output, write_table
 from kinetrace.sources.tables import feature_columns, read_stats, read_table, table_path
 from kinetrace.study import FAST, GAMES, MOVEMENT, SLOW, TRAFFIC, Modality
 
@@ -74,7 +74,13 @@ def clean_stats(
     subject, and the reports ``constant_columns``, ``incomplete_columns`` and ``shapes``. Returns
     the cleaned values in long form.
     """
-    folder = output_folder(spark, f"{modality.name}-cleaning", output)
+    with new_output(spark, f"{modality.name}-cleaning", output) as folder:
+        cleaned = write_cleaned_tables(spark, data_dir, modality, folder)
+    return finite_values(cleaned, ROW_KEYS, [name for name in cleaned.columns if name not in ROW_KEYS])
+
+
+def write_cleaned_tables(spark: SparkSession, data_dir: str, modality: Modality, folder: str) -> DataFrame:
+    """Write what ``clean_stats`` lists to the new ``folder``, and return the wide table from there."""
     fitted = FittedStats.read(spark, data_dir, modality)
     cleaning, features = fitted.cleaning, fitted.features
     labelled = labelled_rows(fitted.stats, fitted.labels)
@@ -102,7 +108,7 @@ def clean_stats(
         (shapes.coalesce(1), f"{folder}/shapes"),
     ]
     stored, *_ = map_concurrently(spark, lambda table: write_table(*table), tables)
-    return finite_values(stored, ROW_KEYS, features)
+    return stored
 
 
 def preprocess(
@@ -118,7 +124,6 @@ def preprocess(
         locations: Where each dataset lies, as CSV or Parquet. If its name ends in a game and the
             table has a ``game`` column, only that game's rows are taken.
     """
-    folder = output_folder(spark, "preprocessing", output)
 
     def fit(name: str) -> tuple[DataFrame, Cleaning]:
         rows = _read_dataset(spark, name, locations[name])
@@ -127,7 +132,7 @@ def preprocess(
 
     fitted = dict(zip(locations, map_concurrently(spark, fit, locations)))
 
-    def clean(name: str) -> DataFrame:
+    def clean(name: str, folder: str) -> DataFrame:
         rows, cleaning = fitted[name]
         leader = name.removesuffix(FAST) + SLOW if name.endswith(f"_{FAST}") else name
         if leader not in fitted or not fitted[leader][1].row_count(leader):
@@ -137,10 +142,12 @@ def preprocess(
             rows = encode_text(rows, identity, "id_code")
         keys = [key for key in ("row_id", "id_code", "minute_no") if key in rows.columns]
         cleaned = in_name_order(cleaning.apply(rows, F.lit(name), fitted[leader][1].kept(leader), keys))
-        write_csv_table(cleaned.drop("row_id"), f"{folder}/{name}_cleaned.csv")
-        return cleaned
+        stored = materialise(cleaned, "cleaned-dataset")
+        write_csv_table(stored.drop("row_id"), f"{folder}/{name}_cleaned.csv")
+        return stored
 
-    return dict(zip(locations, map_concurrently(spark, clean, locations)))
+    with new_output(spark, "preprocessing", output) as version:
+        return dict(zip(locations, map_concurrently(spark, lambda name: clean(name, version), locations)))
 
 
 def preprocess_stat_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

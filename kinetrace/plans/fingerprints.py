@@ -10,7 +10,7 @@ from kinetrace.operators.labels import subject_labels
 from kinetrace.operators.posture import posture_fingerprints
 from kinetrace.operators.splits import TRAIN, split_at_minute
 from kinetrace.plans.catalog import accepted_recordings
-from kinetrace.sources.storage import output_folder, write_table
+from kinetrace.sources.storage import new_output, write_table
 from kinetrace.sources.tables import read_samples, read_table
 from kinetrace.study import MOVEMENT
 
@@ -22,12 +22,12 @@ def movement_fingerprints(spark: SparkSession, data_dir: str, output: str | None
     discriminant, which weighs each measure by how well it tells people apart. Writes
     ``fingerprints``; ``is_match`` is null where a recording names no enrolled subject.
     """
-    folder = output_folder(spark, "fingerprints", output)
     labels = subject_labels(read_table(spark, data_dir, "participants"))
     recordings = accepted_recordings(spark, data_dir, MOVEMENT).join(labels, "subject", "left")
     minutes = posture_fingerprints(read_samples(spark, data_dir, MOVEMENT)).join(recordings, "recording_id")
     numbered = minutes.withColumns({"split": split_at_minute(), "row_id": F.monotonically_increasing_id()})
-    fingerprints = write_table(numbered, f"{folder}/fingerprints")
+    with new_output(spark, "fingerprints", output) as folder:
+        fingerprints = write_table(numbered, f"{folder}/fingerprints")
 
     is_complete = F.forall("fingerprint", lambda measure: measure.isNotNull())
     enrolled = fingerprints.where((F.col("split") == TRAIN) & F.col("label").isNotNull() & is_complete)

@@ -1,83 +1,25 @@
-"""From raw recordings all the way to the participant behind them."""
-
-from collections.abc import Callable
-from functools import partial
+"""Naming the participant behind new raw recordings with a saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinetrace.functions import sql_text
 from kinetrace.functions.paths import subject_of
 from kinetrace.models.identifier import Identifier
-from kinetrace.models.lineup import Classifier, fit_classifier, load_model
-from kinetrace.operators.cleaning import Cleaning
-from kinetrace.operators.labels import subject_labels
+from kinetrace.models.lineup import Classifier, classifier_stamp, fit_classifier
 from kinetrace.operators.metrics import count_votes, majority
 from kinetrace.operators.signals import bucketed_signals
-from kinetrace.operators.splits import TRAIN, assemble, spread, temporal_split
+from kinetrace.operators.splits import TRAIN
 from kinetrace.operators.summaries import count_column, statistic_columns, summarise
 from kinetrace.plans.catalog import accepted_recordings
 from kinetrace.plans.cleaning import FittedStats
-from kinetrace.plans.features import DIRECTION_COUNTS, write_feature_table
-from kinetrace.plans.ingest import ingest_movement_csv
+from kinetrace.plans.ingest import ingest_movement_csv, summarise_extra_columns
 from kinetrace.plans.training_sets import store_training_set
 from kinetrace.session import run_concurrently
-from kinetrace.sources.storage import materialise, output_folder, publish_once, write_table
-from kinetrace.sources.tables import read_samples, read_table
-from kinetrace.study import MOVEMENT, SLOW, TRAFFIC, Modality
-
-_CLEANED_KEYS = ["recording_id", "bucket_no", "minute_no", "game", "label"]
-_PREDICTION_COLUMNS = ["recording_id", "bucket_no", "split", "label", "prediction", "p_label"]
-
-
-def identify_from_raw_movement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole study on raw movement, with every channel statistic as a feature."""
-    return run_study(spark, data_dir, MOVEMENT, statistic_columns(MOVEMENT.channels), output)
-
-
-def identify_from_raw_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole study on raw traffic, with its statistics and direction counts as features."""
-    features = [*statistic_columns(TRAFFIC.channels), *DIRECTION_COUNTS]
-    return run_study(spark, data_dir, TRAFFIC, features, output)
-
-
-def run_study(
-    spark: SparkSession,
-    data_dir: str,
-    modality: Modality,
-    features: list[str],
-    output: str | None = None,
-    classifier: Classifier | str = "extra_trees",
-) -> DataFrame:
-    """Build features, clean, split, train, and predict the participant of every labelled bucket.
-
-    The stages are stored as ``features``, ``cleaned`` (with the fit and a quarantine of buckets
-    without an enrolled subject), ``model`` and ``predictions``. A restart with the same ``output``
-    reuses those that are finished.
-    """
-    folder = output_folder(spark, f"{modality.name}-study", output)
-
-    def stage(name: str, write: Callable[[str], object]) -> str:
-        return publish_once(spark, f"{folder}/{name}", write)
-
-    def clean(path: str) -> None:
-        table = spark.read.parquet(stage("features", partial(write_feature_table, spark, data_dir, modality)))
-        labelled = table.join(subject_labels(read_table(spark, data_dir, "participants")), "subject", "left")
-        cleaning, _ = run_concurrently(
-            spark,
-            lambda: Cleaning.fit(table, F.col("game"), features),
-            lambda: write_table(labelled.where("label IS NULL").drop("label"), f"{path}/quarantine"),
-        )
-        cleaning.save(path)
-        known = labelled.where("label IS NOT NULL")
-        write_table(cleaning.apply(known, F.col("game"), cleaning.kept(SLOW), _CLEANED_KEYS), f"{path}/rows", ["game"])
-
-    def predict(path: str) -> None:
-        vectors = _stored_vectors(spark.read.parquet(f"{stage('cleaned', clean)}/rows"))
-        train = vectors.where(F.col("split") == TRAIN)
-        model = load_model(spark, stage("model", lambda to: fit_classifier(classifier, train).save(spark, to)))
-        write_table(model.score(vectors).select(*_PREDICTION_COLUMNS), path)
-
-    return spark.read.parquet(stage("predictions", predict))
+from kinetrace.sources.stamps import tables_stamp
+from kinetrace.sources.storage import new_output, output_folder, publish_once, write_table
+from kinetrace.sources.tables import read_all_columns
+from kinetrace.study import MOVEMENT, SLOW, Modality
 
 
 def identify_new_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,9 +29,10 @@ def identify_new_recordings(spark: SparkSession, data_dir: str, output: str | No
     """
     folder = output_folder(spark, "new-recordings", output)
     identifier = stored_identifier(spark, data_dir, "linear_discriminant", folder)
-    scored = score_movement(identifier, read_samples(spark, data_dir, MOVEMENT), "recording_id")
+    summaries = movement_summaries(identifier, read_all_columns(spark, data_dir, MOVEMENT), "recording_id")
+    scored = identifier.score(summaries, SLOW, ["recording_id", "bucket_no"])
     accepted = scored.join(accepted_recordings(spark, data_dir, MOVEMENT), "recording_id")
-    return _name_recordings(identifier, write_table(accepted, f"{folder}/predictions"), "recording_id")
+    return _name_recordings(identifier, accepted, "recording_id", folder)
 
 
 def identify_uploaded_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,14 +46,18 @@ def identify_uploaded_recordings(spark: SparkSession, data_dir: str, output: str
         lambda: stored_identifier(spark, data_dir, "linear_discriminant", folder),
         lambda: ingest_movement_csv(spark, data_dir),
     )
-    scored = score_movement(identifier, samples, "file_path").withColumn("subject", subject_of(F.col("file_path")))
-    return _name_recordings(identifier, write_table(scored, f"{folder}/predictions"), "file_path")
+    summaries = movement_summaries(identifier, samples, "file_path")
+    if lacking := sorted(set(identifier.feature_names) - set(summaries.columns)):
+        summaries = _with_extra_features(summaries, summarise_extra_columns(spark, data_dir), lacking)
+    scored = identifier.score(summaries, SLOW, ["file_path", "bucket_no"])
+    return _name_recordings(identifier, scored.withColumn("subject", subject_of(F.col("file_path"))), "file_path", folder)
 
 
 def stored_identifier(spark: SparkSession, data_dir: str, classifier: Classifier | str, folder: str) -> Identifier:
-    """Load the ``identifier`` of ``folder``, after training and saving one if there is none."""
+    """Load the ``identifier`` of ``folder``, after training one unless it is of these tables and this classifier."""
+    recipe = tables_stamp(spark, data_dir, [MOVEMENT.stats_table, "participants"]), classifier_stamp(classifier)
     saved = publish_once(
-        spark, f"{folder}/identifier", lambda path: train_identifier(spark, data_dir, classifier).save(path)
+        spark, f"{folder}/identifier", lambda path: train_identifier(spark, data_dir, classifier).save(path), recipe
     )
     return Identifier.load(spark, saved)
 
@@ -124,29 +71,35 @@ def train_identifier(
     return Identifier(model, fitted.features, fitted.cleaning, fitted.labels)
 
 
-def score_movement(identifier: Identifier, samples: DataFrame, key: str) -> DataFrame:
-    """Predict every bucket of each recording ``key``, summarising only the columns that the model uses."""
-    names = identifier.feature_names
-    channels = [channel for channel in MOVEMENT.channels if set(names) & set(statistic_columns([channel]))]
+def movement_summaries(identifier: Identifier, samples: DataFrame, key: str) -> DataFrame:
+    """The wide summaries of each recording ``key``, of just those columns, known or not, that the model uses."""
+    names, modality = identifier.feature_names, MOVEMENT.with_columns(samples.dtypes)
+    channels = [channel for channel in modality.channels if set(names) & set(statistic_columns([channel]))]
     vocabulary = {
         column: [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        for column in MOVEMENT.categories
+        for column in modality.categories
         for prefix in [count_column(column, "")]
     }
-    summary = summarise(bucketed_signals(samples, MOVEMENT, [key]), channels, MOVEMENT.categories)
-    return identifier.score(summary.wide(vocabulary, absent=None), SLOW, [key, "bucket_no"])
+    measured = samples.select(key, "seq", *map(sql_text.quoted, modality.columns))
+    summary = summarise(bucketed_signals(measured, modality, [key]), channels, modality.categories)
+    return summary.wide(vocabulary, absent=None)
 
 
-def _name_recordings(identifier: Identifier, predictions: DataFrame, key: str) -> DataFrame:
+def _with_extra_features(summaries: DataFrame, extras: DataFrame, names: list[str]) -> DataFrame:
+    """Add the features ``names`` from the long table of columns that only some files have."""
+    bucket = ["file_path", "bucket_no"]
+    values = extras.where(F.col("feature").isin(names)).groupBy(*bucket).agg(
+        F.expr("map_from_entries(collect_list(struct(feature, struct(num_value, text_value)))) AS _extras")
+    )
+    kinds = {name: "text_value" if name.endswith("_mode") else "num_value" for name in names}
+    columns = (f"_extras[{sql_text.text(name)}].{kind} AS {sql_text.quoted(name)}" for name, kind in kinds.items())
+    return summaries.join(values, bucket, "left").selectExpr("* EXCEPT (_extras)", *columns)
+
+
+def _name_recordings(identifier: Identifier, scored: DataFrame, key: str, output: str) -> DataFrame:
+    with new_output(scored.sparkSession, "predictions", output) as folder:
+        predictions = write_table(scored, f"{folder}/predictions")
     recording = [key, "subject"]
     names = identifier.labels.selectExpr("label AS prediction", "subject AS predicted_subject")
     winners = majority(count_votes(predictions, recording), recording).join(names, "prediction")
     return winners.select(*recording, "buckets", "predicted_subject", "votes")
-
-
-def _stored_vectors(cleaned: DataFrame) -> DataFrame:
-    features = [name for name in cleaned.columns if name not in _CLEANED_KEYS]
-    vectors = spread(assemble(cleaned, features, _CLEANED_KEYS), cleaned.count(), "recording_id", "bucket_no")
-    split = temporal_split(cleaned, test_minutes=None)
-    numbered = vectors.withColumns({"split": split, "row_id": F.monotonically_increasing_id()})
-    return materialise(numbered, "bucket-vectors", ["split"])

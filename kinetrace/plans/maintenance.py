@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.buckets import STUDY_BUCKETS
+from kinetrace.functions.buckets import STUDY_BUCKETS, is_timed
+from kinetrace.functions.paths import is_recording
 from kinetrace.operators.frames import lookup_side, union_all
 from kinetrace.operators.parsing import parse_lines, typed_samples, without_source_text
 from kinetrace.operators.portions import planned_portions
@@ -30,11 +31,16 @@ def upsert_uploaded_recordings(
     """Apply the uploads in order of arrival to a stored feature table, and return that table.
 
     A newer version replaces all rows of its path. An older one that arrives late changes nothing.
+    A later run into the same ``output`` applies the uploads that have arrived since.
     """
     log = BatchLog(spark, output_folder(spark, "uploaded-features", output))
-    uploads = read_table(spark, data_dir, "uploads")
+    uploads, is_rerun = read_table(spark, data_dir, "uploads"), bool(log.committed())
     for number, arrived in enumerate(planned_portions(uploads, F.col("upload_id"), batches, log.folder)):
         log.apply(number, partial(upsert_uploads, uploads=uploads.where(arrived)))
+    if is_rerun:
+        unseen = uploads.where(is_recording(F.col("file_path"))).join(log.read("uploads"), "upload_id", "left_anti")
+        if not unseen.isEmpty():
+            log.append(partial(upsert_uploads, uploads=unseen))
     return current_rows(log, "features")
 
 
@@ -52,13 +58,21 @@ def upsert_uploads(batch: Batch, uploads: DataFrame) -> None:
 
 
 def merge_late_packets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the traffic features without the late packets, merge those in, and return the table."""
+    """Store the traffic features without the late packets, merge those in, and return the table.
+
+    A later run into the same ``output`` merges the packets that have arrived since.
+    """
     log = BatchLog(spark, output_folder(spark, "merged-traffic-features", output))
-    recordings = accepted_recordings(spark, data_dir, TRAFFIC)
+    recordings, is_rerun = accepted_recordings(spark, data_dir, TRAFFIC), bool(log.committed())
     packets = materialise(flag_late_rows(read_samples(spark, data_dir, TRAFFIC)), "flagged-packets", ["late"])
     for number, late in enumerate((False, True)):
         arrived = packets.where(F.col("late") == late)
         log.apply(number, partial(merge_packets, packets=arrived, recordings=recordings))
+    if is_rerun:
+        usable = packets.where(is_timed() & (F.col("time_s") < STUDY_BUCKETS.end_s))
+        unseen = usable.join(log.read("samples"), ["recording_id", "seq"], "left_anti")
+        if not unseen.isEmpty():
+            log.append(partial(merge_packets, packets=unseen, recordings=recordings))
     return log.latest("features", BUCKET)
 
 
@@ -101,11 +115,21 @@ class FeatureBuild:
         batch.write("features", movement_statistics(self._samples.where(chosen), self._recordings.where(chosen)))
 
     def finish(self) -> DataFrame:
-        """Build and commit every portion that is not committed yet; return the stored table."""
-        numbers = range(len(self._portions))
+        """Build every portion that is not committed yet, then any recordings added since; return the table."""
+        numbers, is_restart = range(len(self._portions)), bool(self.log.committed())
         map_concurrently(self.log.spark, lambda number: self.log.apply(number, self.write_portion), numbers)
+        if is_restart:
+            self._add_new_recordings()
         return self.log.read("features").drop("batch_no")
 
+    def _add_new_recordings(self) -> None:
+        built = self.log.read("features").select("recording_id").distinct()
+        lacking = lookup_side(self._recordings.join(built, "recording_id", "left_anti"), "new-recordings")
+        samples = self._samples.join(lacking, "recording_id", "left_semi")
+        timed = samples.where(is_timed()).withColumn("bucket_no", STUDY_BUCKETS.number())
+        if not timed.where(STUDY_BUCKETS.inside()).isEmpty():
+            self.log.append(lambda batch: batch.write("features", movement_statistics(samples, lacking)))
+
 
 def resume_feature_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a movement feature build half-way, restart it, return the table.

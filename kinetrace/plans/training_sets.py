@@ -13,7 +13,7 @@ from kinetrace.operators.matrices import map_matrix
 from kinetrace.operators.splits import SPLITS, TRAIN, TrainingSet, assemble, spread, temporal_split
 from kinetrace.plans.cleaning import FittedStats, labelled_rows
 from kinetrace.plans.profiles import numeric_features
-from kinetrace.sources.storage import output_folder
+from kinetrace.sources.storage import new_output
 from kinetrace.sources.tables import read_stats, read_table
 from kinetrace.study import FAST, GAMES, MOVEMENT, TRAFFIC, Modality
 
@@ -31,8 +31,8 @@ def store_training_set(fitted: FittedStats, output: str | None = None) -> Traini
     """Write the training set by split, so that every fit reads just the rows it needs."""
     vectors = training_set(fitted)
     rows = spread(vectors.rows, sum(map(fitted.cleaning.row_count, GAMES)), "row_id")
-    folder = output_folder(rows.sparkSession, "training-set", output)
-    return TrainingSet(rows, vectors.feature_names).save(folder)
+    with new_output(rows.sparkSession, "training-set", output) as folder:
+        return TrainingSet(rows, vectors.feature_names).save(folder)
 
 
 def prepare_training_set(
@@ -88,13 +88,14 @@ def scale_on_train_only(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes the fit as ``scaling`` and applies the stored copy to all splits, without clipping.
     """
-    folder = f"{output_folder(spark, 'train-scaling', output)}/scaling"
     stats = read_stats(spark, data_dir, TRAFFIC).where(F.col("game").isin(*GAMES))
     rows = labelled_rows(stats, subject_labels(read_table(spark, data_dir, "participants")))
     rows = rows.withColumn("split", temporal_split(rows))
-    Cleaning.fit(rows.where(F.col("split") == TRAIN), F.lit(TRAIN), numeric_features(stats)).save(folder)
+    fit = Cleaning.fit(rows.where(F.col("split") == TRAIN), F.lit(TRAIN), numeric_features(stats))
+    with new_output(spark, "train-scaling", output) as folder:
+        fit.save(f"{folder}/scaling")
 
-    scaling = Cleaning.load(spark, folder)
+    scaling = Cleaning.load(spark, f"{folder}/scaling")
     ranges = scaling.profile().withColumnRenamed("column_name", "feature")
     return (
         finite_values(rows, ["row_id", "split"], scaling.kept(TRAIN))

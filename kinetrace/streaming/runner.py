@@ -58,13 +58,21 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
 def replay(rows: DataFrame, arrival: Column, folder: str, *sinks: Sink, deliveries: int = 3) -> None:
     """Deliver ``rows`` to the inbox of ``folder`` in order of ``arrival``, a portion at a time.
 
-    After each delivery the sinks resume from their checkpoints, catch up and stop.
+    After each delivery the sinks resume from their checkpoints, catch up and stop. If the inbox was
+    filled by an earlier run, the rows that it lacks follow as one more delivery.
     """
+    spark, inbox = rows.sparkSession, f"{folder}/inbox"
+    is_rerun = bool(list_names(spark, inbox))
     for number, portion in enumerate(planned_portions(rows, arrival, deliveries, folder)):
-        delivery = f"{folder}/inbox/delivery-{number}"
-        if not list_names(rows.sparkSession, delivery):
+        delivery = f"{inbox}/delivery-{number}"
+        if not list_names(spark, delivery):
             write_atomically(rows.where(portion), delivery, f"{folder}/_staging")
         catch_up(*sinks)
+    if is_rerun:
+        unseen = rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+        if unseen.count():
+            write_atomically(unseen, f"{inbox}/delivery-{len(list_names(spark, inbox))}", f"{folder}/_staging")
+            catch_up(*sinks)
 
 
 def catch_up(*sinks: Sink) -> None:

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from kinetrace.sources.tables import SCHEMAS
@@ -23,6 +24,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def study_with(study: str, folder: Path, table: str, condition: str) -> str:
+    """Fill ``folder`` with the tables of ``study``, but of ``table`` only the rows that meet ``condition``."""
+    for name in TABLES:
+        rows = run_sql(f"FROM {name} WHERE {condition if name == table else 'true'}", study)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

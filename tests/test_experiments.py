@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kinetrace.models.lineup import CLASSIFIERS, load_model
+from kinetrace.models.lineup import CLASSIFIERS, fit_classifier, load_model
 from kinetrace.operators.frames import local_table
 from kinetrace.operators.metrics import confusion_matrix, count_outcomes, metrics
-from kinetrace.plans import ablation, comparison, curves, evaluation
+from kinetrace.plans import ablation, classifiers, comparison, curves, evaluation
 from kinetrace.plans.catalog_sql import ACCEPTED_FILES_SQL
-from kinetrace.study import POSE_COLUMNS
+from kinetrace.plans.training_sets import prepare_training_set
+from kinetrace.study import POSE_COLUMNS, TRAFFIC
 from tests import brute_force
 from tests.brute_force import Vectors, accuracy, ranked_votes
 from tests.odd_study import PARTICIPANTS
@@ -111,26 +112,62 @@ def test_the_comparison_saves_models_that_reproduce_its_leaderboard(spark, study
     assert board[board.is_best].model.tolist() == [best.model]
 
     for row in board.itertuples():
-        model = load_model(spark, f"{tmp_path}/models/{row.model}")
+        model = load_model(spark, f"{tmp_path}/v00001/models/{row.model}")
         scored = model.score(vectors.split("test")).toPandas()
         assert accuracy(scored, "test") == pytest.approx(row.accuracy_test)
         assert -np.log(scored.p_label).mean() == pytest.approx(row.log_loss_test)
         probabilities = model.with_probabilities(vectors.split("test")).toArrow()["probability"].to_pylist()
         np.testing.assert_allclose(np.sum(probabilities, axis=1), 1)
 
-    assert pd.read_parquet(tmp_path / "leaderboard").accuracy_test.is_monotonic_increasing
-    assert set(pd.read_parquet(tmp_path / "top_features").feature) == set(vectors.feature_names)
-    cells = pd.read_parquet(tmp_path / "confusion_matrices").query("split == 'fast'")
+    assert pd.read_parquet(tmp_path / "v00001" / "leaderboard").accuracy_test.is_monotonic_increasing
+    assert set(pd.read_parquet(tmp_path / "v00001" / "top_features").feature) == set(vectors.feature_names)
+    cells = pd.read_parquet(tmp_path / "v00001" / "confusion_matrices").query("split == 'fast'")
     assert cells.query("label == prediction").row_count.sum() / cells.row_count.sum() == best.accuracy_fast
 
 
+@pytest.mark.parametrize(
+    ("job", "fixture"),
+    [
+        (comparison.compare_movement_classifiers, "movement_vectors"),
+        (comparison.compare_traffic_classifiers, "traffic_vectors"),
+    ],
+)
+def test_each_comparison_ranks_all_models_on_its_own_modality(spark, study, request, job, fixture):
+    vectors, board = request.getfixturevalue(fixture), job(spark, study).toPandas().set_index("model")
+    assert set(board.index) == set(CLASSIFIERS) and set(board.feature_count) == {vectors.x.shape[1]}
+    assert board[board.is_best].accuracy_test.item() == board.accuracy_test.max() > 0.7
+    for name in comparison.DETERMINISTIC:
+        scored = vectors.score(getattr(brute_force, name))
+        assert (board.accuracy_test[name], board.accuracy_fast[name]) == accuracies(scored)
+
+
+@pytest.mark.parametrize(
+    ("job", "fixture", "formula", "tolerance"),
+    [
+        (classifiers.classify_linear_discriminant, "movement_vectors", brute_force.linear_discriminant, 1e-7),
+        (classifiers.classify_quadratic_discriminant, "traffic_vectors", brute_force.quadratic_discriminant, 1e-7),
+        (classifiers.classify_logistic_regression, "movement_vectors", brute_force.logistic_regression, 0.005),
+    ],
+)
+def test_classifier_jobs_score_their_own_modality(spark, study, request, job, fixture, formula, tolerance):
+    found = job(spark, study).toPandas().sort_values("row_id")
+    expected = request.getfixturevalue(fixture).score(formula).query("split != 'unused'")
+    columns = ["prediction", "p_prediction", "p_label"]
+    np.testing.assert_allclose(found[columns], expected[columns], rtol=tolerance)
+
+
+def test_without_a_split_every_importance_is_zero(spark, movement_set):
+    model = fit_classifier("extra_trees", movement_set.split("train").where("label = 0"))
+    assert set(rows_of(evaluation.most_important_features(spark, [model], ["b", "a"]))) == {(1, "a", 0), (2, "b", 0)}
+
+
 def test_the_best_deterministic_model_is_ranked_and_saved(spark, study, traffic_set, traffic_vectors, tmp_path):
     board = comparison.select_best_model(spark, study, str(tmp_path)).toPandas()
     for row in board.itertuples():
         scored = traffic_vectors.score(getattr(brute_force, row.model))
         assert (row.accuracy_test, row.accuracy_fast) == accuracies(scored)
     assert board.sort_values(["accuracy_test", "model_no"]).place.tolist() == [1, 2, 3, 4, 5]
-    scored = load_model(spark, f"{tmp_path}/best_model").score(traffic_set.rows).toPandas()
+    scored = load_model(spark, f"{tmp_path}/v00001/best_model").score(traffic_set.rows).toPandas()
     assert accuracy(scored, "test") == board.accuracy_test.max()
 
 
@@ -173,6 +210,19 @@ def test_curves_reach_a_useful_accuracy_on_the_supplied_tables(spark, supplied,
     assert curve[-1][-2] > 0.85
 
 
+def test_the_movement_duration_curve_passes_through_the_usual_fit(spark, study, movement_set):
+    train_rows, _, _, *scores = evaluation.holdout_trial(movement_set, "extra_trees")
+    assert rows_of(curves.movement_duration_curve(spark, study))[7] == (480, train_rows, False, *scores)
+
+
+def test_the_traffic_cohort_curve_equals_a_single_fit(spark, supplied):
+    data_dir = str(supplied / "sf0.01")
+    vectors = prepare_training_set(spark, data_dir, TRAFFIC)
+    cohort = [label for (label,) in rows_of(vectors.split("train").select("label").distinct())[:6]]
+    expected = evaluation.holdout_trial(vectors.where(vectors.rows.label.isin(cohort)), "extra_trees")
+    assert rows_of(curves.traffic_cohort_curve(spark, data_dir))[1] == (6, *expected) and expected[-2] >= 0.3
+
+
 def test_bucket_widths(spark, study):
     samples = run_sql(
         f"""SELECT DISTINCT * EXCLUDE (logged_at, enrolled_at) FROM movement_samples

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kinetrace.operators.metrics import split_accuracies
 from kinetrace.operators.posture import posture_fingerprints
 from kinetrace.plans import identification
 from kinetrace.plans.features_sql import CATEGORY_COUNTS_SQL, CATEGORY_MODES_SQL, MOVEMENT_FEATURES_SQL
@@ -17,35 +16,10 @@ from kinetrace.plans.sessions_sql import SESSION_BUCKETS_SQL
 from kinetrace.sources.tables import read_samples
 from kinetrace.study import MOVEMENT, POSE_COLUMNS
 from tests import brute_force
-from tests.odd_study import PARTICIPANTS, PILOT
+from tests.odd_study import PARTICIPANTS, PLAYERS
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-def test_the_whole_movement_study(spark, study, tmp_path):
-    predictions = identification.identify_from_raw_movement(spark, study, str(tmp_path))
-    buckets = f"""
-        SELECT DISTINCT recording_id, bucket_no FROM ({MOVEMENT_FEATURES_SQL}) JOIN participants USING (subject)"""
-    assert_same_rows(predictions.select("recording_id", "bucket_no"), run_sql(buckets, study))
-    assert predictions.where("split <> 'fast' AND (split = 'train') <> (bucket_no < 48)").isEmpty()
-    assert split_accuracies(predictions)["test"] > 0.95
-    assert set(pd.read_parquet(tmp_path / "cleaned" / "v00001" / "quarantine").subject) == {PILOT, None}
-
-
-def test_a_restarted_study_reuses_its_finished_stages(spark, study, tmp_path):
-    def crash(train):
-        raise RuntimeError("lost the cluster")
-
-    features = ["size_mean", "size_max", "direction_count_ul"]
-    with pytest.raises(RuntimeError):
-        identification.run_study(spark, study, identification.TRAFFIC, features, str(tmp_path), crash)
-    finished = set(tmp_path.rglob("*.parquet"))
-
-    # The restart names a folder without tables, so it can only succeed from the stored stages.
-    predictions = identification.identify_from_raw_traffic(spark, str(tmp_path / "nothing"), str(tmp_path))
-    assert split_accuracies(predictions)["test"] > 0.9
-    assert finished < set(tmp_path.rglob("*.parquet"))
-
-
 def test_new_recordings_are_scored_with_the_slow_game_fit(spark, study, movement_set, movement_vectors):
     bucket = ["recording_id", "bucket_no"]
     long = run_sql(MOVEMENT_FEATURES_SQL, study).to_pandas()
@@ -91,6 +65,25 @@ def test_an_upload_is_identified_like_the_same_recording_in_the_sample_table(spa
     assert uploaded == sorted((files.file_path[key], *rest) for key, *rest in stored)
 
 
+def test_a_column_of_the_uploads_alone_reaches_the_model(spark, study, tmp_path):
+    # Made up for the test: two people who differ only in the charge of their battery.
+    def file(charge):
+        lines = (",".join(map(str, [time, *[0] * 18, charge + time % 7])) for time in range(0, 600, 4))
+        return "\n".join([",".join([*MOVEMENT.required, "battery_pct"]), *lines])
+
+    paths = [f"{subject}/a_slow_movement.csv" for subject in PLAYERS[:2]]
+    columns = {"upload_id": [1, 2], "file_path": paths, "uploaded_at": pd.Timestamp(0, tz="UTC")}
+    pd.DataFrame({**columns, "csv_text": [file(20), file(80)]}).to_parquet(tmp_path / "uploads.parquet", coerce_timestamps="us")
+    stats = [
+        (row, "slow", f"./store/raw/a/{PLAYERS[row % 2]}", row // 4 + 1, 22 + 60 * (row % 2) + row % 3 / 2) for row in range(40)
+    ]
+    names = ["row_id", "game", "id_path", "time_interval", "battery_pct_mean"]
+    pd.DataFrame(stats, columns=names).to_parquet(tmp_path / "movement_stats.parquet")
+    (tmp_path / "participants.parquet").symlink_to(f"{study}/participants.parquet")
+    found = identification.identify_uploaded_recordings(spark, str(tmp_path))
+    assert rows_of(found, "subject", "predicted_subject", "votes") == sorted((one, one, 60) for one in PLAYERS[:2])
+
+
 def test_modalities_are_compared_on_the_same_buckets(spark, study):
     shared = f"""
         SELECT count(*) FILTER (game = 'slow' AND bucket_no < 48) AS train,
@@ -108,6 +101,13 @@ def test_fingerprints_ignore_where_the_wearer_stands_and_how_angles_wrap(spark,
     assert_same_rows(posture_fingerprints(moved), posture_fingerprints(samples))
 
 
+@pytest.mark.parametrize("minutes", [29_000_000, -100])
+def test_fingerprints_keep_their_minutes_on_any_clock(spark, study, minutes):
+    samples = read_samples(spark, study, MOVEMENT).where("time_s < 1000")
+    shifted = posture_fingerprints(samples.withColumn("time_s", F.col("time_s") + 60 * minutes))
+    assert_same_rows(shifted.withColumn("minute_no", F.col("minute_no") - minutes), posture_fingerprints(samples))
+
+
 def test_fingerprints_survive_another_game_another_speed_and_corruption(spark, supplied, tmp_path):
     source = supplied / "sf0.01"
     files = pd.read_parquet(source / "corpus_files.parquet")

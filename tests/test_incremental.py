@@ -16,7 +16,7 @@ from kinetrace.sources.tables import read_samples, read_stats, read_table
 from kinetrace.streaming import recordings, recordings_sql, summaries, summaries_sql
 from kinetrace.streaming.runner import Sink, catch_up, read_inbox, replay
 from kinetrace.study import MOVEMENT, TRAFFIC
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, study_with
 
 
 def deliver(rows, folder, sink, *conditions):
@@ -126,3 +126,18 @@ def test_a_resumed_build_keeps_its_portions_and_writes_nothing_twice(spark, stud
     files = set(tmp_path.rglob("*"))
     maintenance.resume_feature_build(spark, study, str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "earlier", "expected"),
+    [
+        (maintenance.upsert_uploaded_recordings, "uploads", "upload_id < 107", maintenance_sql.UPLOADED_FEATURES_SQL),
+        (maintenance.merge_late_packets, "traffic_packets", "recording_id < 6", maintenance_sql.MERGED_TRAFFIC_FEATURES_SQL),
+        (maintenance.resume_feature_build, "corpus_files", "file_id < 6", features_sql.MOVEMENT_FEATURES_SQL),
+        (recordings.stream_traffic_buckets, "traffic_packets", "seq < 300", recordings_sql.TRAFFIC_BUCKETS_SQL),
+    ],
+    ids=["uploads", "packets", "recordings", "stream"],
+)
+def test_a_later_run_picks_up_what_has_arrived_since(spark, study, tmp_path, job, table, earlier, expected):
+    job(spark, study_with(study, tmp_path, table, earlier), f"{tmp_path}/out")
+    assert_same_rows(job(spark, study, f"{tmp_path}/out"), run_sql(expected, study))
