@@ -103,7 +103,7 @@ def fit_gradient_boosting(
             sums = blocks.sum(_gradient_histograms(growing, trees[applied:finished], drawn, shifts))
             ends = np.cumsum([class_count << level for _, level in growing])
             for (stage, level), histograms in zip(growing, np.split(sums, ends[:-1], axis=2)):
-                _deepen(stage, level, histograms, drawn, shifts, learning_rate, gains)
+                gains[drawn] += _deepen(stage, level, histograms, drawn, shifts, learning_rate)
     return GradientBoostingModel(train.labels, cuts, gains, *stacked)
 
 
@@ -115,7 +115,9 @@ def _with_scores_of(stages: list[Stage]):
     return lambda bins, classes, scores: (bins, classes, _add_stages(scores, stages, bins))
 
 
-def _gradient_histograms(growing: list[tuple[Stage, int]], unapplied: list[Stage], drawn: np.ndarray, shifts: np.ndarray):
+def _gradient_histograms(
+    growing: list[tuple[Stage, int]], unapplied: list[Stage], drawn: np.ndarray, shifts: np.ndarray
+):
     """The measure of a block: gradient and curvature by drawn feature, deepest node and cell of bins."""
 
     def measure(bins: np.ndarray, classes: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -137,9 +139,9 @@ def _gradient_histograms(growing: list[tuple[Stage, int]], unapplied: list[Stage
 
 
 def _deepen(
-    stage: Stage, level: int, histograms: np.ndarray, drawn: np.ndarray, shifts: np.ndarray, rate: float, gains: np.ndarray
-) -> None:
-    """Split each node of ``level`` at its best threshold if that lowers the loss, and set Newton values below."""
+    stage: Stage, level: int, histograms: np.ndarray, drawn: np.ndarray, shifts: np.ndarray, rate: float
+) -> np.ndarray:
+    """Split each node of ``level`` where that lowers the loss, set Newton values, and return the gains."""
     sides = np.zeros((2, histograms.shape[2], 2))
     sides[..., 0] = histograms[:, 0].sum(axis=2)
     heavy = np.flatnonzero(sides[1, :, 0] >= 2 * _MIN_LEAF_CURVATURE)
@@ -159,8 +161,8 @@ def _deepen(
     nodes = class_no, place + (1 << level)
     stage.features[nodes] = drawn[slot]
     stage.thresholds[nodes] = np.minimum((cell + 1) * _THRESHOLD_STEP - shifts[slot], MAX_BINS) - 1
-    np.add.at(gains, drawn[slot], gain[splits, best])
 
     sides[:, heavy[splits]] = np.stack([left[:, splits, best], right[:, splits, best]], axis=2)
     values = (-rate * sides[0] / (sides[1] + _LEAF_PENALTY)).reshape(len(stage.values), -1)
     stage.values[:] = values.repeat(stage.values.shape[1] // values.shape[1], axis=1)
+    return np.bincount(slot, gain[splits, best], len(drawn))

@@ -92,7 +92,8 @@ class Summary:
     def vocabulary_of(self, packed: DataFrame) -> Vocabulary:
         """The slugs that occur in rows from ``packed``."""
         names = f"{sql_text.texts(self.categories)}[pos] AS column_name"
-        return fit_vocabulary(packed.select(F.posexplode("_counts")).selectExpr(names, "explode(map_keys(col)) AS slug"))
+        counts = packed.select(F.posexplode("_counts"))
+        return fit_vocabulary(counts.selectExpr(names, "explode(map_keys(col)) AS slug"))
 
     def wide(self, vocabulary: Vocabulary, absent: int | None = 0, packed: DataFrame | None = None) -> DataFrame:
         """A row per bucket with ``CHANNEL_STATISTIC``, ``COLUMN_mode`` and the ``count_columns``.

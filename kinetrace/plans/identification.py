@@ -50,7 +50,8 @@ def identify_uploaded_recordings(spark: SparkSession, data_dir: str, output: str
     if lacking := sorted(set(identifier.feature_names) - set(summaries.columns)):
         summaries = _with_extra_features(summaries, summarise_extra_columns(spark, data_dir), lacking)
     scored = identifier.score(summaries, SLOW, ["file_path", "bucket_no"])
-    return _name_recordings(identifier, scored.withColumn("subject", subject_of(F.col("file_path"))), "file_path", folder)
+    described = scored.withColumn("subject", subject_of(F.col("file_path")))
+    return _name_recordings(identifier, described, "file_path", folder)
 
 
 def stored_identifier(spark: SparkSession, data_dir: str, classifier: Classifier | str, folder: str) -> Identifier:

@@ -106,7 +106,8 @@ def _as_lines(table: DataFrame, sparse: Mapping[str, str | None]) -> DataFrame:
                 yield pa.record_batch({"line": [f"{start},{line_of(entries)}"]})
 
     start = F.to_csv(F.struct(*map(quoted, dense)), _CSV_OPTIONS).alias("start")
-    return table.select(start, "cells").mapInArrow(lines, "line string").toDF(",".join(map(_csv_cell, [*dense, *sparse])))
+    header = ",".join(map(_csv_cell, [*dense, *sparse]))
+    return table.select(start, "cells").mapInArrow(lines, "line string").toDF(header)
 
 
 def _csv_cell(value: str | None) -> str:

@@ -102,7 +102,7 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; none if it does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     return [status.getPath().getName() for status in system.listStatus(path)]
@@ -112,33 +112,34 @@ def write_atomically(rows: DataFrame, path: str, staging_folder: str) -> None:
     """Store a new table whose files all appear at once, as a file stream needs them to."""
     staged = f"{staging_folder}/{uuid.uuid4().hex}"
     rows.write.parquet(staged)
-    system, source = _locate(rows.sparkSession, staged)
-    if not system.rename(source, _locate(rows.sparkSession, path)[1]):
+    system, source = locate(rows.sparkSession, staged)
+    if not system.rename(source, locate(rows.sparkSession, path)[1]):
         raise OSError(f"Could not put {staged} in place as {path}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` unless it exists."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
 
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     system.create(path).close()
 
 
 def qualified_uri(spark: SparkSession, folder: str) -> str:
     """``folder`` as an escaped URI, with the scheme and host that Spark would give it."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in list_names(spark, folder) if _VERSION.fullmatch(name)]
-
-
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if _VERSION.fullmatch(name)]

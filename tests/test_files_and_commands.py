@@ -63,9 +63,10 @@ def test_no_name_or_depth_hides_a_recording(spark, tmp_path):
     paths += [f"visits/{visit}/deep/t_fast_traffic.csv" for visit in range(120)]
     for path in paths:
         write_file(tmp_path / path, capture)
-    (tmp_path / "z_slow_traffic.csv.gz").write_bytes(gzip.compress(capture.encode()))
+    paths.append("z_slow_traffic.csv.gz")
+    (tmp_path / paths[-1]).write_bytes(gzip.compress(capture.encode()))
     found = ingest.build_feature_tables(spark, str(tmp_path)).where("feature = 'size_mean'")
-    assert rows_of(found, "file_path", "num_value") == [(path, 100) for path in sorted([*paths, "z_slow_traffic.csv.gz"])]
+    assert rows_of(found, "file_path", "num_value") == [(path, 100) for path in sorted(paths)]
 
 
 def test_free_text_columns_get_every_count(spark, tmp_path):

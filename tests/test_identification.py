@@ -73,9 +73,11 @@ def test_a_column_of_the_uploads_alone_reaches_the_model(spark, study, tmp_path)
 
     paths = [f"{subject}/a_slow_movement.csv" for subject in PLAYERS[:2]]
     columns = {"upload_id": [1, 2], "file_path": paths, "uploaded_at": pd.Timestamp(0, tz="UTC")}
-    pd.DataFrame({**columns, "csv_text": [file(20), file(80)]}).to_parquet(tmp_path / "uploads.parquet", coerce_timestamps="us")
+    uploads = pd.DataFrame({**columns, "csv_text": [file(20), file(80)]})
+    uploads.to_parquet(tmp_path / "uploads.parquet", coerce_timestamps="us")
     stats = [
-        (row, "slow", f"./store/raw/a/{PLAYERS[row % 2]}", row // 4 + 1, 22 + 60 * (row % 2) + row % 3 / 2) for row in range(40)
+        (row, "slow", f"./store/raw/a/{PLAYERS[row % 2]}", row // 4 + 1, 22 + 60 * (row % 2) + row % 3 / 2)
+        for row in range(40)
     ]
     names = ["row_id", "game", "id_path", "time_interval", "battery_pct_mean"]
     pd.DataFrame(stats, columns=names).to_parquet(tmp_path / "movement_stats.parquet")

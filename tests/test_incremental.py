@@ -132,7 +132,12 @@ def test_a_resumed_build_keeps_its_portions_and_writes_nothing_twice(spark, stud
     ("job", "table", "earlier", "expected"),
     [
         (maintenance.upsert_uploaded_recordings, "uploads", "upload_id < 107", maintenance_sql.UPLOADED_FEATURES_SQL),
-        (maintenance.merge_late_packets, "traffic_packets", "recording_id < 6", maintenance_sql.MERGED_TRAFFIC_FEATURES_SQL),
+        (
+            maintenance.merge_late_packets,
+            "traffic_packets",
+            "recording_id < 6",
+            maintenance_sql.MERGED_TRAFFIC_FEATURES_SQL,
+        ),
         (maintenance.resume_feature_build, "corpus_files", "file_id < 6", features_sql.MOVEMENT_FEATURES_SQL),
         (recordings.stream_traffic_buckets, "traffic_packets", "seq < 300", recordings_sql.TRAFFIC_BUCKETS_SQL),
     ],

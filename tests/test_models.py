@@ -218,7 +218,8 @@ def test_the_svm_reaches_the_minimum_of_the_hinge_objective(movement_set, moveme
     for cost in (0.025, 1.0):
         model = fit_kernel_svm(train, cost)
         mapped = fourier_features(movement_vectors.x[is_train], model.frequencies)
-        least = brute_force.hinge_objective(brute_force.soft_margin_weights(mapped, classes, cost), mapped, classes, cost)
+        exact = brute_force.soft_margin_weights(mapped, classes, cost)
+        least = brute_force.hinge_objective(exact, mapped, classes, cost)
         assert brute_force.hinge_objective(model.weights, mapped, classes, cost) == pytest.approx(least, rel=1e-3)
     with pytest.warns(RuntimeWarning, match="did not converge"):
         fit_kernel_svm(train, 1.0, max_passes=1)

@@ -93,9 +93,8 @@ def test_changed_data_or_a_changed_horizon_renews_the_results(spark, study, tmp_
 
 def test_further_columns_reach_the_saved_model_by_their_types(spark, study, tmp_path):
     # Made up for the test: nothing but a new sensor tells the participants apart.
-    packets = read_samples(spark, study, TRAFFIC).withColumns(
-        {"size": F.lit(60), "grip.force": F.expr("float(recording_id div 4 + seq % 5 / 50)"), "is on": F.expr("seq % 3 = 0")}
-    )
+    sensors = {"grip.force": F.expr("float(recording_id div 4 + seq % 5 / 50)"), "is on": F.expr("seq % 3 = 0")}
+    packets = read_samples(spark, study, TRAFFIC).withColumns({"size": F.lit(60), **sensors})
     found = run_study(spark, study, TRAFFIC, output=str(tmp_path), classifier="linear_discriminant", samples=packets)
     names = Identifier.load(spark, finished_stages(spark, str(tmp_path))["model"]).feature_names
     assert {"grip.force_p50", "is on_mode", "is on_count_true", "protocol_count_udp"} <= set(names)
