@@ -20,10 +20,10 @@ from kinetrace.models.binning import MAX_BINS, fit_cuts, to_bins
 from kinetrace.models.blocks import Blocks
 from kinetrace.operators.matrices import row_ranges
 
-# A pass tries every sixteenth threshold of a few features, starting at a random one.
-_THRESHOLD_STEP = 16
+# A pass tries every 64th threshold of some features, starting at a random one.
+_THRESHOLD_STEP = 64
 _CELLS = MAX_BINS // _THRESHOLD_STEP + 1
-_MIN_FEATURES = 6
+_MIN_FEATURES = 10
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
 _STAGES_PER_UPDATE = 5
@@ -86,7 +86,7 @@ def fit_gradient_boosting(
     stacked = np.zeros(shape, np.intp), np.full(shape, MAX_BINS - 1, np.uint8), np.zeros(shape, np.float32)
     trees = list(map(Stage, *stacked))
     random = np.random.default_rng(SEED)
-    gains, applied = np.zeros(train.feature_count), 0
+    (gains, gain_shares, tries), applied = np.zeros((3, train.feature_count)), 0
 
     def prepare(features: np.ndarray, classes: np.ndarray):
         return to_bins(features, cuts), classes, np.zeros((class_count, len(classes)), np.float32)
@@ -98,15 +98,24 @@ def fit_gradient_boosting(
                 blocks.update(_with_scores_of(trees[applied:finished]))
                 applied = finished
             growing = [(trees[number], pass_no - number) for number in range(finished, min(pass_no + 1, stages))]
-            drawn = random.permutation(train.feature_count)[: max(math.isqrt(train.feature_count), _MIN_FEATURES)]
+            drawn = _draw_features(random, gain_shares, tries)
             shifts = random.integers(_THRESHOLD_STEP, size=len(drawn))
             sums = blocks.sum(_gradient_histograms(growing, trees[applied:finished], drawn, shifts))
             ends = np.cumsum([class_count << level for _, level in growing])
             for (stage, level), histograms in zip(growing, np.split(sums, ends[:-1], axis=2)):
-                gains[drawn] += _deepen(stage, level, histograms, drawn, shifts, learning_rate)
+                gained = _deepen(stage, level, histograms, drawn, shifts, learning_rate)
+                gains[drawn] += gained
+                gain_shares[drawn] += shares(gained)
+                tries[drawn] += 1
     return GradientBoostingModel(train.labels, cuts, gains, *stacked)
 
 
+def _draw_features(random: np.random.Generator, gain_shares: np.ndarray, tries: np.ndarray) -> np.ndarray:
+    """The features of a pass: untried ones first, then others in proportion to what they have gained per try."""
+    waits = random.exponential(size=len(tries)) * tries / (gain_shares + 1e-3)
+    return waits.argsort(kind="stable")[: max(math.isqrt(len(tries)), _MIN_FEATURES)]
+
+
 def _add_stages(scores: np.ndarray, stages: list[Stage], bins: np.ndarray) -> np.ndarray:
     return sum((stage.scores(bins) for stage in stages), scores)
 
