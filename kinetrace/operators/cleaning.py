@@ -11,6 +11,7 @@ from kinetrace.functions.cells import as_category
 from kinetrace.operators.frames import collect_bounded, local_table, lookup_side, numeric_columns
 from kinetrace.operators.profiling import profile_columns
 from kinetrace.operators.ranking import sorted_codes
+from kinetrace.operators.skew import join_spread
 from kinetrace.session import run_concurrently
 from kinetrace.sources.storage import write_table
 
@@ -127,14 +128,14 @@ class Cleaning:
             "_scope", "_text", f"code AS {output}"
         )
         texts = rows.withColumn("_text", F.expr(_text_of(rows, feature)))
-        return texts.join(codes, ["_scope", "_text"], "left").drop("_text")
+        return _with_codes(texts, codes, ["_scope", "_text"])
 
 
 def encode_text(rows: DataFrame, column: str, output: str) -> DataFrame:
     """Add the rank of ``column`` among its distinct values, even if it has only one."""
     texts = rows.withColumn("_text", F.expr(_text_of(rows, column)))
     codes = sorted_codes(texts, [], "_text").withColumnRenamed("code", output)
-    return texts.join(codes, "_text", "left").drop("_text")
+    return _with_codes(texts, codes, ["_text"])
 
 
 def in_name_order(table: DataFrame) -> DataFrame:
@@ -142,6 +143,17 @@ def in_name_order(table: DataFrame) -> DataFrame:
     return table.selectExpr(*map(sql_text.quoted, sorted(table.columns)))
 
 
+def _with_codes(texts: DataFrame, codes: DataFrame, keys: list[str]) -> DataFrame:
+    """Codes that had to be stored are too many to broadcast, so the rows of common texts are dealt out."""
+    if codes.inputFiles():
+        return join_spread(texts, codes, keys, F.struct(*map(sql_text.quoted, _hashable(texts))), "left").drop("_text")
+    return texts.join(codes, keys, "left").drop("_text")
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def _by_scope(profile: DataFrame) -> dict[str, dict[str, Row]]:
     profiles: dict[str, dict[str, Row]] = {}
     for row in collect_bounded(profile, _MAX_PROFILE_ROWS, "pairs of scope and feature"):

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from kinetrace.functions import sql_text
-from kinetrace.session import MAX_BROADCAST_ROWS, map_concurrently, setting
+from kinetrace.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, map_concurrently, setting
 from kinetrace.sources.storage import materialise
 from kinetrace.study import MODALITIES, Modality
 
@@ -77,11 +77,11 @@ class Lookup(NamedTuple):
 
     @classmethod
     def of(cls, frame: DataFrame, name: str) -> "Lookup":
-        """Hold up to ``spark.kinetrace.maxBroadcastRows`` rows in memory, and store more as a table."""
+        """Hold a frame within the session's limits on broadcast rows and bytes in memory, and store a larger one."""
         spark = frame.sparkSession
         limit = setting(spark, MAX_BROADCAST_ROWS)
         head = frame.limit(limit + 1).toArrow()
-        if head.num_rows > limit:
+        if head.num_rows > limit or head.nbytes > setting(spark, MAX_BROADCAST_BYTES):
             return cls(materialise(frame, name), is_small=False)
         return cls(spark.createDataFrame(head, frame.schema), is_small=True)
 
