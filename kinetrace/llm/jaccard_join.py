@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.components import connected_components
 from kinetrace.llm.corpus import read_documents
-from kinetrace.llm.joins import drop_documents, join_spread, store
+from kinetrace.llm.joins import drop_documents, join_spread, keep_documents, store
 from kinetrace.llm.shingle_sets import BLOCK_BYTES, ordered_shingle_sets
 
 # The entries of one shingle are compared in tiles of about this many by this many.
@@ -66,7 +66,7 @@ class PrefixIndex:
 
     def links(self) -> DataFrame:
         """Every link between originals: ``doc_id``, the larger ``other_id`` and their ``similarity``."""
-        listed, _, _ = _open_lists(self.entries.withColumn("component", F.col("doc_id")))
+        listed, _, _ = _open_lists(self.entries)
         return self._verify(_all_candidates(listed)).where("similarity IS NOT NULL")
 
     def components(self) -> DataFrame:
@@ -77,13 +77,10 @@ class PrefixIndex:
         left. Then all candidates that still lie in different components are verified, which loses no
         connection. Rows that share an id are one node, and a row without an id has no component.
         """
-        entries = self.entries.withColumn("component", F.col("doc_id"))
         tried = self.copies.limit(0).toDF("doc_id", "other_id")
         links, work_before = tried, None
-        while True:
-            listed, size, work = _open_lists(entries)
-            if not work:
-                break
+        listed, size, work = _open_lists(self.entries)
+        while work:
             is_last = work <= _COMPARISONS_PER_ENTRY * size or (work_before is not None and 2 * work > work_before)
             pairs = _all_candidates(listed) if is_last else _anchor_candidates(listed)
             pairs = pairs.join(tried, ["doc_id", "other_id"], "left_anti")
@@ -92,7 +89,7 @@ class PrefixIndex:
             if is_last:
                 break
             links, tried, work_before = connected_components(links), tried.union(verdicts.drop("similarity")), work
-            entries = _with_component(listed.select(*_ENTRY), links, "component")
+            listed, size, work = _open_lists(listed.select(*_ENTRY), links)
         roots = connected_components(links.union(self.copies))
         return _with_component(self.sets.select("doc_id", "n_shingles"), roots, "component_id")
 
@@ -100,6 +97,8 @@ class PrefixIndex:
         """Store the pairs with their ``similarity``, which is null below the threshold."""
         pairs, threshold = store(pairs, "candidates"), self.threshold
         sets = self.sets.where(F.size("shared") > 0).select("doc_id", "n_shingles", "shared")
+        involved = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+        sets = store(keep_documents(sets, involved), "candidate-sets")
         first = join_spread(pairs, sets, ["doc_id"], "other_id")
         others = sets.toDF("other_id", "other_size", "other_shared")
         both = join_spread(first, others, ["other_id"], "doc_id", sizes=pairs.groupBy("other_id").count())
@@ -158,23 +157,28 @@ def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     return rooted.withColumn(name, F.coalesce(name, "doc_id"))
 
 
-def _open_lists(entries: DataFrame) -> tuple[DataFrame, int, float]:
+def _open_lists(entries: DataFrame, roots: DataFrame | None = None) -> tuple[DataFrame, int, float]:
     """The entries of shingles that span components, with facts on their shingle; their number; their comparisons.
 
     A shingle's ``outsiders`` are its entries outside its largest component. Any pair worth a look has one.
     """
     anchor = ("doc_id", "size", "reach", "component")
-    cells = entries.groupBy("shingle", F.col("component").alias("cell")).agg(
-        F.count("*").alias("members"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-        F.max("rank").alias("rank"),
-        *(F.max_by(name, "rank").alias(name) for name in anchor),
-    )
+    if roots is None:
+        entries = entries.withColumn("component", F.col("doc_id"))
+        cells = entries.selectExpr("*", "1 AS members", "size AS least_size", "reach AS most_reach")
+    else:
+        entries = _with_component(entries, roots, "component")
+        cells = entries.groupBy("shingle", "component").agg(
+            F.count("*").alias("members"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+            F.max("rank").alias("rank"),
+            *(F.max_by(name, "rank").alias(name) for name in anchor[:-1]),
+        )
     lists = cells.groupBy("shingle").agg(
         F.sum("members").alias("count"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.max_by("cell", "members").alias("largest"),
+        F.max_by("component", "members").alias("largest"),
         F.min("least_size").alias("least_size"),
         F.max("most_reach").alias("most_reach"),
         F.max("rank").alias("other_rank"),

@@ -50,7 +50,17 @@ def join_spread(
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Few ids are broadcast, so that no text moves."""
-    ids = store(unwanted.select("doc_id"), "unwanted-ids")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``."""
+    return _filter_by_id(docs, unwanted, "left_anti")
+
+
+def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``."""
+    return _filter_by_id(docs, wanted, "left_semi")
+
+
+def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Ids that turn out to be few are broadcast, so that the documents stay where they are."""
+    ids = store(listed.select("doc_id").distinct(), "listed-ids")
     side = F.broadcast(ids) if ids.count() <= setting(docs.sparkSession, MAX_BROADCAST_ROWS) else ids
-    return docs.join(side, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return docs.join(side, docs["doc_id"] == ids["doc_id"], how)
