@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.joins import join_spread, store
+from kinetrace.llm.scratch import store
+from kinetrace.operators.skew import join_spread
 
 _BATCHES_AT_ONCE = 50
 

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from kinetrace.sources.tables import table_path
 
+_FEW_ROWS_PER_CORE = 2000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A small one tends to be a single row group, and is dealt out so that all cores get a share.
+    """
+    docs, cores = spark.read.parquet(table_path(data_dir, "documents")), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if docs.count() <= cores * _FEW_ROWS_PER_CORE else docs
 
 
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

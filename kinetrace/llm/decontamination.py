@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinetrace.llm.corpus import read_benchmark, read_documents, whole_text
-from kinetrace.llm.joins import drop_documents, join_spread, store
+from kinetrace.llm.joins import drop_documents
+from kinetrace.llm.scratch import store
 from kinetrace.operators.frames import union_all
+from kinetrace.operators.skew import join_spread
 
 MAX_BROADCAST_BYTES = 64 << 20
 _SHINGLE_WORDS = 3
@@ -56,7 +58,8 @@ def find_benchmark_overlap(
     index = store(necessary.select("shingle", "offset", "allowed", "window", "item_ids"), "window-prefixes")
 
     weight = 64 + F.octet_length(F.concat_ws(" " * 16, "window", "item_ids"))
-    found = union_all(_verified(occurrences, portion, window_words) for portion in _portions(index, weight, broadcast_bytes))
+    portions = _portions(index, weight, broadcast_bytes)
+    found = union_all(_verified(occurrences, portion, window_words) for portion in portions)
     per_document = found.groupBy("doc_id", "digest", "n_words").agg(
         F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("item_ids")
     )
@@ -117,7 +120,7 @@ def _occurrences(docs: DataFrame, widths: list[int]) -> DataFrame:
     split = docs.select("doc_id", F.xxhash64(whole_text()).alias("digest"), _words().alias("words"))
     placed = split.select("*", F.posexplode_outer("words").alias("position", "word"))
     sized = placed.select("*", F.explode(F.lit(widths)).alias("width"))
-    return sized.select("doc_id", "digest", "words", "position", _shingle("words", "position", F.col("width")).alias("shingle"))
+    return sized.withColumn("shingle", _shingle("words", "position", F.col("width"))).drop("word", "width")
 
 
 def _portions(table: DataFrame, row_bytes: Column, limit: int) -> list[DataFrame]:

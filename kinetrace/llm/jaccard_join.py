@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.components import connected_components
 from kinetrace.llm.corpus import read_documents
-from kinetrace.llm.joins import drop_documents, join_spread, keep_documents, store
+from kinetrace.llm.joins import drop_documents, keep_documents
+from kinetrace.llm.scratch import settle, store
 from kinetrace.llm.shingle_sets import BLOCK_BYTES, ordered_shingle_sets
+from kinetrace.operators.skew import join_spread
 
 # The entries of one shingle are compared in tiles of about this many by this many.
 _TILE_ROWS = 256
@@ -135,9 +137,14 @@ def similarity_if_linked(one: np.ndarray, other: np.ndarray, total_size: int, th
     return overlap / (total_size - overlap) if overlap >= needed else None
 
 
+def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The stored ``PrefixIndex.components`` of ``docs``, without leaving the index behind."""
+    return settle(lambda: PrefixIndex.of(docs, width, threshold).components(), "near-duplicates")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep the smallest id of each group of linked documents, and one of any rows that repeat an id and a text."""
-    components = store(PrefixIndex.of(docs, width, threshold).components(), "near-duplicates")
+    components = group_near_duplicates(docs, width, threshold)
     kept = drop_documents(docs, components.where("doc_id != component_id"))
     ids_repeat = components.groupBy("doc_id").count().where("count > 1").count() > 0
     return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat else kept
@@ -145,7 +152,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
-    return PrefixIndex.of(read_documents(spark, data_dir)).components()
+    return group_near_duplicates(read_documents(spark, data_dir))
 
 
 def _count_common(some: np.ndarray, ordered: np.ndarray) -> int:
@@ -184,9 +191,10 @@ def _open_lists(entries: DataFrame, roots: DataFrame | None = None) -> tuple[Dat
         F.max("rank").alias("other_rank"),
         *(F.max_by(name, "rank").alias(f"other_{name}") for name in anchor),
     )
-    lists = store(lists.where("outsiders > 0 AND least_size <= most_reach"), "open-shingles")
+    shared = store(lists.where("count > 1"), "shared-shingles")
+    lists = shared.where("outsiders > 0 AND least_size <= most_reach")
     size, work = lists.agg(F.sum("count"), F.sum(F.col("count").cast("double") * F.col("outsiders"))).first()
-    listed = join_spread(entries, lists, ["shingle"], "doc_id", sizes=lists)
+    listed = join_spread(entries, lists, ["shingle"], "doc_id", sizes=shared)
     listed = listed.where("least_size <= reach AND size <= most_reach").drop("least_size", "most_reach")
     return store(listed, "open-entries") if work else listed, size, work
 

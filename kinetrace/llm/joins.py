@@ -1,52 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
-
-from collections.abc import Sequence
+"""Filtering documents by a table of ids of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.session import MAX_BROADCAST_ROWS, changed_settings, setting
-from kinetrace.sources.storage import materialise
-
-_PIECE_ROWS = 500
-# A key that is not among this many largest holds less than one part in as many of the rows.
-_MOST_SPLIT_KEYS = 10_000
-
-
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and release the shuffle files behind them at once."""
-    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialise(rows, name)
-
-
-def join_spread(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, dealing the rows of large keys over many tasks.
-
-    ``spread_by`` is a column that varies within a key. ``rows`` is read twice, unless ``sizes``
-    already holds the keys with the ``count`` of their rows.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    pieces = F.least(F.ceil(F.col("count") / _PIECE_ROWS), F.lit(partitions))
-    large = sizes.where(F.col("count") > _PIECE_ROWS).select(F.xxhash64(*keys).alias("_key"), "count")
-    split = large.orderBy(F.desc("count"), "_key").limit(_MOST_SPLIT_KEYS).groupBy("_key").agg(
-        F.max(pieces).alias("_pieces")
-    )
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*keys))
-        return keyed.join(F.broadcast(split), "_key", "left").fillna({"_pieces": 1}).drop("_key")
-
-    dealt = with_pieces(rows).withColumn("_piece", F.pmod(F.xxhash64(spread_by), "_pieces"))
-    repeated = with_pieces(table).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+from kinetrace.llm.scratch import store
+from kinetrace.session import MAX_BROADCAST_ROWS, setting
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

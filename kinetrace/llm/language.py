@@ -55,6 +55,7 @@ def fit_language_model(docs: DataFrame, longest: int = 3, hash_bits: int = 17, s
     """Count the n-grams of 1 to ``longest`` characters in all texts that have a ``lang`` and a letter.
 
     Each task sums its own counts, so the shuffle holds one row per task, language and used bucket.
+    More languages than ``MAX_MODEL_CELLS`` has room for are an error; fewer ``hash_bits`` make room.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     found = collect_bounded(labelled.select("lang").distinct(), MAX_MODEL_CELLS >> hash_bits, "languages")

@@ -85,7 +85,9 @@ class TemplateIndex:
                     yield Match(units[first][0], end, name, dice, shared)
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
+) -> DataFrame:
     """Add ``license_matches``: ``start``, ``end``, ``license``, ``dice`` and ``shared_bigrams``, strongest first.
 
     ``templates`` pairs licences with wordings, and travels with the tasks, so nothing is shuffled.

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from kinetrace.llm.batches import Words, chunked, offsets_of, owners_of, pack_runs, unpack_runs
 from kinetrace.llm.corpus import in_fold, read_documents, whole_text
 from kinetrace.llm.hidden_markov import Parameters, expected_counts, log10_likelihoods
-from kinetrace.llm.joins import join_spread, store
+from kinetrace.llm.scratch import settle, store
+from kinetrace.operators.skew import join_spread
 
 # The end token is the empty word, which no text can hold.
 _END, _RARE, _FIRST_WORD = 0, 1, 2
@@ -69,7 +70,9 @@ def score_with_hmm(
     if not _FIRST_WORD <= symbols <= MAX_SYMBOLS:
         raise ValueError(f"symbols must lie between {_FIRST_WORD} and {MAX_SYMBOLS}")
     texts = docs.select(
-        docs["doc_id"].cast("long").alias("doc_id"), held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text")
+        docs["doc_id"].cast("long").alias("doc_id"),
+        held_out.eqNullSafe(True).alias("held_out"),
+        whole_text().alias("text"),
     )
     vocabulary = _count_words(texts, symbols)
     encoded = store(_encode(texts, vocabulary.words).withColumn("row", F.monotonically_increasing_id()), "symbols")
@@ -93,7 +96,7 @@ def score_with_hmm(
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model that has not seen the fifth that is ``held_out``."""
-    return score_with_hmm(read_documents(spark, data_dir), in_fold(1, 5))
+    return settle(lambda: score_with_hmm(read_documents(spark, data_dir), in_fold(1, 5)), "likelihoods")
 
 
 def _count_words(texts: DataFrame, symbols: int) -> _Vocabulary:
@@ -201,7 +204,9 @@ def _maximise(counts: Parameters, unigram: np.ndarray) -> Parameters:
     """Counts as probabilities. A state's emissions lean on the unigrams by one token per symbol it has shown."""
     start, transition = counts.start + 0.5, counts.transition + 0.5
     emission = counts.emission + np.outer(unigram, 1 + np.minimum(counts.emission, 1).sum(axis=0))
-    return Parameters(start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
+    return Parameters(
+        start / start.sum(), transition / transition.sum(axis=1, keepdims=True), emission / emission.sum(axis=0)
+    )
 
 
 def _score_symbols(encoded: DataFrame, model: Parameters, vocabulary: _Vocabulary) -> DataFrame:

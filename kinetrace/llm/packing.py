@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.corpus import read_documents, scratch_names
-from kinetrace.llm.joins import store
+from kinetrace.llm.scratch import store
 from kinetrace.llm.token_counts import tokenizer_file
 from kinetrace.llm.token_pieces import cut_into_pieces
 from kinetrace.operators.frames import union_all

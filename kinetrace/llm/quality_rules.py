@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.conditions import Condition, Conjunction, describe, holds, simplified, threshold_between
 from kinetrace.llm.corpus import read_documents, read_quality_labels, usable_labels
-from kinetrace.llm.joins import store
+from kinetrace.llm.scratch import store
 from kinetrace.llm.text_statistics import FEATURES, with_statistics
 
 

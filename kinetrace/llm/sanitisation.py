@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.corpus import read_documents, scratch_names, whole_text, with_fields, wrapped
-from kinetrace.llm.joins import join_spread, store
 from kinetrace.llm.personal_data import KINDS, find_entities, may_hold_entities
+from kinetrace.llm.scratch import store
 from kinetrace.llm.spans import blocks_of, excerpt, find_matches, let, replace_spans
+from kinetrace.operators.skew import join_spread
 
 REMOVED = "[REDACTED]"
 
@@ -97,12 +98,16 @@ def _terms(text: Column) -> Column:
 
 def _document_frequencies(docs: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """In how many rows each ``form`` occurs: a term, or a generalisation through any term that it stands for."""
-    forms = let(_terms(whole_text()), lambda terms: F.array_union(terms, F.transform(terms, lambda one: generalise(one))))
+
+    def with_generalisations(terms: Column) -> Column:
+        return F.array_union(terms, F.transform(terms, lambda term: generalise(term)))
+
+    forms = let(_terms(whole_text()), with_generalisations)
     return docs.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
 
 
 def _terms_near_entities(mentions: DataFrame, reach: int, generalise: Callable[[Column], Column]) -> DataFrame:
-    """Per ``row``, ``entity`` and whole ``term`` near it, two forms: at ``level`` 0 the term, at 1 its generalisation."""
+    """Per ``row``, ``entity`` and whole ``term`` near it, the term (``level`` 0) and its generalisation (1)."""
 
     def around(blocks: Column, mention: Column) -> Column:
         # One character more than the reach shows whether the outermost term was cut, and then it is left out.
@@ -135,7 +140,8 @@ def _replacements(near: DataFrame, risky: DataFrame, generalise: Callable[[Colum
     exposed = join_spread(near, risky, ["entity", "form"], "row")
     terms = exposed.groupBy("row", "term").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
     replacement = F.coalesce(F.when(F.col("highest") == 0, generalise(F.col("term"))), F.lit(REMOVED))
-    return terms.where("lowest = 0").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", replacement))))
+    entries = F.collect_list(F.struct("term", replacement))
+    return terms.where("lowest = 0").groupBy("row").agg(F.map_from_entries(entries))
 
 
 def _spans(text: Column, entities: Column, replacements: Column) -> Column:
@@ -148,9 +154,10 @@ def _spans(text: Column, entities: Column, replacements: Column) -> Column:
     def is_free(term: Column) -> Column:
         return ~F.exists(entities, lambda one: (one.start <= term.start) & (term.end <= one.end))
 
+    def as_term(match: Column) -> Column:
+        return span(match, F.lit("term"), F.try_element_at(replacements, F.lower(match.value)))
+
     masked = F.transform(entities, lambda one: span(one, one.kind, F.format_string("[%S]", one.kind)))
-    terms = F.transform(
-        find_matches(text, _TERM), lambda one: span(one, F.lit("term"), F.try_element_at(replacements, F.lower(one.value)))
-    )
+    terms = F.transform(find_matches(text, _TERM), as_term)
     risky = F.filter(terms, lambda term: term.replacement.isNotNull() & is_free(term))
     return F.sort_array(F.when(replacements.isNull(), masked).otherwise(F.concat(masked, risky)))

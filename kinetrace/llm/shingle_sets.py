@@ -37,7 +37,7 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text().alias("text"))
     blocks = math.ceil((texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1) / block_bytes)
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     counts = dealt.groupBy("block").applyInArrow(
         lambda block: _count_block(block, width, buckets), "bucket bigint, sender bigint, keys binary, counts binary"
     )
@@ -107,7 +107,8 @@ def _answer_bucket(bucket: pa.Table) -> pa.Table:
     _, same = np.unique(keys, return_inverse=True)
     documents = np.bincount(same, unpack_runs(bucket["counts"], np.uint32)[0])
     classes = np.minimum(8 * np.log2(documents), 255).astype(np.uint8)
-    return pa.table({"receiver": bucket["sender"], "part": bucket["bucket"], "classes": pack_runs(classes[same], edges)})
+    answers = pack_runs(classes[same], edges)
+    return pa.table({"receiver": bucket["sender"], "part": bucket["bucket"], "classes": answers})
 
 
 def _order_block(block: pa.Table, answer: pa.Table, width: int, threshold: Fraction) -> pa.Table:

@@ -4,6 +4,7 @@ Positions are 0-based code points with an exclusive end. The cost stays close to
 length of the text, however many matches it has.
 """
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -22,7 +23,8 @@ def find_matches(text: Column, pattern: str) -> Column:
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = _running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), F.size(values))
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        ends = _scan(steps, F.size(values), operator.add)
         return F.zip_with(
             values,
             F.when(F.size(values) > 0, ends).otherwise(F.array()),
@@ -62,10 +64,6 @@ def replace_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
-def _running_sums(numbers: Column, count: Column) -> Column:
-    return _scan(numbers, count, lambda one, other: one + other)
-
-
 def _scan(numbers: Column, count: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each of ``count`` numbers combined with all before it, in doubling steps (Hillis and Steele, 1986)."""
 

@@ -7,7 +7,16 @@ import pytest
 
 from kinetrace.llm.decontamination import drop_contaminated, find_benchmark_overlap
 from kinetrace.operators.frames import local_table
-from tests.llm.texts import ODD_TEXTS, by_id, change_words, corpus_of, invent_prose, invent_words, lower_ascii, with_extras
+from tests.llm.texts import (
+    ODD_TEXTS,
+    by_id,
+    change_words,
+    corpus_of,
+    invent_prose,
+    invent_words,
+    lower_ascii,
+    with_extras,
+)
 from tests.support import plan_of
 
 

@@ -3,6 +3,8 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -11,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinetrace.llm.components import connected_components
-from kinetrace.llm.jaccard_join import PrefixIndex, drop_near_duplicates, similarity_if_linked
-from kinetrace.llm.joins import join_spread
+from kinetrace.llm.jaccard_join import PrefixIndex, drop_near_duplicates, group_near_duplicates, similarity_if_linked
+from kinetrace.llm.scratch import store
 from kinetrace.operators.frames import local_table
+from kinetrace.operators.skew import join_spread
 from kinetrace.session import changed_settings
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -119,6 +122,14 @@ def test_a_spread_join_deals_out_a_large_key(spark):
     assert joined.task.value_counts().max() < 4000
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    docs = store(corpus_of(spark, ["a b", "a b"]), "given")
+    scratch = Path(urlsplit(docs.inputFiles()[0]).path).parents[1]
+    before = set(scratch.iterdir())
+    groups = group_near_duplicates(docs)
+    assert len(set(scratch.iterdir()) ^ before) == 1 and by_id(groups) == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = ["a b c", "A  b c", "a b c", "other words", "other words", None, "", "no id"]
     docs = with_extras(corpus_of(spark, texts, [5, 2, 2, 7, 7, 8, 9, None]), "component_id")

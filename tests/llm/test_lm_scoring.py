@@ -21,10 +21,8 @@ def unigram_figures(texts, held_out):
     counts = Counter(token for own, is_held_out in zip(tokens, held_out) if not is_held_out for token in own)
     total = counts.total()
     mass = total + 0.5 * (len(counts) + 1)
-    return [
-        (len(own), sum(map(counts.__contains__, own)), total, sum(math.log10((counts[one] + 0.5) / mass) for one in own))
-        for own in tokens
-    ]
+    scores = [sum(math.log10((counts[token] + 0.5) / mass) for token in own) for own in tokens]
+    return [(len(own), sum(token in counts for token in own), total, score) for own, score in zip(tokens, scores)]
 
 
 def test_recursions_equal_summing_over_all_paths():
@@ -67,7 +65,8 @@ def test_training_learns_word_order(spark):
     classes = (["the", "a"], ["cat", "dog", "owl"], ["sees", "hears"])
     sentences = [[dice.choice(kind) for kind in classes * 5] for _ in range(200)]
     texts = [*map(" ".join, sentences), " ".join(reversed(sentences[-1]))]
-    early, late = (by_id(score_with_hmm(corpus_of(spark, texts), F.col("doc_id") >= 180, iterations=n)) for n in (1, 40))
+    docs = corpus_of(spark, texts)
+    early, late = (by_id(score_with_hmm(docs, F.col("doc_id") >= 180, iterations=n)) for n in (1, 40))
     assert sum(row.score for row in late[:180]) > sum(row.score for row in early[:180])
     assert all(row.score > row.base_score for row in late[180:200])
     assert late[200].score < late[199].score - 5

@@ -93,7 +93,8 @@ def test_sanitising_in_place_keeps_the_columns(spark):
     docs = with_extras(corpus_of(spark, ["at 10.1.2.3", "plain", None]).withColumn("size", F.lit(-1)), "spans")
     result = sanitise_in_place(docs, {"size": F.length})
     assert result.dtypes == docs.dtypes
-    assert [tuple(row)[1:4] for row in by_id(result)] == [("at [IP]", 7, "mine"), ("plain", -1, "mine"), (None, -1, "mine")]
+    found = [tuple(row)[1:4] for row in by_id(result)]
+    assert found == [("at [IP]", 7, "mine"), ("plain", -1, "mine"), (None, -1, "mine")]
 
 
 def test_an_empty_table(spark):

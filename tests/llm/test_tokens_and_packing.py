@@ -22,7 +22,7 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(1)
-    alphabet = [*" \n\t\xa0　'.-aAsé1٣😀́", "'ll", "<|endoftext|>"]
+    alphabet = [*" \n\t\xa0\u3000'.-aAsé1٣😀\u0301", "'ll", "<|endoftext|>"]
     noise = ["".join(dice.choices(alphabet, k=40)) for _ in range(300)]
     return [*ODD_TEXTS, *noise, *(invent_prose(dice, 300, language) for language in SYLLABLES)]
 

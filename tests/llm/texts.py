@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "One TWO three",
     "one two  three\n",
     "12345 67 !!!",
-    "no\xa0break spaces\x85here \x1c\x00 and NUL",
-    "İstanbul ΟΔΟΣ Straße É é 😀😀 \U00011de0 ՘a 日本語のテキスト",
+    "no\xa0break\u2003spaces\x85here \x1c\x00 and NUL",
+    "İstanbul ΟΔΟΣ Straße É e\u0301 😀😀 \U00011de0 \u0558a 日本語のテキスト",
     "it's we'll <|endoftext|>then<|startoftext|> <|ENDOFTEXT|>  \n\n  end ",
     "line\r\nline\r\nline\n\n \n \nline",
     "x" * 30_000,
