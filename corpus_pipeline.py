@@ -4,16 +4,18 @@ Each stage takes a session, the documents that the stage before it kept, and the
 corpus tables. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.corpus import read_benchmark, read_documents
 from kinetrace.llm.decontamination import drop_contaminated
 from kinetrace.llm.jaccard_join import drop_near_duplicates
-from kinetrace.llm.joins import store
 from kinetrace.llm.packing import packing_layout
 from kinetrace.llm.quality_classifier import fit_on_training_labels
 from kinetrace.llm.sanitisation import sanitise_in_place
+from kinetrace.llm.scratch import settle
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = settle(partial(stage, spark, docs, sf_dir), name)
     return docs
