@@ -1,6 +1,6 @@
 """Operators that turn a corpus of raw texts into training data for language models.
 
-Each takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says otherwise, a null text
-counts as empty, repeated rows are treated one by one, an empty table gives an empty result, and
-further columns are kept, except that a result column replaces one of the same name.
+Each takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless its docstring says otherwise, a
+null text counts as empty, repeated rows are treated one by one, an empty table gives an empty result,
+and further columns are kept, except that a result column replaces one of the same name.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinetrace.llm.corpus import read_documents, scratch_names, whole_text, with_fields, wrapped
 from kinetrace.llm.personal_data import KINDS, find_entities, may_hold_entities
 from kinetrace.llm.scratch import store
-from kinetrace.llm.spans import blocks_of, excerpt, find_matches, let, replace_spans
+from kinetrace.llm.spans import blocks_of, excerpt, find_matches, in_text_order, let, replace_spans, without_enclosed
 from kinetrace.operators.skew import join_spread
 
 REMOVED = "[REDACTED]"
@@ -55,9 +55,10 @@ def sanitise(
     near = store(_terms_near_entities(mentions, context_chars, generalise), "entity-contexts")
     rated = _disclosures(near, mentions, _document_frequencies(docs, generalise), docs.count(), min_documents)
     risky = store(rated.where(F.col("disclosure") > max_disclosure), "risky-terms")
-    edited = flagged.join(_replacements(near, risky, generalise).toDF(row, edits), row, "left")
+    replacements = store(_replacements(near, risky, generalise), "term-replacements")
+    edited = flagged.join(_term_spans(mentions, replacements).toDF(row, edits), row, "left")
 
-    spans = _spans(text, F.col(entities), F.col(edits)).cast(_SPANS)
+    spans = _all_spans(F.col(entities), F.col(edits)).cast(_SPANS)
     changed = with_fields(edited, F.struct(spans.alias("spans"))).drop(row, entities, edits)
     unchanged = searched.where(~has_entities).drop(entities).withColumn("spans", F.array().cast(_SPANS))
     return unchanged.unionByName(changed).withColumn(
@@ -136,28 +137,26 @@ def _disclosures(
 
 
 def _replacements(near: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """Per row with risky terms, a map from each of them to what takes its place."""
+    """Each ``row``'s risky terms, with the ``replacement`` that takes their place."""
     exposed = join_spread(near, risky, ["entity", "form"], "row")
     terms = exposed.groupBy("row", "term").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
     replacement = F.coalesce(F.when(F.col("highest") == 0, generalise(F.col("term"))), F.lit(REMOVED))
-    entries = F.collect_list(F.struct("term", replacement))
-    return terms.where("lowest = 0").groupBy("row").agg(F.map_from_entries(entries))
+    return terms.where("lowest = 0").select("row", "term", replacement.alias("replacement"))
 
 
-def _spans(text: Column, entities: Column, replacements: Column) -> Column:
-    """The spans of the entities, and of risky terms outside them, by start."""
+def _term_spans(mentions: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Per row with risky terms, a span for each of their occurrences."""
+    affected = mentions.join(replacements, "row", "left_semi")
+    words = affected.select("row", F.inline(find_matches(F.col("text"), _TERM))).withColumn("term", F.lower("value"))
+    span = F.struct("start", "end", F.lit("term").alias("kind"), "replacement")
+    return words.join(replacements, ["row", "term"]).groupBy("row").agg(F.collect_list(span))
 
-    def span(match: Column, kind: Column, replacement: Column) -> Column:
-        fields = {"start": match.start, "end": match.end, "kind": kind, "replacement": replacement}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def is_free(term: Column) -> Column:
-        return ~F.exists(entities, lambda one: (one.start <= term.start) & (term.end <= one.end))
+def _all_spans(entities: Column, terms: Column) -> Column:
+    """The spans of the entities, and of the risky terms that no entity encloses, in text order."""
 
-    def as_term(match: Column) -> Column:
-        return span(match, F.lit("term"), F.try_element_at(replacements, F.lower(match.value)))
+    def masked(one: Column) -> Column:
+        return F.struct(one.start, one.end, one.kind, F.format_string("[%S]", one.kind))
 
-    masked = F.transform(entities, lambda one: span(one, one.kind, F.format_string("[%S]", one.kind)))
-    terms = F.transform(find_matches(text, _TERM), as_term)
-    risky = F.filter(terms, lambda term: term.replacement.isNotNull() & is_free(term))
-    return F.sort_array(F.when(replacements.isNull(), masked).otherwise(F.concat(masked, risky)))
+    spans = F.concat(F.transform(entities, masked).cast(_SPANS), F.coalesce(terms, F.array()))
+    return without_enclosed(in_text_order(spans), lambda span: span.kind == "term")

@@ -45,6 +45,21 @@ def excerpt(blocks: Column, start: Column, end: Column) -> Column:
     return F.concat_ws("", F.slice(blocks, first + 1, last - first + 1)).substr(start % _BLOCK + 1, end - start)
 
 
+def in_text_order(spans: Column) -> Column:
+    """``spans`` by ``start``, and the longest first among those that start together."""
+    keyed = F.transform(spans, lambda span: F.struct(span.start, (-span.end).alias("reverse"), span.alias("span")))
+    return F.sort_array(keyed).span
+
+
+def without_enclosed(spans: Column, may_go: Callable[[Column], Column]) -> Column:
+    """Ordered ``spans``, less those that ``may_go`` and lie wholly inside an earlier one."""
+
+    def sift(ordered: Column, reached: Column) -> Column:
+        return F.filter(ordered, lambda span, at: (at == 0) | ~may_go(span) | (span.end > F.get(reached, at - 1)))
+
+    return let(spans, lambda ordered: let(_reached(ordered), lambda reached: sift(ordered, reached)))
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each of ``spans``, which are sorted by ``start``, replaced by its ``replacement``.
 
@@ -59,11 +74,15 @@ def replace_spans(text: Column, spans: Column) -> Column:
         rest = text.substr(F.element_at(parts.reached, -1) + 1, F.length(text))
         return F.concat_ws("", F.transform(spans, lead_in), rest)
 
-    reached = _scan(spans.end, F.size(spans), F.greatest)
-    rewritten = let(F.struct(blocks_of(text).alias("blocks"), reached.alias("reached")), rewrite)
+    rewritten = let(F.struct(blocks_of(text).alias("blocks"), _reached(spans).alias("reached")), rewrite)
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
+def _reached(spans: Column) -> Column:
+    """For each span, the furthest end so far."""
+    return _scan(spans.end, F.size(spans), F.greatest)
+
+
 def _scan(numbers: Column, count: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each of ``count`` numbers combined with all before it, in doubling steps (Hillis and Steele, 1986)."""
 

@@ -5,6 +5,7 @@ All names, addresses and numbers here are made up for the tests.
 
 import random
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,14 @@ def test_very_long_runs_and_very_many_entities(spark):
     assert found[-1].sanitised_text == " ".join(["é [EMAIL]"] * 20_000)
 
 
+def test_a_long_directory_that_occurs_twice_loses_every_name(spark):
+    names = ["".join(letters) for letters in product("bcdfghjklm", repeat=4)]
+    directory = "\n".join(f"{name.title()}: {name}@example.org" for name in names)
+    first, second, *_ = by_id(sanitise(corpus_of(spark, [directory, directory, *["example org"] * 8])))
+    assert first.sanitised_text == second.sanitised_text == "\n".join(["[REDACTED]: [EMAIL]"] * len(names))
+    assert len(first.spans) == 2 * len(names)
+
+
 def test_sanitising_in_place_keeps_the_columns(spark):
     docs = with_extras(corpus_of(spark, ["at 10.1.2.3", "plain", None]).withColumn("size", F.lit(-1)), "spans")
     result = sanitise_in_place(docs, {"size": F.length})
