@@ -237,7 +237,9 @@ def _score_rare_words(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """The unigram sums over each text's rare words, whose counts are too many to broadcast."""
     rare = encoded.select("row", F.explode("rare").alias("word"))
     counts = vocabulary.counts
-    counted = join_spread(rare, counts.select("word", "trained"), ["word"], "row", sizes=counts)
+    # A rare word can still be common in the held-out texts, or too long for a symbol.
+    sizes = counts.where(f"trained <= {vocabulary.symbol_counts[-1]} OR octet_length(word) > {_MAX_WORD_BYTES}")
+    counted = join_spread(rare, counts.select("word", "trained"), ["word"], "row", sizes=sizes)
     return counted.groupBy("row").agg(
         F.count("*").alias("n_rare"),
         F.count_if(F.col("trained") > 0).alias("rare_known"),
