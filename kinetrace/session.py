@@ -17,6 +17,7 @@ MAX_BROADCAST_ROWS = "spark.kinetrace.maxBroadcastRows"
 MAX_BROADCAST_NODES = "spark.kinetrace.maxBroadcastNodes"
 MAX_BROADCAST_BYTES = "spark.kinetrace.maxBroadcastBytes"
 CONCURRENT_JOBS = "spark.kinetrace.concurrentJobs"
+SNAPSHOT_BATCHES = "spark.kinetrace.snapshotBatches"
 
 _DEFAULTS = {
     MAX_GROUP_ROWS: 100_000,
@@ -24,6 +25,7 @@ _DEFAULTS = {
     MAX_BROADCAST_NODES: 8_000_000,
     MAX_BROADCAST_BYTES: 512 << 20,
     CONCURRENT_JOBS: 6,
+    SNAPSHOT_BATCHES: 50,
 }
 
 _RECOMMENDED = {

@@ -4,6 +4,8 @@ Plain Parquet has no merge, so a batch appends the rows that it adds or revises,
 the latest version of each key. Every attempt at a batch writes to folders of its own, and a marker
 file in ``_commits`` publishes all its tables at once. Nothing is overwritten or deleted, so a
 crash leaves at most some files that no reader lists. There is one writer at a time.
+
+A snapshot folds a table's batches into one, so that reading it does not grow dearer with age.
 """
 
 import uuid
@@ -13,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinetrace.sources.storage import list_names, touch
+from kinetrace.sources.storage import current_version, list_names, new_output, touch
+
+_THROUGH = "_THROUGH-"
 
 
 class BatchLog:
@@ -48,12 +52,29 @@ class BatchLog:
 
     def read(self, table: str) -> DataFrame:
         """All committed rows of ``table``, each with its ``batch_no``."""
-        return self.read_attempts(table, self.committed())
+        return self.read_history(table, self.committed())
 
     def latest(self, table: str, keys: Sequence[str]) -> DataFrame:
         """For each value of ``keys``, the rows of the last batch that wrote it."""
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
-        return self.read(table).withColumn("_age", age).where("_age = 1").drop("_age", "batch_no")
+        return _newest(self.read(table), keys).drop("batch_no")
+
+    def snapshot(self, table: str, keys: Sequence[str] = ()) -> None:
+        """Fold the batches so far, of which none may be pending. With ``keys``, only the ``latest`` rows go on."""
+        committed = self.committed()
+        rows = self.read_history(table, committed)
+        with new_output(self.spark, "snapshot", f"{self.folder}/snapshots/{table}") as version:
+            (_newest(rows, keys) if keys else rows.hint("rebalance")).write.parquet(version)
+            touch(self.spark, f"{version}/{_THROUGH}{max(committed)}")
+
+    def read_history(self, table: str, attempts: dict[int, str]) -> DataFrame:
+        """The newest snapshot of ``table``, and the rows of those ``attempts`` that came after it."""
+        version = current_version(self.spark, f"{self.folder}/snapshots/{table}")
+        if version is None:
+            return self.read_attempts(table, attempts)
+        [marker] = (name for name in list_names(self.spark, version) if name.startswith(_THROUGH))
+        later = {number: name for number, name in attempts.items() if number > int(marker.removeprefix(_THROUGH))}
+        folded = self.spark.read.parquet(version)
+        return folded.unionByName(self.read_attempts(table, later)) if later else folded
 
     def read_attempts(self, table: str, attempts: dict[int, str]) -> DataFrame:
         """The rows that the given attempts wrote to ``table``."""
@@ -91,9 +112,15 @@ class Batch:
     def read(self, table: str, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of ``table`` so far, if given only those of the batches ``numbers``."""
         attempts = self.earlier | ({self.number: self._attempt} if table in self._written else {})
-        chosen = attempts if numbers is None else {number: attempts[number] for number in numbers}
-        return self.log.read_attempts(table, chosen)
+        if numbers is None:
+            return self.log.read_history(table, attempts)
+        return self.log.read_attempts(table, {number: attempts[number] for number in numbers})
 
     def commit(self) -> None:
         """Publish everything that was written."""
         touch(self.log.spark, f"{self.log.folder}/_commits/{self.number}-{self._attempt}")
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -32,6 +32,8 @@ from kinetrace.sources.tables import read_samples, read_table
 from kinetrace.streaming.runner import Sink, read_inbox, replay
 from kinetrace.study import MODALITIES, MOVEMENT, TRAFFIC
 
+_PACKET = ["recording_id", "seq"]
+
 
 def traffic_buckets_sink(packets: DataFrame, folder: str) -> Sink:
     """Upsert the packet counts and size statistics of every bucket that gains a packet."""
@@ -44,7 +46,7 @@ def traffic_buckets_sink(packets: DataFrame, folder: str) -> Sink:
         changed = touched_samples(batch, entries).groupBy(*BUCKET)
         batch.write("buckets", changed.agg(F.count("*").alias("packets"), *direction_counts(), *sizes))
 
-    return Sink(packets, BatchLog(packets.sparkSession, folder), write)
+    return Sink(packets, BatchLog(packets.sparkSession, folder), write, folded={"ledger": (), "buckets": BUCKET})
 
 
 def traffic_signals_sink(packets: DataFrame, folder: str) -> Sink:
@@ -55,7 +57,7 @@ def traffic_signals_sink(packets: DataFrame, folder: str) -> Sink:
         signals = revised_traffic_signals(batch, entries, OPEN_ENDED)
         batch.write("signals", signals.rows.select(*PACKET_SIGNALS))
 
-    return Sink(packets, BatchLog(packets.sparkSession, folder), write)
+    return Sink(packets, BatchLog(packets.sparkSession, folder), write, folded={"ledger": (), "signals": _PACKET})
 
 
 def movement_features_sink(samples: DataFrame, recordings: DataFrame, folder: str) -> Sink:
@@ -66,7 +68,7 @@ def movement_features_sink(samples: DataFrame, recordings: DataFrame, folder: st
         summary = summarise(revised_movement_signals(batch, entries), MOVEMENT.channels)
         batch.write("features", describe_buckets(summary.statistics(), recordings))
 
-    return Sink(samples, BatchLog(samples.sparkSession, folder), write)
+    return Sink(samples, BatchLog(samples.sparkSession, folder), write, folded={"ledger": (), "features": BUCKET})
 
 
 def upload_ingest_sink(uploads: DataFrame, folder: str) -> Sink:
@@ -83,7 +85,7 @@ def upload_ingest_sink(uploads: DataFrame, folder: str) -> Sink:
             tables.update(quarantine=rejections(parsed), outcomes=file_outcomes(parsed))
             map_concurrently(batch.log.spark, lambda name: batch.write(name, tables[name]), tables)
 
-    return Sink(uploads, BatchLog(uploads.sparkSession, folder), write)
+    return Sink(uploads, BatchLog(uploads.sparkSession, folder), write, folded={"uploads": (), "outcomes": ()})
 
 
 def stream_traffic_buckets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,7 +101,7 @@ def stream_traffic_signals(spark: SparkSession, data_dir: str, output: str | Non
     folder, packets = output_folder(spark, "traffic-signals", output), read_samples(spark, data_dir, TRAFFIC)
     sink = traffic_signals_sink(read_inbox(spark, folder, packets.schema), folder)
     replay(packets, F.unix_micros("logged_at"), folder, sink)
-    return sink.log.latest("signals", ["recording_id", "seq"])
+    return sink.log.latest("signals", _PACKET)
 
 
 def stream_movement_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Starting stream queries that write to a batch log, and replaying a stored table through them."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kinetrace.operators.portions import planned_portions
-from kinetrace.session import changed_settings
+from kinetrace.session import SNAPSHOT_BATCHES, changed_settings, setting
 from kinetrace.sources.batch_log import Batch, BatchLog
 from kinetrace.sources.storage import list_names, make_folder, write_atomically
 
@@ -19,7 +19,8 @@ class Sink:
 
     The log's batches are numbered like the micro-batches, so one that is replayed after a failure
     is recognised and has no effect. ``state_partitions`` keeps a small state from being spread
-    over all of a large cluster's shuffle partitions.
+    over all of a large cluster's shuffle partitions. ``folded`` names the tables that get a snapshot
+    every ``spark.kinetrace.snapshotBatches`` batches, each with the keys by which its rows are replaced.
     """
 
     stream: DataFrame
@@ -27,6 +28,7 @@ class Sink:
     write: Callable[[Batch, DataFrame], object]
     output_mode: str = "append"
     state_partitions: int | None = None
+    folded: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def start(self, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
         """Start or resume from the checkpoint in the log's folder. By default, stop once caught up."""
@@ -46,6 +48,9 @@ class Sink:
         if not self.log.apply(number, lambda batch: self.write(batch, rows)):
             # Stateful operators advance only if their output is read.
             rows.write.format("noop").mode("append").save()
+        if (number + 1) % setting(self.log.spark, SNAPSHOT_BATCHES) == 0:
+            for table, keys in self.folded.items():
+                self.log.snapshot(table, keys)
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,8 @@ Profiles are streaming aggregates. Their state has a row per feature and game or
 however long the stream runs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def column_profile_sink(stats: DataFrame, folder: str) -> Sink:
             F.coalesce(low == high, F.lit(False)).alias("is_constant"),
         )
     )
-    return _table_sink(profile, folder, "profile", "update")
+    return _table_sink(profile, folder, "profile", ["game", "feature"])
 
 
 def enrolment_sinks(stats: DataFrame, labels: DataFrame, folder: str) -> tuple[Sink, Sink]:
@@ -57,8 +59,8 @@ def enrolment_sinks(stats: DataFrame, labels: DataFrame, folder: str) -> tuple[S
         )
     )
     return (
-        _table_sink(profiles, f"{folder}/enrolled", "profiles", "update"),
-        _table_sink(unlabelled(labelled), f"{folder}/unknown", "quarantine", "append"),
+        _table_sink(profiles, f"{folder}/enrolled", "profiles", ["subject", "feature"]),
+        _table_sink(unlabelled(labelled), f"{folder}/unknown", "quarantine"),
     )
 
 
@@ -70,7 +72,7 @@ def identification_sink(stats: DataFrame, identifier: Identifier, folder: str) -
         predictions = batch.write("predictions", identifier.score(fast, FAST, ["row_id", *_RECORDING]))
         batch.write("votes", count_votes(predictions, _RECORDING))
 
-    return Sink(stats, BatchLog(stats.sparkSession, folder), write)
+    return Sink(stats, BatchLog(stats.sparkSession, folder), write, folded={"votes": ()})
 
 
 def running_vote(log: BatchLog) -> DataFrame:
@@ -106,6 +108,7 @@ def stream_identification(spark: SparkSession, data_dir: str, output: str | None
     return running_vote(sink.log)
 
 
-def _table_sink(stream: DataFrame, folder: str, table: str, output_mode: str) -> Sink:
-    log = BatchLog(stream.sparkSession, folder)
-    return Sink(stream, log, lambda batch, rows: batch.write(table, rows), output_mode, _STATE_PARTITIONS)
+def _table_sink(stream: DataFrame, folder: str, table: str, keys: Sequence[str] = ()) -> Sink:
+    """Upsert the rows of ``stream`` by ``keys``, or append them if there are none."""
+    log, mode = BatchLog(stream.sparkSession, folder), "update" if keys else "append"
+    return Sink(stream, log, lambda batch, rows: batch.write(table, rows), mode, _STATE_PARTITIONS, {table: keys})

@@ -10,6 +10,7 @@ from kinetrace.operators.revisions import BUCKET
 from kinetrace.operators.versions import current_rows
 from kinetrace.plans import features_sql, ingest_sql, maintenance, maintenance_sql
 from kinetrace.plans.catalog import accepted_recordings
+from kinetrace.session import SNAPSHOT_BATCHES, changed_settings
 from kinetrace.sources.batch_log import BatchLog
 from kinetrace.sources.storage import write_table
 from kinetrace.sources.tables import read_samples, read_stats, read_table
@@ -57,6 +58,17 @@ def test_late_and_resent_packets_correct_the_buckets(spark, study, tmp_path):
     assert_same_rows(sink.log.latest("buckets", BUCKET), run_sql(recordings_sql.TRAFFIC_BUCKETS_SQL, study))
 
 
+def test_snapshots_shorten_the_history_and_change_no_result(spark, study, tmp_path):
+    packets = read_samples(spark, study, TRAFFIC)
+    sink = recordings.traffic_buckets_sink(read_inbox(spark, str(tmp_path), packets.schema), str(tmp_path))
+    with changed_settings(spark, {SNAPSHOT_BATCHES: 2}):
+        deliver(packets, tmp_path, sink, *OUT_OF_ORDER[:3])
+    found = sink.log.latest("buckets", BUCKET)
+    assert_same_rows(found, run_sql(recordings_sql.TRAFFIC_BUCKETS_SQL, study))
+    files = [*found.inputFiles(), *sink.log.read("ledger").inputFiles()]
+    assert all("/snapshots/" in file or "batch_no=2" in file for file in files)
+
+
 def test_late_samples_revise_their_neighbouring_buckets(spark, study, tmp_path):
     samples, files = read_samples(spark, study, MOVEMENT), accepted_recordings(spark, study, MOVEMENT)
     sink = recordings.movement_features_sink(read_inbox(spark, str(tmp_path), samples.schema), files, str(tmp_path))
