@@ -1,5 +1,6 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 _PIECE_ROWS = 500
 # A key that is not among this many largest holds less than one part in as many of the rows.
-_MOST_SPLIT_KEYS = 10_000
+_MOST_SPLIT_KEYS = 2000
 
 
 def join_spread(
@@ -21,20 +22,20 @@ def join_spread(
     """Join ``rows`` to a ``table`` with one row per key, dealing the rows of large keys over many tasks.
 
     ``spread_by`` is a column that varies within a key. ``rows`` is read twice, unless ``sizes``
-    already holds the keys with the ``count`` of their rows.
+    already holds the keys with the ``count`` of their rows. Without a large key, the join is a plain one.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    pieces = F.least(F.ceil(F.col("count") / _PIECE_ROWS), F.lit(partitions))
-    large = sizes.where(F.col("count") > _PIECE_ROWS).select(F.xxhash64(*keys).alias("_key"), "count")
-    split = large.orderBy(F.desc("count"), "_key").limit(_MOST_SPLIT_KEYS).groupBy("_key").agg(
-        F.max(pieces).alias("_pieces")
-    )
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*keys))
-        return keyed.join(F.broadcast(split), "_key", "left").fillna({"_pieces": 1}).drop("_key")
-
-    dealt = with_pieces(rows).withColumn("_piece", F.pmod(F.xxhash64(spread_by), "_pieces"))
-    repeated = with_pieces(table).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+    large = sizes.where(F.col("count") > _PIECE_ROWS).selectExpr(key_hash, "count")
+    keys_with: dict[int, list[str]] = defaultdict(list)
+    for key, count in large.orderBy(F.desc("count")).take(_MOST_SPLIT_KEYS):
+        keys_with[min(1 << (count // _PIECE_ROWS).bit_length(), partitions)].append(f"{key}L")
+    if not keys_with:
+        return rows.join(table, list(keys), how)
+
+    cases = (f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in keys_with.items())
+    pieces = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+    repeated = table.withColumn("_last", pieces - 1).withColumn("_piece", F.explode(F.sequence(F.lit(0), "_last")))
+    return dealt.join(repeated.drop("_last"), [*keys, "_piece"], how).drop("_piece")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kinetrace.operators.frames import collect_bounded, local_table, lookup_side
 from kinetrace.operators.quantiles import exact_five_numbers
 from kinetrace.operators.ranking import running_totals, sorted_codes
+from kinetrace.operators.skew import join_spread
 from kinetrace.operators.slicing import BORROWED, SLICE, slice_groups
 from kinetrace.session import changed_settings
 from tests.support import rows_of
@@ -75,6 +76,16 @@ def test_codes_follow_code_point_order_for_small_and_large_tables(spark, texts):
     assert rows_of(codes, "code", "text") == list(enumerate(sorted(texts)))
 
 
+def test_a_spread_join_deals_out_a_large_key(spark):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")
+    table = spark.range(-1, 30).selectExpr("id AS key", "id * 2 AS value")
+    shuffled = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, shuffled):
+        joined = join_spread(rows, table, ["key"], "id", "left").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined.id) == list(range(9000)) and joined.value.count() == 6010
+    assert joined.task.value_counts().max() < 4000
+
+
 def test_only_small_frames_are_broadcast_or_collected(spark):
     assert not lookup_side(spark.range(3), "small").inputFiles()
     assert lookup_side(spark.range(4), "large").inputFiles()
