@@ -5,11 +5,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.scratch import store
 from kinetrace.operators.skew import join_spread
+from kinetrace.session import MAX_GROUP_ROWS, setting
 
 _BATCHES_AT_ONCE = 50
 
@@ -17,19 +18,26 @@ _BATCHES_AT_ONCE = 50
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for every linked node that is not a root.
 
-    ``links`` has two columns of ids. Tasks first contract the links that they hold. What still spans
-    tasks is settled by alternating large-star and small-star steps (Kiveris et al., 2014), whose
-    number grows with the logarithm of a component's size. Each step is stored.
+    ``links`` has two columns of ids, and is read twice. Tasks first contract the links that they hold.
+    What still spans tasks is settled by alternating large-star and small-star steps (Kiveris et al.,
+    2014), whose number grows with the logarithm of a component's size. Each step is stored.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = _contracted(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")))
+    # The more links a task sees at once, the fewer steps are left.
+    tasks = ends.count() // setting(links.sparkSession, MAX_GROUP_ROWS) + 1
+
+    def contracted(rows: DataFrame, node: Column, root: Column) -> DataFrame:
+        dealt = rows.select(node.alias("node"), root.alias("root")).distinct().coalesce(tasks)
+        return store(dealt.mapInArrow(_contract, "node bigint, root bigint"), "components")
+
+    edges = contracted(ends, F.greatest("one", "other"), F.least("one", "other"))
     while not _are_stars(edges):
         onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
         hopped = join_spread(edges, onward, ["root"], "node", "left")
-        edges = _contracted(hopped.select("node", F.coalesce("smallest", "root").alias("root")))
+        edges = contracted(hopped, F.col("node"), F.coalesce("smallest", "root"))
         paired = join_spread(edges, _smallest_neighbours(edges), ["node"], "root")
         moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-        edges = _contracted(paired.select(moved.alias("node"), F.col("smallest").alias("root")))
+        edges = contracted(paired, moved, F.col("smallest"))
     return edges
 
 
@@ -44,10 +52,6 @@ def _are_stars(edges: DataFrame) -> bool:
     return uses.where("side = 0 AND uses > 1").count() == 0
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return store(edges.distinct().mapInArrow(_contract, "node bigint, root bigint"), "components")
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded number of edges at a time by stars that connect the same nodes."""
     for several in batched(batches, _BATCHES_AT_ONCE):

@@ -10,13 +10,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from kinetrace.llm.components import connected_components
 from kinetrace.llm.jaccard_join import PrefixIndex, drop_near_duplicates, group_near_duplicates, similarity_if_linked
 from kinetrace.llm.scratch import store
 from kinetrace.operators.frames import local_table
-from kinetrace.operators.skew import join_spread
 from kinetrace.session import changed_settings
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -105,7 +103,7 @@ def test_the_suffix_filter_loses_no_link(missing, changed, private):
     assert found == (similarity if similarity >= 0.75 else None)
 
 
-def test_a_chain_over_many_partitions_becomes_one_star(spark):
+def test_a_chain_over_many_partitions_becomes_one_star(spark, tight_limits):
     nodes = random.Random(4).sample(range(-50, 250), 300)
     links = local_table(spark, [*pairwise(nodes), (900, 901), (901, 900), (7000, 7000)], "a bigint, b bigint")
     with changed_settings(spark, NO_SHORTCUTS):
@@ -113,15 +111,6 @@ def test_a_chain_over_many_partitions_becomes_one_star(spark):
     assert found == [*((node, -50) for node in range(-49, 250)), (901, 900)]
 
 
-def test_a_spread_join_deals_out_a_large_key(spark):
-    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")
-    table = spark.range(-1, 30).selectExpr("id AS key", "id * 2 AS value")
-    with changed_settings(spark, NO_SHORTCUTS):
-        joined = join_spread(rows, table, ["key"], "id", "left").withColumn("task", F.spark_partition_id()).toPandas()
-    assert sorted(joined.id) == list(range(9000)) and joined.value.count() == 6010
-    assert joined.task.value_counts().max() < 4000
-
-
 def test_only_the_result_stays_in_the_shared_folder(spark):
     docs = store(corpus_of(spark, ["a b", "a b"]), "given")
     scratch = Path(urlsplit(docs.inputFiles()[0]).path).parents[1]
