@@ -60,7 +60,8 @@ def upsert_uploads(batch: Batch, uploads: DataFrame) -> None:
 def merge_late_packets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the traffic features without the late packets, merge those in, and return the table.
 
-    A later run into the same ``output`` merges the packets that have arrived since.
+    A later run into the same ``output`` merges the packets that have arrived since. Whether a packet
+    counts as late is settled when it is merged.
     """
     log = BatchLog(spark, output_folder(spark, "merged-traffic-features", output))
     recordings, is_rerun = accepted_recordings(spark, data_dir, TRAFFIC), bool(log.committed())
