@@ -201,26 +201,28 @@ def fit_vocabulary(slugs: DataFrame) -> Vocabulary:
 
 
 def _sorted_runs(rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]) -> DataFrame:
-    """Per ``group`` and ``column_no``, the sorted array ``value``, or a row per ``category`` with its ``times``."""
+    """Per ``group`` and ``column_no``, the sorted array ``value``, or rows that count a ``category``'s ``times``.
+
+    One aggregate counts each combination of categories and lists its numbers. The few lists of a
+    group are then joined.
+    """
     kinds = {f"_category{at}": F.expr(text) for at, text in enumerate(texts)}
-    nothing = sql_text.array([], "double")
-    cells = sql_text.array(
-        [
-            *(f"struct(collect_list({item}) AS value, string(NULL) AS category, 0L AS times)" for item in numbers),
-            *(f"struct({nothing} AS value, {name} AS category, count({name}) AS times)" for name in kinds),
-        ]
-    )
-    runs = (
+    lists = F.expr(sql_text.array((f"collect_list({item})" for item in numbers), "array<double>")).alias("lists")
+    parts = (
         rows.withColumns(kinds)
         .sortWithinPartitions(*group, *kinds)
         .groupBy(*group, *kinds)
-        .agg(F.expr(cells).alias("_cells"))
-        .select(*group, F.posexplode_outer("_cells").alias("column_no", "_cell"))
-        .select(*group, "column_no", "_cell.*")
+        .agg(F.struct(lists, F.count("*").alias("times"), *kinds).alias("_part"))
+        .groupBy(*group)
+        .agg(F.collect_list("_part").alias("_parts"))
     )
-    if texts:
-        merged = F.flatten(F.collect_list("value")) if numbers else F.expr(nothing)
-        runs = runs.groupBy(*group, "column_no", "category").agg(merged.alias("value"), F.sum("times").alias("times"))
+    values = "flatten(transform(_parts, part -> part.lists[channel]))"
+    cells = [f"transform(_parts[0].lists, (list, channel) -> (channel, {values}, string(NULL), 0L))"] + [
+        f"transform(_parts, part -> ({number}, array(), part.{name}, IF(part.{name} IS NULL, 0, part.times)))"
+        for number, name in enumerate(kinds, len(numbers))
+    ]
+    kind = "array<struct<column_no: int, value: array<double>, category: string, times: bigint>>"
+    runs = parts.select(*group, F.inline_outer(F.concat(*(F.expr(cell).cast(kind) for cell in cells))))
     return runs.withColumn("value", F.sort_array("value"))
 
 
