@@ -19,6 +19,7 @@ from kinetrace.operators.signals import (
 from kinetrace.operators.summaries import (
     Summary,
     count_column,
+    count_columns,
     fit_vocabulary,
     stack_statistics,
     statistic_columns,
@@ -91,10 +92,15 @@ def feature_table(
 def with_all_counts(summary: Summary, packed: DataFrame) -> DataFrame:
     """Store ``packed`` summaries, and widen them by every category that they hold. Both directions always count."""
     stored = materialise(packed, "bucket-summaries")
-    vocabulary = dict(summary.vocabulary_of(stored))
-    if "direction" in summary.categories and (seen := vocabulary.get("direction", ())) is not None:
-        vocabulary["direction"] = sorted({*seen, *DIRECTIONS})
-    return summary.wide(vocabulary, packed=stored)
+    vocabulary = summary.vocabulary_of(stored)
+    if "direction" not in summary.categories:
+        return summary.wide(vocabulary, packed=stored)
+    seen = vocabulary.get("direction", ())
+    if seen is not None:
+        return summary.wide({**vocabulary, "direction": sorted({*seen, *DIRECTIONS})}, packed=stored)
+    usual = count_columns("direction", "direction_counts", DIRECTIONS, absent=0)
+    others = F.map_filter("direction_counts", lambda slug, _: ~slug.isin(*DIRECTIONS))
+    return summary.wide(vocabulary, packed=stored).selectExpr("*", *usual).withColumn("direction_counts", others)
 
 
 def describe_buckets(

@@ -10,6 +10,7 @@ from kinetrace.cli import main
 from kinetrace.jobs import JOBS
 from kinetrace.operators.parsing import parse_lines, rejections, typed_samples
 from kinetrace.plans import cleaning, features, ingest, ingest_sql, training_sets
+from kinetrace.plans.features_sql import TRAFFIC_FEATURES_SQL
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS, folder_lines
 from kinetrace.sources.storage import current_version
 from kinetrace.study import TRAFFIC
@@ -95,6 +96,13 @@ def test_wide_tables_count_every_category_seen(spark, study, tmp_path):
     assert wide.to_numpy().sum() == counts.toPandas().occurrences.sum()
 
 
+def test_too_many_categories_are_counted_in_a_map(spark, study, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinetrace.operators.summaries.MAX_COUNT_COLUMNS", 2)
+    assert_same_rows(features.build_traffic_features(spark, study, str(tmp_path)), run_sql(TRAFFIC_FEATURES_SQL, study))
+    stored = spark.read.parquet(f"{tmp_path}/v00001/traffic_features")
+    assert rows_of(stored.selectExpr("explode(map_keys(direction_counts))").distinct()) == [("dl_",), ("ul_dl",)]
+
+
 def test_cleaning_writes_aligned_tables_reports_and_a_quarantine(spark, study, tmp_path):
     cleaning.clean_traffic_stats(spark, study, str(tmp_path))
     out = tmp_path / "v00001"

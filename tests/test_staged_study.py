@@ -112,6 +112,13 @@ def test_training_from_cleaned_tables_equals_brute_force(spark, study, movement_
         assert figures == pytest.approx(expected)
 
 
+def test_without_train_rows_there_are_no_results(spark, study, tmp_path):
+    data_dir = study_with(study, tmp_path, "participants", "false")
+    assert identify_from_raw_traffic(spark, data_dir).count() == 0
+    assert training.train_from_cleaned_tables(spark, data_dir).count() == 0
+    assert identify_from_raw_traffic(spark, study_with(study, tmp_path, "traffic_packets", "false")).count() == 0
+
+
 def test_training_takes_cleaned_files_and_stored_vectors(spark, study, traffic_set, traffic_vectors, tmp_path):
     rows = traffic_vectors.rows
     table = pd.DataFrame(traffic_vectors.x, columns=traffic_set.feature_names)
