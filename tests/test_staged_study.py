@@ -24,11 +24,11 @@ from kinetrace.sources.tables import read_samples
 from kinetrace.study import TRAFFIC
 from tests import brute_force
 from tests.brute_force import Vectors
-from tests.odd_study import PARTICIPANTS, PILOT
+from tests.odd_study import PILOT
 from tests.support import assert_same_rows, rows_of, run_sql, study_with
 
 
-def plain_study(buckets: pd.DataFrame, features) -> pd.DataFrame:
+def plain_study(buckets: pd.DataFrame, features, data_dir: str) -> pd.DataFrame:
     """Clean, label, split and score wide buckets with pandas and a textbook quadratic discriminant."""
 
     def clean(column):
@@ -41,9 +41,10 @@ def plain_study(buckets: pd.DataFrame, features) -> pd.DataFrame:
     buckets = buckets.sort_values(["recording_id", "bucket_no"])
     kept = [name for name in features if buckets[buckets.game == "slow"][name].nunique() > 1]
     cleaned = pd.concat(rows[kept].apply(clean) for _, rows in buckets.groupby("game"))
-    rows = buckets[buckets.subject.isin(PARTICIPANTS)]
+    participants = sorted(pd.read_parquet(f"{data_dir}/participants.parquet").subject)
+    rows = buckets[buckets.subject.isin(participants)]
     split = np.select([rows.game == "fast", rows.minute_no <= 8], ["fast", "train"], "test")
-    rows = rows.assign(split=split, label=rows.subject.map(sorted(PARTICIPANTS).index), feature_count=len(kept))
+    rows = rows.assign(split=split, label=rows.subject.map(participants.index), feature_count=len(kept))
     return Vectors(rows, cleaned.loc[rows.index].fillna(0).to_numpy()).score(brute_force.quadratic_discriminant)
 
 
@@ -88,7 +89,7 @@ def test_changed_data_or_a_changed_horizon_renews_the_results(spark, study, tmp_
             spark, data_dir, TRAFFIC, TRAFFIC_STUDY_FEATURES, f"{tmp_path}/out", "quadratic_discriminant", horizon
         )
         buckets = run_sql(TRAFFIC_FEATURES_SQL, data_dir).to_pandas().query(f"minute_no <= {horizon}")
-        assert_same_predictions(found, plain_study(buckets, TRAFFIC_STUDY_FEATURES))
+        assert_same_predictions(found, plain_study(buckets, TRAFFIC_STUDY_FEATURES, data_dir))
 
 
 def test_further_columns_reach_the_saved_model_by_their_types(spark, study, tmp_path):
