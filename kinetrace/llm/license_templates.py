@@ -1,4 +1,6 @@
-"""The wordings that mark common licences, by SPDX identifier: one-line notices, headers and short texts."""
+"""The wordings that mark common licences, by SPDX identifier: one-line notices, headers, titles and short texts."""
+
+from pathlib import Path
 
 # How each licence is usually named in a notice.
 _NAMES = {
@@ -87,6 +89,19 @@ _TEXTS = {
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+# The titles that the full texts of long licences open with.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
 
 
 def standard_templates() -> list[tuple[str, str]]:
@@ -96,4 +111,10 @@ def standard_templates() -> list[tuple[str, str]]:
         names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
     notices = [(key, f"{opening} {name}.") for key in names for name in names[key] for opening in _OPENINGS]
     headers = [(key, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()]
-    return [*_TEXTS.items(), *headers, *notices]
+    return [*_TEXTS.items(), *_TITLES.items(), *headers, *notices]
+
+
+def templates_in(folder: str) -> list[tuple[str, str]]:
+    """The UTF-8 texts in a local folder, each in a file named for its licence, as in the SPDX licence list."""
+    files = sorted(file for file in Path(folder).iterdir() if file.is_file())
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]

@@ -9,6 +9,7 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import annotate
 from kinetrace.llm.corpus import read_documents
-from kinetrace.llm.license_templates import standard_templates
+from kinetrace.llm.license_templates import standard_templates, templates_in
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
@@ -35,6 +36,19 @@ class Match(NamedTuple):
     dice: float
     shared_bigrams: int
 
+    @property
+    def strength(self) -> float:
+        """Decides between overlapping matches: long and close ones win. It never exceeds ``shared_bigrams``."""
+        return self.dice**2 * self.shared_bigrams
+
+
+class _Unit(NamedTuple):
+    """A line or sentence."""
+
+    start: int
+    end: int
+    words: list[str]
+
 
 def normalised_words(text: str) -> list[str]:
     """The words of ``text`` as they are compared."""
@@ -45,44 +59,78 @@ class TemplateIndex:
     """The templates' bigram sets by size. Sets of sizes a and b reach a Dice of 2 min(a, b) / (a + b) at most."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float):
-        sets = ((name, frozenset(pairwise(normalised_words(text)))) for name, text in templates)
+        wordings = [(name, normalised_words(text)) for name, text in templates]
+        sets = [(name, frozenset(pairwise(words))) for name, words in wordings]
         self.templates = sorted((template for template in sets if template[1]), key=lambda template: len(template[1]))
         self.sizes = [len(bigrams) for _, bigrams in self.templates]
         self.known = frozenset().union(*(bigrams for _, bigrams in self.templates))
         self.threshold = threshold
         # The smallest share of either set that a match has in common, with room for rounding.
         self.least_share = threshold / (2 - threshold) - 1e-9
+        # Long licences repeat their phrases. A passage may do so twice as much as the most repetitive template.
+        repeats = (len(words[1:]) / len(bigrams) for (_, words), (_, bigrams) in zip(wordings, sets) if bigrams)
+        self.words_per_bigram = 2 * max(repeats, default=1)
 
     def scan(self, text: str) -> list[Match]:
-        """The best matches that do not overlap, strongest first. Ties go by start, length and licence."""
+        """The best matches that do not overlap, strongest first. Ties go by start, length and licence.
+
+        A match is accepted as soon as no later passage can be stronger. The passages that start inside
+        it are then never tried, so a copy of a long licence costs about one pass over its words.
+        """
         if self.known.isdisjoint(pairwise(normalised_words(text))):
             return []
         edges = [0, *(end.end() for end in _UNIT_END.finditer(text))]
-        units = [(start, end, words) for start, end in pairwise(edges) if (words := normalised_words(text[start:end]))]
-        found = [match for first in range(len(units)) for match in self._matches_from(units, first)]
-        chosen, taken = [], bytearray(len(text))
-        for match in sorted(found, key=lambda one: (-one.dice**2 * one.shared_bigrams, one.start, -one.end, one)):
-            if 1 not in taken[match.start : match.end]:
-                taken[match.start : match.end] = b"\1" * (match.end - match.start)
-                chosen.append(match)
+        units = [_Unit(start, end, normalised_words(text[start:end])) for start, end in pairwise(edges)]
+        units = [unit for unit in units if unit.words]
+        waiting, chosen, taken = [], [], bytearray(len(text))
+
+        def accept_above(strength: int) -> None:
+            while waiting and waiting[0][-1].strength > strength:
+                match = heappop(waiting)[-1]
+                if taken.find(1, match.start, match.end) < 0:
+                    taken[match.start : match.end] = b"\1" * (match.end - match.start)
+                    chosen.append(match)
+
+        for first, ceiling in enumerate(self._known_from(units)):
+            accept_above(ceiling)
+            if ceiling and not taken[units[first].start]:
+                for match in self._matches_from(units, first):
+                    heappush(waiting, (-match.strength, match.start, -match.end, match))
+        accept_above(0)
         return chosen
 
-    def _matches_from(self, units: list[tuple[int, int, list[str]]], first: int) -> Iterator[Match]:
-        """Lengthen a passage while templates know enough of its bigrams, it does not repeat itself, and one may fit."""
-        bigrams, last_word, length = set(), [], 0
+    def _known_from(self, units: list[_Unit]) -> list[int]:
+        """For each unit, how many of the templates' bigrams the text holds from there on."""
+        seen, next_word, counts = set(), [], []
+        for unit in reversed(units):
+            seen |= self.known.intersection(pairwise(unit.words + next_word))
+            next_word = unit.words[:1]
+            counts.append(len(seen))
+        return counts[::-1]
+
+    def _matches_from(self, units: list[_Unit], first: int) -> Iterator[Match]:
+        """Lengthen a passage while templates know enough of its bigrams, it does not repeat itself, and one may fit.
+
+        A template is intersected with the passage when the size bounds first admit it, then only with what is added.
+        """
+        bigrams, last_word, length, known, overlaps = set(), [], 0, 0, {}
         for last in range(first, len(units)):
-            _, end, words = units[last]
-            bigrams.update(pairwise(last_word + words))
+            words = units[last].words
+            added = set(pairwise(last_word + words)) - bigrams
+            bigrams |= added
             last_word, length, size = words[-1:], length + len(words), len(bigrams)
-            if len(bigrams & self.known) < self.least_share * size or length > 2 * size + 1:
+            known += len(added & self.known)
+            if known < self.least_share * size or length > self.words_per_bigram * size + 1:
                 return
             smallest = bisect_left(self.sizes, size * self.least_share)
             if smallest == len(self.sizes):
                 return
-            for name, template in self.templates[smallest : bisect_right(self.sizes, size / self.least_share)]:
-                shared = len(bigrams & template)
+            for place in range(smallest, bisect_right(self.sizes, size / self.least_share)):
+                name, template = self.templates[place]
+                shared = overlaps[place] + len(added & template) if place in overlaps else len(bigrams & template)
+                overlaps[place] = shared
                 if (dice := 2 * shared / (size + len(template))) >= self.threshold:
-                    yield Match(units[first][0], end, name, dice, shared)
+                    yield Match(units[first].start, units[last].end, name, dice, shared)
 
 
 def scan_licenses(
@@ -105,10 +153,14 @@ def scan_licenses(
     return annotate(docs, measure, f"license_matches array<{match}>")
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its strongest licence match with score and place, or nulls, and all licences found."""
+def document_licenses(spark: SparkSession, data_dir: str, template_dir: str | None = None) -> DataFrame:
+    """For every document, its strongest licence match with score and place, or nulls, and all licences found.
+
+    The whole licence texts in ``template_dir`` are looked for beside the standard wordings.
+    """
+    templates = standard_templates() + (templates_in(template_dir) if template_dir else [])
     best = F.get("license_matches", 0)
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(read_documents(spark, data_dir), templates).select(
         "doc_id",
         best.license.alias("license"),
         best.dice.alias("dice"),

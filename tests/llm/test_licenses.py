@@ -2,11 +2,11 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 from kinetrace.llm.license_templates import standard_templates
-from kinetrace.llm.licenses import TemplateIndex, normalised_words, scan_licenses
-from tests.llm.texts import ODD_TEXTS, by_id, change_words, corpus_of, invent_prose, with_extras
+from kinetrace.llm.licenses import TemplateIndex, document_licenses, normalised_words, scan_licenses
+from tests.llm.texts import ODD_TEXTS, by_id, change_words, corpus_of, invent_prose, invent_words, with_extras
 
 
 def dice_coefficient(one, other):
@@ -36,6 +36,44 @@ def test_size_bounds_lose_no_template():
         assert all((match.license, match.dice) in zip((name for name, _ in templates), scores) for match in found)
 
 
+def invent_terms(dice, lines):
+    """The lines of a licence that is made up for the test."""
+    return [" ".join(invent_words(dice, 8)) + "\n" for _ in range(lines)]
+
+
+def test_early_acceptance_equals_ranking_all_passages():
+    dice = random.Random(17)
+    for _ in range(30):
+        clauses = invent_terms(dice, 14)
+        templates = [(f"L{first}", "".join(clauses[first : first + dice.randint(1, 8)])) for first in range(0, 12, 2)]
+        lines = [line for _, text in dice.sample(templates[::2], 2) for line in text.splitlines(True)]
+        lines = [change_words(dice, line.strip(), dice.random() < 0.3) + "\n" for line in lines]
+        text, edges = "".join(lines), [len("".join(lines[:count])) for count in range(len(lines) + 1)]
+        ranked, expected = [], []
+        for (start, end), (name, wording) in product(combinations(edges, 2), templates):
+            shared = set(pairwise(text[start:end].split())) & set(pairwise(wording.split()))
+            if (score := dice_coefficient(text[start:end], wording)) >= 0.7:
+                ranked.append((-(score**2) * len(shared), start, -end, name))
+        for _, start, reverse, name in sorted(ranked):
+            if all(-reverse <= other_start or other_end <= start for other_start, other_end, _ in expected):
+                expected.append((start, -reverse, name))
+        assert [match[:3] for match in TemplateIndex(templates, 0.7).scan(text)] == expected
+
+
+def test_whole_licences_from_a_folder(spark, tmp_path):
+    dice, folder = random.Random(18), tmp_path / "licences"
+    first = invent_terms(dice, 2000)
+    terms = {"Long-1.0": first, "Long-1.1": first[:1900] + invent_terms(dice, 100), "Refrain": invent_terms(dice, 9) * 5}
+    folder.mkdir()
+    for name, lines in terms.items():
+        (folder / f"{name}.txt").write_text("".join(lines))
+    texts = [f"{invent_prose(dice, 40, 'east')}\n{change_words(dice, ''.join(lines), 2)}" for lines in terms.values()]
+    corpus_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_licenses(spark, str(tmp_path), str(folder)))
+    assert [row.licenses for row in found] == list(terms)
+    assert all(row.dice > 0.99 and row.match_end - row.match_start > 100_000 for row in found[:2])
+
+
 def test_variants_and_several_notices(spark):
     text = "(c) Some One. ALL RIGHTS RESERVED. Parts:\n// released under the ＭＩＴ licence\n" + "Under the sea. " * 9000
     [row] = scan_licenses(corpus_of(spark, [text + "This code is licensed under CC BY-SA 4.0"])).collect()
