@@ -61,8 +61,8 @@ class Router:
     crown: Branches
     tree_count: int
 
-    def route(self, rows: DataFrame) -> DataFrame:
-        """The rows of each batch that reach the same crown leaf, ``root``, packed into one row."""
+    def route(self, rows: DataFrame, trees: slice = slice(None)) -> DataFrame:
+        """The rows of each batch that reach the same crown leaf of ``trees``, ``root``, packed into one row."""
         shared = broadcast_checked(rows.sparkSession, self, "The top of the forest")
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ class Router:
             for batch in batches:
                 bins = to_bins(to_matrix(batch["features"]), router.cuts)
                 by_row = np.ascontiguousarray(bins.T)
-                for tree in range(router.tree_count):
+                for tree in range(router.tree_count)[trees]:
                     leaves = router.crown.descend(bins, np.arange(len(batch)), tree)
                     order = leaves.argsort(kind="stable")
                     roots, offsets = _runs(leaves[order])

@@ -5,7 +5,8 @@ carry to depth 30. Trees are grown here as Panda, Herbach, Basu and Bayardo (200
 
 1. The *crown*, the nodes with too many rows for one task, is split level by level from class
    counts that Spark aggregates.
-2. The rows are then shuffled to the crown's leaves, and each leaf's task grows its subtree.
+2. The rows are then shuffled to the crown's leaves, a few trees at a time, and each leaf's task
+   grows its subtree.
 
 Trees are grown in *waves*, as many at a time as keep their crowns small enough to broadcast. The
 subtrees stay in a table. They are broadcast for scoring up to a checked size; beyond it, the rows
@@ -36,6 +37,8 @@ _MIN_SUBTREE_ROWS = 4096
 _PARTITION_ROWS = 2_000_000
 # Uneven splits leave a crown about this many nodes for each task's worth of rows.
 _NODES_PER_TASK = 8
+# A tree's copy of a row takes a byte per feature, so one shuffle holds about twice the bytes of the vectors.
+_TREES_PER_SHUFFLE = 16
 # Shares are multiples of this, so that their sums are exact in whatever order the trees are added.
 _SHARE_UNIT = 2.0**-40
 
@@ -164,8 +167,9 @@ def fit_forest(
     for wave, part in enumerate(row_ranges(tree_count, max(setting(spark, MAX_BROADCAST_NODES) // nodes_per_tree, 1))):
         trees = np.arange(tree_count)[part]
         crown, final = grow_crown(train, cuts, trees, tried, bootstrap, depth, task_rows)
-        grown = _grow_subtrees(train, cuts, crown, final, tried, bootstrap, depth)
-        subtrees.append(materialise(grown.withColumn("wave", F.lit(wave)), "subtrees"))
+        for some in row_ranges(len(trees), len(trees) if train.row_count <= task_rows else _TREES_PER_SHUFFLE):
+            grown = _grow_subtrees(train, cuts, crown, some, final, tried, bootstrap, depth)
+            subtrees.append(materialise(grown.withColumn("wave", F.lit(wave)), "subtrees"))
         splits = crown.feature != LEAF
         np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
         branches.append(np.array(crown.branches))
@@ -174,12 +178,20 @@ def fit_forest(
 
 
 def _grow_subtrees(
-    train: TrainRows, cuts: np.ndarray, crown: Crown, final: list[int], tried: int, bootstrap: bool, depth: int
+    train: TrainRows,
+    cuts: np.ndarray,
+    crown: Crown,
+    some: slice,
+    final: list[int],
+    tried: int,
+    bootstrap: bool,
+    depth: int,
 ) -> DataFrame:
-    """The subtree below each leaf of ``crown``. The leaves ``final`` only get their shares."""
+    """The subtree below each leaf of ``some`` trees of ``crown``. The leaves ``final`` only get their shares."""
     spark = train.rows.sparkSession
     tree_count, node_count = int(np.sum(crown.depth == 0)), len(crown.depth)
-    tasks = max(spark.sparkContext.defaultParallelism, train.row_count * tree_count // _PARTITION_ROWS)
+    routed_rows = train.row_count * len(range(tree_count)[some])
+    tasks = max(spark.sparkContext.defaultParallelism, routed_rows // _PARTITION_ROWS)
     # Trees that are still unsplit have the same rows, so one copy per task serves all of its trees.
     stride = min(tasks, tree_count) if node_count == tree_count and not final else node_count
     levels_left = depth - crown.depth
@@ -205,7 +217,7 @@ def _grow_subtrees(
                 weights = row_weights(ids.values.to_numpy(), shared()[0][root], bootstrap)
                 yield pa.record_batch({"root": root.repeat(len(ids)), "class_no": classes.values, "weight": weights})
 
-    routed = Router(cuts, crown.branches, min(stride, tree_count)).route(train.rows)
+    routed = Router(cuts, crown.branches, min(stride, tree_count)).route(train.rows, some)
     # Packed rows are small for the work they cause, so deal them out evenly instead of by size.
     if not final:
         return routed.repartitionById(tasks, F.col("root")).groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA)

@@ -138,6 +138,17 @@ def test_crowded_leaves_get_their_shares_without_being_gathered(spark):
     assert set(rows_of(scored, "label", "prediction", "p_label")) == {(3, 3, 1), (5, 5, 0.75), (8, 5, 0.25)}
 
 
+def test_a_large_forest_is_shuffled_a_few_trees_at_a_time(spark, movement_set, monkeypatch):
+    train = TrainRows.of(movement_set.split("train"))
+    monkeypatch.setattr("kinetrace.models.forest._TREES_PER_SHUFFLE", 2)
+    whole = fit_forest(train, 5, bootstrap=True)
+    with changed_settings(spark, {MAX_GROUP_ROWS: train.row_count - 1}):
+        pieced = fit_forest(train, 5, bootstrap=True)
+    tables = [{file.rpartition("/")[0] for file in model.subtrees.inputFiles()} for model in (whole, pieced)]
+    assert list(map(len, tables)) == [1, 3]
+    assert_same_rows(pieced.score(movement_set.rows), whole.score(movement_set.rows), tolerance=0)
+
+
 def test_a_forest_does_not_depend_on_partitioning(movement_set):
     train = movement_set.split("train")
     one, many = (fit_forest(TrainRows.of(train.repartition(count)), 8, bootstrap=True) for count in (1, 5))
