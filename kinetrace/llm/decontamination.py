@@ -28,6 +28,7 @@ def find_benchmark_overlap(
     window_words: int = 10,
     max_mismatches: int = 0,
     broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_scans: int = 4,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, the 0-based ``hit_words`` inside any window, and the ``item_ids``.
 
@@ -35,20 +36,24 @@ def find_benchmark_overlap(
     ``max_mismatches`` changed words must show one of its few rarest shingles, so only those are
     joined. Length and position then say where the window would lie, and its words are compared there.
 
-    Texts are never shuffled. The index is broadcast in portions of about ``broadcast_bytes``, each
-    for one scan. Null and wordless texts have no words and no windows, items without an id are
-    ignored, rows that repeat an id and a text give one row, and other columns are dropped.
+    The index is broadcast in portions of about ``broadcast_bytes``, each for one scan, and the texts
+    stay where they are. If that would take more than ``max_scans``, index and corpus are shuffled
+    instead, with the same result.
+
+    Null and wordless texts have no words and no windows, items without an id are ignored, rows that
+    repeat an id and a text give one row, and other columns are dropped.
     """
     windows = store(_windows(benchmark, window_words), "benchmark-windows")
     shingles = _window_shingles(windows)
     widths = [row.width for row in windows.select("width").distinct().collect()] or [_SHINGLE_WORDS]
-    occurrences = _occurrences(docs, widths)
+    split = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("digest"), _words().alias("words"))
+    occurrences = _occurrences(split, widths)
 
     wanted = store(shingles.select("shingle").distinct(), "benchmark-shingles")
-    counted = union_all(
-        occurrences.join(portion, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
-        for portion in _portions(wanted, F.lit(16), broadcast_bytes)
-    )
+    if portions := _portions(wanted, F.lit(16), broadcast_bytes, max_scans):
+        counted = union_all(_frequencies(occurrences.join(portion, "shingle")) for portion in portions)
+    else:
+        counted = _frequencies(occurrences).join(wanted, "shingle")
     rated = join_spread(shingles, store(counted, "shingle-frequencies"), ["shingle"], "window", "left")
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
     # A changed word spoils up to `width` shingles, and one must be left to find the window by.
@@ -58,8 +63,10 @@ def find_benchmark_overlap(
     index = store(necessary.select("shingle", "offset", "allowed", "window", "item_ids"), "window-prefixes")
 
     weight = 64 + F.octet_length(F.concat_ws(" " * 16, "window", "item_ids"))
-    portions = _portions(index, weight, broadcast_bytes)
-    found = union_all(_verified(occurrences, portion, window_words) for portion in portions)
+    if portions := _portions(index, weight, broadcast_bytes, max_scans):
+        found = union_all(_verify_in_place(occurrences, portion, window_words) for portion in portions)
+    else:
+        found = _verify_shuffled(split, occurrences, index, window_words)
     per_document = found.groupBy("doc_id", "digest", "n_words").agg(
         F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("item_ids")
     )
@@ -115,34 +122,63 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     return windows.select("*", offsets).withColumn("shingle", _shingle("window", "offset", F.col("width")))
 
 
-def _occurrences(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _occurrences(split: DataFrame, widths: list[int]) -> DataFrame:
     """A row per word position and shingle width. Generated code streams them without copying ``words``."""
-    split = docs.select("doc_id", F.xxhash64(whole_text()).alias("digest"), _words().alias("words"))
     placed = split.select("*", F.posexplode_outer("words").alias("position", "word"))
     sized = placed.select("*", F.explode(F.lit(widths)).alias("width"))
     return sized.withColumn("shingle", _shingle("words", "position", F.col("width"))).drop("word", "width")
 
 
-def _portions(table: DataFrame, row_bytes: Column, limit: int) -> list[DataFrame]:
-    """A stored table as parts of about ``limit`` bytes, each marked for broadcast."""
+def _frequencies(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
+
+
+def _portions(table: DataFrame, row_bytes: Column, limit: int, most: int) -> list[DataFrame]:
+    """A stored table as parts of about ``limit`` bytes, each marked for broadcast; none if it has over ``most``."""
     count = math.ceil((table.agg(F.sum(row_bytes)).first()[0] or 1) / limit)
     part = F.pmod(F.xxhash64(*table.columns), F.lit(count))
-    return [F.broadcast(table.where(part == number)) for number in range(count)]
+    return [F.broadcast(table.where(part == number)) for number in range(count)] if count <= most else []
 
 
-def _verified(occurrences: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
-    """A row with ``span`` and ``item_ids`` per occurring window, and at least one row per document."""
+def _span() -> Column:
+    """The ``first`` and ``last`` word of a window whose shingle at ``offset`` lies at ``position``."""
+    first = F.col("position") - F.col("offset")
+    return F.when(first.isNotNull(), F.struct(first.alias("first"), (first + F.array_size("window") - 1).alias("last")))
+
+
+def _fits(n_words: Column) -> Column:
+    """The length and positional bounds: the window neither starts before the text nor ends after it."""
+    first = F.col("position") - F.col("offset")
+    return (first >= 0) & (first + F.array_size("window") <= n_words)
+
+
+def _is_contained(window_words: int) -> Column:
     first = F.col("position") - F.col("offset")
-    last = first + F.array_size("window") - 1
     differences = (
         ((F.size("window") > k) & ~F.get("window", k).eqNullSafe(F.get("words", first + k))).cast("int")
         for k in range(window_words)
     )
-    fits = (first >= 0) & (last < F.size("words"))
-    contained = fits & (reduce(operator.add, differences) <= F.col("allowed"))
+    return _fits(F.size("words")) & (reduce(operator.add, differences) <= F.col("allowed"))
+
+
+def _findings(met: DataFrame) -> DataFrame:
+    return met.select("doc_id", "digest", F.size("words").alias("n_words"), _span().alias("span"), "item_ids")
+
+
+def _verify_in_place(occurrences: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
+    """A row with ``span`` and ``item_ids`` per occurring window, and at least one row per document."""
     keyed = index.withColumnRenamed("shingle", "prefix_shingle")
-    met = occurrences.join(keyed, (F.col("shingle") == F.col("prefix_shingle")) & contained, "left")
-    span = F.when(first.isNotNull(), F.struct(first.alias("first"), last.alias("last")))
-    return met.where("offset IS NOT NULL OR coalesce(position, 0) = 0").select(
-        "doc_id", "digest", F.size("words").alias("n_words"), span.alias("span"), "item_ids"
-    )
+    met = occurrences.join(keyed, (F.col("shingle") == F.col("prefix_shingle")) & _is_contained(window_words), "left")
+    return _findings(met.where("offset IS NOT NULL OR coalesce(position, 0) = 0"))
+
+
+def _verify_shuffled(split: DataFrame, occurrences: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
+    """Like ``_verify_in_place``, but hashes meet the index, and the candidates then travel to their text.
+
+    The occurrences of a shingle that many texts share are dealt over several tasks.
+    """
+    placed = occurrences.select("digest", F.size("words").alias("length"), "position", "shingle")
+    met = join_spread(placed, index, ["shingle"], F.struct("digest", "position"))
+    candidates = met.where(_fits(F.col("length"))).distinct().withColumnRenamed("digest", "candidate_of")
+    occurs = (F.col("digest") == F.col("candidate_of")) & _is_contained(window_words)
+    return _findings(split.join(candidates, occurs, "left"))

@@ -7,6 +7,7 @@ import pytest
 
 from kinetrace.llm.decontamination import drop_contaminated, find_benchmark_overlap
 from kinetrace.operators.frames import local_table
+from kinetrace.session import changed_settings
 from tests.llm.texts import (
     ODD_TEXTS,
     by_id,
@@ -53,7 +54,10 @@ def planted():
     return texts, items
 
 
-@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 5000}, {"max_mismatches": 1}])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"broadcast_bytes": 5000, "max_scans": 100}, {"max_mismatches": 1}, {"max_mismatches": 1, "max_scans": 0}],
+)
 def test_overlap_equals_brute_force(spark, planted, options):
     texts, items = planted
     docs = with_extras(corpus_of(spark, texts), "words", "position", "n_words")
@@ -63,10 +67,20 @@ def test_overlap_equals_brute_force(spark, planted, options):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(overlap))
 
 
-def test_a_passage_at_the_end_of_a_very_long_text(spark):
+def test_a_benchmark_too_large_to_broadcast(spark, planted):
+    texts, items = planted
+    docs = corpus_of(spark, texts * 2, [*range(len(texts) - 1), None] * 2)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        overlap = find_benchmark_overlap(docs, benchmark_of(spark, items), broadcast_bytes=100)
+        assert [tuple(row)[1:] for row in by_id(overlap)] == [slide(text, items) for text in texts]
+        assert not re.search("Broadcast|Python|Cartesian", plan_of(overlap))
+
+
+@pytest.mark.parametrize("max_scans", [0, 1])
+def test_a_passage_at_the_end_of_a_very_long_text(spark, max_scans):
     item = "the quick brown fox jumps over the lazy dog again"
     docs = corpus_of(spark, [" ".join(invent_words(random.Random(6), 400_000)) + f" {item}"])
-    [row] = find_benchmark_overlap(docs, benchmark_of(spark, [item])).collect()
+    [row] = find_benchmark_overlap(docs, benchmark_of(spark, [item]), max_scans=max_scans).collect()
     assert row.hit_words == list(range(400_000, 400_010))
 
 
