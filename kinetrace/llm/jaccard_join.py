@@ -67,9 +67,29 @@ class PrefixIndex:
         return cls(sets, copies.select("doc_id", "original"), store(entries, "prefixes"), exact)
 
     def links(self) -> DataFrame:
-        """Every link between originals: ``doc_id``, the larger ``other_id`` and their ``similarity``."""
+        """Every link between originals, once: ``doc_id``, the larger ``other_id`` and their ``similarity``.
+
+        Of rows that share an id, the most similar counts.
+        """
         listed, _, _ = _open_lists(self.entries)
-        return self._verify(_all_candidates(listed)).where("similarity IS NOT NULL")
+        linked = self._verify(_all_candidates(listed)).where("similarity IS NOT NULL")
+        return linked.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
+
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, how many other documents it links with. Rows without an id are left out.
+
+        An original stands in for its exact copies, so a group of those is counted without listing its pairs.
+        Every link between originals is verified, which ``components`` does not need to do.
+        """
+        ids = self.sets.select("doc_id").where("doc_id IS NOT NULL")
+        members = ids.join(self.copies, "doc_id", "left").groupBy("doc_id").agg(F.min("original").alias("original"))
+        members = store(members.withColumn("original", F.coalesce("original", "doc_id")), "originals")
+        sizes = store(members.groupBy("original").count(), "copy-counts")
+        links = self.links().drop("similarity")
+        both_ways = links.toDF("partner", "original").unionByName(links.toDF("original", "partner"))
+        partners = join_spread(both_ways, sizes, ["original"], "partner").select("partner", "count")
+        totals = sizes.union(partners).groupBy("original").agg((F.sum("count") - 1).alias("n_links"))
+        return join_spread(members, totals, ["original"], "doc_id", sizes=sizes).drop("original")
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row.

@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the links and groups that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -82,6 +83,12 @@ def test_links_between_originals_equal_brute_force(spark, texts, width, threshol
     assert sorted(map(tuple, index.links().collect())) == links
 
 
+def test_link_counts_equal_brute_force(spark, texts):
+    ends = Counter(end for pair in all_links([shingle_set(text) for text in texts], Fraction(3, 4)) for end in pair)
+    docs = corpus_of(spark, [*texts, *texts[:20], texts[0]], [*range(len(texts)), *range(20), None])
+    assert by_id(PrefixIndex.of(docs).link_counts()) == [(place, ends[place]) for place in range(len(texts))]
+
+
 def test_a_large_group_costs_few_verifications(spark, monkeypatch):
     dice = random.Random(3)
     original = " ".join(invent_words(dice, 150))
@@ -129,5 +136,6 @@ def test_one_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, texts):
-    found = by_id(PrefixIndex.of(corpus_of(spark, texts)).components())
-    assert found == [(place, 0, place) for place in range(len(texts))]
+    index = PrefixIndex.of(corpus_of(spark, texts))
+    assert by_id(index.components()) == [(place, 0, place) for place in range(len(texts))]
+    assert by_id(index.link_counts()) == [(place, 0) for place in range(len(texts))]
