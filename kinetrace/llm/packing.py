@@ -15,6 +15,7 @@ from kinetrace.llm.token_counts import tokenizer_file
 from kinetrace.llm.token_pieces import cut_into_pieces
 from kinetrace.operators.frames import union_all
 
+_TOKENIZER, _CAPACITY = "word_bpe_49k.json", 2048
 _PLACEMENT = "row bigint, sequence_id bigint, offset bigint, fill bigint"
 
 
@@ -42,13 +43,16 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return opener, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, full_share: float = 0.995, group_rows: int = 50_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, full_share: float = 0.995, group_rows: int = 50_000, min_gain: float = 1e-4
+) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows whose ``length`` lies between 1 and ``capacity``.
 
     Groups of about ``group_rows`` pieces are packed by best fit. Bins filled to ``full_share`` are
     final. The others are the items of the next level, which merges what several groups have left.
-    That ends when one group held them all or a level merged nothing, so no task ever sees more than
-    a group. Only row numbers and lengths travel between levels, and each level is stored.
+    That ends when one group held them all or a level saved at most the share ``min_gain`` of its bins.
+    So no task sees more than a group, and the levels do not multiply with the corpus. Only row numbers
+    and lengths travel between levels, and each level is stored.
     """
     [row] = scratch_names(1)
     numbered = store(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
@@ -56,11 +60,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, full_share: float = 0.995, gro
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error("A piece does not fit a sequence"))
     placed = numbered.select(row, row, F.lit(0).cast("long"), checked).toDF("row", "sequence_id", "offset", "fill")
     is_open = F.col("fill") < capacity
-    finished, bins_before = [], None
+    opens_bin, finished, bins_before = F.col("offset") == 0, [], None
     while True:
         underfull = placed.where(is_open)
-        rows, bins = underfull.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
-        if bins < 2 or bins == bins_before:
+        rows, bins, all_bins = placed.agg(*map(F.count_if, (is_open, is_open & opens_bin, opens_bin))).first()
+        if bins < 2 or (bins_before and bins_before - all_bins <= min_gain * bins_before):
             break
         finished.append(placed.where(~is_open))
         groups = math.ceil(rows / group_rows)
@@ -85,9 +89,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = _CAPACITY) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity)
+    pieces = cut_into_pieces(docs, tokenizer_file(_TOKENIZER, tokenizer_dir), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
@@ -96,6 +100,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The whole corpus as rows of at most 2,048 token ids, ready for training."""
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file(_TOKENIZER, tokenizer_dir), _CAPACITY)
+    return assemble_sequences(pack_pieces(pieces, _CAPACITY))
+
+
 def _merge_bins(placed: pa.Table, capacity: int) -> pa.Table:
     """Pack whole bins into one another. A merged bin keeps the id of its largest part."""
     ids, first, part = np.unique(placed["sequence_id"].to_numpy(), return_index=True, return_inverse=True)

@@ -108,6 +108,16 @@ def test_pieces_that_cannot_share_a_sequence_end_the_levels(spark):
     assert sequence_fills(rows) == [6] * 200
 
 
+def test_a_level_that_gains_little_is_the_last(spark):
+    lengths = [70] * 400 + [45] * 30
+    pieces = local_table(spark, zip(lengths), "length bigint")
+    brief, thorough = (pack_pieces(pieces, 100, group_rows=20, min_gain=gain) for gain in (0.1, 0))
+    levels = {file.rpartition("/")[0] for file in brief.inputFiles() if "packing-level" in file}
+    fills = sequence_fills(brief.collect())
+    assert len(levels) == 1 and sum(fills) == sum(lengths) and max(fills) <= 100
+    assert len(sequence_fills(thorough.collect())) <= len(fills) < len(lengths)
+
+
 def test_a_piece_longer_than_a_sequence_is_an_error(spark):
     with pytest.raises(Exception, match="does not fit"):
         pack_pieces(local_table(spark, [(11,)], "length bigint"), 10)
