@@ -1,14 +1,16 @@
 """Intermediate tables in the shared folder, which outlive any executor but not their use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.session import changed_settings
 from kinetrace.sources.storage import locate, output_folder, write_table
 
-_stored_paths: ContextVar[list[str]] = ContextVar("stored_paths")
+_Table = tuple[SparkSession, str]
+_stored_paths: ContextVar[list[_Table]] = ContextVar("stored_paths")
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
@@ -16,20 +18,28 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     path = output_folder(rows.sparkSession, name)
     with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         stored = write_table(rows, path)
-    _stored_paths.get([]).append(path)
+    _stored_paths.get([]).append((rows.sparkSession, path))
     return stored
 
 
-def settle(build: Callable[[], DataFrame], name: str) -> DataFrame:
-    """Store what ``build`` returns, and then remove the tables that it stored on the way, and only those."""
-    steps: list[str] = []
+@contextmanager
+def temporary_tables() -> Iterator[list[_Table]]:
+    """Remove the tables that the block stores, and only those, when it ends or fails. Yields their list."""
+    steps: list[_Table] = []
     outer = _stored_paths.set(steps)
     try:
-        result = build()
+        yield steps
     finally:
         _stored_paths.reset(outer)
-    stored = store(result, name)
-    for step in steps:
-        system, path = locate(stored.sparkSession, step)
-        system.delete(path, True)
+        for step in steps:
+            system, path = locate(*step)
+            system.delete(path, True)
+
+
+def settle(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way."""
+    with temporary_tables() as steps:
+        stored = store(build(), name)
+        result = steps.pop()
+    _stored_paths.get([]).append(result)
     return stored
