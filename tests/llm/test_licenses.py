@@ -62,8 +62,8 @@ def test_early_acceptance_equals_ranking_all_passages():
 
 def test_whole_licences_from_a_folder(spark, tmp_path):
     dice, folder = random.Random(18), tmp_path / "licences"
-    first = invent_terms(dice, 2000)
-    terms = {"Long-1.0": first, "Long-1.1": first[:1900] + invent_terms(dice, 100), "Refrain": invent_terms(dice, 9) * 5}
+    first, ending, refrain = invent_terms(dice, 2000), invent_terms(dice, 100), invent_terms(dice, 9)
+    terms = {"Long-1.0": first, "Long-1.1": first[:1900] + ending, "Refrain": refrain * 5}
     folder.mkdir()
     for name, lines in terms.items():
         (folder / f"{name}.txt").write_text("".join(lines))
