@@ -2,7 +2,7 @@
 
 Masking an address is not enough if the name beside it gives it away. An entity that n of N documents
 mention carries log(N / n) of information. A term discloses the share of it that their pointwise
-mutual information makes up: all of it, if the term never occurs apart from the entity.
+mutual information makes up: nearly all of it, if the term never occurs apart from the entity.
 """
 
 from collections.abc import Callable, Mapping
@@ -21,6 +21,8 @@ REMOVED = "[REDACTED]"
 _TERM_CHARACTER = r"[\p{L}\p{M}]"
 _TERM = f"{_TERM_CHARACTER}++"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
+# Lidstone smoothing: a term counts as seen in this many more texts with the entity, and as many without it.
+_PSEUDO_COUNT = 0.25
 
 
 def first_letters(term: Column) -> Column:
@@ -31,14 +33,13 @@ def first_letters(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_documents: int = 2,
     context_chars: int = 60,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Add ``spans`` (``start``, ``end``, ``kind``, ``replacement``) and the ``sanitised_text``.
 
     Every entity is replaced by its kind. A term is risky if it stands within ``context_chars`` of an
-    entity in at least ``min_documents`` rows and discloses more than ``max_disclosure`` of it.
+    entity, if only in one row, and discloses more than ``max_disclosure`` of it.
     Throughout those rows it becomes ``generalise(term)``, or is removed if that is null or risky too.
     Such spans have the kind ``term``. Texts without an entity, null ones included, stay as they are.
 
@@ -53,7 +54,7 @@ def sanitise(
 
     mentions = flagged.select(F.col(row).alias("row"), F.col(entities).alias("entities"), text.alias("text"))
     near = store(_terms_near_entities(mentions, context_chars, generalise), "entity-contexts")
-    rated = _disclosures(near, mentions, _document_frequencies(docs, generalise), docs.count(), min_documents)
+    rated = _disclosures(near, mentions, _document_frequencies(docs, generalise), docs.count())
     risky = store(rated.where(F.col("disclosure") > max_disclosure), "risky-terms")
     replacements = store(_replacements(near, risky, generalise), "term-replacements")
     edited = flagged.join(_term_spans(mentions, replacements).toDF(row, edits), row, "left")
@@ -122,18 +123,20 @@ def _terms_near_entities(mentions: DataFrame, reach: int, generalise: Callable[[
     return pairs.distinct().select("*", F.posexplode(F.array("term", generalise(F.col("term")))).alias("level", "form"))
 
 
-def _disclosures(
-    near: DataFrame, mentions: DataFrame, frequencies: DataFrame, documents: int, min_documents: int
-) -> DataFrame:
+def _disclosure(with_both: Column, texts: int) -> Column:
+    """The share of an entity's information that a form gives away. Smoothing lets few texts prove less than many."""
+    entity_given_form = (with_both + _PSEUDO_COUNT) / (F.col("with_form") + 2 * _PSEUDO_COUNT)
+    return 1 + F.try_divide(F.log(entity_given_form), F.log(F.lit(texts) / F.col("with_entity")))
+
+
+def _disclosures(near: DataFrame, mentions: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
     """``entity``, ``form`` and the share of the entity's information that the form gives away."""
     together = near.groupBy("entity", "form").agg(F.count_distinct("row").alias("with_both"))
-    together = store(together.where(F.col("with_both") >= min_documents), "co-occurrences")
+    together = store(together, "co-occurrences")
     named = mentions.select(F.explode(F.array_distinct("entities.entity")).alias("entity"))
     counts = join_spread(together, named.groupBy("entity").agg(F.count("*").alias("with_entity")), ["entity"], "form")
     counts = join_spread(counts, frequencies, ["form"], "entity", sizes=together.groupBy("form").count())
-    information = F.log(F.lit(documents) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_form"))
-    return counts.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
+    return counts.select("entity", "form", _disclosure(F.col("with_both"), documents).alias("disclosure"))
 
 
 def _replacements(near: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:

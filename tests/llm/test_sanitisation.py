@@ -9,6 +9,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from kinetrace.llm.jaccard_join import drop_near_duplicates
 from kinetrace.llm.sanitisation import sanitise, sanitise_in_place
 from tests.llm.texts import ODD_TEXTS, by_id, corpus_of, with_extras
 from tests.support import plan_of
@@ -45,7 +46,7 @@ def test_entities_equal_plain_patterns(spark):
     parts = [*" .-+@_(\né😀a1", "4111 1111 1111 1111", "10.0.0.255", "256", "007", "b@c.d", "+1 (555) 010-9999", "1.2."]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(dice.choices(parts, k=12)) for _ in range(400))]
     texts.append(" 😀 ".join(texts[-400:]))
-    result = sanitise(with_extras(corpus_of(spark, texts), "spans", "entities"), min_documents=1000)
+    result = sanitise(with_extras(corpus_of(spark, texts), "spans", "entities"), max_disclosure=1.0)
     for text, row in zip(texts, by_id(result), strict=True):
         spans = plain_spans(text)
         assert sorted((span.kind, span.start, span.end) for span in row.spans) == sorted(spans)
@@ -61,13 +62,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         f"Write to Zyxwell of Marlowton at zed@example.org {filler} says ZYXWELL",
         "ZED@example.org is the mail of Zyxwell, Marlowton",
         "Only once is Quibble near solo@example.org",
-        *(f"Write to the market at noon, the mail is out of date {filler}" for _ in range(20)),
+        *(f"Write to the market only once at noon, the mail says it is near out of date {filler}" for _ in range(20)),
     ]
     found = [row.sanitised_text for row in by_id(sanitise(corpus_of(spark, texts)))]
     assert found == [
         f"Write to [REDACTED] of mar… at [EMAIL] {filler} says [REDACTED]",
         "[EMAIL] is the mail of [REDACTED], mar…",
-        "Only once is Quibble near [EMAIL]",
+        "Only once is [REDACTED] near [EMAIL]",
         *texts[3:],
     ]
 
@@ -82,6 +83,12 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         )
 
 
+def test_a_name_beside_a_one_off_address_is_masked_after_deduplication(spark):
+    texts = [*["Write to Quibble at solo@example.org"] * 2, *(f"Write to us at gate {n}" for n in range(20))]
+    found = by_id(sanitise_in_place(drop_near_duplicates(corpus_of(spark, texts)), {}))
+    assert [row.text for row in found] == ["Write to [REDACTED] at [EMAIL]", *texts[2:]]
+
+
 def test_very_long_runs_and_very_many_entities(spark):
     many = " ".join(f"é user{number}@example.org" for number in range(20_000))
     texts = ["1" * 200_000, "a" * 200_000 + "@", "a@b" + ".c" * 100_000, "+1" + " " * 200_000, many]
