@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), with built-in functions alone.
 
-Masking an address is not enough if the name beside it gives it away. An entity that n of N documents
+Masking an address is not enough if a name in the same text gives it away. An entity that n of N texts
 mention carries log(N / n) of information. A term discloses the share of it that their pointwise
 mutual information makes up: nearly all of it, if the term never occurs apart from the entity.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinetrace.llm.corpus import read_documents, scratch_names, whole_text, with_fields, wrapped
 from kinetrace.llm.personal_data import KINDS, find_entities, may_hold_entities
 from kinetrace.llm.scratch import store
-from kinetrace.llm.spans import blocks_of, excerpt, find_matches, in_text_order, let, replace_spans, without_enclosed
+from kinetrace.llm.spans import find_matches, in_text_order, let, replace_spans, without_enclosed
 from kinetrace.operators.skew import join_spread
 
 REMOVED = "[REDACTED]"
@@ -33,17 +33,16 @@ def first_letters(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    context_chars: int = 60,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Add ``spans`` (``start``, ``end``, ``kind``, ``replacement``) and the ``sanitised_text``.
 
-    Every entity is replaced by its kind. A term is risky if it stands within ``context_chars`` of an
-    entity, if only in one row, and discloses more than ``max_disclosure`` of it.
-    Throughout those rows it becomes ``generalise(term)``, or is removed if that is null or risky too.
+    Every entity is replaced by its kind. A term is risky if it discloses more than ``max_disclosure``
+    of an entity that stands anywhere in the same text, even if no other text has either. Throughout
+    the texts with both it becomes ``generalise(term)``, or is removed if that is null or risky too.
     Such spans have the kind ``term``. Texts without an entity, null ones included, stay as they are.
 
-    Frequencies come from all rows. Only rows with an entity are stored and shuffled.
+    Frequencies come from all rows, and exact copies of a text count once: they are no further evidence.
     """
     row, entities, edits = scratch_names(3)
     text = whole_text()
@@ -52,12 +51,17 @@ def sanitise(
     has_entities = F.coalesce(F.array_size(entities), F.lit(0)) > 0
     flagged = store(searched.where(has_entities).withColumn(row, F.monotonically_increasing_id()), "personal-texts")
 
+    members = flagged.select(F.col(row).alias("member"), _digest())
+    originals = members.groupBy("digest").agg(F.min("member").alias("row"), F.count("*").alias("count"))
+    originals = store(originals, "original-texts")
     mentions = flagged.select(F.col(row).alias("row"), F.col(entities).alias("entities"), text.alias("text"))
-    near = store(_terms_near_entities(mentions, context_chars, generalise), "entity-contexts")
-    rated = _disclosures(near, mentions, _document_frequencies(docs, generalise), docs.count())
-    risky = store(rated.where(F.col("disclosure") > max_disclosure), "risky-terms")
-    replacements = store(_replacements(near, risky, generalise), "term-replacements")
-    edited = flagged.join(_term_spans(mentions, replacements).toDF(row, edits), row, "left")
+    mentions = mentions.join(originals, "row", "left_semi")
+    frequencies, texts = _text_frequencies(docs, generalise)
+    risky = store(_risky_forms(mentions, frequencies, texts, generalise, max_disclosure), "risky-terms")
+    replacements = store(_replacements(risky, generalise), "term-replacements")
+    by_text = _term_spans(mentions, replacements).toDF("row", edits).join(originals, "row").select("digest", edits)
+    by_row = join_spread(members, by_text, ["digest"], "member", sizes=originals)
+    edited = flagged.join(by_row.select(F.col("member").alias(row), edits), row, "left")
 
     spans = _all_spans(F.col(entities), F.col(edits)).cast(_SPANS)
     changed = with_fields(edited, F.struct(spans.alias("spans"))).drop(row, entities, edits)
@@ -98,29 +102,43 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _document_frequencies(docs: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """In how many rows each ``form`` occurs: a term, or a generalisation through any term that it stands for."""
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def _forms(generalise: Callable[[Column], Column]) -> Column:
+    """A row for each ``form`` of a text: its terms and their generalisations."""
 
     def with_generalisations(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: generalise(term)))
+        return F.array_compact(F.array_union(terms, F.transform(terms, lambda term: generalise(term))))
 
-    forms = let(_terms(whole_text()), with_generalisations)
-    return docs.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
+    return F.explode(let(_terms(whole_text()), with_generalisations)).alias("form")
 
 
-def _terms_near_entities(mentions: DataFrame, reach: int, generalise: Callable[[Column], Column]) -> DataFrame:
-    """Per ``row``, ``entity`` and whole ``term`` near it, the term (``level`` 0) and its generalisation (1)."""
+def _text_frequencies(docs: DataFrame, generalise: Callable[[Column], Column]) -> tuple[DataFrame, int]:
+    """In how many different texts each ``form`` occurs, and how many there are in all.
 
-    def around(blocks: Column, mention: Column) -> Column:
-        # One character more than the reach shows whether the outermost term was cut, and then it is left out.
-        before = F.lpad(excerpt(blocks, F.greatest(mention.start - reach - 1, F.lit(0)), mention.start), reach + 1, " ")
-        after = F.rpad(excerpt(blocks, mention.end, mention.end + reach + 1), reach + 1, " ")
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-        return F.struct(mention.entity.alias("entity"), _terms(context).alias("terms"))
+    Each of n copies counts as one n-th, so that the texts need no shuffle to make them distinct.
+    """
+    sizes = store(docs.groupBy(_digest()).count(), "text-counts")
+    copied = store(sizes.where("count > 1"), "copied-texts")
+    rows = docs.select("text", _digest(), F.monotonically_increasing_id().alias("member"))
+    rows = join_spread(rows, copied, ["digest"], "member", "left", sizes=copied)
+    forms = rows.select(F.coalesce(1 / F.col("count"), F.lit(1)).alias("share"), _forms(generalise))
+    return forms.groupBy("form").agg(F.rint(F.sum("share")).cast("long").alias("with_form")), sizes.count()
 
-    contexts = let(blocks_of(F.col("text")), lambda blocks: F.transform("entities", lambda one: around(blocks, one)))
-    pairs = mentions.select("row", F.inline(contexts)).select("row", "entity", F.explode("terms").alias("term"))
-    return pairs.distinct().select("*", F.posexplode(F.array("term", generalise(F.col("term")))).alias("level", "form"))
+
+def _distinct_entities(mentions: DataFrame) -> DataFrame:
+    """``row``, ``entity`` and the number of rows ``with_entity``.
+
+    Entities of exactly the same rows are disclosed alike, so one stands for all whose rows have the same
+    128-bit checksum. A directory then costs its terms once, and not once per address.
+    """
+    named = store(mentions.select("row", F.explode(F.array_distinct("entities.entity")).alias("entity")), "entities")
+    checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    counted = named.groupBy("entity").agg(F.count("*").alias("with_entity"), checksum.alias("rows"))
+    chosen = counted.groupBy("with_entity", "rows").agg(F.min("entity").alias("entity")).drop("rows")
+    return join_spread(named, chosen, ["entity"], "row")
 
 
 def _disclosure(with_both: Column, texts: int) -> Column:
@@ -129,22 +147,25 @@ def _disclosure(with_both: Column, texts: int) -> Column:
     return 1 + F.try_divide(F.log(entity_given_form), F.log(F.lit(texts) / F.col("with_entity")))
 
 
-def _disclosures(near: DataFrame, mentions: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
-    """``entity``, ``form`` and the share of the entity's information that the form gives away."""
-    together = near.groupBy("entity", "form").agg(F.count_distinct("row").alias("with_both"))
-    together = store(together, "co-occurrences")
-    named = mentions.select(F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    counts = join_spread(together, named.groupBy("entity").agg(F.count("*").alias("with_entity")), ["entity"], "form")
-    counts = join_spread(counts, frequencies, ["form"], "entity", sizes=together.groupBy("form").count())
-    return counts.select("entity", "form", _disclosure(F.col("with_both"), documents).alias("disclosure"))
+def _risky_forms(
+    mentions: DataFrame, frequencies: DataFrame, texts: int, generalise: Callable[[Column], Column], limit: float
+) -> DataFrame:
+    """Each ``row`` with every ``form`` in it that discloses more than ``limit`` of one of its entities."""
+    forms = store(mentions.select("row", _forms(generalise)), "personal-terms")
+    pairs = join_spread(forms, frequencies, ["form"], "row").join(_distinct_entities(mentions), "row")
+    # A pair is in no more texts than the rarer of the two, so this bound loses no risky pair.
+    pairs = store(pairs.where(_disclosure(F.least("with_entity", "with_form"), texts) > limit), "candidate-pairs")
+    together = store(pairs.groupBy("entity", "form", "with_entity", "with_form").count(), "co-occurrences")
+    risky = together.where(_disclosure(F.col("count"), texts) > limit).select("entity", "form")
+    return join_spread(pairs, risky, ["entity", "form"], "row", sizes=together).select("row", "form").distinct()
 
 
-def _replacements(near: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+def _replacements(risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """Each ``row``'s risky terms, with the ``replacement`` that takes their place."""
-    exposed = join_spread(near, risky, ["entity", "form"], "row")
-    terms = exposed.groupBy("row", "term").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
-    replacement = F.coalesce(F.when(F.col("highest") == 0, generalise(F.col("term"))), F.lit(REMOVED))
-    return terms.where("lowest = 0").select("row", "term", replacement.alias("replacement"))
+    terms = risky.select("row", F.col("form").alias("term"), generalise(F.col("form")).alias("form"))
+    terms = terms.join(risky.withColumn("is_risky", F.lit(True)), ["row", "form"], "left")
+    replacement = F.coalesce(F.when(F.col("is_risky").isNull(), F.col("form")), F.lit(REMOVED))
+    return terms.select("row", "term", replacement.alias("replacement"))
 
 
 def _term_spans(mentions: DataFrame, replacements: DataFrame) -> DataFrame:

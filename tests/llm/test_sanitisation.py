@@ -41,6 +41,11 @@ def plain_spans(text):
     ]
 
 
+def numbered(text, count):
+    """Different texts with the same terms, since copies would count as one."""
+    return [f"{text} #{number}" for number in range(count)]
+
+
 def test_entities_equal_plain_patterns(spark):
     dice = random.Random(7)
     parts = [*" .-+@_(\né😀a1", "4111 1111 1111 1111", "10.0.0.255", "256", "007", "b@c.d", "+1 (555) 010-9999", "1.2."]
@@ -62,7 +67,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         f"Write to Zyxwell of Marlowton at zed@example.org {filler} says ZYXWELL",
         "ZED@example.org is the mail of Zyxwell, Marlowton",
         "Only once is Quibble near solo@example.org",
-        *(f"Write to the market only once at noon, the mail says it is near out of date {filler}" for _ in range(20)),
+        *numbered(f"Write to the market only once at noon, the mail says it is near out of date {filler}", 20),
     ]
     found = [row.sanitised_text for row in by_id(sanitise(corpus_of(spark, texts)))]
     assert found == [
@@ -75,12 +80,11 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The address is in 2 of 32 texts, which is 4 bits, and the name in 4, so the name tells 3 of them.
-    docs = corpus_of(spark, [*["Vexa 10.1.2.3"] * 2, *["Vexa alone"] * 2, *["other"] * 28], [1, 1, *[None] * 30])
+    others = [*numbered("Vexa alone", 2), *numbered("other", 28)]
+    docs = corpus_of(spark, [*numbered("Vexa 10.1.2.3", 2), *others], [1, 1, *[None] * 30])
     for threshold, expected in ((0.74, "[REDACTED] [IP]"), (0.76, "Vexa [IP]")):
         found = sanitise(docs, threshold, generalise=lambda term: F.lit(None).cast("string"))
-        assert sorted(row.sanitised_text for row in found.where("text != 'other'").collect()) == sorted(
-            [expected, expected, "Vexa alone", "Vexa alone"]
-        )
+        assert sorted(row.sanitised_text for row in found.collect()) == sorted([*numbered(expected, 2), *others])
 
 
 def test_a_name_beside_a_one_off_address_is_masked_after_deduplication(spark):
@@ -89,6 +93,19 @@ def test_a_name_beside_a_one_off_address_is_masked_after_deduplication(spark):
     assert [row.text for row in found] == ["Write to [REDACTED] at [EMAIL]", *texts[2:]]
 
 
+def test_a_name_is_masked_however_far_it_stands_from_the_address(spark):
+    body = "and so on " * 500
+    others = numbered(f"Dear reader, {body} example org", 20)
+    found = by_id(sanitise(corpus_of(spark, [*numbered(f"Dear Zyxwell, {body} zed@example.org", 2), *others])))
+    assert [row.sanitised_text for row in found] == [*numbered(f"Dear [REDACTED], {body} [EMAIL]", 2), *others]
+
+
+def test_copies_lose_the_name_but_keep_their_ordinary_rare_words(spark):
+    others = [*numbered("he sells quinces", 3), *numbered("he sells", 3000)]
+    found = by_id(sanitise(corpus_of(spark, [*["Vexa sells quinces 10.1.2.3"] * 600, *others])))
+    assert [row.sanitised_text for row in found] == [*["[REDACTED] sells quinces [IP]"] * 600, *others]
+
+
 def test_very_long_runs_and_very_many_entities(spark):
     many = " ".join(f"é user{number}@example.org" for number in range(20_000))
     texts = ["1" * 200_000, "a" * 200_000 + "@", "a@b" + ".c" * 100_000, "+1" + " " * 200_000, many]
@@ -100,7 +117,7 @@ def test_very_long_runs_and_very_many_entities(spark):
 def test_a_long_directory_that_occurs_twice_loses_every_name(spark):
     names = ["".join(letters) for letters in product("bcdfghjklm", repeat=4)]
     directory = "\n".join(f"{name.title()}: {name}@example.org" for name in names)
-    first, second, *_ = by_id(sanitise(corpus_of(spark, [directory, directory, *["example org"] * 8])))
+    first, second, *_ = by_id(sanitise(corpus_of(spark, [directory, directory, *numbered("example org", 8)])))
     assert first.sanitised_text == second.sanitised_text == "\n".join(["[REDACTED]: [EMAIL]"] * len(names))
     assert len(first.spans) == 2 * len(names)
 
