@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
 from kinetrace.functions.cells import as_category
-from kinetrace.operators.frames import collect_bounded, local_table, lookup_side, numeric_columns
+from kinetrace.operators.count_maps import count_maps, mapped_features, profile_counts, scale_counts
+from kinetrace.operators.frames import collect_bounded, local_table, lookup_side, numeric_columns, union_all
 from kinetrace.operators.profiling import profile_columns
 from kinetrace.operators.ranking import sorted_codes
 from kinetrace.operators.skew import join_spread
@@ -39,8 +40,15 @@ class Cleaning:
 
     @classmethod
     def fit(cls, rows: DataFrame, scope: Column, features: Sequence[str]) -> "Cleaning":
-        """Fit ``features`` within each value of ``scope``."""
+        """Fit ``features`` within each value of ``scope``. A map of counts stands for a feature per slug."""
         scoped = rows.withColumn("_scope", scope)
+        maps, mapped = count_maps(rows), mapped_features(rows, features)
+        counts = [
+            profile_counts(scoped, "_scope", name).where(F.lit(name in features) | F.col("column_name").isin(*mapped))
+            for name in maps
+            if name in features or any(column == name for column, _ in mapped.values())
+        ]
+        features = [name for name in features if name not in maps and name not in mapped]
         numbers = set(numeric_columns(rows, features))
         texts = sql_text.array(
             f"struct({sql_text.text(name)}, {_text_of(rows, name)})" for name in features if name not in numbers
@@ -50,7 +58,7 @@ class Cleaning:
         )
         profiles, codes = run_concurrently(
             rows.sparkSession,
-            lambda: _by_scope(profile_columns(scoped, ["_scope"], features)),
+            lambda: _by_scope(union_all([profile_columns(scoped, ["_scope"], features), *counts])),
             lambda: sorted_codes(long_texts, ["_scope", "_feature"], "_text"),
         )
         return cls(profiles, codes)
@@ -86,8 +94,10 @@ class Cleaning:
 
         Numbers become ``(x - min) / (max - min)`` without clipping, and text becomes its code, or
         null if it was never seen. A feature that a scope dropped or never had is 0 there, so
-        passing one scope's kept features aligns the other scopes to it.
+        passing one scope's kept features aligns the other scopes to it. Counts in a map stay in it.
         """
+        mapped = mapped_features(rows, features)
+        features = [name for name in features if name not in mapped]
         scoped = rows.withColumn("_scope", scope).selectExpr("*", f"{self._ranges(features)} AS _ranges")
         cleaned = []
         for position, name in enumerate(features):
@@ -103,8 +113,21 @@ class Cleaning:
             elif len(fits) < len(self.profiles):
                 value = f"IF(array_contains({sql_text.texts(fits)}, _scope), {value}, 0)"
             cleaned.append(f"{value} AS {sql_text.quoted(name)}")
+        for column, ranges in self._count_ranges(mapped).items():
+            scoped = scoped.withColumn(column, scale_counts(rows.sparkSession, "_scope", column, ranges))
+            cleaned.append(sql_text.quoted(column))
         return scoped.selectExpr(*map(sql_text.quoted, keys), *cleaned)
 
+    def _count_ranges(self, mapped: dict[str, tuple[str, str]]) -> dict[str, dict]:
+        """By map, scope and slug, the minimum and maximum of the ``mapped`` counts that vary."""
+        ranges: dict[str, dict] = {}
+        for name, (column, slug) in mapped.items():
+            scopes = ranges.setdefault(column, {})
+            for scope in self.profiles:
+                if fit := self._fit(scope, name):
+                    scopes.setdefault(scope, {})[slug] = fit.min_value, fit.max_value
+        return ranges
+
     def _fit(self, scope: str, feature: str) -> Row | None:
         profile = self.profiles[scope].get(feature)
         return profile if profile and profile.varies else None

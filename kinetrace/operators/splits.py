@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
+from kinetrace.operators.count_maps import insert_counts, mapped_features
 from kinetrace.operators.frames import local_table
 from kinetrace.session import run_concurrently
 from kinetrace.sources.storage import current_version, write_table
@@ -91,8 +92,12 @@ def assemble(
 ) -> DataFrame:
     """The columns ``keys`` and one ``features`` array.
 
-    A null becomes 0, drops its row or fails the job, as ``missing`` says.
+    A null becomes 0, drops its row or fails the job, as ``missing`` says. A count that its map lacks is 0.
     """
+    if mapped := mapped_features(rows, features):
+        maps = ", ".join(sorted({sql_text.quoted(column) for column, _ in mapped.values()}))
+        plain = [name for name in features if name not in mapped]
+        return insert_counts(assemble(rows, plain, [*keys, f"struct({maps}) AS _maps"], missing), features, mapped)
     values = [sql_text.quoted(name) for name in features]
     if missing == "zero":
         values = [f"coalesce({value}, 0D)" for value in values]

@@ -102,6 +102,28 @@ def test_further_columns_reach_the_saved_model_by_their_types(spark, study, tmp_
     assert split_accuracies(found)["test"] > 0.95
 
 
+def test_counts_in_a_map_give_the_same_model_as_counts_in_columns(spark, study, tmp_path, monkeypatch):
+    packets = read_samples(spark, study, TRAFFIC).withColumn("the.host", F.expr("string(pmod(seq * seq + size, 12))"))
+    found = []
+    for limit in (12, 11):
+        monkeypatch.setattr("kinetrace.operators.summaries.MAX_COUNT_COLUMNS", limit)
+        output = f"{tmp_path}/{limit}"
+        found.append(run_study(spark, study, TRAFFIC, None, output, "quadratic_discriminant", samples=packets))
+        table = spark.read.parquet(finished_stages(spark, output)["features"])
+        assert ("the.host_counts" in table.columns) == (limit == 11)
+    assert_same_predictions(found[1], found[0].toPandas().sort_values(["recording_id", "bucket_no"]))
+
+
+def test_each_of_10_001_values_is_a_feature(spark, study, tmp_path):
+    # Made up for the test: every recording sends one packet to each host.
+    sent = spark.range(10_001).selectExpr("id AS seq", "id / 500 AS time_s", "string(id) AS host")
+    recordings = read_samples(spark, study, TRAFFIC).drop("seq", "time_s").dropDuplicates(["recording_id"])
+    found = run_study(spark, study, TRAFFIC, None, str(tmp_path), "gaussian_bayes", samples=recordings.crossJoin(sent))
+    names = read_feature_names(spark, finished_stages(spark, str(tmp_path))["model"])
+    assert {f"host_count_{number}" for number in range(10_001)} <= set(names)
+    assert found.first().feature_count == len(names)
+
+
 def test_training_from_cleaned_tables_equals_brute_force(spark, study, movement_vectors, traffic_vectors):
     found = rows_of(training.train_from_cleaned_tables(spark, study))
     assert len(found) == 18
