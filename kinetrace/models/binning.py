@@ -1,15 +1,13 @@
 """Candidate thresholds for the tree models, and the best of them for a histogram."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.models.base import TrainRows
-from kinetrace.operators.matrices import to_matrix
+from kinetrace.sources.storage import materialise
 
 MAX_BINS = 256
 
@@ -32,36 +30,28 @@ def scramble(state: np.ndarray) -> np.ndarray:
 
 
 def fit_cuts(train: TrainRows, bins: int = MAX_BINS) -> np.ndarray:
-    """Per feature, ``bins - 1`` ascending thresholds that divide its distinct values about evenly.
+    """Per feature, ``bins - 1`` ascending thresholds midway between values, from exact counts of all values.
 
-    They lie midway between the 256 values of lowest hash. Those are all values of a feature that has
-    no more, however rare some are, and they depend neither on the partitioning nor on repeated rows.
+    Each value has its own bin if there are bins enough. Otherwise those with more than two bins' worth of
+    the rows do, and the remaining thresholds divide the other rows evenly. The partitioning changes nothing.
     """
-    width = train.feature_count
-
-    def lowest_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [(np.empty(0, np.int64), np.empty(0))] * width
-        for batch in batches:
-            # Adding 0 turns a negative zero into the ordinary one.
-            for position, column in enumerate(to_matrix(batch["features"]).T + 0.0):
-                values = np.append(kept[position][1], column)
-                hashes, first = np.unique(scramble(values.view(np.uint64)).view(np.int64), return_index=True)
-                kept[position] = hashes[:MAX_BINS], values[first[:MAX_BINS]]
-        positions = np.arange(width).repeat([len(hashes) for hashes, _ in kept])
-        yield pa.record_batch([positions, *map(np.concatenate, zip(*kept))], ["pos", "hash", "value"])
-
-    lowest = (
-        train.rows.select("features")
-        .mapInArrow(lowest_of_task, "pos bigint, hash bigint, value double")
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("pos").orderBy("hash")))
-        .where(F.col("place") <= MAX_BINS)
-        .groupBy("pos")
-        .agg(F.sort_array(F.collect_set("value")))
+    is_frequent = F.col("count") * bins > 2 * train.row_count
+    counts = train.rows.select(F.posexplode("features").alias("pos", "value")).groupBy("pos", "value").count()
+    counts = counts.withColumn("weight", F.when(is_frequent, 0).otherwise(F.col("count")))
+    parts = F.lit(bins) - 2 * F.col("frequent")
+    before, after = (F.floor(F.try_divide(F.expr(rows) * parts, "total")) for rows in ("reached - weight", "reached"))
+    ends_part = (before < after) & (after < parts)
+    gaps = F.array(
+        F.when(is_frequent, F.array("previous", "value")),
+        F.when(is_frequent | ends_part | (F.col("size") <= bins), F.array("value", "next")),
     )
-    cuts = np.empty((width, bins - 1))
-    for position, values in lowest.collect():
-        gaps = (2 * np.arange(bins - 1) + 1) * (len(values) - 1) // (2 * bins - 2)
-        below, above = np.take(values, [gaps, gaps + 1], mode="clip")
+    chosen = _in_order(counts).select("pos", "size", "value", F.explode(gaps).alias("gap"))
+    chosen = chosen.withColumn("gap", F.expr("IF(size = 1, array(value, value), gap)"))
+    chosen = chosen.where("gap[0] IS NOT NULL AND gap[1] IS NOT NULL")
+
+    cuts = np.empty((train.feature_count, bins - 1))
+    for position, found in chosen.groupBy("pos").agg(F.sort_array(F.collect_set("gap"))).collect():
+        below, above = np.array(found)[(2 * np.arange(bins - 1) + 1) * len(found) // (2 * bins - 2)].T
         cuts[position] = np.clip(below / 2 + above / 2, below, np.nextafter(above, below))
     return cuts
 
@@ -96,3 +86,37 @@ def best_gini_split(histogram: np.ndarray) -> Split | None:
     total = left[0, -1]
     gain = max(purity.max() - np.square(total).sum() / total.sum(), 0.0)
     return Split(int(slot), int(first + last) // 2, gain, left[slot, first], right[slot, first])
+
+
+def _in_order(counts: DataFrame) -> DataFrame:
+    """Give each value its ``previous`` and ``next`` one, the weight ``reached`` with it, and its feature's totals.
+
+    The values are sorted in ranges, and only a summary of each range is ordered per feature.
+    """
+    ranged = counts.repartitionByRange("pos", "value").withColumn("part", F.spark_partition_id())
+    ranged = materialise(ranged, "value-counts")
+    feature, local = Window.partitionBy("pos"), Window.partitionBy("pos", "part").orderBy("value")
+    ordered = feature.orderBy("part")
+    ranges = ranged.groupBy("pos", "part").agg(
+        F.sum("weight").alias("own"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("weight") == 0).alias("frequent"),
+        F.min("value").alias("least"),
+        F.max("value").alias("most"),
+    )
+    ranges = ranges.select(
+        "pos",
+        "part",
+        *(F.sum(name).over(feature).alias(name) for name in ("size", "frequent")),
+        F.sum("own").over(feature).alias("total"),
+        (F.sum("own").over(ordered) - F.col("own")).alias("reached"),
+        F.lag("most").over(ordered).alias("previous"),
+        F.lead("least").over(ordered).alias("next"),
+    )
+    return ranged.join(F.broadcast(ranges), ["pos", "part"]).withColumns(
+        {
+            "reached": F.col("reached") + F.sum("weight").over(local),
+            "previous": F.coalesce(F.lag("value").over(local), "previous"),
+            "next": F.coalesce(F.lead("value").over(local), "next"),
+        }
+    )

@@ -8,7 +8,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from kinetrace.models.base import SEED, TrainRows
-from kinetrace.models.binning import best_gini_split
+from kinetrace.models.binning import best_gini_split, fit_cuts, to_bins
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.boosting import fit_gradient_boosting
 from kinetrace.models.folds import fit_out_of_fold
@@ -166,6 +166,18 @@ def test_a_rare_value_is_split_off_at_any_size(spark, name, row_count, one_in):
     assert fit_classifier(name, rows).score(rows).where("prediction != label").count() == 0
 
 
+@pytest.mark.parametrize("one_in", [3, 50])
+def test_a_repeated_value_is_split_off_among_thousands_of_others(spark, one_in):
+    features = f"array(IF(id % {one_in} = 0, 0D, id - 2500.5D), 7D) AS features"
+    rows = spark.range(5_000).selectExpr("id AS row_id", f"int(id % {one_in} = 0) AS label", features)
+    model = fit_classifier("decision_tree", rows)
+    assert model.score(rows).where("prediction != label").count() == 0
+    others = np.array([row.features for row in rows.where("label = 0").collect()])
+    assert np.bincount(to_bins(others, model.cuts)[0]).max() <= len(others) / 254 + 1
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 13}):
+        np.testing.assert_array_equal(fit_cuts(TrainRows.of(rows.repartition(3))), model.cuts)
+
+
 @pytest.mark.parametrize(("tried", "bootstrap"), [(None, False), (None, True), (12, False)])
 def test_a_forest_depends_on_neither_limits_nor_cores(spark, movement_set, monkeypatch, tried, bootstrap):
     train = TrainRows.of(movement_set.split("train").repartition(3))
