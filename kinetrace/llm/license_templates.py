@@ -1,7 +1,9 @@
-"""The wordings that mark common licences, by SPDX identifier: one-line notices, headers, titles and short texts."""
+"""The wordings that mark common licences, by SPDX identifier: one-line notices, headers, titles and whole texts."""
 
 from pathlib import Path
 
+_WHOLE_TEXTS = Path(__file__).with_name("license_texts")
+
 # How each licence is usually named in a notice.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -111,10 +113,10 @@ def standard_templates() -> list[tuple[str, str]]:
         names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
     notices = [(key, f"{opening} {name}.") for key in names for name in names[key] for opening in _OPENINGS]
     headers = [(key, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()]
-    return [*_TEXTS.items(), *_TITLES.items(), *headers, *notices]
+    return [*_TEXTS.items(), *_TITLES.items(), *headers, *notices, *templates_in(_WHOLE_TEXTS)]
 
 
-def templates_in(folder: str) -> list[tuple[str, str]]:
+def templates_in(folder: str | Path) -> list[tuple[str, str]]:
     """The UTF-8 texts in a local folder, each in a file named for its licence, as in the SPDX licence list."""
     files = sorted(file for file in Path(folder).iterdir() if file.is_file())
     return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]

@@ -74,6 +74,16 @@ def test_whole_licences_from_a_folder(spark, tmp_path):
     assert all(row.dice > 0.99 and row.match_end - row.match_start > 100_000 for row in found[:2])
 
 
+def test_whole_licences_are_known_without_their_titles(spark, tmp_path):
+    names = ["Apache-2.0", "EPL-2.0", "GPL-1.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "MPL-2.0"]
+    whole = {name: text for name, text in standard_templates() if len(text) > 10_000}
+    bodies = [whole[name].split("\n", 8)[-1] for name in names]
+    corpus_of(spark, bodies).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_licenses(spark, str(tmp_path)))
+    assert [row.licenses for row in found] == names
+    assert all(row.dice > 0.95 and row.match_end - row.match_start > 10_000 for row in found)
+
+
 def test_variants_and_several_notices(spark):
     text = "(c) Some One. ALL RIGHTS RESERVED. Parts:\n// released under the ＭＩＴ licence\n" + "Under the sea. " * 9000
     [row] = scan_licenses(corpus_of(spark, [text + "This code is licensed under CC BY-SA 4.0"])).collect()
