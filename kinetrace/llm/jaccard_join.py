@@ -171,8 +171,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
-    return group_near_duplicates(read_documents(spark, data_dir))
+    """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles.
+
+    ``n_links`` counts the other documents that it links with, and is null for a row without an id.
+    """
+
+    def build() -> DataFrame:
+        index = PrefixIndex.of(read_documents(spark, data_dir))
+        return index.components().join(index.link_counts(), "doc_id", "left")
+
+    return settle(build, "near-duplicates")
 
 
 def _count_common(some: np.ndarray, ordered: np.ndarray) -> int:

@@ -21,7 +21,10 @@ WITH RECURSIVE texts AS (
 ), reached(doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT doc_id, far_id FROM reached JOIN links ON near_id = other_id
+), degrees AS (
+    SELECT near_id AS doc_id, count(DISTINCT far_id) AS partners FROM links GROUP BY near_id
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other_id) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other_id) AS component_id,
+    coalesce(any_value(partners), 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
 """

@@ -66,6 +66,14 @@ def test_jobs_match_their_sql(spark, data_dir, job, sql):
         assert_same_rows(job(spark, data_dir), connection.sql(sql).to_arrow_table())
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, tmp_path):
+    # Each text overlaps enough with the next, but the first does not with the third.
+    chain = [" ".join(f"w{number}" for number in range(start, start + 104)) for start in (0, 10, 20)]
+    corpus_of(spark, [*chain, chain[0], "alone"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(jaccard_join.near_duplicate_components(spark, str(tmp_path)))
+    assert [(row.component_id, row.n_links) for row in found] == [(0, 2), (0, 3), (0, 1), (0, 2), (4, 0)]
+
+
 def test_licences_are_found_where_a_text_speaks_of_one(spark, data_dir, documents):
     found = result_of(licenses.document_licenses, spark, data_dir)
     assert found.license.notna().equals(documents.text.str.contains("(?i)license|rights reserved"))
