@@ -1,8 +1,7 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), with built-in functions alone.
 
-Masking an address is not enough if a name in the same text gives it away. An entity that n of N texts
-mention carries log(N / n) of information. A term discloses the share of it that their pointwise
-mutual information makes up: nearly all of it, if the term never occurs apart from the entity.
+Masking an address is not enough if a name in the same text gives it away. ``disclosure`` finds such terms;
+this module generalises or removes them along with the entities themselves.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,18 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.llm.corpus import read_documents, scratch_names, whole_text, with_fields, wrapped
+from kinetrace.llm.disclosure import TERM, Generalise, risky_forms
 from kinetrace.llm.personal_data import KINDS, find_entities, may_hold_entities
-from kinetrace.llm.scratch import store
-from kinetrace.llm.spans import find_matches, in_text_order, let, replace_spans, without_enclosed
+from kinetrace.llm.scratch import settle, store
+from kinetrace.llm.spans import find_matches, in_text_order, replace_spans, without_enclosed
 from kinetrace.operators.skew import join_spread
 
 REMOVED = "[REDACTED]"
 
-_TERM_CHARACTER = r"[\p{L}\p{M}]"
-_TERM = f"{_TERM_CHARACTER}++"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
-# Lidstone smoothing: a term counts as seen in this many more texts with the entity, and as many without it.
-_PSEUDO_COUNT = 0.25
 
 
 def first_letters(term: Column) -> Column:
@@ -30,45 +26,50 @@ def first_letters(term: Column) -> Column:
     return F.concat(F.left(term, F.lit(3)), F.lit("…"))
 
 
-def sanitise(
-    docs: DataFrame,
-    max_disclosure: float = 0.9,
-    generalise: Callable[[Column], Column] = first_letters,
+def find_sensitive_spans(
+    docs: DataFrame, max_disclosure: float = 0.9, generalise: Generalise = first_letters, names_only: bool = True
 ) -> DataFrame:
-    """Add ``spans`` (``start``, ``end``, ``kind``, ``replacement``) and the ``sanitised_text``.
+    """The rows that hold an entity, with their ``spans`` (``start``, ``end``, ``kind``, ``replacement``).
 
     Every entity is replaced by its kind. A term is risky if it discloses more than ``max_disclosure``
     of an entity that stands anywhere in the same text, even if no other text has either. Throughout
     the texts with both it becomes ``generalise(term)``, or is removed if that is null or risky too.
-    Such spans have the kind ``term``. Texts without an entity, null ones included, stay as they are.
+    Such spans have the kind ``term``. Only terms that are written like names are rated, unless
+    ``names_only`` is off, as scripts without capitals need.
 
     Frequencies come from all rows, and exact copies of a text count once: they are no further evidence.
     """
     row, entities, edits = scratch_names(3)
-    text = whole_text()
-    docs = docs.drop("spans", "sanitised_text")
-    searched = with_fields(docs, F.struct(F.when(may_hold_entities(text), find_entities(text)).alias(entities)))
-    has_entities = F.coalesce(F.array_size(entities), F.lit(0)) > 0
-    flagged = store(searched.where(has_entities).withColumn(row, F.monotonically_increasing_id()), "personal-texts")
+    flagged = _with_entities(docs.drop("spans"), entities).where(F.size(entities) > 0)
+    flagged = store(flagged.withColumn(row, F.monotonically_increasing_id()), "personal-texts")
 
-    members = flagged.select(F.col(row).alias("member"), _digest())
+    members = flagged.select(F.col(row).alias("member"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
     originals = members.groupBy("digest").agg(F.min("member").alias("row"), F.count("*").alias("count"))
     originals = store(originals, "original-texts")
-    mentions = flagged.select(F.col(row).alias("row"), F.col(entities).alias("entities"), text.alias("text"))
-    mentions = mentions.join(originals, "row", "left_semi")
-    frequencies, texts = _text_frequencies(docs, generalise)
-    risky = store(_risky_forms(mentions, frequencies, texts, generalise, max_disclosure), "risky-terms")
+    mentions = flagged.select(F.col(row).alias("row"), F.col(entities).alias("entities"), whole_text().alias("text"))
+    mentions = store(mentions.join(originals, "row", "left_semi"), "mentions")
+    risky = store(risky_forms(docs, mentions, max_disclosure, generalise, names_only), "risky-terms")
     replacements = store(_replacements(risky, generalise), "term-replacements")
     by_text = _term_spans(mentions, replacements).toDF("row", edits).join(originals, "row").select("digest", edits)
     by_row = join_spread(members, by_text, ["digest"], "member", sizes=originals)
     edited = flagged.join(by_row.select(F.col("member").alias(row), edits), row, "left")
-
     spans = _all_spans(F.col(entities), F.col(edits)).cast(_SPANS)
-    changed = with_fields(edited, F.struct(spans.alias("spans"))).drop(row, entities, edits)
-    unchanged = searched.where(~has_entities).drop(entities).withColumn("spans", F.array().cast(_SPANS))
-    return unchanged.unionByName(changed).withColumn(
-        "sanitised_text", replace_spans(F.col("text").cast("string"), F.col("spans"))
-    )
+    return with_fields(edited, F.struct(spans.alias("spans"))).drop(row, entities, edits)
+
+
+def sanitise(
+    docs: DataFrame, max_disclosure: float = 0.9, generalise: Generalise = first_letters, names_only: bool = True
+) -> DataFrame:
+    """All rows, with the ``spans`` of ``find_sensitive_spans`` and the ``sanitised_text``.
+
+    The two replace any columns of those names. Texts without an entity, null ones included, stay as they are
+    and where they are. Repeated rows are changed alike, and an empty table gives no rows.
+    """
+    [entities], docs = scratch_names(1), docs.drop("spans", "sanitised_text")
+    unchanged = _with_entities(docs, entities).where(F.size(entities) == 0).drop(entities)
+    changed = find_sensitive_spans(docs, max_disclosure, generalise, names_only)
+    both = unchanged.withColumn("spans", F.array().cast(_SPANS)).unionByName(changed)
+    return both.withColumn("sanitised_text", replace_spans(F.col("text").cast("string"), F.col("spans")))
 
 
 def sanitise_in_place(docs: DataFrame, derived: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
@@ -81,7 +82,10 @@ def sanitise_in_place(docs: DataFrame, derived: Mapping[str, Callable[[Column],
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its entities by kind, a digest of their spans, and all spans that sanitising changes."""
+    """For every document, its entities by kind, a digest of their spans, and all spans that sanitising changes.
+
+    No copy of a text outlives the job.
+    """
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span.kind == kind)
@@ -90,7 +94,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.concat(*map(of_kind, kinds))
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = settle(lambda: find_sensitive_spans(docs).drop("text"), "personal-spans")
+    clean = docs.select("doc_id").exceptAll(found.select("doc_id")).withColumn("spans", F.array().cast(_SPANS))
+    return found.union(clean).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(*KINDS), 256).alias("base_sha256"),
@@ -98,69 +105,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-
-
-def _forms(generalise: Callable[[Column], Column]) -> Column:
-    """A row for each ``form`` of a text: its terms and their generalisations."""
-
-    def with_generalisations(terms: Column) -> Column:
-        return F.array_compact(F.array_union(terms, F.transform(terms, lambda term: generalise(term))))
-
-    return F.explode(let(_terms(whole_text()), with_generalisations)).alias("form")
-
-
-def _text_frequencies(docs: DataFrame, generalise: Callable[[Column], Column]) -> tuple[DataFrame, int]:
-    """In how many different texts each ``form`` occurs, and how many there are in all.
-
-    Each of n copies counts as one n-th, so that the texts need no shuffle to make them distinct.
-    """
-    sizes = store(docs.groupBy(_digest()).count(), "text-counts")
-    copied = store(sizes.where("count > 1"), "copied-texts")
-    rows = docs.select("text", _digest(), F.monotonically_increasing_id().alias("member"))
-    rows = join_spread(rows, copied, ["digest"], "member", "left", sizes=copied)
-    forms = rows.select(F.coalesce(1 / F.col("count"), F.lit(1)).alias("share"), _forms(generalise))
-    return forms.groupBy("form").agg(F.rint(F.sum("share")).cast("long").alias("with_form")), sizes.count()
-
-
-def _distinct_entities(mentions: DataFrame) -> DataFrame:
-    """``row``, ``entity`` and the number of rows ``with_entity``.
-
-    Entities of exactly the same rows are disclosed alike, so one stands for all whose rows have the same
-    128-bit checksum. A directory then costs its terms once, and not once per address.
-    """
-    named = store(mentions.select("row", F.explode(F.array_distinct("entities.entity")).alias("entity")), "entities")
-    checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
-    counted = named.groupBy("entity").agg(F.count("*").alias("with_entity"), checksum.alias("rows"))
-    chosen = counted.groupBy("with_entity", "rows").agg(F.min("entity").alias("entity")).drop("rows")
-    return join_spread(named, chosen, ["entity"], "row")
-
-
-def _disclosure(with_both: Column, texts: int) -> Column:
-    """The share of an entity's information that a form gives away. Smoothing lets few texts prove less than many."""
-    entity_given_form = (with_both + _PSEUDO_COUNT) / (F.col("with_form") + 2 * _PSEUDO_COUNT)
-    return 1 + F.try_divide(F.log(entity_given_form), F.log(F.lit(texts) / F.col("with_entity")))
-
-
-def _risky_forms(
-    mentions: DataFrame, frequencies: DataFrame, texts: int, generalise: Callable[[Column], Column], limit: float
-) -> DataFrame:
-    """Each ``row`` with every ``form`` in it that discloses more than ``limit`` of one of its entities."""
-    forms = store(mentions.select("row", _forms(generalise)), "personal-terms")
-    pairs = join_spread(forms, frequencies, ["form"], "row").join(_distinct_entities(mentions), "row")
-    # A pair is in no more texts than the rarer of the two, so this bound loses no risky pair.
-    pairs = store(pairs.where(_disclosure(F.least("with_entity", "with_form"), texts) > limit), "candidate-pairs")
-    together = store(pairs.groupBy("entity", "form", "with_entity", "with_form").count(), "co-occurrences")
-    risky = together.where(_disclosure(F.col("count"), texts) > limit).select("entity", "form")
-    return join_spread(pairs, risky, ["entity", "form"], "row", sizes=together).select("row", "form").distinct()
+def _with_entities(docs: DataFrame, name: str) -> DataFrame:
+    text = whole_text()
+    found = F.when(may_hold_entities(text), find_entities(text)).otherwise(F.array())
+    return with_fields(docs, F.struct(found.alias(name)))
 
 
-def _replacements(risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+def _replacements(risky: DataFrame, generalise: Generalise) -> DataFrame:
     """Each ``row``'s risky terms, with the ``replacement`` that takes their place."""
     terms = risky.select("row", F.col("form").alias("term"), generalise(F.col("form")).alias("form"))
     terms = terms.join(risky.withColumn("is_risky", F.lit(True)), ["row", "form"], "left")
@@ -171,7 +122,7 @@ def _replacements(risky: DataFrame, generalise: Callable[[Column], Column]) -> D
 def _term_spans(mentions: DataFrame, replacements: DataFrame) -> DataFrame:
     """Per row with risky terms, a span for each of their occurrences."""
     affected = mentions.join(replacements, "row", "left_semi")
-    words = affected.select("row", F.inline(find_matches(F.col("text"), _TERM))).withColumn("term", F.lower("value"))
+    words = affected.select("row", F.inline(find_matches(F.col("text"), TERM))).withColumn("term", F.lower("value"))
     span = F.struct("start", "end", F.lit("term").alias("kind"), "replacement")
     return words.join(replacements, ["row", "term"]).groupBy("row").agg(F.collect_list(span))
 

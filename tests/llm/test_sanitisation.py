@@ -3,15 +3,19 @@
 All names, addresses and numbers here are made up for the tests.
 """
 
+import math
 import random
 import re
+from collections import Counter
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.llm.jaccard_join import drop_near_duplicates
 from kinetrace.llm.sanitisation import sanitise, sanitise_in_place
-from tests.llm.texts import ODD_TEXTS, by_id, corpus_of, with_extras
+from kinetrace.session import MAX_BROADCAST_ROWS, changed_settings
+from tests.llm.texts import ODD_TEXTS, by_id, corpus_of, invent_words, with_extras
 from tests.support import plan_of
 
 
@@ -41,6 +45,42 @@ def plain_spans(text):
     ]
 
 
+def plain_names(texts):
+    """The terms that more texts with an entity capitalise, where that tells anything, than write in lower case."""
+    votes = Counter()
+    for text in filter(plain_spans, texts):
+        hidden = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+        marked = "".join("#" if place in hidden else letter for place, letter in enumerate(text))
+        sentences = re.split(r"[.!?]\s|\n", marked)
+        for word in {word for one in sentences for word in re.findall("[A-Za-z]+", one)["#" not in one :]}:
+            votes[word.lower()] += word.istitle() - word.islower()
+    return set(+votes)
+
+
+def plain_term_spans(texts, limit, names_only):
+    """For each different text, the start, end and replacement of its risky terms, by counting every pair."""
+    terms = {text: set(re.findall("[a-z]+", text.lower())) for text in texts}
+    forms = {text: own | {f"{term[:3]}…" for term in own} for text, own in terms.items()}
+    entities = {text: {text[start:end] for _, start, end in plain_spans(text)} for text in texts}
+    rated = plain_names(terms) if names_only else set().union(*terms.values())
+
+    def discloses(form, entity):
+        with_form = {text for text in terms if form in forms[text]}
+        with_entity = {text for text in terms if entity in entities[text]}
+        chance = (len(with_form & with_entity) + 0.25) / (len(with_form) + 0.5)
+        return 1 + math.log(chance) / math.log(len(terms) / len(with_entity)) > limit
+
+    def spans(text):
+        risky = {form for form in forms[text] if any(discloses(form, entity) for entity in entities[text])}
+        return [
+            (*word.span(), "[REDACTED]" if f"{word[0][:3]}…" in risky else f"{word[0][:3]}…")
+            for word in re.finditer("[a-z]+", text.lower())
+            if word[0] in risky & rated and not any(low <= word.start() < high for _, low, high in plain_spans(text))
+        ]
+
+    return {text: spans(text) for text in terms}
+
+
 def numbered(text, count):
     """Different texts with the same terms, since copies would count as one."""
     return [f"{text} #{number}" for number in range(count)]
@@ -78,6 +118,35 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     ]
 
 
+@pytest.mark.parametrize(("names_only", "broadcast_rows"), [(True, 100_000), (False, 3)])
+def test_term_spans_equal_counting_every_pair(spark, monkeypatch, names_only, broadcast_rows):
+    monkeypatch.setattr("kinetrace.llm.disclosure._ENTITIES_PER_TILE", 1)
+    dice = random.Random(8)
+    names = ("Zyx", "Zyby", "Zyion", "Karx", "Karby", "Karion")
+    people = [(name, f"10.0.0.{number}") for number, name in enumerate(names)]
+
+    def sentence():
+        name, address = dice.choice(people)
+        words = [*invent_words(dice, 6), *dice.choice([[]] * 12 + [[name], [address], *[[name, address]] * 2])]
+        first, *rest = dice.sample(words, len(words))
+        return " ".join([first.title(), *rest])
+
+    texts = [". ".join(sentence() for _ in range(3)) + " 10.9.9.9" * (number == 5) for number in range(60)]
+    texts += texts[:25] + texts[:5]
+    expected = plain_term_spans(texts, 0.7, names_only)
+    with changed_settings(spark, {MAX_BROADCAST_ROWS: broadcast_rows}):
+        found = by_id(sanitise(corpus_of(spark, texts), 0.7, names_only=names_only))
+    terms = [[(span.start, span.end, span.replacement) for span in row.spans if span.kind == "term"] for row in found]
+    assert terms == [expected[text] for text in texts]
+    assert {"[REDACTED]", "kar…"} <= {replacement for own in terms for *_, replacement in own}
+
+
+def test_ordinary_words_stay_however_rare_they_are(spark):
+    text = "Quinces ripen late. Ask Dr. Zyxwell about medlars.\nWrite to solo@example.org"
+    [row, *_] = by_id(sanitise(corpus_of(spark, [text, *numbered("Ask dr. who or write", 20)])))
+    assert row.sanitised_text == "Quinces ripen late. Ask Dr. [REDACTED] about medlars.\nWrite to [EMAIL]"
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The address is in 2 of 32 texts, which is 4 bits, and the name in 4, so the name tells 3 of them.
     others = [*numbered("Vexa alone", 2), *numbered("other", 28)]
