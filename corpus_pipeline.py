@@ -19,22 +19,34 @@ from kinetrace.llm.scratch import settle
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without usable labels, all stay."""
+    """Drop the documents that the quality classifier rejects. Without usable labels, all stay.
+
+    A null text is scored as an empty one, and repeated rows stay or go together.
+    """
     return fit_on_training_labels(spark, docs, sf_dir).accepted(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are in no group, and stay."""
+    """Keep the smallest id of each group of near duplicates. Texts without words are in no group, and stay.
+
+    So do rows without an id. Of rows that repeat an id and a text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A null text has no words, and stays. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it. All rows stay, and ``n_chars`` follows a changed text."""
+    """Replace personal data and the terms that reveal it. All rows stay, and ``n_chars`` follows a changed text.
+
+    A null text stays null, and repeated rows are changed alike.
+    """
     recounted = {"n_chars": lambda text: F.length(text).cast("long")} if "n_chars" in docs.columns else {}
     return sanitise_in_place(docs, recounted)
 

@@ -3,8 +3,9 @@
 import argparse
 from collections.abc import Sequence
 
+from kinetrace.llm.conversation_repair import conversation_faults, repaired_turns
 from kinetrace.llm.decontamination import benchmark_contamination
-from kinetrace.llm.jaccard_join import near_duplicate_components
+from kinetrace.llm.jaccard_join import near_duplicate_components, near_duplicate_link_counts
 from kinetrace.llm.language import document_languages
 from kinetrace.llm.licenses import document_licenses
 from kinetrace.llm.lm_scoring import document_likelihoods
@@ -13,13 +14,16 @@ from kinetrace.llm.quality_classifier import document_quality_scores
 from kinetrace.llm.quality_rules import document_rule_verdicts
 from kinetrace.llm.sanitisation import personal_data_spans
 from kinetrace.llm.scratch import temporary_tables
+from kinetrace.llm.token_alignment import document_alignments, vocabulary_mapping
 from kinetrace.llm.token_counts import document_token_counts
+from kinetrace.llm.winnowing import borrowed_passages, document_fingerprints
 from kinetrace.session import create_session
 from kinetrace.sources.storage import new_output
 
 JOBS = {
     "licenses": document_licenses,
     "near-duplicates": near_duplicate_components,
+    "link-counts": near_duplicate_link_counts,
     "personal-data": personal_data_spans,
     "quality-rules": document_rule_verdicts,
     "quality-scores": document_quality_scores,
@@ -29,6 +33,12 @@ JOBS = {
     "likelihoods": document_likelihoods,
     "packing-layout": packed_documents,
     "sequences": training_sequences,
+    "token-alignments": document_alignments,
+    "vocabulary-mapping": vocabulary_mapping,
+    "conversation-faults": conversation_faults,
+    "repaired-turns": repaired_turns,
+    "fingerprints": document_fingerprints,
+    "borrowed-passages": borrowed_passages,
 }
 
 

@@ -171,9 +171,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles.
+    """Every document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
+    return group_near_duplicates(read_documents(spark, data_dir))
 
-    ``n_links`` counts the other documents that it links with, and is null for a row without an id.
+
+def near_duplicate_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and the number of other documents that it links with.
+
+    ``n_links`` is null for a row without an id. Unlike the groups, it costs a comparison for every link
+    between different texts, so a group of near copies costs the square of its size.
     """
 
     def build() -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the groups of near duplicates by counting the shingles of every pair."""
 
-NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+NEAR_DUPLICATE_LINK_COUNTS_SQL = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -28,3 +28,5 @@ SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other_id) AS componen
     coalesce(any_value(partners), 0) AS n_links
 FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id
 """
+
+NEAR_DUPLICATE_COMPONENTS_SQL = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATE_LINK_COUNTS_SQL})"

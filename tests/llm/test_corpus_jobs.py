@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -25,7 +26,7 @@ from kinetrace.llm import (
 )
 from kinetrace.llm.corpus import read_documents
 from kinetrace.llm.decontamination_sql import BENCHMARK_CONTAMINATION_SQL
-from kinetrace.llm.jaccard_join_sql import NEAR_DUPLICATE_COMPONENTS_SQL
+from kinetrace.llm.jaccard_join_sql import NEAR_DUPLICATE_COMPONENTS_SQL, NEAR_DUPLICATE_LINK_COUNTS_SQL
 from kinetrace.sources.storage import materialise
 from tests.llm.test_lm_scoring import unigram_figures
 from tests.llm.test_quality import plain_statistics
@@ -55,9 +56,10 @@ def result_of(job, spark, data_dir) -> pd.DataFrame:
     ("job", "sql"),
     [
         (jaccard_join.near_duplicate_components, NEAR_DUPLICATE_COMPONENTS_SQL),
+        (jaccard_join.near_duplicate_link_counts, NEAR_DUPLICATE_LINK_COUNTS_SQL),
         (decontamination.benchmark_contamination, BENCHMARK_CONTAMINATION_SQL),
     ],
-    ids=["near_duplicates", "contamination"],
+    ids=["near_duplicates", "link_counts", "contamination"],
 )
 def test_jobs_match_their_sql(spark, data_dir, job, sql):
     with duckdb.connect() as connection:
@@ -70,7 +72,7 @@ def test_near_duplicates_come_with_their_number_of_links(spark, tmp_path):
     # Each text overlaps enough with the next, but the first does not with the third.
     chain = [" ".join(f"w{number}" for number in range(start, start + 104)) for start in (0, 10, 20)]
     corpus_of(spark, [*chain, chain[0], "alone"]).write.parquet(str(tmp_path / "documents.parquet"))
-    found = by_id(jaccard_join.near_duplicate_components(spark, str(tmp_path)))
+    found = by_id(jaccard_join.near_duplicate_link_counts(spark, str(tmp_path)))
     assert [(row.component_id, row.n_links) for row in found] == [(0, 2), (0, 3), (0, 1), (0, 2), (4, 0)]
 
 
@@ -163,3 +165,11 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, planted, name, stag
     result, nothing = (materialise(stage(spark, rows, folder), name) for rows in (docs, docs.where(F.lit(False))))
     assert result.count() > 100 and nothing.count() == 0 and result.dtypes == nothing.dtypes
     assert name == "packing" or result.dtypes == docs.dtypes
+    kept = Counter(doc_id for (doc_id,) in result.where("doc_id >= 900").select("doc_id").collect())
+    if name == "quality_classifier":
+        assert set(kept.values()) <= {2} and kept[900] == kept[901]
+    elif name == "packing":
+        pieces = (len(ids) // 2048 + 1 for ids in library_ids(WORD_BPE, ODD_TEXTS[:-1]))
+        assert kept == {900 + place: 2 * count for place, count in enumerate(pieces)}
+    else:
+        assert kept == dict.fromkeys(range(900, 899 + len(ODD_TEXTS)), 1 if name == "near_duplicates" else 2)

@@ -13,7 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinetrace.llm.components import connected_components
-from kinetrace.llm.jaccard_join import PrefixIndex, drop_near_duplicates, group_near_duplicates, similarity_if_linked
+from kinetrace.llm.jaccard_join import (
+    PrefixIndex,
+    drop_near_duplicates,
+    group_near_duplicates,
+    near_duplicate_components,
+    similarity_if_linked,
+)
 from kinetrace.llm.scratch import store
 from kinetrace.operators.frames import local_table
 from kinetrace.session import changed_settings
@@ -89,14 +95,21 @@ def test_link_counts_equal_brute_force(spark, texts):
     assert by_id(PrefixIndex.of(docs).link_counts()) == [(place, ends[place]) for place in range(len(texts))]
 
 
-def test_a_large_group_costs_few_verifications(spark, monkeypatch):
+def test_a_large_group_costs_the_job_few_verifications(spark, monkeypatch, tmp_path):
     dice = random.Random(3)
     original = " ".join(invent_words(dice, 150))
+    copies = corpus_of(spark, [change_words(dice, original, 1) for _ in range(1500)])
+    copies.write.parquet(str(tmp_path / "documents.parquet"))
     verified, verify = [], PrefixIndex._verify
-    monkeypatch.setattr(PrefixIndex, "_verify", lambda *given: verified.append(verify(*given)) or verified[-1])
-    found = PrefixIndex.of(corpus_of(spark, [change_words(dice, original, 1) for _ in range(1500)])).components()
-    assert {row.component_id for row in found.collect()} == {0}
-    assert sum(pairs.count() for pairs in verified) < 3000
+
+    def counting(index, pairs):
+        verdicts = verify(index, pairs)
+        verified.append(verdicts.count())
+        return verdicts
+
+    monkeypatch.setattr(PrefixIndex, "_verify", counting)
+    assert {row.component_id for row in near_duplicate_components(spark, str(tmp_path)).collect()} == {0}
+    assert sum(verified) < 3000
 
 
 @settings(deadline=None, database=None, max_examples=300)
