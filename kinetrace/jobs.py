@@ -15,6 +15,7 @@ from kinetrace.plans import (
     ingest,
     maintenance,
     profiles,
+    rules,
     sessions,
     staged_study,
     training,
@@ -76,6 +77,7 @@ _JOBS = (
     evaluation.top_feature_importances,
     evaluation.cross_validate_by_minute,
     evaluation.identification_by_rank,
+    rules.decision_tree_rules,
     comparison.compare_movement_classifiers,
     comparison.compare_traffic_classifiers,
     comparison.compare_without_height,

@@ -1,6 +1,7 @@
 """What all classifiers share: their input, scoring, and saving."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from typing import ClassVar
 
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
+from kinetrace.models.binning import Binned
 from kinetrace.models.moments import LabelMoments, label_moments
-from kinetrace.operators.matrices import map_matrix
-from kinetrace.session import broadcast_checked
+from kinetrace.models.value_counts import fit_cuts
+from kinetrace.operators.matrices import Matrix, map_matrix
+from kinetrace.session import broadcast_checked, once
 from kinetrace.sources.storage import write_table
 
 SEED = 42
@@ -28,23 +31,26 @@ _PARAMETER_SCHEMA = "kind string, name string, dtype string, shape array<bigint>
 class TrainRows:
     """Rows with ``row_id``, ``features`` and ``class_no``, the position of their label among all.
 
-    Labels may have gaps; classes do not.
+    Labels may have gaps; classes do not. ``features`` is an array, or a sparse MLlib vector. The first
+    model that calls ``binned`` stores the rows with their bins, and all others share that table.
     """
 
     rows: DataFrame
     moments: LabelMoments
+    binned: Callable[[], Binned]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "TrainRows":
-        """Describe rows that have ``row_id``, ``label`` and ``features``."""
+    def of(cls, rows: DataFrame, cuts: Callable[[], np.ndarray] | None = None) -> "TrainRows":
+        """Describe rows that have ``row_id``, ``label`` and ``features``, and whose ``cuts`` may be known."""
         moments = label_moments(rows)
         class_no = f"int(array_position({label_array(moments.labels)}, label)) - 1 AS class_no"
-        return cls(rows.selectExpr("row_id", class_no, "features"), moments)
+        numbered = rows.selectExpr("row_id", class_no, "features")
+        cuts = cuts or (lambda: fit_cuts(numbered, moments.means.shape[1]))
+        return cls(numbered, moments, once(lambda: Binned.of(numbered, cuts(), moments.counts)))
 
-    @property
-    def for_many_passes(self) -> DataFrame:
-        """The rows without partitions that would cost more to schedule than to compute."""
-        return self.rows.coalesce(math.ceil(self.row_count / _MIN_PARTITION_ROWS))
+    def for_many_passes(self, rows: DataFrame) -> DataFrame:
+        """A form of these ``rows`` without partitions that would cost more to schedule than to compute."""
+        return rows.coalesce(math.ceil(self.row_count / _MIN_PARTITION_ROWS))
 
     @property
     def labels(self) -> np.ndarray:
@@ -71,7 +77,7 @@ class Model:
     # Probabilities this close to the highest, relatively, count as tied with it.
     tie_tolerance: ClassVar[float] = 0.0
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         """The probability of each of ``labels`` for a batch of vectors. Runs inside tasks."""
         raise NotImplementedError
 
@@ -126,7 +132,7 @@ class PriorModel(Model):
 
     priors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         return np.tile(self.priors, (len(features), 1))
 
 
@@ -137,7 +143,7 @@ class LinearModel(Model):
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         return softmax(features @ self.weights + self.intercepts)
 
 

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from kinetrace.models.base import LinearModel, Model, PriorModel, TrainRows, softmax
-from kinetrace.models.moments import LabelMoments, label_moments
-from kinetrace.operators.matrices import map_matrix, row_ranges
+from kinetrace.models.moments import LabelMoments, feature_vector, label_moments
+from kinetrace.operators.matrices import Matrix, dense, map_matrix, map_values, row_ranges
 from kinetrace.session import broadcast_checked
 
 # Every variance grows by this share of the largest variance of any feature.
@@ -24,12 +24,15 @@ class GaussianBayesModel(Model):
     means: np.ndarray
     variances: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         # Squares are taken of differences: expanding them would cancel where a variance is tiny.
-        distances = np.empty((len(features), len(self.labels)))
+        precisions, supports = 1 / self.variances, [np.flatnonzero(mean) for mean in self.means]
+        distances = map_values(np.square, features) @ (precisions * (self.means == 0)).T
         for part in row_ranges(len(features), 512):
-            for position, (mean, precision) in enumerate(zip(self.means, 1 / self.variances)):
-                distances[part, position] = np.square(features[part] - mean) @ precision
+            some = features[part]
+            for position, used in enumerate(supports):
+                offsets = dense(some, used) - self.means[position, used]
+                distances[part, position] += np.square(offsets) @ precisions[position, used]
         return softmax(np.log(self.priors) - (np.log(self.variances).sum(axis=1) + distances) / 2)
 
 
@@ -39,8 +42,8 @@ class BernoulliBayesModel(LinearModel):
 
     tie_tolerance: ClassVar[float] = 1e-9
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return softmax((features > 0) @ self.weights + self.intercepts)
+    def probabilities(self, features: Matrix) -> np.ndarray:
+        return softmax(map_values(lambda values: values > 0, features) @ self.weights + self.intercepts)
 
 
 def fit_gaussian_bayes(train: TrainRows) -> Model:
@@ -76,8 +79,8 @@ def subset_predictions(spark: SparkSession, moments: LabelMoments, subsets: np.n
 
 def fit_bernoulli_bayes(train: TrainRows) -> Model:
     """Fit how often each feature is above 0 per label, with add-one smoothing."""
-    switches = F.transform("features", lambda value: (value > 0).cast("double"))
-    moments = label_moments(train.rows.withColumn("features", switches), "class_no")
+    vectors = train.rows.select("class_no", feature_vector(train.rows).alias("vector"))
+    moments = label_moments(Binarizer(inputCol="vector", outputCol="features").transform(vectors), "class_no")
     counts = moments.counts[:, None]
     on = (np.rint(moments.means * counts) + 1) / (counts + 2)
     intercepts = np.log(moments.priors) + np.log1p(-on).sum(axis=1)

@@ -1,122 +1,129 @@
-"""Candidate thresholds for the tree models, and the best of them for a histogram."""
+"""The training rows with a byte per feature, stored once for all tree models that are fitted on them."""
 
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.models.base import TrainRows
+from kinetrace.functions import sql_text
+from kinetrace.operators.frames import Lookup
+from kinetrace.operators.matrices import (
+    Matrix,
+    pack_rows,
+    row_ranges,
+    rows_at_once,
+    run_starts,
+    to_matrix,
+    to_rows,
+    unpack_rows,
+)
+from kinetrace.session import MAX_GROUP_ROWS, broadcast_checked, once, setting
 from kinetrace.sources.storage import materialise
 
-MAX_BINS = 256
+_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS = 1 << 20, 1 << 25
 
 
-class Split(NamedTuple):
-    """Rows go left if their bin of feature number ``slot`` is at most ``threshold``."""
+@dataclass(frozen=True)
+class Binned:
+    """Stored ``rows`` with ``row_id``, ``class_no``, ``features`` and their ``bins`` by the thresholds ``cuts``.
 
-    slot: int
-    threshold: int
-    gain: float
-    left: np.ndarray
-    right: np.ndarray
+    ``coarse_rows`` gives the same with null ``features``, except where rows of different classes share all their
+    bins and only their values can tell them apart. It also says whether there are any such rows.
+    """
 
+    cuts: np.ndarray
+    rows: DataFrame
+    coarse_rows: Callable[[], tuple[DataFrame, bool]]
 
-def scramble(state: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of unsigned 64-bit numbers. No two of them share a hash."""
-    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return state ^ state >> np.uint64(31)
+    @classmethod
+    def of(cls, rows: DataFrame, cuts: np.ndarray, class_sizes: np.ndarray) -> "Binned":
+        """Bin and store ``rows``. Many are stored by class, so that each task's histograms hold few classes."""
+        spark, total = rows.sparkSession, int(class_sizes.sum())
+        if total > (limit := block_rows(spark, len(cuts))):
+            firsts, sizes = (sql_text.array(own, "bigint") for own in (class_sizes.cumsum() - class_sizes, class_sizes))
+            block = F.expr(f"int(({firsts}[class_no] + pmod(xxhash64(row_id), {sizes}[class_no])) div {limit})")
+            rows = rows.repartitionById(-(-total // limit), block).sortWithinPartitions("class_no")
+        stored = materialise(rows.withColumn("bins", bins_column(spark, cuts)), "binned-rows")
+        return cls(cuts, stored, once(lambda: _without_needless_values(stored)))
 
 
-def fit_cuts(train: TrainRows, bins: int = MAX_BINS) -> np.ndarray:
-    """Per feature, ``bins - 1`` ascending thresholds midway between values, from exact counts of all values.
+@dataclass(frozen=True)
+class Block:
+    """Binned rows inside a task. ``bins`` and ``values`` have a row per feature and a column per vector.
 
-    Each value has its own bin if there are bins enough. Otherwise those with more than two bins' worth of
-    the rows do, and the remaining thresholds divide the other rows evenly. The partitioning changes nothing.
+    Without its features, a vector's value is the top of its bin, which any of the cuts sends the same way.
     """
-    is_frequent = F.col("count") * bins > 2 * train.row_count
-    counts = train.rows.select(F.posexplode("features").alias("pos", "value")).groupBy("pos", "value").count()
-    counts = counts.withColumn("weight", F.when(is_frequent, 0).otherwise(F.col("count")))
-    parts = F.lit(bins) - 2 * F.col("frequent")
-    before, after = (F.floor(F.try_divide(F.expr(rows) * parts, "total")) for rows in ("reached - weight", "reached"))
-    ends_part = (before < after) & (after < parts)
-    gaps = F.array(
-        F.when(is_frequent, F.array("previous", "value")),
-        F.when(is_frequent | ends_part | (F.col("size") <= bins), F.array("value", "next")),
-    )
-    chosen = _in_order(counts).select("pos", "size", "value", F.explode(gaps).alias("gap"))
-    chosen = chosen.withColumn("gap", F.expr("IF(size = 1, array(value, value), gap)"))
-    chosen = chosen.where("gap[0] IS NOT NULL AND gap[1] IS NOT NULL")
-
-    cuts = np.empty((train.feature_count, bins - 1))
-    for position, found in chosen.groupBy("pos").agg(F.sort_array(F.collect_set("gap"))).collect():
-        below, above = np.array(found)[(2 * np.arange(bins - 1) + 1) * len(found) // (2 * bins - 2)].T
-        cuts[position] = np.clip(below / 2 + above / 2, below, np.nextafter(above, below))
-    return cuts
-
-
-def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+
+    ids: np.ndarray
+    classes: np.ndarray
+    bins: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, cuts: np.ndarray) -> "Block":
+        """Unpack rows of a ``Binned`` table."""
+        bins = unpack_bins(rows["bins"])
+        values = np.empty(bins.shape)
+        for own, edges, filled in zip(bins, bin_edges(cuts), values):
+            edges[1:].take(own, out=filled)
+        if rows["features"].null_count < len(rows):
+            values[:, rows["features"].is_valid().to_numpy()] = to_matrix(rows["features"].drop_null()).T
+        return cls(rows["row_id"].to_numpy(), rows["class_no"].to_numpy(), bins, values)
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """The place of each value among the feature's distinct values."""
+        return np.array([np.unique(own, return_inverse=True)[1].astype(np.int32) for own in self.values])
+
+
+def block_rows(spark: SparkSession, width: int) -> int:
+    """The most rows of ``width`` features that a task holds as one ``Block``."""
+    return max(min(setting(spark, MAX_GROUP_ROWS), _MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // width), 1)
+
+
+def bin_edges(cuts: np.ndarray) -> np.ndarray:
+    """Per feature, the edges around all bins: bin ``b`` lies above edge ``b`` and reaches the next."""
+    return np.pad(cuts, ((0, 0), (1, 1)), constant_values=(np.finfo(float).min, np.finfo(float).max))
+
+
+def to_bins(features: Matrix, cuts: np.ndarray) -> np.ndarray:
     """The bin of every value, a byte each, with a row per feature and a column per vector."""
-    bins = np.empty((len(cuts), len(features)), dtype=np.uint8)
-    for position, edges in enumerate(cuts):
-        bins[position] = np.searchsorted(edges, features[:, position])
+    if isinstance(features, np.ndarray):
+        return np.array([edges.searchsorted(own).astype(np.uint8) for edges, own in zip(cuts, features.T)])
+    bins = (cuts < 0).sum(axis=1, keepdims=True).astype(np.uint8).repeat(len(features), axis=1)
+    order, vectors = features.columns.argsort(), features.rows
+    for entries in np.split(order, run_starts(features.columns[order]))[1:]:
+        feature = features.columns[entries[0]]
+        bins[feature, vectors[entries]] = cuts[feature].searchsorted(features.values[entries])
     return bins
 
 
-def best_gini_split(histogram: np.ndarray) -> Split | None:
-    """The split that lowers the weighted Gini impurity most; None if no feature varies.
+def bins_column(spark: SparkSession, cuts: np.ndarray) -> Column:
+    """The packed bins of ``features``."""
+    shared = broadcast_checked(spark, cuts, "The thresholds")
 
-    ``histogram`` holds weights by feature, bin and class. Ties go to the lightest left side and then
-    to the first feature. The threshold lies midway between the nearest bins that have rows.
-    """
-    left = histogram.cumsum(axis=1)
-    right = left[:, -1:] - left
-    left_weight, right_weight = left.sum(axis=2), right.sum(axis=2)
-    divides = (left_weight > 0) & (right_weight > 0)
-    if not divides.any():
-        return None
-    purity = np.full(divides.shape, -np.inf)
-    purity[divides] = (
-        np.square(left[divides]).sum(axis=1) / left_weight[divides]
-        + np.square(right[divides]).sum(axis=1) / right_weight[divides]
-    )
-    slot, first = np.unravel_index(np.where(purity == purity.max(), left_weight, np.inf).argmin(), purity.shape)
-    last = np.flatnonzero(left_weight[slot] == left_weight[slot, first])[-1]
-    total = left[0, -1]
-    gain = max(purity.max() - np.square(total).sum() / total.sum(), 0.0)
-    return Split(int(slot), int(first + last) // 2, gain, left[slot, first], right[slot, first])
-
-
-def _in_order(counts: DataFrame) -> DataFrame:
-    """Give each value its ``previous`` and ``next`` one, the weight ``reached`` with it, and its feature's totals.
-
-    The values are sorted in ranges, and only a summary of each range is ordered per feature.
-    """
-    ranged = counts.repartitionByRange("pos", "value").withColumn("part", F.spark_partition_id())
-    ranged = materialise(ranged, "value-counts")
-    feature, local = Window.partitionBy("pos"), Window.partitionBy("pos", "part").orderBy("value")
-    ordered = feature.orderBy("part")
-    ranges = ranged.groupBy("pos", "part").agg(
-        F.sum("weight").alias("own"),
-        F.count("*").alias("size"),
-        F.count_if(F.col("weight") == 0).alias("frequent"),
-        F.min("value").alias("least"),
-        F.max("value").alias("most"),
-    )
-    ranges = ranges.select(
-        "pos",
-        "part",
-        *(F.sum(name).over(feature).alias(name) for name in ("size", "frequent")),
-        F.sum("own").over(feature).alias("total"),
-        (F.sum("own").over(ordered) - F.col("own")).alias("reached"),
-        F.lag("most").over(ordered).alias("previous"),
-        F.lead("least").over(ordered).alias("next"),
-    )
-    return ranged.join(F.broadcast(ranges), ["pos", "part"]).withColumns(
-        {
-            "reached": F.col("reached") + F.sum("weight").over(local),
-            "previous": F.coalesce(F.lag("value").over(local), "previous"),
-            "next": F.coalesce(F.lead("value").over(local), "next"),
-        }
-    )
+    def pack(vectors: pa.Array) -> pa.Array:
+        parts = row_ranges(len(vectors), 8 * rows_at_once(len(shared())))
+        return pa.concat_arrays([pack_rows(to_bins(to_rows(vectors[part]), shared()).T) for part in parts])
+
+    return F.arrow_udf(pack, "binary")("features")
+
+
+def unpack_bins(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """What ``to_bins`` gave for the rows of a ``bins_column``."""
+    return np.ascontiguousarray(unpack_rows(packed, np.uint8).T)
+
+
+def _without_needless_values(rows: DataFrame) -> tuple[DataFrame, bool]:
+    keyed = rows.withColumn("cell", F.xxhash64("bins"))
+    class_varies, values_vary = (F.min(own) < F.max(own) for own in (F.col("class_no"), F.xxhash64("features")))
+    cells = keyed.groupBy("cell").agg((class_varies & values_vary).alias("is_mixed"))
+    mixed = Lookup.of(cells.where("is_mixed"), "mixed-bins")
+    if mixed.rows.isEmpty():
+        return rows.withColumn("features", F.when(F.lit(False), F.col("features"))), False
+    marked = keyed.join(mixed.side, "cell", "left").withColumn("features", F.when(F.col("is_mixed"), F.col("features")))
+    return materialise(marked.select(*rows.columns), "coarse-rows"), True

@@ -1,66 +1,115 @@
 """Training rows held as NumPy blocks, for fits that pass over them a hundred times.
 
 This is the library's only use of RDDs. A DataFrame would plan a query and convert every row to
-Arrow on each pass; here a pass is a ``treeReduce`` of dense arrays, as in MLlib's own solvers.
-Blocks are only cached, so those of a lost executor are rebuilt from the stored training set.
+Arrow on each pass; here a pass adds up dense arrays, as in MLlib's own solvers. The blocks of a lost
+executor are rebuilt from their last checkpoint in the shared folder, or else from the training set.
 """
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
 from kinetrace.models.base import TrainRows
-from kinetrace.operators.matrices import row_ranges, to_matrix
+from kinetrace.models.binning import unpack_bins
+from kinetrace.operators.matrices import Matrix, row_ranges, to_rows
+from kinetrace.operators.merging import FAN_IN, emit_rows
+from kinetrace.sources.storage import locate, shared_folder
 
-Block = tuple[np.ndarray, ...]
+Arrays = tuple[np.ndarray, ...]
+Choice = TypeVar("Choice")
 
 _BLOCK_ROWS = 1024
-_FAN_IN = 32
+_PART_BYTES = 8 << 20
 
 
 class Blocks:
-    """A context that keeps ``prepare(features, classes)`` of every block of rows on the executors."""
+    """A context that keeps ``prepare(features, classes)`` of every block of rows on the executors.
 
-    def __init__(self, train: TrainRows, prepare: Callable[[np.ndarray, np.ndarray], Block]) -> None:
-        width = train.feature_count
+    With ``binned``, ``prepare`` gets the shared bins, with a row per feature, in place of the features.
+    """
 
-        def unpack(row) -> Block:
-            features = np.frombuffer(row.features).reshape(-1, width)
-            return prepare(features, np.frombuffer(row.classes, np.int32))
+    def __init__(self, train: TrainRows, prepare: Callable[[Matrix, np.ndarray], Arrays], binned: bool = False) -> None:
+        rows, column, unpack = (train.binned().rows, "bins", unpack_bins) if binned else (train.rows, "features", to_rows)
 
-        rows = train.for_many_passes.select("class_no", "features")
-        packed = rows.mapInArrow(_pack, "features binary, classes binary")
-        self._blocks = _keep(packed.rdd.map(unpack))
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
+            for block in (batch[part] for batch in batches for part in row_ranges(len(batch), _BLOCK_ROWS)):
+                yield (pickle.dumps(prepare(unpack(block[column]), block["class_no"].to_numpy())),)
+
+        packed = emit_rows(train.for_many_passes(rows).select("class_no", column), pack, "block binary")
+        self._spark, self._checkpoint = rows.sparkSession, None
+        self._blocks = _keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
+        self._replace_checkpoint(None)
 
     def sum(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
         """The sum of ``measure(*block)`` over all blocks."""
         measured = self._blocks.map(lambda block: measure(*block))
-        depth = math.ceil(math.log(max(measured.getNumPartitions(), 2), _FAN_IN))
+        depth = math.ceil(math.log(max(measured.getNumPartitions(), 2), FAN_IN))
         return measured.treeReduce(np.add, depth)
 
-    def update(self, change: Callable[..., Block]) -> None:
-        """Replace every block by ``change(*block)``."""
-        outdated = self._blocks
-        self._blocks = _keep(outdated.map(lambda block: change(*block)))
+    def decide(
+        self,
+        measure: Callable[..., Iterable[np.ndarray]],
+        choose: Callable[[slice, np.ndarray], Choice],
+        parts: list[slice],
+    ) -> list[Choice]:
+        """For each of ``parts``, what ``choose`` makes of the sum of its array of ``measure(*block)``.
+
+        The sums stay on the executors, unless there is one part, which ``parts_of`` has kept small.
+        """
+        if len(parts) == 1:
+            return [choose(parts[0], self.sum(lambda *block: next(iter(measure(*block)))))]
+
+        def add_up(sender: int, blocks: Iterable[Arrays]) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
+            totals: dict[tuple[int, int], np.ndarray] = {}
+            for block in blocks:
+                for number, amounts in enumerate(measure(*block)):
+                    totals[number, sender] = totals.get((number, sender), 0) + amounts
+            return totals.items()
+
+        sums, senders = self._blocks.mapPartitionsWithIndex(add_up), self._blocks.getNumPartitions()
+        for _ in range(math.ceil(math.log(max(senders, 2), FAN_IN))):
+            senders = math.ceil(senders / FAN_IN)
+            fewer = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1]))
+            sums = fewer.reduceByKey(np.add, len(parts) * senders, lambda key: key[0] + len(parts) * key[1])
+        chosen = sums.map(lambda item: (item[0][0], choose(parts[item[0][0]], item[1]))).collectAsMap()
+        return [chosen[number] for number in range(len(parts))]
+
+    def update(self, change: Callable[..., Arrays], checkpoint: bool = False) -> None:
+        """Replace every block by ``change(*block)``. After a ``checkpoint``, no change so far is ever replayed."""
+        outdated, changed = self._blocks, self._blocks.map(lambda block: change(*block))
+        if checkpoint:
+            if not changed.context.getCheckpointDir():
+                changed.context.setCheckpointDir(shared_folder(self._spark))
+            changed.checkpoint()
+        self._blocks = _keep(changed)
         outdated.unpersist()
+        if checkpoint:
+            self._replace_checkpoint(changed.getCheckpointFile())
+
+    def _replace_checkpoint(self, newer: str | None) -> None:
+        """Remove the checkpoint that these blocks wrote before, which nothing needs any more."""
+        if self._checkpoint:
+            system, path = locate(self._spark, self._checkpoint)
+            system.delete(path, True)
+        self._checkpoint = newer
+
+
+def parts_of(count: int, bytes_each: int) -> list[slice]:
+    """Ranges of ``count`` labels or features whose sums are small enough to be added up and judged in one place."""
+    return list(row_ranges(count, max(_PART_BYTES // bytes_each, 1)))
 
 
 def _keep(blocks: RDD) -> RDD:
     blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
     return blocks
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features, classes = to_matrix(batch["features"]), batch["class_no"].to_numpy()
-        for part in row_ranges(batch.num_rows, _BLOCK_ROWS):
-            yield pa.record_batch({"features": [features[part].tobytes()], "classes": [classes[part].tobytes()]})

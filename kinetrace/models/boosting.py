@@ -6,19 +6,25 @@ a pass deepens each of the last few stages' trees by one level, and the stage th
 depth gets its leaf values from that pass's gradients. So 100 stages of depth 6 take 105 passes.
 
 A row descends each tree to one node and adds to that node's histograms, so its cost follows the
-depth of the trees and not their number of leaves.
+depth of the trees and not their number of leaves. A task adds up the histograms of all its rows. With
+many labels, executors then sum them and choose the splits by ranges of labels, and only the splits
+reach the coordinating process. The rows' scores are checkpointed as the stages add up.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from kinetrace.models.base import SEED, Model, TrainRows, shares, softmax
-from kinetrace.models.binning import MAX_BINS, fit_cuts, to_bins
-from kinetrace.models.blocks import Blocks
-from kinetrace.operators.matrices import row_ranges
+from kinetrace.models.binning import to_bins
+from kinetrace.models.blocks import Blocks, parts_of
+from kinetrace.models.value_counts import MAX_BINS
+from kinetrace.operators.matrices import Matrix, row_ranges
+from kinetrace.session import check_size
 
 # A pass tries every 64th threshold of some features, starting at a random one.
 _THRESHOLD_STEP = 64
@@ -27,6 +33,7 @@ _MIN_FEATURES = 10
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
 _STAGES_PER_UPDATE = 5
+_STAGES_PER_CHECKPOINT = 20
 
 
 class Stage(NamedTuple):
@@ -56,6 +63,21 @@ class Stage(NamedTuple):
         return self.values[:, :: self.values.shape[1] >> levels].take(self.descend(bins, levels))
 
 
+class Level(NamedTuple):
+    """A new level of the trees of some labels, the values of the leaves below it, and the gain per drawn feature."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
+    gains: np.ndarray
+
+    def put_into(self, stage: Stage, labels: slice) -> None:
+        """Make this the deepest level of the trees of ``labels``."""
+        nodes = slice(self.features.shape[1], self.values.shape[1])
+        stage.features[labels, nodes], stage.thresholds[labels, nodes] = self.features, self.thresholds
+        stage.values[labels] = self.values.repeat(stage.values.shape[1] // self.values.shape[1], axis=1)
+
+
 @dataclass(frozen=True)
 class GradientBoostingModel(Model):
     """The fields of every ``Stage``, stacked, and the loss reduction due to each feature."""
@@ -66,7 +88,7 @@ class GradientBoostingModel(Model):
     thresholds: np.ndarray
     values: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         stages = list(map(Stage, self.features, self.thresholds, self.values))
         scores = np.zeros((len(self.labels), len(features)))
         for part in row_ranges(len(features), 512):
@@ -81,33 +103,37 @@ def fit_gradient_boosting(
     train: TrainRows, stages: int = 100, depth: int = 6, learning_rate: float = 0.3
 ) -> Model:
     """Add ``stages`` trees of at most ``depth`` levels to the score of every label."""
-    cuts, class_count = fit_cuts(train), len(train.labels)
+    class_count = len(train.labels)
     shape = (stages, class_count, 1 << depth)
-    stacked = np.zeros(shape, np.intp), np.full(shape, MAX_BINS - 1, np.uint8), np.zeros(shape, np.float32)
+    check_size(train.rows.sparkSession, 9 * math.prod(shape), "The boosted trees")
+    stacked = np.zeros(shape, np.int32), np.full(shape, MAX_BINS - 1, np.uint8), np.zeros(shape, np.float32)
     trees = list(map(Stage, *stacked))
     random = np.random.default_rng(SEED)
     (gains, gain_shares, tries), applied = np.zeros((3, train.feature_count)), 0
 
-    def prepare(features: np.ndarray, classes: np.ndarray):
-        return to_bins(features, cuts), classes, np.zeros((class_count, len(classes)), np.float32)
+    def prepare(bins: np.ndarray, classes: np.ndarray):
+        return bins, classes, np.zeros((class_count, len(classes)), np.float32)
 
-    with Blocks(train, prepare) as blocks:
+    with Blocks(train, prepare, binned=True) as blocks:
         for pass_no in range(stages + depth - 1):
             finished = max(pass_no - depth + 1, 0)
             if finished - applied == _STAGES_PER_UPDATE:
-                blocks.update(_with_scores_of(trees[applied:finished]))
+                blocks.update(_with_scores_of(trees[applied:finished]), finished % _STAGES_PER_CHECKPOINT == 0)
                 applied = finished
             growing = [(trees[number], pass_no - number) for number in range(finished, min(pass_no + 1, stages))]
             drawn = _draw_features(random, gain_shares, tries)
             shifts = random.integers(_THRESHOLD_STEP, size=len(drawn))
-            sums = blocks.sum(_gradient_histograms(growing, trees[applied:finished], drawn, shifts))
-            ends = np.cumsum([class_count << level for _, level in growing])
-            for (stage, level), histograms in zip(growing, np.split(sums, ends[:-1], axis=2)):
-                gained = _deepen(stage, level, histograms, drawn, shifts, learning_rate)
+            parts = parts_of(class_count, 8 * len(drawn) * _CELLS << depth)
+            measure = _gradient_histograms(growing, trees[applied:finished], drawn, shifts, parts)
+            choose = partial(_choose_levels, [level for _, level in growing], drawn, shifts, learning_rate)
+            for (stage, _), levels in zip(growing, zip(*blocks.decide(measure, choose, parts))):
+                for labels, level in zip(parts, levels):
+                    level.put_into(stage, labels)
+                gained = sum(level.gains for level in levels)
                 gains[drawn] += gained
                 gain_shares[drawn] += shares(gained)
                 tries[drawn] += 1
-    return GradientBoostingModel(train.labels, cuts, gains, *stacked)
+    return GradientBoostingModel(train.labels, train.binned().cuts, gains, *stacked)
 
 
 def _draw_features(random: np.random.Generator, gain_shares: np.ndarray, tries: np.ndarray) -> np.ndarray:
@@ -125,32 +151,40 @@ def _with_scores_of(stages: list[Stage]):
 
 
 def _gradient_histograms(
-    growing: list[tuple[Stage, int]], unapplied: list[Stage], drawn: np.ndarray, shifts: np.ndarray
+    growing: list[tuple[Stage, int]], unapplied: list[Stage], drawn: np.ndarray, shifts: np.ndarray, parts: list[slice]
 ):
-    """The measure of a block: gradient and curvature by drawn feature, deepest node and cell of bins."""
+    """The measure of a block, by ranges of labels: gradient and curvature by drawn feature, deepest node and cell."""
 
-    def measure(bins: np.ndarray, classes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def measure(bins: np.ndarray, classes: np.ndarray, scores: np.ndarray) -> Iterator[np.ndarray]:
         probabilities = softmax(_add_stages(scores, unapplied, bins), axis=0).astype(float)
         gradient = probabilities - (classes == np.arange(len(scores))[:, None])
-        amounts = gradient.ravel(), (2 * probabilities * (1 - probabilities)).ravel()
+        curvature = 2 * probabilities * (1 - probabilities)
         cells = (bins[drawn] + shifts[:, None]) // _THRESHOLD_STEP
-        parts = []
-        for stage, level in growing:
-            first_cells = stage.descend(bins, level) * _CELLS
-            parts.append(np.empty((2, len(drawn), (len(scores) << level) * _CELLS), np.float32))
-            for slot, own in enumerate(cells):
-                places = (first_cells + own).ravel()
-                for histogram, amount in zip(parts[-1][:, slot], amounts):
-                    histogram[:] = np.bincount(places, amount, len(histogram))
-        return np.concatenate(parts, axis=2).reshape(2, len(drawn), -1, _CELLS)
+        for labels in parts:
+            amounts, levels = (gradient[labels].ravel(), curvature[labels].ravel()), []
+            for stage, level in growing:
+                first_cells = Stage(*(field[labels] for field in stage)).descend(bins, level) * _CELLS
+                levels.append(np.empty((2, len(drawn), (len(first_cells) << level) * _CELLS), np.float32))
+                for slot, own in enumerate(cells):
+                    places = (first_cells + own).ravel()
+                    for histogram, amount in zip(levels[-1][:, slot], amounts):
+                        histogram[:] = np.bincount(places, amount, len(histogram))
+            yield np.concatenate(levels, axis=2).reshape(2, len(drawn), -1, _CELLS)
 
     return measure
 
 
-def _deepen(
-    stage: Stage, level: int, histograms: np.ndarray, drawn: np.ndarray, shifts: np.ndarray, rate: float
-) -> np.ndarray:
-    """Split each node of ``level`` where that lowers the loss, set Newton values, and return the gains."""
+def _choose_levels(
+    depths: list[int], drawn: np.ndarray, shifts: np.ndarray, rate: float, labels: slice, sums: np.ndarray
+) -> list[Level]:
+    """The next level of each growing stage, for the trees of ``labels``."""
+    count = labels.stop - labels.start
+    ends = np.cumsum([count << depth for depth in depths])
+    return [_deepen(histograms, count, drawn, shifts, rate) for histograms in np.split(sums, ends[:-1], axis=2)]
+
+
+def _deepen(histograms: np.ndarray, tree_count: int, drawn: np.ndarray, shifts: np.ndarray, rate: float) -> Level:
+    """Split each node where that lowers the loss, and give the leaves their Newton values."""
     sides = np.zeros((2, histograms.shape[2], 2))
     sides[..., 0] = histograms[:, 0].sum(axis=2)
     heavy = np.flatnonzero(sides[1, :, 0] >= 2 * _MIN_LEAF_CURVATURE)
@@ -166,12 +200,11 @@ def _deepen(
     splits = np.flatnonzero(gain.max(axis=1) > 0)
     best = gain[splits].argmax(axis=1)
     slot, cell = np.divmod(best, _CELLS)
-    class_no, place = np.divmod(heavy[splits], 1 << level)
-    nodes = class_no, place + (1 << level)
-    stage.features[nodes] = drawn[slot]
-    stage.thresholds[nodes] = np.minimum((cell + 1) * _THRESHOLD_STEP - shifts[slot], MAX_BINS) - 1
+    features, thresholds = np.zeros(sides.shape[1], np.int32), np.full(sides.shape[1], MAX_BINS - 1, np.uint8)
+    features[heavy[splits]] = drawn[slot]
+    thresholds[heavy[splits]] = np.minimum((cell + 1) * _THRESHOLD_STEP - shifts[slot], MAX_BINS) - 1
 
     sides[:, heavy[splits]] = np.stack([left[:, splits, best], right[:, splits, best]], axis=2)
-    values = (-rate * sides[0] / (sides[1] + _LEAF_PENALTY)).reshape(len(stage.values), -1)
-    stage.values[:] = values.repeat(stage.values.shape[1] // values.shape[1], axis=1)
-    return np.bincount(slot, gain[splits, best], len(drawn))
+    values = -rate * sides[0] / (sides[1] + _LEAF_PENALTY)
+    by_tree = (field.reshape(tree_count, -1) for field in (features, thresholds, values))
+    return Level(*by_tree, np.bincount(slot, gain[splits, best], len(drawn)))

@@ -1,37 +1,33 @@
-"""The top of a forest: the nodes with too many rows for one task, split from aggregated counts.
+"""The top of a forest: the nodes that are split from aggregated counts, a level per pass.
 
 A node tries the same features and thresholds, and breaks ties alike, here and in ``subtrees``. So
 where the crown ends changes the plan, but not the trees.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import batched
+from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kinetrace.models.base import SEED, TrainRows
-from kinetrace.models.binning import MAX_BINS, best_gini_split, scramble, to_bins
-from kinetrace.models.subtrees import LEAF, Branches, child_keys, root_keys, search_with_retry
-from kinetrace.operators.matrices import to_lists, to_matrix
-from kinetrace.session import broadcast_checked
+from kinetrace.models.base import TrainRows
+from kinetrace.models.node_index import NodeIndex
+from kinetrace.models.split_search import Nodes, SplitSearch
+from kinetrace.models.subtrees import LEAF, Branches, Growth, child_keys, root_keys
+from kinetrace.models.value_counts import MAX_BINS
+from kinetrace.operators.merging import FAN_IN
 
-# Stands in for the chosen feature of a node that holds one class and so needs no split.
-_PURE = -2
-_BATCHES_PER_HISTOGRAM = 32
-_FAN_IN = 64
-
-# Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
-_DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# Descending this many levels of all trees costs about as much as storing the rows with their nodes.
+_LEVELS_PER_INDEX = 8
 
 
 class Crown(NamedTuple):
-    """``Branches`` of several trees, roots first, with each node's Gini decrease, tree, depth and key."""
+    """``Branches`` of several trees, roots first.
+
+    Each node also has its Gini decrease, tree, depth, key, parent and weight, the class that is its ``leader``,
+    and whether it ``is_final``: a leaf for good, being pure, inseparable or too deep.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -40,165 +36,66 @@ class Crown(NamedTuple):
     tree: np.ndarray
     depth: np.ndarray
     key: np.ndarray
+    parent: np.ndarray
+    weight: np.ndarray
+    leader: np.ndarray
+    is_final: np.ndarray
 
     @classmethod
-    def of_leaves(cls, tree: np.ndarray, depth: int, key: np.ndarray) -> "Crown":
+    def of_leaves(cls, tree: np.ndarray, **facts: object) -> "Crown":
         """An unsplit node for each entry of ``tree``."""
-        unset = np.full((3, len(tree)), LEAF, dtype=np.int32)
-        return cls(*unset, np.zeros(len(tree)), tree, np.full(len(tree), depth), key)
+        unsplit = {"feature": np.int32(LEAF), "threshold": 0.0, "left": np.int32(LEAF), "gain": 0.0, "tree": tree}
+        return cls(**{name: np.full(len(tree), value) for name, value in (unsplit | facts).items()})
 
     @property
     def branches(self) -> Branches:
         """What it takes to route a row."""
         return Branches(self.feature, self.threshold, self.left)
 
-
-@dataclass(frozen=True)
-class Router:
-    """Sends rows through the first ``tree_count`` trees of a crown."""
-
-    cuts: np.ndarray
-    crown: Branches
-    tree_count: int
-
-    def route(self, rows: DataFrame, trees: slice = slice(None)) -> DataFrame:
-        """The rows of each batch that reach the same crown leaf of ``trees``, ``root``, packed into one row."""
-        shared = broadcast_checked(rows.sparkSession, self, "The top of the forest")
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router = shared()
-            for batch in batches:
-                bins = to_bins(to_matrix(batch["features"]), router.cuts)
-                by_row = np.ascontiguousarray(bins.T)
-                for tree in range(router.tree_count)[trees]:
-                    leaves = router.crown.descend(bins, np.arange(len(batch)), tree)
-                    order = leaves.argsort(kind="stable")
-                    roots, offsets = _runs(leaves[order])
-                    buffers = [None, pa.py_buffer(offsets * len(bins)), pa.py_buffer(by_row[order].tobytes())]
-                    yield pa.record_batch(
-                        {
-                            "root": roots,
-                            "row_ids": pa.ListArray.from_arrays(offsets, batch["row_id"].take(order)),
-                            "classes": pa.ListArray.from_arrays(offsets, batch["class_no"].take(order)),
-                            "bins": pa.Array.from_buffers(pa.binary(), len(roots), buffers),
-                        }
-                    )
-
-        return rows.mapInArrow(emit, "root int, row_ids array<bigint>, classes array<int>, bins binary")
-
-
-def unpack(routed: pa.Table, *columns: str) -> tuple[np.ndarray, ...]:
-    """The bins of routed rows, with a row per feature, followed by their array ``columns``."""
-    values = [_elements(routed, name) for name in columns]
-    bins = np.frombuffer(b"".join(routed["bins"].to_pylist()), np.uint8)
-    return np.ascontiguousarray(bins.reshape(len(values[0]), -1).T), *values
-
-
-def row_weights(ids: np.ndarray, tree: int, bootstrap: bool) -> np.ndarray:
-    """How often a tree uses each row. Draws come from a hash, so every pass and retry draws the same."""
-    if not bootstrap:
-        return np.ones(len(ids), np.int64)
-    offset = np.uint64((SEED + int(tree)) * 0x9E3779B97F4A7C15 % 2**64)
-    return np.searchsorted(_DRAW_ODDS, scramble(ids.astype(np.uint64) + offset) / 2.0**64)
+    @property
+    def family(self) -> Nodes:
+        """Each node's weight, parent and sibling."""
+        nodes = np.arange(len(self.left))
+        return Nodes(self.weight, self.parent, np.where(self.depth, 2 * self.left[self.parent] + 1 - nodes, nodes))
 
 
 def grow_crown(
-    train: TrainRows, cuts: np.ndarray, trees: np.ndarray, tried: int, bootstrap: bool, depth: int, task_rows: int
-) -> tuple[Crown, list[int]]:
-    """Split ``trees``, a level per pass, until no node has more than ``task_rows`` rows.
-
-    Also returns the larger nodes that stay leaves, being pure, inseparable or ``depth`` deep.
-    """
-    crown = Crown.of_leaves(trees, 0, root_keys(trees))
-    crowded = np.arange(len(trees) if train.row_count > task_rows else 0)
-    final: list[int] = []
-
-    def search(nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return _search(train, Router(cuts, crown.branches, len(trees)), trees, bootstrap, nodes, features)
-
-    for level in range(depth):
+    train: TrainRows,
+    rows: DataFrame,
+    trees: np.ndarray,
+    growth: Growth,
+    leaf_rows: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> tuple[Crown, NodeIndex]:
+    """Split ``trees`` on the binned ``rows`` until every leaf is final or weighs ``leaf_rows`` at most."""
+    roots = np.arange(len(trees))
+    crown = Crown.of_leaves(
+        trees, depth=0, key=root_keys(trees), parent=roots, weight=train.row_count, leader=0, is_final=not growth.depth
+    )
+    index, counted = NodeIndex(rows, train.binned().cuts, trees, crown.branches), None
+    for level in range(growth.depth):
+        crowded = np.flatnonzero((crown.depth == level) & (crown.weight > leaf_rows) & ~crown.is_final)
         if not len(crowded):
             break
-        found = search_with_retry(search, crowded, crown.key[crowded], train.feature_count, tried)
-        splits = found[:, 0] >= 0
-        final += crowded[~splits].tolist()
+        if level and level % _LEVELS_PER_INDEX == 0 and len(trees) > 1:
+            index = index.saved(store)
+        search = SplitSearch(index, growth, crown.family, counted, store, FAN_IN * MAX_BINS * len(train.labels))
+        found = growth.best_splits(search, crowded, crown.key[crowded], train.feature_count)
+        splits, counted = found[:, 0] != LEAF, search.counted
         parents, found = crowded[splits], found[splits]
-        children = len(crown.left) + np.arange(2 * len(parents))
+        crown.is_final[crowded[~splits]] = True
         crown.feature[parents], crown.threshold[parents], crown.gain[parents] = found[:, :3].T
-        crown.left[parents] = children[::2]
-        leaves = Crown.of_leaves(crown.tree[parents].repeat(2), level + 1, child_keys(crown.key[parents]))
-        crown = Crown(*map(np.append, crown, leaves))
-        crowded = children[found[:, 3:].ravel() > task_rows]
-    return crown, final + crowded.tolist()
-
-
-def _elements(table: pa.Table, column: str) -> np.ndarray:
-    return table[column].combine_chunks().flatten().to_numpy()
-
-
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a sorted array, and the list offsets of their runs."""
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return ordered[starts], np.append(starts, len(ordered)).astype(np.int32)
-
-
-def _search(
-    train: TrainRows, router: Router, trees: np.ndarray, bootstrap: bool, nodes: np.ndarray, features: np.ndarray
-) -> np.ndarray:
-    """Per node, the best of its ``features``, the threshold, the gain and the weights left and right.
-
-    A partition sends one sparse histogram per node, and a task merges a bounded number of them.
-    """
-    shape = (features.shape[1], MAX_BINS, len(train.labels))
-    size = math.prod(shape)
-    shared = broadcast_checked(train.rows.sparkSession, (router, nodes, features), "The top of the forest")
-    schema = "node bigint, cells array<int>, weights array<bigint>"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routes, searched, drawn = shared()
-        rank = np.full(len(routes.crown.left), -1)
-        rank[searched] = np.arange(len(searched))
-        binned = (
-            (to_bins(to_matrix(batch["features"]), routes.cuts), np.array(batch["row_id"]), np.array(batch["class_no"]))
-            for batch in batches
+        crown.left[parents] = len(crown.left) + 2 * np.arange(len(parents))
+        weight, leader, lead = (pairs.astype(np.int64).ravel() for pairs in np.hsplit(found[:, 3:], 3))
+        children = Crown.of_leaves(
+            crown.tree[parents].repeat(2),
+            depth=level + 1,
+            key=child_keys(crown.key[parents]),
+            parent=parents.repeat(2),
+            weight=weight,
+            leader=leader,
+            is_final=(lead == weight) | (level + 1 == growth.depth),
         )
-        for several in batched(binned, _BATCHES_PER_HISTOGRAM):
-            bins, ids, classes = map(np.hstack, zip(*several))
-            for root, tree in enumerate(trees):
-                ranks = rank[routes.crown.descend(bins, np.arange(len(ids)), root)]
-                vectors = np.arange(len(ids)).repeat(row_weights(ids, tree, bootstrap) * (ranks >= 0))[:, None]
-                ranks = ranks[vectors]
-                where = (ranks, np.arange(shape[0]), bins[drawn[ranks[:, 0]], vectors], classes[vectors])
-                cells, totals = np.unique(np.ravel_multi_index(where, (len(searched), *shape)), return_counts=True)
-                node, offsets = _runs(cells // size)
-                lists = (pa.ListArray.from_arrays(offsets, own) for own in ((cells % size).astype(np.int32), totals))
-                yield pa.record_batch([node, *lists], ["node", "cells", "weights"])
-
-    def add_up(parts: pa.Table) -> np.ndarray:
-        return np.bincount(_elements(parts, "cells"), _elements(parts, "weights"), size)
-
-    def merge(parts: pa.Table) -> pa.Table:
-        histogram = add_up(parts).astype(np.int64)
-        cells = np.flatnonzero(histogram).astype(np.int32)[None]
-        sparse = {"cells": to_lists(cells), "weights": to_lists(histogram[cells])}
-        return pa.table({"node": parts["node"][:1], **sparse, "part": parts["part"][:1]})
-
-    def choose(parts: pa.Table) -> pa.Table:
-        histogram = add_up(parts).reshape(shape)
-        found = np.array([[LEAF, 0.0, 0, 0, 0]])
-        if np.count_nonzero(histogram[0].sum(axis=0)) == 1:
-            found[0, 0] = _PURE
-        elif split := best_gini_split(histogram):
-            found[0] = split.slot, split.threshold, split.gain, split.left.sum(), split.right.sum()
-        return pa.table({"node": parts["node"][:1], "found": to_lists(found)})
-
-    histograms = train.rows.mapInArrow(count, schema).withColumn("part", F.spark_partition_id())
-    for _ in range(1, math.ceil(math.log(train.rows.rdd.getNumPartitions(), _FAN_IN))):
-        fewer = histograms.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("node", "part")
-        histograms = fewer.applyInArrow(merge, f"{schema}, part bigint")
-    best = histograms.groupBy("node").applyInArrow(choose, "node bigint, found array<double>").toArrow()
-    found = np.full((len(nodes), 5), _PURE, dtype=float)
-    found[best["node"].to_numpy()] = to_matrix(best["found"])
-    splits = found[:, 0] >= 0
-    found[splits, 0] = features[splits, found[splits, 0].astype(int)]
-    return found
+        crown = Crown(*map(np.append, crown, children))
+        index = replace(index, branches=crown.branches)
+    return crown, index

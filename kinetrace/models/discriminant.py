@@ -1,12 +1,25 @@
-"""Gaussian classes with a shared or an own covariance. Spark sums the scatter matrices."""
+"""Gaussian classes with a shared or an own covariance. Executors factor the covariances.
 
+A factor has no more rows than its label, and covers only the features that the label uses. So thousands of
+features cost what the training rows do, and not a square matrix for each label.
+"""
+
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kinetrace.models.base import Model, TrainRows, softmax
-from kinetrace.models.moments import scatter_matrices
-from kinetrace.operators.matrices import row_ranges
+from kinetrace.models.scatter import from_scatter_roots, strips_of
+from kinetrace.operators.frames import union_all
+from kinetrace.operators.matrices import Matrix, dense, map_matrix, map_values
+from kinetrace.session import MAX_BROADCAST_BYTES, Shared, broadcast_checked, setting
+from kinetrace.sources.storage import materialise, scratch_tables
 
 # Eigenvalues up to this share of the largest count as zero in the shared covariance.
 EIGENVALUE_CUTOFF = 1e-10
@@ -14,6 +27,10 @@ EIGENVALUE_CUTOFF = 1e-10
 # Added to the diagonal of each label's own covariance, so that labels with few rows work.
 DIAGONAL_LOADING = 1e-3
 
+# Every Python worker unpacks a broadcast, so factors travel in portions of one part in so many of the limit.
+_PORTIONS_PER_LIMIT = 4
+_FACTOR_SCHEMA = "class_no int, strip int, log_volume double, directions binary"
+
 
 @dataclass(frozen=True)
 class LinearDiscriminantModel(Model):
@@ -24,54 +41,149 @@ class LinearDiscriminantModel(Model):
     whitening: np.ndarray
     whitened_means: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        closeness = (features - self.centre) @ self.whitening @ self.whitened_means.T
+    def probabilities(self, features: Matrix) -> np.ndarray:
+        closeness = (features @ self.whitening - self.centre @ self.whitening) @ self.whitened_means.T
         return softmax(closeness + np.log(self.priors) - np.square(self.whitened_means).sum(axis=1) / 2)
 
 
 @dataclass(frozen=True)
 class QuadraticDiscriminantModel(Model):
-    """A multivariate normal per label. ``offsets`` hold its log prior and log normaliser."""
+    """A multivariate normal per label.
 
-    offsets: np.ndarray
-    means: np.ndarray
-    whitenings: np.ndarray
+    Attributes:
+        supports: The features that are not always 0 for each label. The others have the variance ``loading``.
+        is_low_rank: Whether a label has fewer rows than such features. Its directions then take away from
+            the distance that ``loading`` alone would give, by the Woodbury identity. Otherwise they whiten.
+        factors: Each label's ``directions`` in strips of a few megabytes, with what they add to the
+            logarithm of its determinant.
+    """
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        distances = np.empty((len(features), len(self.labels)))
-        for part in row_ranges(len(features), 1024):
-            for position, (mean, whitening) in enumerate(zip(self.means, self.whitenings)):
-                whitened = (features[part] - mean) @ whitening
-                distances[part, position] = np.einsum("ij,ij->i", whitened, whitened)
-        return softmax(self.offsets - distances / 2)
+    priors: np.ndarray
+    means: np.ndarray
+    supports: np.ndarray
+    is_low_rank: np.ndarray
+    loading: float
+    factors: DataFrame
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Score against all factors at once if they are small. Otherwise the rows are scanned once per portion."""
+        spark, portions = rows.sparkSession, self._portions()
+        if len(portions) == 1:
+            shared = self._broadcast(portions[0][1])
+            return rows.withColumn("probability", map_matrix(lambda some: softmax(shared()(some)), "features"))
+
+        def terms(first_class: int, portion: Column) -> DataFrame:
+            with self._broadcast(portion) as shared:
+                scores = rows.select("row_id", F.posexplode(map_matrix(lambda some: shared()(some), "features")))
+                return store(scores.withColumn("pos", F.col("pos") + first_class))
+
+        with scratch_tables(spark, "discriminant-terms") as store:
+            by_class = union_all(terms(*portion) for portion in portions).groupBy("row_id", "pos")
+            in_order = F.sort_array(F.collect_list(F.struct("pos", "score"))).score.alias("scores")
+            scores = by_class.agg(F.sum("col").alias("score")).groupBy("row_id").agg(in_order)
+            found = scores.select("row_id", map_matrix(softmax, "scores").alias("probability"))
+            return rows.join(materialise(found, "probabilities"), "row_id")
+
+    def _portions(self) -> list[tuple[int, Column]]:
+        """Runs of strips that can be broadcast together: the first class of each, and its condition on the table."""
+        strips = sorted(self.factors.select("class_no", "strip", F.octet_length("directions")).collect())
+        limit = max(setting(self.factors.sparkSession, MAX_BROADCAST_BYTES) // _PORTIONS_PER_LIMIT, 1)
+        numbered = zip(np.cumsum([size for *_, size in strips]) // limit, strips)
+        runs = ([strip[:2] for _, strip in run] for _, run in groupby(numbered, lambda pair: pair[0]))
+        return [(run[0][0], F.expr(f"(class_no, strip) >= {run[0]} AND (class_no, strip) <= {run[-1]}")) for run in runs]
+
+    def _broadcast(self, portion: Column) -> Shared:
+        strips = sorted(zip(*self.factors.where(portion).toArrow().to_pydict().values()))
+        own = slice(strips[0][0], strips[-1][0] + 1)
+        arrays = (array[own] for array in (self.priors, self.means, self.supports, self.is_low_rank))
+        scorer = partial(_log_scores, strips, *arrays, float(self.loading))
+        return broadcast_checked(self.factors.sparkSession, scorer, "A portion of the covariance factors")
 
 
 def fit_linear_discriminant(train: TrainRows) -> Model:
-    """Fit a mean per label and one covariance for all."""
+    """Fit a mean per label and one covariance for all. Only the directions that part the means leave the task."""
     moments = train.moments
-    (scatter,) = scatter_matrices(train.rows, moments.means, np.zeros(len(train.labels), dtype=int))
-    return linear_discriminant_of(train.labels, moments.counts, moments.means, scatter)
+    support = moments.variances.any(axis=0)
+    shared = broadcast_checked(train.rows.sparkSession, moments, "The labels' moments")
+
+    def finish(_: int, root: np.ndarray) -> Iterator[tuple[bytes]]:
+        fitted, is_low_rank = shared(), len(root) < root.shape[1]
+        root = root / np.sqrt(max(fitted.counts.sum() - len(fitted.labels), 1))
+        variances, axes = _principal_axes(root @ root.T if is_low_rank else root.T @ root)
+        whitening = np.zeros((len(support), len(variances)))
+        whitening[support] = root.T @ (axes / variances) if is_low_rank else axes / np.sqrt(variances)
+        yield (pickle.dumps(vars(_whitened(fitted.labels, fitted.counts, fitted.means, whitening))),)
+
+    [row] = from_scatter_roots(train, np.zeros(len(train.labels), int), support[None], finish, "model binary").collect()
+    return LinearDiscriminantModel(**pickle.loads(row.model))
 
 
 def linear_discriminant_of(
     labels: np.ndarray, counts: np.ndarray, means: np.ndarray, scatter: np.ndarray
 ) -> LinearDiscriminantModel:
     """The model for given label means and within-label ``scatter``, by a pseudo-inverse."""
-    eigenvalues, directions = np.linalg.eigh(scatter / max(counts.sum() - len(labels), 1))
-    kept = eigenvalues > EIGENVALUE_CUTOFF * eigenvalues.max(initial=0)
-    whitening = directions[:, kept] / np.sqrt(eigenvalues[kept])
+    variances, axes = _principal_axes(scatter / max(counts.sum() - len(labels), 1))
+    return _whitened(labels, counts, means, axes / np.sqrt(variances))
+
+
+def fit_quadratic_discriminant(train: TrainRows, loading: float = DIAGONAL_LOADING) -> Model:
+    """Fit a mean and a covariance per label, and store the covariances' factors as a table."""
+    moments, counts = train.moments, train.moments.counts
+    supports = (moments.variances > 0) | (moments.means != 0)
+    is_low_rank = counts < supports.sum(axis=1)
+
+    def finish(class_no: int, root: np.ndarray) -> Iterator[tuple]:
+        root = root / np.sqrt(max(counts[class_no] - 1, 1))
+        variances, axes = np.linalg.eigh(root @ root.T if is_low_rank[class_no] else root.T @ root)
+        loaded = np.maximum(variances, 0) + loading
+        directions = (axes / np.sqrt(loaded)).T
+        if is_low_rank[class_no]:
+            directions = directions @ root / np.sqrt(loading)
+        for number, strip in enumerate(strips_of(directions)):
+            yield class_no, number, np.log(loaded[strip] / loading).sum(), directions[strip].tobytes()
+
+    factors = from_scatter_roots(train, np.arange(len(counts)), supports, finish, _FACTOR_SCHEMA)
+    stored = materialise(factors, "covariance-factors")
+    return QuadraticDiscriminantModel(train.labels, moments.priors, moments.means, supports, is_low_rank, loading, stored)
+
+
+def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    variances, axes = np.linalg.eigh(covariance)
+    is_kept = variances > EIGENVALUE_CUTOFF * variances.max(initial=0)
+    return variances[is_kept], axes[:, is_kept]
+
+
+def _whitened(
+    labels: np.ndarray, counts: np.ndarray, means: np.ndarray, whitening: np.ndarray
+) -> LinearDiscriminantModel:
+    """The model in the span of the whitened means. Other directions add the same distance for every label."""
     priors = counts / counts.sum()
     centre = priors @ means
+    if whitening.shape[1] > len(labels):
+        whitening = whitening @ np.linalg.qr(((means - centre) @ whitening).T).Q
     return LinearDiscriminantModel(labels, priors, centre, whitening, (means - centre) @ whitening)
 
 
-def fit_quadratic_discriminant(train: TrainRows, loading: float = DIAGONAL_LOADING) -> Model:
-    """Fit a mean and a covariance per label."""
-    moments = train.moments
-    scatters = scatter_matrices(train.rows, moments.means, np.arange(len(train.labels)))
-    covariances = scatters / np.maximum(moments.counts - 1, 1)[:, None, None]
-    eigenvalues, directions = np.linalg.eigh(covariances)
-    variances = np.maximum(eigenvalues, 0) + loading
-    offsets = np.log(moments.priors) - np.log(variances).sum(axis=1) / 2
-    whitenings = directions / np.sqrt(variances)[:, None, :]
-    return QuadraticDiscriminantModel(train.labels, offsets, moments.means, whitenings)
+def _log_scores(
+    strips: list[tuple],
+    priors: np.ndarray,
+    means: np.ndarray,
+    supports: np.ndarray,
+    is_low_rank: np.ndarray,
+    loading: float,
+    features: Matrix,
+) -> np.ndarray:
+    """What sorted ``strips`` add to the log posteriors of their classes. A class's first strip brings all the rest."""
+    outside = map_values(np.square, features) @ (~supports).T.astype(float)
+    penalties = np.zeros(outside.shape)
+    for place, (_, own) in enumerate(groupby(strips, lambda strip: strip[0])):
+        used = np.flatnonzero(supports[place])
+        offsets = dense(features, used) - means[place, used]
+        for _, number, log_volume, packed in own:
+            if number == 0:
+                plain = outside[:, place] + is_low_rank[place] * np.vecdot(offsets, offsets)
+                penalties[:, place] += plain / loading - 2 * np.log(priors[place])
+            if packed:
+                projected = offsets @ np.frombuffer(packed).reshape(-1, len(used)).T
+                penalties[:, place] += log_volume + (-1 if is_low_rank[place] else 1) * np.vecdot(projected, projected)
+    return -penalties / 2

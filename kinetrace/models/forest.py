@@ -1,63 +1,72 @@
 """Fully grown decision trees and forests, whose size grows with the training set.
 
 MLlib keeps every node in one JVM and passes over all rows for each group of nodes, which does not
-carry to depth 30. Trees are grown here as Panda, Herbach, Basu and Bayardo (2009) describe:
+carry to depth 30. Trees are grown here after Panda, Herbach, Basu and Bayardo (2009):
 
-1. The *crown*, the nodes with too many rows for one task, is split level by level from class
-   counts that Spark aggregates.
-2. The rows are then shuffled to the crown's leaves, a few trees at a time, and each leaf's task
-   grows its subtree.
+1. The *crown* is split level by level from class counts that Spark aggregates. The rows stay where they
+   are, with their node in each tree beside them. Rows that end in a pure node never move.
+2. The small nodes that are left get *homes*. A home is a task for nodes of any trees that hold similar
+   rows. A row goes there once, whatever number of its nodes live there, and their subtrees are grown.
 
 Trees are grown in *waves*, as many at a time as keep their crowns small enough to broadcast. The
 subtrees stay in a table. They are broadcast for scoring up to a checked size; beyond it, the rows
-are shuffled to the subtrees instead. None of these sizes, nor the cluster's, changes a prediction.
+visit the homes instead. None of these sizes, nor the cluster's, changes a prediction.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.models.base import Model, TrainRows, shares
-from kinetrace.models.binning import fit_cuts, to_bins
-from kinetrace.models.crown import Crown, Router, grow_crown, row_weights, unpack
-from kinetrace.models.subtrees import LEAF, Branches, Subtree, grow_subtree
+from kinetrace.models.binning import Block, bins_column, block_rows
+from kinetrace.models.crown import Crown, grow_crown
+from kinetrace.models.node_index import BINS, NOTHING, VALUES, NodeIndex
+from kinetrace.models.subtrees import LEAF, Branches, Growth, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
-from kinetrace.operators.frames import local_table, union_all
-from kinetrace.operators.matrices import map_matrix, row_ranges, to_lists
-from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, broadcast_checked, setting
-from kinetrace.sources.storage import materialise
-
-_MIN_SUBTREE_ROWS = 4096
-_PARTITION_ROWS = 2_000_000
-# Uneven splits leave a crown about this many nodes for each task's worth of rows.
-_NODES_PER_TASK = 8
-# A tree's copy of a row takes a byte per feature, so one shuffle holds about twice the bytes of the vectors.
-_TREES_PER_SHUFFLE = 16
-# Shares are multiples of this, so that their sums are exact in whatever order the trees are added.
-_SHARE_UNIT = 2.0**-40
+from kinetrace.operators.frames import union_all
+from kinetrace.operators.matrices import Matrix, dense, map_matrix, run_starts
+from kinetrace.session import MAX_BROADCAST_NODES, broadcast_checked, setting
+from kinetrace.sources.storage import materialise, scratch_tables
+
+_MIN_HOME_ROWS = 4096
+# A home takes about this many nodes, unless that leaves them so few rows that counting costs more than moving.
+_NODES_PER_HOME, _MIN_NODE_ROWS = 32, 128
+# Uneven splits leave a crown about this many nodes for each leaf's worth of rows.
+_NODES_PER_LEAF = 8
 
 _SUBTREE_SCHEMA = (
-    "tree int, root int, feature array<int>, threshold array<int>, left array<int>, "
-    "first_share array<int>, share_class array<int>, share array<double>, gains array<double>"
+    "tree int, root int, home int, luggage int, gains array<double>, feature array<int>, threshold array<double>, "
+    "left array<int>, leaf array<int>, class_no array<int>, weight array<bigint>"
 )
 
 
+class Wave(NamedTuple):
+    """The crowns of some ``trees``, and the home of each of their leaves."""
+
+    trees: np.ndarray
+    crown: Branches
+    homes: np.ndarray
+
+
 @dataclass(frozen=True)
 class ForestModel(Model):
     """Leaf shares, averaged over the trees.
 
     Attributes:
         cuts: The thresholds between the bins of each feature.
-        crown: The arrays of each wave's ``Branches`` in a row. A wave's first nodes are its roots.
+        crown: The arrays of each wave's ``Branches`` and homes in a row. A wave's first nodes are its roots.
         waves: The first tree and first node of each wave, and the ends of the last.
         crown_gains: The Gini decrease within the crown, by tree and feature.
-        subtrees: The arrays of a ``Subtree`` for each ``wave`` and leaf of its crown.
+        subtrees: The arrays of a ``Subtree`` for each ``wave`` and leaf of its crown, ``root``.
     """
 
     cuts: np.ndarray
@@ -67,7 +76,7 @@ class ForestModel(Model):
     subtrees: DataFrame
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        nodes = self.subtrees.selectExpr("sum(size(threshold))").first()[0]
+        nodes = self.subtrees.selectExpr("sum(size(left))").first()[0]
         if nodes <= setting(rows.sparkSession, MAX_BROADCAST_NODES):
             return self._with_broadcast_subtrees(rows)
         return self._with_visited_subtrees(rows)
@@ -80,49 +89,52 @@ class ForestModel(Model):
         totals = per_tree.sum(axis=1)
         return shares((per_tree[totals > 0] / totals[totals > 0, None]).sum(axis=0))
 
-    @property
-    def _routers(self) -> list[Router]:
-        return [
-            Router(self.cuts, Branches(*self.crown[:, first_node:end_node]), end_tree - first_tree)
-            for (first_tree, first_node), (end_tree, end_node) in pairwise(self.waves)
-        ]
+    def each_wave(self) -> Iterator[Wave]:
+        """The waves in order."""
+        for (first_tree, first_node), (end_tree, end_node) in pairwise(self.waves):
+            feature, left, homes = self.crown[[0, 2, 3], first_node:end_node].astype(np.int32)
+            crown = Branches(feature, self.crown[1, first_node:end_node], left)
+            yield Wave(np.arange(first_tree, end_tree), crown, homes)
 
     def _with_broadcast_subtrees(self, rows: DataFrame) -> DataFrame:
-        class_count = len(self.labels)
-        forest = self._routers, _read_subtrees(self.subtrees.drop("gains").toArrow())
+        class_count, stored = len(self.labels), self.subtrees.drop("gains").toArrow()
+        below, firsts = Subtree.side_by_side(stored)
+        entrances = np.full(self.crown.shape[1], -1)
+        entrances[self.waves[stored["wave"].to_numpy(), 1] + stored["root"].to_numpy()] = firsts
+        forest = list(zip(self.each_wave(), np.split(entrances, self.waves[1:-1, 1]))), below
         shared = broadcast_checked(rows.sparkSession, forest, "The forest")
 
-        def probabilities(features: np.ndarray) -> np.ndarray:
-            routers, subtrees = shared()
-            bins, vectors = to_bins(features, routers[0].cuts), np.arange(len(features))
-            totals = np.zeros((len(features), class_count))
-            for wave, router in enumerate(routers):
-                for tree in range(router.tree_count):
-                    roots = router.crown.descend(bins, vectors, tree)
-                    for root in np.unique(roots).tolist():
-                        if subtree := subtrees.get((wave, root)):
-                            vector, class_no, share = subtree.leaf_shares(bins, vectors[roots == root])
-                            totals[vector, class_no] += share
+        def probabilities(features: Matrix) -> np.ndarray:
+            (waves, subtrees), values, vectors = shared(), dense(features).T.copy(), np.arange(len(features))
+            vote, totals = subtrees.voter(), np.zeros((len(features), class_count))
+            for wave, entrance in waves:
+                for root in range(len(wave.trees)):
+                    starts = entrance[wave.crown.descend(values, vectors, root)]
+                    vector, class_no, share = vote(values, vectors[starts >= 0], starts[starts >= 0])
+                    totals[vector, class_no] += share
             return totals / totals.sum(axis=1, keepdims=True)
 
         return rows.withColumn("probability", map_matrix(probabilities, "features"))
 
     def _with_visited_subtrees(self, rows: DataFrame) -> DataFrame:
-        probes = rows.select("row_id", F.lit(0).alias("class_no"), "features")
+        spark, cuts = rows.sparkSession, self.cuts
+        probes = rows.select("row_id", F.lit(0).alias("class_no"), bins_column(spark, cuts).alias("bins"), "features")
+        luggage = np.zeros((len(self.waves), int(self.crown[3].max()) + 1), np.int8)
+        *places, needed = self.subtrees.groupBy("wave", "home").max("luggage").toArrow().columns
+        luggage[tuple(place.to_numpy() for place in places)] = needed.to_numpy()
         visitors = union_all(
-            router.route(probes).selectExpr("row_ids[0] AS row_id", f"{wave} AS wave", "root", "row_ids", "bins")
-            for wave, router in enumerate(self._routers)
+            NodeIndex(probes, cuts, *wave[:2]).visits(wave.homes, luggage[number]).withColumn("wave", F.lit(number))
+            for number, wave in enumerate(self.each_wave())
         )
         votes = cogroup_in_chunks(
             visitors,
             self.subtrees.drop("gains"),
-            ["wave", "root"],
-            setting(rows.sparkSession, MAX_GROUP_ROWS),
-            _leaf_votes,
+            ["wave", "home"],
+            block_rows(spark, len(cuts)),
+            lambda guests, subtrees: _leaf_votes(guests, subtrees, cuts),
             "row_id bigint, class_no int, share double",
-            size=F.size("row_ids"),
         )
-        dense = f"transform(sequence(0, {len(self.labels) - 1}), c -> coalesce(shares[c], 0) / total)"
+        listed = f"transform(sequence(0, {len(self.labels) - 1}), c -> coalesce(shares[c], 0) / total)"
         probabilities = (
             votes.groupBy("row_id", "class_no")
             .agg(F.sum("share").alias("share"))
@@ -131,14 +143,14 @@ class ForestModel(Model):
                 F.expr("map_from_entries(collect_list(struct(class_no, share))) AS shares"),
                 F.sum("share").alias("total"),
             )
-            .selectExpr("row_id", f"{dense} AS probability")
+            .selectExpr("row_id", f"{listed} AS probability")
         )
         return rows.join(probabilities, "row_id")
 
 
-def fit_decision_tree(train: TrainRows) -> Model:
-    """One tree that tries every feature at every node."""
-    return fit_forest(train, tree_count=1, tried=train.feature_count)
+def fit_decision_tree(train: TrainRows, depth: int | None = 30) -> ForestModel:
+    """One tree that tries, at every node, every threshold between two of its values of any feature."""
+    return fit_forest(train, tree_count=1, tried=train.feature_count, depth=depth, exact=True)
 
 
 def fit_random_forest(train: TrainRows, tree_count: int = 100) -> Model:
@@ -152,101 +164,117 @@ def fit_extra_trees(train: TrainRows, tree_count: int = 100) -> Model:
 
 
 def fit_forest(
-    train: TrainRows, tree_count: int, tried: int | None = None, bootstrap: bool = False, depth: int = 30
+    train: TrainRows,
+    tree_count: int,
+    tried: int | None = None,
+    bootstrap: bool = False,
+    depth: int | None = 30,
+    exact: bool = False,
 ) -> ForestModel:
-    """Grow trees by Gini impurity, trying ``tried`` features per node, by default the square root."""
-    spark = train.rows.sparkSession
-    tried = tried or math.isqrt(train.feature_count)
-    rows_per_core = train.row_count * tree_count // spark.sparkContext.defaultParallelism
-    task_rows = min(setting(spark, MAX_GROUP_ROWS), max(rows_per_core, _MIN_SUBTREE_ROWS))
-    nodes_per_tree = 1 + _NODES_PER_TASK * (train.row_count // task_rows)
-    cuts = fit_cuts(train)
+    """Grow trees by Gini impurity, trying ``tried`` features per node, by default the square root.
+
+    A node looks between its own values if the trees are ``exact``, and otherwise only if its rows share all bins.
+    """
+    spark, binned, row_count = train.rows.sparkSession, train.binned(), train.row_count
+    rows, has_values = (binned.rows, True) if exact else binned.coarse_rows()
+    levels = sys.maxsize if depth is None else depth
+    growth = Growth(tried or math.isqrt(train.feature_count), tuple(sorted({exact, has_values})), levels, bootstrap)
+
+    cores, most_nodes = spark.sparkContext.defaultParallelism, setting(spark, MAX_BROADCAST_NODES)
+    home_rows = min(block_rows(spark, train.feature_count), max(row_count * tree_count // cores, _MIN_HOME_ROWS))
+    leaf_rows = home_rows
+    if tree_count > 1 and row_count > home_rows:
+        affordable = _NODES_PER_LEAF * row_count // most_nodes
+        leaf_rows = min(home_rows, max(home_rows // _NODES_PER_HOME, _MIN_NODE_ROWS, affordable))
+    wave_trees = max(most_nodes // (1 + _NODES_PER_LEAF * (row_count // leaf_rows)), 1)
 
     gains = np.zeros((tree_count, train.feature_count))
-    branches, subtrees, waves = [], [], [(0, 0)]
-    for wave, part in enumerate(row_ranges(tree_count, max(setting(spark, MAX_BROADCAST_NODES) // nodes_per_tree, 1))):
-        trees = np.arange(tree_count)[part]
-        crown, final = grow_crown(train, cuts, trees, tried, bootstrap, depth, task_rows)
-        for some in row_ranges(len(trees), len(trees) if train.row_count <= task_rows else _TREES_PER_SHUFFLE):
-            grown = _grow_subtrees(train, cuts, crown, some, final, tried, bootstrap, depth)
-            subtrees.append(materialise(grown.withColumn("wave", F.lit(wave)), "subtrees"))
+    crowns, subtrees, waves = [], [], [(0, 0)]
+    for number, trees in enumerate(np.split(np.arange(tree_count), range(wave_trees, tree_count, wave_trees))):
+        with scratch_tables(spark, "crown") as store:
+            crown, index = grow_crown(train, rows, trees, growth, leaf_rows, store)
+            homes = _assign_homes(crown, home_rows, cores)
+            grown = union_all(_finish_leaves(crown, index, homes, growth)).withColumn("wave", F.lit(number))
+            subtrees.append(materialise(grown, "subtrees"))
         splits = crown.feature != LEAF
         np.add.at(gains, (crown.tree[splits], crown.feature[splits]), crown.gain[splits])
-        branches.append(np.array(crown.branches))
+        crowns.append(np.array([*crown.branches, homes]))
         waves.append((trees[-1] + 1, waves[-1][1] + len(splits)))
-    return ForestModel(train.labels, cuts, np.hstack(branches), np.array(waves), gains, union_all(subtrees))
+    return ForestModel(train.labels, binned.cuts, np.hstack(crowns), np.array(waves), gains, union_all(subtrees))
+
+
+def _assign_homes(crown: Crown, home_rows: int, cores: int) -> np.ndarray:
+    """The home of each leaf, those of final leaves last. Leaves that one class leads tend to share their rows."""
+    homes = np.full(len(crown.left), -1, np.int32)
+    growing = np.flatnonzero((crown.feature == LEAF) & ~crown.is_final)
+    if crown.depth.any():
+        growing = growing[crown.leader[growing].argsort(kind="stable")]
+        homes[growing] = (crown.weight[growing].cumsum() - 1) // home_rows
+    else:
+        homes[growing] = growing % cores
+    homes[crown.is_final] = homes.max() + 1 + np.arange(crown.is_final.sum()) // home_rows
+    return homes
+
+
+def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Growth) -> Iterator[DataFrame]:
+    """The subtrees below the crown: grown in the homes, or for a final leaf just its class weights."""
+    spark, growing = index.rows.sparkSession, np.where(crown.is_final, -1, homes)
+    shared = broadcast_checked(spark, (index.cuts, crown.tree, crown.depth, crown.key, homes), "The crown's leaves")
+
+    def grow(visitors: pa.Table) -> pa.Table:
+        cuts, trees, depths, keys, home_of = shared()
+        block, (vectors, roots), grown = Block.of(visitors, cuts), _visits_of(visitors), []
+        order = roots.argsort(kind="stable")
+        for own in np.split(order, run_starts(roots[order]))[1:]:
+            root, members = roots[own[0]], vectors[own]
+            members = members.repeat(growth.weights(block.ids[members], trees[root]))
+            below = growth._replace(depth=growth.depth - int(depths[root]))
+            subtree, gains = grow_subtree(block, cuts, members, below, keys[root])
+            grown.append((*np.int32([trees[root], root, home_of[root], _luggage(subtree, cuts, below)]), gains, *subtree))
+        names = ["tree", "root", "home", "luggage", "gains", *Subtree._fields]
+        return pa.table([pa.array(column) for column in zip(*grown)], names)
+
+    def home_of(roots: pa.Array) -> pa.Array:
+        return pa.array(shared()[-1][roots.to_numpy()])
+
+    if tasks := int(growing.max()) + 1:
+        visitors = index.visits(growing, np.full(tasks, VALUES), growth)
+        # The rows are small for the work that they cause, so deal them out evenly instead of by size.
+        tasks = min(tasks, max(spark.sparkContext.defaultParallelism, tasks // 16))
+        yield visitors.repartitionById(tasks, F.col("home")).groupBy("home").applyInArrow(grow, _SUBTREE_SCHEMA)
+    if crown.is_final.any():
+        listed = F.sort_array(F.collect_list(F.struct("class_no", "weight"))).alias("classes")
+        leaves = index.class_weights(crown.is_final, growth).groupBy("root").agg(listed)
+        yield leaves.withColumn("home", F.arrow_udf(home_of, "int")("root")).selectExpr(
+            "root",
+            "home",
+            f"{NOTHING} AS luggage",
+            f"array({LEAF}) AS feature",
+            "array(0D) AS threshold",
+            f"array({LEAF}) AS left",
+            "array_repeat(0, size(classes)) AS leaf",
+            "classes.class_no",
+            "classes.weight",
+        )
 
 
-def _grow_subtrees(
-    train: TrainRows,
-    cuts: np.ndarray,
-    crown: Crown,
-    some: slice,
-    final: list[int],
-    tried: int,
-    bootstrap: bool,
-    depth: int,
-) -> DataFrame:
-    """The subtree below each leaf of ``some`` trees of ``crown``. The leaves ``final`` only get their shares."""
-    spark = train.rows.sparkSession
-    tree_count, node_count = int(np.sum(crown.depth == 0)), len(crown.depth)
-    routed_rows = train.row_count * len(range(tree_count)[some])
-    tasks = max(spark.sparkContext.defaultParallelism, routed_rows // _PARTITION_ROWS)
-    # Trees that are still unsplit have the same rows, so one copy per task serves all of its trees.
-    stride = min(tasks, tree_count) if node_count == tree_count and not final else node_count
-    levels_left = depth - crown.depth
-    levels_left[final] = 0
-    shared = broadcast_checked(spark, (crown.tree.astype(np.int32), crown.key, levels_left), "The top of the forest")
-
-    def grow(rows: pa.Table) -> pa.Table:
-        trees, keys, levels = shared()
-        is_summed = "weights" in rows.column_names
-        bins, classes, given = unpack(rows, "classes", "weights" if is_summed else "row_ids")
-        grown = []
-        for root in np.arange(rows["root"][0].as_py(), node_count, stride, dtype=np.int32):
-            weights = given if is_summed else row_weights(given, trees[root], bootstrap)
-            subtree, gains = grow_subtree(bins, classes, weights, levels[root], tried, keys[root])
-            arrays = subtree._replace(share=np.rint(subtree.share / _SHARE_UNIT) * _SHARE_UNIT)._asdict()
-            lists = {name: to_lists(array[None]) for name, array in {**arrays, "gains": gains}.items()}
-            grown.append(pa.table({"tree": trees[[root]], "root": root[None], **lists}))
-        return pa.concat_tables(grown)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for root, ids, classes in zip(batch["root"].to_numpy(), batch["row_ids"], batch["classes"]):
-                weights = row_weights(ids.values.to_numpy(), shared()[0][root], bootstrap)
-                yield pa.record_batch({"root": root.repeat(len(ids)), "class_no": classes.values, "weight": weights})
-
-    routed = Router(cuts, crown.branches, min(stride, tree_count)).route(train.rows, some)
-    # Packed rows are small for the work they cause, so deal them out evenly instead of by size.
-    if not final:
-        return routed.repartitionById(tasks, F.col("root")).groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA)
-    roots = local_table(spark, zip(final), "root int")
-    # One heavy row per class is all that a leaf too large to gather needs.
-    totals = (
-        routed.drop("bins")
-        .join(roots, "root", "left_semi")
-        .mapInArrow(weigh, "root int, class_no int, weight bigint")
-        .groupBy("root", F.array("class_no").alias("classes"))
-        .agg(F.array(F.sum("weight")).alias("weights"), F.lit(b"\0").alias("bins"))
-    )
-    others = routed.join(roots, "root", "left_anti").repartitionById(tasks, F.col("root"))
-    return union_all(part.groupBy("root").applyInArrow(grow, _SUBTREE_SCHEMA) for part in (others, totals))
-
-
-def _read_subtrees(table: pa.Table) -> dict[tuple[int, int], Subtree]:
-    columns = [table[name] for name in Subtree._fields]
-    return {
-        place: Subtree(*(column[position].values.to_numpy() for column in columns))
-        for position, place in enumerate(zip(table["wave"].to_pylist(), table["root"].to_pylist()))
-    }
-
-
-def _leaf_votes(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
+def _luggage(subtree: Subtree, cuts: np.ndarray, growth: Growth) -> int:
+    """Bins are enough to descend a subtree, unless one of its thresholds lies inside a bin."""
+    splits = np.flatnonzero(subtree.feature != LEAF) if any(growth.resolutions) else ()
+    return BINS if all(subtree.threshold[node] in cuts[subtree.feature[node]] for node in splits) else VALUES
+
+
+def _visits_of(visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    roots = visitors["roots"].combine_chunks()
+    return pc.list_parent_indices(roots).to_numpy(), roots.flatten().to_numpy()
+
+
+def _leaf_votes(visitors: pa.Table, subtrees: pa.Table, cuts: np.ndarray) -> pa.Table:
     ids, class_no, share = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0)
     if visitors.num_rows and subtrees.num_rows:
-        (subtree,) = _read_subtrees(subtrees).values()
-        bins, ids = unpack(visitors, "row_ids")
-        vector, class_no, share = subtree.leaf_shares(bins, np.arange(len(ids)))
-        ids = ids[vector]
+        (below, firsts), (vectors, roots) = Subtree.side_by_side(subtrees), _visits_of(visitors)
+        places = pc.index_in(roots, subtrees["root"].combine_chunks()).fill_null(-1).to_numpy()
+        values = np.empty((0, 0)) if visitors["bins"].null_count else Block.of(visitors, cuts).values
+        vector, class_no, share = below.voter()(values, vectors[places >= 0], firsts[places[places >= 0]])
+        ids = visitors["row_id"].to_numpy()[vector]
     return pa.table({"row_id": ids, "class_no": class_no, "share": share})

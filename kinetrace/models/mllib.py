@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from kinetrace.models.base import SEED, LinearModel, Model, TrainRows, softmax
+from kinetrace.models.moments import feature_vector
+from kinetrace.operators.matrices import Matrix
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class NetworkModel(LinearModel):
     hidden_weights: np.ndarray
     hidden_intercepts: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         hidden = (1 + np.tanh((features @ self.hidden_weights + self.hidden_intercepts) / 2)) / 2
         return softmax(hidden @ self.weights + self.intercepts)
 
@@ -53,4 +54,4 @@ def fit_neural_network(train: TrainRows, units: int = 100, iterations: int = 200
 
 def as_vectors(train: TrainRows) -> DataFrame:
     """The training rows as MLlib takes them."""
-    return train.for_many_passes.select("class_no", array_to_vector("features").alias("features"))
+    return train.for_many_passes(train.rows).select("class_no", feature_vector(train.rows).alias("features"))

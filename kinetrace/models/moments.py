@@ -7,14 +7,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from kinetrace.operators.frames import collect_bounded
-from kinetrace.operators.matrices import to_lists, to_matrix
-from kinetrace.session import broadcast_checked, check_size
+from kinetrace.operators.matrices import is_sparse, to_lists, to_matrix
+from kinetrace.session import MAX_BROADCAST_BYTES, broadcast_checked, check_size, setting
 
 MAX_LABELS = 10_000
 
+_USUAL_LABELS = 1000
+
 
 @dataclass(frozen=True)
 class LabelMoments:
@@ -37,18 +39,32 @@ class LabelMoments:
         return self.priors @ (self.variances + (offsets - self.priors @ offsets) ** 2)
 
 
+def feature_vector(rows: DataFrame) -> Column:
+    """The column ``features`` as MLlib takes it."""
+    return F.col("features") if is_sparse(rows) else array_to_vector("features")
+
+
 def label_moments(rows: DataFrame, label: str = "label", most_labels: int = MAX_LABELS) -> LabelMoments:
-    """The moments of ``features`` for each value of the integer column ``label``."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
-    per_label = rows.groupBy(label).agg(summary.alias("summary")).select(label, "summary.*")
-    found = sorted(collect_bounded(per_label, most_labels, "labels"), key=lambda row: row[0])
-    counts = np.array([row["count"] for row in found], dtype=np.int64)
-    return LabelMoments(
-        labels=np.array([row[0] for row in found], dtype=np.int64),
-        counts=counts,
-        means=np.array([row.mean.toArray() for row in found]),
-        variances=np.array([row.variance.toArray() * (n - 1) / n for row, n in zip(found, counts)]),
-    )
+    """The moments of ``features`` for each value of the integer column ``label``.
+
+    The first attempt fetches only what is sure to fit. Anything larger is measured before it moves.
+    """
+    spark, summary = rows.sparkSession, Summarizer.metrics("count", "mean", "variance").summary(feature_vector(rows))
+    both = F.concat(vector_to_array("summary.mean"), vector_to_array("summary.variance")).alias("both")
+    per_label = rows.groupBy(label).agg(summary.alias("summary")).select(label, "summary.count", both)
+    few = min(most_labels, _USUAL_LABELS)
+    is_narrow = F.size("both") <= setting(spark, MAX_BROADCAST_BYTES) // (8 * few)
+    found = per_label.withColumn("both", F.when(is_narrow, F.col("both"))).limit(few + 1).toArrow()
+    if len(found) > few or found["both"].null_count:
+        count, numbers = per_label.agg(F.count("*"), F.sum(F.size("both"))).first()
+        if count > most_labels:
+            raise ValueError(f"More than {most_labels} labels")
+        check_size(spark, 8 * numbers, "The labels' moments")
+        found = per_label.toArrow()
+    labels, counts, both = found.sort_by(label).columns
+    (means, variances), counts = np.hsplit(to_matrix(both), 2), counts.to_numpy()
+    variances = variances * (counts[:, None] - 1) / counts[:, None]
+    return LabelMoments(labels.to_numpy().astype(np.int64), counts, means.copy(), variances)
 
 
 def mean_vectors(rows: DataFrame) -> DataFrame:

@@ -1,39 +1,47 @@
 """Nearest-neighbour search between two large tables, and the classifier that votes on its result.
 
 Training rows are stored by the nearest of a bounded number of centres (Lu, Shen, Chen and Ooi, 2012).
-For an approximate search, a row visits its few nearest cells. For an exact search it stays in one
-block while the cells stream past, and skips what lies too far from a centre, or too near, to beat
-its best so far. A comparison yields just the best ``k`` rows, never all pairs.
+For an approximate search, a probe visits its few nearest cells. For an exact search, its own cell first
+bounds how far its neighbours can be, which rules out the cells beyond that reach before anything is
+shuffled. Probes of neighbouring cells form a block. A cell that many probes of a block need is sent to the
+block; where only a few need it, they go to the cell. A comparison yields the best ``k`` rows, never all pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
 from kinetrace.models.base import SEED, Model, TrainRows
 from kinetrace.models.moments import label_moments
+from kinetrace.models.shortlists import MATCH_SCHEMA, ROUNDING, Shortlists, squared_distances, squared_lengths
 from kinetrace.operators.cogroup import cogroup_in_chunks
-from kinetrace.operators.frames import union_all
-from kinetrace.operators.matrices import map_matrix, row_ranges, to_matrix
+from kinetrace.operators.frames import lookup_side, union_all
+from kinetrace.operators.matrices import (
+    Matrix,
+    dense,
+    map_matrix,
+    pack_rows,
+    row_ranges,
+    rows_at_once,
+    run_starts,
+    to_matrix,
+    to_rows,
+    unpack_rows,
+)
 from kinetrace.session import MAX_GROUP_ROWS, broadcast_checked, setting
-from kinetrace.sources.storage import materialise
+from kinetrace.sources.storage import materialise, scratch_tables
 
 _MAX_CELLS = 4096
 _CENTRE_REFINEMENTS = 2
 _MIN_CHUNK_ROWS = 1024
 _TRIAL_ROWS = 500
-_PAIRS_AT_ONCE = 1 << 18
-
-# Distances from matrix products are trusted to this share of the squared lengths involved.
-_ROUNDING = 1e-12
-
-_MATCH_SCHEMA = "row_id bigint, neighbour_id bigint, class_no int, cell int, distance double"
 
 
 @dataclass(frozen=True)
@@ -41,7 +49,8 @@ class NeighboursModel(Model):
     """Votes of the ``k`` nearest training rows by Euclidean distance, the lower id on ties.
 
     Attributes:
-        centres: The centre of each cell.
+        centres: The centre of each cell. Cells with close numbers lie close together.
+        radii: How far each cell's rows lie from its centre at most.
         sizes: The training rows in each cell.
         shards: Into how many tasks' worth of rows each cell is divided.
         members: The training rows with their ``cell``, ``shard`` and ``radius`` from the centre.
@@ -49,6 +58,7 @@ class NeighboursModel(Model):
 
     k: int
     centres: np.ndarray
+    radii: np.ndarray
     sizes: np.ndarray
     shards: np.ndarray
     members: DataFrame
@@ -61,31 +71,29 @@ class NeighboursModel(Model):
 
     def nearest(self, rows: DataFrame) -> DataFrame:
         """The exact neighbours: ``row_id``, ``place``, ``neighbour_id``, ``class_no``, ``distance``."""
-        spark, k, probes = rows.sparkSession, int(self.k), rows.count()
-        to_use_all_cores = min(spark.sparkContext.defaultParallelism, probes // _MIN_CHUNK_ROWS)
-        blocks = max(math.ceil(probes / setting(spark, MAX_GROUP_ROWS)), to_use_all_cores, 1)
-        guests = rows.selectExpr("row_id", "features", f"int(pmod(xxhash64(row_id), {blocks})) AS block")
-        hosts = self.members.selectExpr("* EXCEPT (shard)", f"explode(sequence(0, {blocks - 1})) AS block")
-        centres = broadcast_checked(spark, self.centres, "The centres")
-        return (
-            union_all([guests, hosts])
-            .repartitionById(blocks, F.col("block"))
-            .sortWithinPartitions(F.asc_nulls_first("cell"), "radius")
-            .mapInArrow(lambda batches: _sweep(batches, centres(), k), f"{_MATCH_SCHEMA}, place int")
-        )
+        if len(self.centres) == 1:
+            return self._keep_nearest(self._visit(rows.selectExpr("row_id", "features", "array(0) AS cells")))
+        with scratch_tables(rows.sparkSession, "neighbour-search") as store:
+            probes = self._in_blocks(store(self._with_needed_cells(rows)))
+            routes = store(self._cells_worth_sending(probes))
+            probes = probes.join(lookup_side(routes.select("block", "sent"), "sent-cells"), "block")
+            unserved = F.arrow_udf(_unserved_cells, "array<int>")("needed", "sent")
+            strays = store(probes.select("row_id", "features", unserved.alias("cells")).where("size(cells) > 0"))
+            matches = self._sweep(probes, routes).union(self._visit(strays))
+            return materialise(self._keep_nearest(matches), "neighbours")
 
     def nearest_within(self, rows: DataFrame, cell_count: Column) -> DataFrame:
         """Neighbours among each row's ``cell_count`` nearest cells, and more if those hold too few."""
         centres, sizes, k = self.centres, self.sizes, int(self.k)
 
         def nearest_cells(features: pa.Array, wanted: pa.Array) -> pa.Array:
-            order = squared_distances(to_matrix(features), centres).argsort(axis=1)
+            order = squared_distances(to_rows(features), centres).argsort(axis=1)
             too_few = sizes[order].cumsum(axis=1) - sizes[order] < k
             return _chosen(order, too_few | (np.arange(len(centres)) < wanted.to_numpy()[:, None]))
 
         cells = F.arrow_udf(nearest_cells, "array<int>")("features", cell_count)
         visits = rows.select("row_id", "features", cells.alias("cells"))
-        return self._search(materialise(visits, "neighbour-visits"))
+        return self._keep_nearest(self._visit(materialise(visits, "neighbour-visits")))
 
     def cells_for_recall(self, rows: DataFrame, recall: float) -> int:
         """How many nearest cells ``rows`` must visit to find the share ``recall`` of their neighbours.
@@ -98,66 +106,129 @@ class NeighboursModel(Model):
             return 1
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lists = Shortlists(trial, k)
             for batch in batches:
-                yield from _best_matches(trial, pa.Table.from_batches([batch]), k).to_batches()
+                lists.meet(pa.Table.from_batches([batch]))
+            yield from lists.matches().to_batches()
 
-        found = self._keep_nearest(self.members.mapInArrow(match, _MATCH_SCHEMA)).toArrow()
+        found = self._keep_nearest(self.members.mapInArrow(match, MATCH_SCHEMA)).toArrow()
         order = squared_distances(to_matrix(trial["features"]), self.centres).argsort(axis=1)
         places = order.argsort(axis=1)[np.searchsorted(trial["row_id"], found["row_id"]), found["cell"]]
         return int(np.quantile(places, recall, method="higher")) + 1
 
-    def _search(self, visits: DataFrame) -> DataFrame:
+    def _with_needed_cells(self, rows: DataFrame) -> DataFrame:
+        """Each probe with its ``cell``, and a bit for every cell ``needed`` because it may hold a neighbour."""
+        spark, k = rows.sparkSession, int(self.k)
+        shared = broadcast_checked(spark, (self.centres, self.radii, self.sizes > 0), "The centres")
+        hosts = self.members.where("shard = 0")
+        sizes = dict(hosts.groupBy("cell").count().collect())
+        usable = sorted(cell for cell, size in sizes.items() if size >= k) or [0]
+        cell = F.expr(sql_text.array(usable))[_home_cell(spark, self.centres[usable])[0].cast("int")]
+        probes = rows.select("row_id", "features", cell.alias("cell"))
+
+        def bound(guests: pa.Table, members: pa.Table) -> pa.Table:
+            vectors, reach = to_rows(guests["features"]), Shortlists(guests, k).meet(members).reach
+            parts = row_ranges(len(guests), rows_at_once(len(shared()[0])))
+            needed = [pack_rows(np.packbits(_may_hold(vectors[own], reach[own], *shared()), axis=1)) for own in parts]
+            return guests.append_column("needed", pa.chunked_array(needed, pa.binary()))
+
+        schema = probes.withColumn("needed", F.lit(b"")).schema.toNullable()
+        return cogroup_in_chunks(probes, hosts, ["cell"], setting(spark, MAX_GROUP_ROWS), bound, schema)
+
+    def _in_blocks(self, probes: DataFrame) -> DataFrame:
+        """Line the probes up by cell, and cut the line into equal ``block``s. A crowded cell spans several."""
+        spark, counts = probes.sparkSession, np.zeros(len(self.centres), np.int64)
+        for cell, count in probes.groupBy("cell").count().collect():
+            counts[cell] = count
+        per_core = max(counts.sum() // spark.sparkContext.defaultParallelism + 1, _MIN_CHUNK_ROWS)
+        firsts, sizes = (sql_text.array(own, "bigint") for own in (counts.cumsum() - counts, counts))
+        place = f"{firsts}[cell] + pmod(xxhash64(row_id), {sizes}[cell])"
+        block = F.expr(f"int(({place}) div {min(setting(spark, MAX_GROUP_ROWS), per_core)})")
+        return probes.withColumn("block", block).drop("cell")
+
+    def _cells_worth_sending(self, probes: DataFrame) -> DataFrame:
+        """Per ``block``, the ``cells`` that are smaller than the visits that they spare, also as the bits ``sent``."""
+        sizes, shards = self.sizes, self.shards
+
+        def choose(block: pa.Table) -> pa.Table:
+            packed, parts = unpack_rows(block["needed"], np.uint8), row_ranges(len(block), rows_at_once(len(sizes)))
+            demand = sum(np.unpackbits(packed[part], axis=1, count=len(sizes)).sum(axis=0) for part in parts)
+            is_sent = (demand * shards > sizes)[None]
+            cells = _chosen(np.arange(len(sizes))[None], is_sent)
+            return pa.table({"block": block["block"][:1], "cells": cells, "sent": pack_rows(np.packbits(is_sent, 1))})
+
+        blocks = probes.select("block", "needed").groupBy("block")
+        return blocks.applyInArrow(choose, "block int, cells array<int>, sent binary")
+
+    def _sweep(self, probes: DataFrame, routes: DataFrame) -> DataFrame:
+        """Hold one block's probes, which come first and have no cell, while the cells that it is sent pass by."""
+        k = int(self.k)
+        by_cell = routes.select("block", F.explode("cells").alias("cell")).groupBy("cell")
+        receivers = lookup_side(by_cell.agg(F.collect_list("block").alias("block")), "receiving-blocks")
+        hosts = self.members.drop("shard", "radius").join(receivers, "cell").withColumn("block", F.explode("block"))
+        guests = probes.selectExpr("block", "-1 AS cell", "row_id", "features", "needed")
+
+        def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(_runs_by_cell(batches), lambda run: run[0]):
+                arrived, lists = [], None
+                for _, cell, run in runs:
+                    if cell < 0:
+                        arrived.append(run)
+                        continue
+                    if lists is None:
+                        held = pa.concat_tables(arrived)
+                        lists, needed = Shortlists(held, k), unpack_rows(held["needed"], np.uint8)
+                    lists.meet(run, np.flatnonzero(needed[:, cell >> 3] & 128 >> (cell & 7)))
+                if lists is not None:
+                    yield from lists.matches().to_batches()
+
+        blocks = max(routes.count(), 1)
+        tasks = min(blocks, max(probes.sparkSession.sparkContext.defaultParallelism, blocks // 4))
+        dealt = union_all([guests, hosts]).repartitionById(tasks, F.col("block"))
+        return dealt.sortWithinPartitions("block", "cell").mapInArrow(sweep, MATCH_SCHEMA)
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        """Each probe's best matches in each shard of its ``cells``."""
         k = int(self.k)
         visitors = visits.selectExpr("row_id", "features", "explode(cells) AS cell").selectExpr(
             "*", f"explode(sequence(0, {sql_text.array(self.shards)}[cell] - 1)) AS shard"
         )
         # A chunk as large as a shard keeps the copies of members below the copies of visitors.
-        chunk_rows = max(_MIN_CHUNK_ROWS, int(self.sizes.sum() // self.shards.sum()) // 8)
-        matches = cogroup_in_chunks(
+        tasks = max(self.shards.sum(), visits.sparkSession.sparkContext.defaultParallelism)
+        chunk_rows = max(_MIN_CHUNK_ROWS, int(self.sizes.sum() // tasks))
+        return cogroup_in_chunks(
             visitors,
             self.members,
             ["cell", "shard"],
             chunk_rows,
-            lambda guests, members: _best_matches(guests, members, k),
-            _MATCH_SCHEMA,
+            lambda guests, members: Shortlists(guests, k).meet(members).matches(),
+            MATCH_SCHEMA,
         )
-        return self._keep_nearest(matches)
 
     def _keep_nearest(self, matches: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_id"))
         return matches.withColumn("place", place).where(F.col("place") <= int(self.k))
 
 
-def fit_nearest_neighbours(train: TrainRows, k: int = 5, cell_rows: int = 16_384) -> NeighboursModel:
+def fit_nearest_neighbours(train: TrainRows, k: int = 5, cell_rows: int = 8192) -> NeighboursModel:
     """Store the training rows in cells of about ``cell_rows`` rows."""
     # Of equal vectors only the k lowest ids can ever be neighbours, however many copies there are.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
     rows = train.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
-    centres = _fit_centres(train, min(math.ceil(train.row_count / cell_rows), _MAX_CELLS))
+    most_cells = min(_MAX_CELLS, rows_at_once(train.feature_count))
+    centres = _in_spatial_order(_fit_centres(train, min(math.ceil(train.row_count / cell_rows), most_cells)))
     placed = materialise(
-        rows.withColumn("home", _home_cell(centres)).selectExpr(
+        rows.withColumn("home", _home_cell(rows.sparkSession, centres)).selectExpr(
             "row_id AS neighbour_id", "class_no", "features", "int(home[0]) AS cell", "home[1] AS radius"
         ),
         "neighbour-cells",
     )
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        sizes[cell] = size
+    sizes, radii = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
+    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
+        sizes[cell], radii[cell] = size, radius
     shards = np.maximum(-(-sizes // setting(rows.sparkSession, MAX_GROUP_ROWS)), 1)
     shard = f"int(pmod(xxhash64(neighbour_id), {sql_text.array(shards)}[cell])) AS shard"
-    return NeighboursModel(train.labels, k, centres, sizes, shards, placed.selectExpr("*", shard))
-
-
-def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances from a matrix product, so only exact up to rounding."""
-    squares = (-2 * vectors) @ others.T
-    squares += _squared_lengths(others)
-    squares += _squared_lengths(vectors)[:, None]
-    return np.maximum(squares, 0, out=squares)
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return NeighboursModel(train.labels, k, centres, radii, sizes, shards, placed.selectExpr("*", shard))
 
 
 def _pseudo_random_rows(rows: DataFrame, count: int) -> pa.Table:
@@ -171,69 +242,60 @@ def _fit_centres(train: TrainRows, count: int) -> np.ndarray:
         return (train.moments.priors @ train.moments.means)[None]
     centres = np.unique(to_matrix(_pseudo_random_rows(train.rows, count)["features"]), axis=0)
     for _ in range(_CENTRE_REFINEMENTS):
-        homes = train.rows.withColumn("cell", _home_cell(centres)[0].cast("int"))
+        homes = train.rows.withColumn("cell", _home_cell(train.rows.sparkSession, centres)[0].cast("int"))
         centres = label_moments(homes, "cell").means
     return centres
 
 
-def _home_cell(centres: np.ndarray) -> Column:
+def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
+    """The leaves of a k-d tree from left to right, so that any run of centres lies close together."""
+    if len(centres) < 3:
+        return centres
+    halves = np.array_split(centres[centres[:, centres.var(axis=0).argmax()].argsort()], 2)
+    return np.vstack([_in_spatial_order(half) for half in halves])
+
+
+def _home_cell(spark: SparkSession, centres: np.ndarray) -> Column:
     """The nearest centre to ``features`` and the distance to it, as a pair."""
+    shared = broadcast_checked(spark, centres, "The centres")
 
-    def locate(vectors: np.ndarray) -> np.ndarray:
-        cells = squared_distances(vectors, centres).argmin(axis=1)
-        return np.column_stack([cells, np.linalg.norm(vectors - centres[cells], axis=1)])
+    def locate(vectors: Matrix) -> np.ndarray:
+        parts = row_ranges(len(vectors), rows_at_once(len(shared())))
+        cells = np.concatenate([squared_distances(vectors[part], shared()).argmin(axis=1) for part in parts])
+        return np.column_stack([cells, np.linalg.norm(dense(vectors) - shared()[cells], axis=1)])
 
     return map_matrix(locate, "features")
 
 
+def _may_hold(
+    vectors: Matrix, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray, is_filled: np.ndarray
+) -> np.ndarray:
+    """Whether each cell may have a row within ``reach`` of each vector.
+
+    A cell's rows lie within its radius, and beyond the plane midway between its centre and any other.
+    """
+    squares, reach = squared_distances(vectors, centres), reach[:, None]
+    slack = 16 * ROUNDING * (squared_lengths(vectors) + squared_lengths(centres).max() + radii.max() ** 2)
+    homes, home_of = np.unique(squares.argmin(axis=1), return_inverse=True)
+    apart = np.sqrt(squared_distances(centres[homes], centres)[home_of] + slack)
+    crosses_plane = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * apart + slack
+    return is_filled & crosses_plane & (squares <= np.square(reach + radii) + slack)
+
+
+def _unserved_cells(needed: pa.Array, sent: pa.Array) -> pa.Array:
+    is_left = np.unpackbits(unpack_rows(needed, np.uint8) & ~unpack_rows(sent, np.uint8), axis=1).view(bool)
+    return _chosen(np.broadcast_to(np.arange(is_left.shape[1]), is_left.shape), is_left)
+
+
 def _chosen(cells: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
     offsets = np.append(0, is_chosen.sum(axis=1).cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, cells[is_chosen].astype(np.int32))
 
 
-def _sweep(batches: Iterator[pa.RecordBatch], centres: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    """Hold a block's guests, which come first and have no cell, and keep their best ``k`` as the members pass."""
-    arrived, guests, best = [], None, []
+def _runs_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+    """Sorted rows in runs of one block and one cell."""
     for batch in batches:
-        guest_count = batch["cell"].null_count
-        if guest_count:
-            arrived.append(batch[:guest_count].select(["row_id", "features"]))
-        members = pa.Table.from_batches([batch[guest_count:]])
-        if not arrived or not len(members):
-            continue
-        if guests is None:
-            guests = pa.Table.from_batches(arrived).sort_by("row_id").combine_chunks()
-            vectors, reach = to_matrix(guests["features"]), np.full(len(guests), np.inf)
-        for cell in np.unique(members["cell"]):
-            ring = members.filter(members["cell"].to_numpy() == cell)
-            radii, apart = ring["radius"].to_numpy(), np.linalg.norm(vectors - centres[cell], axis=1)
-            least = np.maximum(apart - radii.max(), radii.min() - apart) - _ROUNDING * (apart + radii.max())
-            found = pa.concat_tables([*best, _best_matches(guests.filter(least <= reach), ring, k)])
-            found = found.sort_by([(name, "ascending") for name in ("row_id", "distance", "neighbour_id")])
-            owners = np.searchsorted(guests["row_id"], found["row_id"])
-            places = np.arange(1, len(found) + 1) - owners.searchsorted(owners)
-            reach[owners[places == k]] = found["distance"].to_numpy()[places == k]
-            best, places = [found.filter(places <= k)], places[places <= k]
-    for table in best:
-        yield from table.append_column("place", [places.astype(np.int32)]).to_batches()
-
-
-def _best_matches(guests: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each guest's ``k`` nearest members. Products shortlist them; exact differences rank them."""
-    members = members.sort_by("neighbour_id")
-    vectors, others = to_matrix(guests["features"]), to_matrix(members["features"])
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(others):
-        lengths, kth = _squared_lengths(others), min(k, len(others)) - 1
-        for part in row_ranges(len(vectors), max(16, _PAIRS_AT_ONCE // len(others))):
-            some = vectors[part]
-            rough = (-2 * some) @ others.T + lengths
-            bound = np.partition(rough, kth)[:, kth] + _ROUNDING * (_squared_lengths(some) + lengths.max())
-            guest, member = np.divmod(np.flatnonzero(rough <= bound[:, None]), len(others))
-            distance = np.linalg.norm(some[guest] - others[member], axis=1)
-            ranked = np.lexsort((member, distance, guest))
-            best = ranked[np.arange(len(guest)) - np.searchsorted(guest, guest) < k]
-            found.append((guest[best] + part.start, member[best], distance[best]))
-    guest, member, distance = map(np.concatenate, zip(*found))
-    matched = members.select(["neighbour_id", "class_no", "cell"]).take(member)
-    return matched.add_column(0, "row_id", guests["row_id"].take(guest)).append_column("distance", [distance])
+        blocks, cells = batch["block"].to_numpy().astype(np.int64), batch["cell"].to_numpy()
+        starts = run_starts((blocks << 32) + cells).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield int(blocks[start]), int(cells[start]), pa.Table.from_batches([batch[start:end]])

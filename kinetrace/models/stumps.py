@@ -4,18 +4,33 @@ Each stump costs one pass that sums a weighted histogram. Row weights are not st
 from the stumps so far, so there is no growing lineage to cut.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from kinetrace.models.base import Model, TrainRows, shares, softmax
-from kinetrace.models.binning import best_gini_split, fit_cuts, to_bins
-from kinetrace.models.blocks import Blocks
+from kinetrace.models.binning import to_bins
+from kinetrace.models.blocks import Blocks, parts_of
+from kinetrace.models.value_counts import MAX_BINS
+from kinetrace.operators.matrices import Matrix
 
 _BINS = 32
+_MERGED_BINS = MAX_BINS // _BINS
 _LEAST_ERROR = 1e-10
 
 
+class Split(NamedTuple):
+    """Rows go left if their bin of feature number ``slot`` is at most ``threshold``."""
+
+    slot: int
+    threshold: int
+    gain: float
+    left: np.ndarray
+    right: np.ndarray
+
+
 @dataclass(frozen=True)
 class BoostedStumpsModel(Model):
     """Each row of ``stumps`` is a feature, a threshold bin and the classes left and right of it."""
@@ -24,7 +39,7 @@ class BoostedStumpsModel(Model):
     stumps: np.ndarray
     votes: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         totals = np.zeros((len(features), len(self.labels)))
         for chosen, vote in zip(_choices(to_bins(features, self.cuts), self.stumps), self.votes):
             totals[np.arange(len(features)), chosen] += vote
@@ -36,17 +51,22 @@ class BoostedStumpsModel(Model):
 
 def fit_boosted_stumps(train: TrainRows, stump_count: int = 50) -> Model:
     """Add stumps until there are ``stump_count``, or one is perfect or no better than chance."""
-    cuts = fit_cuts(train, _BINS)
-    class_count = len(train.labels)
+    cuts, class_count = train.binned().cuts[:, _MERGED_BINS - 1 :: _MERGED_BINS], len(train.labels)
+    parts = parts_of(train.feature_count, 8 * _BINS * class_count)
     stumps, votes = np.empty((0, 4), dtype=np.int64), np.empty(0)
     log_total = 0.0
-    with Blocks(train, lambda features, classes: (to_bins(features, cuts), classes)) as blocks:
+
+    def choose(features: slice, histogram: np.ndarray) -> Split | None:
+        split = best_gini_split(histogram)
+        return split and split._replace(slot=features.start + split.slot)
+
+    with Blocks(train, lambda bins, classes: (bins // _MERGED_BINS, classes), binned=True) as blocks:
         while len(stumps) < stump_count:
-            histogram = blocks.sum(_weighted_histogram(stumps, votes, log_total, class_count))
-            split = best_gini_split(histogram)
+            splits = blocks.decide(_weighted_histograms(stumps, votes, log_total, class_count, parts), choose, parts)
+            split = min(filter(None, splits), key=lambda own: (-own.gain, own.left.sum()), default=None)
             if split is None:
                 break
-            total = histogram[0].sum()
+            total = split.left.sum() + split.right.sum()
             error = 1 - (split.left.max() + split.right.max()) / total
             if error >= 1 - 1 / class_count - _LEAST_ERROR:
                 break
@@ -59,19 +79,44 @@ def fit_boosted_stumps(train: TrainRows, stump_count: int = 50) -> Model:
     return BoostedStumpsModel(train.labels, cuts, stumps, votes)
 
 
+def best_gini_split(histogram: np.ndarray) -> Split | None:
+    """The split that lowers the weighted Gini impurity most; None if no feature varies.
+
+    ``histogram`` holds weights by feature, bin and class. Ties go to the lightest left side and then
+    to the first feature. The threshold lies midway between the nearest bins that have rows.
+    """
+    left = histogram.cumsum(axis=1)
+    right = left[:, -1:] - left
+    left_weight, right_weight = left.sum(axis=2), right.sum(axis=2)
+    divides = (left_weight > 0) & (right_weight > 0)
+    if not divides.any():
+        return None
+    purity = np.full(divides.shape, -np.inf)
+    purity[divides] = (
+        np.square(left[divides]).sum(axis=1) / left_weight[divides]
+        + np.square(right[divides]).sum(axis=1) / right_weight[divides]
+    )
+    slot, first = np.unravel_index(np.where(purity == purity.max(), left_weight, np.inf).argmin(), purity.shape)
+    last = np.flatnonzero(left_weight[slot] == left_weight[slot, first])[-1]
+    total = left[0, -1]
+    gain = max(purity.max() - np.square(total).sum() / total.sum(), 0.0)
+    return Split(int(slot), int(first + last) // 2, gain, left[slot, first], right[slot, first])
+
+
 def _choices(bins: np.ndarray, stumps: np.ndarray) -> np.ndarray:
     """The class that each stump picks for each vector."""
     feature, threshold, left, right = stumps.T
     return np.where(bins[feature] <= threshold[:, None], left[:, None], right[:, None])
 
 
-def _weighted_histogram(stumps: np.ndarray, votes: np.ndarray, log_total: float, class_count: int):
-    """The measure of a block; dividing by the last total keeps the weights within range."""
+def _weighted_histograms(stumps: np.ndarray, votes: np.ndarray, log_total: float, class_count: int, parts: list[slice]):
+    """The measure of a block, by ranges of features; dividing by the last total keeps the weights within range."""
 
-    def measure(bins: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def measure(bins: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
         weights = np.exp(votes @ (_choices(bins, stumps) != classes) - log_total)
-        cells = (np.arange(len(bins))[:, None] * _BINS + bins) * class_count + classes
-        sums = np.bincount(cells.ravel(), np.tile(weights, len(bins)), len(bins) * _BINS * class_count)
-        return sums.reshape(len(bins), _BINS, class_count)
+        for some in (bins[part] for part in parts):
+            cells = (np.arange(len(some))[:, None] * _BINS + some) * class_count + classes
+            sums = np.bincount(cells.ravel(), np.tile(weights, len(some)), len(some) * _BINS * class_count)
+            yield sums.reshape(len(some), _BINS, class_count)
 
     return measure

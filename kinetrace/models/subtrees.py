@@ -1,174 +1,246 @@
-"""The part of a decision tree below a node whose rows fit one task."""
+"""The part of a decision tree below a node whose rows fit one task, and the rules that all parts of a tree share."""
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from kinetrace.models.base import SEED
-from kinetrace.models.binning import scramble
+from kinetrace.models.binning import Block
+from kinetrace.models.value_counts import midway
+from kinetrace.operators.matrices import joined_ranges, row_ranges, rows_at_once
 
 LEAF = -1
 
+# Splits whose mean Gini impurities are this close are tied. The feature tried first wins, then the lowest threshold.
+TIE = 1e-12
+
+# Shares are multiples of this, so that their sums are exact in whatever order the trees are added.
+_SHARE_UNIT = 2.0**-40
+# A node, a rank and a position each fit this many bits, and so all three fit one sort key.
+_BITS = 21
+# Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
+_DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+
+
+class Growth(NamedTuple):
+    """How trees are grown.
+
+    Attributes:
+        tried: How many features a node draws.
+        resolutions: The searches that a node makes until one finds a split: among the thresholds of the bins
+            (False), or between any two of its own values (True).
+        depth: The most levels of splits.
+        bootstrap: Whether each tree has its own resample of the rows.
+    """
+
+    tried: int
+    resolutions: tuple[bool, ...]
+    depth: int
+    bootstrap: bool = False
+
+    def weights(self, ids: np.ndarray, tree: int) -> np.ndarray:
+        """How often a tree uses each row. Draws come from a hash, so every pass and retry draws the same."""
+        if not self.bootstrap:
+            return np.ones(len(ids), np.int64)
+        offset = np.uint64((SEED + int(tree)) * 0x9E3779B97F4A7C15 % 2**64)
+        return np.searchsorted(_DRAW_ODDS, _scramble(ids.astype(np.uint64) + offset) / 2.0**64)
+
+    def best_splits(
+        self, search: Callable[[np.ndarray, np.ndarray, bool], np.ndarray], nodes: np.ndarray, keys: np.ndarray, width: int
+    ) -> np.ndarray:
+        """Search each node among the features that its key draws, then among all, and then more finely.
+
+        ``search`` takes nodes, a row of features for each and a resolution. It returns a row per node that
+        starts with the chosen feature, or with ``LEAF`` if it cannot split the node.
+        """
+        found, stuck = None, np.arange(len(nodes))
+        for is_exact in self.resolutions:
+            for count in sorted({self.tried, width}):
+                attempt = search(nodes[stuck], self._draw(keys[stuck], count, width), is_exact)
+                found = attempt if found is None else found
+                found[stuck] = attempt
+                stuck = stuck[attempt[:, 0] == LEAF]
+                if not len(stuck):
+                    return found
+        return found
+
+    def _draw(self, keys: np.ndarray, count: int, width: int) -> np.ndarray:
+        if self.tried == width:
+            return np.tile(np.arange(width), (len(keys), 1))
+        drawn, factors = [], _scramble(np.arange(1, width + 1, dtype=np.uint64))
+        for part in row_ranges(len(keys), rows_at_once(width)):
+            lots = keys[part, None] * factors
+            lowest = lots.argpartition(count - 1)[:, :count]
+            drawn.append(np.take_along_axis(lowest, np.take_along_axis(lots, lowest, 1).argsort(), 1))
+        return np.vstack(drawn)
+
 
 class Branches(NamedTuple):
-    """Nodes as arrays. A bin above ``threshold`` leads to node ``left + 1``, others to ``left``."""
+    """Nodes as arrays. A value above ``threshold`` leads to node ``left + 1``, others to ``left``."""
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
 
-    def descend(self, bins: np.ndarray, vectors: np.ndarray, root: int = 0) -> np.ndarray:
-        """The leaf that each of the columns ``vectors`` of ``bins`` reaches from ``root``."""
-        nodes = np.full(len(vectors), root, dtype=np.int32)
-        moving = np.arange(len(vectors) if self.feature[root] != LEAF else 0)
+    def descend(self, values: np.ndarray, vectors: np.ndarray, start: int | np.ndarray = 0) -> np.ndarray:
+        """The leaf that each of the columns ``vectors`` of ``values`` reaches from its node in ``start``."""
+        nodes = np.full(len(vectors), start, dtype=np.int32)
+        moving = np.flatnonzero(self.feature[nodes] != LEAF)
         while len(moving):
             at = nodes[moving]
-            at = self.left[at] + (bins[self.feature[at], vectors[moving]] > self.threshold[at])
+            at = self.left[at] + (values[self.feature[at], vectors[moving]] > self.threshold[at])
             nodes[moving] = at
             moving = moving[self.feature[at] != LEAF]
         return nodes
 
 
 class Subtree(NamedTuple):
-    """``Branches``, and the class shares of leaf ``n`` from ``first_share[n]`` up to the next."""
+    """``Branches``, and the ``weight`` of each ``class_no`` in each ``leaf``, by ascending leaf."""
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
-    first_share: np.ndarray
-    share_class: np.ndarray
-    share: np.ndarray
+    leaf: np.ndarray
+    class_no: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def side_by_side(cls, stored: pa.Table) -> tuple["Subtree", np.ndarray]:
+        """The subtrees of a table as one set of arrays, and the node at which each begins."""
+        columns = [stored[name].combine_chunks() for name in cls._fields]
+        joined = cls(*(column.flatten().to_numpy() for column in columns))
+        nodes, entries = (column.value_lengths().to_numpy() for column in (columns[0], columns[-1]))
+        firsts = (nodes.cumsum() - nodes).astype(np.int32)
+        return joined._replace(left=joined.left + firsts.repeat(nodes), leaf=joined.leaf + firsts.repeat(entries)), firsts
+
+    def voter(self) -> Callable[[np.ndarray, np.ndarray, int | np.ndarray], tuple[np.ndarray, ...]]:
+        """A function like ``Branches.descend`` that gives vector, class and share for every class in each leaf."""
+        sizes = np.bincount(self.leaf, minlength=len(self.left))
+        firsts, totals = sizes.cumsum() - sizes, np.bincount(self.leaf, self.weight)
+        shares = np.rint(self.weight / totals[self.leaf] / _SHARE_UNIT) * _SHARE_UNIT
 
-    def leaf_shares(self, bins: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Vector, class and share for every class in the leaf of each of ``vectors``."""
-        leaves = Branches(*self[:3]).descend(bins, vectors)
-        first = self.first_share[leaves]
-        counts = self.first_share[leaves + 1] - first
-        entries = np.repeat(first - counts.cumsum() + counts, counts) + np.arange(counts.sum())
-        return np.repeat(vectors, counts), self.share_class[entries], self.share[entries]
+        def vote(values: np.ndarray, vectors: np.ndarray, start: int | np.ndarray) -> tuple[np.ndarray, ...]:
+            leaves = Branches(*self[:3]).descend(values, vectors, start)
+            entries = joined_ranges(firsts[leaves], sizes[leaves])
+            return vectors.repeat(sizes[leaves]), self.class_no[entries], shares[entries]
+
+        return vote
 
 
 def root_keys(trees: np.ndarray) -> np.ndarray:
     """The key of each tree's root. A node's key seeds its draws, and follows from its tree and path alone."""
-    return scramble(trees.astype(np.uint64) + np.uint64(SEED << 32))
+    return _scramble(trees.astype(np.uint64) + np.uint64(SEED << 32))
 
 
 def child_keys(keys: np.ndarray) -> np.ndarray:
     """The keys of the left and the right child of each node, in turn."""
-    return scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
-
-
-def search_with_retry(
-    search: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    nodes: np.ndarray,
-    keys: np.ndarray,
-    feature_count: int,
-    tried: int,
-) -> np.ndarray:
-    """Search each node among ``tried`` features that its key draws, or among all if none of those varies.
-
-    ``search`` takes nodes and a row of features for each. It returns a row per node that starts
-    with the chosen feature, or ``LEAF``.
-    """
-    lots = keys[:, None] * scramble(np.arange(1, feature_count + 1, dtype=np.uint64))
-    drawn = np.sort(lots.argpartition(tried - 1)[:, :tried])
-    found = search(nodes, drawn)
-    stuck = found[:, 0] == LEAF
-    if tried < feature_count and stuck.any():
-        found[stuck] = search(nodes[stuck], np.tile(np.arange(feature_count), (stuck.sum(), 1)))
-    return found
+    return _scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
 
 
 def grow_subtree(
-    bins: np.ndarray,
-    classes: np.ndarray,
-    weights: np.ndarray,
-    levels: int,
-    tried: int,
-    key: np.uint64,
+    block: Block, cuts: np.ndarray, vectors: np.ndarray, growth: Growth, key: np.uint64
 ) -> tuple[Subtree, np.ndarray]:
-    """Split level by level until leaves are pure, cannot be split or lie ``levels`` deep.
+    """Split ``vectors`` of ``block``, which may repeat, until leaves are pure, cannot be split or lie too deep.
 
-    Returns the subtree and the weighted Gini decrease due to each feature. A vector takes part as
-    many times as its integer weight says.
+    Returns the subtree and the weighted Gini decrease due to each feature.
     """
-    class_count = int(classes.max()) + 1
-    vectors = np.repeat(np.arange(len(classes)), weights if levels else 1)
-    vectors = vectors[classes[vectors].argsort(kind="stable")]
+    classes, width = block.classes, len(block.bins)
+    vectors = members = vectors[classes[vectors].argsort(kind="stable")]
     nodes, resting = np.zeros(len(vectors), np.int64), np.zeros(len(classes), np.int64)
-    feature, threshold, left = np.full((3, 2 * len(classes)), LEAF, dtype=np.int32)
-    gains, node_count, keys = np.zeros(len(bins)), 1, np.array([key], np.uint64)
+    (feature, left), threshold = np.full((2, 2 * len(vectors)), LEAF, np.int32), np.zeros(2 * len(vectors))
+    gains, keys = np.zeros(width), np.array([key], np.uint64)
 
-    def search(chosen: np.ndarray, features: np.ndarray) -> np.ndarray:
-        rank = np.full(node_count, -1)
+    def search(chosen: np.ndarray, features: np.ndarray, is_exact: bool) -> np.ndarray:
+        rank = np.full(len(keys), -1)
         rank[chosen] = np.arange(len(chosen))
-        inside = rank[nodes] >= 0
-        return _best_splits(bins, vectors[inside], classes, rank[nodes[inside]], features)
-
-    for _ in range(levels):
+        inside, codes = rank[nodes] >= 0, block.ranks if is_exact else block.bins
+        own, owners = vectors[inside], rank[nodes[inside]]
+        best, below, above, gain = _best_splits(codes, own, classes, owners, features)
+        if not is_exact:
+            return np.column_stack([best, cuts[best, (below + above - 1) // 2], gain])
+        values, tested, edges = block.values[best[owners], own], codes[best[owners], own], np.zeros((2, len(chosen)))
+        for edge, code in zip(edges, (below, above)):
+            edge[owners[tested == code[owners]]] = values[tested == code[owners]]
+        return np.column_stack([best, midway(*edges), gain])
+
+    first_of_level = 0
+    for _ in range(growth.depth):
         mixes = (nodes[1:] == nodes[:-1]) & (classes[vectors[1:]] != classes[vectors[:-1]])
-        impure = np.unique(nodes[1:][mixes])
+        impure = first_of_level + np.flatnonzero(np.bincount(nodes[1:][mixes] - first_of_level))
         if not len(impure):
             break
-        found = search_with_retry(search, impure, keys[impure], len(bins), tried)
-        parents, found = impure[found[:, 0] != LEAF], found[found[:, 0] != LEAF]
+        found = growth.best_splits(search, impure, keys[impure], width)
+        parents, found, first_of_level = impure[found[:, 0] != LEAF], found[found[:, 0] != LEAF], len(keys)
         feature[parents], threshold[parents] = found[:, 0], found[:, 1]
-        left[parents] = node_count + 2 * np.arange(len(parents))
-        node_count += 2 * len(parents)
+        left[parents] = first_of_level + 2 * np.arange(len(parents))
         keys = np.append(keys, child_keys(keys[parents]))
-        gains += np.bincount(feature[parents], found[:, 2], len(bins))
+        gains += np.bincount(feature[parents], found[:, 2], width)
 
         moves = feature[nodes] != LEAF
         vectors, nodes = vectors[moves], nodes[moves]
-        nodes = left[nodes] + (bins[feature[nodes], vectors] > threshold[nodes])
+        nodes = left[nodes].astype(np.int64) + (block.values[feature[nodes], vectors] > threshold[nodes])
         order = nodes.argsort(kind="stable")
         vectors, nodes = vectors[order], nodes[order]
         resting[vectors] = nodes
 
-    resting, classes, weights = (array[weights > 0] for array in (resting, classes, weights))
-    cells, members = np.unique(resting * class_count + classes, return_inverse=True)
-    leaves, share_class = np.divmod(cells, class_count)
-    share = np.bincount(members, weights) / np.bincount(resting, weights)[leaves]
-    first_share = np.searchsorted(leaves, np.arange(node_count + 1))
-    branches = (array[:node_count] for array in (feature, threshold, left))
-    return Subtree(*branches, first_share.astype(np.int32), share_class.astype(np.int32), share), gains
+    cells, weight = np.unique(resting[members] << _BITS | classes[members], return_counts=True)
+    branches = (array[: len(keys)] for array in (feature, threshold, left))
+    return Subtree(*branches, *(half.astype(np.int32) for half in np.divmod(cells, 1 << _BITS)), weight), gains
 
 
 def _best_splits(
-    bins: np.ndarray, vectors: np.ndarray, classes: np.ndarray, nodes: np.ndarray, features: np.ndarray
-) -> np.ndarray:
-    """Feature, threshold and Gini decrease for all nodes of a level at once.
+    codes: np.ndarray, vectors: np.ndarray, classes: np.ndarray, nodes: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The feature, the codes on both sides of the threshold and the Gini decrease, for all nodes of a level.
 
     ``vectors`` are sorted by node, then class. A side's purity is its sum of squared class counts
     over its size. When the r-th vector of a class moves left, that sum grows by 2r - 1, so two
     sorts and a running total replace a histogram per class.
     """
-    positions = np.arange(len(vectors))
+    positions, mask = np.arange(len(vectors)), (1 << _BITS) - 1
     opens_run = np.append(True, (np.diff(nodes) != 0) | (np.diff(classes[vectors]) != 0))
     runs = opens_run.cumsum() - 1
     earlier = positions - np.flatnonzero(opens_run)[runs]
     joins_left, leaves_right = 2 * earlier + 1, 2 * (np.bincount(runs)[runs] - earlier) - 1
-
-    values = bins.ravel().take((features.T * bins.shape[1]).take(nodes, axis=1) + vectors)
-    values = np.sort((runs << 8).astype(np.uint32) | values) & 255
-    keys = np.sort(values.astype(np.int64) << 24 | (nodes << 32 | positions))
-    order, values = keys & 0xFFFFFF, (keys >> 24).astype(np.uint8)
+    by_run, code_mask = ((runs << 8).astype(np.uint32), 255) if codes.itemsize == 1 else (runs << _BITS, mask)
 
     sizes = np.bincount(nodes)
-    starts = sizes.cumsum() - sizes
-    squares = np.bincount(nodes, joins_left)
+    starts, squares = sizes.cumsum() - sizes, np.bincount(nodes, joins_left)
     squares_through = squares.cumsum()[nodes]
     on_left = positions - starts[nodes] + 1
     on_right = sizes[nodes] - on_left
-    purity = (joins_left.take(order).cumsum(axis=1) - (squares_through - squares[nodes])) / on_left
-    purity += (squares_through - leaves_right.take(order).cumsum(axis=1)) / np.maximum(on_right, 1)
-    purity *= (values != np.roll(values, -1, axis=1)) & (on_right > 0)
-
-    per_position = purity.max(axis=0)
-    best = np.maximum.reduceat(per_position, starts)
-    position = np.minimum.reduceat(np.where(per_position == best[nodes], positions, len(vectors)), starts)
-    slot = purity[:, position].argmax(axis=0)
-    midway = (values[slot, position].astype(int) + values[slot, position + 1] - 1) // 2
-    chosen = np.where(best > 0, features[np.arange(len(features)), slot], LEAF)
-    return np.column_stack([chosen, midway, np.maximum(best - squares / sizes, 0)])
+
+    def purities(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = codes.ravel().take((some * codes.shape[1]).take(nodes, axis=1) + vectors)
+        values = np.sort(by_run | values) & code_mask
+        keys = np.sort(values.astype(np.int64) << _BITS | (nodes << 2 * _BITS | positions))
+        order, values = keys & mask, (keys >> _BITS & mask).astype(codes.dtype)
+        purity = (joins_left.take(order).cumsum(axis=1) - (squares_through - squares[nodes])) / on_left
+        purity += (squares_through - leaves_right.take(order).cumsum(axis=1)) / np.maximum(on_right, 1)
+        purity *= (values != np.roll(values, -1, axis=1)) & (on_right > 0)
+        return purity, values
+
+    per_slot = []
+    for slots in row_ranges(features.shape[1], rows_at_once(4 * len(vectors))):
+        purity, values = purities(features.T[slots])
+        per_slot.append(np.maximum.reduceat(purity, starts, axis=1))
+    best = np.vstack(per_slot)
+    enough = best.max(axis=0) - TIE * sizes
+    slot = (best >= enough).argmax(axis=0)
+    chosen = features[np.arange(len(features)), slot]
+    if len(per_slot) > 1:
+        (purity, values), slot = purities(chosen[None]), 0 * slot
+    purity, values = purity[slot[nodes], positions], values[slot[nodes], positions].astype(np.int64)
+    position = np.minimum.reduceat(np.where(purity >= enough[nodes], positions, len(vectors)), starts)
+    gain = np.maximum(purity[position] - squares / sizes, 0)
+    return np.where(enough > 0, chosen, LEAF), values[position], values[position + 1], gain
+
+
+def _scramble(state: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of unsigned 64-bit numbers. No two of them share a hash."""
+    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return state ^ state >> np.uint64(31)

@@ -15,6 +15,7 @@ import numpy as np
 from kinetrace.models.base import SEED, Model, TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.discriminant import LinearDiscriminantModel, linear_discriminant_of
+from kinetrace.operators.matrices import Matrix
 
 _REMEMBERED_STEPS = 10
 
@@ -26,11 +27,11 @@ class KernelSvmModel(LinearDiscriminantModel):
     frequencies: np.ndarray
     weights: np.ndarray
 
-    def margins(self, features: np.ndarray) -> np.ndarray:
+    def margins(self, features: Matrix) -> np.ndarray:
         """A score per label. The difference of two is the decision value between them."""
         return fourier_features(features, self.frequencies) @ self.weights
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Matrix) -> np.ndarray:
         return LinearDiscriminantModel.probabilities(self, self.margins(features))
 
 
@@ -59,7 +60,7 @@ def fit_kernel_svm(
     frequencies = np.random.default_rng(SEED).normal(scale=np.sqrt(2 * gamma), size=shape)
     class_numbers = np.arange(len(train.labels))
 
-    def prepare(features: np.ndarray, classes: np.ndarray):
+    def prepare(features: Matrix, classes: np.ndarray):
         return fourier_features(features, frequencies), classes[:, None] == class_numbers
 
     with Blocks(train, prepare) as blocks:
@@ -74,7 +75,7 @@ def fit_kernel_svm(
     return KernelSvmModel(**asdict(calibration), frequencies=frequencies, weights=weights)
 
 
-def fourier_features(features: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+def fourier_features(features: Matrix, frequencies: np.ndarray) -> np.ndarray:
     """Vectors whose inner products approximate the kernel, followed by a 1 for the intercept."""
     angles = features @ frequencies
     waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(frequencies.shape[1])

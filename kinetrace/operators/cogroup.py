@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinetrace.operators.frames import lookup_side
 
@@ -15,16 +16,14 @@ def cogroup_in_chunks(
     keys: Sequence[str],
     chunk_rows: int,
     meet: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    size: Column | None = None,
+    schema: str | StructType,
 ) -> DataFrame:
     """Call ``meet`` with about ``chunk_rows`` visitors of a key at a time and all hosts of that key.
 
     Visitors are salted by ``row_id``, and only the hosts of busy keys are repeated. The hosts of a
-    key must fit one task. ``visitors`` is read twice, and ``meet`` may get empty tables. If a
-    row of ``visitors`` packs several, ``size`` says how many.
+    key must fit one task. ``visitors`` is read twice, and ``meet`` may get empty tables.
     """
-    needed = F.ceil((F.count("*") if size is None else F.sum(size)) / chunk_rows).alias("_chunks")
+    needed = F.ceil(F.count("*") / chunk_rows).alias("_chunks")
     chunks = lookup_side(visitors.groupBy(*keys).agg(needed), "chunks")
 
     def in_chunks(rows: DataFrame, chunk: Column) -> GroupedData:
@@ -35,4 +34,4 @@ def cogroup_in_chunks(
     own_chunk = F.pmod(F.xxhash64("row_id"), "_chunks")
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
     groups = in_chunks(visitors, own_chunk).cogroup(in_chunks(hosts, every_chunk))
-    return groups.applyInArrow(lambda left, right: meet(left, right), schema)
+    return groups.applyInArrow(lambda left, right: meet(left.drop_columns("_chunk"), right), schema)

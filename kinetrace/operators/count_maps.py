@@ -1,22 +1,22 @@
 """Counts that a feature table keeps in a map ``NAME_counts``, as the features ``NAME_count_SLUG``.
 
-They stay sparse until the vectors are built, and give the same numbers as a column per slug would.
+They stay sparse through cleaning and in the vectors, and give the same numbers as a column per slug would.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.functions.sql_text import quoted
-from kinetrace.operators.matrices import row_ranges, to_lists, to_matrix
+from kinetrace.functions.sql_text import quoted, texts
+from kinetrace.operators.matrices import SparseRows, to_matrix
 from kinetrace.operators.summaries import count_column
 from kinetrace.session import broadcast_checked
 
-_BATCH_CELLS = 1 << 22
-
 
 def count_maps(rows: DataFrame) -> dict[str, str]:
     """The maps of counts among the columns, each with the prefix of its features' names."""
@@ -57,37 +57,59 @@ def scale_counts(
     spark: SparkSession, key: str, column: str, ranges: Mapping[str, Mapping[str, tuple[float, float]]]
 ) -> Column:
     """The map ``column``, scaled by each slug's minimum and maximum under the row's ``key``. Other slugs go."""
+    fits = {scope: (pa.array(list(slugs)), np.array(list(slugs.values())).T) for scope, slugs in ranges.items()}
+    shared = broadcast_checked(spark, fits, "The ranges of the counts")
+
+    def scale(scopes: pa.Array, slugs: pa.Array, counts: pa.Array) -> pa.Array:
+        owners, names, values = pc.list_parent_indices(slugs).to_numpy(), slugs.flatten(), counts.flatten()
+        values, scaled = values.fill_null(0).to_numpy(), np.full(len(owners), np.nan)
+        for scope, (known, (low, high)) in shared().items():
+            places = _places_in(names, known)
+            is_own = (scopes.to_numpy(zero_copy_only=False) == scope)[owners] & (places >= 0)
+            scaled[is_own] = (values[is_own] - low[places[is_own]]) / (high - low)[places[is_own]]
+        is_kept = ~np.isnan(scaled)
+        offsets = owners[is_kept].searchsorted(np.arange(len(scopes) + 1)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, names.filter(is_kept), pa.array(scaled[is_kept]))
+
     # Only where the minimum is above 0 does an absent slug scale to something other than 0.
-    absent = {scope: {slug: 0 for slug, (low, _) in slugs.items() if low} for scope, slugs in ranges.items()}
-    shared = broadcast_checked(spark, (ranges, absent), "The ranges of the counts")
+    expected = F.expr(texts([]))
+    for scope, slugs in ranges.items():
+        always = F.expr(texts(slug for slug, (low, _) in slugs.items() if low))
+        expected = F.when(F.col(key) == scope, always).otherwise(expected)
+    present, counts = _entries(F.col(quoted(column)))
+    lacking = F.array_except(expected, present)
+    zeros = F.array_repeat(F.lit(0), F.size(lacking))
+    return F.arrow_udf(scale, "map<string, double>")(key, F.concat(present, lacking), F.concat(counts, zeros))
 
-    def scale(scopes: pa.Array, maps: pa.Array) -> pa.Array:
-        (fitted, defaults), scaled = shared(), []
-        for scope, entries in zip(scopes.to_pylist(), maps.to_pylist()):
-            known, counts = fitted.get(scope, {}), defaults.get(scope, {}) | dict(entries or ())
-            kept = ((slug, count, *known[slug]) for slug, count in counts.items() if slug in known)
-            scaled.append([(slug, (count - low) / (high - low)) for slug, count, low, high in kept])
-        return pa.array(scaled, pa.map_(pa.string(), pa.float64()))
 
-    return F.arrow_udf(scale, "map<string, double>")(key, quoted(column))
+def insert_counts(vectors: DataFrame, features: Sequence[str], mapped: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Make the array ``features`` a sparse vector that also has the ``mapped`` ones, from the struct ``_maps``."""
+    maps, width = vectors.schema["_maps"].dataType.names, len(features)
+    is_mapped = np.array([name in mapped for name in features])
+    tagged = pa.array([f"{maps.index(mapped[name][0])}:{mapped[name][1]}" for name in features if name in mapped])
+    shared = broadcast_checked(vectors.sparkSession, (tagged, is_mapped), "The positions of the counts")
 
+    def combine(plain: pa.Array, slugs: pa.Array, counts: pa.Array) -> pa.Array:
+        (known, is_count), matrix = shared(), to_matrix(plain)
+        (rows, columns), places = matrix.nonzero(), _places_in(slugs.flatten(), known)
+        return SparseRows.of_entries(
+            np.append(rows, pc.list_parent_indices(slugs).to_numpy()[places >= 0]),
+            np.append(np.flatnonzero(~is_count)[columns], np.flatnonzero(is_count)[places[places >= 0]]),
+            np.append(matrix[rows, columns], counts.flatten().fill_null(0).to_numpy()[places >= 0]),
+            (len(plain), width),
+        ).to_vectors()
 
-def insert_counts(vectors: DataFrame, features: Sequence[str], mapped: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Widen the array ``features`` by the ``mapped`` ones, from the maps in the struct ``_maps``."""
-    width, places = len(features), {mapped[name]: at for at, name in enumerate(features) if name in mapped}
-    plain = [at for at, name in enumerate(features) if name not in mapped]
-    shared = broadcast_checked(vectors.sparkSession, places, "The positions of the counts")
-
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_of, step = shared(), max(_BATCH_CELLS // width, 1)
-        for batch in (whole[part] for whole in batches for part in row_ranges(len(whole), step)):
-            matrix = np.zeros((len(batch), width))
-            matrix[:, plain] = to_matrix(batch["features"])
-            for vector, maps in zip(matrix, batch["_maps"].to_pylist()):
-                for column, entries in maps.items():
-                    for slug, value in entries or ():
-                        if (column, slug) in place_of:
-                            vector[place_of[column, slug]] = value
-            yield batch.drop_columns(["features", "_maps"]).append_column("features", to_lists(matrix))
-
-    return vectors.mapInArrow(widen, vectors.drop("_maps").schema)
+    def with_tag(slugs: Column, number: int) -> Column:
+        return F.transform(slugs, lambda slug: F.concat(F.lit(f"{number}:"), slug))
+
+    slugs, counts = zip(*(_entries(F.col("_maps")[name]) for name in maps))
+    listed = F.concat(*map(with_tag, slugs, range(len(maps)))), F.concat(*counts)
+    return vectors.withColumn("features", F.arrow_udf(combine, VectorUDT())("features", *listed)).drop("_maps")
+
+
+def _entries(counts: Column) -> tuple[Column, Column]:
+    return F.coalesce(F.map_keys(counts), F.array()), F.coalesce(F.map_values(counts), F.array())
+
+
+def _places_in(slugs: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(slugs, known).fill_null(-1).to_numpy()

@@ -1,19 +1,112 @@
-"""Moving between array columns in Arrow batches and NumPy matrices, inside tasks."""
+"""Moving between columns in Arrow batches and NumPy matrices, inside tasks.
 
-from collections.abc import Callable, Iterator
+A column of vectors holds arrays, or sparse MLlib vectors if most features are counts that are mostly 0.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+_VECTOR_FIELDS = list(to_arrow_type(VectorUDT.sqlType()))
+
+# Rows are taken so many at a time that they have at most this many cells, zeros included.
+_BATCH_CELLS = 1 << 22
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix by its entries: row ``i`` has the ``columns`` and ``values`` from ``offsets[i]`` to the next offset."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def of_entries(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple) -> "SparseRows":
+        """The matrix with these entries, given in any order."""
+        order = (rows * shape[1] + columns).argsort()
+        order = order[values[order] != 0]
+        return cls(rows[order].searchsorted(np.arange(shape[0] + 1)), columns[order], values[order], shape[1])
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """Rows and columns."""
+        return len(self), self.width
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, rows: slice | np.ndarray) -> "SparseRows":
+        sizes = np.diff(self.offsets)[rows]
+        entries = joined_ranges(self.offsets[:-1][rows], sizes)
+        return SparseRows(np.append(0, sizes.cumsum()), self.columns[entries], self.values[entries], self.width)
+
+    def __matmul__(self, other: np.ndarray) -> np.ndarray:
+        rows, product = self.rows, np.empty((other.shape[1], len(self)))
+        for sums, column in zip(product, other.T):
+            sums[:] = np.bincount(rows, column[self.columns] * self.values, len(self))
+        return product.T
+
+    @property
+    def rows(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.arange(len(self)).repeat(np.diff(self.offsets))
+
+    def to_vectors(self) -> pa.Array:
+        """The rows as a column of sparse MLlib vectors."""
+        offsets, fields = self.offsets.astype(np.int32), _VECTOR_FIELDS
+        lists = (pa.ListArray.from_arrays(offsets, own) for own in (self.columns, self.values))
+        parts = pa.repeat(0, len(self)), pa.repeat(self.width, len(self)), *lists
+        return pa.StructArray.from_arrays([part.cast(field.type) for part, field in zip(parts, fields)], fields=fields)
+
+
+Matrix = np.ndarray | SparseRows
+
+
+def is_sparse(rows: DataFrame) -> bool:
+    """Whether ``features`` holds MLlib vectors rather than arrays."""
+    return isinstance(rows.schema["features"].dataType, VectorUDT)
+
+
+def to_rows(vectors: pa.Array | pa.ChunkedArray) -> Matrix:
+    """A column of equally long vectors as a matrix, which is sparse if they are. A null element is NaN."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    if pa.types.is_struct(vectors.type):
+        _, widths, columns, values = vectors.flatten()
+        offsets, entries = columns.offsets.to_numpy(), (lists.flatten().to_numpy() for lists in (columns, values))
+        return SparseRows(offsets - offsets[0], *entries, widths[0].as_py() if len(widths) else 0)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix, with NaN for a null element."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as a dense matrix."""
+    return dense(to_rows(vectors))
+
+
+def dense(matrix: Matrix, columns: np.ndarray | None = None) -> np.ndarray:
+    """The ascending ``columns`` of ``matrix``, by default all, with their zeros."""
+    columns = np.arange(matrix.shape[1]) if columns is None else columns
+    if isinstance(matrix, np.ndarray):
+        return matrix if len(columns) == matrix.shape[1] else matrix.take(columns, axis=1)
+    places = np.full(matrix.width, -1)
+    places[columns] = np.arange(len(columns))
+    places, filled = places[matrix.columns], np.zeros((len(matrix), len(columns)))
+    filled[matrix.rows[places >= 0], places[places >= 0]] = matrix.values[places >= 0]
+    return filled
+
+
+def map_values(function: Callable[[np.ndarray], np.ndarray], matrix: Matrix) -> Matrix:
+    """Apply to every cell a ``function`` that leaves 0 as it is."""
+    return function(matrix) if isinstance(matrix, np.ndarray) else replace(matrix, values=function(matrix.values))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -22,15 +115,62 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a binary column, which Spark moves far faster than arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix of a non-empty column that ``pack_rows`` made."""
+    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+    return values.reshape(len(packed), len(values) // len(packed))
+
+
 def row_ranges(row_count: int, step: int) -> Iterator[slice]:
     """Consecutive ranges of ``step`` rows, which keep temporary arrays small."""
-    return (slice(start, start + step) for start in range(0, row_count, step))
+    return (slice(start, min(start + step, row_count)) for start in range(0, row_count, step))
+
+
+def rows_at_once(width: int) -> int:
+    """How many rows of ``width`` cells make a temporary array of a safe size."""
+    return max(_BATCH_CELLS // max(width, 1), 1)
+
+
+def narrowed(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, no more than ``rows_at_once`` at a time."""
+    return (batch[part] for batch in batches for part in row_ranges(len(batch), rows_at_once(width)))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], row_count: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of at most ``row_count`` rows, and not many fewer."""
+    held: list[pa.RecordBatch] = []
+    for batch in (whole[part] for whole in batches for part in row_ranges(len(whole), row_count)):
+        if sum(map(len, held)) + len(batch) > row_count:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return (starts - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())
+
+
+def run_starts(grouped: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(len(grouped) > 0, grouped[1:] != grouped[:-1]))
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: str, element: str = "double") -> Column:
-    """Apply a matrix-to-matrix ``function`` to the array ``column``, an Arrow batch at a time."""
+def map_matrix(function: Callable[[Matrix], np.ndarray], column: str, element: str = "double") -> Column:
+    """Apply a matrix-to-matrix ``function`` to the vectors of ``column``, a bounded number at a time."""
 
-    def apply(lists: pa.Array) -> pa.Array:
-        return to_lists(function(to_matrix(lists)))
+    def apply(vectors: pa.Array) -> pa.Array:
+        matrix = to_rows(vectors)
+        parts = row_ranges(len(matrix), rows_at_once(matrix.shape[1]))
+        return to_lists(np.vstack([function(matrix[part]) for part in parts]))
 
     return F.arrow_udf(apply, f"array<{element}>")(column)

@@ -22,7 +22,7 @@ from kinetrace.sources.storage import materialise
 # The slugs of each category column that get a count column, or None where there are too many for that.
 Vocabulary = Mapping[str, Sequence[str] | None]
 
-MAX_COUNT_COLUMNS = 10_000
+MAX_COUNT_COLUMNS = 500
 
 _PACKED = ("_channels", "_modes", "_counts")
 _MOST_FREQUENT = "min(struct(-occurrences AS rarity, category))"

@@ -4,9 +4,11 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import cache
+from threading import Lock
+from typing import Generic, TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -77,16 +79,39 @@ def check_size(spark: SparkSession, size: int, what: str) -> None:
         raise ValueError(f"{what} would take {size} bytes, more than {MAX_BROADCAST_BYTES}")
 
 
-def broadcast_checked(spark: SparkSession, value: Item, what: str) -> Callable[[], Item]:
-    """Broadcast ``value`` after checking its size. Tasks call the result to get it, and unpack it only once."""
+class Shared(Generic[Item]):
+    """A broadcast value. Tasks call this to get it, and unpack it only once. As a context, it ends with the block."""
+
+    def __init__(self, packed: Broadcast) -> None:
+        self._packed = packed
+        self._unpacked: list[Item] = []
+
+    def __call__(self) -> Item:
+        if not self._unpacked:
+            self._unpacked.append(pickle.loads(self._packed.value))
+        return self._unpacked[0]
+
+    def __enter__(self) -> "Shared[Item]":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._packed.destroy()
+
+
+def broadcast_checked(spark: SparkSession, value: Item, what: str) -> Shared[Item]:
+    """Broadcast ``value`` after checking its size."""
     packed = cloudpickle.dumps(value)
     check_size(spark, len(packed), what)
-    shared, unpacked = spark.sparkContext.broadcast(packed), []
+    return Shared(spark.sparkContext.broadcast(packed))
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """``compute``, run when it is first needed and never again, even if concurrent jobs all ask for it."""
+    lock, remembered = Lock(), cache(compute)
 
-    def get() -> Item:
-        if not unpacked:
-            unpacked.append(pickle.loads(shared.value))
-        return unpacked[0]
+    def get() -> Result:
+        with lock:
+            return remembered()
 
     return get
 

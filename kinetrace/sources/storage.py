@@ -1,7 +1,8 @@
 """Folders and tables on the storage that all executors share.
 
-Nothing here overwrites or deletes. Output that a rerun replaces or a restart reuses is kept in
-numbered versions, of which the newest complete one counts.
+Nothing here overwrites or deletes an earlier run's files. Output that a rerun replaces or a restart
+reuses is kept in numbered versions, of which the newest complete one counts. Tables that other tools
+read lie at fixed paths instead.
 """
 
 import hashlib
@@ -10,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,37 @@ def materialise(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_table(rows, output_folder(rows.sparkSession, name), partition_by)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialise`` whose tables lie in a new folder of their own, which goes when the block ends."""
+    folder = output_folder(spark, name)
+    try:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, path = locate(spark, folder)
+        system.delete(path, True)
+
+
+@contextmanager
+def fixed_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A staging folder. If the block ends well, each of its tables takes the place of that name in ``folder``.
+
+    Readers thus need to look up no version, and never see rows of two runs in one table. What a table
+    displaces is kept below ``_replaced``.
+    """
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staging, archive = f"{folder}/_staging/{run}", f"{folder}/_replaced/{run}"
+    yield staging
+    present = list_names(spark, folder)
+    for name in list_names(spark, staging):
+        if name in present:
+            make_folder(spark, archive)
+            move(spark, f"{folder}/{name}", f"{archive}/{name}")
+        move(spark, f"{staging}/{name}", f"{folder}/{name}")
+    system, emptied = locate(spark, staging)
+    system.delete(emptied, False)
+
+
 @contextmanager
 def new_output(spark: SparkSession, name: str, chosen: str | None = None) -> Iterator[str]:
     """A new version of an output folder. It takes the place of the earlier ones if the block ends well."""
@@ -112,9 +145,20 @@ def write_atomically(rows: DataFrame, path: str, staging_folder: str) -> None:
     """Store a new table whose files all appear at once, as a file stream needs them to."""
     staged = f"{staging_folder}/{uuid.uuid4().hex}"
     rows.write.parquet(staged)
-    system, source = locate(rows.sparkSession, staged)
-    if not system.rename(source, locate(rows.sparkSession, path)[1]):
-        raise OSError(f"Could not put {staged} in place as {path}")
+    move(rows.sparkSession, staged, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    system, path = locate(spark, source)
+    if not system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"Could not put {source} in place as {target}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may be on another file system."""
+    utilities, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    utilities.copy(*locate(spark, source), *locate(spark, target), False, False, settings)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -106,6 +106,25 @@ def nearest_neighbours(x, y, probes):
     return np.column_stack([(neighbours == label).mean(axis=1) for label in np.unique(y)])
 
 
+def decision_tree(x, y, path="T") -> list[tuple]:
+    """Path, feature, threshold, rows, commonest label and its count of every node, by trying every threshold."""
+
+    def impurity(goes_left):
+        sides = y[goes_left], y[~goes_left]
+        return sum(len(side) - np.square(np.bincount(side)).sum() / len(side) for side in sides) / len(y)
+
+    figures = len(y), *ranked_votes(y.tolist())[0]
+    midpoints = ((values[1:] + values[:-1]) / 2 for values in map(np.unique, x.T if len(set(y)) > 1 else ()))
+    splits = [(impurity(x[:, at] <= cut), at, cut) for at, cuts in enumerate(midpoints) for cut in cuts]
+    if not splits:
+        return [(path, None, None, *figures)]
+    enough = min(splits)[0] + 1e-12
+    feature, cut = next(split[1:] for split in splits if split[0] <= enough)
+    sides = {"L": x[:, feature] <= cut, "R": x[:, feature] > cut}
+    below = (node for step, own in sides.items() for node in decision_tree(x[own], y[own], path + step))
+    return [(path, feature, cut, *figures), *below]
+
+
 def logistic_regression(x, y, probes):
     """The exact minimiser, by Newton's method."""
     design = np.column_stack([x, np.ones(len(x))])

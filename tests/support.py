@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from kinetrace.models.binning import Block, to_bins
 from kinetrace.sources.tables import SCHEMAS
 from kinetrace.study import MODALITIES
 
@@ -64,6 +65,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
 
 
+def block_of(values: np.ndarray, classes: np.ndarray) -> tuple[Block, np.ndarray]:
+    """A block with these values, a row per feature, and its cuts, which give each whole number a bin."""
+    cuts = np.tile(np.arange(255) + 0.5, (len(values), 1))
+    return Block(np.arange(len(classes)), classes, to_bins(values.T, cuts), values.astype(float)), cuts
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan of ``frame`` as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

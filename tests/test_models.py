@@ -8,7 +8,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from kinetrace.models.base import SEED, TrainRows
-from kinetrace.models.binning import best_gini_split, fit_cuts, to_bins
+from kinetrace.models.binning import to_bins
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.boosting import fit_gradient_boosting
 from kinetrace.models.folds import fit_out_of_fold
@@ -16,15 +16,16 @@ from kinetrace.models.forest import fit_forest
 from kinetrace.models.lineup import CLASSIFIERS, fit_classifier
 from kinetrace.models.mllib import as_vectors, fit_neural_network
 from kinetrace.models.neighbours import fit_nearest_neighbours
-from kinetrace.models.stumps import fit_boosted_stumps
-from kinetrace.models.subtrees import grow_subtree
+from kinetrace.models.node_index import NodeIndex
+from kinetrace.models.stumps import best_gini_split, fit_boosted_stumps
+from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.models.svm import fit_kernel_svm, fourier_features
 from kinetrace.operators.frames import local_table
 from kinetrace.operators.metrics import split_accuracies
 from kinetrace.plans import classifiers
 from kinetrace.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, block_of, rows_of
 
 EXACT = ["gaussian_bayes", "bernoulli_bayes", "linear_discriminant", "quadratic_discriminant", "nearest_neighbours"]
 
@@ -100,18 +101,20 @@ def test_a_subtree_takes_the_split_that_a_full_histogram_finds():
         classes, weights = random.integers(5, size=60), random.integers(1, 4, size=60)
         histogram = np.zeros((4, 12, 5))
         np.add.at(histogram, (np.arange(4)[:, None], bins, classes), np.tile(weights, (4, 1)))
-        subtree, gains = grow_subtree(bins, classes, weights, levels=1, tried=4, key=1)
+        block, cuts = block_of(bins, classes)
+        subtree, gains = grow_subtree(block, cuts, np.arange(60).repeat(weights), Growth(4, (False,), depth=1), key=1)
         split = best_gini_split(histogram)
         assert gains.sum() == pytest.approx(split.gain)
-        assert (subtree.feature[0], subtree.threshold[0]) == (split.slot, split.threshold)
+        assert (subtree.feature[0], subtree.threshold[0]) == (split.slot, cuts[split.slot, split.threshold])
 
 
 def test_a_subtree_looks_past_constant_features_and_shares_inseparable_leaves():
     bins = np.zeros((30, 4), np.uint8)
     bins[17] = [0, 0, 5, 9]
     classes, weights = np.array([0, 1, 1, 2]), np.array([3, 1, 1, 1])
-    subtree, _ = grow_subtree(bins, classes, weights, levels=30, tried=1, key=0)
-    assert list(zip(*subtree.leaf_shares(bins, np.arange(4)))) == [
+    block, cuts = block_of(bins, classes)
+    subtree, _ = grow_subtree(block, cuts, np.arange(4).repeat(weights), Growth(1, (False,), depth=30), key=0)
+    assert list(zip(*subtree.voter()(block.values, np.arange(4), 0))) == [
         *((vector, *share) for vector in (0, 1) for share in ((0, 0.75), (1, 0.25))),
         (2, 1, 1),
         (3, 2, 1),
@@ -138,14 +141,20 @@ def test_crowded_leaves_get_their_shares_without_being_gathered(spark):
     assert set(rows_of(scored, "label", "prediction", "p_label")) == {(3, 3, 1), (5, 5, 0.75), (8, 5, 0.25)}
 
 
-def test_a_large_forest_is_shuffled_a_few_trees_at_a_time(spark, movement_set, monkeypatch):
-    train = TrainRows.of(movement_set.split("train"))
-    monkeypatch.setattr("kinetrace.models.forest._TREES_PER_SHUFFLE", 2)
-    whole = fit_forest(train, 5, bootstrap=True)
+def test_a_large_forest_moves_a_row_once_per_home_and_not_per_tree(spark, movement_set, monkeypatch):
+    train, moved, visits = TrainRows.of(movement_set.split("train")), [], NodeIndex.visits
+
+    def listing(*given):
+        moved.extend(visits(*given).select("home", "row_id").collect())
+        return visits(*given)
+
+    whole = fit_forest(train, 30, bootstrap=True)
+    monkeypatch.setattr(NodeIndex, "visits", listing)
+    monkeypatch.setattr("kinetrace.models.forest._MIN_NODE_ROWS", 40)
+    monkeypatch.setattr("kinetrace.models.crown._LEVELS_PER_INDEX", 2)
     with changed_settings(spark, {MAX_GROUP_ROWS: train.row_count - 1}):
-        pieced = fit_forest(train, 5, bootstrap=True)
-    tables = [{file.rpartition("/")[0] for file in model.subtrees.inputFiles()} for model in (whole, pieced)]
-    assert list(map(len, tables)) == [1, 3]
+        pieced = fit_forest(train, 30, bootstrap=True)
+    assert 0 < len(moved) == len(set(moved)) < 30 * train.row_count / 3
     assert_same_rows(pieced.score(movement_set.rows), whole.score(movement_set.rows), tolerance=0)
 
 
@@ -175,7 +184,7 @@ def test_a_repeated_value_is_split_off_among_thousands_of_others(spark, one_in):
     others = np.array([row.features for row in rows.where("label = 0").collect()])
     assert np.bincount(to_bins(others, model.cuts)[0]).max() <= len(others) / 254 + 1
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 13}):
-        np.testing.assert_array_equal(fit_cuts(TrainRows.of(rows.repartition(3))), model.cuts)
+        np.testing.assert_array_equal(TrainRows.of(rows.repartition(3)).binned().cuts, model.cuts)
 
 
 @pytest.mark.parametrize(("tried", "bootstrap"), [(None, False), (None, True), (12, False)])
@@ -183,7 +192,7 @@ def test_a_forest_depends_on_neither_limits_nor_cores(spark, movement_set, monke
     train = TrainRows.of(movement_set.split("train").repartition(3))
     whole = fit_forest(train, 4, tried, bootstrap)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
-    monkeypatch.setattr("kinetrace.models.crown._FAN_IN", 2)
+    monkeypatch.setattr("kinetrace.operators.merging.FAN_IN", 2)
     with changed_settings(spark, {MAX_GROUP_ROWS: 20, MAX_BROADCAST_NODES: 150}):
         pieced = fit_forest(train, 4, tried, bootstrap)
     assert len(whole.waves) == 2 < len(pieced.waves) and whole.crown.shape[1] == 4 < pieced.crown.shape[1]
