@@ -12,7 +12,7 @@ from kinetrace.operators.parsing import parse_lines, typed_samples, without_sour
 from kinetrace.operators.portions import planned_portions
 from kinetrace.operators.revisions import BUCKET, record_samples, revised_traffic_signals
 from kinetrace.operators.signals import bucketed_signals
-from kinetrace.operators.slicing import SLICE, slice_groups
+from kinetrace.operators.slicing import SLICE, Sliced, slice_groups
 from kinetrace.operators.summaries import summarise
 from kinetrace.operators.versions import current_rows, record_uploads
 from kinetrace.plans.catalog import accepted_recordings
@@ -60,8 +60,8 @@ def upsert_uploads(batch: Batch, uploads: DataFrame) -> None:
 def merge_late_packets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the traffic features without the late packets, merge those in, and return the table.
 
-    A later run into the same ``output`` merges the packets that have arrived since. Whether a packet
-    counts as late is settled when it is merged.
+    A later run into the same ``output`` merges the packets that have arrived since. It also rebuilds the
+    recordings whose catalog entry or late packets have changed, and so ends like a run from scratch.
     """
     log = BatchLog(spark, output_folder(spark, "merged-traffic-features", output))
     recordings, is_rerun = accepted_recordings(spark, data_dir, TRAFFIC), bool(log.committed())
@@ -74,7 +74,8 @@ def merge_late_packets(spark: SparkSession, data_dir: str, output: str | None =
         unseen = usable.join(log.read("samples"), ["recording_id", "seq"], "left_anti")
         if not unseen.isEmpty():
             log.append(partial(merge_packets, packets=unseen, recordings=recordings))
-    return log.latest("features", BUCKET)
+        _rebuild_outdated(log, packets, recordings)
+    return _merged_features(log)
 
 
 def merge_packets(batch: Batch, packets: DataFrame, recordings: DataFrame) -> None:
@@ -82,10 +83,37 @@ def merge_packets(batch: Batch, packets: DataFrame, recordings: DataFrame) -> No
     early = packets.where(F.col("time_s") < STUDY_BUCKETS.end_s)
     signals = revised_traffic_signals(batch, record_samples(batch, early, TRAFFIC))
     inside = signals.with_rows(signals.rows.where(STUDY_BUCKETS.inside()))
-    summary = summarise(inside, TRAFFIC.channels, [*TRAFFIC.categories, "late"])
+    batch.write("features", _features_with_arrival(inside, recordings))
+
+
+def _features_with_arrival(signals: Sliced, recordings: DataFrame) -> DataFrame:
+    summary = summarise(signals, TRAFFIC.channels, [*TRAFFIC.categories, "late"])
     table = describe_buckets(summary.wide({"direction": DIRECTIONS, "late": ["true", "false"]}), recordings)
     arrival = ["late_count_true AS late_packets", "late_count_false = 0 AS inserted"]
-    batch.write("features", table.selectExpr(*BUCKET_KEYS, *arrival, *TRAFFIC_FEATURES))
+    return table.selectExpr(*BUCKET_KEYS, *arrival, *TRAFFIC_FEATURES)
+
+
+def _merged_features(log: BatchLog) -> DataFrame:
+    """The latest row of each bucket. One without a game says that the bucket is gone."""
+    return log.latest("features", BUCKET).where("game IS NOT NULL")
+
+
+def _rebuild_outdated(log: BatchLog, packets: DataFrame, recordings: DataFrame) -> None:
+    """Compare each stored bucket with the catalog and with its late packets, and renew the recordings that differ."""
+    timed = packets.where(is_timed()).withColumn("bucket_no", STUDY_BUCKETS.number()).where(STUDY_BUCKETS.inside())
+    late = timed.groupBy(*BUCKET).agg(F.expr("count(DISTINCT IF(late, seq, NULL)) AS late_packets"))
+    due, stored = late.join(recordings, "recording_id"), _merged_features(log)
+    unmatched = due.union(stored.select(*due.columns)).groupBy(*due.columns).count().where("count = 1")
+    outdated = lookup_side(unmatched.select("recording_id").distinct(), "outdated-recordings")
+
+    def rebuild(batch: Batch) -> None:
+        record_samples(batch, packets.limit(0), TRAFFIC)
+        signals = bucketed_signals(packets.join(outdated, "recording_id", "left_semi"), TRAFFIC)
+        gone = stored.select(*BUCKET).join(due, BUCKET, "left_anti")
+        batch.write("features", union_all([_features_with_arrival(signals, recordings), gone]))
+
+    if not outdated.isEmpty():
+        log.append(rebuild)
 
 
 def flag_late_rows(samples: DataFrame) -> DataFrame:

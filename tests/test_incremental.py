@@ -158,3 +158,15 @@ def test_a_resumed_build_keeps_its_portions_and_writes_nothing_twice(spark, stud
 def test_a_later_run_picks_up_what_has_arrived_since(spark, study, tmp_path, job, table, earlier, expected):
     job(spark, study_with(study, tmp_path, table, earlier), f"{tmp_path}/out")
     assert_same_rows(job(spark, study, f"{tmp_path}/out"), run_sql(expected, study))
+
+
+def test_a_merge_after_the_catalog_and_the_lateness_changed_equals_a_fresh_one(spark, study, tmp_path):
+    before, after = tmp_path / "before", tmp_path / "after"
+    for folder, listed in ((before, "file_id >= 4"), (after, "file_id NOT BETWEEN 4 AND 7")):
+        folder.mkdir()
+        study_with(study, folder, "corpus_files", listed)
+    # Alone, the late packets are in order, so they only become late when the others arrive.
+    study_with(str(before), before, "traffic_packets", "seq % 46 = 0 OR recording_id < 8")
+    maintenance.merge_late_packets(spark, str(before), f"{tmp_path}/out")
+    found = maintenance.merge_late_packets(spark, str(after), f"{tmp_path}/out")
+    assert_same_rows(found, run_sql(maintenance_sql.MERGED_TRAFFIC_FEATURES_SQL, str(after)))
