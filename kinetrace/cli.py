@@ -11,13 +11,16 @@ from kinetrace.jobs import JOBS
 from kinetrace.models.lineup import CLASSIFIERS
 from kinetrace.operators.splits import TrainingSet
 from kinetrace.plans.cleaning import preprocess
+from kinetrace.plans.folder_study import run_folder_study
 from kinetrace.plans.importing import import_feature_tables
 from kinetrace.plans.ingest import build_feature_tables
 from kinetrace.plans.staged_study import run_study
 from kinetrace.plans.training import QUICK_MODELS, read_cleaned_tables, train_models
+from kinetrace.plans.wide_comparison import compare_on_counts
 from kinetrace.session import create_session
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS
 from kinetrace.sources.storage import publish, write_table
+from kinetrace.sources.tables import read_all_columns
 from kinetrace.study import MODALITIES
 
 _MODALITIES = {modality.name: modality for modality in MODALITIES}
@@ -45,6 +48,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "study":
         modality, horizon = _MODALITIES[options.modality], options.horizon_minutes
         run_study(spark, options.data_dir, modality, None, options.output, options.model, horizon).show()
+    elif options.command == "study-folder":
+        aliases = LOGGER_HEADERS if options.logger_headers else None
+        enrolled = spark.read.parquet(options.participants) if options.participants else None
+        folders = options.corpus, options.output
+        run_folder_study(spark, *folders, options.horizon_minutes, enrolled, options.model, aliases).show()
+    elif options.command == "compare-counts":
+        modality, data_dir = _MODALITIES[options.modality], options.data_dir
+        samples = read_all_columns(spark, data_dir, modality)
+        compare_on_counts(spark, data_dir, modality, samples, options.column, options.output, options.models).show(40)
     else:
         _run_job(spark, options.job, options.data_dir, options.output)
 
@@ -77,10 +89,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables and its result")
 
     build = commands.add_parser("build-features", help="summarise raw CSV recordings in four feature tables")
-    build.add_argument("corpus", help="a tree of CSV files, or a folder with the uploads table")
-    build.add_argument("output")
-    build.add_argument("horizon_minutes", type=int, nargs="?", default=10)
-    build.add_argument("--logger-headers", action="store_true", help="accept headers such as HeadPosX")
+    whole = commands.add_parser("study-folder", help="go from raw CSV recordings to predictions, through CSV tables")
+    whole.add_argument("--participants", help="Parquet table of the enrolled subjects; by default everyone is")
+    whole.add_argument("--model", choices=CLASSIFIERS, default="quadratic_discriminant", metavar="MODEL")
+    for command in (build, whole):
+        command.add_argument("corpus", help="a tree of CSV files, or a folder with the uploads table")
+        command.add_argument("output")
+        command.add_argument("horizon_minutes", type=int, nargs="?", default=10)
+        command.add_argument("--logger-headers", action="store_true", help="accept headers such as HeadPosX")
 
     load = commands.add_parser("import-features", help="turn four feature tables into study tables")
     load.add_argument("features", help="folder with MODALITY_GAME_stat.csv")
@@ -103,4 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("output")
     study.add_argument("--model", choices=CLASSIFIERS, default="extra_trees", metavar="MODEL")
     study.add_argument("--horizon-minutes", type=int, default=10)
+
+    counts = commands.add_parser("compare-counts", help="compare classifiers on the counts of a many-valued column")
+    counts.add_argument("modality", choices=_MODALITIES)
+    counts.add_argument("data_dir")
+    counts.add_argument("column", help="a text column of the sample table")
+    counts.add_argument("output")
+    counts.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=tuple(CLASSIFIERS), metavar="MODEL")
     return parser

@@ -92,7 +92,8 @@ def assemble(
 ) -> DataFrame:
     """The columns ``keys`` and one ``features`` array.
 
-    A null becomes 0, drops its row or fails the job, as ``missing`` says. A count that its map lacks is 0.
+    A null becomes 0, drops its row or fails the job, as ``missing`` says. If any features are counts in
+    a map, the result is a sparse MLlib vector instead of an array, and a count that the map lacks is 0.
     """
     if mapped := mapped_features(rows, features):
         maps = ", ".join(sorted({sql_text.quoted(column) for column, _ in mapped.values()}))
@@ -128,6 +129,17 @@ def temporal_split(
     )
 
 
+def with_splits(buckets: DataFrame, keys: Sequence[str] = ("recording_id", "bucket_no")) -> DataFrame:
+    """Labelled buckets on all cores, with their ``split`` and a ``row_id`` that no partitioning changes.
+
+    Every slow minute after training is a test minute.
+    """
+    split, count = run_concurrently(
+        buckets.sparkSession, lambda: temporal_split(buckets, test_minutes=None), buckets.count
+    )
+    return spread(buckets.withColumns({"split": split, "row_id": F.xxhash64(*keys)}), count, "row_id")
+
+
 def split_at_minute(last_train_minute: int = TRAIN_MINUTES) -> Column:
     """Each row's split by a fixed ``minute_no``, after which the slow game is for testing."""
     slow_split = F.when(F.col("minute_no") <= last_train_minute, TRAIN).otherwise(TEST)

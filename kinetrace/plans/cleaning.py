@@ -13,7 +13,7 @@ from kinetrace.operators.profiling import constant_columns, incomplete_columns
 from kinetrace.operators.splits import temporal_split
 from kinetrace.session import map_concurrently, run_concurrently
 from kinetrace.sources.feature_files import ORIGIN_COLUMNS, read_feature_table, write_csv_table
-from kinetrace.sources.storage import materialise, new_output, write_table
+from kinetrace.sources.storage import fixed_paths, materialise, new_output, output_folder, write_table
 from kinetrace.sources.tables import feature_columns, read_stats, read_table, table_path
 from kinetrace.study import FAST, GAMES, MOVEMENT, SLOW, TRAFFIC, Modality
 
@@ -117,8 +117,8 @@ def preprocess(
     """Clean any named feature tables, each by its own fit, without a list of participants.
 
     Features are picked by type. The identity column becomes ``id_code``. A dataset ``NAME_fast``
-    gets the features of ``NAME_slow`` if that has rows. Writes ``NAME_cleaned.csv`` per dataset,
-    with sorted columns and no row index, and returns the cleaned tables.
+    gets the features of ``NAME_slow`` if that has rows. Writes ``NAME_cleaned.csv`` per dataset
+    straight into ``output``, with sorted columns and no row index, and returns the cleaned tables.
 
     Args:
         locations: Where each dataset lies, as CSV or Parquet. If its name ends in a game and the
@@ -146,8 +146,8 @@ def preprocess(
         write_csv_table(stored.drop("row_id"), f"{folder}/{name}_cleaned.csv")
         return stored
 
-    with new_output(spark, "preprocessing", output) as version:
-        return dict(zip(locations, map_concurrently(spark, lambda name: clean(name, version), locations)))
+    with fixed_paths(spark, output_folder(spark, "preprocessing", output)) as staging:
+        return dict(zip(locations, map_concurrently(spark, lambda name: clean(name, staging), locations)))
 
 
 def preprocess_stat_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

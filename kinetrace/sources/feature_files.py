@@ -1,7 +1,7 @@
 """Wide feature tables as CSV or Parquet, including those saved by single-machine tools."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,13 @@ ORIGIN_COLUMNS = (
     "time_interval",
 )
 
+# The types of the columns that place a row in the library's own CSV tables.
+_KEY_TYPES = {
+    **dict.fromkeys(("file_path", "game", "subject"), "string"),
+    **dict.fromkeys(("bucket_no", "minute_no", "label"), "int"),
+}
+_MAX_CSV_COLUMNS = 1 << 20
+
 # Beyond this many sparse columns, planning an expression for each costs more than building the lines.
 _MAX_PLANNED_COLUMNS = 1000
 
@@ -52,6 +59,23 @@ def feature_file(folder: str, modality: str, game: str) -> str:
     return f"{folder}/{modality}_{game}_stat.csv"
 
 
+def cleaned_file(folder: str, modality: str, game: str) -> str:
+    """Where the cleaned features of a modality and game lie in ``folder``."""
+    return f"{folder}/{modality}_{game}_stat_cleaned.csv"
+
+
+def read_own_table(spark: SparkSession, locations: Sequence[str], has_text_modes: bool = True) -> DataFrame:
+    """CSV tables that this library wrote with one header. Types follow from the names, so a mode like 1 stays text."""
+    reader = spark.read.options(**_CSV_OPTIONS, maxColumns=_MAX_CSV_COLUMNS)
+    names = reader.csv(locations[0]).columns
+    modes = [name for name in names if has_text_modes and name.endswith("_mode")]
+    # A counted value may end in "mode" too.
+    counts = tuple(f"{name.removesuffix('mode')}count_" for name in modes)
+    kinds = _KEY_TYPES | {name: "string" for name in modes if not name.startswith(counts)}
+    schema = ", ".join(f"{quoted(name)} {kinds.get(name, 'double')}" for name in names)
+    return reader.schema(schema).csv(list(locations))
+
+
 def tidy_name(name: str) -> str:
     """A column name without outer whitespace and in current spelling."""
     trimmed = name.strip()

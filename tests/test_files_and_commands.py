@@ -8,11 +8,12 @@ import pytest
 
 from kinetrace.cli import main
 from kinetrace.jobs import JOBS
+from kinetrace.models.identifier import Identifier
 from kinetrace.operators.parsing import parse_lines, rejections, typed_samples
 from kinetrace.plans import cleaning, features, ingest, ingest_sql, training_sets
 from kinetrace.plans.features_sql import TRAFFIC_FEATURES_SQL
+from kinetrace.session import changed_settings
 from kinetrace.sources.csv_corpus import LOGGER_HEADERS, folder_lines
-from kinetrace.sources.storage import current_version
 from kinetrace.study import TRAFFIC
 from tests.odd_study import PLAYERS
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -38,7 +39,9 @@ def tree(study, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("split_bytes", [7, 300])
 def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree, split_bytes):
-    parsed = parse_lines(folder_lines(spark, tree, split_bytes=split_bytes))
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
+    with changed_settings(spark, splitting):
+        parsed = parse_lines(folder_lines(spark, tree))
     assert_same_rows(typed_samples(parsed, TRAFFIC), run_sql(ingest_sql.INGESTED_TRAFFIC_SQL, study))
     expected = run_sql(ingest_sql.REJECTED_UPLOADS_SQL, study).drop_columns("upload_id")
     assert_same_rows(rejections(parsed).drop("upload_id"), expected)
@@ -47,13 +50,13 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, study, tree, s
 def test_a_folder_tree_gives_the_same_features_and_a_rerun_replaces_them(spark, study, tree, tmp_path):
     found = ingest.build_feature_tables(spark, tree, str(tmp_path))
     assert_same_rows(found, run_sql(ingest_sql.CORPUS_FEATURES_SQL, study))
-    first = read_csv_table(tmp_path / "v00001" / "traffic_slow_stat.csv")
+    first = read_csv_table(tmp_path / "traffic_slow_stat.csv")
     assert {"size_rate_p25", "direction_count_ul", "Scene_count_level_1"} <= set(first.columns)
     assert sorted(first.Scene_count_level_1) == [0, 0, 0, 0, 2]
 
     ingest.build_feature_tables(spark, study, str(tmp_path))
-    assert current_version(spark, str(tmp_path)) == f"{tmp_path}/v00002"
-    tables = [read_csv_table(folder) for folder in tmp_path.glob("v00002/*_stat.csv")]
+    assert len(list(tmp_path.glob("_replaced/*/*_stat.csv"))) == 4
+    tables = [read_csv_table(folder) for folder in tmp_path.glob("*_stat.csv")]
     assert len(tables) == 4
     assert sum(map(len, tables)) == found.select("file_path", "bucket_no").distinct().count()
 
@@ -70,13 +73,24 @@ def test_no_name_or_depth_hides_a_recording(spark, tmp_path):
     assert rows_of(found, "file_path", "num_value") == [(path, 100) for path in sorted(paths)]
 
 
+@pytest.mark.parametrize("below", ["", "corpus/"], ids=["mount_point", "mount_table"])
+def test_a_path_that_only_hadoop_can_open(spark, tmp_path, below):
+    paths = ["_lab/t_slow_traffic.csv", "a+b 100%/t_fast_traffic.csv", "empty_slow_traffic.csv", "slow/.t_traffic.csv"]
+    for path in paths:
+        write_file(tmp_path / path, "" if "empty" in path else "time_s,size,direction\r\n\r\n1,100,UL")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.lab{len(below)}.link./all/corpus", tmp_path.as_uri())
+    found = folder_lines(spark, f"viewfs://lab{len(below)}/all/corpus/".removesuffix(below))
+    expected = [(below + path, *((0, "empty_file") if "empty" in path else (2, None))) for path in paths]
+    assert rows_of(found.where("seq > 0 OR file_reason IS NOT NULL"), "file_path", "seq", "file_reason") == expected
+
+
 def test_free_text_columns_get_every_count(spark, tmp_path):
     lines = "".join(f'\n{number / 1000},60,UL,p{number},say "{number}' for number in range(10_001))
     write_file(tmp_path / "raw" / "a,1_slow_traffic.csv", f"time_s,size,direction,protocol,note{lines}")
     write_file(tmp_path / "raw" / "b_slow_traffic.csv", "time_s,size,direction\n1,100,UL")
     found = ingest.build_feature_tables(spark, str(tmp_path / "raw"), str(tmp_path))
     assert found.where("feature RLIKE '^(note|protocol)_count_' AND num_value = 1").count() == 20_002
-    wide = read_csv_table(tmp_path / "v00001" / "traffic_slow_stat.csv").sort_values(["file_path", "bucket_no"])
+    wide = read_csv_table(tmp_path / "traffic_slow_stat.csv").sort_values(["file_path", "bucket_no"])
     for column in ("note", "protocol"):
         counts = wide.filter(like=f"{column}_count_")
         assert counts.shape[1] == 10_001 and counts.to_numpy().sum(axis=1).tolist() == [10_000, 1, 0]
@@ -132,7 +146,7 @@ def test_preprocess_cleans_csv_files_from_older_tools_and_runs_twice(tmp_path):
     main(["preprocess", str(tmp_path), *(f"{name}={tmp_path}/{file}.csv" for name, file in names.items())])
 
     def cleaned(name):
-        return list(read_csv_table(tmp_path / "v00002" / f"{name}_cleaned.csv").fillna(-1).to_dict("list").items())
+        return list(read_csv_table(tmp_path / f"{name}_cleaned.csv").fillna(-1).to_dict("list").items())
 
     assert cleaned("mov_slow") == [
         ("a_p25", [0, 0.25, -1, 1]),
@@ -166,6 +180,25 @@ def test_from_logger_files_to_predictions_on_the_command_line(tmp_path):
     assert result.prediction.equals(result.label)
 
 
+def test_the_folder_study_hands_its_tables_on_at_fixed_paths(spark, tmp_path):
+    # Made up for the test: two people and a stranger whose packets differ in size, and a scene named like a feature.
+    for person, subject in enumerate([*PLAYERS[:2], "nobody"]):
+        lines = [f"{time},{100 * person + time * time % 11},UL,{time % 4 or 'story mode'}" for time in range(0, 600, 3)]
+        for game in ("slow", "fast"):
+            text = "\n".join(["time_s,size,direction,scene", *lines])
+            write_file(tmp_path / "raw" / subject / f"x_{game}_traffic.csv", text)
+    out = tmp_path / "out"
+    write_file(out / "traffic_fast_stat_cleaned.csv" / "stale.csv", "label\n7")
+    main(["study-folder", f"{tmp_path}/raw", str(out), "9"])
+
+    assert len(list(out.glob("*_stat.csv"))) == len(list(out.glob("*_stat_cleaned.csv"))) == 4
+    cleaned, result = read_csv_table(out / "traffic_fast_stat_cleaned.csv"), pd.read_parquet(out / "predictions")
+    assert cleaned.label.value_counts().to_dict() == {0: 54, 1: 54} and set(cleaned.scene_count_story_mode) == {0, 1}
+    assert result.split.value_counts().to_dict() == {"fast": 108, "train": 96, "test": 12}
+    assert result.prediction.equals(result.label) and len(pd.read_parquet(out / "traffic_unlabelled")) == 54
+    assert len(Identifier.load(spark, f"{out}/traffic_model").feature_names) == result.feature_count[0]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -29,7 +29,12 @@ from tests.support import assert_same_rows, rows_of, run_sql, study_with
 
 
 def plain_study(buckets: pd.DataFrame, features, data_dir: str) -> pd.DataFrame:
-    """Clean, label, split and score wide buckets with pandas and a textbook quadratic discriminant."""
+    """Score the ``plain_vectors`` with a textbook quadratic discriminant."""
+    return plain_vectors(buckets, features, data_dir).score(brute_force.quadratic_discriminant)
+
+
+def plain_vectors(buckets: pd.DataFrame, features, data_dir: str) -> Vectors:
+    """Clean, label and split wide buckets with pandas."""
 
     def clean(column):
         if column.nunique() < 2:
@@ -45,7 +50,7 @@ def plain_study(buckets: pd.DataFrame, features, data_dir: str) -> pd.DataFrame:
     rows = buckets[buckets.subject.isin(participants)]
     split = np.select([rows.game == "fast", rows.minute_no <= 8], ["fast", "train"], "test")
     rows = rows.assign(split=split, label=rows.subject.map(participants.index), feature_count=len(kept))
-    return Vectors(rows, cleaned.loc[rows.index].fillna(0).to_numpy()).score(brute_force.quadratic_discriminant)
+    return Vectors(rows, cleaned.loc[rows.index].fillna(0).to_numpy())
 
 
 def assert_same_predictions(found, expected: pd.DataFrame) -> None:
@@ -118,7 +123,8 @@ def test_each_of_10_001_values_is_a_feature(spark, study, tmp_path):
     # Made up for the test: every recording sends one packet to each host.
     sent = spark.range(10_001).selectExpr("id AS seq", "id / 500 AS time_s", "string(id) AS host")
     recordings = read_samples(spark, study, TRAFFIC).drop("seq", "time_s").dropDuplicates(["recording_id"])
-    found = run_study(spark, study, TRAFFIC, None, str(tmp_path), "gaussian_bayes", samples=recordings.crossJoin(sent))
+    packets = recordings.crossJoin(sent)
+    found = run_study(spark, study, TRAFFIC, None, str(tmp_path), "quadratic_discriminant", samples=packets)
     names = read_feature_names(spark, finished_stages(spark, str(tmp_path))["model"])
     assert {f"host_count_{number}" for number in range(10_001)} <= set(names)
     assert found.first().feature_count == len(names)
