@@ -9,6 +9,7 @@ the result is the same as if it had been aligned in one piece.
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
@@ -235,9 +236,11 @@ def _add_up(conv_id: object, parts: Iterable[dict]) -> dict:
 
 
 def _per_row(function: Callable, kind: str) -> Callable[..., Column]:
+    """``function`` as a column function. Most conversations are alike, so equal rows of a batch share one call."""
     arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_kind)
+        compute = function if any(pa.types.is_nested(column.type) for column in columns) else cache(function)
+        return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), arrow_kind)
 
     return F.arrow_udf(apply, kind)

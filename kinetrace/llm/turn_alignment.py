@@ -10,7 +10,6 @@ leaves any insertion after its last turn to the next run.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,7 +37,6 @@ class Passage(NamedTuple):
     cost: int
 
 
-@lru_cache(maxsize=1 << 16)
 def best_repair(run: str, before: str = START, after: str = END) -> Repair | None:
     """The cheapest repair between two states, with the ASCII-least audit on ties; None if there is none."""
     forced, usable = DELETE * run.count(MUST_GO), len(run) - run.count(MUST_GO)
