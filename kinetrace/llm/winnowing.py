@@ -7,6 +7,7 @@ window of consecutive hashes contributes its minimum, the rightmost on ties. Two
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ WORDS = r"[^\s\u0e00-\u0eff\u2e80-\u9fff]++|\S"
 CHARACTERS = r"\S"
 
 # Appending to an array copies it, so the hash is rolled in runs of this many positions.
-_RUN = 24
+_RUN = 16
+_LOWER_HALF = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -58,26 +60,34 @@ class Winnowing:
         """A cyclic polynomial (Cohen, 1997): each step rotates the hash, takes one symbol out and puts one in."""
 
         def roll(hashes: Column, change: Column) -> Column:
-            return F.concat(hashes, F.array(_rotated(F.element_at(hashes, -1), 1).bitwiseXOR(change)))
+            return F.array_append(hashes, _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(change))
 
         def run_from(first: Column) -> Column:
             opening = F.slice(symbols, first + 1, self.gram)
             seed = F.aggregate(opening, F.lit(0).cast("long"), lambda so_far, own: _rotated(so_far, 1).bitwiseXOR(own))
-            entering = F.slice(symbols, first + self.gram + 1, _RUN - 1)
-            changes = F.transform(entering, lambda own, at: _rotated(symbols[first + at], self.gram).bitwiseXOR(own))
+            leaving, entering = (F.slice(symbols, first + 1 + ahead, _RUN - 1) for ahead in (0, self.gram))
+            changes = F.zip_with(leaving, entering, lambda old, new: _rotated(old, self.gram).bitwiseXOR(new))
             return F.aggregate(changes, F.array(seed), roll)
 
         last = F.greatest(F.size(symbols) - self.gram, F.lit(0))
-        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_RUN)), run_from))
+        return F.slice(F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_RUN)), run_from)), 1, last + 1)
 
     def _minima(self, hashes: Column) -> Column:
-        def rightmost_minimum(window: Column, first: Column) -> Column:
-            return first + F.size(window) - F.array_position(F.reverse(window), F.array_min(window)).cast("int")
+        """Hashes compare by their upper halves. The lower halves make way for the position, which settles ties."""
 
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.window, F.lit(0)))
-        windows = F.transform(firsts, lambda first: F.slice(hashes, first + 1, self.window))
-        chosen = F.array_distinct(F.transform(windows, rightmost_minimum))
-        return F.transform(chosen, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
+        def widened(least: Column, step: int) -> Column:
+            later = F.slice(least, step + 1, F.size(least))
+            return F.zip_with(least, later, lambda one, other: F.least(one, other))
+
+        def located(key: Column) -> Column:
+            position = F.bitwise_not(key).bitwiseAND(_LOWER_HALF).cast("int")
+            return F.struct(position.alias("position"), hashes[position].alias("hash"))
+
+        least, reach = F.transform(hashes, lambda own, at: own.bitwiseOR(_LOWER_HALF).bitwiseXOR(at)), 1
+        while step := min(reach, self.window - reach):
+            least, reach = let(least, partial(widened, step=step)), reach + step
+        windows = F.greatest(F.size(hashes) - self.window + 1, F.lit(1))
+        return F.transform(F.array_distinct(F.slice(least, 1, windows)), located)
 
 
 FIVE_WORDS = Winnowing()

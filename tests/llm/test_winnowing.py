@@ -32,7 +32,8 @@ def plain_fingerprint(text, scheme=FIVE_WORDS):
     hashes = [hash_of(symbols[at : at + scheme.gram]) for at in range(max(len(found) - scheme.gram + 1, bool(found)))]
     places = range(len(hashes))
     windows = (places[at : at + scheme.window] for at in range(max(len(hashes) - scheme.window + 1, bool(found))))
-    return [(at, hashes[at]) for at in sorted({min(window, key=lambda at: (hashes[at], -at)) for window in windows})]
+    chosen = {min(window, key=lambda at: (hashes[at] >> 32, -at)) for window in windows}
+    return [(at, hashes[at]) for at in sorted(chosen)]
 
 
 def plain_resemblance(one, other):
