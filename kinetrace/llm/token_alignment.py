@@ -19,7 +19,7 @@ from kinetrace.llm.batches import chunk_ranges, chunked, offsets_of, pack_runs,
 from kinetrace.llm.corpus import read_documents, whole_text, with_fields
 from kinetrace.llm.scratch import settle, store
 from kinetrace.llm.token_counts import tokenizer_file
-from kinetrace.llm.vocabularies import Tokens, Vocabulary, join_runs, load_vocabulary
+from kinetrace.llm.vocabularies import Encoder, Tokens, Vocabulary, join_runs, load_vocabulary
 from kinetrace.session import broadcast_checked
 
 # What a worker remembers between texts: this many windows, each with a key of at most this many bytes.
@@ -71,16 +71,16 @@ class Aligner:
 
     def __init__(self, first: Vocabulary, second: Vocabulary) -> None:
         self.vocabularies = first, second
+        self.encoder = Encoder(self.vocabularies)
         self.memo: dict[bytes, bytes] = {}
         ids = range(max(len(first.lengths), len(second.lengths)))
         self.numerals = pa.array([f"{number}{mark}" for number in ids for mark in _MARKS], pa.large_string())
 
     def align(self, texts: pa.Array) -> Alignment:
         """The groups of non-null ``texts``. One that is empty, or that a side does not spell out, has none."""
-        sides, is_usable = [], pc.binary_length(texts).to_numpy() > 0
-        for vocabulary in self.vocabularies:
-            sides.append(vocabulary.encode(texts))
-            is_usable &= vocabulary.spells(sides[-1], texts)
+        sides, is_usable = self.encoder.encode(texts), pc.binary_length(texts).to_numpy() > 0
+        for vocabulary, side in zip(self.vocabularies, sides):
+            is_usable &= vocabulary.spells(side, texts)
         sides = tuple(side.emptied_unless(is_usable) for side in sides)
         windows = self.cut_at_anchors(sides)
         sizes, firsts = unpack_runs(self._recall(windows), np.int32)

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from kinetrace.llm.batches import offsets_of, pack_runs, unpack_runs
-from kinetrace.llm.token_counts import MAX_TOKENIZER_BYTES, load_tokenizer
+from kinetrace.llm.token_counts import MAX_TOKENIZER_BYTES, MEMO_WORD_LENGTH, MEMO_WORDS, load_tokenizer
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
@@ -48,15 +48,16 @@ class Tokens(NamedTuple):
 
 
 class Vocabulary:
-    """A tokenizer that reads every text as if a space preceded it."""
+    """A tokenizer's ``token_bytes``, and whether it ``keeps_words_apart``, so that each can be encoded on its own."""
 
-    def __init__(self, token_bytes: Sequence[bytes]) -> None:
+    def __init__(self, token_bytes: Sequence[bytes], keeps_words_apart: bool) -> None:
         self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.lengths = pc.binary_length(self.token_bytes).to_numpy()
         self.is_space_marked = np.array([token.startswith(b" ") for token in token_bytes])
+        self.keeps_words_apart = keeps_words_apart
 
-    def encode(self, texts: pa.Array) -> Tokens:
-        """All ids of the non-null ``texts``. No special token is added, and their strings are plain text."""
+    def encode(self, parts: Sequence[str]) -> Tokens:
+        """The ids of strings that start with a space. No special token is added, and their strings are plain text."""
         raise NotImplementedError
 
     def spells(self, tokens: Tokens, texts: pa.Array) -> np.ndarray:
@@ -74,39 +75,25 @@ class ByteLevelVocabulary(Vocabulary):
         if (spec["decoder"] or {}).get("type") != "ByteLevel" or spec["model"].get("end_of_word_suffix"):
             raise ValueError(f"{path} is not a byte-level tokenizer")
         splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
-        self._encodes_words_alone = (
+        keeps_words_apart = (
             (splitter.get("type"), splitter.get("use_regex"), spec["normalizer"]) == ("ByteLevel", True, None)
             and all(token["special"] for token in added)
             and all(self._tokenizer.token_to_id(chr(letter)) is not None for letter in (*_VISIBLE, *_BYTE_OF))
         )
         literal = {token["id"]: token["content"].encode() for token in added}
         entries = {number: entry for entry, number in self._tokenizer.get_vocab().items()}
-        super().__init__(
-            [
-                literal.get(number) or entries.get(number, "").translate(_BYTE_OF).encode("latin-1")
-                for number in range(max(entries) + 1)
-            ]
-        )
+        spelled = (literal.get(number) or _bytes_of(entries.get(number, "")) for number in range(max(entries) + 1))
+        super().__init__(list(spelled), keeps_words_apart)
 
-    def encode(self, texts: pa.Array) -> Tokens:
+    def encode(self, parts: Sequence[str]) -> Tokens:
         # The flag is not part of what is pickled for the tasks.
         self._tokenizer.encode_special_tokens = True
-        if self._encodes_words_alone:
-            return self._encode_distinct_words(texts)
-        return Tokens.of([self._ids([f" {text}"]) for text in texts.to_pylist()])
-
-    def _encode_distinct_words(self, texts: pa.Array) -> Tokens:
-        """The same ids for a third of the work: the tokenizer itself splits at every space that precedes a word."""
-        data, starts = unpack_runs(_after_space(texts), np.uint8)
-        is_cut = np.append((data[:-1] == _SPACE) & ~_MAY_BEGIN_SPACE[data[1:]], [False, False])
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack_runs(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string())
-        ids = np.concatenate([self._ids(some) for some in batched(distinct.to_numpy(False), _WORDS_PER_CALL)])
-        firsts = offsets_of(self.lengths[ids]).searchsorted(offsets_of(pc.binary_length(distinct).to_numpy()))
-        in_order = Tokens(ids, firsts).take(words.indices)
-        return Tokens(in_order.ids, in_order.offsets[cuts.searchsorted(starts)])
+        if not self.keeps_words_apart:
+            return Tokens.of([self._ids([part]) for part in parts])
+        # Such a tokenizer changes no byte, so many parts can share a call and be told apart by their lengths.
+        ids = np.concatenate([self._ids(some) for some in batched(parts, _WORDS_PER_CALL)])
+        starts = offsets_of(pc.binary_length(pa.array(parts)).to_numpy())
+        return Tokens(ids, offsets_of(self.lengths[ids]).searchsorted(starts))
 
     def _ids(self, parts: Sequence[str]) -> np.ndarray:
         # A batch of one skips the character offsets, yet keeps to the one core that the task was given.
@@ -121,15 +108,51 @@ class PieceVocabulary(Vocabulary):
         if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
             raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
         self._model = model = SentencePieceProcessor(model_file=path)
-        super().__init__(
-            [
-                bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
-                for number, piece in enumerate(map(model.id_to_piece, range(len(model))))
-            ]
-        )
+        spelled = [
+            bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+            for number, piece in enumerate(map(model.id_to_piece, range(len(model))))
+        ]
+        super().__init__(spelled, keeps_words_apart=not any(b" " in token.lstrip(b" ") for token in spelled))
+
+    def encode(self, parts: Sequence[str]) -> Tokens:
+        runs = self._model.encode([part[1:] for part in parts], num_threads=1)
+        return Tokens(np.fromiter(chain.from_iterable(runs), np.int32), offsets_of(list(map(len, runs))))
+
 
-    def encode(self, texts: pa.Array) -> Tokens:
-        return Tokens.of([np.array(self._model.encode(text), np.int32) for text in texts.to_pylist()])
+class Encoder:
+    """Tokenises whole texts by several vocabularies. Words that a worker has met before need no tokenizer."""
+
+    def __init__(self, vocabularies: Sequence[Vocabulary]) -> None:
+        self._vocabularies = vocabularies
+        self._memo: dict[str, tuple[bytes, ...]] = {}
+
+    def encode(self, texts: pa.Array) -> list[Tokens]:
+        """Per vocabulary, exactly the ids that it gives a space followed by each of the non-null ``texts``."""
+        data, starts = unpack_runs(_after_space(texts), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if all(vocabulary.keeps_words_apart for vocabulary in self._vocabularies):
+            spaces = np.flatnonzero(data[:-1] == _SPACE)
+            is_cut[spaces] = (data[spaces - 1] != _SPACE) & ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words, sides = pack_runs(data, cuts).dictionary_encode(), []
+        encoded = self._recall(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False))
+        for side in range(len(self._vocabularies)):
+            packed = pa.array([ids[side] for ids in encoded], pa.large_binary())
+            ids, offsets = unpack_runs(packed.take(words.indices), np.int32)
+            sides.append(Tokens(ids, offsets[cuts.searchsorted(starts)]))
+        return sides
+
+    def _recall(self, words: np.ndarray) -> list[tuple[bytes, ...]]:
+        encoded = list(map(self._memo.get, words))
+        if unknown := [place for place, ids in enumerate(encoded) if ids is None]:
+            new_words = words[unknown].tolist()
+            sides = (pack_runs(*vocabulary.encode(new_words)).to_numpy(False) for vocabulary in self._vocabularies)
+            for place, word, ids in zip(unknown, new_words, zip(*sides)):
+                encoded[place] = ids
+                if len(self._memo) < MEMO_WORDS and len(word) <= MEMO_WORD_LENGTH:
+                    self._memo[word] = ids
+        return encoded
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -144,6 +167,10 @@ def join_runs(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(parts.type, len(offsets) - 1, [None, pa.py_buffer(starts), data])
 
 
+def _bytes_of(entry: str) -> bytes:
+    return entry.translate(_BYTE_OF).encode("latin-1")
+
+
 def _after_space(texts: pa.Array) -> pa.Array:
     nothing, space = pa.array([b"", b" "], pa.large_binary())
     return pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), space)
