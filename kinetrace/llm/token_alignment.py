@@ -20,12 +20,17 @@ from kinetrace.llm.corpus import read_documents, whole_text, with_fields
 from kinetrace.llm.scratch import settle, store
 from kinetrace.llm.token_counts import tokenizer_file
 from kinetrace.llm.vocabularies import Encoder, Tokens, Vocabulary, join_runs, load_vocabulary
-from kinetrace.session import broadcast_checked
+from kinetrace.session import broadcast_checked, changed_settings
 
 # What a worker remembers between texts: this many windows, each with a key of at most this many bytes.
-MEMO_WINDOWS, MEMO_KEY_BYTES = 200_000, 96
+MEMO_WINDOWS, MEMO_KEY_BYTES = 100_000, 96
 
-_LINKS_AT_ONCE = 1 << 20
+_TEXT_BYTES = _LINKS_AT_ONCE = 1 << 20
+# A row holds thousands of ids, so batches of the usual number of rows would take hundreds of megabytes.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 # No id has these bytes, so they can part the two id tuples of a key.
 _KEY_SEPARATOR = b"\xff" * 4
 # What follows an id in the written groups: within a side, after A's side, after B's side, and after a text.
@@ -148,7 +153,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, columns: Sequence[st
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared.value
-        for chunk in chunked(batches, "text"):
+        for chunk in chunked(batches, "text", _TEXT_BYTES):
             found = aligner.align(chunk["text"])
             values = [_COLUMNS[name][1](found, aligner) for name in columns]
             yield pa.record_batch([chunk["doc_id"], *values], ["doc_id", *columns])
@@ -208,7 +213,8 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str |
             "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
         )
 
-    return settle(build, "token-alignments")
+    with changed_settings(spark, _SMALL_BATCHES):
+        return settle(build, "token-alignments")
 
 
 def vocabulary_mapping(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,10 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from kinetrace.llm.batches import offsets_of, pack_runs, unpack_runs
-from kinetrace.llm.token_counts import MAX_TOKENIZER_BYTES, MEMO_WORD_LENGTH, MEMO_WORDS, load_tokenizer
+from kinetrace.llm.token_counts import MAX_TOKENIZER_BYTES, MEMO_WORD_LENGTH, load_tokenizer
+
+# A worker remembers the ids of this many words between texts.
+MEMO_WORDS = 300_000
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
