@@ -15,8 +15,13 @@ _NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"],
     "EPL-2.0": ["the Eclipse Public License, Version 2.0", "the Eclipse Public License 2.0"],
+    "Apache-1.1": ["the Apache License, Version 1.1"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
+    "EPL-1.0": ["the Eclipse Public License, Version 1.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.0": [f"the GNU {kind} General Public License, version 2" for kind in ("Lesser", "Library")],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -30,6 +35,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_PORTS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 _OPENINGS = (
     "Licensed under",
     "Released under",
@@ -47,8 +53,10 @@ any later version. This program is distributed in the hope that it will be usefu
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
 more details."""
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Lesser General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -110,8 +118,11 @@ def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
     names = dict(_NAMES)
     for code, terms in _CREATIVE_COMMONS.items():
-        names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+        for version, port in _CREATIVE_COMMONS_PORTS.items():
+            full_name = f"a Creative Commons {terms} {version} {port} License"
+            names[f"CC-{code}-{version}"] = [f"CC {code} {version}", full_name]
     notices = [(key, f"{opening} {name}.") for key in names for name in names[key] for opening in _OPENINGS]
+    notices += [(key, f"SPDX-License-Identifier: {key}") for key in names]
     headers = [(key, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()]
     return [*_TEXTS.items(), *_TITLES.items(), *headers, *notices, *templates_in(_WHOLE_TEXTS)]
 

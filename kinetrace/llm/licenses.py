@@ -1,30 +1,35 @@
 """Finding licence notices and texts in documents by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of a text, so passages are compared: runs of consecutive lines or
-sentences. Normalising folds case and compatibility characters, keeps only letters and digits, and
+A notice is usually a small part of a text, so passages are compared: runs of consecutive lines, sentences
+or clauses. Normalising folds case and compatibility characters, keeps only letters and digits, and
 spells "licence" one way, which also strips comment marks and line wrapping.
 """
 
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinetrace.llm.batches import annotate
+from kinetrace.llm.batches import annotate, offsets_of, owners_of
 from kinetrace.llm.corpus import read_documents
 from kinetrace.llm.license_templates import standard_templates, templates_in
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
 _WORD = re.compile(r"[^\W_]+")
-_UNIT_END = re.compile(r"\n|[.!?](?= )|\Z")
+_UNIT_END = re.compile(r"\n|[.!?,;](?= )|\Z")
+# A wording of fewer words differs between the versions of a licence in little but the number.
+_NOTICE_WORDS = 100
+# A bigram with the version counts this much on top of 1, so that one sum tells both.
+_VERSION = 1 << 32
 
 
 class Match(NamedTuple):
@@ -43,94 +48,150 @@ class Match(NamedTuple):
 
 
 class _Unit(NamedTuple):
-    """A line or sentence."""
+    """A line, sentence or clause."""
 
     start: int
     end: int
     words: list[str]
 
 
+class _Template(NamedTuple):
+    """A wording's licence, the weight of each of its bigrams, and the most words that a passage may spend on them."""
+
+    name: str
+    weights: dict[tuple[str, str], int]
+    most_words: int
+
+
 def normalised_words(text: str) -> list[str]:
     """The words of ``text`` as they are compared."""
     return _WORD.findall(unicodedata.normalize("NFKC", text).lower().replace("licence", "license"))
 
 
 class TemplateIndex:
-    """The templates' bigram sets by size. Sets of sizes a and b reach a Dice of 2 min(a, b) / (a + b) at most."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]], threshold: float):
-        wordings = [(name, normalised_words(text)) for name, text in templates]
-        sets = [(name, frozenset(pairwise(words))) for name, words in wordings]
-        self.templates = sorted((template for template in sets if template[1]), key=lambda template: len(template[1]))
-        self.sizes = [len(bigrams) for _, bigrams in self.templates]
-        self.known = frozenset().union(*(bigrams for _, bigrams in self.templates))
-        self.threshold = threshold
-        # The smallest share of either set that a match has in common, with room for rounding.
-        self.least_share = threshold / (2 - threshold) - 1e-9
-        # Long licences repeat their phrases. A passage may do so twice as much as the most repetitive template.
-        repeats = (len(words[1:]) / len(bigrams) for (_, words), (_, bigrams) in zip(wordings, sets) if bigrams)
-        self.words_per_bigram = 2 * max(repeats, default=1)
+    """The templates by bigram. Sets of sizes a and b with s in common have a Dice of 2 s / (a + b).
+
+    So a match shares at least ``threshold / (2 - threshold)`` of a template, and exceeds its size by the inverse at
+    most. With ``same_version``, a notice must also hold the version number of the licence that it is taken for.
+    """
+
+    def __init__(self, templates: Sequence[tuple[str, str]], threshold: float, same_version: bool = False):
+        self.threshold, self.least_share = threshold, threshold / (2 - threshold) - 1e-9
+        self.templates, self.owners = [], defaultdict(list)
+        for name, text in sorted(templates):
+            words = normalised_words(text)
+            version = tuple(re.findall("[0-9]+", name)) if same_version and len(words) < _NOTICE_WORDS else ()
+            weights = {bigram: 1 + _VERSION * bigram[1].endswith(version) for bigram in pairwise(words)}
+            for bigram in weights:
+                self.owners[bigram].append(len(self.templates))
+            # Long licences repeat their phrases. A passage may do so twice as much as its template.
+            self.templates.append(_Template(name, weights, int(2 * len(words) / self.least_share)))
 
     def scan(self, text: str) -> list[Match]:
-        """The best matches that do not overlap, strongest first. Ties go by start, length and licence.
+        """The best matches that do not overlap, strongest first. Ties go to the earliest, longest and first by name.
 
-        A match is accepted as soon as no later passage can be stronger. The passages that start inside
-        it are then never tried, so a copy of a long licence costs about one pass over its words.
+        Every passage that opens with a bigram of a candidate template is rated, in time linear in the text.
         """
-        if self.known.isdisjoint(pairwise(normalised_words(text))):
+        known = self.owners.keys() & pairwise(normalised_words(text))
+        held = sorted(Counter(chain.from_iterable(map(self.owners.get, known))).items())
+        candidates = [self.templates[at] for at, n in held if n >= self.least_share * len(self.templates[at].weights)]
+        if not candidates:
             return []
-        edges = [0, *(end.end() for end in _UNIT_END.finditer(text))]
-        units = [_Unit(start, end, normalised_words(text[start:end])) for start, end in pairwise(edges)]
-        units = [unit for unit in units if unit.words]
-        waiting, chosen, taken = [], [], bytearray(len(text))
-
-        def accept_above(strength: int) -> None:
-            while waiting and waiting[0][-1].strength > strength:
-                match = heappop(waiting)[-1]
-                if taken.find(1, match.start, match.end) < 0:
-                    taken[match.start : match.end] = b"\1" * (match.end - match.start)
-                    chosen.append(match)
-
-        for first, ceiling in enumerate(self._known_from(units)):
-            accept_above(ceiling)
-            if ceiling and not taken[units[first].start]:
-                for match in self._matches_from(units, first):
-                    heappush(waiting, (-match.strength, match.start, -match.end, match))
-        accept_above(0)
+        passages, waiting, chosen = _Passages(text, candidates, self.threshold), [], []
+        taken, ends = bytearray(len(passages.units)), {}
+
+        def rate(first: int, end: int) -> None:
+            ends.update(dict.fromkeys(range(first, end), end))
+            for start, stop, match in passages.best_by_start(first, end):
+                heappush(waiting, (-match.strength, start, -stop, end, match))
+
+        rate(0, len(taken))
+        while waiting:
+            _, start, reverse, end, match = heappop(waiting)
+            obstacle = taken.find(1, start, -reverse)
+            if obstacle < 0:
+                taken[start:-reverse] = b"\1" * (-reverse - start)
+                chosen.append(match)
+            elif obstacle > start and ends[start] == end:
+                rate(max(taken.rfind(1, 0, start) + 1, passages.earliest_start(obstacle)), obstacle)
         return chosen
 
-    def _known_from(self, units: list[_Unit]) -> list[int]:
-        """For each unit, how many of the templates' bigrams the text holds from there on."""
-        seen, next_word, counts = set(), [], []
-        for unit in reversed(units):
-            seen |= self.known.intersection(pairwise(unit.words + next_word))
-            next_word = unit.words[:1]
-            counts.append(len(seen))
-        return counts[::-1]
 
-    def _matches_from(self, units: list[_Unit], first: int) -> Iterator[Match]:
-        """Lengthen a passage while templates know enough of its bigrams, it does not repeat itself, and one may fit.
+class _Passages:
+    """A text's bigrams in order, each with the next one like it, for counting distinct ones in a moving window."""
 
-        A template is intersected with the passage when the size bounds first admit it, then only with what is added.
-        """
-        bigrams, last_word, length, known, overlaps = set(), [], 0, 0, {}
-        for last in range(first, len(units)):
-            words = units[last].words
-            added = set(pairwise(last_word + words)) - bigrams
-            bigrams |= added
-            last_word, length, size = words[-1:], length + len(words), len(bigrams)
-            known += len(added & self.known)
-            if known < self.least_share * size or length > self.words_per_bigram * size + 1:
-                return
-            smallest = bisect_left(self.sizes, size * self.least_share)
-            if smallest == len(self.sizes):
-                return
-            for place in range(smallest, bisect_right(self.sizes, size / self.least_share)):
-                name, template = self.templates[place]
-                shared = overlaps[place] + len(added & template) if place in overlaps else len(bigrams & template)
-                overlaps[place] = shared
-                if (dice := 2 * shared / (size + len(template))) >= self.threshold:
-                    yield Match(units[first].start, units[last].end, name, dice, shared)
+    def __init__(self, text: str, templates: Sequence[_Template], threshold: float):
+        edges = [0, *(end.end() for end in _UNIT_END.finditer(text))]
+        units = (_Unit(start, end, normalised_words(text[start:end])) for start, end in pairwise(edges))
+        self.units, self._templates, self._threshold = [unit for unit in units if unit.words], templates, threshold
+        totals = np.array([sum(template.weights.values()) for template in templates])
+        self._sizes, self._versions = totals % _VERSION, totals - totals % _VERSION
+        self._most_words = np.array([template.most_words for template in templates])
+        self._firsts = offsets_of(np.array([len(unit.words) for unit in self.units], int))
+        self._unit_of = owners_of(self._firsts)[1:]
+        numbers: dict[tuple[str, str], int] = {}
+        bigrams = pairwise(word for unit in self.units for word in unit.words)
+        codes = np.array([numbers.setdefault(bigram, len(numbers)) for bigram in bigrams], int)
+        order = codes.argsort(kind="stable")
+        earlier, later = (side[np.diff(codes[order]) == 0] for side in (order[:-1], order[1:]))
+        self._previous, self._next = np.full(len(codes), -1), np.full(len(codes), len(codes))
+        self._previous[later], self._next[earlier] = earlier, later
+
+        # A row of weights per bigram: 1 for the passage's own size, then one per template. Unknown ones share a row.
+        shared = list(numbers.keys() & chain.from_iterable(template.weights for template in templates))
+        rows, self._weights = np.zeros(len(numbers), int), np.zeros((len(shared) + 1, len(templates) + 1), np.int64)
+        rows[[numbers[bigram] for bigram in shared]], self._weights[:, 0] = np.arange(1, len(shared) + 1), 1
+        for column, template in enumerate(templates, start=1):
+            for bigram in numbers.keys() & template.weights.keys():
+                self._weights[rows[numbers[bigram]], column] = template.weights[bigram]
+        self._rows = rows[codes]
+
+    def earliest_start(self, unit: int) -> int:
+        """The first unit from which a passage can reach ``unit``."""
+        return int(self._firsts.searchsorted(self._firsts[unit] - self._most_words.max()))
+
+    def best_by_start(self, first: int, end: int) -> Iterator[tuple[int, int, Match]]:
+        """For each start among these units, the end and the match of its best passage per size class of templates."""
+        classes = np.log2(self._most_words) // 3
+        for size_class in np.unique(classes):
+            yield from self._sweep(first, end, np.flatnonzero(classes == size_class))
+
+    def _sweep(self, first: int, end: int, places: np.ndarray) -> Iterator[tuple[int, int, Match]]:
+        """Keep what each unit adds to a passage. As the start passes a bigram, the next like it counts instead."""
+        firsts, rows, weights = self._firsts, self._rows, self._weights.take([0, *places + 1], axis=1)
+        # A passage reaches the threshold just if these pulls add up to that share of the template's size.
+        pulls, needed = 2.0 * (weights[:, 1:] > 0) - self._threshold, self._threshold * self._sizes[places] - 1e-6
+        largest, reach = self._sizes[places].max() * (2 / self._threshold - 1) + 1, self._most_words[places].max()
+        is_known, last_bigram = weights[:, 1:].any(axis=1), firsts[end] - 1
+        added, pulled = np.zeros((end - first, len(places) + 1), np.int64), np.zeros((len(places), end - first))
+
+        def count(bigrams: np.ndarray, change: np.ufunc) -> None:
+            change.at(added, self._unit_of[bigrams] - first, weights[rows[bigrams]])
+            change.at(pulled.T, self._unit_of[bigrams] - first, pulls[rows[bigrams]])
+
+        count(firsts[first] + np.flatnonzero(self._previous[firsts[first] : last_bigram] < firsts[first]), np.add)
+        for start in range(first, end):
+            own = np.arange(firsts[start], min(firsts[start + 1], last_bigram))
+            if is_known[rows[own]].any():
+                ahead = added[start - first : firsts.searchsorted(firsts[start] + reach, "right") - 1 - first]
+                ahead = ahead[: ahead[:, 0].cumsum().searchsorted(largest)]
+                most = pulled[:, start - first :][:, : len(ahead)].cumsum(axis=1).max(axis=1, initial=0)
+                if len(near := np.flatnonzero(most >= needed)):
+                    yield from self._best(start, places[near], ahead.T[[0, *near + 1]].cumsum(axis=1).T)
+            count(self._next[own][self._next[own] < last_bigram], np.add)
+            if start + 1 < end:
+                count(own[-1:], np.subtract)
+
+    def _best(self, start: int, places: np.ndarray, sums: np.ndarray) -> Iterator[tuple[int, int, Match]]:
+        """The strongest of the passages from ``start``, if any fits. ``sums`` has a row for each end."""
+        shared, words = sums[:, 1:] & _VERSION - 1, self._firsts[start + 1 :][: len(sums), None] - self._firsts[start]
+        dice, has_version = 2 * shared / (sums[:, :1] + self._sizes[places]), sums[:, 1:] >= self._versions[places]
+        fits = (dice >= self._threshold) & has_version & (words <= self._most_words[places])
+        back, best = map(int, np.unravel_index((fits * dice**2 * shared)[::-1].argmax(), fits.shape))
+        if fits[~back, best]:
+            stop, name = start + len(sums) - back, self._templates[places[best]].name
+            scores = float(dice[~back, best]), int(shared[~back, best])
+            yield start, stop, Match(self.units[start].start, self.units[stop - 1].end, name, *scores)
 
 
 def scan_licenses(
@@ -139,12 +200,13 @@ def scan_licenses(
     """Add ``license_matches``: ``start``, ``end``, ``license``, ``dice`` and ``shared_bigrams``, strongest first.
 
     ``templates`` pairs licences with wordings, and travels with the tasks, so nothing is shuffled.
-    The list is empty for a text, null or not, in which no passage reaches ``threshold``.
+    The list is empty for a text, null or not, in which no passage reaches ``threshold``. It replaces a column
+    of its name. Repeated rows get equal lists, and an empty table gives no rows.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates hold more than {MAX_TEMPLATE_CHARS} characters")
-    index = TemplateIndex(templates, threshold)
+    index = TemplateIndex(templates, threshold, same_version=True)
 
     def measure(texts: pa.Array) -> list[list[list[Match]]]:
         return [[index.scan(text) for text in texts.to_pylist()]]

@@ -4,6 +4,8 @@ import random
 import textwrap
 from itertools import combinations, pairwise, product
 
+import pytest
+
 from kinetrace.llm.license_templates import standard_templates
 from kinetrace.llm.licenses import TemplateIndex, document_licenses, normalised_words, scan_licenses
 from tests.llm.texts import ODD_TEXTS, by_id, change_words, corpus_of, invent_prose, invent_words, with_extras
@@ -90,6 +92,38 @@ def test_variants_and_several_notices(spark):
     assert {match.license for match in row.license_matches} == {"LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0"}
 
 
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Copyright (c) 2020 Acme Inc, licensed under the MIT License", ["MIT"]),
+        ("Copyright 2020 Acme Widgets Ltd, all rights reserved", ["LicenseRef-All-Rights-Reserved"]),
+        ("# SPDX-License-Identifier: MIT", ["MIT"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("Licensed under the GNU General Public License, version 1.", ["GPL-1.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.", ["LGPL-2.0"]),
+        ("This work is licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+        ("Licensed under the GNU General Public License, version 7.", []),
+    ],
+)
+def test_notices_get_the_version_that_they_name(notice, expected):
+    index = TemplateIndex(standard_templates(), 0.8, same_version=True)
+    assert [match.license for match in index.scan(notice)] == expected
+
+
+def test_a_passage_may_open_with_unrelated_words():
+    clauses = invent_terms(random.Random(19), 6)
+    text = "one two three four five six seven eight nine ten " + "".join(clauses)
+    [match] = TemplateIndex([("L", "".join(clauses))], 0.8).scan(text.replace("\n", " ", 1))
+    assert (match.start, match.dice) == (0, dice_coefficient(text, "".join(clauses)))
+
+
+def test_a_file_of_joined_licences_yields_each_of_them():
+    texts = {name: text for name, text in standard_templates() if len(text) > 5000}
+    whole = [(name, texts[name]) for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0")] * 3
+    found = TemplateIndex(standard_templates(), 0.8, same_version=True).scan("\n".join(text for _, text in whole))
+    assert [match.license for match in sorted(found) if match.shared_bigrams > 400] == [name for name, _ in whole]
+
+
 def test_a_tie_goes_to_the_first_licence_by_name():
     [match] = TemplateIndex([("b", "free for all"), ("a", "Free, for all!"), ("c", "")], 0.8).scan("free for all")
     assert match.license == "a"
