@@ -171,5 +171,7 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, planted, name, stag
     elif name == "packing":
         pieces = (len(ids) // 2048 + 1 for ids in library_ids(WORD_BPE, ODD_TEXTS[:-1]))
         assert kept == {900 + place: 2 * count for place, count in enumerate(pieces)}
+    elif name == "near_duplicates":
+        assert kept == {900 + place: 1 for place, text in enumerate(ODD_TEXTS[:-1]) if text != "one two  three\n"}
     else:
-        assert kept == dict.fromkeys(range(900, 899 + len(ODD_TEXTS)), 1 if name == "near_duplicates" else 2)
+        assert kept == dict.fromkeys(range(900, 899 + len(ODD_TEXTS)), 2)
