@@ -34,7 +34,8 @@ class Blocks:
     """
 
     def __init__(self, train: TrainRows, prepare: Callable[[Matrix, np.ndarray], Arrays], binned: bool = False) -> None:
-        rows, column, unpack = (train.binned().rows, "bins", unpack_bins) if binned else (train.rows, "features", to_rows)
+        rows = train.binned().rows if binned else train.rows
+        column, unpack = ("bins", unpack_bins) if binned else ("features", to_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
             for block in (batch[part] for batch in batches for part in row_ranges(len(batch), _BLOCK_ROWS)):

@@ -90,7 +90,8 @@ class QuadraticDiscriminantModel(Model):
         limit = max(setting(self.factors.sparkSession, MAX_BROADCAST_BYTES) // _PORTIONS_PER_LIMIT, 1)
         numbered = zip(np.cumsum([size for *_, size in strips]) // limit, strips)
         runs = ([strip[:2] for _, strip in run] for _, run in groupby(numbered, lambda pair: pair[0]))
-        return [(run[0][0], F.expr(f"(class_no, strip) >= {run[0]} AND (class_no, strip) <= {run[-1]}")) for run in runs]
+        place = "(class_no, strip)"
+        return [(run[0][0], F.expr(f"{place} >= {run[0]} AND {place} <= {run[-1]}")) for run in runs]
 
     def _broadcast(self, portion: Column) -> Shared:
         strips = sorted(zip(*self.factors.where(portion).toArrow().to_pydict().values()))
@@ -143,8 +144,8 @@ def fit_quadratic_discriminant(train: TrainRows, loading: float = DIAGONAL_LOADI
             yield class_no, number, np.log(loaded[strip] / loading).sum(), directions[strip].tobytes()
 
     factors = from_scatter_roots(train, np.arange(len(counts)), supports, finish, _FACTOR_SCHEMA)
-    stored = materialise(factors, "covariance-factors")
-    return QuadraticDiscriminantModel(train.labels, moments.priors, moments.means, supports, is_low_rank, loading, stored)
+    fitted = train.labels, moments.priors, moments.means, supports, is_low_rank, loading
+    return QuadraticDiscriminantModel(*fitted, materialise(factors, "covariance-factors"))
 
 
 def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -230,7 +230,8 @@ def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Gr
             members = members.repeat(growth.weights(block.ids[members], trees[root]))
             below = growth._replace(depth=growth.depth - int(depths[root]))
             subtree, gains = grow_subtree(block, cuts, members, below, keys[root])
-            grown.append((*np.int32([trees[root], root, home_of[root], _luggage(subtree, cuts, below)]), gains, *subtree))
+            place = np.int32([trees[root], root, home_of[root], _luggage(subtree, cuts, below)])
+            grown.append((*place, gains, *subtree))
         names = ["tree", "root", "home", "luggage", "gains", *Subtree._fields]
         return pa.table([pa.array(column) for column in zip(*grown)], names)
 

@@ -86,8 +86,8 @@ class NodeIndex:
             luggage: What each task needs of its rows.
             growth: If given, a row visits only for the trees that use it.
         """
-        locate, shared = self.locator(), broadcast_checked(self.rows.sparkSession, (homes, luggage), "The leaves' tasks")
-        step = rows_at_once(len(self.cuts))
+        locate, step = self.locator(), rows_at_once(len(self.cuts))
+        shared = broadcast_checked(self.rows.sparkSession, (homes, luggage), "The leaves' tasks")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             home_of, needed = shared()

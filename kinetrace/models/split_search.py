@@ -130,7 +130,7 @@ class SplitSearch:
     ) -> tuple[_Lines, np.ndarray | None]:
         """The lines of a first pass, and which of them each of the parents' lines is added to."""
         width, (weight, parent, sibling) = len(self._index.cuts), self._nodes
-        own, of_parent, of_sibling = (each[:, None] * width + features for each in (nodes, parent[nodes], sibling[nodes]))
+        own, of_parent, of_sibling = np.array([nodes, parent[nodes], sibling[nodes]])[..., None] * width + features
         lead = weight[nodes] - weight[sibling[nodes]]
         is_heavier = (lead > 0) | (lead == 0) & (nodes > sibling[nodes])
         is_derived = is_heavier[:, None] & np.isin(of_parent, inherited.pairs if inherited else [])

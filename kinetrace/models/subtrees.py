@@ -12,6 +12,8 @@ from kinetrace.models.binning import Block
 from kinetrace.models.value_counts import midway
 from kinetrace.operators.matrices import joined_ranges, row_ranges, rows_at_once
 
+Search = Callable[[np.ndarray, np.ndarray, bool], np.ndarray]
+
 LEAF = -1
 
 # Splits whose mean Gini impurities are this close are tied. The feature tried first wins, then the lowest threshold.
@@ -48,9 +50,7 @@ class Growth(NamedTuple):
         offset = np.uint64((SEED + int(tree)) * 0x9E3779B97F4A7C15 % 2**64)
         return np.searchsorted(_DRAW_ODDS, _scramble(ids.astype(np.uint64) + offset) / 2.0**64)
 
-    def best_splits(
-        self, search: Callable[[np.ndarray, np.ndarray, bool], np.ndarray], nodes: np.ndarray, keys: np.ndarray, width: int
-    ) -> np.ndarray:
+    def best_splits(self, search: Search, nodes: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
         """Search each node among the features that its key draws, then among all, and then more finely.
 
         ``search`` takes nodes, a row of features for each and a resolution. It returns a row per node that
@@ -114,7 +114,8 @@ class Subtree(NamedTuple):
         joined = cls(*(column.flatten().to_numpy() for column in columns))
         nodes, entries = (column.value_lengths().to_numpy() for column in (columns[0], columns[-1]))
         firsts = (nodes.cumsum() - nodes).astype(np.int32)
-        return joined._replace(left=joined.left + firsts.repeat(nodes), leaf=joined.leaf + firsts.repeat(entries)), firsts
+        shifted = joined._replace(left=joined.left + firsts.repeat(nodes), leaf=joined.leaf + firsts.repeat(entries))
+        return shifted, firsts
 
     def voter(self) -> Callable[[np.ndarray, np.ndarray, int | np.ndarray], tuple[np.ndarray, ...]]:
         """A function like ``Branches.descend`` that gives vector, class and share for every class in each leaf."""

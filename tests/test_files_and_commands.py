@@ -195,7 +195,7 @@ def test_the_folder_study_hands_its_tables_on_at_fixed_paths(spark, tmp_path):
     cleaned, result = read_csv_table(out / "traffic_fast_stat_cleaned.csv"), pd.read_parquet(out / "predictions")
     assert cleaned.label.value_counts().to_dict() == {0: 54, 1: 54} and set(cleaned.scene_count_story_mode) == {0, 1}
     assert result.split.value_counts().to_dict() == {"fast": 108, "train": 96, "test": 12}
-    assert result.prediction.equals(result.label) and len(pd.read_parquet(out / "traffic_unlabelled")) == 54
+    assert result.prediction.equals(result.label) and len(pd.read_parquet(out / "traffic_unlabelled")) == 2 * 54
     assert len(Identifier.load(spark, f"{out}/traffic_model").feature_names) == result.feature_count[0]
 
 

@@ -165,8 +165,9 @@ def test_a_merge_after_the_catalog_and_the_lateness_changed_equals_a_fresh_one(s
     for folder, listed in ((before, "file_id >= 4"), (after, "file_id NOT BETWEEN 4 AND 7")):
         folder.mkdir()
         study_with(study, folder, "corpus_files", listed)
-    # Alone, the late packets are in order, so they only become late when the others arrive.
-    study_with(str(before), before, "traffic_packets", "seq % 46 = 0 OR recording_id < 8")
+    # Among themselves the delayed packets are in order, so they only turn out late when the others arrive.
+    is_delayed = "logged_at > (SELECT min(logged_at) + INTERVAL 2 HOUR FROM traffic_packets)"
+    study_with(str(before), before, "traffic_packets", f"{is_delayed} OR recording_id < 8")
     maintenance.merge_late_packets(spark, str(before), f"{tmp_path}/out")
     found = maintenance.merge_late_packets(spark, str(after), f"{tmp_path}/out")
     assert_same_rows(found, run_sql(maintenance_sql.MERGED_TRAFFIC_FEATURES_SQL, str(after)))

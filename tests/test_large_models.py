@@ -66,7 +66,8 @@ def test_factors_in_strips_and_merged_in_a_tree_equal_brute_force(spark, monkeyp
 
 def test_sparse_vectors_give_every_model_the_same_fit_as_arrays(spark):
     random, y = np.random.default_rng(12), np.arange(90) % 3
-    x = (random.normal(size=(90, 14)) + y[:, None]) * (random.random((90, 14)) < 0.3) * (np.arange(14) % 4 != y[:, None])
+    x = (random.normal(size=(90, 14)) + y[:, None]) * (random.random((90, 14)) < 0.3)
+    x[np.arange(14) % 4 == y[:, None]] = 0
     both = table(spark, zip(y.tolist(), x.tolist())).coalesce(2), sparse_table(spark, x, y)
     trains = [TrainRows.of(rows.where("row_id < 70")) for rows in both]
     shortened = {
@@ -94,7 +95,8 @@ def test_far_cells_are_ruled_out_before_the_shuffle(spark, monkeypatch):
 
     monkeypatch.setattr(NeighboursModel, "_sweep", listing)
     with changed_settings(spark, {MAX_GROUP_ROWS: 100}):
-        found = outcomes(fit_classifier(partial(fit_nearest_neighbours, cell_rows=20), rows.where("row_id % 3 = 1")), rows)
+        model = fit_classifier(partial(fit_nearest_neighbours, cell_rows=20), rows.where("row_id % 3 = 1"))
+        found = outcomes(model, rows)
     vectors = Vectors.of(rows)
     assert_same_outcomes(found, vectors.score(brute_force.nearest_neighbours, vectors.rows.row_id % 3 == 1))
     assert len(sent) == 18 and 0 < sum(sent) < 2 * len(x) / 3

@@ -28,7 +28,8 @@ from tests.test_models import assert_same_outcomes, outcomes, table
 
 
 def plain_nodes(x, y, names):
-    return sorted((path, None if at is None else names[at], *rest) for path, at, *rest in brute_force.decision_tree(x, y))
+    nodes = brute_force.decision_tree(x, y)
+    return sorted((path, None if at is None else names[at], *rest) for path, at, *rest in nodes)
 
 
 def purity(classes):
