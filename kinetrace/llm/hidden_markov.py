@@ -38,8 +38,8 @@ def log10_likelihoods(model: Parameters, symbols: np.ndarray, offsets: np.ndarra
     return np.bincount(steps.sequence, np.log10(_forward(model, steps)))
 
 
-def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> Parameters:
-    """How often the model expects each first state, transition and emission in these non-empty sequences."""
+def expectation(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> tuple[Parameters, float]:
+    """The expected first states, transitions and emissions of non-empty sequences, and their log10 probability."""
     steps = _Steps.of(symbols, offsets)
     edges, states = steps.edges, len(model.start)
     posterior = np.empty((len(symbols), states))
@@ -56,7 +56,8 @@ def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray)
         np.matmul(evidence, model.transition.T, out=backward[:running])
         earlier *= backward[:running]
     emissions = [np.bincount(steps.symbols, column, len(model.emission)) for column in posterior.T]
-    return Parameters(posterior[: edges[1]].sum(axis=0), transitions * model.transition, np.column_stack(emissions))
+    counts = Parameters(posterior[: edges[1]].sum(axis=0), transitions * model.transition, np.column_stack(emissions))
+    return counts, np.log10(scales).sum()
 
 
 def _forward(model: Parameters, steps: _Steps, history: np.ndarray | None = None) -> np.ndarray:

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from kinetrace.llm.batches import Words, chunked, offsets_of, owners_of, pack_runs, unpack_runs
 from kinetrace.llm.corpus import in_fold, read_documents, whole_text
-from kinetrace.llm.hidden_markov import Parameters, expected_counts, log10_likelihoods
+from kinetrace.llm.hidden_markov import Parameters, expectation, log10_likelihoods
 from kinetrace.llm.scratch import settle, store
 from kinetrace.operators.skew import join_spread
+from kinetrace.session import broadcast_checked
 
 # The end token is the empty word, which no text can hold.
 _END, _RARE, _FIRST_WORD = 0, 1, 2
@@ -29,7 +31,7 @@ MAX_SYMBOLS = 1 << 16
 # Longer words never get a symbol of their own, which bounds the bytes of the broadcast vocabulary.
 _MAX_WORD_BYTES = 64
 _WORD_SHARE = 0.02
-_TEXT_BYTES, _TRAINING_BYTES, _SCORING_BYTES = 6 << 20, 1 << 20, 4 << 20
+_TEXT_BYTES, _TRAINING_BYTES, _SCORING_BYTES = 6 << 20, 2 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -54,18 +56,19 @@ def score_with_hmm(
     docs: DataFrame,
     held_out: Column,
     states: int = 8,
-    iterations: int = 3,
+    iterations: int | None = None,
     symbols: int = MAX_SYMBOLS,
-    segment_tokens: int = 512,
+    min_gain: float = 1e-3,
 ) -> DataFrame:
     """Fit the model to all rows that are not ``held_out``, and score every row. Other columns are dropped.
 
     The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-half unigrams) and ``score`` (under
     the model). A null or empty text is the end token alone. Without training rows the model is uniform.
+    Repeated rows count and are scored again, and an empty table gives no rows.
 
-    Training covers every token, but restarts the chain after ``segment_tokens`` to keep the recursions
-    short. Scoring runs the forward recursion over the whole text.
+    Training and scoring both run their recursions over whole texts. Unless a number of ``iterations`` is
+    given, training ends when one raises the log-likelihood by no more than the share ``min_gain`` of it.
     """
     if not _FIRST_WORD <= symbols <= MAX_SYMBOLS:
         raise ValueError(f"symbols must lie between {_FIRST_WORD} and {MAX_SYMBOLS}")
@@ -76,8 +79,9 @@ def score_with_hmm(
     )
     vocabulary = _count_words(texts, symbols)
     encoded = store(_encode(texts, vocabulary.words).withColumn("row", F.monotonically_increasing_id()), "symbols")
-    training = encoded.where("NOT held_out").select("symbols")
-    model = _baum_welch(training, vocabulary.smoothed, states, iterations, segment_tokens)
+    # Texts of similar length go through the recursions together.
+    training = encoded.where("NOT held_out").select("symbols").sortWithinPartitions(F.length("symbols"))
+    model = _baum_welch(training, vocabulary.smoothed, states, iterations, min_gain)
 
     scored = _score_symbols(encoded, model, vocabulary).join(_score_rare_words(encoded, vocabulary), "row", "left")
     scored = scored.fillna(0, ["n_rare", "rare_known", "rare_mass"])
@@ -139,21 +143,20 @@ def _encode(texts: DataFrame, frequent: list[str]) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id bigint, held_out boolean, symbols binary, rare array<string>")
 
 
-def _baum_welch(training: DataFrame, smoothed: np.ndarray, states: int, iterations: int, segment: int) -> Parameters:
+def _baum_welch(
+    training: DataFrame, smoothed: np.ndarray, states: int, iterations: int | None, min_gain: float
+) -> Parameters:
     unigram = smoothed / smoothed.sum()
     seed = partial(_first_guess, symbol_count=len(unigram), states=states)
-    model = _maximise(_sum_counts(training, seed, len(unigram), states), unigram)
-    for _ in range(iterations):
-        shared = training.sparkSession.sparkContext.broadcast(tuple(model))
-
-        def expect(symbols: np.ndarray, offsets: np.ndarray, shared=shared) -> Parameters:
-            within = np.arange(len(symbols)) - offsets[owners_of(offsets)]
-            edges = np.append(np.flatnonzero(within % segment == 0), len(symbols))
-            return expected_counts(Parameters(*shared.value), symbols, edges)
-
-        model = _maximise(_sum_counts(training, expect, len(unigram), states), unigram)
-        shared.unpersist()
-    return model
+    counts, _ = _sum_counts(training, lambda *texts: (seed(*texts), 0.0), len(unigram), states)
+    before = -math.inf
+    for _ in islice(repeat(None), iterations):
+        with broadcast_checked(training.sparkSession, _maximise(counts, unigram), "The model") as model:
+            counts, reached = _sum_counts(training, lambda *texts: expectation(model(), *texts), len(unigram), states)
+        if iterations is None and reached - before <= min_gain * abs(reached):
+            break
+        before = reached
+    return _maximise(counts, unigram)
 
 
 def _first_guess(symbols: np.ndarray, offsets: np.ndarray, symbol_count: int, states: int) -> Parameters:
@@ -181,15 +184,17 @@ def _commonest_word(symbols: np.ndarray) -> int:
 
 
 def _sum_counts(
-    training: DataFrame, count: Callable[[np.ndarray, np.ndarray], Parameters], symbols: int, states: int
-) -> Parameters:
-    """Add up ``count`` over all texts: first within each task, then across tasks by row of the stacked counts."""
-    shape, columns = (1 + states + symbols, states), [f"state_{state}" for state in range(states)]
+    training: DataFrame, count: Callable[..., tuple[Parameters, float]], symbols: int, states: int
+) -> tuple[Parameters, float]:
+    """Add up the counts and log-likelihoods of all texts: within each task, then across tasks by stacked row."""
+    shape, columns = (2 + states + symbols, states), [f"state_{state}" for state in range(states)]
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stacked = np.zeros(shape)
         for chunk in chunked(batches, "symbols", _TRAINING_BYTES):
-            stacked += np.vstack(count(*unpack_runs(chunk["symbols"], _SYMBOL)))
+            counts, likelihood = count(*unpack_runs(chunk["symbols"], _SYMBOL))
+            stacked[:-1] += np.vstack(counts)
+            stacked[-1, 0] += likelihood
         used = np.flatnonzero(stacked.any(axis=1))
         yield pa.record_batch([used, *stacked[used].T], ["line", *columns])
 
@@ -197,7 +202,7 @@ def _sum_counts(
     lines, *sums = (column.to_numpy() for column in per_task.groupBy("line").sum(*columns).toArrow().columns)
     totals = np.zeros(shape)
     totals[lines] = np.column_stack(sums)
-    return Parameters(totals[0], totals[1 : 1 + states], totals[1 + states :])
+    return Parameters(totals[0], totals[1 : 1 + states], totals[1 + states : -1]), totals[-1, 0]
 
 
 def _maximise(counts: Parameters, unigram: np.ndarray) -> Parameters:

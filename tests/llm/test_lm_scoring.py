@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kinetrace.llm import lm_scoring
 from kinetrace.llm.batches import offsets_of
-from kinetrace.llm.hidden_markov import Parameters, expected_counts, log10_likelihoods
+from kinetrace.llm.hidden_markov import Parameters, expectation, log10_likelihoods
 from kinetrace.llm.lm_scoring import score_with_hmm
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, by_id, corpus_of, invent_prose, lower_ascii, split_words, with_extras
 
@@ -45,7 +46,9 @@ def test_recursions_equal_summing_over_all_paths():
                 counts.transition[step] += share
     laid_out = np.concatenate(sequences), offsets_of([len(symbols) for symbols in sequences])
     np.testing.assert_allclose(log10_likelihoods(model, *laid_out), likelihoods)
-    for found, expected in zip(expected_counts(model, *laid_out), counts):
+    expected_counts, total = expectation(model, *laid_out)
+    assert total == pytest.approx(sum(likelihoods))
+    for found, expected in zip(expected_counts, counts):
         np.testing.assert_allclose(found, expected)
 
 
@@ -60,6 +63,31 @@ def test_unigram_figures_equal_plain_counting(spark, symbols):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_whole_texts_train_until_little_is_gained_and_score_as_a_plain_recursion(spark, monkeypatch):
+    def recorded(name):
+        results, original = [], getattr(lm_scoring, name)
+        monkeypatch.setattr(lm_scoring, name, lambda *given: results.append(original(*given)) or results[-1])
+        return results
+
+    dice = random.Random(15)
+    texts = [invent_prose(dice, count, language) for count in (1500, 40, 3) for language in SYLLABLES]
+    vocabularies, passes, models = map(recorded, ("_count_words", "_sum_counts", "_maximise"))
+    found = by_id(score_with_hmm(corpus_of(spark, texts), F.col("doc_id") == 4, symbols=50, min_gain=0.002))
+    gains = [1 - after / before for (_, before), (_, after) in pairwise(passes[1:])]
+    assert gains[-1] <= 0.002 < min(gains[:-1], default=1) and passes[-1][0].start.sum() == pytest.approx(8)
+
+    words, model = [split_words(lower_ascii(text)) for text in texts], models[-1]
+    symbol_of = {None: 0} | {word: place for place, word in enumerate(vocabularies[0].words, start=2)}
+    rare = Counter(word for own in words[:4] + words[5:] for word in own if word not in symbol_of)
+    for own, row in zip(words, found, strict=True):
+        state, score = model.start, 0.0
+        for word in [*own, None]:
+            share = 1 if word in symbol_of else (rare[word] + 0.5) / (rare.total() + 0.5 * (len(rare) + 1))
+            joint = state * model.emission[symbol_of.get(word, 1)] * share
+            state, score = joint / joint.sum() @ model.transition, score + math.log10(joint.sum())
+        assert row.score == pytest.approx(score)
+
+
 def test_training_learns_word_order(spark):
     dice = random.Random(14)
     classes = (["the", "a"], ["cat", "dog", "owl"], ["sees", "hears"])
