@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,10 +150,13 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, columns: Sequence[st
     Repeated rows and rows without an id are aligned like any other, and an empty table gives no rows.
     """
     # A worker keeps a broadcast value between tasks, and with it the windows that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast(Aligner(load_vocabulary(a_path), load_vocabulary(b_path)))
+    packed = cloudpickle.dumps(Aligner(load_vocabulary(a_path), load_vocabulary(b_path)))
+    shared = docs.sparkSession.sparkContext.broadcast({"packed": packed})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared.value
+        if "aligner" not in shared.value:
+            shared.value["aligner"] = cloudpickle.loads(shared.value["packed"])
+        aligner = shared.value["aligner"]
         for chunk in chunked(batches, "text", _TEXT_BYTES):
             found = aligner.align(chunk["text"])
             values = [_COLUMNS[name][1](found, aligner) for name in columns]
