@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.models import value_counts
-from kinetrace.models.base import TrainRows
 from kinetrace.models.binning import Binned, to_bins
 from kinetrace.models.boosting import fit_gradient_boosting
 from kinetrace.models.forest import fit_decision_tree, fit_extra_trees, fit_random_forest
