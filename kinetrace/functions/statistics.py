@@ -34,8 +34,8 @@ def moment_statistics(
     n = count.cast("double")
     r1, r2, r3, r4 = (total / n for total in power_sums)
     m2 = r2 - r1 * r1
-    m3 = r3 - 3 * r1 * r2 + 2 * r1**3
-    m4 = r4 - 4 * r1 * r3 + 6 * r1 * r1 * r2 - 3 * r1**4
+    m3 = r3 - r1 * (3 * r2 - 2 * r1 * r1)
+    m4 = r4 - r1 * (4 * r3 - r1 * (6 * r2 - 3 * r1 * r1))
 
     def given(least: int, formula: Column) -> Column:
         return F.when(n >= least, F.when(scale > 0, formula).otherwise(0.0))
@@ -44,7 +44,7 @@ def moment_statistics(
     return {
         "mean": F.when(scale > 0, centre + scale * r1).otherwise(centre),
         "std": given(2, scale * F.sqrt(m2 * n / (n - 1))),
-        "skew": given(3, m3 / m2**1.5 * F.sqrt(n * (n - 1)) / (n - 2)),
+        "skew": given(3, m3 / (m2 * F.sqrt(m2)) * F.sqrt(n * (n - 1)) / (n - 2)),
         "kurtosis": given(4, ((n + 1) * excess + 6) * (n - 1) / ((n - 2) * (n - 3))),
     }
 

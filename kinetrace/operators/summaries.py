@@ -201,29 +201,28 @@ def fit_vocabulary(slugs: DataFrame) -> Vocabulary:
 
 
 def _sorted_runs(rows: DataFrame, group: list[str], numbers: list[str], texts: list[str]) -> DataFrame:
-    """Per ``group`` and ``column_no``, the sorted array ``value``, or rows that count a ``category``'s ``times``.
+    """Per ``group`` and ``column_no``, a channel's sorted array ``value`` or a category column's array ``category``.
 
-    One aggregate counts each combination of categories and lists its numbers. The few lists of a
-    group are then joined.
+    One aggregate lists all columns side by side, so the work does not depend on how categories combine.
+    A group lies within a slice, which bounds every list.
     """
-    kinds = {f"_category{at}": F.expr(text) for at, text in enumerate(texts)}
-    lists = F.expr(sql_text.array((f"collect_list({item})" for item in numbers), "array<double>")).alias("lists")
-    parts = (
-        rows.withColumns(kinds)
-        .sortWithinPartitions(*group, *kinds)
-        .groupBy(*group, *kinds)
-        .agg(F.struct(lists, F.count("*").alias("times"), *kinds).alias("_part"))
+    # An aggregate interprets its arguments, whereas a projection before it is compiled.
+    names = [f"_cell{at}" for at in range(len(numbers) + len(texts))]
+    cells = rows.selectExpr(*group, *(f"{cell} AS {name}" for cell, name in zip([*numbers, *texts], names)))
+    lists = [f"collect_list({name})" for name in names]
+    # Unlike a cast, a slice keeps the elements non-null, so that numbers are sorted without being boxed.
+    no_values, no_texts = "slice(array(0D), 1, 0)", sql_text.array([], "string")
+    columns = [
+        *(f"({values} AS value, {no_texts} AS category)" for values in lists[: len(numbers)]),
+        *(f"({no_values} AS value, {values} AS category)" for values in lists[len(numbers) :]),
+    ]
+    return (
+        cells.sortWithinPartitions(*group)
         .groupBy(*group)
-        .agg(F.collect_list("_part").alias("_parts"))
+        .agg(F.expr(sql_text.array(columns)).alias("_lists"))
+        .select(*group, F.posexplode_outer("_lists").alias("column_no", "_list"))
+        .select(*group, "column_no", F.sort_array("_list.value").alias("value"), "_list.category")
     )
-    values = "flatten(transform(_parts, part -> part.lists[channel]))"
-    cells = [f"transform(_parts[0].lists, (list, channel) -> (channel, {values}, string(NULL), 0L))"] + [
-        f"transform(_parts, part -> ({number}, array(), part.{name}, IF(part.{name} IS NULL, 0, part.times)))"
-        for number, name in enumerate(kinds, len(numbers))
-    ]
-    kind = "array<struct<column_no: int, value: array<double>, category: string, times: bigint>>"
-    runs = parts.select(*group, F.inline_outer(F.concat(*(F.expr(cell).cast(kind) for cell in cells))))
-    return runs.withColumn("value", F.sort_array("value"))
 
 
 def _tally(runs: DataFrame, group: list[str]) -> DataFrame:
@@ -231,12 +230,15 @@ def _tally(runs: DataFrame, group: list[str]) -> DataFrame:
     scale = F.col("max") - F.col("min")
     powers = {f"_sum{power}": " * ".join(["_deviation"] * power) for power in range(1, 5)}
     moments = moment_statistics(F.col("occurrences"), F.col("p50"), scale, list(map(F.col, powers)))
+    keys = [*group, "column_no"]
+    # One of a run's two arrays is always empty, so exploding both multiplies nothing.
     return (
-        runs.select(*group, "column_no", "category", "times", *FIVE_NUMBERS, F.explode_outer("value").alias("value"))
+        runs.select(*keys, *FIVE_NUMBERS, "value", F.explode_outer("category").alias("category"))
+        .select(*keys, *FIVE_NUMBERS, "category", F.explode_outer("value").alias("value"))
         .withColumn("_deviation", F.try_divide(F.col("value") - F.col("p50"), scale))
-        .groupBy(*group, "column_no", "category")
+        .groupBy(*keys, "category")
         .agg(
-            (F.count("value") + F.sum("times")).alias("occurrences"),
+            (F.count("value") + F.count("category")).alias("occurrences"),
             *(F.max(name).alias(name) for name in FIVE_NUMBERS),
             *(F.expr(f"sum({product}) AS {name}") for name, product in powers.items()),
         )

@@ -111,3 +111,20 @@ def test_statistics_match_pandas_in_sparse_and_dense_buckets(spark):
     groups = [random.lognormal(size=size) for size in (4, 20, 300)] + [random.integers(3, size=200) * 1.0]
     for values, found in zip(map(pd.Series, groups), statistics_of(spark, groups)):
         assert found == pytest.approx((*values.describe().iloc[1:], values.skew(), values.kurtosis()), rel=1e-10)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_categories_are_counted_apart_from_each_other_and_from_the_numbers(spark):
+    random = np.random.default_rng(3)
+    table = pd.DataFrame({"recording_id": [0] * 12 + [1] * 300, "seq": range(312), "time_s": 1.0})
+    table["x"] = np.where(table.seq % 7 == 0, np.nan, random.normal(size=312))
+    table["kind"] = random.choice(np.array(["A b", "a/b", "c", None]), 312)
+    table["host"] = [f"h{number}" for number in random.integers(150, size=312)]
+    rows = local_table(spark, table.itertuples(index=False), f"{KEYS}, x double, kind string, host string")
+    summary = summarise(in_time_order(rows), ["x"], ["kind", "host"])
+    found = sorted(summary.wide({"kind": ["a_b", "c"], "host": None}).collect())
+    for row, (_, bucket) in zip(found, table.groupby("recording_id"), strict=True):
+        assert (row.x_mean, row.x_p50) == pytest.approx((bucket.x.mean(), bucket.x.median()))
+        assert (row.kind_mode, row.host_mode) == (bucket.kind.mode()[0], bucket.host.mode()[0])
+        assert row.kind_count_a_b == bucket.kind.isin(["A b", "a/b"]).sum()
+        assert row.host_counts == bucket.host.value_counts().to_dict()
