@@ -31,7 +31,10 @@ class QualityClassifier:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the statistics and ``score``. A null text is scored as an empty one, whose statistics are 0."""
+        """Add the statistics and ``score``. A null text is scored as an empty one, whose statistics are 0.
+
+        They replace columns of their names. Repeated rows get equal scores, and an empty table gives no rows.
+        """
         return with_statistics(docs).withColumn("score", self.probability())
 
     def accepted(self, docs: DataFrame, at_least: float = ACCEPT_FROM) -> DataFrame:
@@ -53,6 +56,7 @@ def fit_quality_classifier(
     The fit sees the statistics of at most ``max_train_rows`` labelled documents, chosen by a hash of
     their id. A rule's penalty is ``penalty`` over the root of the rows, and grows with its length.
     With one label only, or none, there are no rules and every text gets the same score.
+    Of splits whose computed gains are equal, the earlier of ``FEATURES`` wins, and then the lower threshold.
     """
     by_hash = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     present = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")

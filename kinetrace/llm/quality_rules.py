@@ -42,17 +42,18 @@ def learn_decision_list(
     """Learn rules from stored rows with ``doc_id``, the statistics and a ``label``, where 0 is bad.
 
     A rule is grown on two thirds of the rows that are still uncovered, and pruned on the others.
-    Learning ends at the first rule that covers fewer than ``min_support`` bad rows, or of whose rows
-    less than ``min_precision`` are bad. Without both bad and good rows, the list is empty.
+    It must cover ``min_support`` bad rows, and the share ``min_precision`` of its rows must be bad.
+    Learning ends when pruning leaves no such rule. Without both bad and good rows, the list is empty.
+
+    Of conditions with equal gain, the one that cuts the relatively widest gap wins, and then the feature
+    whose name sorts last. Of equally good prunings, the shortest wins.
     """
     rules: list[Conjunction] = []
     uncovered = labelled.withColumn("prunes", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0)
     while len(rules) < max_rules:
         grown = _grow(uncovered.where(~F.col("prunes")), max_conditions)
-        if not grown:
-            break
-        rule, bad, good = _prune(uncovered, grown)
-        if bad < min_support or bad < min_precision * (bad + good):
+        rule = grown and _prune(uncovered, grown, min_precision, min_support)
+        if not rule:
             break
         rules.append(simplified(rule))
         uncovered = uncovered.where(~holds(rule))
@@ -75,6 +76,7 @@ def screen_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, statistics and verdict of every row, under rules learned from ``labels``.
 
     Texts are read once. Other columns are dropped, and without labels only the base rule applies.
+    Repeated rows each count in the learning and get equal verdicts. An empty table gives no rows.
     """
     statistics = store(with_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
     labelled = statistics.join(usable_labels(labels), "doc_id")
@@ -132,10 +134,10 @@ def _candidates(histograms: list[Row]) -> list[tuple[float, float, Condition, in
     return found
 
 
-def _prune(rows: DataFrame, grown: Conjunction) -> tuple[Conjunction, int, int]:
-    """The start of ``grown`` that errs least on the pruning rows, and the bad and good rows that it covers.
+def _prune(rows: DataFrame, grown: Conjunction, min_precision: float, min_support: int) -> Conjunction:
+    """Of the starts of ``grown`` with enough support and precision, the one that errs least on the pruning rows.
 
-    Conditions go only if that does no harm there; where those rows say nothing, all of them stay.
+    Where those rows speak for none of them, all conditions stay, or none if the whole rule falls short.
     """
     depth = F.lit(len(grown))
     for passed in reversed(range(len(grown))):
@@ -146,6 +148,11 @@ def _prune(rows: DataFrame, grown: Conjunction) -> tuple[Conjunction, int, int]:
         chosen = (cell for cell in cells if cell.depth >= length and cell.label == label)
         return sum(cell.rows for cell in chosen if cell.prunes or not pruning_only)
 
-    worth = {length: covered(length, 0, True) - covered(length, 1, True) for length in range(1, len(grown) + 1)}
-    best = max(worth, key=worth.get) if max(worth.values()) > 0 else len(grown)
-    return grown[:best], covered(best, 0), covered(best, 1)
+    def is_sound(length: int) -> bool:
+        bad, good = covered(length, 0), covered(length, 1)
+        return bad >= min_support and bad >= min_precision * (bad + good)
+
+    sound = filter(is_sound, range(1, len(grown) + 1))
+    worth = {length: covered(length, 0, True) - covered(length, 1, True) for length in sound}
+    best = max(worth, key=worth.get) if max(worth.values(), default=0) > 0 else len(grown)
+    return grown[:best] if best in worth else ()
