@@ -34,7 +34,8 @@ class LanguageModel:
         """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior.
 
         Ties go to the language that sorts first. A text that is null or has no letter gets ``und``
-        and 0, and so does every text if the model has learned no language.
+        and 0, and so does every text if the model has learned no language. Both replace columns of
+        their names. Repeated rows get equal results, and an empty table gives no rows.
         """
         names, log_priors, longest = np.array([*self.languages, UNDETERMINED], object), self.log_priors, self.longest
         matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)

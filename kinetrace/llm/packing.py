@@ -23,6 +23,7 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     """For each item, the item that opened its bin and its offset there.
 
     Items are placed from the largest down, earlier ones first, each in the fullest bin that takes it.
+    Of equally full bins, that is the one that changed last.
     """
     opener, offset = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
     rooms: list[int] = []
@@ -53,6 +54,8 @@ def pack_pieces(
     That ends when one group held them all or a level saved at most the share ``min_gain`` of its bins.
     So no task sees more than a group, and the levels do not multiply with the corpus. Only row numbers
     and lengths travel between levels, and each level is stored.
+
+    Both results replace columns of their names. Repeated rows each get a place, and an empty table gives no rows.
     """
     [row] = scratch_names(1)
     numbered = store(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")

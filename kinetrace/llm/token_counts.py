@@ -71,6 +71,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``: how many tokens the byte-level BPE in ``tokenizer_path`` makes of the whole text.
 
     A special string inside a text is one token, and none is added. Null and empty texts have 0.
+    The count replaces a column of its name. Repeated rows get equal counts, and an empty table gives no rows.
     Nothing is shuffled: the merge ranks are broadcast, and each worker remembers the words it has met.
     """
     ranks, specials = _read_merges(tokenizer_path)

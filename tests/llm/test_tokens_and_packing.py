@@ -63,6 +63,11 @@ def test_counts_equal_the_library_and_keep_other_columns(spark, texts):
     assert {row["a.b"] for row in counted} == {"mine"}
 
 
+def test_repeated_rows_and_null_ids_are_all_counted(spark):
+    docs = corpus_of(spark, ["same text", "same text", None, "same text"], [1, 1, 2, None])
+    assert [row.n_tokens for row in by_id(count_tokens(docs, tokenizer_file(BYTE_BPE)))] == [2, 2, 0, 2]
+
+
 def test_counting_refuses_another_kind_of_tokenizer(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(corpus_of(spark, ["a"]), tokenizer_file(WORD_BPE))
