@@ -10,7 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ _UNIT_END = re.compile(r"\n|[.!?,;](?= )|\Z")
 _NOTICE_WORDS = 100
 # A bigram with the version counts this much on top of 1, so that one sum tells both.
 _VERSION = 1 << 32
+# So many consecutive starts share one bound on the strength of their passages.
+_STRETCH_UNITS = 64
 
 
 class Match(NamedTuple):
@@ -63,6 +65,14 @@ class _Template(NamedTuple):
     most_words: int
 
 
+class _Stretch(NamedTuple):
+    """Passages that are yet to be rated: they start from unit ``first`` up to ``stop``, and may fit these templates."""
+
+    first: int
+    stop: int
+    places: list[int]
+
+
 def normalised_words(text: str) -> list[str]:
     """The words of ``text`` as they are compared."""
     return _WORD.findall(unicodedata.normalize("NFKC", text).lower().replace("licence", "license"))
@@ -90,7 +100,8 @@ class TemplateIndex:
     def scan(self, text: str) -> list[Match]:
         """The best matches that do not overlap, strongest first. Ties go to the earliest, longest and first by name.
 
-        Every passage that opens with a bigram of a candidate template is rated, in time linear in the text.
+        Every passage that opens with a bigram of a candidate template takes part, in time linear in the text. It is
+        rated once its upper bound is the highest left, so most passages inside a long licence never need to be.
         """
         known = self.owners.keys() & pairwise(normalised_words(text))
         held = sorted(Counter(chain.from_iterable(map(self.owners.get, known))).items())
@@ -100,20 +111,29 @@ class TemplateIndex:
         passages, waiting, chosen = _Passages(text, candidates, self.threshold), [], []
         taken, ends = bytearray(len(passages.units)), {}
 
-        def rate(first: int, end: int) -> None:
+        def enlist(first: int, end: int) -> None:
             ends.update(dict.fromkeys(range(first, end), end))
-            for start, stop, match in passages.best_by_start(first, end):
-                heappush(waiting, (-match.strength, start, -stop, end, match))
-
-        rate(0, len(taken))
+            for bound, stretch in passages.stretches(first, end):
+                heappush(waiting, (-bound, -1, 0, end, stretch))
+
+        def rate(stretch: _Stretch, end: int) -> None:
+            for is_open, run in groupby(range(*stretch[:2]), lambda unit: ends[unit] == end and not taken[unit]):
+                if is_open:
+                    starts = list(run)
+                    obstacle = taken.find(1, starts[0], end)
+                    for start, stop, match in passages.sweep(starts, end if obstacle < 0 else obstacle, stretch.places):
+                        heappush(waiting, (-match.strength, start, -stop, end, match))
+
+        enlist(0, len(taken))
         while waiting:
-            _, start, reverse, end, match = heappop(waiting)
-            obstacle = taken.find(1, start, -reverse)
-            if obstacle < 0:
+            _, start, reverse, end, best = heappop(waiting)
+            if isinstance(best, _Stretch):
+                rate(best, end)
+            elif (obstacle := taken.find(1, start, -reverse)) < 0:
                 taken[start:-reverse] = b"\1" * (-reverse - start)
-                chosen.append(match)
+                chosen.append(best)
             elif obstacle > start and ends[start] == end:
-                rate(max(taken.rfind(1, 0, start) + 1, passages.earliest_start(obstacle)), obstacle)
+                enlist(max(taken.rfind(1, 0, start) + 1, passages.earliest_start(obstacle)), obstacle)
         return chosen
 
 
@@ -144,24 +164,47 @@ class _Passages:
         for column, template in enumerate(templates, start=1):
             for bigram in numbers.keys() & template.weights.keys():
                 self._weights[rows[numbers[bigram]], column] = template.weights[bigram]
-        self._rows = rows[codes]
+        self._rows, self._holds = rows[codes], np.ascontiguousarray(self._weights.T[1:] > 0)
 
     def earliest_start(self, unit: int) -> int:
         """The first unit from which a passage can reach ``unit``."""
         return int(self._firsts.searchsorted(self._firsts[unit] - self._most_words.max()))
 
-    def best_by_start(self, first: int, end: int) -> Iterator[tuple[int, int, Match]]:
-        """For each start among these units, the end and the match of its best passage per size class of templates."""
+    def stretches(self, first: int, end: int) -> Iterator[tuple[float, _Stretch]]:
+        """Where among these units a match may start, per size class of templates, with a strength that none reaches."""
         classes = np.log2(self._most_words) // 3
         for size_class in np.unique(classes):
-            yield from self._sweep(first, end, np.flatnonzero(classes == size_class))
+            places = np.flatnonzero(classes == size_class)
+            holds = self._holds[places]
+            for start, stop in pairwise([*range(first, end, _STRETCH_UNITS), end]):
+                if (bounds := self._bounds(start, stop, end, places, holds)).any():
+                    yield bounds.max() + 1e-6, _Stretch(start, stop, places[bounds > 0].tolist())
 
-    def _sweep(self, first: int, end: int, places: np.ndarray) -> Iterator[tuple[int, int, Match]]:
-        """Keep what each unit adds to a passage. As the start passes a bigram, the next like it counts instead."""
+    def _bounds(self, first: int, stop: int, end: int, places: np.ndarray, holds: np.ndarray) -> np.ndarray:
+        """Per template, the most strength of a match that starts from ``first`` up to ``stop``; 0 if there is none.
+
+        Wherever a passage ends, it shares no more than one from the first start would, and has no fewer
+        foreign bigrams than one from the last.
+        """
+        earliest, latest = self._firsts[first], self._firsts[stop - 1]
+        bigrams = np.arange(earliest, min(self._firsts[end] - 1, latest + self._most_words[places].max()))
+        is_held, previous = holds.take(self._rows[bigrams], axis=1), self._previous[bigrams]
+        shared = (is_held & (previous < earliest)).cumsum(axis=1, dtype=np.int32)
+        foreign = (~is_held & ((previous < latest) & (bigrams >= latest))).cumsum(axis=1, dtype=np.int32)
+        dice = 2 * shared / (shared + foreign + self._sizes[places, None])
+        return (dice**2 * shared).max(axis=1, initial=0, where=dice >= self._threshold)
+
+    def sweep(self, starts: list[int], end: int, candidates: list[int]) -> Iterator[tuple[int, int, Match]]:
+        """For each of the consecutive ``starts``, the end and the match of its best passage before ``end``.
+
+        Keeps what each unit adds to a passage. As the start passes a bigram, the next like it counts instead.
+        """
+        first, places = starts[0], np.array(candidates)
         firsts, rows, weights = self._firsts, self._rows, self._weights.take([0, *places + 1], axis=1)
         # A passage reaches the threshold just if these pulls add up to that share of the template's size.
         pulls, needed = 2.0 * (weights[:, 1:] > 0) - self._threshold, self._threshold * self._sizes[places] - 1e-6
         largest, reach = self._sizes[places].max() * (2 / self._threshold - 1) + 1, self._most_words[places].max()
+        end = min(end, firsts.searchsorted(firsts[starts[-1]] + reach, "right"))
         is_known, last_bigram = weights[:, 1:].any(axis=1), firsts[end] - 1
         added, pulled = np.zeros((end - first, len(places) + 1), np.int64), np.zeros((len(places), end - first))
 
@@ -170,7 +213,7 @@ class _Passages:
             change.at(pulled.T, self._unit_of[bigrams] - first, pulls[rows[bigrams]])
 
         count(firsts[first] + np.flatnonzero(self._previous[firsts[first] : last_bigram] < firsts[first]), np.add)
-        for start in range(first, end):
+        for start in starts:
             own = np.arange(firsts[start], min(firsts[start + 1], last_bigram))
             if is_known[rows[own]].any():
                 ahead = added[start - first : firsts.searchsorted(firsts[start] + reach, "right") - 1 - first]

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
+from kinetrace.llm import licenses
 from kinetrace.llm.license_templates import standard_templates
 from kinetrace.llm.licenses import TemplateIndex, document_licenses, normalised_words, scan_licenses
 from tests.llm.texts import ODD_TEXTS, by_id, change_words, corpus_of, invent_prose, invent_words, with_extras
@@ -43,7 +44,9 @@ def invent_terms(dice, lines):
     return [" ".join(invent_words(dice, 8)) + "\n" for _ in range(lines)]
 
 
-def test_early_acceptance_equals_ranking_all_passages():
+@pytest.mark.parametrize("stretch_units", [1, 3, 64])
+def test_early_acceptance_equals_ranking_all_passages(monkeypatch, stretch_units):
+    monkeypatch.setattr(licenses, "_STRETCH_UNITS", stretch_units)
     dice = random.Random(17)
     for _ in range(30):
         clauses = invent_terms(dice, 14)
@@ -124,6 +127,20 @@ def test_a_file_of_joined_licences_yields_each_of_them():
     assert [match.license for match in sorted(found) if match.shared_bigrams > 400] == [name for name, _ in whole]
 
 
+def test_bounds_spare_most_passages_of_joined_licences(monkeypatch):
+    texts, rated, sweep = {n: t for n, t in standard_templates() if len(t) > 5000}, [], licenses._Passages.sweep
+
+    def counted(passages, starts, *rest):
+        rated.extend(starts)
+        return sweep(passages, starts, *rest)
+
+    monkeypatch.setattr(licenses._Passages, "sweep", counted)
+    joined = "\n".join(texts.values())
+    found = TemplateIndex(standard_templates(), 0.8, same_version=True).scan(joined)
+    assert [match.license for match in sorted(found)] == list(texts)
+    assert len(rated) < joined.count("\n") / 2
+
+
 def test_a_tie_goes_to_the_first_licence_by_name():
     [match] = TemplateIndex([("b", "free for all"), ("a", "Free, for all!"), ("c", "")], 0.8).scan("free for all")
     assert match.license == "a"
