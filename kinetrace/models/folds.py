@@ -1,4 +1,7 @@
-"""Leave-one-fold-out linear discriminants, all fitted and scored in the same three passes."""
+"""Leave-one-fold-out scoring with any classifier.
+
+Linear discriminants of narrow vectors are all fitted and scored in the same three passes.
+"""
 
 from dataclasses import dataclass
 
@@ -8,7 +11,14 @@ from pyspark.sql import functions as F
 
 from kinetrace.models.base import Model
 from kinetrace.models.discriminant import LinearDiscriminantModel, linear_discriminant_of
+from kinetrace.models.lineup import Classifier, fit_classifier
 from kinetrace.models.moments import MAX_LABELS, label_moments, scatter_matrices
+from kinetrace.operators.frames import union_all
+from kinetrace.operators.matrices import is_sparse
+from kinetrace.session import MAX_BROADCAST_BYTES, map_concurrently, setting
+from kinetrace.sources.storage import materialise
+
+MAX_FOLDS = 1000
 
 _LABEL_RANGE = 2**31
 # As many labels as any model may have, in a hundred folds.
@@ -37,6 +47,30 @@ class OutOfFoldModel(Model):
         return scored.withColumn("features", F.expr("slice(features, 2, size(features))"))
 
 
+def score_out_of_fold(rows: DataFrame, fold_column: str, classifier: Classifier | str) -> DataFrame:
+    """Score every row as ``Model.score`` does, with ``classifier`` fitted on the rows of all other folds.
+
+    ``features`` may be sparse and of any width. Rows without a fold are neither learned from nor scored, and
+    with fewer than two folds no row is. More than ``MAX_FOLDS`` folds are an error.
+    """
+    fold = F.col(fold_column)
+    rows = rows.where(fold.isNotNull())
+    folds = sorted(value for value, in rows.select(fold).distinct().take(MAX_FOLDS + 1))
+    if len(folds) > MAX_FOLDS:
+        raise ValueError(f"More than {MAX_FOLDS} folds")
+    if len(folds) < 2:
+        return fit_classifier(classifier, rows.limit(0)).score(rows)
+    if classifier == "linear_discriminant" and _scatters_fit(rows, len(folds)):
+        return fit_out_of_fold(rows, fold_column).score(rows)
+
+    def held_out(value: int) -> DataFrame:
+        # Storing the scores frees each model, so that they are not all held at once.
+        model = fit_classifier(classifier, rows.where(fold != value))
+        return materialise(model.score(rows.where(fold == value)), "fold-scores")
+
+    return union_all(map_concurrently(rows.sparkSession, held_out, folds))
+
+
 def fit_out_of_fold(rows: DataFrame, fold_column: str) -> OutOfFoldModel:
     """Fit a linear discriminant without each value of the integer ``fold_column`` in turn.
 
@@ -63,3 +97,11 @@ def fit_out_of_fold(rows: DataFrame, fold_column: str) -> OutOfFoldModel:
         scatter = np.delete(scatters, pool, axis=0).sum(axis=0) + (offsets.T * moments.counts[used]) @ offsets
         models[fold] = linear_discriminant_of(seen, counts, means, scatter)
     return OutOfFoldModel(np.unique(labels), fold_column, models)
+
+
+def _scatters_fit(rows: DataFrame, fold_count: int) -> bool:
+    """Whether the vectors are arrays so short that a square matrix per fold may leave the executors."""
+    if is_sparse(rows):
+        return False
+    [width] = rows.select(F.size("features")).first()
+    return 8 * fold_count * width**2 <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
