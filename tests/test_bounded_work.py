@@ -2,13 +2,26 @@
 
 import numpy as np
 
+from kinetrace.models.base import TrainRows
 from kinetrace.models.subtrees import Growth, grow_subtree
+from kinetrace.session import MAX_GROUP_ROWS, changed_settings
 from tests.support import block_of
 
 
+def made_up_vectors(spark):
+    columns = "id AS row_id", "int(id % 3) AS label", "array(sin(id) + id % 3, cos(7 * id) + id % 3) AS features"
+    return spark.range(600, numPartitions=2).selectExpr(*columns)
+
+
 def test_only_rows_that_share_all_bins_are_ranked():
     values, classes = np.array([[0, 1, 2, 3, 4.1, 4.2]]), np.array([0, 0, 1, 1, 0, 1])
     block, cuts = block_of(values, classes)
     subtree, _ = grow_subtree(block, cuts, np.arange(6), Growth(1, (False, True), depth=30), key=0)
     assert subtree.voter()(values, np.arange(6), 0)[1].tolist() == classes.tolist()
     assert "ranks" not in vars(block)
+
+
+def test_binned_rows_keep_every_core_busy(spark):
+    with changed_settings(spark, {MAX_GROUP_ROWS: 599}):
+        stored = TrainRows.of(made_up_vectors(spark)).binned().rows
+    assert len(stored.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8) and stored.count() == 600
