@@ -74,8 +74,10 @@ class Block:
         values = np.empty(bins.shape)
         for own, edges, filled in zip(bins, bin_edges(cuts), values):
             edges[1:].take(own, out=filled)
-        if rows["features"].null_count < len(rows):
-            values[:, rows["features"].is_valid().to_numpy()] = to_matrix(rows["features"].drop_null()).T
+        for part in row_ranges(len(rows), rows_at_once(8 * len(cuts))):
+            features = rows["features"][part]
+            if features.null_count < len(features):
+                values[:, part][:, features.is_valid().to_numpy()] = to_matrix(features.drop_null()).T
         return cls(rows["row_id"].to_numpy(), rows["class_no"].to_numpy(), bins, values)
 
     @cached_property

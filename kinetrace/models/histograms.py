@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from kinetrace.models.subtrees import TIE
+from kinetrace.models.value_counts import MAX_BINS
 from kinetrace.operators.matrices import run_starts
 
 _CLASS_BITS, _CELL_BITS = 14, 22
@@ -46,6 +47,21 @@ class Histograms(NamedTuple):
         codes, weights = np.unique(codes, return_counts=True)
         return cls(codes, weights, np.empty((len(codes), 0)))
 
+    @classmethod
+    def of_bins(cls, lines: np.ndarray, classes: np.ndarray, bins: np.ndarray) -> "Histograms":
+        """Count ``bins``, which has a row for each of the ascending ``lines`` and a column for each of ``classes``."""
+        lowest = int(classes.min())
+        span = (int(classes.max()) - lowest + 1) * MAX_BINS
+        if span > 4 * len(classes):
+            return cls.of(lines[:, None], classes, bins)
+        places = np.arange(len(lines))[:, None] * span + (classes - lowest) * MAX_BINS
+        places += bins
+        weights = np.bincount(places.ravel())
+        filled = np.flatnonzero(weights > 0)
+        line, place = np.divmod(filled, span)
+        codes = (lines[line] << _CLASS_BITS | place // MAX_BINS + lowest) << _CELL_BITS | place % MAX_BINS
+        return cls(codes, weights[filled], np.empty((len(codes), 0)))
+
     @classmethod
     def merged(cls, parts: Iterable["Histograms"]) -> "Histograms":
         """The sum of ``parts``, without entries that cancel."""

@@ -14,17 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kinetrace.models.binning import bin_edges
+from kinetrace.models.binning import Block, bin_edges
 from kinetrace.models.histograms import BOUNDARY, PROSPECT, Histograms
 from kinetrace.models.node_index import NodeIndex
 from kinetrace.models.subtrees import LEAF, TIE, Growth
 from kinetrace.models.value_counts import midway
-from kinetrace.operators.matrices import joined_ranges, run_starts
+from kinetrace.operators.matrices import row_ranges, run_starts
 from kinetrace.operators.merging import merge_by_key, summaries_of
 from kinetrace.session import broadcast_checked
 
 _FINE_CELLS = 1 << 16
 _MIN_GROUP_ENTRIES, _MAX_GROUP_ENTRIES = 1 << 16, 1 << 21
+# A task counts about this many values at once, and sends its entries off when it holds as many.
+_VALUES_AT_ONCE = 1 << 18
 
 
 class Nodes(NamedTuple):
@@ -75,6 +77,29 @@ class _Lines:
         within = np.where(values > high, 2 * parts + 1, 2 * inside)
         return (reached - first) * 2 * (parts + 1) + np.where(reached > first, within, 1)
 
+    def histograms(self, block: Block, vectors: np.ndarray, nodes: np.ndarray) -> Iterator[Histograms]:
+        """The counted lines of the ``nodes`` that ``vectors`` have reached, in portions of bounded size."""
+        order, held, entries = nodes.argsort(), [], 0
+        starts = run_starts(nodes[order])
+        firsts, ends = (self.node.searchsorted(nodes[order[starts]], side) for side in ("left", "right"))
+        for members, first, end in zip(np.split(vectors[order], starts[1:]), firsts, ends):
+            counted, classes = first + np.flatnonzero(self.is_counted[first:end]), block.classes[members]
+            for part in row_ranges(len(counted), max(_VALUES_AT_ONCE // len(members), 1)):
+                lines = counted[part]
+                places = self.feature[lines, None] * len(block.ids) + members
+                if self.prospects is None:
+                    held.append(Histograms.of_bins(lines, classes, block.bins.take(places)))
+                else:
+                    line, values = lines.repeat(len(members)), block.values.take(places.ravel())
+                    cells = self.fine_cells(line, values)
+                    held.append(Histograms.of(line, np.tile(classes, len(lines)), cells, values))
+                entries += len(held[-1].codes)
+                if entries >= _VALUES_AT_ONCE:
+                    yield Histograms(*map(np.concatenate, zip(*held)))
+                    held, entries = [], 0
+        if held:
+            yield Histograms(*map(np.concatenate, zip(*held)))
+
 
 class SplitSearch:
     """The searches of one level. ``counted`` then holds the histograms that the next level can subtract from."""
@@ -159,19 +184,13 @@ class SplitSearch:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
             lines, _ = shared()
-            counted = np.flatnonzero(lines.is_counted)
-            sizes = np.append(np.bincount(lines.node[counted]), 0)
-            firsts = sizes.cumsum() - sizes
+            is_counted = np.append(np.bincount(lines.node[lines.is_counted]) > 0, False)
             for _, block, by_tree in locate(batches):
                 for tree, nodes in by_tree:
-                    vectors = np.flatnonzero(sizes.take(nodes, mode="clip"))
+                    vectors = np.flatnonzero(is_counted.take(nodes, mode="clip"))
                     vectors = vectors.repeat(growth.weights(block.ids[vectors], tree))
-                    line = counted[joined_ranges(firsts[nodes[vectors]], sizes[nodes[vectors]])]
-                    vectors = vectors.repeat(sizes[nodes[vectors]])
-                    places, classes = lines.feature[line] * len(nodes) + vectors, block.classes[vectors]
-                    values = None if lines.prospects is None else block.values.take(places)
-                    cells = block.bins.take(places) if values is None else lines.fine_cells(line, values)
-                    yield from Histograms.of(line, classes, cells, values).dealt(lines.group)
+                    for histograms in lines.histograms(block, vectors, nodes[vectors]):
+                        yield from histograms.dealt(lines.group)
 
         def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
             lines, targets = shared()

@@ -1,8 +1,13 @@
 """What a task holds, and what is shuffled, stays bounded as the tables grow. The results stay the same."""
 
+import tracemalloc
+from contextlib import contextmanager
+
 import numpy as np
 
 from kinetrace.models.base import TrainRows
+from kinetrace.models.histograms import Histograms
+from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.session import MAX_GROUP_ROWS, changed_settings
 from tests.support import block_of
@@ -13,6 +18,16 @@ def made_up_vectors(spark):
     return spark.range(600, numPartitions=2).selectExpr(*columns)
 
 
+@contextmanager
+def allocating_less_than(size):
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < size
+    finally:
+        tracemalloc.stop()
+
+
 def test_only_rows_that_share_all_bins_are_ranked():
     values, classes = np.array([[0, 1, 2, 3, 4.1, 4.2]]), np.array([0, 0, 1, 1, 0, 1])
     block, cuts = block_of(values, classes)
@@ -21,6 +36,16 @@ def test_only_rows_that_share_all_bins_are_ranked():
     assert "ranks" not in vars(block)
 
 
+def test_a_wide_block_is_counted_in_portions():
+    random, width, count = np.random.default_rng(1), 200, 20_000
+    block, _ = block_of(random.integers(9, size=(width, count)), random.integers(2, 5, size=count))
+    numbers, zeros = np.arange(width), np.zeros(width, int)
+    lines = _Lines(zeros, numbers, numbers, zeros, zeros == 0, zeros - 1)
+    with allocating_less_than(block.values.nbytes / 2):
+        found = Histograms.merged(lines.histograms(block, np.arange(count), np.zeros(count, int)))
+    np.testing.assert_equal(found, Histograms.of(numbers[:, None], block.classes, block.bins))
+
+
 def test_binned_rows_keep_every_core_busy(spark):
     with changed_settings(spark, {MAX_GROUP_ROWS: 599}):
         stored = TrainRows.of(made_up_vectors(spark)).binned().rows
