@@ -10,7 +10,8 @@ carry to depth 30. Trees are grown here after Panda, Herbach, Basu and Bayardo (
 
 Trees are grown in *waves*, as many at a time as keep their crowns small enough to broadcast. The
 subtrees stay in a table. They are broadcast for scoring up to a checked size; beyond it, the rows
-visit the homes instead. None of these sizes, nor the cluster's, changes a prediction.
+visit *districts* instead: runs of neighbouring homes whose subtrees fit one task, which adds up its votes on a row.
+None of these sizes, nor the cluster's, changes a prediction.
 """
 
 import math
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinetrace.functions import sql_text
 from kinetrace.models.base import Model, TrainRows, shares
 from kinetrace.models.binning import Block, bins_column, block_rows
 from kinetrace.models.crown import Crown, grow_crown
@@ -33,7 +35,7 @@ from kinetrace.models.node_index import BINS, NOTHING, VALUES, NodeIndex
 from kinetrace.models.subtrees import LEAF, Branches, Growth, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.frames import union_all
-from kinetrace.operators.matrices import Matrix, dense, map_matrix, run_starts
+from kinetrace.operators.matrices import Matrix, dense, map_matrix, row_ranges, rows_at_once, run_starts, to_lists
 from kinetrace.session import MAX_BROADCAST_NODES, broadcast_checked, setting
 from kinetrace.sources.storage import materialise, scratch_tables
 
@@ -42,6 +44,12 @@ _MIN_HOME_ROWS = 4096
 _NODES_PER_HOME, _MIN_NODE_ROWS = 32, 128
 # Uneven splits leave a crown about this many nodes for each leaf's worth of rows.
 _NODES_PER_LEAF = 8
+# Bins take an eighth of the room of values, so a task that unpacks a block at a time can hold this many.
+_PACKED_BLOCKS = 8
+# A district has at most the nodes that may be broadcast, divided by this.
+_DISTRICTS_PER_BROADCAST = 4
+
+_VOTE = np.dtype([("class_no", "<i2"), ("share", "<f8")])
 
 _SUBTREE_SCHEMA = (
     "tree int, root int, home int, luggage int, gains array<double>, feature array<int>, threshold array<double>, "
@@ -103,10 +111,13 @@ class ForestModel(Model):
         entrances[self.waves[stored["wave"].to_numpy(), 1] + stored["root"].to_numpy()] = firsts
         forest = list(zip(self.each_wave(), np.split(entrances, self.waves[1:-1, 1]))), below
         shared = broadcast_checked(rows.sparkSession, forest, "The forest")
+        voters = []
 
         def probabilities(features: Matrix) -> np.ndarray:
             (waves, subtrees), values, vectors = shared(), dense(features).T.copy(), np.arange(len(features))
-            vote, totals = subtrees.voter(), np.zeros((len(features), class_count))
+            if not voters:
+                voters.append(subtrees.voter())
+            [vote], totals = voters, np.zeros((len(features), class_count))
             for wave, entrance in waves:
                 for root in range(len(wave.trees)):
                     starts = entrance[wave.crown.descend(values, vectors, root)]
@@ -119,33 +130,39 @@ class ForestModel(Model):
     def _with_visited_subtrees(self, rows: DataFrame) -> DataFrame:
         spark, cuts = rows.sparkSession, self.cuts
         probes = rows.select("row_id", F.lit(0).alias("class_no"), bins_column(spark, cuts).alias("bins"), "features")
-        luggage = np.zeros((len(self.waves), int(self.crown[3].max()) + 1), np.int8)
-        *places, needed = self.subtrees.groupBy("wave", "home").max("luggage").toArrow().columns
-        luggage[tuple(place.to_numpy() for place in places)] = needed.to_numpy()
-        visitors = union_all(
-            NodeIndex(probes, cuts, *wave[:2]).visits(wave.homes, luggage[number]).withColumn("wave", F.lit(number))
-            for number, wave in enumerate(self.each_wave())
-        )
+        districts, luggage = self._districts()
+        visitors, hosts, class_count = [], [], len(self.labels)
+        for number, wave in enumerate(self.each_wave()):
+            district = F.expr(f"{sql_text.array(districts[number], 'int')}[home]")
+            hosts.append(self.subtrees.where(F.col("wave") == number).drop("gains").withColumn("home", district))
+            district_of = np.where(wave.homes < 0, -1, districts[number, wave.homes])
+            first, end = self.waves[number : number + 2, 1]
+            visitors.append(NodeIndex(probes, cuts, *wave[:2]).visits(district_of, luggage[first:end]))
         votes = cogroup_in_chunks(
-            visitors,
-            self.subtrees.drop("gains"),
-            ["wave", "home"],
-            block_rows(spark, len(cuts)),
-            lambda guests, subtrees: _leaf_votes(guests, subtrees, cuts),
-            "row_id bigint, class_no int, share double",
-        )
-        listed = f"transform(sequence(0, {len(self.labels) - 1}), c -> coalesce(shares[c], 0) / total)"
-        probabilities = (
-            votes.groupBy("row_id", "class_no")
-            .agg(F.sum("share").alias("share"))
-            .groupBy("row_id")
-            .agg(
-                F.expr("map_from_entries(collect_list(struct(class_no, share))) AS shares"),
-                F.sum("share").alias("total"),
-            )
-            .selectExpr("row_id", f"{listed} AS probability")
+            union_all(visitors),
+            union_all(hosts),
+            ["home"],
+            block_rows(spark, len(cuts)) * (1 if luggage.max() == VALUES else _PACKED_BLOCKS // 2),
+            lambda guests, subtrees: _leaf_votes(guests, subtrees, cuts, class_count),
+            "row_id bigint, votes binary",
         )
-        return rows.join(probabilities, "row_id")
+        ballots = votes.groupBy("row_id").agg(F.collect_list("votes").alias("votes"))
+        probability = F.arrow_udf(lambda own: _mean_shares(own, class_count), "array<double>")("votes")
+        return rows.join(ballots, "row_id").withColumn("probability", probability).drop("votes")
+
+    def _districts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The district of each wave and home, and the luggage that the visitors of each node of the crown need."""
+        spark = self.subtrees.sparkSession
+        most_nodes = setting(spark, MAX_BROADCAST_NODES) // _DISTRICTS_PER_BROADCAST
+        districts, district, held, last_wave = np.zeros((len(self.waves), int(self.crown[3].max()) + 1), int), -1, 0, -1
+        for wave, home, nodes in sorted(self.subtrees.groupBy("wave", "home").agg(F.sum(F.size("left"))).collect()):
+            if wave != last_wave or held + nodes > most_nodes:
+                district, held, last_wave = district + 1, 0, wave
+            districts[wave, home], held = district, held + nodes
+        wave, root, needed = (own.to_numpy() for own in self.subtrees.select("wave", "root", "luggage").toArrow())
+        luggage = np.zeros(self.crown.shape[1], np.int8)
+        luggage[self.waves[wave, 1] + root] = needed
+        return districts, luggage
 
 
 def fit_decision_tree(train: TrainRows, depth: int | None = 30) -> ForestModel:
@@ -220,6 +237,7 @@ def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Gr
     """The subtrees below the crown: grown in the homes, or for a final leaf just its class weights."""
     spark, growing = index.rows.sparkSession, np.where(crown.is_final, -1, homes)
     shared = broadcast_checked(spark, (index.cuts, crown.tree, crown.depth, crown.key, homes), "The crown's leaves")
+    most_rows = block_rows(spark, len(index.cuts))
 
     def grow(visitors: pa.Table) -> pa.Table:
         cuts, trees, depths, keys, home_of = shared()
@@ -239,9 +257,10 @@ def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Gr
         return pa.array(shared()[-1][roots.to_numpy()])
 
     if tasks := int(growing.max()) + 1:
-        visitors = index.visits(growing, np.full(tasks, VALUES), growth)
+        visitors = index.visits(growing, np.full(len(homes), VALUES), growth)
         # The rows are small for the work that they cause, so deal them out evenly instead of by size.
-        tasks = min(tasks, max(spark.sparkContext.defaultParallelism, tasks // 16))
+        blocks = int(crown.weight[growing >= 0].sum()) // most_rows
+        tasks = min(tasks, max(spark.sparkContext.defaultParallelism, blocks // _PACKED_BLOCKS + 1))
         yield visitors.repartitionById(tasks, F.col("home")).groupBy("home").applyInArrow(grow, _SUBTREE_SCHEMA)
     if crown.is_final.any():
         listed = F.sort_array(F.collect_list(F.struct("class_no", "weight"))).alias("classes")
@@ -270,12 +289,33 @@ def _visits_of(visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(roots).to_numpy(), roots.flatten().to_numpy()
 
 
-def _leaf_votes(visitors: pa.Table, subtrees: pa.Table, cuts: np.ndarray) -> pa.Table:
-    ids, class_no, share = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0)
-    if visitors.num_rows and subtrees.num_rows:
-        (below, firsts), (vectors, roots) = Subtree.side_by_side(subtrees), _visits_of(visitors)
+def _leaf_votes(visitors: pa.Table, subtrees: pa.Table, cuts: np.ndarray, class_count: int) -> pa.Table:
+    """For each visitor, the packed ``_VOTE`` of every class in its leaves, with the shares of all subtrees added up."""
+    if not visitors.num_rows or not subtrees.num_rows:
+        return pa.table({"row_id": pa.array([], pa.int64()), "votes": pa.array([], pa.binary())})
+    (below, firsts), ballots = Subtree.side_by_side(subtrees), []
+    vote, most_roots = below.voter(), pc.max(pc.list_value_length(visitors["roots"])).as_py()
+    for part in row_ranges(len(visitors), rows_at_once(len(cuts) + class_count + 8 * most_roots)):
+        some = visitors[part]
+        vectors, roots = _visits_of(some)
         places = pc.index_in(roots, subtrees["root"].combine_chunks()).fill_null(-1).to_numpy()
-        values = np.empty((0, 0)) if visitors["bins"].null_count else Block.of(visitors, cuts).values
-        vector, class_no, share = below.voter()(values, vectors[places >= 0], firsts[places[places >= 0]])
-        ids = visitors["row_id"].to_numpy()[vector]
-    return pa.table({"row_id": ids, "class_no": class_no, "share": share})
+        # Those who came without bins visit only subtrees that are a single leaf.
+        filled = some.drop_columns("bins").append_column("bins", some["bins"].fill_null(bytes(len(cuts))))
+        vector, class_no, share = vote(Block.of(filled, cuts).values, vectors[places >= 0], firsts[places[places >= 0]])
+        totals = np.bincount(vector * class_count + class_no, share)
+        cells = np.flatnonzero(totals)
+        votes = np.rec.fromarrays([cells % class_count, totals[cells]], _VOTE)
+        offsets = (cells.searchsorted(np.arange(len(some) + 1) * class_count) * _VOTE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(votes.tobytes())]
+        ballots.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+    return pa.table({"row_id": visitors["row_id"], "votes": pa.chunked_array(ballots)})
+
+
+def _mean_shares(ballots: pa.Array, class_count: int) -> pa.Array:
+    """Each row's probabilities, from the list of its ``_leaf_votes``."""
+    packed = ballots.flatten()
+    votes = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), _VOTE)
+    rows = pc.list_parent_indices(ballots).to_numpy().repeat(pc.binary_length(packed).to_numpy() // _VOTE.itemsize)
+    totals = np.bincount(rows * class_count + votes["class_no"], votes["share"], len(ballots) * class_count)
+    totals = totals.reshape(len(ballots), class_count)
+    return to_lists(totals / totals.sum(axis=1, keepdims=True))

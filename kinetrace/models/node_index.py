@@ -1,5 +1,6 @@
 """Binned rows that know their node in each tree, so that they need not be copied for each tree."""
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -33,10 +34,10 @@ class NodeIndex:
     trees: np.ndarray
     branches: Branches
 
-    def locator(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Located]]:
+    def locator(self, most_rows: int = sys.maxsize) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Located]]:
         """For tasks: each block of the rows, both packed and unpacked, with the leaves that it reaches by tree."""
         spark = self.rows.sparkSession
-        limit = block_rows(spark, len(self.cuts) + len(self.trees))
+        limit = min(block_rows(spark, len(self.cuts) + len(self.trees)), most_rows)
         shared = broadcast_checked(spark, (self.cuts, self.trees, self.branches), "The top of the forest")
 
         def by_tree(table: pa.Table, block: Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,10 +84,10 @@ class NodeIndex:
 
         Args:
             homes: The task of each leaf, or -1 if it needs no rows.
-            luggage: What each task needs of its rows.
+            luggage: What each leaf needs of its rows.
             growth: If given, a row visits only for the trees that use it.
         """
-        locate, step = self.locator(), rows_at_once(len(self.cuts))
+        locate, step = self.locator(rows_at_once(len(self.cuts) + 4 * len(self.trees))), rows_at_once(len(self.cuts))
         shared = broadcast_checked(self.rows.sparkSession, (homes, luggage), "The leaves' tasks")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +103,12 @@ class NodeIndex:
                 order = keys.argsort(kind="stable")
                 starts = run_starts(keys[order])
                 offsets = np.append(starts, len(keys)).astype(np.int32)
-                listed = pa.ListArray.from_arrays(offsets, np.concatenate(roots)[order])
+                roots = np.concatenate(roots)[order]
+                listed, most = pa.ListArray.from_arrays(offsets, roots), np.maximum.reduceat(needed[roots], starts)
                 for part in row_ranges(len(starts), step):
                     home, vectors = np.divmod(keys[order[starts[part]]], 1 << 32)
                     levels = zip(rows.columns, (NOTHING, NOTHING, BINS, VALUES))
-                    columns = [own.take(pa.array(vectors, mask=needed[home] < level)) for own, level in levels]
+                    columns = [own.take(pa.array(vectors, mask=most[part] < level)) for own, level in levels]
                     yield pa.record_batch([*columns, home.astype(np.int32), listed[part]], [*_COLUMNS, "home", "roots"])
 
         schema = self.rows.selectExpr(*_COLUMNS, "0 AS home", "array(int(NULL)) AS roots").schema.toNullable()

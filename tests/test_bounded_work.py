@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 import numpy as np
 
+from kinetrace.models import forest
 from kinetrace.models.base import TrainRows
 from kinetrace.models.histograms import Histograms
 from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
-from kinetrace.session import MAX_GROUP_ROWS, changed_settings
-from tests.support import block_of
+from kinetrace.operators.cogroup import cogroup_in_chunks
+from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
+from tests.support import assert_same_rows, block_of
 
 
 def made_up_vectors(spark):
@@ -50,3 +52,13 @@ def test_binned_rows_keep_every_core_busy(spark):
     with changed_settings(spark, {MAX_GROUP_ROWS: 599}):
         stored = TrainRows.of(made_up_vectors(spark)).binned().rows
     assert len(stored.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8) and stored.count() == 600
+
+
+def test_votes_travel_per_district_and_not_per_tree(spark, monkeypatch):
+    rows, votes = made_up_vectors(spark), []
+    model = forest.fit_forest(TrainRows.of(rows), tree_count := 4 * spark.sparkContext.defaultParallelism)
+    expected, [nodes] = model.score(rows), model.subtrees.selectExpr("sum(size(left))").first()
+    monkeypatch.setattr(forest, "cogroup_in_chunks", lambda *own: votes.append(cogroup_in_chunks(*own)) or votes[-1])
+    with changed_settings(spark, {MAX_BROADCAST_NODES: nodes - 1}):
+        assert_same_rows(model.score(rows), expected, tolerance=0)
+    assert votes[0].count() <= 600 * tree_count / 4
