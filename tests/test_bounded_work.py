@@ -54,6 +54,16 @@ def test_binned_rows_keep_every_core_busy(spark):
     assert len(stored.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8) and stored.count() == 600
 
 
+def test_a_home_holds_several_blocks_of_packed_rows(spark):
+    rows = made_up_vectors(spark)
+    train = TrainRows.of(rows)
+    whole = forest.fit_forest(train, 5)
+    with changed_settings(spark, {MAX_GROUP_ROWS: 400}):
+        pieced = forest.fit_forest(train, 5)
+    assert pieced.subtrees.where("size(left) > 1").select("home").distinct().count() == 1
+    assert_same_rows(pieced.score(rows), whole.score(rows), tolerance=0)
+
+
 def test_votes_travel_per_district_and_not_per_tree(spark, monkeypatch):
     rows, votes = made_up_vectors(spark), []
     model = forest.fit_forest(TrainRows.of(rows), tree_count := 4 * spark.sparkContext.defaultParallelism)
