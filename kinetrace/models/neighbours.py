@@ -117,7 +117,7 @@ class NeighboursModel(Model):
         return int(np.quantile(places, recall, method="higher")) + 1
 
     def _with_needed_cells(self, rows: DataFrame) -> DataFrame:
-        """Each probe with its ``cell``, and a bit for every cell ``needed`` because it may hold a neighbour."""
+        """Each probe with its ``cell``, the ``reach`` of its neighbours, and a bit per cell ``needed`` within it."""
         spark, k = rows.sparkSession, int(self.k)
         shared = broadcast_checked(spark, (self.centres, self.radii, self.sizes > 0), "The centres")
         hosts = self.members.where("shard = 0")
@@ -130,10 +130,12 @@ class NeighboursModel(Model):
             vectors, reach = to_rows(guests["features"]), Shortlists(guests, k).meet(members).reach
             parts = row_ranges(len(guests), rows_at_once(len(shared()[0])))
             needed = [pack_rows(np.packbits(_may_hold(vectors[own], reach[own], *shared()), axis=1)) for own in parts]
+            guests = guests.append_column("reach", pa.array(reach))
             return guests.append_column("needed", pa.chunked_array(needed, pa.binary()))
 
-        schema = probes.withColumn("needed", F.lit(b"")).schema.toNullable()
-        return cogroup_in_chunks(probes, hosts, ["cell"], setting(spark, MAX_GROUP_ROWS), bound, schema)
+        schema = probes.withColumns({"reach": F.lit(0.0), "needed": F.lit(b"")}).schema.toNullable()
+        chunk_rows = min(setting(spark, MAX_GROUP_ROWS), self._chunk_rows())
+        return cogroup_in_chunks(probes, hosts, ["cell"], chunk_rows, bound, schema)
 
     def _in_blocks(self, probes: DataFrame) -> DataFrame:
         """Line the probes up by cell, and cut the line into equal ``block``s. A crowded cell spans several."""
@@ -166,7 +168,7 @@ class NeighboursModel(Model):
         by_cell = routes.select("block", F.explode("cells").alias("cell")).groupBy("cell")
         receivers = lookup_side(by_cell.agg(F.collect_list("block").alias("block")), "receiving-blocks")
         hosts = self.members.drop("shard", "radius").join(receivers, "cell").withColumn("block", F.explode("block"))
-        guests = probes.selectExpr("block", "-1 AS cell", "row_id", "features", "needed")
+        guests = probes.selectExpr("block", "-1 AS cell", "row_id", "features", "reach", "needed")
 
         def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, runs in groupby(_runs_by_cell(batches), lambda run: run[0]):
@@ -193,18 +195,20 @@ class NeighboursModel(Model):
         visitors = visits.selectExpr("row_id", "features", "explode(cells) AS cell").selectExpr(
             "*", f"explode(sequence(0, {sql_text.array(self.shards)}[cell] - 1)) AS shard"
         )
-        # A chunk as large as a shard keeps the copies of members below the copies of visitors.
-        tasks = max(self.shards.sum(), visits.sparkSession.sparkContext.defaultParallelism)
-        chunk_rows = max(_MIN_CHUNK_ROWS, int(self.sizes.sum() // tasks))
         return cogroup_in_chunks(
             visitors,
             self.members,
             ["cell", "shard"],
-            chunk_rows,
+            self._chunk_rows(),
             lambda guests, members: Shortlists(guests, k).meet(members).matches(),
             MATCH_SCHEMA,
         )
 
+    def _chunk_rows(self) -> int:
+        """A chunk as large as a shard keeps the copies of members below the copies of visitors."""
+        tasks = max(self.shards.sum(), self.members.sparkSession.sparkContext.defaultParallelism)
+        return max(_MIN_CHUNK_ROWS, int(self.sizes.sum() // tasks))
+
     def _keep_nearest(self, matches: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "neighbour_id"))
         return matches.withColumn("place", place).where(F.col("place") <= int(self.k))

@@ -1,5 +1,7 @@
 """Each probe's nearest training rows so far, kept inside a task while cells of training rows pass by."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,16 +13,24 @@ MATCH_SCHEMA = "row_id bigint, neighbour_id bigint, class_no int, cell int, dist
 ROUNDING = 1e-12
 
 _MATCH = np.dtype([("neighbour_id", "i8"), ("class_no", "i4"), ("cell", "i4"), ("distance", "f8")])
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 20
+# The spacing of single-precision numbers above 1, and the least that keeps all its digits.
+_SINGLE_STEP, _SINGLE_LEAST = 2.0**-23, 2.0**-126
 
 
 class Shortlists:
-    """The ``k`` nearest members that each of ``probes`` has met, the lower id first on ties."""
+    """The ``k`` nearest members that each of ``probes`` has met, the lower id first on ties.
+
+    If the probes have the column ``reach``, members beyond it are left out.
+    """
 
     def __init__(self, probes: pa.Table, k: int) -> None:
         self._ids, self._vectors = probes["row_id"].to_numpy(), to_rows(probes["features"])
         self._best = np.zeros((len(probes), k), _MATCH)
         self._best["distance"] = np.inf
+        self._limit = probes["reach"].to_numpy() if "reach" in probes.column_names else np.full(len(probes), np.inf)
+        values = self._vectors if isinstance(self._vectors, np.ndarray) else self._vectors.values
+        self._extent = max(values.max(initial=0), -values.min(initial=0))
 
     @property
     def reach(self) -> np.ndarray:
@@ -35,8 +45,8 @@ class Shortlists:
             others, listed = to_matrix(some["features"]), np.zeros(len(some), _MATCH)
             for name in _MATCH.names[:-1]:
                 listed[name] = some[name].to_numpy()
-            for own in row_ranges(len(probes), min(max(64, _PAIRS_AT_ONCE // len(some)), step)):
-                self._compare(probes[own], others, listed)
+            for probe, member in self._candidates(probes, others):
+                self._rank(probe, member, others, listed)
         return self
 
     def matches(self) -> pa.Table:
@@ -44,19 +54,44 @@ class Shortlists:
         probe, place = np.nonzero(self._best["distance"] < np.inf)
         return pa.table({"row_id": self._ids[probe], **{name: self._best[name][probe, place] for name in _MATCH.names}})
 
-    def _compare(self, probes: np.ndarray, others: np.ndarray, listed: np.ndarray) -> None:
-        """Products pick the few members that may be near enough, and exact differences rank them."""
-        vectors, k, lengths = dense(self._vectors[probes]), self._best.shape[1], np.vecdot(others, others)
-        rough, kept = (-2 * vectors) @ others.T + lengths, min(k, len(others))
-        bound = np.partition(rough, kept - 1)[:, kept - 1] + ROUNDING * (np.vecdot(vectors, vectors) + lengths.max())
-        probe, member = np.nonzero(rough <= bound[:, None])
-        found = listed[member]
+    def _candidates(self, probes: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a probe and one of ``others`` that may be near enough to change its list.
+
+        A product in single precision, less all that rounding can add to it, bounds each squared distance from below.
+        """
+        (count, width), k = others.shape, self._best.shape[1]
+        scale, error = max(self._extent, np.abs(others).max()) or 1.0, 2 * (width + 8) * _SINGLE_STEP
+        centre = others.mean(axis=0)
+        members = np.empty((width + 1, count), np.float32)
+        members[:-1] = ((centre - others) / scale).T
+        lengths = np.einsum("ij,ij->j", members[:-1], members[:-1], dtype=float)
+        members[-1] = lengths * (1 - error) / 2
+        step = min(max(64, _PAIRS_AT_ONCE // count), rows_at_once(width), len(probes))
+        vectors, products = np.ones((step, width + 1), np.float32), np.empty((step, count), np.float32)
+        for own in (probes[part] for part in row_ranges(len(probes), step)):
+            vectors[: len(own), :-1] = shifted = (dense(self._vectors[own]) - centre) / scale
+            rough = np.matmul(vectors[: len(own)], members, out=products[: len(own)])
+            squares, slack = np.vecdot(shifted, shifted), 4 * width * _SINGLE_LEAST
+            reach = np.minimum(self._limit[own], self._best["distance"][own, -1]) / scale
+            bound = (np.square(reach) * (1 + error) - squares * (1 - error)) / 2 + slack
+            hit = np.flatnonzero(rough.min(axis=1) <= bound)
+            rough, bound = rough if len(hit) == len(own) else rough[hit], bound[hit].astype(np.float32)
+            is_near = rough <= bound[:, None]
+            if count > k and np.count_nonzero(is_near) > 4 * k * len(own):
+                last = np.partition(rough, k - 1)[:, k - 1] + error * (squares[hit] + lengths.max()) + slack
+                is_near &= rough <= last.astype(np.float32)[:, None]
+            probe, member = np.divmod(np.flatnonzero(is_near), count)
+            if len(probe):
+                yield own[hit[probe]], member
+
+    def _rank(self, probe: np.ndarray, member: np.ndarray, others: np.ndarray, listed: np.ndarray) -> None:
+        """Exact differences decide which of the pairs enter the lists."""
+        found, probes, k = listed[member], np.unique(probe), self._best.shape[1]
         for part in row_ranges(len(found), rows_at_once(others.shape[1])):
-            found["distance"][part] = np.linalg.norm(vectors[probe[part]] - others[member[part]], axis=1)
-        ranked = found[np.lexsort((member, found["distance"], probe))]
-        nearest = ranked[probe.searchsorted(np.arange(len(probes)))[:, None] + np.arange(kept)]
-        both = np.hstack([self._best[probes], nearest])
-        self._best[probes] = np.take_along_axis(both, np.lexsort((both["neighbour_id"], both["distance"]))[:, :k], 1)
+            found["distance"][part] = np.linalg.norm(dense(self._vectors[probe[part]]) - others[member[part]], axis=1)
+        both, owner = np.concatenate([self._best[probes].ravel(), found]), np.append(probes.repeat(k), probe)
+        order = np.lexsort((both["neighbour_id"], both["distance"], owner))
+        self._best[probes] = both[order[owner[order].searchsorted(probes)[:, None] + np.arange(k)]]
 
 
 def squared_lengths(vectors: Matrix) -> np.ndarray:

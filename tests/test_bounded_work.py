@@ -4,13 +4,17 @@ import tracemalloc
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from kinetrace.models import forest
 from kinetrace.models.base import TrainRows
 from kinetrace.models.histograms import Histograms
+from kinetrace.models.shortlists import Shortlists
 from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
+from kinetrace.operators.matrices import to_lists
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests.support import assert_same_rows, block_of
 
@@ -72,3 +76,15 @@ def test_votes_travel_per_district_and_not_per_tree(spark, monkeypatch):
     with changed_settings(spark, {MAX_BROADCAST_NODES: nodes - 1}):
         assert_same_rows(model.score(rows), expected, tolerance=0)
     assert votes[0].count() <= 600 * tree_count / 4
+
+
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-9, 1), (1e60, 0), (1e-60, 0)])
+def test_shortlists_are_exact_and_leave_out_what_is_beyond_reach(scale, offset):
+    x, ids = np.random.default_rng(2).standard_cauchy((400, 6)).round() * scale + offset, np.arange(400)
+    members = pa.table({"neighbour_id": ids, "class_no": 0 * ids, "cell": 0 * ids, "features": to_lists(x)})
+    probes, distances = pa.table({"row_id": ids, "features": to_lists(x)}), np.linalg.norm(x[:, None] - x, axis=2)
+    lists = Shortlists(probes, 5).meet(members[200:]).meet(members[:200])
+    bounded = Shortlists(probes.append_column("reach", pa.array(lists.reach)), 5).meet(members[200:])
+    assert len(bounded.matches()) < 5 * 400
+    for found in (lists, bounded.meet(members[:200])):
+        assert found.matches()["neighbour_id"].to_pylist() == distances.argsort(kind="stable")[:, :5].ravel().tolist()
