@@ -184,9 +184,7 @@ class NeighboursModel(Model):
                 if lists is not None:
                     yield from lists.matches().to_batches()
 
-        blocks = max(routes.count(), 1)
-        tasks = min(blocks, max(probes.sparkSession.sparkContext.defaultParallelism, blocks // 4))
-        dealt = union_all([guests, hosts]).repartitionById(tasks, F.col("block"))
+        dealt = union_all([guests, hosts]).repartitionById(max(routes.count(), 1), F.col("block"))
         return dealt.sortWithinPartitions("block", "cell").mapInArrow(sweep, MATCH_SCHEMA)
 
     def _visit(self, visits: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Letting rows meet the part of a model that they need, however unevenly they spread."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinetrace.operators.frames import lookup_side
+from kinetrace.operators.frames import Lookup
 
 
 def cogroup_in_chunks(
@@ -22,12 +23,16 @@ def cogroup_in_chunks(
 
     Visitors are salted by ``row_id``, and only the hosts of busy keys are repeated. The hosts of a
     key must fit one task. ``visitors`` is read twice, and ``meet`` may get empty tables.
+    There are as many tasks as full chunks, so that none grows with the input.
     """
-    needed = F.ceil(F.count("*") / chunk_rows).alias("_chunks")
-    chunks = lookup_side(visitors.groupBy(*keys).agg(needed), "chunks")
+    sizes = Lookup.of(visitors.groupBy(*keys).count(), "chunks")
+    chunks = sizes.side.select(*keys, F.ceil(F.col("count") / chunk_rows).alias("_chunks"))
+    tasks = math.ceil((sizes.rows.agg(F.sum("count")).first()[0] or 0) / chunk_rows)
 
     def in_chunks(rows: DataFrame, chunk: Column) -> GroupedData:
         salted = rows.join(chunks, list(keys)).withColumn("_chunk", chunk).drop("_chunks")
+        if tasks > 1:
+            salted = salted.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys, "_chunk")
         # Renaming detaches the columns from a table that both sides may derive from.
         return salted.toDF(*salted.columns).groupBy(*keys, "_chunk")
 

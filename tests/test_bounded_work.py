@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kinetrace.models import forest
 from kinetrace.models.base import TrainRows
@@ -16,7 +17,7 @@ from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import to_lists
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
-from tests.support import assert_same_rows, block_of
+from tests.support import assert_same_rows, block_of, rows_of
 
 
 def made_up_vectors(spark):
@@ -88,3 +89,10 @@ def test_shortlists_are_exact_and_leave_out_what_is_beyond_reach(scale, offset):
     assert len(bounded.matches()) < 5 * 400
     for found in (lists, bounded.meet(members[:200])):
         assert found.matches()["neighbour_id"].to_pylist() == distances.argsort(kind="stable")[:, :5].ravel().tolist()
+
+
+def test_chunks_of_a_busy_key_are_dealt_over_more_tasks_as_they_grow(spark):
+    visitors, hosts = spark.range(3000).selectExpr("id AS row_id", "id div 3000 AS key"), spark.range(1).toDF("key")
+    met = cogroup_in_chunks(visitors, hosts, ["key"], 100, lambda guests, _: guests.select(["row_id"]), "row_id bigint")
+    sizes = [size for _, size in rows_of(met.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3000 and max(sizes) < 600
