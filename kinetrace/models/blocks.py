@@ -33,12 +33,18 @@ class Blocks:
     With ``binned``, ``prepare`` gets the shared bins, with a row per feature, in place of the features.
     """
 
-    def __init__(self, train: TrainRows, prepare: Callable[[Matrix, np.ndarray], Arrays], binned: bool = False) -> None:
+    def __init__(
+        self,
+        train: TrainRows,
+        prepare: Callable[[Matrix, np.ndarray], Arrays],
+        binned: bool = False,
+        block_rows: int = _BLOCK_ROWS,
+    ) -> None:
         rows = train.binned().rows if binned else train.rows
         column, unpack = ("bins", unpack_bins) if binned else ("features", to_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
-            for block in (batch[part] for batch in batches for part in row_ranges(len(batch), _BLOCK_ROWS)):
+            for block in (batch[part] for batch in batches for part in row_ranges(len(batch), block_rows)):
                 yield (pickle.dumps(prepare(unpack(block[column]), block["class_no"].to_numpy())),)
 
         packed = emit_rows(train.for_many_passes(rows).select("class_no", column), pack, "block binary")

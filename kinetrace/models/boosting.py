@@ -34,6 +34,9 @@ _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
 _STAGES_PER_UPDATE = 5
 _STAGES_PER_CHECKPOINT = 20
+# A block holds about this many scores, of which so few are summed at once that they stay in the processor's cache.
+_BLOCK_SCORES, _SCORES_AT_ONCE = 1 << 20, 1 << 15
+_MIN_BLOCK_ROWS = 1024
 
 
 class Stage(NamedTuple):
@@ -48,13 +51,19 @@ class Stage(NamedTuple):
 
     def descend(self, bins: np.ndarray, levels: int) -> np.ndarray:
         """By class and vector, which of the nodes ``levels`` deep is reached, counted across all the trees."""
-        vectors = np.arange(bins.shape[1])
-        nodes = np.arange(len(self.values))[:, None]
+        # The trees share few tests, so each is made once, and its answers are passed on as bits.
+        codes = self.features[:, : 1 << levels].astype(np.int64) * MAX_BINS + self.thresholds[:, : 1 << levels]
+        tests, test_of = np.unique(codes, return_inverse=True)
+        answers = np.packbits(bins[tests // MAX_BINS] > (tests % MAX_BINS).astype(np.uint8)[:, None], axis=1)
+        paths, turns = np.zeros((len(codes), bins.shape[1]), np.min_scalar_type((1 << levels) - 1)), []
         for level in range(levels):
-            own = slice(1 << level, 2 << level)
-            tested = bins.take((self.features[:, own] * len(vectors)).take(nodes) + vectors)
-            nodes = 2 * nodes + (tested > self.thresholds[:, own].take(nodes))
-        return nodes
+            open_answers = answers[test_of[:, 1 << level : 2 << level].T]
+            for turn in turns:
+                left, right = open_answers.reshape(2, len(open_answers) // 2, *turn.shape)
+                open_answers = left ^ (left ^ right) & turn
+            turns.append(open_answers[0])
+            paths += paths + np.unpackbits(turns[-1], axis=1, count=bins.shape[1])
+        return (np.arange(len(codes)) << levels)[:, None] + paths
 
     def scores(self, bins: np.ndarray) -> np.ndarray:
         """What the stage adds, by class and vector."""
@@ -114,7 +123,8 @@ def fit_gradient_boosting(
     def prepare(bins: np.ndarray, classes: np.ndarray):
         return bins, classes, np.zeros((class_count, len(classes)), np.float32)
 
-    with Blocks(train, prepare, binned=True) as blocks:
+    block_rows = max(_BLOCK_SCORES // class_count, _MIN_BLOCK_ROWS)
+    with Blocks(train, prepare, binned=True, block_rows=block_rows) as blocks:
         for pass_no in range(stages + depth - 1):
             finished = max(pass_no - depth + 1, 0)
             if finished - applied == _STAGES_PER_UPDATE:
@@ -157,23 +167,49 @@ def _gradient_histograms(
 
     def measure(bins: np.ndarray, classes: np.ndarray, scores: np.ndarray) -> Iterator[np.ndarray]:
         probabilities = softmax(_add_stages(scores, unapplied, bins), axis=0).astype(float)
-        gradient = probabilities - (classes == np.arange(len(scores))[:, None])
-        curvature = 2 * probabilities * (1 - probabilities)
+        # Gradient and curvature are summed in one step, as the two parts of a complex number.
+        amounts = probabilities.astype(complex)
+        amounts.real[classes, np.arange(len(classes))] -= 1
+        amounts.imag = 2 * probabilities * (1 - probabilities)
         cells = (bins[drawn] + shifts[:, None]) // _THRESHOLD_STEP
         for labels in parts:
-            amounts, levels = (gradient[labels].ravel(), curvature[labels].ravel()), []
-            for stage, level in growing:
-                first_cells = Stage(*(field[labels] for field in stage)).descend(bins, level) * _CELLS
-                levels.append(np.empty((2, len(drawn), (len(first_cells) << level) * _CELLS), np.float32))
-                for slot, own in enumerate(cells):
-                    places = (first_cells + own).ravel()
-                    for histogram, amount in zip(levels[-1][:, slot], amounts):
-                        histogram[:] = np.bincount(places, amount, len(histogram))
-            yield np.concatenate(levels, axis=2).reshape(2, len(drawn), -1, _CELLS)
+            levels = [
+                _cell_sums(amounts[labels], Stage(*(own[labels] for own in stage)).descend(bins, level), level, cells)
+                for stage, level in growing
+            ]
+            yield np.concatenate(levels, axis=2)
 
     return measure
 
 
+def _cell_sums(amounts: np.ndarray, nodes: np.ndarray, level: int, cells: np.ndarray) -> np.ndarray:
+    """Both parts of ``amounts``, summed by feature, node and cell.
+
+    Several features are summed at once, by the combination of their cells, while those are far fewer than the rows.
+    """
+    row_count = cells.shape[1]
+    together = max(int(math.log(max(row_count >> level + 1, 1), _CELLS)), 1)
+    sums = np.empty((2, len(cells), len(nodes) << level, _CELLS), np.float32)
+    groups = np.array_split(np.arange(len(cells)), math.ceil(len(cells) / together))
+    combinations = [np.ravel_multi_index(cells[slots], [_CELLS] * len(slots)) for slots in groups]
+    margins = {count: _cells_of_combinations(count) for count in set(map(len, groups))}
+    for trees in row_ranges(len(nodes), max(_SCORES_AT_ONCE // row_count, 1)):
+        first, end = trees.start << level, trees.stop << level
+        own = nodes[trees] - first
+        for slots, combination in zip(groups, combinations):
+            joint = np.zeros((_CELLS ** len(slots), end - first), complex)
+            np.add.at(joint.ravel(), (own + combination * (end - first)).ravel(), amounts[trees].ravel())
+            apart = (margins[len(slots)] @ joint.view(float)).reshape(len(slots), _CELLS, -1, 2)
+            sums[:, slots, first:end] = apart.transpose(3, 0, 2, 1)
+    return sums
+
+
+def _cells_of_combinations(features: int) -> np.ndarray:
+    """A row per feature and cell, which is 1 for the combinations that have it."""
+    digits = np.indices([_CELLS] * features).reshape(features, 1, -1)
+    return (digits == np.arange(_CELLS)[:, None]).reshape(features * _CELLS, -1).astype(float)
+
+
 def _choose_levels(
     depths: list[int], drawn: np.ndarray, shifts: np.ndarray, rate: float, labels: slice, sums: np.ndarray
 ) -> list[Level]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kinetrace.models import forest
+from kinetrace.models import boosting, forest
 from kinetrace.models.base import TrainRows
 from kinetrace.models.histograms import Histograms
 from kinetrace.models.shortlists import Shortlists
@@ -96,3 +96,19 @@ def test_chunks_of_a_busy_key_are_dealt_over_more_tasks_as_they_grow(spark):
     met = cogroup_in_chunks(visitors, hosts, ["key"], 100, lambda guests, _: guests.select(["row_id"]), "row_id bigint")
     sizes = [size for _, size in rows_of(met.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 3000 and max(sizes) < 600
+
+
+@pytest.mark.parametrize(("level", "count"), [(0, 3001), (3, 3001), (5, 7)])
+def test_gradients_summed_for_several_features_at_once_equal_plain_sums(level, count):
+    random, nodes = np.random.default_rng(3), np.ones((4, count), int)
+    bins, cells = random.integers(256, size=(7, count), dtype=np.uint8), random.integers(5, size=(7, count))
+    stage = boosting.Stage(random.integers(7, size=(4, 64)), random.integers(256, size=(4, 64), dtype=np.uint8), None)
+    for _ in range(level):
+        features, thresholds = (np.take_along_axis(own, nodes, 1) for own in stage[:2])
+        nodes = 2 * nodes + (bins[features, np.arange(count)] > thresholds)
+    nodes += np.arange(-1, 3)[:, None] << level
+    np.testing.assert_array_equal(stage.descend(bins, level), nodes)
+    parts = random.normal(size=(2, 4, count))
+    plain = [[np.bincount((5 * nodes + own).ravel(), part.ravel(), 20 << level) for own in cells] for part in parts]
+    found = boosting._cell_sums(parts[0] + 1j * parts[1], nodes, level, cells)
+    np.testing.assert_allclose(found.reshape(2, 7, -1), plain, rtol=1e-6)
