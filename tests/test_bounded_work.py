@@ -16,6 +16,8 @@ from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import to_lists
+from kinetrace.operators.signals import add_traffic_signals, in_time_order
+from kinetrace.operators.slicing import SLICE
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests.support import assert_same_rows, block_of, rows_of
 
@@ -25,6 +27,12 @@ def made_up_vectors(spark):
     return spark.range(600, numPartitions=2).selectExpr(*columns)
 
 
+def made_up_packets(spark):
+    """One long recording and many short ones, with some packets sent twice."""
+    columns = "IF(id < 600, 0, id div 20) AS recording_id", "id AS seq", "id / 8 AS time_s", "id % 97 AS size"
+    return spark.range(2000).union(spark.range(50)).selectExpr(*columns, "IF(id % 3 = 0, 'UL', 'DL') AS direction")
+
+
 @contextmanager
 def allocating_less_than(size):
     tracemalloc.start()
@@ -112,3 +120,14 @@ def test_gradients_summed_for_several_features_at_once_equal_plain_sums(level, c
     plain = [[np.bincount((5 * nodes + own).ravel(), part.ravel(), 20 << level) for own in cells] for part in parts]
     found = boosting._cell_sums(parts[0] + 1j * parts[1], nodes, level, cells)
     np.testing.assert_allclose(found.reshape(2, 7, -1), plain, rtol=1e-6)
+
+
+@pytest.mark.parametrize("group_rows", [1000, 300])
+def test_signals_take_more_tasks_as_the_table_grows(spark, monkeypatch, group_rows):
+    packets = made_up_packets(spark)
+    expected = add_traffic_signals(in_time_order(packets)).rows
+    monkeypatch.setattr("kinetrace.operators.slicing._TASK_CELLS", 600)
+    with changed_settings(spark, {MAX_GROUP_ROWS: group_rows}):
+        found = add_traffic_signals(in_time_order(packets)).rows
+    assert found.rdd.getNumPartitions() > 20
+    assert_same_rows(found.drop(SLICE), expected, tolerance=0)
