@@ -133,7 +133,7 @@ def _opening_totals(packets: Sliced) -> DataFrame:
     It has the time of the last of those packets and no ``seq``, so it sorts first.
     """
     totals = (
-        packets.cut_rows.select(*packets.partition, "seq", "time_s", "direction", "size", STANDS_FOR)
+        packets.dealt(packets.cut_rows.select(*packets.partition, "seq", "time_s", "direction", "size", STANDS_FOR))
         .distinct()
         .groupBy(*packets.partition, "direction")
         .agg(
