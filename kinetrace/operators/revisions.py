@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.buckets import STUDY_BUCKETS, Buckets, is_timed
 from kinetrace.operators.frames import Lookup, union_all
 from kinetrace.operators.signals import STANDS_FOR, add_movement_signals, add_traffic_signals, in_time_order
-from kinetrace.operators.slicing import Sliced
+from kinetrace.operators.slicing import Sliced, tasks_for
 from kinetrace.sources.batch_log import Batch
 from kinetrace.study import TRAFFIC, Modality
 
@@ -23,7 +23,8 @@ def record_samples(
 ) -> DataFrame:
     """Store the timed ``samples`` that no batch has brought before; return their ledger entries."""
     arrived = samples.where(is_timed()).drop("logged_at").withColumn("bucket_no", buckets.number())
-    fresh = arrived.distinct()
+    tasks = tasks_for(arrived, arrived.count())
+    fresh = (arrived.repartition(tasks, "recording_id", "seq") if tasks else arrived).distinct()
     if batch.earlier:
         revisited = batch.read("ledger").join(arrived.select(*BUCKET).distinct(), BUCKET, "left_semi")
         known = _samples_of(batch, revisited.select(*BUCKET, "batch_no"))

@@ -16,9 +16,12 @@ from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import to_lists
+from kinetrace.operators.revisions import record_samples
 from kinetrace.operators.signals import add_traffic_signals, in_time_order
 from kinetrace.operators.slicing import SLICE
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
+from kinetrace.sources.batch_log import BatchLog
+from kinetrace.study import TRAFFIC
 from tests.support import assert_same_rows, block_of, rows_of
 
 
@@ -131,3 +134,10 @@ def test_signals_take_more_tasks_as_the_table_grows(spark, monkeypatch, group_ro
         found = add_traffic_signals(in_time_order(packets)).rows
     assert found.rdd.getNumPartitions() > 20
     assert_same_rows(found.drop(SLICE), expected, tolerance=0)
+
+
+def test_a_large_batch_loses_its_copies_in_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("kinetrace.operators.slicing._TASK_CELLS", 600)
+    log = BatchLog(spark, str(tmp_path))
+    log.append(lambda batch: record_samples(batch, made_up_packets(spark), TRAFFIC))
+    assert len(log.read("samples").inputFiles()) > 20 and log.read("samples").count() == 2000
