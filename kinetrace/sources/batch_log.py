@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from kinetrace.sources.storage import current_version, list_names, new_output, touch
 
 _THROUGH = "_THROUGH-"
+# The keys that several batches wrote are marked in a bitmap of at most this many 64-bit words.
+_BITMAP_WORDS = 1 << 18
 
 
 class BatchLog:
@@ -122,5 +124,12 @@ class Batch:
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the rows of keys that may have been revised are shuffled and ranked. The others are read as they lie."""
+    place = {"_word": F.pmod(F.shiftright(F.xxhash64(*keys), 6), _BITMAP_WORDS), "_bit": F.pmod(F.xxhash64(*keys), 64)}
+    revised = rows.groupBy(*keys).agg((F.min("batch_no") < F.max("batch_no")).alias("_revised")).where("_revised")
+    bitmap = revised.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, int(_bit))) AS _bits"))
+    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.expr("getbit(coalesce(_bits, 0L), int(_bit)) = 1")
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    ranked = marked.where(is_marked).withColumn("_age", age).where("_age = 1").drop("_age")
+    return marked.where(~is_marked).union(ranked).drop(*place, "_bits")

@@ -141,3 +141,15 @@ def test_a_large_batch_loses_its_copies_in_many_tasks(spark, monkeypatch, tmp_pa
     log = BatchLog(spark, str(tmp_path))
     log.append(lambda batch: record_samples(batch, made_up_packets(spark), TRAFFIC))
     assert len(log.read("samples").inputFiles()) > 20 and log.read("samples").count() == 2000
+
+
+@pytest.mark.parametrize("words", [1, 1 << 18])
+def test_rows_that_were_never_revised_are_not_shuffled(spark, monkeypatch, tmp_path, words):
+    monkeypatch.setattr("kinetrace.sources.batch_log._BITMAP_WORDS", words)
+    log, rows = BatchLog(spark, str(tmp_path)), spark.range(400).selectExpr("nullif(id div 2, 0) AS key", "id AS value")
+    log.append(lambda batch: batch.write("table", rows))
+    log.append(lambda batch: batch.write("table", rows.where("value IN (0, 3)")))
+    latest = log.latest("table", ["key"])
+    assert_same_rows(latest, rows.where("value NOT IN (1, 2)"))
+    unranked = latest._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Window" not in unranked
