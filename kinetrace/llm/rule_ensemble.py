@@ -10,6 +10,8 @@ from kinetrace.llm.text_statistics import FEATURES
 _LEARNING_RATE = 0.3
 _MIN_LEAF_ROWS = 2
 _TOLERANCE = 1e-6
+# Gains that differ by less than this share are equal but for rounding.
+_TIE = 1e-10
 
 
 def tree_rules(x: np.ndarray, y: np.ndarray, trees: int, depth: int, seed: int) -> dict[Conjunction, np.ndarray]:
@@ -86,15 +88,15 @@ def _nodes(
 
 
 def _best_split(x: np.ndarray, residual: np.ndarray, features: np.ndarray) -> tuple[int, float] | None:
-    """The feature and threshold that lower the squared error most."""
+    """The feature and threshold that lower the squared error most, the earliest of each on ties."""
     left = np.arange(_MIN_LEAF_ROWS, len(x) - _MIN_LEAF_ROWS + 1)
     best, best_gain = None, _TOLERANCE**2
     for feature in features if len(left) else ():
         order = np.argsort(x[:, feature], kind="stable")
         values, sums = x[order, feature], np.cumsum(residual[order] - residual.mean())
         gains = np.where(values[left - 1] < values[left], sums[left - 1] ** 2 / (left * (len(x) - left)), 0)
-        if gains.max() > best_gain:
-            cut, best_gain = left[gains.argmax()], gains.max()
+        if gains.max() > best_gain * (1 + _TIE):
+            cut, best_gain = left[(gains >= gains.max() * (1 - _TIE)).argmax()], gains.max()
             best = int(feature), threshold_between(float(values[cut - 1]), float(values[cut]))
     return best
 
