@@ -6,6 +6,7 @@ import pytest
 from kinetrace.models import mllib
 from kinetrace.models.base import TrainRows
 from kinetrace.models.blocks import Blocks
+from kinetrace.models.histograms import _sums_around
 from tests.test_large_models import sparse_table
 from tests.test_models import table
 
@@ -28,3 +29,17 @@ def test_logistic_regression_on_many_rows_reaches_the_minimum_in_few_passes(spar
     slopes = model.probabilities(x) - np.eye(4)[y]
     np.testing.assert_allclose((x.T @ slopes + model.weights) / (1 + x.std(axis=0))[:, None], 0, atol=0.01)
     assert abs(slopes.sum(axis=0)).max() < 0.01 and 0 < len(passes) < 40
+
+
+def test_long_runs_of_a_histogram_are_summed_in_one_sweep():
+    class Runs(np.ndarray):
+        def __getitem__(self, part):
+            reads.append(part)
+            return np.asarray(self)[part]
+
+    values, runs, reads = np.arange(8192.0).reshape(2, -1), np.arange(2).repeat(4096), []
+    before, after = _sums_around(values.ravel(), runs.view(Runs))
+    np.testing.assert_array_equal(before, (values.cumsum(axis=1) - values).ravel())
+    np.testing.assert_array_equal(after, (values.sum(axis=1, keepdims=True) - values.cumsum(axis=1)).ravel())
+    assert len(reads) == 2
+    assert _sums_around(np.array([2.0**70, 1, 2]), np.array([0, 1, 1]))[0].tolist() == [0, 0, 1]
