@@ -16,7 +16,7 @@ from pyspark import RDD, StorageLevel
 
 from kinetrace.models.base import TrainRows
 from kinetrace.models.binning import unpack_bins
-from kinetrace.operators.matrices import Matrix, row_ranges, to_rows
+from kinetrace.operators.matrices import Matrix, in_full_tables, row_ranges, to_rows
 from kinetrace.operators.merging import FAN_IN, emit_rows
 from kinetrace.sources.storage import locate, shared_folder
 
@@ -44,7 +44,7 @@ class Blocks:
         column, unpack = ("bins", unpack_bins) if binned else ("features", to_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
-            for block in (batch[part] for batch in batches for part in row_ranges(len(batch), block_rows)):
+            for block in in_full_tables(batches, block_rows):
                 yield (pickle.dumps(prepare(unpack(block[column]), block["class_no"].to_numpy())),)
 
         packed = emit_rows(train.for_many_passes(rows).select("class_no", column), pack, "block binary")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from kinetrace.models.base import SEED, LinearModel, Model, TrainRows, softmax
 from kinetrace.models.logistic import minimise_log_loss
 from kinetrace.models.moments import feature_vector
+from kinetrace.models.network import layers_of, minimise_cross_entropy
 from kinetrace.operators.matrices import Matrix
 
 _MAX_MLLIB_CELLS = 1 << 20
@@ -48,15 +49,14 @@ def fit_logistic_regression(train: TrainRows, penalty: float = 1.0) -> Model:
 
 def fit_neural_network(train: TrainRows, units: int = 100, iterations: int = 200) -> Model:
     """Minimise the cross-entropy of a network with one hidden layer, by L-BFGS."""
-    inputs, outputs = train.feature_count, len(train.labels)
-    fitted = MultilayerPerceptronClassifier(
-        labelCol="class_no", layers=[inputs, units, outputs], maxIter=iterations, seed=SEED
-    ).fit(as_vectors(train))
-    ends = np.cumsum([inputs * units, units, units * outputs])
-    hidden, hidden_intercepts, output, intercepts = np.split(fitted.weights.toArray(), ends)
-    return NetworkModel(
-        train.labels, output.reshape(units, outputs), intercepts, hidden.reshape(inputs, units), hidden_intercepts
-    )
+    sizes = train.feature_count, units, len(train.labels)
+    if _is_large(train):
+        weights = minimise_cross_entropy(train, sizes, iterations)
+    else:
+        trainer = MultilayerPerceptronClassifier(labelCol="class_no", layers=sizes, maxIter=iterations, seed=SEED)
+        weights = trainer.fit(as_vectors(train)).weights.toArray()
+    hidden, hidden_intercepts, output, intercepts = layers_of(weights, sizes)
+    return NetworkModel(train.labels, output, intercepts, hidden, hidden_intercepts)
 
 
 def as_vectors(train: TrainRows) -> DataFrame:

@@ -171,6 +171,18 @@ def gathered(batches: Iterable[pa.RecordBatch], row_count: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def in_full_tables(batches: Iterable[pa.RecordBatch], row_count: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of just ``row_count`` rows, except for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        end = len(table) - len(table) % row_count
+        yield from (table[part] for part in row_ranges(end, row_count))
+        held = [rest for rest in table[end:].to_batches() if len(rest)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, end to end."""
     return (starts - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())

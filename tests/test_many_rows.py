@@ -7,6 +7,7 @@ from kinetrace.models import mllib
 from kinetrace.models.base import TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.histograms import _sums_around
+from kinetrace.session import changed_settings
 from tests.test_large_models import sparse_table
 from tests.test_models import table
 
@@ -43,3 +44,15 @@ def test_long_runs_of_a_histogram_are_summed_in_one_sweep():
     np.testing.assert_array_equal(after, (values.sum(axis=1, keepdims=True) - values.cumsum(axis=1)).ravel())
     assert len(reads) == 2
     assert _sums_around(np.array([2.0**70, 1, 2]), np.array([0, 1, 1]))[0].tolist() == [0, 0, 1]
+
+
+@pytest.mark.parametrize("is_sparse", [False, True])
+def test_the_network_for_many_rows_takes_the_steps_of_mllib(spark, monkeypatch, is_sparse):
+    x, y = made_up_clusters(1100, 6)
+    train = TrainRows.of(sparse_table(spark, x, y) if is_sparse else table(spark, zip(y.tolist(), x.tolist())))
+    expected = mllib.fit_neural_network(train, units=5, iterations=12).probabilities(x)
+    monkeypatch.setattr(mllib, "_MAX_MLLIB_CELLS", 0)
+    monkeypatch.delattr(mllib, "MultilayerPerceptronClassifier")
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 300}):
+        found = mllib.fit_neural_network(train, units=5, iterations=12).probabilities(x)
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
