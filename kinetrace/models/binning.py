@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
+from kinetrace.models.value_counts import MAX_BINS
 from kinetrace.operators.frames import Lookup
 from kinetrace.operators.matrices import (
     Matrix,
@@ -56,38 +57,81 @@ class Binned:
 
 
 @dataclass(frozen=True)
-class Block:
-    """Binned rows inside a task. ``bins`` and ``values`` have a row per feature and a column per vector.
+class BinnedValues:
+    """Stands in for a matrix of values, in little more room than its ``bins``.
 
     Without its features, a vector's value is the top of its bin, which any of the cuts sends the same way.
+
+    Attributes:
+        known: The values of the vectors that came with their features.
+        slots: Each vector's column of ``known``, or -1.
     """
 
+    bins: np.ndarray
+    tops: np.ndarray
+    known: np.ndarray
+    slots: np.ndarray
+
+
+Values = np.ndarray | BinnedValues
+
+
+@dataclass(frozen=True)
+class Block:
+    """Binned rows inside a task. ``bins`` and ``values`` have a row per feature and a column per vector."""
+
     ids: np.ndarray
     classes: np.ndarray
     bins: np.ndarray
-    values: np.ndarray
+    values: Values
 
     @classmethod
     def of(cls, rows: pa.Table, cuts: np.ndarray) -> "Block":
         """Unpack rows of a ``Binned`` table."""
-        bins = unpack_bins(rows["bins"])
-        values = np.empty(bins.shape)
-        for own, edges, filled in zip(bins, bin_edges(cuts), values):
-            edges[1:].take(own, out=filled)
-        for part in row_ranges(len(rows), rows_at_once(8 * len(cuts))):
-            features = rows["features"][part]
-            if features.null_count < len(features):
-                values[:, part][:, features.is_valid().to_numpy()] = to_matrix(features.drop_null()).T
+        bins, is_known = unpack_bins(rows["bins"]), rows["features"].is_valid().to_numpy()
+        features = rows["features"].drop_null()
+        values = np.empty((len(cuts), len(features)))
+        for part in row_ranges(len(features), rows_at_once(8 * len(cuts))):
+            values[:, part] = to_matrix(features[part]).T
+        if not is_known.all():
+            slots = np.where(is_known, is_known.cumsum(dtype=np.int32) - 1, -1)
+            values = BinnedValues(bins, bin_edges(cuts)[:, 1:].copy(), values, slots)
         return cls(rows["row_id"].to_numpy(), rows["class_no"].to_numpy(), bins, values)
 
     @cached_property
     def ranks(self) -> np.ndarray:
-        """The place of each value among the feature's distinct values."""
+        """The place of each value among the feature's distinct values. All values must be at hand."""
         return np.array([np.unique(own, return_inverse=True)[1].astype(np.int32) for own in self.values])
 
+    def knows(self, vectors: np.ndarray) -> np.ndarray:
+        """Whether each of ``vectors`` came with its features."""
+        return np.full(len(vectors), True) if isinstance(self.values, np.ndarray) else self.values.slots[vectors] >= 0
+
     def take(self, vectors: np.ndarray) -> "Block":
-        """Some of the vectors."""
-        return Block(*(own.take(vectors, axis=-1) for own in (self.ids, self.classes, self.bins, self.values)))
+        """Some of the vectors, with all their values at hand."""
+        values = values_at(self.values, np.arange(len(self.bins))[:, None], vectors)
+        return Block(self.ids[vectors], self.classes[vectors], self.bins.take(vectors, axis=1), values)
+
+
+def values_at(values: Values, features: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The value of each of ``features`` in the vector beside it."""
+    if isinstance(values, np.ndarray):
+        return values.ravel().take(features * np.intp(values.shape[1]) + vectors)
+    found = values_at(values.tops, features, values_at(values.bins, features, vectors))
+    if values.known.size:
+        features, slots = np.broadcast_arrays(features, values.slots.take(vectors))
+        known = np.nonzero(slots >= 0)
+        found[known] = values.known[features[known], slots[known]]
+    return found
+
+
+def bins_of_thresholds(features: np.ndarray, thresholds: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bins that any of the tests divides, as ``feature * MAX_BINS + bin``. A test at a cut divides none."""
+    tops, bins = bin_edges(cuts)[:, 1:].ravel(), features * np.intp(MAX_BINS)
+    for level in range(1, MAX_BINS.bit_length()):
+        step = MAX_BINS >> level
+        bins += step * (tops.take(bins + (step - 1)) < thresholds)
+    return np.unique(bins[tops.take(bins) != thresholds])
 
 
 def block_rows(spark: SparkSession, width: int) -> int:
@@ -125,7 +169,10 @@ def bins_column(spark: SparkSession, cuts: np.ndarray) -> Column:
 
 def unpack_bins(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """What ``to_bins`` gave for the rows of a ``bins_column``."""
-    return np.ascontiguousarray(unpack_rows(packed, np.uint8).T)
+    bins = np.empty((len(packed[0].as_py()), len(packed)), np.uint8)
+    for part in row_ranges(len(packed), rows_at_once(8 * len(bins))):
+        bins[:, part] = unpack_rows(packed[part], np.uint8).T
+    return bins
 
 
 def _without_needless_values(rows: DataFrame) -> tuple[DataFrame, bool]:

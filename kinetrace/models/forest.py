@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions import sql_text
 from kinetrace.models.base import Model, TrainRows, shares
-from kinetrace.models.binning import Block, bins_column, block_rows
+from kinetrace.models.binning import Block, bins_column, bins_of_thresholds, block_rows
 from kinetrace.models.crown import Crown, grow_crown
 from kinetrace.models.node_index import BINS, NOTHING, VALUES, NodeIndex
 from kinetrace.models.subtrees import LEAF, Branches, Growth, Subtree, grow_subtree
@@ -286,8 +286,9 @@ def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Gr
 
 def _luggage(subtree: Subtree, cuts: np.ndarray, growth: Growth) -> int:
     """Bins are enough to descend a subtree, unless one of its thresholds lies inside a bin."""
-    splits = np.flatnonzero(subtree.feature != LEAF) if any(growth.resolutions) else ()
-    return BINS if all(subtree.threshold[node] in cuts[subtree.feature[node]] for node in splits) else VALUES
+    splits = (subtree.feature != LEAF) & any(growth.resolutions)
+    is_fine = splits.any() and len(bins_of_thresholds(subtree.feature[splits], subtree.threshold[splits], cuts))
+    return VALUES if is_fine else BINS
 
 
 def _visits_of(visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kinetrace.models.binning import Block, bin_edges
+from kinetrace.models.binning import Block, bin_edges, values_at
 from kinetrace.models.histograms import BOUNDARY, PROSPECT, Histograms
 from kinetrace.models.node_index import NodeIndex
 from kinetrace.models.subtrees import LEAF, TIE, Growth
@@ -86,11 +86,11 @@ class _Lines:
             counted, classes = first + np.flatnonzero(self.is_counted[first:end]), block.classes[members]
             for part in row_ranges(len(counted), max(_VALUES_AT_ONCE // len(members), 1)):
                 lines = counted[part]
-                places = self.feature[lines, None] * len(block.ids) + members
+                places = self.feature[lines, None], members
                 if self.prospects is None:
-                    held.append(Histograms.of_bins(lines, classes, block.bins.take(places)))
+                    held.append(Histograms.of_bins(lines, classes, values_at(block.bins, *places)))
                 else:
-                    line, values = lines.repeat(len(members)), block.values.take(places.ravel())
+                    line, values = lines.repeat(len(members)), values_at(block.values, *places).ravel()
                     cells = self.fine_cells(line, values)
                     held.append(Histograms.of(line, np.tile(classes, len(lines)), cells, values))
                 entries += len(held[-1].codes)

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from kinetrace.models.base import SEED
-from kinetrace.models.binning import Block
-from kinetrace.models.value_counts import midway
-from kinetrace.operators.matrices import joined_ranges, row_ranges, rows_at_once
+from kinetrace.models.binning import Block, Values, values_at
+from kinetrace.models.value_counts import MAX_BINS, midway
+from kinetrace.operators.matrices import joined_ranges, row_ranges, rows_at_once, run_starts
 
 Search = Callable[[np.ndarray, np.ndarray, bool], np.ndarray]
 
@@ -23,6 +24,10 @@ TIE = 1e-12
 _SHARE_UNIT = 2.0**-40
 # A node, a rank and a position each fit this many bits, and so all three fit one sort key.
 _BITS = 21
+# Counting a node's bins costs less than sorting them from this many vectors, and as many more for each class.
+_COUNTED_VECTORS, _COUNTED_PER_CLASS = 600, 40
+# Small nodes are sorted together, about this many values at a time, which stay in the processor's cache.
+_VALUES_AT_ONCE, _MIN_VECTORS_AT_ONCE = 1 << 18, 1 << 14
 # Cumulative Poisson(1) probabilities: how often a row is drawn into a large bootstrap resample.
 _DRAW_ODDS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -59,7 +64,7 @@ class Growth(NamedTuple):
         found, stuck = None, np.arange(len(nodes))
         for is_exact in self.resolutions:
             for count in sorted({self.tried, width}):
-                attempt = search(nodes[stuck], self._draw(keys[stuck], count, width), is_exact)
+                attempt = search(nodes[stuck], self.draw(keys[stuck], count, width), is_exact)
                 found = attempt if found is None else found
                 found[stuck] = attempt
                 stuck = stuck[attempt[:, 0] == LEAF]
@@ -67,7 +72,8 @@ class Growth(NamedTuple):
                     return found
         return found
 
-    def _draw(self, keys: np.ndarray, count: int, width: int) -> np.ndarray:
+    def draw(self, keys: np.ndarray, count: int, width: int) -> np.ndarray:
+        """The first ``count`` of the ``width`` features, in the order in which the node of each key tries them."""
         if self.tried == width:
             return np.tile(np.arange(width), (len(keys), 1))
         drawn, factors = [], _scramble(np.arange(1, width + 1, dtype=np.uint64))
@@ -85,14 +91,14 @@ class Branches(NamedTuple):
     threshold: np.ndarray
     left: np.ndarray
 
-    def descend(self, values: np.ndarray, vectors: np.ndarray, start: int | np.ndarray = 0) -> np.ndarray:
+    def descend(self, values: Values, vectors: np.ndarray, start: int | np.ndarray = 0) -> np.ndarray:
         """The leaf that each of the columns ``vectors`` of ``values`` reaches from its node in ``start``."""
         nodes = np.full(len(vectors), start, dtype=np.int32)
         moving = np.flatnonzero(self.feature[nodes] != LEAF)
-        at, vectors, cells = nodes[moving].astype(np.intp), vectors[moving], values.ravel()
-        feature, width = self.feature.take(at), np.intp(values.shape[1])
+        at, vectors = nodes[moving].astype(np.intp), vectors[moving]
+        feature = self.feature.take(at)
         while len(moving):
-            goes_right = cells.take(feature * width + vectors) > self.threshold.take(at)
+            goes_right = values_at(values, feature, vectors) > self.threshold.take(at)
             at = np.add(self.left.take(at), goes_right, dtype=np.intp)
             feature = self.feature.take(at)
             if feature.min() == LEAF:
@@ -145,6 +151,11 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
     return _scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
 
 
+def is_worth_counting(vector_count: int, class_count: int) -> bool:
+    """Whether a node is split sooner from a histogram per class than by sorting its vectors."""
+    return vector_count >= _COUNTED_VECTORS + _COUNTED_PER_CLASS * class_count
+
+
 def grow_subtree(
     block: Block, cuts: np.ndarray, vectors: np.ndarray, growth: Growth, key: np.uint64
 ) -> tuple[Subtree, np.ndarray]:
@@ -152,54 +163,155 @@ def grow_subtree(
 
     Returns the subtree and the weighted Gini decrease due to each feature.
     """
-    classes, width = block.classes, len(block.bins)
-    vectors = members = vectors[classes[vectors].argsort(kind="stable")]
-    nodes, resting = np.zeros(len(vectors), np.int64), np.zeros(len(classes), np.int64)
-    (feature, left), threshold = np.full((2, 2 * len(vectors)), LEAF, np.int32), np.zeros(2 * len(vectors))
-    gains, keys = np.zeros(width), np.array([key], np.uint64)
-
-    def search(chosen: np.ndarray, features: np.ndarray, is_exact: bool) -> np.ndarray:
-        rank = np.full(len(keys), -1)
-        rank[chosen] = np.arange(len(chosen))
-        inside = rank[nodes] >= 0
-        searched, own, owners = block, vectors[inside], rank[nodes[inside]]
-        if is_exact and not all(growth.resolutions):
-            # Only the few vectors that share all their bins get here, so the others need no ranks.
-            searched, own = block.take(own), np.arange(len(own))
-        codes = searched.ranks if is_exact else searched.bins
-        best, below, above, gain = _best_splits(codes, own, searched.classes, owners, features)
+    sapling, small, held = _Sapling(block, cuts, growth, 2 * len(vectors)), [], 0
+    order = block.classes[vectors].astype(np.uint16).argsort(kind="stable")
+    pending = [_Twig(0, 0, np.uint64(key), vectors[order])]
+    while pending:
+        twig = pending.pop()
+        if children := sapling.split_by_counting(twig):
+            pending += children
+            continue
+        if small and held + len(twig.vectors) > max(_VALUES_AT_ONCE // growth.tried, _MIN_VECTORS_AT_ONCE):
+            sapling.finish_by_sorting(small)
+            small, held = [], 0
+        small.append(twig)
+        held += len(twig.vectors)
+    sapling.finish_by_sorting(small)
+    return sapling.subtree(), sapling.gains
+
+
+class _Twig(NamedTuple):
+    """A node that is not split yet. Its ``vectors`` are sorted by class."""
+
+    node: int
+    depth: int
+    key: np.uint64
+    vectors: np.ndarray
+
+
+class _Sapling:
+    """A subtree while it grows. Large nodes are split one by one, and small ones a level at a time."""
+
+    def __init__(self, block: Block, cuts: np.ndarray, growth: Growth, most_nodes: int) -> None:
+        self._block, self._cuts, self._growth = block, cuts, growth
+        feature, left = np.full((2, most_nodes), LEAF, np.int32)
+        self._branches, self._node_count = Branches(feature, np.zeros(most_nodes), left), 1
+        self._leaves: list[np.ndarray] = []
+        self.gains = np.zeros(len(cuts))
+
+    def split_by_counting(self, twig: _Twig) -> list[_Twig]:
+        """The children of a large node, if the bins of the features that it draws can split it."""
+        block, growth, vectors = self._block, self._growth, twig.vectors
+        if growth.resolutions[0] or twig.depth >= growth.depth or not is_worth_counting(len(vectors), 2):
+            return []
+        sizes = np.diff(run_starts(block.classes.take(vectors)), append=len(vectors))
+        if len(sizes) == 1 or not is_worth_counting(len(vectors), len(sizes)):
+            return []
+        keys = np.array([twig.key])
+        found = _counted_split(block.bins, vectors, sizes, growth.draw(keys, growth.tried, len(self._cuts))[0])
+        if found is None:
+            return []
+        feature, last_bin, gain = found
+        [left] = self._split(np.array([twig.node]), [feature], self._cuts[feature, last_bin], [gain])
+        goes_right = block.bins[feature].take(vectors) > last_bin
+        sides = zip((left, left + 1), child_keys(keys), (~goes_right, goes_right))
+        return [_Twig(node, twig.depth + 1, key, vectors.compress(side)) for node, key, side in sides]
+
+    def finish_by_sorting(self, twigs: list[_Twig]) -> None:
+        """Grow all that lies below ``twigs``."""
+        classes, growth, (*facts, members) = self._block.classes, self._growth, zip(*twigs)
+        nodes, depths, keys = map(np.array, facts)
+        sizes, vectors = np.array([len(own) for own in members]), np.concatenate(members)
+        while len(nodes):
+            ends = sizes.cumsum()
+            lowest, highest = classes[vectors.take([ends - sizes, ends - 1], mode="clip")]
+            is_open = (sizes > 1) & (lowest != highest) & (depths < growth.depth)
+            vectors, nodes, sizes, depths, keys = self._go_on(is_open, vectors, nodes, sizes, depths, keys)
+            if not len(nodes):
+                return
+            search = partial(self._search, vectors, sizes)
+            found = growth.best_splits(search, np.arange(len(nodes)), keys, len(self._cuts))
+            splits = found[:, 0] != LEAF
+            vectors, nodes, sizes, depths, keys, found = self._go_on(splits, vectors, nodes, sizes, depths, keys, found)
+            features = found[:, 0].astype(np.intp)
+            left = self._split(nodes, features, found[:, 1], found[:, 2])
+
+            goes_right = values_at(self._block.values, features.repeat(sizes), vectors) > found[:, 1].repeat(sizes)
+            on_right = np.add.reduceat(goes_right, sizes.cumsum() - sizes, dtype=np.intp)
+            vectors = np.concatenate([vectors.compress(~goes_right), vectors.compress(goes_right)])
+            nodes, sizes = np.concatenate([left, left + 1]), np.concatenate([sizes - on_right, on_right])
+            depths, keys = np.tile(depths + 1, 2), child_keys(keys).reshape(-1, 2).T.ravel()
+
+    def subtree(self) -> Subtree:
+        """The finished tree."""
+        cells, weight = np.unique(np.concatenate(self._leaves), return_counts=True)
+        branches = (array[: self._node_count].copy() for array in self._branches)
+        return Subtree(*branches, *(half.astype(np.int32) for half in np.divmod(cells, 1 << _BITS)), weight)
+
+    def _split(self, nodes: np.ndarray, features: np.ndarray, thresholds: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """Give ``nodes`` their tests and return their left children."""
+        feature, threshold, left = self._branches
+        feature[nodes], threshold[nodes] = features, thresholds
+        left[np.sort(nodes)] = self._node_count + 2 * np.arange(len(nodes))
+        self._node_count += 2 * len(nodes)
+        np.add.at(self.gains, features, gains)
+        return left[nodes]
+
+    def _go_on(
+        self, grows: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, *facts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Make a leaf of every node unless it ``grows``, and return the other arguments without those leaves."""
+        if grows.all():
+            return vectors, nodes, sizes, *facts
+        moves, leaves = grows.repeat(sizes), nodes[~grows].astype(np.int64) << _BITS
+        self._leaves.append(leaves.repeat(sizes[~grows]) | self._block.classes.take(vectors.compress(~moves)))
+        return vectors.compress(moves), *(own[grows] for own in (nodes, sizes, *facts))
+
+    def _search(
+        self, vectors: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, features: np.ndarray, is_exact: bool
+    ) -> np.ndarray:
+        block = self._block
+        if len(chosen) < len(sizes):
+            vectors, sizes = vectors[joined_ranges((sizes.cumsum() - sizes)[chosen], sizes[chosen])], sizes[chosen]
+        owners, starts = np.arange(len(sizes)).repeat(sizes), sizes.cumsum() - sizes
+        if is_exact and not all(self._growth.resolutions):
+            # Only vectors that share all their bins get here. Those without features are equal, so two stand for all.
+            matters = block.knows(vectors)
+            matters[[starts, starts + 1]] = True
+            block, vectors, owners = block.take(vectors[matters]), np.arange(matters.sum()), owners[matters]
+        codes = block.ranks if is_exact else block.bins
+        best, below, above, gain = _best_splits(codes, vectors, block.classes, owners, features)
         if not is_exact:
-            return np.column_stack([best, cuts[best, (below + above - 1) // 2], gain])
-        values, tested = searched.values[best[owners], own], codes[best[owners], own]
+            return np.column_stack([best, self._cuts[best, (below + above - 1) // 2], gain])
+        values, tested = block.values[best[owners], vectors], codes[best[owners], vectors]
         edges = np.zeros((2, len(chosen)))
         for edge, code in zip(edges, (below, above)):
             edge[owners[tested == code[owners]]] = values[tested == code[owners]]
         return np.column_stack([best, midway(*edges), gain])
 
-    first_of_level = 0
-    for _ in range(growth.depth):
-        mixes = (nodes[1:] == nodes[:-1]) & (classes[vectors[1:]] != classes[vectors[:-1]])
-        impure = first_of_level + np.flatnonzero(np.bincount(nodes[1:][mixes] - first_of_level))
-        if not len(impure):
-            break
-        found = growth.best_splits(search, impure, keys[impure], width)
-        parents, found, first_of_level = impure[found[:, 0] != LEAF], found[found[:, 0] != LEAF], len(keys)
-        feature[parents], threshold[parents] = found[:, 0], found[:, 1]
-        left[parents] = first_of_level + 2 * np.arange(len(parents))
-        keys = np.append(keys, child_keys(keys[parents]))
-        gains += np.bincount(feature[parents], found[:, 2], width)
-
-        moves = feature[nodes] != LEAF
-        vectors, nodes = vectors[moves], nodes[moves]
-        tested = block.values.ravel().take(feature[nodes] * np.int64(len(classes)) + vectors)
-        nodes = left[nodes].astype(np.int64) + (tested > threshold[nodes])
-        order = (nodes - first_of_level).astype(np.min_scalar_type(2 * len(parents))).argsort(kind="stable")
-        vectors, nodes = vectors[order], nodes[order]
-        resting[vectors] = nodes
-
-    cells, weight = np.unique(resting[members] << _BITS | classes[members], return_counts=True)
-    branches = (array[: len(keys)] for array in (feature, threshold, left))
-    return Subtree(*branches, *(half.astype(np.int32) for half in np.divmod(cells, 1 << _BITS)), weight), gains
+
+def _counted_split(
+    bins: np.ndarray, vectors: np.ndarray, class_sizes: np.ndarray, features: np.ndarray
+) -> tuple[int, int, float] | None:
+    """The feature, the last bin on the left and the Gini decrease that ``_best_splits`` finds for one node."""
+    size, class_count, totals = len(vectors), len(class_sizes), class_sizes.astype(float)
+    firsts, cells = (np.arange(class_count) * MAX_BINS).repeat(class_sizes), np.empty(size, np.intp)
+    on_left, products, squares = np.empty((3, len(features), MAX_BINS))
+    for slots in row_ranges(len(features), rows_at_once(64 * class_count * MAX_BINS)):
+        counts = [
+            np.bincount(np.add(firsts, bins[feature].take(vectors), out=cells), minlength=class_count * MAX_BINS)
+            for feature in features[slots]
+        ]
+        left = np.reshape(counts, (len(counts), class_count, MAX_BINS)).cumsum(axis=2).astype(float)
+        on_left[slots], products[slots] = np.ones(class_count) @ left, totals @ left
+        squares[slots] = np.einsum("fcb,fcb->fb", left, left)
+    right_squares, divides = totals @ totals - 2 * products + squares, (on_left > 0) & (on_left < size)
+    purity = (squares / np.maximum(on_left, 1) + right_squares / np.maximum(size - on_left, 1)) * divides
+    if (enough := purity.max() - TIE * size) <= 0:
+        return None
+    slot, below = divmod((purity >= enough).argmax(), MAX_BINS)
+    above = on_left[slot].searchsorted(on_left[slot, below], "right")
+    return features[slot], int(below + above - 1) // 2, max(purity[slot, below] - totals @ totals / size, 0)
 
 
 def _best_splits(

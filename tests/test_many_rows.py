@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from kinetrace.models import mllib
+from kinetrace.models import mllib, subtrees
 from kinetrace.models.base import TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.histograms import _sums_around
 from kinetrace.session import changed_settings
+from tests.support import block_of
 from tests.test_large_models import sparse_table
 from tests.test_models import table
 
@@ -56,3 +57,16 @@ def test_the_network_for_many_rows_takes_the_steps_of_mllib(spark, monkeypatch,
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 300}):
         found = mllib.fit_neural_network(train, units=5, iterations=12).probabilities(x)
     np.testing.assert_allclose(found, expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("depth", [3, 30])
+def test_large_nodes_are_counted_and_split_as_if_sorted(monkeypatch, depth):
+    (x, y), sorted_sizes, search = made_up_clusters(20_000, 9), [], subtrees._best_splits
+    given = *block_of(x.T * 60, y), np.arange(len(y)).repeat(y % 3), subtrees.Growth(3, (False, True), depth), 5
+    monkeypatch.setattr(subtrees, "_best_splits", lambda *own: sorted_sizes.append(len(own[1])) or search(*own))
+    (found, gains), sorted_now = subtrees.grow_subtree(*given), sum(sorted_sizes)
+    monkeypatch.setattr(subtrees, "is_worth_counting", lambda *_: False)
+    expected, expected_gains = subtrees.grow_subtree(*given)
+    assert sorted(zip(*found[:2])) == sorted(zip(*expected[:2])) and sorted_now < sum(sorted_sizes) / 3
+    np.testing.assert_equal(*(tree.voter()(x.T.copy() * 59, np.arange(len(y)), 0) for tree in (found, expected)))
+    np.testing.assert_allclose(gains, expected_gains)
