@@ -70,3 +70,14 @@ def test_large_nodes_are_counted_and_split_as_if_sorted(monkeypatch, depth):
     assert sorted(zip(*found[:2])) == sorted(zip(*expected[:2])) and sorted_now < sum(sorted_sizes) / 3
     np.testing.assert_equal(*(tree.voter()(x.T.copy() * 59, np.arange(len(y)), 0) for tree in (found, expected)))
     np.testing.assert_allclose(gains, expected_gains)
+
+
+def test_a_node_does_not_search_the_counts_that_none_of_its_rows_has(monkeypatch):
+    random, widths, search = np.random.default_rng(22), [], subtrees._best_splits
+    counts, y = random.random((2000, 60)) < 0.001, random.integers(4, size=60)
+    given = *block_of(counts, y), np.arange(60), subtrees.Growth(5, (False,), 30), 5
+    monkeypatch.setattr(subtrees, "_best_splits", lambda *own: widths.append(own[-1].shape[1]) or search(*own))
+    found = subtrees.grow_subtree(*given)
+    assert 5 < max(widths) <= counts.sum()
+    monkeypatch.setattr(subtrees, "_MANY_FEATURES", 2000)
+    np.testing.assert_equal(found, subtrees.grow_subtree(*given))
