@@ -1,7 +1,7 @@
 """The training rows with a byte per feature, stored once for all tree models that are fitted on them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -88,15 +88,25 @@ class Block:
     @classmethod
     def of(cls, rows: pa.Table, cuts: np.ndarray) -> "Block":
         """Unpack rows of a ``Binned`` table."""
-        bins, is_known = unpack_bins(rows["bins"]), rows["features"].is_valid().to_numpy()
-        features = rows["features"].drop_null()
-        values = np.empty((len(cuts), len(features)))
-        for part in row_ranges(len(features), rows_at_once(8 * len(cuts))):
-            values[:, part] = to_matrix(features[part]).T
+        return cls.of_tables([rows], cuts)
+
+    @classmethod
+    def of_tables(cls, tables: Iterable[pa.Table], cuts: np.ndarray) -> "Block":
+        """Unpack the rows of several tables, of which only one needs to be in memory at a time."""
+        pieces: list[list[np.ndarray]] = [[] for _ in range(5)]
+        for rows in tables:
+            features = rows["features"].drop_null()
+            values = np.empty((len(cuts), len(features)))
+            for part in row_ranges(len(features), rows_at_once(8 * len(cuts))):
+                values[:, part] = to_matrix(features[part]).T
+            facts = (own.to_numpy().copy() for own in (rows["row_id"], rows["class_no"], rows["features"].is_valid()))
+            for own, piece in zip(pieces, (*facts, unpack_bins(rows["bins"]), values)):
+                own.append(piece)
+        ids, classes, is_known, bins, values = map(_end_to_end, pieces)
         if not is_known.all():
             slots = np.where(is_known, is_known.cumsum(dtype=np.int32) - 1, -1)
             values = BinnedValues(bins, bin_edges(cuts)[:, 1:].copy(), values, slots)
-        return cls(rows["row_id"].to_numpy(), rows["class_no"].to_numpy(), bins, values)
+        return cls(ids, classes, bins, values)
 
     @cached_property
     def ranks(self) -> np.ndarray:
@@ -181,6 +191,13 @@ def unpack_bins(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return bins
 
 
+def _end_to_end(pieces: list[np.ndarray]) -> np.ndarray:
+    """Join the columns of ``pieces``, and let go of those."""
+    joined = pieces[0] if len(pieces) == 1 else np.concatenate(pieces, axis=-1)
+    pieces.clear()
+    return joined
+
+
 def _without_needless_values(rows: DataFrame) -> tuple[DataFrame, bool]:
     keyed = rows.withColumn("cell", F.xxhash64("bins"))
     class_varies, values_vary = (F.min(own) < F.max(own) for own in (F.col("class_no"), F.xxhash64("features")))

@@ -16,6 +16,7 @@ None of these sizes, nor the cluster's, changes a prediction.
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,7 +36,16 @@ from kinetrace.models.node_index import BINS, NOTHING, VALUES, NodeIndex
 from kinetrace.models.subtrees import LEAF, Branches, Growth, Subtree, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.frames import union_all
-from kinetrace.operators.matrices import Matrix, dense, map_matrix, row_ranges, rows_at_once, run_starts, to_lists
+from kinetrace.operators.matrices import (
+    Matrix,
+    dense,
+    gathered,
+    map_matrix,
+    row_ranges,
+    rows_at_once,
+    run_starts,
+    to_lists,
+)
 from kinetrace.session import MAX_BROADCAST_NODES, broadcast_checked, setting
 from kinetrace.sources.storage import materialise, scratch_tables
 
@@ -44,8 +54,10 @@ _MIN_HOME_ROWS = 4096
 _NODES_PER_HOME, _MIN_NODE_ROWS = 32, 128
 # Uneven splits leave a crown about this many nodes for each leaf's worth of rows.
 _NODES_PER_LEAF = 8
-# Bins take an eighth of the room of values, so a task that unpacks a block at a time can hold this many.
+# Bins take an eighth of the room of values, so a task holds this many blocks of rows that bring only those.
 _PACKED_BLOCKS = 8
+# A home sends off its subtrees once they have about this many leaves.
+_LEAVES_AT_ONCE = 1 << 14
 # A district has at most the nodes that may be broadcast, divided by this.
 _DISTRICTS_PER_BROADCAST = 4
 
@@ -241,23 +253,21 @@ def _finish_leaves(crown: Crown, index: NodeIndex, homes: np.ndarray, growth: Gr
     shared = broadcast_checked(spark, (index.cuts, crown.tree, crown.depth, crown.key, homes), "The crown's leaves")
     most_rows = block_rows(spark, len(index.cuts))
 
-    def grow(visitors: pa.Table) -> pa.Table:
+    def grow(visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts, trees, depths, keys, home_of = shared()
-        whole = Block.of(visitors, cuts) if len(visitors) <= most_rows else None
-        visitors = visitors if whole else visitors.combine_chunks()
-        (vectors, roots), grown = _visits_of(visitors), []
-        order = roots.argsort(kind="stable")
-        for own in np.split(order, run_starts(roots[order]))[1:]:
-            root, block, members = roots[own[0]], whole, vectors[own]
-            if whole is None:
-                block, members = Block.of(visitors.drop_columns("roots").take(members), cuts), np.arange(len(own))
+        (block, by_root), grown = _take_in(visitors, cuts), []
+        while by_root:
+            root, pieces = by_root.popitem()
+            members = np.concatenate(pieces, dtype=np.intp)
             members = members.repeat(growth.weights(block.ids[members], trees[root]))
             below = growth._replace(depth=growth.depth - int(depths[root]))
             subtree, gains = grow_subtree(block, cuts, members, below, keys[root])
             place = np.int32([trees[root], root, home_of[root], _luggage(subtree, cuts, below)])
             grown.append((*place, gains, *subtree))
-        names = ["tree", "root", "home", "luggage", "gains", *Subtree._fields]
-        return pa.table([pa.array(column) for column in zip(*grown)], names)
+            if not by_root or sum(len(own[-1]) for own in grown) >= _LEAVES_AT_ONCE:
+                names = ["tree", "root", "home", "luggage", "gains", *Subtree._fields]
+                yield pa.record_batch([pa.array(column) for column in zip(*grown)], names)
+                grown = []
 
     def home_of(roots: pa.Array) -> pa.Array:
         return pa.array(shared()[-1][roots.to_numpy()])
@@ -291,6 +301,23 @@ def _luggage(subtree: Subtree, cuts: np.ndarray, growth: Growth) -> int:
     return VALUES if is_fine else BINS
 
 
+def _take_in(visitors: Iterator[pa.RecordBatch], cuts: np.ndarray) -> tuple[Block, dict[int, list[np.ndarray]]]:
+    """A home's visitors as one block, and pieces of the list of each root's vectors. No batch is kept."""
+    by_root: dict[int, list[np.ndarray]] = defaultdict(list)
+
+    def unpacked() -> Iterator[pa.Table]:
+        first = 0
+        for table in gathered(visitors, rows_at_once(len(cuts) + _NODES_PER_HOME)):
+            vectors, roots = _visits_of(table)
+            order = roots.argsort(kind="stable")
+            for own in np.split(order, run_starts(roots[order]))[1:]:
+                by_root[roots[own[0]]].append((first + vectors[own]).astype(np.int32))
+            first += len(table)
+            yield table
+
+    return Block.of_tables(unpacked(), cuts), by_root
+
+
 def _visits_of(visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     roots = visitors["roots"].combine_chunks()
     return pc.list_parent_indices(roots).to_numpy(), roots.flatten().to_numpy()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from kinetrace.models import boosting, forest
 from kinetrace.models.base import TrainRows
+from kinetrace.models.binning import values_at
 from kinetrace.models.histograms import Histograms
 from kinetrace.models.shortlists import Shortlists
 from kinetrace.models.split_search import _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
-from kinetrace.operators.matrices import to_lists
+from kinetrace.operators.matrices import pack_rows, to_lists
 from kinetrace.operators.revisions import record_samples
 from kinetrace.operators.signals import add_traffic_signals, in_time_order
 from kinetrace.operators.slicing import SLICE
@@ -153,3 +154,13 @@ def test_rows_that_were_never_revised_are_not_shuffled(spark, monkeypatch, tmp_p
     assert_same_rows(latest, rows.where("value NOT IN (1, 2)"))
     unranked = latest._jdf.queryExecution().optimizedPlan().children().head().toString()
     assert "Window" not in unranked
+
+
+def test_a_home_takes_little_more_room_than_the_bins_of_its_visitors():
+    bins, cuts = np.full((5000, 100), 7, np.uint8), np.tile(np.arange(255) + 0.5, (100, 1))
+    columns = {"row_id": np.arange(5000), "class_no": np.zeros(5000, np.int32), "bins": pack_rows(bins)}
+    batch = pa.record_batch(columns | {"features": [[7.25] * 100] + [None] * 4999, "roots": [[3], [3, 5]] * 2500})
+    with allocating_less_than(3 * 40 * bins.nbytes):
+        block, by_root = forest._take_in(iter([batch] * 40), cuts)
+    assert values_at(block.values, np.arange(3), np.array([0, 1, 195_000])).tolist() == [7.25, 7.5, 7.25]
+    np.testing.assert_array_equal(np.concatenate(by_root[5]), np.arange(1, 200_000, 2))
