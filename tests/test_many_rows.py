@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from kinetrace.models import mllib, subtrees
+from kinetrace.models import forest, mllib, subtrees
 from kinetrace.models.base import TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.histograms import _sums_around
-from kinetrace.session import changed_settings
-from tests.support import block_of
+from kinetrace.session import MAX_GROUP_ROWS, changed_settings
+from tests.support import assert_same_rows, block_of
 from tests.test_large_models import sparse_table
 from tests.test_models import table
 
@@ -81,3 +81,14 @@ def test_a_node_does_not_search_the_counts_that_none_of_its_rows_has(monkeypatch
     assert 5 < max(widths) <= counts.sum()
     monkeypatch.setattr(subtrees, "_MANY_FEATURES", 2000)
     np.testing.assert_equal(found, subtrees.grow_subtree(*given))
+
+
+def test_a_forest_whose_bins_fit_a_home_needs_no_pass_per_level(spark):
+    x, y = made_up_clusters(3000, 4)
+    rows = table(spark, zip(y.tolist(), x.tolist())).coalesce(2)
+    train = TrainRows.of(rows.where("row_id < 2500"))
+    expected = forest.fit_forest(train, 5, bootstrap=True)
+    with changed_settings(spark, {MAX_GROUP_ROWS: 1000}):
+        found = forest.fit_forest(train, 5, bootstrap=True)
+    assert found.crown.shape[1] == 5
+    assert_same_rows(found.score(rows), expected.score(rows), tolerance=0)
