@@ -7,7 +7,7 @@ from kinetrace.models import forest, mllib, subtrees
 from kinetrace.models.base import TrainRows
 from kinetrace.models.blocks import Blocks
 from kinetrace.models.histograms import _sums_around
-from kinetrace.session import MAX_GROUP_ROWS, changed_settings
+from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from tests.support import assert_same_rows, block_of
 from tests.test_large_models import sparse_table
 from tests.test_models import table
@@ -92,3 +92,17 @@ def test_a_forest_whose_bins_fit_a_home_needs_no_pass_per_level(spark):
         found = forest.fit_forest(train, 5, bootstrap=True)
     assert found.crown.shape[1] == 5
     assert_same_rows(found.score(rows), expected.score(rows), tolerance=0)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_rows_visit_a_large_forest_in_parcels(spark, monkeypatch, exact):
+    (x, y), ballots, meet = made_up_clusters(1500, 4), [], forest.cogroup_in_chunks
+    rows = table(spark, zip(y.tolist(), x.tolist())).coalesce(2)
+    model = forest.fit_forest(TrainRows.of(rows.where("row_id < 1000")), 6, exact=exact)
+    repeated = rows.union(rows.where("row_id < 9"))
+    expected = model.score(repeated)
+    monkeypatch.setattr(forest, "cogroup_in_chunks", lambda *own: ballots.append(meet(*own)) or ballots[-1])
+    with changed_settings(spark, {MAX_BROADCAST_NODES: 1}):
+        assert_same_rows(model.score(repeated), expected, tolerance=0)
+        assert model.score(rows.limit(0)).count() == 0
+    assert ballots[0].count() <= 6 * 4
