@@ -20,6 +20,7 @@ from kinetrace.operators.matrices import pack_rows, to_lists
 from kinetrace.operators.revisions import record_samples
 from kinetrace.operators.signals import add_traffic_signals, in_time_order
 from kinetrace.operators.slicing import SLICE
+from kinetrace.operators.splits import spread
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from kinetrace.sources.batch_log import BatchLog
 from kinetrace.study import TRAFFIC
@@ -164,3 +165,14 @@ def test_a_home_takes_little_more_room_than_the_bins_of_its_visitors():
         block, by_root = forest._take_in(iter([batch] * 40), cuts)
     assert values_at(block.values, np.arange(3), np.array([0, 1, 195_000])).tolist() == [7.25, 7.5, 7.25]
     np.testing.assert_array_equal(np.concatenate(by_root[5]), np.arange(1, 200_000, 2))
+
+
+def test_values_are_stored_again_only_for_models_that_need_them(spark):
+    binned = TrainRows.of(made_up_vectors(spark)).binned()
+    assert binned.rows.where("features IS NOT NULL").isEmpty()
+    assert binned.exact_rows().where("features IS NOT NULL").count() == 600
+
+
+def test_a_wide_table_that_fills_all_cores_is_not_shuffled_to_spread_it(spark):
+    wide = spark.range(1).selectExpr(*(f"id AS feature_{number}" for number in range(500)))
+    assert spread(wide, 10_000 * spark.sparkContext.defaultParallelism, "feature_0") is wide
