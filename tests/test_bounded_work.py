@@ -21,6 +21,7 @@ from kinetrace.operators.revisions import record_samples
 from kinetrace.operators.signals import add_traffic_signals, in_time_order
 from kinetrace.operators.slicing import SLICE
 from kinetrace.operators.splits import spread
+from kinetrace.plans.maintenance import flag_late_rows
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from kinetrace.sources.batch_log import BatchLog
 from kinetrace.study import TRAFFIC
@@ -176,3 +177,17 @@ def test_values_are_stored_again_only_for_models_that_need_them(spark):
 def test_a_wide_table_that_fills_all_cores_is_not_shuffled_to_spread_it(spark):
     wide = spark.range(1).selectExpr(*(f"id AS feature_{number}" for number in range(500)))
     assert spread(wide, 10_000 * spark.sparkContext.defaultParallelism, "feature_0") is wide
+
+
+@pytest.fixture
+def many_small_partitions(spark, monkeypatch):
+    """Tasks of few cells, in a session whose shuffle partitions are so small that Spark merges them."""
+    monkeypatch.setattr("kinetrace.operators.slicing._TASK_CELLS", 600)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        yield
+
+
+@pytest.mark.usefixtures("many_small_partitions")
+def test_merged_shuffle_partitions_do_not_crowd_the_search_for_late_rows(spark):
+    flagged = flag_late_rows(made_up_packets(spark).withColumn("logged_at", F.expr("IF(seq = 5, 9999, seq)")))
+    assert flagged.rdd.getNumPartitions() > 20 and rows_of(flagged.where("late"), "seq") == [(5,), (5,)]
