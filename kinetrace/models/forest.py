@@ -105,7 +105,7 @@ class ForestModel(Model):
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         nodes = self.subtrees.selectExpr("sum(size(left))").first()[0]
-        if nodes <= setting(rows.sparkSession, MAX_BROADCAST_NODES):
+        if nodes <= self._most_nodes:
             return self._with_broadcast_subtrees(rows)
         return self._with_visited_subtrees(rows)
 
@@ -124,6 +124,11 @@ class ForestModel(Model):
             crown = Branches(feature, self.crown[1, first_node:end_node], left)
             yield Wave(np.arange(first_tree, end_tree), crown, homes)
 
+    @property
+    def _most_nodes(self) -> int:
+        """How many nodes a task scores with. Every Python worker unpacks its own copy, of a broadcast too."""
+        return setting(self.subtrees.sparkSession, MAX_BROADCAST_NODES) // _DISTRICTS_PER_BROADCAST
+
     def _with_broadcast_subtrees(self, rows: DataFrame) -> DataFrame:
         class_count, stored = len(self.labels), self.subtrees.drop("gains").toArrow()
         below, firsts = Subtree.side_by_side(stored)
@@ -204,7 +209,7 @@ class ForestModel(Model):
 
     def _districts(self) -> np.ndarray:
         """The district of each node of the crown, or -1 if no subtree lies below it."""
-        most_nodes = setting(self.subtrees.sparkSession, MAX_BROADCAST_NODES) // _DISTRICTS_PER_BROADCAST
+        most_nodes = self._most_nodes
         listed = self.subtrees.select("wave", "home", "root", F.size("left")).toArrow()
         waves, homes, roots, sizes = (own.to_numpy() for own in listed)
         places, place_of = np.unique(waves.astype(np.int64) << 32 | homes, return_inverse=True)

@@ -191,3 +191,12 @@ def many_small_partitions(spark, monkeypatch):
 def test_merged_shuffle_partitions_do_not_crowd_the_search_for_late_rows(spark):
     flagged = flag_late_rows(made_up_packets(spark).withColumn("logged_at", F.expr("IF(seq = 5, 9999, seq)")))
     assert flagged.rdd.getNumPartitions() > 20 and rows_of(flagged.where("late"), "seq") == [(5,), (5,)]
+
+
+def test_no_worker_unpacks_a_forest_larger_than_a_district(spark, monkeypatch):
+    rows = made_up_vectors(spark)
+    model = forest.fit_random_forest(TrainRows.of(rows), 4)
+    expected, [nodes] = model.score(rows), model.subtrees.selectExpr("sum(size(left))").first()
+    monkeypatch.delattr(forest.ForestModel, "_with_broadcast_subtrees")
+    with changed_settings(spark, {MAX_BROADCAST_NODES: 2 * nodes}):
+        assert_same_rows(model.score(rows), expected, tolerance=0)
