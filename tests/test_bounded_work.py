@@ -18,9 +18,10 @@ from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import pack_rows, to_lists
 from kinetrace.operators.revisions import record_samples
-from kinetrace.operators.signals import add_traffic_signals, in_time_order
+from kinetrace.operators.signals import add_traffic_signals, bucketed_signals, in_time_order
 from kinetrace.operators.slicing import SLICE
 from kinetrace.operators.splits import spread
+from kinetrace.operators.summaries import summarise
 from kinetrace.plans.maintenance import flag_late_rows
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from kinetrace.sources.batch_log import BatchLog
@@ -200,3 +201,11 @@ def test_no_worker_unpacks_a_forest_larger_than_a_district(spark, monkeypatch):
     monkeypatch.delattr(forest.ForestModel, "_with_broadcast_subtrees")
     with changed_settings(spark, {MAX_BROADCAST_NODES: 2 * nodes}):
         assert_same_rows(model.score(rows), expected, tolerance=0)
+
+
+@pytest.mark.usefixtures("many_small_partitions")
+def test_further_columns_are_summarised_in_bounded_tasks(spark):
+    packets = made_up_packets(spark).withColumns({"airtime": F.sqrt("size"), "is_bulk": F.col("size") > 50})
+    modality = TRAFFIC.with_columns(packets.dtypes)
+    packed = summarise(bucketed_signals(packets, modality), modality.channels, modality.categories).packed()
+    assert packed.rdd.getNumPartitions() > 20
