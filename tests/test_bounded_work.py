@@ -25,7 +25,7 @@ from kinetrace.operators.summaries import summarise
 from kinetrace.plans.maintenance import flag_late_rows
 from kinetrace.session import MAX_BROADCAST_NODES, MAX_GROUP_ROWS, changed_settings
 from kinetrace.sources.batch_log import BatchLog
-from kinetrace.study import TRAFFIC
+from kinetrace.study import MOVEMENT, POSE_COLUMNS, TRAFFIC
 from tests.support import assert_same_rows, block_of, rows_of
 
 
@@ -209,3 +209,10 @@ def test_further_columns_are_summarised_in_bounded_tasks(spark):
     modality = TRAFFIC.with_columns(packets.dtypes)
     packed = summarise(bucketed_signals(packets, modality), modality.channels, modality.categories).packed()
     assert packed.rdd.getNumPartitions() > 20
+
+
+@pytest.mark.usefixtures("many_small_partitions")
+def test_movement_is_summarised_in_bounded_tasks(spark):
+    poses = (f"sin(id) AS {name}" for name in POSE_COLUMNS)
+    samples = spark.range(800).selectExpr("id div 20 AS recording_id", "id AS seq", "id / 8 AS time_s", *poses)
+    assert summarise(bucketed_signals(samples, MOVEMENT), MOVEMENT.signals).packed().rdd.getNumPartitions() > 20
