@@ -17,6 +17,8 @@ from kinetrace.session import broadcast_checked
 Located = tuple[pa.Table, Block, Iterator[tuple[int, np.ndarray]]]
 
 _COLUMNS = ["row_id", "class_no", "bins", "features"]
+# A task holds a block both packed and unpacked, and the next one too while it is read.
+_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class NodeIndex:
     def locator(self, most_rows: int = sys.maxsize) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Located]]:
         """For tasks: each block of the rows, both packed and unpacked, with the leaves that it reaches by tree."""
         spark = self.rows.sparkSession
-        limit = min(block_rows(spark, len(self.cuts) + len(self.trees)), most_rows)
+        limit = min(block_rows(spark, _COPIES * len(self.cuts) + len(self.trees)), most_rows)
         shared = broadcast_checked(spark, (self.cuts, self.trees, self.branches), "The top of the forest")
 
         def by_tree(table: pa.Table, block: Block) -> Iterator[tuple[int, np.ndarray]]:

@@ -24,7 +24,7 @@ from kinetrace.operators.merging import merge_by_key, summaries_of
 from kinetrace.session import broadcast_checked
 
 _FINE_CELLS = 1 << 16
-_MIN_GROUP_ENTRIES, _MAX_GROUP_ENTRIES = 1 << 16, 1 << 21
+_MIN_GROUP_ENTRIES, _MAX_GROUP_ENTRIES = 1 << 16, 1 << 19
 # A task counts about this many values at once, and sends its entries off when it holds as many.
 _VALUES_AT_ONCE = 1 << 18
 

@@ -12,8 +12,9 @@ from kinetrace.models import boosting, forest
 from kinetrace.models.base import TrainRows
 from kinetrace.models.binning import values_at
 from kinetrace.models.histograms import Histograms
+from kinetrace.models.node_index import NodeIndex
 from kinetrace.models.shortlists import Shortlists
-from kinetrace.models.split_search import _Lines
+from kinetrace.models.split_search import Nodes, SplitSearch, _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import pack_rows, to_lists
@@ -216,3 +217,11 @@ def test_movement_is_summarised_in_bounded_tasks(spark):
     poses = (f"sin(id) AS {name}" for name in POSE_COLUMNS)
     samples = spark.range(800).selectExpr("id div 20 AS recording_id", "id AS seq", "id / 8 AS time_s", *poses)
     assert summarise(bucketed_signals(samples, MOVEMENT), MOVEMENT.signals).packed().rdd.getNumPartitions() > 20
+
+
+@pytest.mark.parametrize("weight", [400_000, 4_000_000])
+def test_the_histograms_of_a_heavy_node_are_judged_a_few_at_a_time(spark, weight):
+    root, index = np.zeros(1, int), NodeIndex(spark.range(1), np.zeros((4000, 255)), None, None)
+    search = SplitSearch(index, None, Nodes(root + weight, root, root), None, None, most_entries=500_000)
+    lines, _ = search._plan(root, np.arange(4000)[None], None)
+    assert np.bincount(lines.group).max() <= 2
