@@ -37,6 +37,8 @@ _STAGES_PER_CHECKPOINT = 20
 # A block holds about this many scores, of which so few are summed at once that they stay in the processor's cache.
 _BLOCK_SCORES, _SCORES_AT_ONCE = 1 << 20, 1 << 15
 _MIN_BLOCK_ROWS = 1024
+# A stage's tests are listed anew for each portion of a prediction, so a portion has about this many scores.
+_PREDICTED_AT_ONCE = 1 << 17
 
 
 class Stage(NamedTuple):
@@ -100,7 +102,7 @@ class GradientBoostingModel(Model):
     def probabilities(self, features: Matrix) -> np.ndarray:
         stages = list(map(Stage, self.features, self.thresholds, self.values))
         scores = np.zeros((len(self.labels), len(features)))
-        for part in row_ranges(len(features), 512):
+        for part in row_ranges(len(features), max(_PREDICTED_AT_ONCE // len(self.labels), 512)):
             scores[:, part] = _add_stages(scores[:, part], stages, to_bins(features[part], self.cuts))
         return softmax(scores.T)
 

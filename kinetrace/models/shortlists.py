@@ -16,6 +16,12 @@ _MATCH = np.dtype([("neighbour_id", "i8"), ("class_no", "i4"), ("cell", "i4"), (
 _PAIRS_AT_ONCE = 1 << 20
 # The spacing of single-precision numbers above 1, and the least that keeps all its digits.
 _SINGLE_STEP, _SINGLE_LEAST = 2.0**-23, 2.0**-126
+# Main axes leave out this share of the variance. Finding them pays from so many probes and members per feature.
+_MINOR_VARIANCE, _SCREENED_PER_FEATURE = 0.02, 8
+# So many probes and members are screened at once, whose products stay in the processor's cache.
+_TILE_PROBES, _TILE_MEMBERS = 256, 512
+# Ranking one pair costs about as much as a product over all features does for this many.
+_PRODUCTS_PER_RANKING = 128
 
 
 class Shortlists:
@@ -41,12 +47,13 @@ class Shortlists:
         """Compare some ``probes``, by default all, with ``members``."""
         probes, step = np.arange(len(self._ids)) if probes is None else probes, rows_at_once(self._vectors.shape[1])
         for part in row_ranges(len(members) if len(probes) else 0, step):
-            some = members[part].sort_by("neighbour_id")
+            some = members[part]
             others, listed = to_matrix(some["features"]), np.zeros(len(some), _MATCH)
             for name in _MATCH.names[:-1]:
                 listed[name] = some[name].to_numpy()
-            for probe, member in self._candidates(probes, others):
-                self._rank(probe, member, others, listed)
+            if len(unsettled := self._screen(probes, others, listed)):
+                for probe, member in self._candidates(unsettled, others):
+                    self._rank(probe, member, others, listed)
         return self
 
     def matches(self) -> pa.Table:
@@ -54,6 +61,24 @@ class Shortlists:
         probe, place = np.nonzero(self._best["distance"] < np.inf)
         return pa.table({"row_id": self._ids[probe], **{name: self._best[name][probe, place] for name in _MATCH.names}})
 
+    def _screen(self, probes: np.ndarray, others: np.ndarray, listed: np.ndarray) -> np.ndarray:
+        """Settle the probes for which the main axes of ``others`` rule out all but a few of those. Return the rest."""
+        (count, width), reach = others.shape, np.minimum(self._limit[probes], self._best["distance"][probes, -1])
+        scale = max(self._extent, others.max(), -others.min()) or 1.0
+        bounded = np.flatnonzero(reach / scale < 2 * np.sqrt(width))
+        if min(len(bounded), count) < _SCREENED_PER_FEATURE * width:
+            return probes
+        axes, is_settled = _MainAxes(others, scale), np.zeros(len(probes), bool)
+        most = max(count // _PRODUCTS_PER_RANKING, 4 * self._best.shape[1])
+        for own in (bounded[part] for part in row_ranges(len(bounded), min(_TILE_PROBES, rows_at_once(count)))):
+            probe, member = axes.pairs_within(dense(self._vectors[probes[own]]), reach[own])
+            is_settled[own] = has_few = np.bincount(probe, minlength=len(own)) <= most
+            if len(kept := np.flatnonzero(has_few[probe])):
+                self._rank(probes[own[probe[kept]]], member[kept], others, listed)
+            if has_few.mean() < 0.5:
+                break
+        return probes[~is_settled]
+
     def _candidates(self, probes: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a probe and one of ``others`` that may be near enough to change its list.
 
@@ -94,6 +119,38 @@ class Shortlists:
         self._best[probes] = both[order[owner[order].searchsorted(probes)[:, None] + np.arange(k)]]
 
 
+class _MainAxes:
+    """Members by the few directions that hold nearly all their variance, and by the length of what those leave out.
+
+    Two vectors are at least as far apart as they are in these terms, which take a shorter product to compare.
+    """
+
+    def __init__(self, members: np.ndarray, scale: float) -> None:
+        self._centre, self._scale = members.mean(axis=0), scale
+        shifted = (members - self._centre) / scale
+        variances, axes = np.linalg.eigh(shifted.T @ shifted)
+        self._axes = axes[:, variances.cumsum() > _MINOR_VARIANCE * variances.sum()]
+        self._error, self._slack = 2 * (len(axes) + 8) * _SINGLE_STEP, 4 * (len(axes) + 8) * _SINGLE_LEAST
+        coordinates, squares = self._project(shifted)
+        terms = np.vstack([-2 * coordinates.T, squares * (1 - self._error), np.ones(len(members))])
+        self._tiles = [terms[:, part].astype(np.float32, "C") for part in row_ranges(len(members), _TILE_MEMBERS)]
+
+    def pairs_within(self, vectors: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The vector and the member of every pair that may lie within the vector's ``reach``, rounding included."""
+        coordinates, squares = self._project((vectors - self._centre) / self._scale)
+        excess = squares * (1 - self._error) - np.square(reach / self._scale) * (1 + self._error) - self._slack
+        terms, pairs = np.column_stack([coordinates, np.ones(len(vectors)), excess]).astype(np.float32), []
+        for number, tile in enumerate(self._tiles):
+            vector, member = np.divmod(_rare_places(terms @ tile <= 0), tile.shape[1])
+            pairs.append((vector, member + number * _TILE_MEMBERS))
+        return np.concatenate(pairs, axis=1)
+
+    def _project(self, shifted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        along, squares = shifted @ self._axes, np.vecdot(shifted, shifted)
+        rest = np.sqrt(np.maximum(squares * (1 + ROUNDING) - np.vecdot(along, along), 0))
+        return np.column_stack([along, rest]), squares
+
+
 def squared_lengths(vectors: Matrix) -> np.ndarray:
     """The squared length of each vector, as a column."""
     return map_values(np.square, vectors) @ np.ones((vectors.shape[1], 1))
@@ -103,3 +160,11 @@ def squared_distances(vectors: Matrix, others: np.ndarray) -> np.ndarray:
     """Squared distances from a matrix product, so only exact up to rounding."""
     squares = vectors @ (-2 * others.T) + squared_lengths(others).T + squared_lengths(vectors)
     return np.maximum(squares, 0, out=squares)
+
+
+def _rare_places(flags: np.ndarray) -> np.ndarray:
+    """What ``np.flatnonzero`` gives, found eight flags at a time."""
+    packed = np.packbits(flags)
+    filled = np.flatnonzero(packed > 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return filled[bits >> 3] << 3 | bits & 7

@@ -78,9 +78,12 @@ def fit_kernel_svm(
 
 def fourier_features(features: Matrix, frequencies: np.ndarray) -> np.ndarray:
     """Vectors whose inner products approximate the kernel, followed by a 1 for the intercept."""
-    angles = features @ frequencies
-    waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(frequencies.shape[1])
-    return np.hstack([waves, np.ones((len(features), 1))])
+    angles, count = features @ frequencies, frequencies.shape[1]
+    mapped = np.ones((len(features), 2 * count + 1))
+    np.cos(angles, out=mapped[:, :count])
+    np.sin(angles, out=mapped[:, count:-1])
+    mapped[:, :-1] /= np.sqrt(count)
+    return mapped
 
 
 def _solve_margins(

@@ -16,6 +16,7 @@ from kinetrace.models.node_index import NodeIndex
 from kinetrace.models.shortlists import Shortlists
 from kinetrace.models.split_search import Nodes, SplitSearch, _Lines
 from kinetrace.models.subtrees import Growth, grow_subtree
+from kinetrace.models.svm import fourier_features
 from kinetrace.operators.cogroup import cogroup_in_chunks
 from kinetrace.operators.matrices import pack_rows, to_lists
 from kinetrace.operators.revisions import record_samples
@@ -107,6 +108,29 @@ def test_shortlists_are_exact_and_leave_out_what_is_beyond_reach(scale, offset):
         assert found.matches()["neighbour_id"].to_pylist() == distances.argsort(kind="stable")[:, :5].ravel().tolist()
 
 
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-9, 1), (1e60, 0), (1e-60, 0)])
+@pytest.mark.parametrize("gap", [0, 1e4])
+def test_main_axes_spare_most_full_products_and_lose_no_neighbour(monkeypatch, scale, offset, gap):
+    ids, compared, in_full = np.arange(2400), [], Shortlists._candidates
+    x = np.random.default_rng(4).normal(scale=[6, 5, 4] + [0.3] * 7, size=(2400, 10)).round()
+    # A wide gap between two clusters is the only main axis, and says nothing about the distances within them.
+    x = (x + gap * (ids[:, None] % 2)) * scale + offset
+    members = pa.table({"neighbour_id": ids, "class_no": 0 * ids, "cell": 0 * ids, "features": to_lists(x)})
+    lists = Shortlists(pa.table({"row_id": ids[::7], "features": to_lists(x[::7])}), 5).meet(members[1201:])
+    monkeypatch.setattr(Shortlists, "_candidates", lambda *own: compared.extend(own[1]) or in_full(*own))
+    found = lists.meet(members.take(ids[1200::-1])).matches()["neighbour_id"].to_pylist()
+    assert found == np.linalg.norm(x[::7, None] - x, axis=2).argsort(kind="stable")[:, :5].ravel().tolist()
+    assert len(compared) == 343 if gap else len(compared) < 35
+
+
+def test_fourier_features_are_computed_without_copies():
+    x, frequencies = np.random.default_rng(5).normal(size=(2, 500, 3))
+    with allocating_less_than(2 * 500 * 1001 * 8):
+        found = fourier_features(x, frequencies.T)
+    waves = np.hstack([np.cos(x @ frequencies.T), np.sin(x @ frequencies.T)]) / np.sqrt(500)
+    np.testing.assert_array_equal(found, np.column_stack([waves, np.ones(500)]))
+
+
 def test_chunks_of_a_busy_key_are_dealt_over_more_tasks_as_they_grow(spark):
     visitors, hosts = spark.range(3000).selectExpr("id AS row_id", "id div 3000 AS key"), spark.range(1).toDF("key")
     met = cogroup_in_chunks(visitors, hosts, ["key"], 100, lambda guests, _: guests.select(["row_id"]), "row_id bigint")
