@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.operators.signals import bucketed_signals
 from kinetrace.operators.summaries import summarise
-from kinetrace.study import TRAFFIC
+from kinetrace.study import MOVEMENT, POSE_COLUMNS, TRAFFIC
 from tests.support import rows_of
 
 
@@ -30,3 +30,9 @@ def test_long_texts_in_further_columns_are_dealt_over_more_tasks(spark):
     modality = TRAFFIC.with_columns(packets.dtypes)
     sizes = buckets_per_task(summarise(bucketed_signals(packets, modality), ["size"], ["a.note"]).packed())
     assert sum(sizes) == packets.count() / 2 and max(sizes) < 25
+
+
+def test_thinly_filled_buckets_are_dealt_over_more_tasks(spark):
+    samples = made_up_samples(spark, "id % 2 * 10D AS time_s", *(f"sin(id) AS {name}" for name in POSE_COLUMNS))
+    sizes = buckets_per_task(summarise(bucketed_signals(samples, MOVEMENT), MOVEMENT.signals).packed())
+    assert sum(sizes) == samples.count() and max(sizes) < 40
